@@ -1,0 +1,57 @@
+"""Predictors made of means alone: the bar that a model has to clear."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
+from tastemill.operators.ratings import PAIR
+from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import HotKeys
+
+# What a user-centered predictor says when it knows neither the user nor the movie.
+STRANGER_RATING = 2.3
+
+
+def mean_predictions(train: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Two rows per pair. `predictor` 'movie_mean' gives the movie's mean, else the neutral rating;
+    'user_mean' gives the user's mean, else the movie's, else the stranger rating."""
+    by_movie = F.coalesce("movie_mean", F.lit(NEUTRAL_RATING))
+    by_user = F.coalesce("user_mean", "movie_mean", F.lit(STRANGER_RATING))
+    both = F.stack(F.lit(2), F.lit("movie_mean"), by_movie, F.lit("user_mean"), by_user)
+    return (
+        pairs.join(mean_lookup(train, "user_id", "user_mean"), "user_id", "left")
+        .join(mean_lookup(train, "movie_id", "movie_mean"), "movie_id", "left")
+        .select(*pairs.columns, both.alias("predictor", "prediction"))
+    )
+
+
+def bias_predictions(train: DataFrame, pairs: DataFrame, sweeps: int = 10) -> DataFrame:
+    """Predict the overall mean plus an offset for the user and one for the movie.
+
+    Each sweep sets every movie's offset to its mean residual, and then every user's. An id without
+    training ratings has offset 0.
+    """
+    if sweeps < 1:
+        raise ValueError("sweeps must be at least 1")
+    overall = train.agg(F.coalesce(F.avg("rating"), F.lit(NEUTRAL_RATING))).first()[0]
+    residuals = train.select(*PAIR, (F.col("rating") - overall).alias("residual"))
+    hot = {key: HotKeys.find(train, key) for key in PAIR}
+
+    def refit(key: str, other_key: str, others: DataFrame) -> DataFrame:
+        offset = F.avg(F.col("residual") - F.col("offset")).alias("offset")
+        return hot[other_key].join(residuals, others).groupBy(key).agg(offset)
+
+    movies = residuals.groupBy("movie_id").agg(F.avg("residual").alias("offset"))
+    for sweep in range(1, sweeps):
+        movies = refit("movie_id", "user_id", refit("user_id", "movie_id", movies))
+        # Within one plan Spark shuffles the ratings once per side and reuses that in every sweep.
+        if sweep % 3 == 0 or sweep == sweeps - 1:
+            movies = materialize(movies)
+    users = materialize(refit("user_id", "movie_id", movies))
+
+    return (
+        pairs.join(users.withColumnRenamed("offset", "user_offset"), "user_id", "left")
+        .join(movies.withColumnRenamed("offset", "movie_offset"), "movie_id", "left")
+        .fillna(0.0, ["user_offset", "movie_offset"])
+        .select(*PAIR, (overall + F.col("user_offset") + F.col("movie_offset")).alias("prediction"))
+    )

@@ -1,0 +1,143 @@
+"""Describing clusters of labeled points: centroids, names, errors and the text report.
+
+Points have an `id`, a `vector` and a `label` that may be null; members also have a `cluster_id`.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.stats import comparable, total
+from tastemill.functions.text import format_measurement
+from tastemill.functions.vectors import (
+    euclidean_distance,
+    is_usable,
+    mean_vector,
+    within_sum_of_squares,
+)
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.sources.tables import MEASUREMENTS
+
+# The fixed texts of the cluster report.
+_HEADING = "cluster "
+_SIZE_LINE = "Number of points in this cluster: "
+_ERRORS_LINE = "Number of points assigned to wrong cluster: "
+
+# The columns that put the rows of `report_lines` in order.
+REPORT_ORDER = ["is_footer", "cluster_id", "section", "id"]
+
+
+def specimen_points(specimens: DataFrame) -> DataFrame:
+    """The specimens with four finite measurements, as points with their `plot_id`."""
+    points = specimens.select(
+        F.col("specimen_id").alias("id"),
+        "plot_id",
+        F.array(*MEASUREMENTS).alias("vector"),
+        F.col("species").alias("label"),
+    )
+    return points.where(is_usable(F.col("vector"), len(MEASUREMENTS)))
+
+
+def measurement_columns() -> list[Column]:
+    """A specimen `vector` as its four named measurements."""
+    return [F.col("vector")[i].alias(name) for i, name in enumerate(MEASUREMENTS)]
+
+
+def centroids(points: DataFrame, dimensions: int, *keys: str) -> DataFrame:
+    """Each group's `size`, mean `vector`, and `within_ss`: its summed squared distances to that."""
+    return points.groupBy(*keys).agg(
+        F.count("*").alias("size"),
+        mean_vector(F.col("vector"), dimensions).alias("vector"),
+        within_sum_of_squares(F.col("vector"), dimensions).alias("within_ss"),
+    )
+
+
+def label_counts(members: DataFrame, *keys: str) -> DataFrame:
+    """The number `n` of members per cluster and label, the null label included."""
+    return members.groupBy(*keys, "cluster_id", "label").agg(F.count("*").alias("n"))
+
+
+def cluster_names(counts: DataFrame, *keys: str, priority: Sequence[str] = ()) -> DataFrame:
+    """From `label_counts`, each cluster's `cluster_size`, its commonest label as `cluster_name`,
+    and `n_misassigned`: its members with another label.
+
+    Of equally common labels the earlier in `priority` wins, and then the first by code point.
+    """
+    labeled = F.when(F.col("label").isNotNull(), F.col("n"))
+    favor = F.array_position(F.lit(list(reversed(priority))).cast("array<string>"), F.col("label"))
+    standing = F.when(F.col("label").isNotNull(), F.struct(-F.col("n"), -favor, "label"))
+    return counts.groupBy(*keys, "cluster_id").agg(
+        F.sum("n").alias("cluster_size"),
+        F.min(standing)["label"].alias("cluster_name"),
+        F.coalesce(F.sum(labeled) - F.max(labeled), F.lit(0)).alias("n_misassigned"),
+    )
+
+
+def errors_by_count(members: DataFrame, dimensions: int, counts: Sequence[int]) -> DataFrame:
+    """For each `k` of `cluster_groups`: its clusters, misassigned members and `within_ss` in all."""
+    members = materialize(members)
+    names = cluster_names(label_counts(members, "k"), "k").select("k", "n_misassigned")
+    spreads = centroids(members, dimensions, "k", "cluster_id").select("k", "within_ss")
+
+    def outcome(k: int) -> Column:
+        wrong, squares = (F.when(F.col("k") == k, F.col(c)) for c in ("n_misassigned", "within_ss"))
+        return F.struct(
+            F.lit(k).alias("k"),
+            F.count(wrong).alias("n_clusters"),
+            total(wrong).alias("n_misassigned"),
+            total(squares).alias("within_ss"),
+        )
+
+    return (
+        names.unionByName(spreads, allowMissingColumns=True)
+        .agg(F.array(*[outcome(k) for k in counts]).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
+def report_lines(members: DataFrame, names: DataFrame, *keys: str) -> DataFrame:
+    """The `line` rows of one report per value of `keys`, to be sorted by `REPORT_ORDER`.
+
+    Each cluster gives its name, its members, its size and an empty line; the misassigned total ends
+    the report. `names` is the result of `cluster_names`.
+    """
+
+    def rows(frame: DataFrame, section: Column, line: Column, **place: Column) -> DataFrame:
+        place = {"is_footer": F.lit(False), "id": F.lit(0), "section": section, **place}
+        return frame.withColumns({**place, "line": line}).select(*keys, *REPORT_ORDER, "line")
+
+    values = F.transform("vector", format_measurement)
+    point = F.format_string("(%s)", F.concat_ws(",", values, F.coalesce("label", F.lit(""))))
+    heading = F.concat_ws("", F.lit(_HEADING), "cluster_name")
+    size = F.concat(F.lit(_SIZE_LINE), "cluster_size")
+    framing = F.stack(F.lit(3), F.lit(0), heading, F.lit(2), size, F.lit(3), F.lit(""))
+    errors = names.groupBy(*keys).agg(total("n_misassigned").alias("n"))
+    footer = F.concat(F.lit(_ERRORS_LINE), "n")
+    return (
+        rows(members, F.lit(1), point, id=F.col("id"))
+        .union(rows(names.select("*", framing.alias("part", "text")), F.col("part"), F.col("text")))
+        .union(rows(errors, F.lit(0), footer, is_footer=F.lit(True), cluster_id=F.lit(0)))
+    )
+
+
+def nearest_labels(points: DataFrame, dimensions: int, min_percent: int = 1) -> DataFrame:
+    """Add the `nearest_label` by centroid and the rounded `distance` to it; null without centroids.
+
+    Only labels with at least `min_percent` of the labeled points get a centroid. There are at most
+    100 of them, so they go into the plan as constants and the points need no shuffle.
+    """
+    if min_percent < 1:
+        raise ValueError("min_percent must be at least 1")
+    labeled = centroids(points.dropna(subset=["label"]), dimensions, "label").drop("within_ss")
+    labeled, measured = materialize_measured(labeled, n=total("size"))
+    common = labeled.where(F.col("size") * 100 >= measured["n"] * min_percent).take(100)
+    options = [
+        F.struct(
+            comparable(euclidean_distance(F.col("vector"), F.lit(row.vector), dimensions)),
+            F.lit(row.label),
+        )
+        for row in common
+    ]
+    nearest = F.array_min(F.array(*options).cast("array<struct<distance:double,nearest_label:string>>"))
+    return points.select("*", F.inline_outer(F.array(nearest)))

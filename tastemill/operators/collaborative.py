@@ -1,0 +1,199 @@
+"""Neighborhood collaborative filtering (Resnick et al., 1994): predictions and recommendations.
+
+`train` is a stored table with one rating per user and movie; `pairs` are distinct and not in it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.stats import comparable, rmse, safe_divide
+from tastemill.operators.baselines import STRANGER_RATING
+from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
+from tastemill.operators.neighborhoods import highest_id_raters, most_similar_raters
+from tastemill.operators.ratings import PAIR
+from tastemill.operators.similarity import correlations, most_similar
+from tastemill.plans.ordering import top_k
+from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import spread
+
+NEIGHBORHOOD_SIZE = 5
+
+# A raw prediction outside this range is replaced by a mean rather than clamped.
+LOWEST_PREDICTION, HIGHEST_PREDICTION = 0.0, 5.0
+
+
+def top_neighbors(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE) -> DataFrame:
+    """Each pair's `k` neighbors with their `weight`, their vote as a `deviation` from their own
+    mean, and the asking user's `user_mean`. Zero and negative weights qualify."""
+    return _with_votes(most_similar_raters(train, pairs, k), train)
+
+
+def raw_predictions(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE) -> DataFrame:
+    """The user's mean plus the neighbors' weighted deviation as `raw`, for pairs with a neighbor."""
+    raw = comparable(F.max("user_mean") + _weighted_deviation()).alias("raw")
+    return top_neighbors(train, pairs, k).groupBy(*PAIR).agg(raw)
+
+
+def legacy_raw_predictions(
+    train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE
+) -> DataFrame:
+    """`raw_predictions` by the legacy rules, for comparing with results that were made by them.
+
+    Neighbors are chosen by id instead of weight, equal votes count once, and the votes are folded
+    from the left so that the running total is weighted anew at every step.
+    """
+
+    def fold(so_far: Column, vote: Column) -> Column:
+        return F.struct(
+            (F.abs(so_far.w) + F.abs(vote.w)).alias("w"),
+            (so_far.d * so_far.w + vote.d * vote.w).alias("d"),
+        )
+
+    vote = F.struct(F.col("weight").alias("w"), comparable(F.col("deviation")).alias("d"))
+    votes = F.col("votes")
+    raw = comparable(F.col("user_mean") + safe_divide(F.col("folded.d"), F.col("folded.w")))
+    return (
+        _with_votes(highest_id_raters(train, pairs, k), train)
+        .groupBy(*PAIR, "user_mean")
+        .agg(F.sort_array(F.collect_set(vote)).alias("votes"))
+        .withColumn("folded", F.aggregate(F.slice(votes, 2, k), votes[0], fold))
+        .select(*PAIR, raw.alias("raw"))
+    )
+
+
+def augmented_ratings(train: DataFrame, raw: DataFrame) -> DataFrame:
+    """The training ratings plus the raw predictions that lie strictly inside the range."""
+    inside = (F.col("raw") > LOWEST_PREDICTION) & (F.col("raw") < HIGHEST_PREDICTION)
+    return train.select(*PAIR, "rating").union(raw.where(inside).select(*PAIR, "raw"))
+
+
+def complete_predictions(train: DataFrame, pairs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Give every pair a `prediction` and name its `source`.
+
+    A raw value in range stands ('neighbors'); one outside becomes the user's mean ('repaired').
+    Without one, the user's mean, the movie's mean and a default follow in turn. These means are
+    those of `augmented_ratings`.
+    """
+    raw = materialize(raw)
+    augmented = augmented_ratings(train, raw)
+    in_range = F.col("raw").between(LOWEST_PREDICTION, HIGHEST_PREDICTION)
+    prediction = F.coalesce(
+        F.when(in_range, F.col("raw")), "user_mean", "movie_mean", F.lit(STRANGER_RATING)
+    )
+    source = (
+        F.when(in_range, "neighbors")
+        .when(F.col("raw").isNotNull(), "repaired")
+        .when(F.col("user_mean").isNotNull(), "user_mean")
+        .when(F.col("movie_mean").isNotNull(), "movie_mean")
+        .otherwise("default")
+    )
+    return (
+        pairs.join(raw, PAIR, "left")
+        .join(mean_lookup(augmented, "user_id", "user_mean"), "user_id", "left")
+        .join(mean_lookup(augmented, "movie_id", "movie_mean"), "movie_id", "left")
+        .select(*PAIR, prediction.alias("prediction"), source.alias("source"))
+    )
+
+
+def user_based_predictions(
+    train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE, legacy: bool = False
+) -> DataFrame:
+    """Predict every pair from the `k` most similar users who rated the movie, with fallbacks."""
+    predict = legacy_raw_predictions if legacy else raw_predictions
+    return complete_predictions(train, pairs, predict(train, pairs, k))
+
+
+def movie_based_predictions(
+    train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE
+) -> DataFrame:
+    """Predict every pair from the user's own ratings of the `k` most positively correlated movies.
+
+    Without such a movie the prediction is the target's mean, else the neutral rating.
+    """
+    by_movie = _transposed(train)
+    neighbors = most_similar_raters(by_movie, _transposed(pairs), k, positive_only=True)
+    means = mean_lookup(train, "movie_id", "movie_mean")
+    shifts = (
+        neighbors.join(means.toDF("neighbor_id", "neighbor_mean"), "neighbor_id")
+        .withColumn("deviation", F.col("neighbor_rating") - F.col("neighbor_mean"))
+        .groupBy(*PAIR)
+        .agg(F.count("*").cast("int").alias("n_neighbors"), _weighted_deviation().alias("shift"))
+    )
+    prediction = comparable(F.col("movie_mean") + F.col("shift"))
+    return (
+        pairs.join(_transposed(shifts), PAIR, "left")
+        .join(means, "movie_id", "left")
+        .select(
+            *PAIR,
+            F.coalesce("n_neighbors", F.lit(0)).alias("n_neighbors"),
+            F.coalesce(prediction, "movie_mean", F.lit(NEUTRAL_RATING)).alias("prediction"),
+        )
+    )
+
+
+def size_sweep(train: DataFrame, test: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The errors of the raw predictions for each neighborhood size `k`, from one neighbor search."""
+    shifts = [_weighted_deviation(F.col("neighbor_rank") <= k).alias(f"shift_{k}") for k in sizes]
+    errors = {k: F.col("user_mean") + F.col(f"shift_{k}") - F.col("rating") for k in sizes}
+    outcomes = [
+        F.struct(
+            F.lit(k).alias("k"),
+            F.count("*").alias("n_pairs"),
+            rmse(error).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
+        )
+        for k, error in errors.items()
+    ]
+    return (
+        top_neighbors(train, test, max(sizes))
+        .groupBy(*PAIR)
+        .agg(F.max("user_mean").alias("user_mean"), *shifts)
+        .join(test, PAIR)
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
+def recommendations(
+    ratings: DataFrame, n_movies: int = 10, k: int = NEIGHBORHOOD_SIZE, min_shared: int = 3
+) -> DataFrame:
+    """For each user, the `n_movies` unrated movies that their `k` most similar users score highest."""
+    weights = correlations(ratings, "user_id", "movie_id", min_shared)
+    neighbors = most_similar(weights, k).select("a", "b", "weight").toDF("user_id", "neighbor_id", "weight")
+    means = mean_lookup(ratings, "user_id", "user_mean")
+    votes = ratings.join(means, "user_id").select(
+        F.col("user_id").alias("neighbor_id"),
+        "movie_id",
+        (F.col("rating") - F.col("user_mean")).alias("deviation"),
+    )
+    scored = (
+        spread(neighbors.join(means, "user_id"), "user_id")
+        .join(votes, "neighbor_id")
+        .groupBy(*PAIR)
+        .agg(comparable(F.max("user_mean") + _weighted_deviation()).alias("score"))
+        .join(ratings, PAIR, "left_anti")
+    )
+    best = top_k(scored, ["user_id"], [F.desc("score"), "movie_id"], n_movies, "movie_rank")
+    return best.select("user_id", "movie_rank", "movie_id", "score")
+
+
+def _with_votes(neighbors: DataFrame, train: DataFrame) -> DataFrame:
+    means = mean_lookup(train, "user_id", "user_mean")
+    return (
+        neighbors.join(means.toDF("neighbor_id", "neighbor_mean"), "neighbor_id")
+        .join(means, "user_id")
+        .withColumn("deviation", F.col("neighbor_rating") - F.col("neighbor_mean"))
+    )
+
+
+def _weighted_deviation(among: Column | None = None) -> Column:
+    """Aggregate: sum(weight * deviation) / sum(|weight|), or 0 if all weights are 0."""
+    weight = F.col("weight") if among is None else F.when(among, F.col("weight"))
+    return safe_divide(F.sum(weight * F.col("deviation")), F.sum(F.abs(weight)))
+
+
+def _transposed(frame: DataFrame) -> DataFrame:
+    """The same rows with users and movies in each other's role."""
+    return frame.withColumns({"user_id": F.col("movie_id"), "movie_id": F.col("user_id")})

@@ -1,0 +1,263 @@
+"""Finding communities in a graph, measuring them by modularity, and describing them.
+
+Modularity is the sum over communities of e/m - (d/2m)**2, for inner edges e, degree sum d and the
+graph's m edges. Each method returns a stored labeling of all vertices, in which a community's
+`label` is its smallest id.
+"""
+
+import functools
+import heapq
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.stats import comparable, total
+from tastemill.kernels.communities import growth_table, rescoring_table
+from tastemill.kernels.graphs import component_table
+from tastemill.operators.graph import LABELS_SCHEMA, Components, Graph, with_end_labels
+from tastemill.operators.means import best_first, mean_ratings
+from tastemill.operators.paths import edge_betweenness
+from tastemill.plans.groups import map_groups
+from tastemill.plans.limits import COMPONENT_EDGES
+from tastemill.plans.ordering import (
+    ordered_lists,
+    top_k,
+    with_group_position,
+    with_row_index,
+    with_running_total,
+)
+from tastemill.plans.scratch import materialize, materialize_counted
+
+_EXACT = "decimal(38,0)"
+
+# Scoring a component again after each removal takes so long that tasks only get smaller ones.
+_RESCORING_COST = 25
+
+
+def edge_tallies(edges: DataFrame, labels: DataFrame, *keys: str) -> DataFrame:
+    """Per `label` that has an edge: `inner_edges`, `outer_edges` and the degree sum `volume`."""
+    is_inner = F.col("src_label") == F.col("dst_label")
+    ends = with_end_labels(edges, labels).select(
+        *keys, is_inner.alias("is_inner"), F.explode(F.array("src_label", "dst_label")).alias("label")
+    )
+    return _tally_ends(ends, *keys, "label")
+
+
+def modularity(graph: Graph, labels: DataFrame) -> float | None:
+    """The modularity of a labeling; None for a graph without edges."""
+    if not graph.n_edges:
+        return None
+    return _Split.measure(graph, labels).quality / (4 * graph.n_edges**2)
+
+
+def attribute_modularity(graph: Graph, attributes: DataFrame) -> DataFrame:
+    """How well each column of `attributes` beside its unique `id` explains the graph: `n_groups`,
+    `inner_edges` and `modularity`. Vertices with a null value or without a row form one group."""
+    names = [name for name in attributes.columns if name != "id"]
+    values = F.array(*[F.col(name).cast("string") for name in names]).alias("values")
+    described = materialize(graph.degrees().join(attributes, "id", "left").select("id", "degree", values))
+
+    groups = (
+        described.select("degree", F.posexplode("values").alias("attribute", "value"))
+        .groupBy("attribute", "value")
+        .agg(F.sum("degree").alias("volume"))
+    )
+    agreements = F.array(*[F.col("here")[i].eqNullSafe(F.col("there")[i]) for i in range(len(names))])
+    edges = (
+        graph.edges.join(described.select("id", "values").toDF("src", "here"), "src")
+        .join(described.select("id", "values").toDF("dst", "there"), "dst")
+        .select(F.posexplode(agreements).alias("attribute", "is_inner"))
+    )
+
+    def outcome(position: int) -> Column:
+        own, m = F.col("attribute") == position, F.lit(float(graph.n_edges))
+        inner = F.count_if(own & F.col("is_inner"))
+        expected = F.sum(F.when(own, F.pow(F.try_divide("volume", 2 * m), 2)))
+        return F.struct(
+            F.lit(names[position]).alias("attribute"),
+            F.count(F.when(own, F.col("volume"))).alias("n_groups"),
+            inner.alias("inner_edges"),
+            (F.try_divide(inner, m) - expected).alias("modularity"),
+        )
+
+    return (
+        groups.unionByName(edges, allowMissingColumns=True)
+        .agg(F.array(*[outcome(position) for position in range(len(names))]).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
+def scored_edges(components: Components) -> DataFrame:
+    """A stored table of the edges with their `component`, `betweenness`, and that rounded to 6
+    decimals as the `score` by which they are removed."""
+    score = F.round(comparable(F.col("betweenness")), 6)
+    return materialize(edge_betweenness(components).withColumn("score", score))
+
+
+def best_cut(graph: Graph, scored: DataFrame) -> DataFrame:
+    """Remove all edges above some score, choosing the score that leaves the components of highest
+    modularity, and among equals the one that removes least. `scored` is from `scored_edges`.
+
+    Each component reports how modularity changes as its edges are put back, and a running total over
+    all components then rates every possible cut at once.
+    """
+    if graph.components.most_edges > COMPONENT_EDGES.of(scored):
+        return graph.completed(_best_cut_by_search(graph, scored))
+    joins = map_groups(
+        scored, ["component"], growth_table, "score double, n_inner long, volume_a long, volume_b long"
+    )
+    inner, volume = F.col("n_inner").cast(_EXACT), F.col("volume_a").cast(_EXACT)
+    gain = inner * (4 * graph.n_edges) - volume * F.col("volume_b") * 2
+    gains = joins.groupBy("score").agg(F.sum(gain).alias("gain"))
+    curve = with_running_total(gains, ["score"], "gain", "quality")
+    highest_kept = curve.agg(F.max(F.struct("quality", "score"))["score"]).first()[0]
+    kept = scored.where(F.col("score") <= F.lit(highest_kept)).select("component", "src", "dst")
+    return graph.completed(map_groups(kept, ["component"], component_table, LABELS_SCHEMA))
+
+
+def rescored_cut(graph: Graph, share: float = 0.02) -> DataFrame:
+    """The method of Girvan and Newman: score the edges, remove the top `share` of each component's
+    edges (at least one), score again, and keep each component's split of highest modularity.
+
+    A component stops once its inner edges alone could no longer make up for its best split.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
+    small, large = graph.components.by_size(COMPONENT_EDGES.of(graph.edges) // _RESCORING_COST)
+    kernel = functools.partial(rescoring_table, graph.n_edges, share)
+    labels = map_groups(small, ["component"], kernel, LABELS_SCHEMA)
+    if large is not None:
+        labels = labels.unionByName(_rescore_by_joins(large, graph.n_edges, share))
+    return graph.completed(labels)
+
+
+def memberships(graph: Graph, labels: DataFrame) -> DataFrame:
+    """A labeling as `user_id` and `community_id`, with its `modularity` on every row."""
+    quality = F.lit(modularity(graph, labels)).cast("double")
+    return labels.select("id", "label", quality).toDF("user_id", "community_id", "modularity")
+
+
+def member_lists(labels: DataFrame) -> DataFrame:
+    """Each community's `label`, its ascending `members` as text, and `n_members`."""
+    lists = ordered_lists(labels, ["label"], ["id"], ",", members=F.col("id"))
+    return lists.withColumnRenamed("n_entries", "n_members")
+
+
+def community_summary(graph: Graph, labels: DataFrame) -> DataFrame:
+    """`member_lists` with inner and outer edge counts, and a `line_no` from 1 in order of label."""
+    tallied = member_lists(labels).join(edge_tallies(graph.edges, labels), "label", "left")
+    numbered = with_row_index(tallied.drop("volume").fillna(0), ["label"], "line_no")
+    return numbered.withColumn("line_no", F.col("line_no") + 1)
+
+
+def favorite_movies(
+    labels: DataFrame, ratings: DataFrame, k: int = 5, min_raters: int = 3
+) -> DataFrame:
+    """Each community's `k` best-rated movies, from one rating per user and movie."""
+    members = labels.withColumnRenamed("id", "user_id")
+    means = mean_ratings(ratings.join(members, "user_id"), "label", "movie_id")
+    qualified = means.where(F.col("n_ratings") >= min_raters)
+    return top_k(qualified, ["label"], best_first(), k, "movie_rank")
+
+
+def _tally_ends(ends: DataFrame, *keys: str) -> DataFrame:
+    return ends.groupBy(*keys).agg(
+        F.expr("count_if(is_inner) div 2").alias("inner_edges"),
+        F.count_if(~F.col("is_inner")).alias("outer_edges"),
+        F.count("*").alias("volume"),
+    )
+
+
+def _modularity_terms(m: int) -> list[Column]:
+    """Aggregates over `edge_tallies`: modularity times 4 * m * m is `reward` minus `penalty`."""
+    volume = F.col("volume").cast(_EXACT)
+    return [
+        (total("inner_edges").cast(_EXACT) * (4 * m)).alias("reward"),
+        total(volume * volume).alias("penalty"),
+    ]
+
+
+@dataclass(frozen=True)
+class _Split:
+    """A labeling with the two terms of its modularity. Both only fall as communities are split."""
+
+    labels: DataFrame
+    reward: int
+    penalty: int
+
+    @classmethod
+    def measure(cls, graph: Graph, labels: DataFrame) -> "_Split":
+        terms = edge_tallies(graph.edges, labels).agg(*_modularity_terms(graph.n_edges)).first()
+        return cls(labels, int(terms.reward), int(terms.penalty))
+
+    @property
+    def quality(self) -> int:
+        return self.reward - self.penalty
+
+
+def _best_cut_by_search(graph: Graph, scored: DataFrame) -> DataFrame:
+    """`best_cut` by branch and bound over the scores, for components of any size.
+
+    No cut between two others can beat the reward of the coarser minus the penalty of the finer.
+    """
+    scores, n_scores = materialize_counted(
+        with_row_index(scored.select("score").distinct(), ["score"], "place")
+    )
+
+    @functools.cache
+    def split(place: int) -> _Split:
+        highest_kept = scores.where(F.col("place") == place).first().score
+        kept = scored.where(F.col("score") <= highest_kept)
+        return _Split.measure(graph, materialize(Components.of(kept).labels))
+
+    def promise(low: int, high: int) -> tuple[int, int, int]:
+        return split(low).penalty - split(high).reward, low, high
+
+    best = max((split(place).quality, place) for place in (0, n_scores - 1))
+    spans = [promise(0, n_scores - 1)]
+    while spans:
+        negated_bound, low, high = heapq.heappop(spans)
+        differ = high - low > 1 and split(low).penalty != split(high).penalty
+        if differ and (-negated_bound, high) > best:
+            middle = (low + high) // 2
+            best = max(best, (split(middle).quality, middle))
+            heapq.heappush(spans, promise(low, middle))
+            heapq.heappush(spans, promise(middle, high))
+    return split(best[1]).labels
+
+
+def _rescore_by_joins(edges: DataFrame, m: int, share: float) -> DataFrame:
+    """`rescored_cut` for large components: every step is a distributed job over all of them."""
+    edges = edges.withColumnRenamed("component", "origin")
+    quality = (F.col("reward") - F.col("penalty")).alias("quality")
+    vertices = edges.select("origin", F.explode(F.array("src", "dst")).alias("id")).distinct()
+    left, splits, outcomes = edges, [], []
+    while True:
+        step = F.lit(len(splits)).alias("step")
+        pieces = Components.of(left)
+        labels = materialize(pieces.labels)
+        terms = edge_tallies(edges, labels, "origin").groupBy("origin").agg(*_modularity_terms(m))
+        splits.append(labels.select("*", step))
+        outcomes.append(materialize(terms.select("origin", step, "reward", quality)))
+        best = (
+            functools.reduce(DataFrame.unionByName, outcomes)
+            .groupBy("origin")
+            .agg(
+                F.max_by("step", F.struct("quality", -F.col("step"))).alias("step"),
+                (F.min("reward") > F.max("quality")).alias("hopeful"),
+            )
+        )
+        if best.where("hopeful").isEmpty():
+            break
+        active = left.join(materialize(best.where("hopeful")), "origin", "left_semi")
+        scored = materialize(active.join(scored_edges(pieces), ["src", "dst"]))
+        ranked = with_group_position(scored, ["origin"], [F.desc("score"), "src", "dst"], "place", "_n")
+        survivors = ranked.where(F.col("place") > F.ceil(F.col("n_edges") * share))
+        left = materialize(survivors.select(*edges.columns))
+
+    return (
+        vertices.join(materialize(best), "origin")
+        .join(functools.reduce(DataFrame.unionByName, splits), ["id", "step"])
+        .select("id", "label")
+    )

@@ -1,0 +1,106 @@
+"""Approximate nearest neighbors of long vectors, with an inverted file (Jegou et al., 2011).
+
+Vectors are filed under the nearest of some centers, and each searches only its nearest cells. How
+many cells that takes depends on the data, so it is measured: the true neighbors of a small panel
+are found in one scan, and the search is made wide enough to reach the wanted share of them.
+"""
+
+import functools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.kernels.arrow import column, matrix
+from tastemill.kernels.linear import closeness, nearest_cells, smallest_distances
+from tastemill.plans.groups import match_in_blocks
+from tastemill.plans.limits import BLOCK_VECTORS
+from tastemill.plans.ordering import top_k
+from tastemill.plans.scratch import materialize, materialize_counted
+
+_MIN_CELLS, _MAX_CELLS = 8, 4_096
+_TRAINING_ROWS_PER_CELL = 16
+_PANEL_ROWS = 400
+
+
+def approximate_neighbors(points: DataFrame, k: int = 5, recall: float = 0.9) -> DataFrame:
+    """For each `id` and finite `vector`, `k` other points with their true `distance`.
+
+    About `recall` of them, or more, are among the true `k` nearest.
+    """
+    # Of many equal vectors only the first few can be anyone's nearest.
+    distinct_enough = top_k(points, ["vector"], ["id"], k + 1, "_rank").select("id", "vector")
+    targets, n_targets = materialize_counted(distinct_enough)
+    if n_targets < 2:
+        schema = "id long, neighbor_rank int, neighbor_id long, distance double"
+        return points.sparkSession.createDataFrame([], schema)
+
+    # A cell has to be worth a matrix product, or shuffling the probes costs more than comparing.
+    n_cells = min(_MAX_CELLS, max(_MIN_CELLS, math.isqrt(n_targets) // 16))
+    n_sampled = _PANEL_ROWS + n_cells * _TRAINING_ROWS_PER_CELL
+    sample = targets.orderBy(F.xxhash64("id")).limit(n_sampled).toArrow()
+    centers = _fit_centers(matrix(sample, "vector")[-n_cells * _TRAINING_ROWS_PER_CELL :], n_cells)
+
+    sizes = np.zeros(len(centers), np.int64)
+    targets = materialize(targets.withColumn("cell", _cells(centers, sizes, 1, 0)[0]))
+    for cell, size in targets.groupBy("cell").count().take(len(centers)):
+        sizes[cell] = size
+    width = _search_width(sample.slice(0, _PANEL_ROWS), targets, centers, k, recall)
+
+    probes = materialize(points.select("id", "vector", _cells(centers, sizes, width, k + 1).alias("cells")))
+    probes = probes.select("id", "vector", F.explode("cells").alias("cell"))
+    visits = dict(probes.groupBy("cell").count().take(len(centers)))
+    block = BLOCK_VECTORS.of(points)
+    found = match_in_blocks(
+        probes,
+        targets,
+        F.lit([visits.get(cell, 0) // (4 * block) + 1 for cell in range(len(centers))])[F.col("cell")],
+        F.lit((sizes // block + 1).tolist())[F.col("cell")],
+        functools.partial(smallest_distances, k),
+    )
+    return _nearest(found, k).toDF("id", "neighbor_rank", "neighbor_id", "distance")
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_k(found, ["id"], ["value", "match_id"], k, "rank")
+    return ranked.select("id", "rank", "match_id", "value")
+
+
+def _cells(centers: np.ndarray, sizes: np.ndarray, n_cells: int, n_rows: int) -> Column:
+    def cells(vectors: pa.Array) -> pa.Array:
+        return nearest_cells(centers, sizes, n_cells, n_rows, vectors)
+
+    return F.arrow_udf(cells, "array<int>")("vector")
+
+
+def _fit_centers(sample: np.ndarray, n_cells: int, steps: int = 4) -> np.ndarray:
+    """A few k-means steps on the sample."""
+    centers = sample[:n_cells].copy()
+    for _ in range(steps):
+        chunks = np.array_split(sample, len(sample) // 1_000 + 1)
+        homes = np.concatenate([closeness(chunk, centers).argmax(axis=1) for chunk in chunks])
+        for cell in np.unique(homes):
+            centers[cell] = sample[homes == cell].mean(axis=0)
+    return centers
+
+
+def _search_width(
+    panel: pa.Table, targets: DataFrame, centers: np.ndarray, k: int, recall: float
+) -> int:
+    """The number of nearest cells that hold `recall` of the panel's true neighbors."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from smallest_distances(k, panel, pa.table(batch)).to_batches()
+
+    truth = _nearest(targets.mapInArrow(scan, "id long, match_id long, value double"), k)
+    homes = targets.select(F.col("id").alias("match_id"), "cell")
+    neighbors = homes.join(F.broadcast(truth), "match_id").select("id", "cell").toArrow()
+
+    places = np.argsort(-closeness(matrix(panel, "vector"), centers), axis=1, kind="stable").argsort(axis=1)
+    row_of = {id_: row for row, id_ in enumerate(column(panel, "id"))}
+    needed = places[[row_of[id_] for id_ in column(neighbors, "id")], column(neighbors, "cell")] + 1
+    return int(np.quantile(needed, recall, method="higher"))

@@ -1,0 +1,54 @@
+"""Scoring predictions against true ratings."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tastemill.functions.stats import ERROR_BANDS, error_band
+from tastemill.operators.ratings import PAIR
+
+
+def prediction_errors(predictions: DataFrame, truth: DataFrame) -> DataFrame:
+    """The predictions that have a true `rating`, with their signed `error`."""
+    scored = predictions.join(truth.select(*PAIR, "rating"), PAIR)
+    return scored.withColumn("error", F.col("prediction") - F.col("rating"))
+
+
+def band_totals(errors: DataFrame, *keys: str, count: str | None = None) -> DataFrame:
+    """`n_pairs` and summed `squared_error` per group and error band, in a form that can be added to.
+
+    `count` names a column that says how many predictions a row stands for.
+    """
+    n, error = F.col(count) if count else F.lit(1), F.col("error")
+    return errors.groupBy(*keys, error_band(error).alias("band")).agg(
+        F.sum(n).alias("n_pairs"), F.sum(n * error * error).alias("squared_error")
+    )
+
+
+def band_report(totals: DataFrame, *keys: str) -> DataFrame:
+    """From `band_totals`, each non-empty band's `n_pairs` beside its whole group's `rmse`."""
+    group = Window.partitionBy(*keys)
+    rmse = F.sqrt(F.sum("squared_error").over(group) / F.sum("n_pairs").over(group))
+    return totals.select(*keys, "band", "n_pairs", rmse.alias("rmse"))
+
+
+@dataclass(frozen=True)
+class Accuracy:
+    """The counts of the non-empty error bands, in order, and the RMSE, if anything was scored."""
+
+    bands: dict[str, int]
+    rmse: float | None
+
+    @classmethod
+    def of(cls, errors: DataFrame) -> "Accuracy":
+        """Summarize `prediction_errors`."""
+        rows = band_report(band_totals(errors)).take(len(ERROR_BANDS))
+        counts = {row.band: row.n_pairs for row in rows}
+        bands = {band: counts[band] for band in ERROR_BANDS if band in counts}
+        return cls(bands, rows[0].rmse if rows else None)
+
+    def lines(self) -> list[str]:
+        """The report: `band:count` for each band, then `RMSE = value`."""
+        counts = [f"{band}:{n_pairs}" for band, n_pairs in self.bands.items()]
+        return [*counts, f"RMSE = {'NaN' if self.rmse is None else self.rmse}"]

@@ -1,0 +1,118 @@
+"""Searches over factor models: each user's best movies, and the best training settings."""
+
+import contextvars
+import functools
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.stats import rmse
+from tastemill.functions.vectors import dot
+from tastemill.kernels.linear import highest_products
+from tastemill.operators.factors import FactorModel, FactorSettings, RatingMatrix
+from tastemill.plans.groups import match_in_blocks
+from tastemill.plans.limits import BLOCK_VECTORS
+from tastemill.plans.ordering import top_k, with_row_index
+from tastemill.plans.scratch import materialize, materialize_counted
+from tastemill.plans.skew import shuffle_width
+
+
+def best_movies(model: FactorModel, rated: DataFrame, k: int = 10, min_ratings: int = 5) -> DataFrame:
+    """Each user's exact `k` highest-scoring movies outside `rated`, among movies rated enough.
+
+    A score cannot exceed the product of the two vectors' lengths (Teflioudi et al., 2015). Movies
+    are therefore scored in blocks, longest vectors first, and a user drops out once no remaining
+    movie could enter their list. Most users never see more than the first block.
+    """
+    block_size = BLOCK_VECTORS.of(rated)
+    length = F.sqrt(dot(F.col("vector"), F.col("vector"), model.settings.rank)).alias("length")
+    offered = model.side("movie").where(F.col("n_ratings") >= min_ratings)
+    offered = offered.select(F.col("movie_id").alias("id"), "vector", length)
+    movies, n_movies = materialize_counted(
+        with_row_index(offered, [F.desc("length"), "id"], "index").withColumn(
+            "cell", F.expr(f"cast(index div {block_size} AS int)")
+        )
+    )
+    seen = (
+        rated.join(movies.select(F.col("id").alias("movie_id"), "cell"), "movie_id")
+        .groupBy(F.col("user_id").alias("id"), "cell")
+        .agg(F.collect_list("movie_id").alias("seen"))
+    )
+
+    def score_blocks(users: DataFrame, n_users: int, blocks: range) -> DataFrame:
+        asked = users.withColumn("cell", F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+        return match_in_blocks(
+            asked.join(seen, ["id", "cell"], "left"),
+            movies.where(F.col("cell").between(blocks[0], blocks[-1])),
+            F.lit(max(math.ceil(shuffle_width(users) / len(blocks)), n_users // block_size)),
+            F.lit(1),
+            functools.partial(highest_products, k),
+        )
+
+    waiting = model.side("user").select(F.col("user_id").alias("id"), "vector", length)
+    n_blocks = math.ceil(n_movies / block_size)
+    blocks, lists = range(1), []
+    scores = score_blocks(waiting, waiting.count(), blocks)
+    while True:
+        best = top_k(scores, ["id"], [F.desc("value"), "match_id"], k, "rank")
+        if blocks.stop >= n_blocks:
+            break
+        best = materialize(best)
+        longest_left = movies.where(F.col("cell") == blocks.stop).agg(F.max("length")).first()[0]
+        unbeatable = F.col("value") > F.col("length") * longest_left
+        waiting, n_waiting = materialize_counted(
+            waiting.join(best.where(F.col("rank") == k), "id", "left")
+            .where(~F.coalesce(unbeatable, F.lit(False)))
+            .select(*waiting.columns)
+        )
+        if not n_waiting:
+            break
+        lists.append(best.join(waiting, "id", "left_anti"))
+        blocks = range(blocks.stop, min(n_blocks, 4 * blocks.stop))
+        so_far = best.join(waiting, "id", "left_semi").drop("rank")
+        scores = so_far.unionByName(score_blocks(waiting, n_waiting, blocks))
+
+    return (
+        functools.reduce(DataFrame.unionByName, lists, best)
+        .select("id", "rank", "match_id", "value")
+        .toDF("user_id", "movie_rank", "movie_id", "score")
+    )
+
+
+@dataclass(frozen=True)
+class Trial:
+    """A trained model and its errors. `n_pairs` counts the test ratings that it could score."""
+
+    model: FactorModel
+    n_pairs: int
+    train_rmse: float | None
+    test_rmse: float | None
+
+
+def compare_settings(
+    train: DataFrame, test: DataFrame, grid: Sequence[FactorSettings], parallelism: int = 3
+) -> list[Trial]:
+    """Train a model for each entry of `grid` and return the trials, lowest test error first.
+
+    Equal errors keep the order of `grid`. Up to `parallelism` models are trained at a time.
+    """
+    matrix = RatingMatrix(train)
+    ratings = train.withColumn("is_test", F.lit(False)).union(test.withColumn("is_test", F.lit(True)))
+    error = F.col("score") - F.col("rating")
+    on_train, on_test = F.when(~F.col("is_test"), error), F.when(F.col("is_test"), error)
+
+    def run(settings: FactorSettings) -> Trial:
+        model = matrix.factorize(settings)
+        errors = model.score(ratings).agg(F.count(on_test), rmse(on_train), rmse(on_test))
+        return Trial(model, *errors.first())
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        # Each trial gets its own copy of the caller's job properties and scratch scope.
+        inherit = inheritable_thread_target(train.sparkSession)
+        trials = [pool.submit(contextvars.copy_context().run, inherit(run), each) for each in grid]
+    return sorted((trial.result() for trial in trials), key=lambda trial: trial.test_rmse or 0.0)

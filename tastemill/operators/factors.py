@@ -1,0 +1,199 @@
+"""Matrix factorization by alternating least squares (Zhou et al., 2008), under 64-bit ids."""
+
+import itertools
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastemill.functions.vectors import dot
+from tastemill.kernels.linear import solve_systems
+from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
+from tastemill.operators.ratings import PAIR, by_entity
+from tastemill.plans.limits import KEY_ROWS
+from tastemill.plans.ordering import with_row_index
+from tastemill.plans.scratch import materialize, materialize_measured, shared_folder
+from tastemill.plans.skew import every_shard, shard_of
+from tastemill.sources.sinks import write_table
+
+VECTORS_SCHEMA = "entity string, entity_id bigint, n_ratings bigint, vector array<double>"
+_SETTINGS_SCHEMA = "rank int, iterations int, regularization double, seed bigint"
+
+_RATINGS_PER_BLOCK = 5_000_000
+_MIN_BLOCKS = 4
+
+
+@dataclass(frozen=True)
+class FactorSettings:
+    """How to train. The penalty on a vector is `regularization` times its number of ratings."""
+
+    rank: int = 5
+    iterations: int = 10
+    regularization: float = 0.01
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """A vector for each user and movie, in one frame with the columns of `VECTORS_SCHEMA`."""
+
+    vectors: DataFrame
+    settings: FactorSettings
+
+    @classmethod
+    def train(cls, ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> "FactorModel":
+        """Learn vectors from a stored table with one rating per user and movie."""
+        return RatingMatrix(ratings).factorize(settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FactorModel":
+        """Read a model that `save` wrote."""
+        settings = spark.read.schema(_SETTINGS_SCHEMA).json(f"{path}/settings").first()
+        vectors = spark.read.schema(VECTORS_SCHEMA).parquet(f"{path}/vectors")
+        return cls(vectors, FactorSettings(**settings.asDict()))
+
+    def save(self, path: str) -> None:
+        """Store the vectors and the settings, replacing an earlier model."""
+        write_table(self.vectors, f"{path}/vectors")
+        values = [F.lit(value).alias(name) for name, value in asdict(self.settings).items()]
+        settings = self.vectors.sparkSession.range(1, numPartitions=1).select(*values)
+        settings.write.json(f"{path}/settings", mode="overwrite")
+
+    def side(self, entity: str) -> DataFrame:
+        """The vectors of 'user' or 'movie', as `user_id` or `movie_id`, `n_ratings` and `vector`."""
+        rows = self.vectors.where(F.col("entity") == entity)
+        return rows.select(F.col("entity_id").alias(f"{entity}_id"), "n_ratings", "vector")
+
+    def in_columns(self, vectors: DataFrame) -> DataFrame:
+        """Replace `vector` by one column per factor: `f1`, `f2` and so on."""
+        factors = {f"f{i + 1}": F.col("vector")[i] for i in range(self.settings.rank)}
+        return vectors.withColumns(factors).drop("vector")
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add `score`, the unclamped dot product; null where the user or movie has no vector."""
+        scored = pairs
+        for entity in ("user", "movie"):
+            vectors = self.side(entity).select(f"{entity}_id", F.col("vector").alias(entity))
+            scored = scored.join(vectors, f"{entity}_id", "left")
+        score = dot(F.col("user"), F.col("movie"), self.settings.rank)
+        return scored.select(*pairs.columns, score.alias("score"))
+
+    def predict(self, pairs: DataFrame, train: DataFrame) -> DataFrame:
+        """Give every pair a `prediction` and its `source`: the score, else the `baseline`, which is
+        the movie's training mean, else the neutral rating."""
+        baseline = F.coalesce("movie_mean", F.lit(NEUTRAL_RATING))
+        source = (
+            F.when(F.col("score").isNotNull(), "model")
+            .when(F.col("movie_mean").isNotNull(), "movie_mean")
+            .otherwise("default")
+        )
+        return (
+            self.score(pairs)
+            .join(mean_lookup(train, "movie_id", "movie_mean"), "movie_id", "left")
+            .select(
+                *PAIR,
+                F.coalesce("score", baseline).alias("prediction"),
+                source.alias("source"),
+                baseline.alias("baseline"),
+            )
+        )
+
+    def fold_in(self, ratings: DataFrame) -> DataFrame:
+        """Vectors for the users whom the model lacks, fitted to their ratings of its movies."""
+        return self.refit("user", ratings.join(self.side("user"), "user_id", "left_anti"))
+
+    def refit(self, entity: str, ratings: DataFrame) -> DataFrame:
+        """The best vector for each user or movie in `ratings`, with the other side held fixed.
+
+        The normal equations are sums, so a prolific rater is reduced on many tasks at once.
+        """
+        other = "movie" if entity == "user" else "user"
+        rank, known, n_ratings = self.settings.rank, F.col("vector"), F.count("*")
+        penalty = n_ratings * self.settings.regularization
+        gram = [
+            F.sum(known[i] * known[j]) + (penalty if i == j else 0.0)
+            for i, j in itertools.combinations_with_replacement(range(rank), 2)
+        ]
+        moments = [F.sum(known[i] * F.col("rating")) for i in range(rank)]
+        solve = F.arrow_udf(solve_systems, "array<double>")
+        return (
+            ratings.join(self.side(other).drop("n_ratings"), f"{other}_id")
+            .groupBy(f"{entity}_id")
+            .agg(n_ratings.alias("n_ratings"), F.array(*gram).alias("gram"), F.array(*moments).alias("moments"))
+            .select(f"{entity}_id", "n_ratings", solve("gram", "moments").alias("vector"))
+        )
+
+
+class RatingMatrix:
+    """Ratings under the 32-bit indexes that Spark's ALS needs, ready for any number of trainings.
+
+    ALS solves each vector in one task. A user or movie with too many ratings for that is therefore
+    trained as several copies, each on a random part of its ratings, and their vectors are averaged.
+    """
+
+    def __init__(self, ratings: DataFrame) -> None:
+        n_copies = F.ceil(F.col("n_ratings") / KEY_ROWS.of(ratings))
+        copies = (
+            by_entity(ratings)
+            .groupBy("entity", "entity_id")
+            .agg(F.count("*").alias("n_ratings"))
+            .select("*", n_copies.alias("n_copies"), every_shard(n_copies).alias("copy"))
+        )
+        numbered = with_row_index(copies, ["entity", "entity_id", "copy"], "index")
+        self._index, measured = materialize_measured(
+            numbered.withColumn("index", F.col("index").cast("int")),
+            n_ratings=F.sum(F.expr("if(entity = 'user' AND copy = 0, n_ratings, 0)")),
+            n_copies=F.max("n_copies"),
+        )
+        self._n_ratings = measured["n_ratings"] or 0
+        self._has_copies = (measured["n_copies"] or 1) > 1
+        self._n_blocks = max(_MIN_BLOCKS, -(-self._n_ratings // _RATINGS_PER_BLOCK))
+
+        cells = self._with_index(self._with_index(ratings, "user"), "movie")
+        # A fixed row order fixes the order of floating-point sums, so that reruns agree.
+        self._cells = (
+            cells.select("user", "movie", F.col("rating").cast("float"))
+            .repartition(self._n_blocks, "user")
+            .sortWithinPartitions("user", "movie")
+        )
+
+    def _with_index(self, ratings: DataFrame, entity: str) -> DataFrame:
+        key = f"{entity}_id"
+        index = self._index.where(F.col("entity") == entity).withColumnRenamed("entity_id", key)
+        if not self._has_copies:
+            return ratings.join(index.select(key, F.col("index").alias(entity)), key)
+        split = materialize(index.where(F.col("copy") == 1).select(key, "n_copies"))
+        return (
+            ratings.join(split, key, "left")
+            .withColumn("copy", shard_of(F.coalesce("n_copies", F.lit(1)), *PAIR))
+            .join(index.select(key, "copy", F.col("index").alias(entity)), [key, "copy"])
+            .drop("copy", "n_copies")
+        )
+
+    def factorize(self, settings: FactorSettings) -> FactorModel:
+        """Train one model."""
+        spark = self._index.sparkSession
+        if not self._n_ratings:
+            return FactorModel(spark.createDataFrame([], VECTORS_SCHEMA), settings)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        fitted = ALS(
+            rank=settings.rank,
+            maxIter=settings.iterations,
+            regParam=settings.regularization,
+            seed=settings.seed,
+            numUserBlocks=self._n_blocks,
+            numItemBlocks=self._n_blocks,
+            userCol="user",
+            itemCol="movie",
+        ).fit(self._cells)
+
+        factors = fitted.userFactors.union(fitted.itemFactors).toDF("index", "features")
+        vectors = self._index.join(factors, "index").select(
+            "entity", "entity_id", "n_ratings", F.col("features").cast("array<double>").alias("vector")
+        )
+        if self._has_copies:
+            mean = F.array(*[F.avg(F.col("vector")[i]) for i in range(settings.rank)])
+            vectors = vectors.groupBy("entity", "entity_id", "n_ratings").agg(mean.alias("vector"))
+        return FactorModel(materialize(vectors), settings)

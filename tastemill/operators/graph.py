@@ -1,0 +1,179 @@
+"""The co-rating graph of users, and its connected components.
+
+Edges are undirected rows of `src` and `dst`, each pair once. A labeling is a frame of `id` and `label`.
+"""
+
+import functools
+import itertools
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.kernels.graphs import component_table
+from tastemill.operators.overlap import as_sets, overlapping_pairs
+from tastemill.operators.ratings import rated_pairs
+from tastemill.plans.groups import map_groups
+from tastemill.plans.limits import COMPONENT_EDGES
+from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
+
+MIN_SHARED_MOVIES = 3
+
+LABELS_SCHEMA = "id long, label long"
+
+
+def co_rating_edges(
+    pairs: DataFrame, min_shared: int = MIN_SHARED_MOVIES, users: DataFrame | None = None
+) -> DataFrame:
+    """Link `src` < `dst` if they share `n_common` >= `min_shared` movies, optionally only where one
+    of them is among `users`. `pairs` is a stored table of distinct users and movies."""
+    focus = None if users is None else users.select(F.col("user_id").alias("set_id")).distinct()
+    found = overlapping_pairs(as_sets(pairs, "user_id", "movie_id"), min_shared, focus=focus)
+    return found.withColumnsRenamed({"a": "src", "b": "dst"})
+
+
+def arcs(edges: DataFrame, *columns: str) -> DataFrame:
+    """Each edge in both directions, as `id` and `neighbor`."""
+    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("id", "neighbor")
+    return edges.select(both_ways, *columns)
+
+
+def with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `src_label` and `dst_label` from a stored labeling; an end that it lacks is its own label."""
+    for end in ("src", "dst"):
+        named = labels.select("id", "label").toDF(end, f"{end}_label")
+        edges = edges.join(named, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
+    return edges
+
+
+def contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges between the labels of their ends, `src` <= `dst`; loops and repeats remain."""
+    ends = ("src_label", "dst_label")
+    renamed = {"src": F.least(*ends), "dst": F.greatest(*ends)}
+    return with_end_labels(edges, labels).withColumns(renamed).drop(*ends)
+
+
+def relabeled(labels: DataFrame, coarser: DataFrame) -> DataFrame:
+    """Follow each label through a second labeling, where that has it."""
+    following = coarser.select("id", "label").toDF("label", "_next")
+    return (
+        labels.join(following, "label", "left")
+        .withColumn("label", F.coalesce("_next", "label"))
+        .drop("_next")
+    )
+
+
+@dataclass(frozen=True)
+class Components:
+    """The connected components of some `edges`.
+
+    `members` has each vertex `id` with an edge, its `degree`, and its `component` (the smallest id
+    in it) with `n_vertices` and `n_edges`.
+    """
+
+    edges: DataFrame
+    members: DataFrame
+    most_edges: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "Components":
+        """Find the components by randomized contraction (Boegeholz, Brand and Todor, 2020).
+
+        In each pass every vertex takes the name with the lowest hash among itself and its
+        neighbors. That shrinks a graph of any shape geometrically, long paths included. Once the
+        rest is small enough, one task finishes it.
+        """
+        passes, rest = [], edges
+        for number in itertools.count():
+            own, other = (F.xxhash64(F.lit(number), name) for name in ("id", "neighbor"))
+            lower = F.when(other < own, F.col("neighbor")).otherwise(F.col("id"))
+            name = F.min_by(lower, F.least(own, other)).alias("label")
+            passes.append(materialize(arcs(rest).groupBy("id").agg(name, F.count("*").alias("degree"))))
+            rest, n_left = materialize_counted(
+                contracted(rest.select("src", "dst"), passes[-1]).where("src != dst").distinct()
+            )
+            if n_left <= COMPONENT_EDGES.of(edges):
+                break
+
+        labels = map_groups(rest.withColumn("_all", F.lit(True)), ["_all"], component_table, LABELS_SCHEMA)
+        for names in reversed(passes):
+            labels = materialize(relabeled(names, labels))
+        sizes, measured = materialize_measured(
+            labels.groupBy("label").agg(
+                F.min("id").alias("component"),
+                F.count("*").alias("n_vertices"),
+                F.expr("sum(degree) div 2").alias("n_edges"),
+            ),
+            most_edges=F.max("n_edges"),
+        )
+        return cls(edges, labels.join(sizes, "label").drop("label"), measured["most_edges"] or 0)
+
+    @property
+    def labels(self) -> DataFrame:
+        """The components as a labeling."""
+        return self.members.select("id", F.col("component").alias("label"))
+
+    def by_size(self, max_edges: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The edges, with their component and its sizes, of the components that fit a task, and as
+        a stored table those of the others. The latter is None if every component fits."""
+        if max_edges is None:
+            max_edges = COMPONENT_EDGES.of(self.edges)
+        sizes = self.members.select(F.col("id").alias("src"), "component", "n_vertices", "n_edges")
+        edges = self.edges.select("src", "dst").join(sizes, "src")
+        if self.most_edges <= max_edges:
+            return edges, None
+        fits = F.col("n_edges") <= max_edges
+        return edges.where(fits), materialize(edges.where(~fits))
+
+
+@dataclass(frozen=True)
+class Graph:
+    """Vertices with an `id`, isolated ones too, and a stored table of `n_edges` edges."""
+
+    vertices: DataFrame
+    edges: DataFrame
+    n_edges: int
+
+    @classmethod
+    def from_edges(cls, vertices: DataFrame, edges: DataFrame) -> "Graph":
+        """Make a graph of any edges with `src` < `dst`."""
+        return cls(vertices, *materialize_counted(edges.select("src", "dst")))
+
+    @classmethod
+    def from_ratings(cls, ratings: DataFrame, min_shared: int = MIN_SHARED_MOVIES) -> "Graph":
+        """Make the co-rating graph. Every row counts, whatever its rating."""
+        return cls.from_pairs(materialize(rated_pairs(ratings)), min_shared)
+
+    @classmethod
+    def from_pairs(cls, pairs: DataFrame, min_shared: int = MIN_SHARED_MOVIES) -> "Graph":
+        """Make the co-rating graph from a stored table of distinct users and movies."""
+        vertices = pairs.select(F.col("user_id").alias("id")).distinct()
+        return cls.from_edges(vertices, co_rating_edges(pairs, min_shared))
+
+    @functools.cached_property
+    def components(self) -> Components:
+        """The components that have an edge."""
+        return Components.of(self.edges)
+
+    def size(self) -> DataFrame:
+        """One row with `n_vertices` and `n_edges`."""
+        n_edges = F.lit(self.n_edges).cast("long").alias("n_edges")
+        return self.vertices.agg(F.count("*").alias("n_vertices"), n_edges)
+
+    def degrees(self) -> DataFrame:
+        """Every vertex with its `degree`."""
+        counts = arcs(self.edges).groupBy("id").agg(F.count("*").alias("degree"))
+        return self.vertices.join(counts, "id", "left").fillna({"degree": 0})
+
+    def component_members(self) -> DataFrame:
+        """Every vertex with its `component` and that one's `n_vertices`."""
+        return self.vertices.join(self.components.members, "id", "left").select(
+            "id",
+            F.coalesce("component", "id").alias("component"),
+            F.coalesce("n_vertices", F.lit(1)).alias("n_vertices"),
+        )
+
+    def completed(self, labels: DataFrame) -> DataFrame:
+        """A stored labeling of every vertex; those that `labels` lacks stand alone."""
+        joined = self.vertices.join(labels, "id", "left")
+        return materialize(joined.select("id", F.coalesce("label", "id").alias("label")))

@@ -1,0 +1,314 @@
+"""Frequent itemsets over baskets given as distinct rows of `basket` and `item`.
+
+Every set is mined under its rarest item. Spark builds each item's projected database (the more
+common items of the baskets that hold it, identical ones merged) and splits any that is too large by
+a further item until each fits a task, as in parallel FP-growth (Li et al., 2008). Very long baskets
+are never gathered into an array: they are projected through the frequent pairs instead.
+
+A set's support is the number of baskets that hold all of it. Sets are ascending arrays in `items`.
+"""
+
+import functools
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.text import format_ids
+from tastemill.kernels.itemsets import mine_projection
+from tastemill.operators.overlap import SET_PAIR, as_sets, overlapping_pairs, set_sizes, with_sizes
+from tastemill.plans.groups import map_groups, schema_of
+from tastemill.plans.limits import BASKET_ITEMS, MINING_CELLS
+from tastemill.plans.ordering import ordered_lists
+from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
+from tastemill.plans.skew import oversized_groups, spread, tiled_join
+
+
+@dataclass(frozen=True)
+class RelativeSupport:
+    """A threshold of `percent` of the baskets, rounded up, and of at least `floor` baskets."""
+
+    percent: int
+    floor: int = 1
+
+    def count(self, n_baskets: int) -> int:
+        """The threshold for a known number of baskets."""
+        return max(self.floor, -(-n_baskets * self.percent // 100))
+
+    def per_segment(self, baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each segment's `n_baskets` and `min_support`."""
+        threshold = F.expr(f"greatest({self.floor}, (n_baskets * {self.percent} + 99) div 100)")
+        return materialize(_basket_counts(baskets, by).withColumn("min_support", threshold))
+
+
+def make_baskets(rows: DataFrame, basket: str, item: str, by: Sequence[str] = ()) -> DataFrame:
+    """A stored table of the distinct `basket` and `item` rows, which the other functions expect."""
+    return materialize(rows.select(*by, basket, item).toDF(*by, "basket", "item").distinct())
+
+
+def count_baskets(baskets: DataFrame) -> int:
+    """The number of baskets."""
+    return baskets.select("basket").distinct().count()
+
+
+def item_supports(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each single item's `support`."""
+    return baskets.groupBy(*by, "item").agg(F.count("*").alias("support"))
+
+
+def frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
+    """The single items that reach `min_support`."""
+    return item_supports(baskets).where(F.col("support") >= min_support)
+
+
+def basket_lists(baskets: DataFrame, min_support: int) -> DataFrame:
+    """Each basket as text in `items`, and in `frequent` without its infrequent items, or null."""
+    marked = baskets.join(materialize(frequent_items(baskets, min_support)), "item", "left")
+    kept = F.when(F.col("support").isNotNull(), F.col("item"))
+    lists = ordered_lists(marked, ["basket"], ["item"], ",", items=F.col("item"), frequent=kept)
+    return lists.withColumnRenamed("n_entries", "n_items")
+
+
+def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
+    """The frequent pairs `a` < `b`, with their `support` and each item's own."""
+    holders = as_sets(baskets, "item", "basket")
+    sizes = materialize(set_sizes(holders).where(F.col("size") >= min_support))
+    pairs = overlapping_pairs(materialize(holders.join(sizes, "set_id", "left_semi")), min_support)
+    return (
+        with_sizes(pairs, sizes)
+        .select(*SET_PAIR, "n_common", "size_a", "size_b")
+        .toDF(*SET_PAIR, "support", "support_a", "support_b")
+    )
+
+
+def frequent_itemsets(
+    baskets: DataFrame, min_support: int | DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Every non-empty set of any size that reaches `min_support`, as `items` and `support`.
+
+    With `by`, each segment is mined on its own, and `min_support` may be a frame that gives every
+    segment's `min_support`.
+    """
+    supports = item_supports(baskets, by)
+    if isinstance(min_support, DataFrame):
+        supports = supports.join(min_support.select(*by, "min_support"), list(by))
+    elif min_support >= 1:
+        supports = supports.withColumn("min_support", F.lit(min_support))
+    else:
+        raise ValueError("min_support must be at least 1")
+    items, n_items = materialize_counted(supports.where("support >= min_support"))
+
+    kept = baskets.join(items, [*by, "item"])
+    keys = [*by, "min_support"]
+    projected = _project(kept, n_items, keys, lambda: _frequent_links(kept, items, keys))
+    singles = items.select(*by, F.array("item").alias("items"), "support")
+    larger = [found.drop("min_support") for found in _mine(projected, keys)]
+    everything = functools.reduce(DataFrame.unionByName, larger, singles)
+    return everything.withColumn("items", F.sort_array("items"))
+
+
+def next_candidates(level: DataFrame, size: int, supports: DataFrame) -> DataFrame:
+    """The A-Priori step: the sets one larger all of whose subsets are among `level`.
+
+    `level` has the frequent sets of one `size`, two or more. They are joined on their rarest
+    items, because few sets share those.
+    """
+    if size < 2:
+        raise ValueError("pairs are found with frequent_pairs, not from candidates")
+    stems = materialize(
+        rarest_first(level.select("items"), "items", supports).select(
+            F.slice("rarest_first", 1, size - 1).alias("stem"),
+            F.element_at("rarest_first", size).alias("last"),
+        )
+    )
+    left, right = (stems.withColumnRenamed("last", side) for side in SET_PAIR)
+    joined = tiled_join(left, right, ["stem"], group_rows=stems).where("a < b")
+    candidates = joined.select("stem", F.sort_array(F.concat("stem", F.array(*SET_PAIR))).alias("items"))
+    known = level.select(F.col("items").alias("subset"))
+    for position in range(size - 1):
+        subset = F.array_remove("items", F.col("stem")[position])
+        candidates = candidates.join(known, subset == F.col("subset"), "left_semi")
+    return candidates.select("items")
+
+
+def count_candidates(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add to each distinct candidate in `items` its exact `support`, which may be 0."""
+    candidates = materialize(candidates)
+    wanted = candidates.select(F.explode("items").alias("item")).distinct()
+    supports, n_items = materialize_counted(item_supports(baskets).join(wanted, "item", "left_semi"))
+    ordered = materialize(rarest_first(candidates.select("items"), "items", supports))
+    larger = ordered.where(F.size("items") > 1).select(
+        "items",
+        F.col("rarest_first")[0].alias("item"),
+        F.slice("rarest_first", 2, F.size("items")).alias("others"),
+    )
+
+    def links() -> DataFrame:
+        return larger.select("item", F.explode("others").alias("partner")).distinct()
+
+    projected = _project(baskets.join(supports, "item"), n_items, [], links)
+    counted = (
+        spread(projected, "prefix", "tail")
+        .select(F.col("prefix")[0].alias("item"), F.explode("tail").alias("next"), "tail", "weight")
+        .join(larger.withColumn("next", F.col("others")[0]), ["item", "next"])
+        .where(is_subset(F.col("others"), F.col("tail")))
+        .groupBy("items")
+        .agg(F.sum("weight").alias("support"))
+        .unionByName(supports.select(F.array("item").alias("items"), "support"))
+    )
+    return candidates.join(counted, "items", "left").fillna({"support": 0})
+
+
+def chunk_candidates(baskets: DataFrame, min_support: int, n_chunks: int) -> DataFrame:
+    """The first pass of SON (Savasere, Omiecinski and Navathe, 1995): the sets that are frequent in
+    some chunk at a threshold scaled to the chunk's share of the baskets, and in how many `n_chunks`.
+
+    No frequent set is missing; `count_candidates` is the second pass.
+    """
+    chunked = baskets.withColumn("chunk", F.pmod("basket", F.lit(n_chunks)))
+    sizes, measured = materialize_measured(_basket_counts(chunked, ["chunk"]), n=F.sum("n_baskets"))
+    n_all = measured["n"] or 1
+    scaled = F.expr(f"(cast(n_baskets AS decimal(19)) * {min_support} + {n_all - 1}) div {n_all}")
+    local = frequent_itemsets(chunked, sizes.withColumn("min_support", scaled), ["chunk"])
+    return local.groupBy("items").agg(F.count("*").cast("int").alias("n_chunks"))
+
+
+def preview_itemsets(
+    rows: DataFrame, basket: str, item: str, min_support: int, sampled_support: int = 800
+) -> DataFrame:
+    """Estimate the frequent sets from a repeatable sample of whole baskets (Toivonen, 1996).
+
+    The sample is sized so that the threshold becomes `sampled_support` baskets, and so does not grow
+    with the data. At 800, an error of a quarter lies more than six standard deviations out.
+    """
+    rate = min(1.0, sampled_support / min_support)
+    draw = F.shiftrightunsigned(F.xxhash64(basket), 11) / float(1 << 53)
+    sample = make_baskets(rows.where(draw < rate), basket, item)
+    found = frequent_itemsets(sample, min(min_support, sampled_support))
+    return found.select("items", F.round(F.col("support") / rate).cast("long").alias("support"))
+
+
+def listed(itemsets: DataFrame, name: str) -> DataFrame:
+    """Replace `items` by its comma-joined text under `name`, and its `set_size`."""
+    described = [format_ids("items").alias(name), F.size("items").alias("set_size")]
+    return itemsets.select(*described, "*").drop("items")
+
+
+def itemset_lines(itemsets: DataFrame) -> DataFrame:
+    """The report: per `set_size`, `n_sets` and a `line` such as `(2, 9), (2, 10)`."""
+    sized = itemsets.withColumn("set_size", F.size("items"))
+    entry = F.concat(F.lit("("), format_ids("items", ", "), F.lit(")"))
+    lines = ordered_lists(sized, ["set_size"], ["items"], ", ", line=entry)
+    return lines.withColumnRenamed("n_entries", "n_sets")
+
+
+def is_subset(part: Column, whole: Column) -> Column:
+    """Whether every element of one array is in another; equal sets count."""
+    return F.size(F.array_except(part, whole)) == 0
+
+
+def rarest_first(sets: DataFrame, column: str, supports: DataFrame) -> DataFrame:
+    """Add `rarest_first`: the array `column` in ascending order of support. Rows must be distinct."""
+    return (
+        sets.withColumn("item", F.explode(column))
+        .join(supports.select("item", F.col("support").alias("_support")), "item", "left")
+        .groupBy(*sets.columns)
+        .agg(_in_support_order("item", "_support").alias("rarest_first"))
+    )
+
+
+def _basket_counts(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+    return baskets.groupBy(*by).agg(F.count_distinct("basket").alias("n_baskets"))
+
+
+def _in_support_order(item: str, support: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(support, item)))[item]
+
+
+def _project(
+    kept: DataFrame, n_items: int, keys: Sequence[str], links: Callable[[], DataFrame]
+) -> DataFrame:
+    """The projected database of each single item, as `prefix`, `tail` and `weight`.
+
+    `kept` has the basket rows of `n_items` items with their `support`. `links` gives the rows of
+    `item` and more common `partner` that matter, and is only called if some basket is very long.
+    """
+    basket = [*keys, "basket"]
+    max_items = BASKET_ITEMS.of(kept)
+    long_baskets = oversized_groups(kept, basket, max_items) if n_items > max_items else None
+    short_rows = kept if long_baskets is None else kept.join(long_baskets, basket, "left_anti")
+    tail = _in_support_order("item", "support").alias("tail")
+    arrays = spread(short_rows, *basket).groupBy(*basket).agg(tail)
+    projected = _split_tails(arrays.withColumn("prefix", F.slice("tail", 1, 0)))
+    if long_baskets is not None:
+        long_rows = materialize(kept.join(long_baskets, basket, "left_semi"))
+        projected = projected.unionByName(
+            long_rows.join(links(), [*keys, "item"])
+            .select(*basket, F.array("item").alias("prefix"), F.col("partner").alias("item"))
+            .join(long_rows, [*basket, "item"])
+            .groupBy(*basket, "prefix")
+            .agg(tail)
+        )
+    return projected.groupBy(*keys, "prefix", "tail").agg(F.count("*").alias("weight"))
+
+
+def _split_tails(projected: DataFrame) -> DataFrame:
+    """Move each item of a `tail` but the last into the `prefix`, keeping what follows it."""
+    others = [name for name in projected.columns if name not in ("prefix", "tail")]
+    leading = F.slice("tail", 1, F.greatest(F.size("tail") - 1, F.lit(0)))
+    return projected.select("*", F.posexplode(leading).alias("_at", "_item")).select(
+        *others,
+        F.concat("prefix", F.array("_item")).alias("prefix"),
+        F.slice("tail", F.col("_at") + 2, F.size("tail")).alias("tail"),
+    )
+
+
+def _frequent_links(kept: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The frequent pairs of every segment as the rarer `item` and its `partner`."""
+    set_id = F.struct(*keys, "support", "item").alias("set_id")
+    holders = materialize(kept.select(set_id, F.struct(*keys, "basket").alias("element")))
+    lowest = items.agg(F.min("min_support")).first()[0]
+    return (
+        overlapping_pairs(holders, lowest)
+        .where(F.col("n_common") >= F.col("a.min_support"))
+        .select(*[f"a.{key}" for key in keys], "a.item", F.col("b.item").alias("partner"))
+    )
+
+
+def _mine(projected: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The frequent extensions of every prefix. Databases that fit a task are mined there; the
+    others are counted and split by one more item with joins, and then looked at again."""
+    database = [*keys, "prefix"]
+    cells = F.sum(F.size("tail"))
+    max_cells = MINING_CELLS.of(projected)
+    schema = schema_of(projected.withColumnRenamed("tail", "items"), [*keys, "items"], "support long")
+
+    def in_tasks(small: DataFrame) -> DataFrame:
+        return map_groups(small, database, functools.partial(mine_projection, keys), schema)
+
+    found = []
+    while True:
+        projected, measured = materialize_measured(projected, cells=cells)
+        if (measured["cells"] or 0) <= max_cells:
+            return [*found, in_tasks(projected)]
+        sizes = projected.groupBy(*database).agg(cells.alias("cells"))
+        large, n_large = materialize_counted(sizes.where(F.col("cells") > max_cells))
+        found.append(in_tasks(projected.join(large, database, "left_anti")))
+        if not n_large:
+            return found
+
+        projected = projected.join(large, database, "left_semi")
+        extensions = materialize(
+            projected.withColumn("item", F.explode("tail"))
+            .groupBy(*database, "item")
+            .agg(F.sum("weight").alias("support"))
+            .where("support >= min_support")
+        )
+        extended = F.concat("prefix", F.array("item")).alias("items")
+        found.append(extensions.select(*keys, extended, "support"))
+        useful = materialize(extensions.groupBy(*database).agg(F.collect_list("item").alias("useful")))
+        pruned = projected.join(useful, database).select(
+            *database, F.array_intersect("tail", "useful").alias("tail"), "weight"
+        )
+        projected = _split_tails(pruned).groupBy(*database, "tail").agg(F.sum("weight").alias("weight"))

@@ -1,0 +1,248 @@
+"""Centroid-linkage hierarchical clustering.
+
+Starting from single points, the two clusters with the nearest centroids are merged again and again.
+Distances are compared after rounding, ties go to the smallest ids, and a cluster's id is that of
+its smallest member. Points are rows with a unique `id`, a `vector` of finite numbers and, if they
+stand for several points, a `size`. Group keys must not be null.
+
+Merging is sequential by nature, so groups are the unit of parallel work. A group too large for one
+task is first reduced by distributed passes that make the very same merges.
+"""
+
+import functools
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tastemill.kernels.linkage import cut_table, merge_table
+from tastemill.operators.graph import Components
+from tastemill.operators.spatial import Sites, grid_cell, nearest_neighbors, nearest_within
+from tastemill.plans.groups import map_groups, schema_of
+from tastemill.plans.limits import LINKAGE_CLUSTERS, SUMMARY_CELLS
+from tastemill.plans.ordering import with_group_position, with_running_total
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.skew import oversized_groups
+
+_MERGE = ["merge_no", "cluster_a", "cluster_b", "distance", "merged_size"]
+
+# Cell sizes that one pass over the points tries, and the ratio between successive ones.
+_LADDER_STEPS = 12
+_LADDER_RATIO = 2**0.5
+
+
+def merge_history(points: DataFrame, dimensions: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's whole merge tree: `merge_no`, `cluster_a` < `cluster_b`, `distance` and
+    `merged_size`. A later merge may be closer than an earlier one."""
+    if not by:
+        return merge_history(_as_one_group(points), dimensions, ["_all"]).drop("_all")
+    clusters = _with_size(points).select(*by, "id", "vector", "size")
+    large = oversized_groups(clusters, by, LINKAGE_CLUSTERS.of(points))
+    if large is None:
+        return _merge_in_tasks(clusters, by).drop("centroid")
+
+    reduced = _Reduction.of(clusters.join(large, list(by), "left_semi"), dimensions, by)
+    fitting = clusters.join(large, list(by), "left_anti").unionByName(reduced.clusters)
+    early = with_group_position(reduced.merges, by, ["_pass", "_order"], "merge_no", "_n_early")
+    early = materialize(early)
+    late = (
+        _merge_in_tasks(fitting, by)
+        .join(early.where("merge_no = 1").select(*by, "_n_early"), list(by), "left")
+        .withColumn("merge_no", F.col("merge_no") + F.coalesce("_n_early", F.lit(0)))
+    )
+    return early.select(*by, *_MERGE).union(late.select(*by, *_MERGE))
+
+
+def cluster_groups(
+    points: DataFrame, dimensions: int, by: Sequence[str], counts: Sequence[int]
+) -> DataFrame:
+    """Each point once for every `k` in `counts`, with its `cluster_id` when its group is down to
+    k clusters. A group of k or fewer points merges nothing."""
+    if min(counts) < 1:
+        raise ValueError("the number of clusters must be at least 1")
+    if not by:
+        return cluster_groups(_as_one_group(points), dimensions, ["_all"], counts).drop("_all")
+    columns = [*points.columns, "k", "cluster_id"]
+    clusters = _with_size(points)
+    capacity = LINKAGE_CLUSTERS.of(points)
+    large = oversized_groups(clusters, by, capacity)
+    if large is None:
+        return _cut_in_tasks(clusters, by, counts).select(*columns)
+    if max(counts) > capacity // 2:
+        raise ValueError(f"{LINKAGE_CLUSTERS.key} must be at least twice the number of clusters")
+
+    crowded = clusters.join(large, list(by), "left_semi")
+    reduced = _Reduction.of(crowded.select(*by, "id", "vector", "size"), dimensions, by)
+    early = Components.of(reduced.merges.select("cluster_a", "cluster_b").toDF("src", "dst"))
+    late = _cut_in_tasks(reduced.clusters, by, counts).select("id", "k", "cluster_id")
+    return (
+        crowded.join(early.members.select("id", "component"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .join(materialize(late.withColumnRenamed("id", "component")), "component")
+        .select(*columns)
+        .union(_cut_in_tasks(clusters.join(large, list(by), "left_anti"), by, counts).select(*columns))
+    )
+
+
+def cluster_table(points: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Add the `cluster_id` of each point when a whole table of any size is merged into `k` clusters.
+
+    The early merges only join close neighbors, so a grid does them at once: Spark sums the points
+    into a bounded number of cells, and the linkage runs on those weighted centroids. With no more
+    distinct points than that bound the result is exact; beyond it, only points in a cell that
+    straddles two clusters can be placed differently, provided that the clusters are well marked.
+    `cluster_groups` is exact at any size, but much slower on one large group.
+    """
+    if k < 1:
+        raise ValueError("the number of clusters must be at least 1")
+    sites = Sites.of(points, dimensions)
+    cell = _summary_cell(sites, dimensions, k).alias("_cell")
+    size = F.col("size")
+    centroid = F.array(*[F.sum(F.col("vector")[i] * size) / F.sum(size) for i in range(dimensions)])
+    summary = sites.rows.groupBy(cell).agg(
+        F.min("id").alias("id"), centroid.alias("vector"), F.sum(size).alias("size")
+    )
+    labels = _cut_in_tasks(_as_one_group(summary), ["_all"], [k]).select("_cell", "cluster_id")
+    return points.select("*", cell).join(F.broadcast(materialize(labels)), "_cell").drop("_cell")
+
+
+def _summary_cell(sites: Sites, dimensions: int, k: int) -> Column:
+    """The finest grid that leaves about the allowed number of occupied cells, and more than `k`."""
+    allowed = max(SUMMARY_CELLS.of(sites.rows), 16 * k)
+    if sites.count <= allowed:
+        return F.col("vector")
+
+    def cell(step: int) -> Column:
+        return F.xxhash64(*grid_cell(sites.width / _LADDER_RATIO**step, dimensions))
+
+    occupied: dict[int, int] = {}
+    steps = range(_LADDER_STEPS)
+    while True:
+        estimates = sites.rows.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(cell(s))) for s in steps])
+        occupied.update(zip(steps, estimates.first()))
+        fitting = [step for step, n_cells in occupied.items() if n_cells <= allowed]
+        if not fitting:
+            steps = range(min(occupied) - _LADDER_STEPS, min(occupied))
+        elif max(fitting) == max(occupied):
+            steps = range(max(occupied) + 1, max(occupied) + 1 + _LADDER_STEPS)
+        else:
+            return cell(max(fitting))
+
+
+def _as_one_group(points: DataFrame) -> DataFrame:
+    return points.withColumn("_all", F.lit(True))
+
+
+def _with_size(points: DataFrame) -> DataFrame:
+    return points if "size" in points.columns else points.withColumn("size", F.lit(1).cast("long"))
+
+
+def _merge_in_tasks(clusters: DataFrame, by: Sequence[str]) -> DataFrame:
+    schema = schema_of(
+        clusters,
+        by,
+        "merge_no long, cluster_a long, cluster_b long, distance double, merged_size long",
+        "centroid array<double>",
+    )
+    return map_groups(clusters, by, functools.partial(merge_table, by), schema)
+
+
+def _cut_in_tasks(clusters: DataFrame, by: Sequence[str], counts: Sequence[int]) -> DataFrame:
+    schema = schema_of(clusters, clusters.columns, "k int, cluster_id long")
+    return map_groups(clusters, by, functools.partial(cut_table, counts), schema)
+
+
+@dataclass(frozen=True)
+class _Reduction:
+    """The first `merges` of oversized groups, which sort by `_pass` and `_order`, and the
+    `clusters` that they leave: few enough in each group for one task."""
+
+    merges: DataFrame
+    clusters: DataFrame
+
+    @classmethod
+    def of(cls, clusters: DataFrame, dimensions: int, by: Sequence[str]) -> "_Reduction":
+        capacity = LINKAGE_CLUSTERS.of(clusters)
+        passes, fitting = [_merges_of_copies(clusters, by)], []
+        while True:
+            clusters = materialize(_after(clusters, passes[-1]))
+            large = oversized_groups(clusters, by, capacity)
+            if large is None:
+                break
+            fitting.append(clusters.join(large, list(by), "left_anti"))
+            clusters = clusters.join(large, list(by), "left_semi")
+            passes.append(_next_merges(clusters, dimensions, by, max(1, capacity // 4)))
+        numbered = [merges.withColumn("_pass", F.lit(n)) for n, merges in enumerate(passes)]
+        return cls(
+            materialize(functools.reduce(DataFrame.unionByName, numbered).drop("centroid")),
+            materialize(functools.reduce(DataFrame.unionByName, fitting, clusters)),
+        )
+
+
+def _merges_of_copies(clusters: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Equal points merge before all others: each joins the smallest id of its site, in id order."""
+    firsts = materialize(clusters.groupBy(*by, "vector").agg(F.min("id").alias("cluster_a")))
+    placed = clusters.join(firsts, [*by, "vector"])
+    summed = with_running_total(placed, ["cluster_a", "id"], "size", "_total")
+    is_first = F.col("id") == F.col("cluster_a")
+    starts = summed.where(is_first).select("cluster_a", F.expr("_total - size").alias("_start"))
+    return materialize(
+        summed.where(~is_first)
+        .join(materialize(starts), "cluster_a")
+        .select(
+            *by,
+            F.array("cluster_a", "id").alias("_order"),
+            "cluster_a",
+            F.col("id").alias("cluster_b"),
+            F.lit(0.0).alias("distance"),
+            F.expr("_total - _start").alias("merged_size"),
+            F.col("vector").alias("centroid"),
+        )
+    )
+
+
+def _next_merges(clusters: DataFrame, dimensions: int, by: Sequence[str], n_pairs: int) -> DataFrame:
+    """A run of the next merges of each group, at least one.
+
+    A task merges just the clusters of the `n_pairs` nearest pairs, up to the last of those pairs:
+    every pair that it cannot see comes later. Only a newly made centroid could lie closer to an
+    unseen cluster, so Spark measures that, and the run is cut where it would first have mattered.
+    """
+    ends = ("id", "nearest_id")
+    pair = F.struct("distance", F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).alias("pair")
+    pairs = materialize(nearest_neighbors(clusters, dimensions, by).select(*by, pair).distinct())
+    nearest, measured = materialize_measured(
+        with_group_position(pairs, by, ["pair"], "place", "n").where(F.col("place") <= n_pairs),
+        radius=F.max("pair.distance"),
+    )
+    seen = nearest.select(F.explode(F.array("pair.a", "pair.b")).alias("id"))
+    horizons = nearest.groupBy(*by).agg(F.max("pair").alias("horizon"))
+    run = materialize(_merge_in_tasks(clusters.join(seen, "id", "left_semi").join(horizons, list(by)), by))
+
+    # A cluster is absorbed only once, so `cluster_b` identifies a merge.
+    made = run.select(*by, F.col("cluster_b").alias("id"), F.col("centroid").alias("vector"))
+    unseen = clusters.join(seen, "id", "left_anti")
+    rivals = nearest_within(made, unseen, measured["radius"], dimensions, by)
+    in_order = Window.partitionBy(*by).orderBy("merge_no")
+    rival = F.min("nearest.distance").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return materialize(
+        run.join(rivals.withColumnRenamed("id", "cluster_b"), "cluster_b", "left")
+        .withColumn("sound", F.coalesce(F.col("distance") < rival, F.lit(True)))
+        .withColumn("sound", F.bool_and("sound").over(in_order))
+        .where("sound")
+        .select(*by, F.array("merge_no").alias("_order"), *_MERGE[1:], "centroid")
+    )
+
+
+def _after(clusters: DataFrame, merges: DataFrame) -> DataFrame:
+    """The clusters that are left when `merges` have been made."""
+    grown = merges.groupBy(F.col("cluster_a").alias("id")).agg(
+        F.max_by("centroid", "merged_size").alias("centroid"), F.max("merged_size").alias("grown")
+    )
+    return (
+        clusters.join(merges.select(F.col("cluster_b").alias("id")), "id", "left_anti")
+        .join(grown, "id", "left")
+        .withColumns({"vector": F.coalesce("centroid", "vector"), "size": F.coalesce("grown", "size")})
+        .select(*clusters.columns)
+    )

@@ -1,0 +1,107 @@
+"""Communities of high modularity at near-linear cost, for graphs too large for betweenness.
+
+Components that fit a task are solved there by the Louvain method. A larger one is coarsened with
+joins, by letting vertices move to their best neighboring group and contracting the groups, until
+it fits or nothing moves any more.
+"""
+
+import functools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.kernels.communities import louvain_table
+from tastemill.operators.graph import (
+    LABELS_SCHEMA,
+    Components,
+    Graph,
+    arcs,
+    contracted,
+    relabeled,
+    with_end_labels,
+)
+from tastemill.plans.groups import map_groups
+from tastemill.plans.limits import COMPONENT_EDGES
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.skew import oversized_groups, shard_of
+
+# Sweeps before a contraction, and the share of vertices wanting to move below which they end early.
+_MAX_SWEEPS = 16
+_SETTLED_SHARE = 0.005
+
+
+def modular_communities(graph: Graph) -> DataFrame:
+    """A stored labeling of all vertices into connected communities, each named by its smallest id."""
+    small, large = graph.components.by_size()
+    labels = _in_tasks(_unit_weights(small), graph.n_edges)
+    if large is not None:
+        groups = _coarsen_and_solve(_unit_weights(large), graph.n_edges)
+        inner = with_end_labels(large, groups).where("src_label = dst_label")
+        labels = labels.unionByName(Components.of(materialize(inner.select("src", "dst"))).labels)
+    return graph.completed(labels)
+
+
+def _unit_weights(edges: DataFrame) -> DataFrame:
+    return edges.select("component", "src", "dst", F.lit(1).cast("long").alias("weight"))
+
+
+def _in_tasks(edges: DataFrame, m: int) -> DataFrame:
+    return map_groups(edges, ["component"], functools.partial(louvain_table, m), LABELS_SCHEMA)
+
+
+def _coarsen_and_solve(edges: DataFrame, m: int) -> DataFrame:
+    """Label the vertices of weighted edges; the groups need not be connected."""
+    groups = _local_moves(edges, m)
+    n_vertices, n_groups = groups.agg(F.count("*"), F.count_distinct("label")).first()
+    if n_groups == n_vertices:
+        return groups
+    merged = contracted(edges, groups).groupBy("component", "src", "dst")
+    coarse = materialize(merged.agg(F.sum("weight").alias("weight")))
+    large = oversized_groups(coarse, ["component"], COMPONENT_EDGES.of(edges))
+    if large is None:
+        solved = _in_tasks(coarse, m)
+    else:
+        solved = _in_tasks(coarse.join(large, "component", "left_anti"), m).unionByName(
+            _coarsen_and_solve(coarse.join(large, "component", "left_semi"), m)
+        )
+    return materialize(relabeled(groups, materialize(solved)))
+
+
+def _local_moves(edges: DataFrame, m: int) -> DataFrame:
+    """Let every vertex move to the neighboring group that gains most modularity.
+
+    Only a random half moves in each sweep, or two neighbors would swap places forever.
+    """
+    steps = arcs(edges, "weight")
+    volumes = steps.groupBy("id").agg(F.sum("weight").cast("double").alias("volume"))
+    state = materialize(volumes.withColumn("label", F.col("id")))
+    at_home = F.col("option") == F.col("label")
+    others = F.col("total") - F.when(at_home, F.col("volume")).otherwise(0.0)
+    gain = F.col("pull") * (2.0 * m) - F.col("volume") * others
+    best = F.max_by("option", F.struct(gain, at_home, F.xxhash64("option"))).alias("best")
+
+    for sweep in range(_MAX_SWEEPS):
+        options = state.select("id", "label").toDF("neighbor", "option")
+        totals = materialize(state.groupBy("label").agg(F.sum("volume")).toDF("option", "total"))
+        pulls = (
+            steps.where("id != neighbor")
+            .join(options, "neighbor")
+            .select("id", "option", "weight")
+            .union(state.select("id", "label", F.lit(0)))
+            .groupBy("id", "option")
+            .agg(F.sum("weight").alias("pull"))
+        )
+        wishes = pulls.join(totals, "option").join(state, "id").groupBy("id", "volume", "label").agg(best)
+        may_move = shard_of(F.lit(2), F.lit(sweep // 2), "id") == sweep % 2
+        state, measured = materialize_measured(
+            wishes.select(
+                "id",
+                "volume",
+                F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label"),
+                (F.col("best") != F.col("label")).alias("restless"),
+            ),
+            restless=F.avg(F.col("restless").cast("double")),
+        )
+        if measured["restless"] <= _SETTLED_SHARE:
+            break
+    return state.select("id", "label")

@@ -1,0 +1,207 @@
+"""Finding, for a user and a target movie, the movie's raters who are most like the user.
+
+A candidate is any rater of the target who shares a movie with the user. Listing them all is
+quadratic in a blockbuster's audience, so movies are split by audience. Niche movies are joined
+directly. For a popular target only three kinds of candidate can make the cut, and only those are
+listed: who shares a niche movie with the user, who shares two popular ones, and the first few ids
+of the rest, who share a single movie and therefore all weigh 0.
+"""
+
+import functools
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.stats import correlation_terms, pearson
+from tastemill.operators.overlap import (
+    SET_PAIR,
+    as_sets,
+    co_occurrences,
+    pair_totals,
+    set_sizes,
+    shared_elements,
+    with_sizes,
+)
+from tastemill.operators.ratings import PAIR
+from tastemill.plans.limits import CROWD_SIZE
+from tastemill.plans.ordering import Order, top_k
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.skew import fan_out_join, oversized_groups, spread, tiled_join
+
+_CANDIDATE = [*PAIR, "neighbor_id", "neighbor_rating"]
+_ROUTE = ["movie_id", "via"]
+
+
+def most_similar_raters(
+    train: DataFrame, targets: DataFrame, k: int, positive_only: bool = False
+) -> DataFrame:
+    """Each target's `k` candidates of highest Pearson `weight`, smaller ids first among equals.
+
+    Returns `neighbor_id`, `neighbor_rating`, `n_common`, `weight` and `neighbor_rank`. `train` is a
+    stored table with one rating per user and movie, and holds none of the distinct `targets`.
+    """
+    order = [F.desc("weight"), "neighbor_id"]
+    audience = _Audience(train, targets.select(*PAIR))
+    scored = audience.scored_candidates()
+    if positive_only:
+        scored = scored.where(F.col("weight") > 0)
+    elif audience.popular is not None:
+        scored = materialize(scored)
+        scored = scored.unionByName(audience.weightless_candidates(scored, k))
+    return top_k(scored, PAIR, order, k, "neighbor_rank")
+
+
+def highest_id_raters(train: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Each target's `k` candidates of largest id, among those whose id is above the user's.
+
+    `weight` is the correlation over the distinct pairs of rating values that the two users share.
+    """
+    audience = _Audience(train, targets.select(*PAIR))
+    acquainted = audience.niche_totals.select(*SET_PAIR)
+    candidates = _keyed(audience.niche_target_raters()).join(acquainted, SET_PAIR).select(*_CANDIDATE)
+    if audience.popular is not None:
+        leading = audience.first_on_routes([F.desc("neighbor_id")], k).select(*_CANDIDATE)
+        candidates = candidates.union(audience.raters_via_niche()).union(leading).distinct()
+    above = candidates.where(F.col("neighbor_id") > F.col("user_id"))
+    chosen = _keyed(materialize(top_k(above, PAIR, [F.desc("neighbor_id")], k, "neighbor_rank")))
+
+    histories = _histories(train)
+    pairs = with_sizes(chosen.select(*SET_PAIR).distinct(), materialize(set_sizes(histories)))
+    values = shared_elements(pairs, histories).drop("element").distinct()
+    weights = pair_totals(values, correlation_terms).select(*SET_PAIR, pearson().alias("weight"))
+    return chosen.join(weights, SET_PAIR).drop(*SET_PAIR)
+
+
+def _histories(ratings: DataFrame) -> DataFrame:
+    return as_sets(ratings, "user_id", "movie_id", "rating")
+
+
+def _as_raters(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumnsRenamed({"user_id": "neighbor_id", "rating": "neighbor_rating"})
+
+
+def _keyed(candidates: DataFrame) -> DataFrame:
+    """Add the user and the neighbor as the unordered pair `a` < `b`."""
+    ends = ("user_id", "neighbor_id")
+    return candidates.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
+
+
+@dataclass
+class _Audience:
+    """The training ratings split into those of niche and of popular movies."""
+
+    train: DataFrame
+    targets: DataFrame
+
+    @functools.cached_property
+    def _popular_movies(self) -> DataFrame | None:
+        return oversized_groups(self.train, ["movie_id"], CROWD_SIZE.of(self.train))
+
+    @functools.cached_property
+    def niche(self) -> DataFrame:
+        if self._popular_movies is None:
+            return self.train
+        return self.train.join(self._popular_movies, "movie_id", "left_anti")
+
+    @functools.cached_property
+    def popular(self) -> DataFrame | None:
+        """Ratings of popular movies; `is_top` marks each user's most popular one."""
+        if self._popular_movies is None:
+            return None
+        rows = self.train.join(self._popular_movies, "movie_id")
+        top = F.max_by("movie_id", F.struct("n_rows", "movie_id")).alias("top")
+        tops = materialize(rows.groupBy("user_id").agg(top))
+        is_top = (F.col("movie_id") == F.col("top")).alias("is_top")
+        return materialize(rows.join(tops, "user_id").select(*PAIR, "rating", is_top))
+
+    @functools.cached_property
+    def niche_totals(self) -> DataFrame:
+        """Correlation sums over shared niche movies, for pairs with at least one target user."""
+        askers = self.targets.select(F.col("user_id").alias("set_id")).distinct()
+        matches = co_occurrences(_histories(self.niche), askers, fan_out_join)
+        totals = pair_totals(matches, correlation_terms)
+        return totals if self.popular is None else materialize(totals)
+
+    @functools.cached_property
+    def _popular_targets(self) -> DataFrame:
+        return self.targets.join(self._popular_movies, "movie_id", "left_semi")
+
+    @functools.cached_property
+    def _asked_routes(self) -> DataFrame:
+        """Each popular target with every popular movie `via` which the user could meet a rater."""
+        return materialize(tiled_join(self._popular_targets, self._via(), ["user_id"]))
+
+    @functools.cached_property
+    def _route_raters(self) -> DataFrame:
+        """For each route that is asked for, the users who rated both of its movies."""
+        asked = self._asked_routes
+        ends = self.popular.join(asked, "movie_id", "left_semi").drop("is_top")
+        both = tiled_join(ends, self._via(), ["user_id"], group_rows=self.popular)
+        return materialize(_as_raters(both.join(asked.select(*_ROUTE).distinct(), _ROUTE)))
+
+    def _via(self) -> DataFrame:
+        return self.popular.select("user_id", F.col("movie_id").alias("via"), "is_top")
+
+    def niche_target_raters(self) -> DataFrame:
+        """All raters of the niche targets, whether or not they share a movie with the user."""
+        return fan_out_join(self.targets, _as_raters(self.niche), ["movie_id"]).select(*_CANDIDATE)
+
+    def raters_via_niche(self) -> DataFrame:
+        """The raters of popular targets who share a niche movie with the user."""
+        both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("user_id", "neighbor_id")
+        return (
+            self.niche_totals.select(both_ways)
+            .join(self._popular_targets, "user_id")
+            .join(_as_raters(self.popular), ["neighbor_id", "movie_id"])
+            .select(*_CANDIDATE)
+        )
+
+    def _raters_via_two_popular(self) -> DataFrame:
+        """Whoever shares two popular movies shares one that is neither user's most popular."""
+        askers, raters = (
+            side.where(~F.col("is_top")).drop("is_top")
+            for side in (self._asked_routes, self._route_raters)
+        )
+        return tiled_join(askers, raters, _ROUTE).select(*_CANDIDATE)
+
+    def scored_candidates(self) -> DataFrame:
+        """Candidates with `n_common` and `weight`. All that are left out weigh 0."""
+        candidates, totals = self.niche_target_raters(), self.niche_totals
+        if self.popular is not None:
+            listed = self.raters_via_niche().union(self._raters_via_two_popular()).distinct()
+            candidates = materialize(candidates.union(listed))
+            histories = _histories(self.popular)
+            pairs = with_sizes(_keyed(candidates).select(*SET_PAIR), materialize(set_sizes(histories)))
+            on_popular = pair_totals(shared_elements(pairs.distinct(), histories), correlation_terms)
+            sums = [F.sum(name).alias(name) for name in totals.columns if name not in SET_PAIR]
+            totals = spread(totals.unionByName(on_popular), *SET_PAIR).groupBy(*SET_PAIR).agg(*sums)
+        weight = pearson().alias("weight")
+        return _keyed(candidates).join(totals, SET_PAIR).select(*_CANDIDATE, "n_common", weight)
+
+    def first_on_routes(self, order: Order, depth: int) -> DataFrame:
+        """Each popular target with the first `depth` raters of each of its routes, and their `place`."""
+        first = top_k(self._route_raters.drop("is_top"), _ROUTE, order, depth, "place")
+        return self._asked_routes.join(materialize(first), _ROUTE)
+
+    def weightless_candidates(self, scored: DataFrame, k: int) -> DataFrame:
+        """The unlisted candidates that could be among a popular target's best `k`.
+
+        If a target has j negative candidates, the first k + j raters of a route include k whose
+        weight is at least 0, and those beat every later rater of weight 0.
+        """
+        weight: Column = F.col("weight")
+        tallies = scored.groupBy(*PAIR).agg(
+            F.count_if(weight > 0).alias("n_positive"), F.count_if(weight < 0).alias("n_negative")
+        )
+        short, measured = materialize_measured(
+            self._popular_targets.join(tallies, PAIR, "left").fillna(0).where(F.col("n_positive") < k),
+            n_negative=F.max("n_negative"),
+        )
+        return (
+            self.first_on_routes(["neighbor_id"], k + (measured["n_negative"] or 0))
+            .join(short, PAIR)
+            .where(F.col("place") <= F.col("n_negative") + k)
+            .join(scored, [*PAIR, "neighbor_id"], "left_anti")
+            .select(*_CANDIDATE, F.lit(1).cast("long").alias("n_common"), F.lit(0.0).alias("weight"))
+        )

@@ -1,0 +1,75 @@
+"""What follows from the frequent itemsets: closed sets, association rules and suggestions.
+
+`itemsets` is a stored result of `frequent_itemsets`, so every subset of a set is among its rows.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.operators.itemsets import is_subset, rarest_first
+from tastemill.plans.ordering import top_k
+from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import spread
+
+
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The sets without a superset of equal support; `is_maximal` if no superset is frequent."""
+    best_superset = F.max("support").alias("superset_support")
+    supersets = _one_item_off(itemsets).groupBy(F.col("antecedent").alias("items")).agg(best_superset)
+    return (
+        itemsets.join(supersets, "items", "left")
+        .where(~F.col("superset_support").eqNullSafe(F.col("support")))
+        .select("items", "support", F.col("superset_support").isNull().alias("is_maximal"))
+    )
+
+
+def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.5) -> DataFrame:
+    """Rules from an `antecedent` set to one `consequent` item, with support, confidence and lift."""
+    antecedents = itemsets.select("items", "support").toDF("antecedent", "antecedent_support")
+    consequents = _single_items(itemsets).toDF("consequent", "consequent_support")
+    confidence = F.col("support") / F.col("antecedent_support")
+    lift = confidence / (F.col("consequent_support") / n_baskets)
+    return (
+        _one_item_off(itemsets)
+        .join(antecedents, "antecedent")
+        .where(confidence >= min_confidence)
+        .join(consequents, "consequent")
+        .select("antecedent", "consequent", "support", confidence.alias("confidence"), lift.alias("lift"))
+    )
+
+
+def suggestions(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
+    """For each basket, the `k` missing items that its rules point to with the highest confidence.
+
+    A basket is gathered with its frequent items only, and tried only against the rules whose
+    rarest item it holds. At a threshold of p% there are at most 100 / p times as many frequent
+    items as the mean basket has items, however long a single basket is.
+    """
+    supports = _single_items(itemsets)
+    by_trigger = rarest_first(rules.select("antecedent", "consequent", "confidence"), "antecedent", supports)
+    triggered = materialize(by_trigger.withColumn("item", F.col("rarest_first")[0]))
+    best = (
+        spread(baskets.join(supports, "item", "left_semi"), "basket")
+        .groupBy("basket")
+        .agg(F.collect_list("item").alias("held"))
+        .withColumn("item", F.explode("held"))
+        .join(triggered, "item")
+        .where(~F.array_contains("held", F.col("consequent")))
+        .where(is_subset(F.col("antecedent"), F.col("held")))
+        .groupBy("basket", F.col("consequent").alias("item"))
+        .agg(F.max("confidence").alias("confidence"))
+    )
+    return top_k(best, ["basket"], [F.desc("confidence"), "item"], k, "rank")
+
+
+def _single_items(itemsets: DataFrame) -> DataFrame:
+    return itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "support")
+
+
+def _one_item_off(itemsets: DataFrame) -> DataFrame:
+    """Each set of two or more items, split in every way into one item and the rest."""
+    return (
+        itemsets.where(F.size("items") > 1)
+        .withColumn("consequent", F.explode("items"))
+        .select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support")
+    )

@@ -1,0 +1,163 @@
+"""Exact nearest neighbors of points with few coordinates, by equi-joins on grid cells.
+
+Points are rows with a unique `id` and a `vector` of finite numbers.
+"""
+
+import functools
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.stats import COMPARISON_DECIMALS, comparable
+from tastemill.functions.vectors import euclidean_distance
+from tastemill.operators.overlap import SET_PAIR, as_sets, co_occurrences
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.skew import spread
+
+# Cells are cut along this many coordinates at most; a search visits two cells along each.
+_GRID_AXES = 4
+
+# The first search is sized so that a typical point shares its cell with about this many others.
+_CELL_POINTS = 8
+
+# So few searching points are broadcast, and may widen their search in ever larger steps.
+_FEW_POINTS = 256
+
+# Distances this close may round to the same value.
+_TIE_MARGIN = 2 * 10.0**-COMPARISON_DECIMALS
+
+
+@dataclass(frozen=True)
+class Sites:
+    """The distinct vectors of some points, each with its smallest `id` and its number `size`.
+
+    `width` is the typical extent of most sites along one axis; `diameter` bounds every distance.
+    """
+
+    rows: DataFrame
+    count: int
+    width: float
+    diameter: float
+
+    @classmethod
+    def of(cls, points: DataFrame, dimensions: int, by: Sequence[str] = ()) -> "Sites":
+        """Merge equal points of the same group and measure the result."""
+        sites = points.groupBy(*by, "vector").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+        axes = [F.col("vector")[i] for i in range(dimensions)]
+        quantiles = F.array(*[F.percentile_approx(x, [0.0, 0.1, 0.9, 1.0], 100) for x in axes])
+        rows, measured = materialize_measured(sites, count=F.count("*"), quantiles=quantiles)
+        if not measured["count"]:
+            return cls(rows, 0, 1.0, 0.0)
+        diameter = math.hypot(*[high - low for low, _, _, high in measured["quantiles"]])
+        width = sum((high - low) / dimensions for _, low, high, _ in measured["quantiles"])
+        return cls(rows, measured["count"], min(width or diameter or 1.0, 1e300), diameter)
+
+
+def grid_cell(side: float, axes: int) -> list[Column]:
+    """The integer coordinates of the cell that holds `vector`."""
+    return [F.floor(F.col("vector")[i] / side) for i in range(axes)]
+
+
+def pair_distances(points: DataFrame, dimensions: int, group: str) -> DataFrame:
+    """The `distance` of every two points `a` < `b` of one group; large groups are done in tiles."""
+    distance = euclidean_distance(F.col("value_a"), F.col("value_b"), dimensions)
+    pairs = co_occurrences(as_sets(points, "id", group, "vector"))
+    return pairs.select(*SET_PAIR, F.col("element").alias(group), distance.alias("distance"))
+
+
+def nearest_neighbors(points: DataFrame, dimensions: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add each point's `nearest_id` in its group and their rounded `distance`; null if it is alone.
+
+    Among equally near points the smaller id wins. Equal points are searched for only once.
+    """
+    sites = Sites.of(points, dimensions, by)
+    elsewhere = materialize(_nearest_sites(sites, dimensions, by).withColumnRenamed("id", "_site"))
+    placed = points.join(elsewhere, [*by, "vector"])
+    is_copy = F.col("id") != F.col("_site")
+    seconds = placed.where(is_copy).groupBy("_site").agg(F.min("id")).toDF("id", "_second")
+
+    twin = F.when(is_copy, F.col("_site")).otherwise(F.col("_second"))
+    here = F.when(twin.isNotNull(), F.struct(F.lit(0.0).alias("distance"), twin.alias("nearest_id")))
+    return (
+        placed.join(seconds, "id", "left")
+        .withColumn("nearest", F.least(here, "nearest"))
+        .select(*points.columns, "nearest.nearest_id", "nearest.distance")
+    )
+
+
+def with_mutuality(nearest: DataFrame) -> DataFrame:
+    """Add to `nearest_neighbors` whether each point `is_mutual`: its own nearest's nearest."""
+    nearest = materialize(nearest)
+    back = nearest.select("nearest_id", "id", F.lit(True)).toDF("id", "nearest_id", "is_mutual")
+    return nearest.join(back, ["id", "nearest_id"], "left").fillna({"is_mutual": False})
+
+
+def nearest_within(
+    probes: DataFrame,
+    targets: DataFrame,
+    radius: float,
+    dimensions: int,
+    by: Sequence[str] = (),
+    few_probes: bool = False,
+) -> DataFrame:
+    """For each probe `id` that has another target within `radius`, a struct `nearest` of the
+    rounded `distance` and the `nearest_id`. Set `few_probes` only after counting them."""
+    reach = radius + _TIE_MARGIN
+    side, axes = 2 * reach, min(dimensions, _GRID_AXES)
+    asked = spread(probes.select(*by, "id", F.col("vector").alias("probe")), "id")
+    for i in range(axes):
+        low, high = (F.floor((F.col("probe")[i] + shift) / side) for shift in (-reach, reach))
+        asked = asked.withColumn(f"cell_{i}", F.explode(F.sequence(low, high)))
+    cell = F.xxhash64(*[f"cell_{i}" for i in range(axes)])
+    asked = asked.select(*by, cell.alias("cell"), "id", "probe")
+    placed = targets.select(
+        *by, F.xxhash64(*grid_cell(side, axes)).alias("cell"), F.col("id").alias("nearest_id"), "vector"
+    )
+
+    distance = euclidean_distance(F.col("probe"), F.col("vector"), dimensions)
+    return (
+        placed.join(F.broadcast(asked) if few_probes else asked, [*by, "cell"])
+        .where((distance <= reach) & (F.col("id") != F.col("nearest_id")))
+        .groupBy("id")
+        .agg(F.min(F.struct(comparable(distance).alias("distance"), "nearest_id")).alias("nearest"))
+        .where(F.col("nearest.distance") <= radius)
+    )
+
+
+def _nearest_sites(sites: Sites, dimensions: int, by: Sequence[str]) -> DataFrame:
+    """Each site with its `nearest` other site, found by doubling the search radius.
+
+    Sites that are still searching lie at least the last radius apart, so only a few of them visit
+    any one cell, and each pass stays linear however unevenly the sites are spread.
+    """
+    searching, n_searching = sites.rows.drop("size"), sites.count
+    radius, growth = _first_radius(sites, dimensions, by), 2.0
+    answers = []
+    while True:
+        few = n_searching <= _FEW_POINTS
+        found = nearest_within(searching, sites.rows, radius, dimensions, by, few)
+        unanswered = F.col("nearest").isNull()
+        result, measured = materialize_measured(searching.join(found, "id", "left"), n=F.count_if(unanswered))
+        if not measured["n"] or radius >= sites.diameter + _TIE_MARGIN:
+            return functools.reduce(DataFrame.unionByName, answers, result)
+        answers.append(result.where(~unanswered))
+        searching, n_searching = result.where(unanswered).drop("nearest"), measured["n"]
+        if n_searching <= _FEW_POINTS:
+            growth *= growth
+        radius *= growth
+
+
+def _first_radius(sites: Sites, dimensions: int, by: Sequence[str]) -> float:
+    """A radius at which cells are sparse, measured so that one dense clump cannot hide in a mean."""
+    axes = min(dimensions, _GRID_AXES)
+    side = sites.width * (_CELL_POINTS / max(sites.count, 1)) ** (1 / axes)
+    while side > _TIE_MARGIN:
+        cells = sites.rows.groupBy(*by, *grid_cell(side, axes)).count()
+        crowding = cells.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0] or 0
+        if crowding <= 3 * _CELL_POINTS:
+            break
+        side /= (crowding / _CELL_POINTS) ** (1 / axes)
+    return side / 2
