@@ -5,7 +5,6 @@ count of the whole graph, is known. Scaled by 4 * m * m it is an integer: 4 * m
 the squared degree sums. Comparisons are made on that.
 """
 
-import math
 from collections import Counter
 
 import numpy as np
@@ -46,19 +45,19 @@ def growth_table(group: pa.Table) -> pa.Table:
     return pa.table({"score": scores, "n_inner": between, "volume_a": volume_a, "volume_b": volume_b})
 
 
-def rescoring_table(m: int, share: float, group: pa.Table) -> pa.Table:
-    """Remove `share` of the edges at a time, those of highest betweenness in what is left, and label
+def rescoring_table(m: int, group: pa.Table) -> pa.Table:
+    """Remove `per_step` edges at a time, those of highest betweenness in what is left, and label
     the vertices by the split of highest modularity on the way (Newman and Girvan, 2004)."""
     group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = indexed(group)
     vertices, weights = np.arange(len(ids)), np.ones(len(src), np.int64)
-    best = np.zeros_like(vertices)
+    best = smallest_reachable(len(ids), src, dst)
     ceiling, best_quality = _quality(m, best, src, dst, weights)
     left = np.arange(len(src))
     while ceiling > best_quality and len(left):
         scores = Adjacency(len(ids), src[left], dst[left]).betweenness(vertices)
         highest_first = np.argsort(-scores.round(9).round(6), kind="stable")
-        left = np.delete(left, highest_first[: math.ceil(share * len(src))])
+        left = np.delete(left, highest_first[: group["per_step"][0].as_py()])
         pieces = smallest_reachable(len(ids), src[left], dst[left])
         ceiling, quality = _quality(m, pieces, src, dst, weights)
         if quality > best_quality:

@@ -116,19 +116,23 @@ def best_cut(graph: Graph, scored: DataFrame) -> DataFrame:
     return graph.completed(map_groups(kept, ["component"], component_table, LABELS_SCHEMA))
 
 
-def rescored_cut(graph: Graph, share: float = 0.02) -> DataFrame:
-    """The method of Girvan and Newman: score the edges, remove the top `share` of each component's
-    edges (at least one), score again, and keep each component's split of highest modularity.
+def rescored_cut(graph: Graph, share: float = 0.02, singly_up_to: int = 1_000) -> DataFrame:
+    """The method of Girvan and Newman: score the edges, remove the top ones, score again, and keep
+    each component's split of highest modularity.
 
-    A component stops once its inner edges alone could no longer make up for its best split.
+    A component of up to `singly_up_to` edges loses one edge per step, as published. A larger one
+    loses `share` of its edges, which is coarser but bounds the number of steps. A component stops
+    once its inner edges alone could no longer make up for its best split.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
     small, large = graph.components.by_size(COMPONENT_EDGES.of(graph.edges) // _RESCORING_COST)
-    kernel = functools.partial(rescoring_table, graph.n_edges, share)
-    labels = map_groups(small, ["component"], kernel, LABELS_SCHEMA)
+    n_edges = F.col("n_edges")
+    per_step = F.when(n_edges > singly_up_to, F.ceil(n_edges * share)).otherwise(1).alias("per_step")
+    kernel = functools.partial(rescoring_table, graph.n_edges)
+    labels = map_groups(small.select("*", per_step), ["component"], kernel, LABELS_SCHEMA)
     if large is not None:
-        labels = labels.unionByName(_rescore_by_joins(large, graph.n_edges, share))
+        labels = labels.unionByName(_rescore_by_joins(large.select("*", per_step), graph.n_edges))
     return graph.completed(labels)
 
 
@@ -227,7 +231,7 @@ def _best_cut_by_search(graph: Graph, scored: DataFrame) -> DataFrame:
     return split(best[1]).labels
 
 
-def _rescore_by_joins(edges: DataFrame, m: int, share: float) -> DataFrame:
+def _rescore_by_joins(edges: DataFrame, m: int) -> DataFrame:
     """`rescored_cut` for large components: every step is a distributed job over all of them."""
     edges = edges.withColumnRenamed("component", "origin")
     quality = (F.col("reward") - F.col("penalty")).alias("quality")
@@ -253,7 +257,7 @@ def _rescore_by_joins(edges: DataFrame, m: int, share: float) -> DataFrame:
         active = left.join(materialize(best.where("hopeful")), "origin", "left_semi")
         scored = materialize(active.join(scored_edges(pieces), ["src", "dst"]))
         ranked = with_group_position(scored, ["origin"], [F.desc("score"), "src", "dst"], "place", "_n")
-        survivors = ranked.where(F.col("place") > F.ceil(F.col("n_edges") * share))
+        survivors = ranked.where(F.col("place") > F.col("per_step"))
         left = materialize(survivors.select(*edges.columns))
 
     return (

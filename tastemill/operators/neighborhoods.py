@@ -10,7 +10,7 @@ of the rest, who share a single movie and therefore all weigh 0.
 import functools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.stats import correlation_terms, pearson
@@ -43,7 +43,7 @@ def most_similar_raters(
     """
     order = [F.desc("weight"), "neighbor_id"]
     audience = _Audience(train, targets.select(*PAIR))
-    scored = audience.scored_candidates()
+    scored = audience.weighed(audience.listed_raters())
     if positive_only:
         scored = scored.where(F.col("weight") > 0)
     elif audience.popular is not None:
@@ -58,8 +58,7 @@ def highest_id_raters(train: DataFrame, targets: DataFrame, k: int) -> DataFrame
     `weight` is the correlation over the distinct pairs of rating values that the two users share.
     """
     audience = _Audience(train, targets.select(*PAIR))
-    acquainted = audience.niche_totals.select(*SET_PAIR)
-    candidates = _keyed(audience.niche_target_raters()).join(acquainted, SET_PAIR).select(*_CANDIDATE)
+    candidates = audience.weighed(audience.niche_target_raters()).select(*_CANDIDATE)
     if audience.popular is not None:
         leading = audience.first_on_routes([F.desc("neighbor_id")], k).select(*_CANDIDATE)
         candidates = candidates.union(audience.raters_via_niche()).union(leading).distinct()
@@ -165,19 +164,25 @@ class _Audience:
         )
         return tiled_join(askers, raters, _ROUTE).select(*_CANDIDATE)
 
-    def scored_candidates(self) -> DataFrame:
-        """Candidates with `n_common` and `weight`. All that are left out weigh 0."""
-        candidates, totals = self.niche_target_raters(), self.niche_totals
+    def listed_raters(self) -> DataFrame:
+        """Raters of the targets, among them every candidate whose weight is not 0."""
+        if self.popular is None:
+            return self.niche_target_raters()
+        of_popular = self.raters_via_niche().union(self._raters_via_two_popular()).distinct()
+        return self.niche_target_raters().union(of_popular)
+
+    def weighed(self, raters: DataFrame) -> DataFrame:
+        """Those of `raters` who share a movie with the user, with `n_common` and `weight`."""
+        totals = self.niche_totals
         if self.popular is not None:
-            listed = self.raters_via_niche().union(self._raters_via_two_popular()).distinct()
-            candidates = materialize(candidates.union(listed))
+            raters = materialize(raters)
             histories = _histories(self.popular)
-            pairs = with_sizes(_keyed(candidates).select(*SET_PAIR), materialize(set_sizes(histories)))
+            pairs = with_sizes(_keyed(raters).select(*SET_PAIR), materialize(set_sizes(histories)))
             on_popular = pair_totals(shared_elements(pairs.distinct(), histories), correlation_terms)
             sums = [F.sum(name).alias(name) for name in totals.columns if name not in SET_PAIR]
             totals = spread(totals.unionByName(on_popular), *SET_PAIR).groupBy(*SET_PAIR).agg(*sums)
         weight = pearson().alias("weight")
-        return _keyed(candidates).join(totals, SET_PAIR).select(*_CANDIDATE, "n_common", weight)
+        return _keyed(raters).join(totals, SET_PAIR).select(*_CANDIDATE, "n_common", weight)
 
     def first_on_routes(self, order: Order, depth: int) -> DataFrame:
         """Each popular target with the first `depth` raters of each of its routes, and their `place`."""
@@ -190,7 +195,7 @@ class _Audience:
         If a target has j negative candidates, the first k + j raters of a route include k whose
         weight is at least 0, and those beat every later rater of weight 0.
         """
-        weight: Column = F.col("weight")
+        weight = F.col("weight")
         tallies = scored.groupBy(*PAIR).agg(
             F.count_if(weight > 0).alias("n_positive"), F.count_if(weight < 0).alias("n_negative")
         )

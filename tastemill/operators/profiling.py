@@ -124,12 +124,18 @@ def estimate_heavy_movies(ratings: DataFrame, share: float = 0.005) -> DataFrame
     )
 
 
-def estimate_support_quantiles(
+def support_quantiles(
     ratings: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Quantiles of movies per user (`basket_size`) and users per movie (`movie_support`)."""
+    """Quantiles of movies per user (`basket_size`) and users per movie (`movie_support`).
+
+    Counts that add up to n take fewer than sqrt(2n) different values, so the tally from which Spark
+    reads the quantiles stays small and no sketch is needed.
+    """
     metric = F.when(F.col("entity") == "user", "basket_size").otherwise("movie_support")
-    quantiles = F.percentile_approx("count", [percent / 100 for percent in percents], 10_000)
+    quantiles = F.array(
+        *[F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY count)") for p in percents]
+    ).cast("array<bigint>")
     return (
         by_entity(rated_pairs(ratings))
         .groupBy("entity", "entity_id")

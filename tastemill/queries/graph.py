@@ -140,7 +140,7 @@ def betweenness_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescored_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user's community when the edges are scored anew after each removal of the top 2%."""
+    """Every user's community when the edges are scored anew after each removal of top ones."""
     graph = _graph(spark, folder)
     return communities.memberships(graph, communities.rescored_cut(graph))
 

@@ -89,4 +89,4 @@ def approx_heavy_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_support_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quantiles of basket size and movie support, for choosing a threshold before mining."""
-    return profiling.estimate_support_quantiles(load_table(spark, folder, "star_ratings"))
+    return profiling.support_quantiles(load_table(spark, folder, "star_ratings"))

@@ -52,11 +52,13 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """Assert that a result has the names, types and rows of a SQL query."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """Assert that a result has the names, types and rows of a SQL query; return the row count."""
     with connect(folder) as connection:
         relation = connection.sql(sql)
         types = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
         wanted = list(zip(relation.columns, map(str, relation.types)))
         assert types == wanted, f"found columns {types}, expected {wanted}"
-        assert_rows(result, relation.fetchall())
+        rows = relation.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
