@@ -41,6 +41,11 @@ class Loaded:
     table: DataFrame
     rejected: DataFrame
 
+    def verdicts(self) -> DataFrame:
+        """For a table that keeps its `line_id`: every line with its status and typed fields."""
+        good = self.table.withColumn("status", F.lit(OK))
+        return self.rejected.select("line_id", "status").unionByName(good, allowMissingColumns=True)
+
 
 @dataclass(frozen=True)
 class Loader:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from tastemill.kernels.arrow import column
-from tastemill.kernels.graphs import Adjacency, indexed, smallest_reachable
+from tastemill.kernels.graphs import Adjacency, draw_sources, indexed, smallest_reachable
 
 
 def growth_table(group: pa.Table) -> pa.Table:
@@ -45,17 +45,17 @@ def growth_table(group: pa.Table) -> pa.Table:
     return pa.table({"score": scores, "n_inner": between, "volume_a": volume_a, "volume_b": volume_b})
 
 
-def rescoring_table(m: int, group: pa.Table) -> pa.Table:
+def rescoring_table(m: int, max_sources: int, group: pa.Table) -> pa.Table:
     """Remove `per_step` edges at a time, those of highest betweenness in what is left, and label
     the vertices by the split of highest modularity on the way (Newman and Girvan, 2004)."""
     group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = indexed(group)
-    vertices, weights = np.arange(len(ids)), np.ones(len(src), np.int64)
+    sources, weights = draw_sources(len(ids), max_sources), np.ones(len(src), np.int64)
     best = smallest_reachable(len(ids), src, dst)
     ceiling, best_quality = _quality(m, best, src, dst, weights)
     left = np.arange(len(src))
     while ceiling > best_quality and len(left):
-        scores = Adjacency(len(ids), src[left], dst[left]).betweenness(vertices)
+        scores = Adjacency(len(ids), src[left], dst[left]).betweenness(sources)
         highest_first = np.argsort(-scores.round(9).round(6), kind="stable")
         left = np.delete(left, highest_first[: group["per_step"][0].as_py()])
         pieces = smallest_reachable(len(ids), src[left], dst[left])

@@ -27,6 +27,11 @@ def smallest_reachable(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.
     return root
 
 
+def draw_sources(n_vertices: int, n_sources: int) -> np.ndarray:
+    """A random choice of vertices that is the same in every task."""
+    return np.random.default_rng(0).permutation(n_vertices)[:n_sources]
+
+
 class Adjacency:
     """A graph in compressed rows, searched breadth-first from many sources at a time."""
 
@@ -101,6 +106,6 @@ def betweenness_table(keys: Sequence[str], group: pa.Table) -> pa.Table:
     group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = indexed(group)
     block, n_blocks, n_sources = (group[c][0].as_py() for c in ("block", "n_blocks", "n_sources"))
-    sources = np.random.default_rng(0).permutation(len(ids))[block:n_sources:n_blocks]
+    sources = draw_sources(len(ids), n_sources)[block::n_blocks]
     credit = Adjacency(len(ids), src, dst).betweenness(sources) * (len(ids) / n_sources)
     return keyed(group, keys, src=ids[src], dst=ids[dst], credit=credit)

@@ -5,17 +5,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.stats import comparable, rmse, safe_divide
 from tastemill.operators.baselines import STRANGER_RATING
-from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
+from tastemill.operators.means import NEUTRAL_RATING, mean_lookup, mean_ratings
 from tastemill.operators.neighborhoods import highest_id_raters, most_similar_raters
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.similarity import correlations, most_similar
-from tastemill.plans.ordering import top_k
-from tastemill.plans.scratch import materialize
+from tastemill.plans.limits import CROWD_SIZE
+from tastemill.plans.ordering import top_k, with_group_position
+from tastemill.plans.scratch import materialize, materialize_measured
 from tastemill.plans.skew import spread
 
 NEIGHBORHOOD_SIZE = 5
@@ -159,18 +160,23 @@ def size_sweep(train: DataFrame, test: DataFrame, sizes: Sequence[int]) -> DataF
 def recommendations(
     ratings: DataFrame, n_movies: int = 10, k: int = NEIGHBORHOOD_SIZE, min_shared: int = 3
 ) -> DataFrame:
-    """For each user, the `n_movies` unrated movies that their `k` most similar users score highest."""
-    weights = correlations(ratings, "user_id", "movie_id", min_shared)
-    neighbors = most_similar(weights, k).select("a", "b", "weight").toDF("user_id", "neighbor_id", "weight")
-    means = mean_lookup(ratings, "user_id", "user_mean")
-    votes = ratings.join(means, "user_id").select(
-        F.col("user_id").alias("neighbor_id"),
-        "movie_id",
-        (F.col("rating") - F.col("user_mean")).alias("deviation"),
+    """Each user's `n_movies` unrated movies that their `k` most similar users score highest."""
+    similar = most_similar(correlations(ratings, "user_id", "movie_id", min_shared), k)
+    profiles, measured = materialize_measured(
+        mean_ratings(ratings, "user_id"), longest=F.max("n_ratings")
     )
+    neighbors = (
+        similar.select(F.col("a").alias("user_id"), F.col("b").alias("neighbor_id"), "weight")
+        .join(profiles.toDF("user_id", "n_own", "user_mean"), "user_id")
+        .join(profiles.toDF("neighbor_id", "n_theirs", "neighbor_mean"), "neighbor_id")
+    )
+    theirs = ratings.withColumnRenamed("user_id", "neighbor_id")
+    if (measured["longest"] or 0) > CROWD_SIZE.of(ratings):
+        votes = _decisive_votes(neighbors, theirs, n_movies)
+    else:
+        votes = spread(neighbors, "user_id").join(theirs, "neighbor_id")
     scored = (
-        spread(neighbors.join(means, "user_id"), "user_id")
-        .join(votes, "neighbor_id")
+        votes.withColumn("deviation", F.col("rating") - F.col("neighbor_mean"))
         .groupBy(*PAIR)
         .agg(comparable(F.max("user_mean") + _weighted_deviation()).alias("score"))
         .join(ratings, PAIR, "left_anti")
@@ -179,6 +185,29 @@ def recommendations(
     return best.select("user_id", "movie_rank", "movie_id", "score")
 
 
+def _decisive_votes(neighbors: DataFrame, theirs: DataFrame, n_movies: int) -> DataFrame:
+    """The neighbors' ratings, without copying a prolific rater's whole history for every user.
+
+    Movies that only one neighbor rated rank as that neighbor ranks them. Of a user's most prolific
+    neighbor it is therefore enough to take the movies that the others rated, and the best ones down
+    to a depth at which `n_movies` must be left that neither the user nor the others rated.
+    """
+    own = Window.partitionBy("user_id")
+    n_theirs = F.col("n_theirs")
+    is_longest = F.row_number().over(own.orderBy(n_theirs.desc(), "neighbor_id")) == 1
+    depth = n_movies + F.col("n_own") + F.sum(n_theirs).over(own) - n_theirs
+    marked = materialize(neighbors.withColumn("depth", F.when(is_longest & (depth < n_theirs), depth)))
+    prolific = marked.where(F.col("depth").isNotNull())
+    in_full = spread(marked.where(F.col("depth").isNull()), "user_id").join(theirs, "neighbor_id")
+
+    histories = materialize(theirs.join(prolific, "neighbor_id", "left_semi"))
+    ranked = with_group_position(histories, ["neighbor_id"], [F.desc("rating"), "movie_id"], "place", "n")
+    leading = prolific.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+    wanted = leading.join(ranked, ["neighbor_id", "place"]).select(*PAIR).union(in_full.select(*PAIR))
+    in_part = wanted.distinct().join(prolific, "user_id").join(histories, ["neighbor_id", "movie_id"])
+    return in_full.unionByName(in_part)
+
+
 def _with_votes(neighbors: DataFrame, train: DataFrame) -> DataFrame:
     means = mean_lookup(train, "user_id", "user_mean")
     return (

@@ -1,6 +1,7 @@
 """Matrix factorization by alternating least squares (Zhou et al., 2008), under 64-bit ids."""
 
 import itertools
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -20,8 +21,9 @@ from tastemill.sources.sinks import write_table
 VECTORS_SCHEMA = "entity string, entity_id bigint, n_ratings bigint, vector array<double>"
 _SETTINGS_SCHEMA = "rank int, iterations int, regularization double, seed bigint"
 
-_RATINGS_PER_BLOCK = 5_000_000
-_MIN_BLOCKS = 4
+# ALS cuts users and movies into blocks, and the ratings into one tile for every two blocks.
+_RATINGS_PER_TILE = 60_000
+_MIN_BLOCKS, _MAX_BLOCKS = 4, 2_000
 
 
 @dataclass(frozen=True)
@@ -141,14 +143,15 @@ class RatingMatrix:
             .select("*", n_copies.alias("n_copies"), every_shard(n_copies).alias("copy"))
         )
         numbered = with_row_index(copies, ["entity", "entity_id", "copy"], "index")
+        too_many = F.raise_error("ALS can index at most 2**31 users and movies together")
         self._index, measured = materialize_measured(
-            numbered.withColumn("index", F.col("index").cast("int")),
+            numbered.withColumn("index", F.coalesce(F.col("index").try_cast("int"), too_many)),
             n_ratings=F.sum(F.expr("if(entity = 'user' AND copy = 0, n_ratings, 0)")),
             n_copies=F.max("n_copies"),
         )
         self._n_ratings = measured["n_ratings"] or 0
         self._has_copies = (measured["n_copies"] or 1) > 1
-        self._n_blocks = max(_MIN_BLOCKS, -(-self._n_ratings // _RATINGS_PER_BLOCK))
+        self._n_blocks = min(_MAX_BLOCKS, _MIN_BLOCKS + math.isqrt(self._n_ratings // _RATINGS_PER_TILE))
 
         cells = self._with_index(self._with_index(ratings, "user"), "movie")
         # A fixed row order fixes the order of floating-point sums, so that reruns agree.

@@ -10,6 +10,7 @@ task is first reduced by distributed passes that make the very same merges.
 """
 
 import functools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -114,10 +115,11 @@ def _summary_cell(sites: Sites, dimensions: int, k: int) -> Column:
         return F.col("vector")
 
     def cell(step: int) -> Column:
-        return F.xxhash64(*grid_cell(sites.width / _LADDER_RATIO**step, dimensions))
+        return F.xxhash64(*grid_cell(_LADDER_RATIO**-step, dimensions))
 
     occupied: dict[int, int] = {}
-    steps = range(_LADDER_STEPS)
+    coarsest = -round(math.log(sites.width, _LADDER_RATIO))
+    steps = range(coarsest, coarsest + _LADDER_STEPS)
     while True:
         estimates = sites.rows.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(cell(s))) for s in steps])
         occupied.update(zip(steps, estimates.first()))

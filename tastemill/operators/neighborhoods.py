@@ -136,7 +136,7 @@ class _Audience:
         """For each route that is asked for, the users who rated both of its movies."""
         asked = self._asked_routes
         ends = self.popular.join(asked, "movie_id", "left_semi").drop("is_top")
-        both = tiled_join(ends, self._via(), ["user_id"], group_rows=self.popular)
+        both = tiled_join(ends, self._via(), ["user_id"])
         return materialize(_as_raters(both.join(asked.select(*_ROUTE).distinct(), _ROUTE)))
 
     def _via(self) -> DataFrame:
@@ -144,7 +144,8 @@ class _Audience:
 
     def niche_target_raters(self) -> DataFrame:
         """All raters of the niche targets, whether or not they share a movie with the user."""
-        return fan_out_join(self.targets, _as_raters(self.niche), ["movie_id"]).select(*_CANDIDATE)
+        raters = spread(self.targets, *PAIR).join(_as_raters(self.niche), "movie_id")
+        return raters.select(*_CANDIDATE)
 
     def raters_via_niche(self) -> DataFrame:
         """The raters of popular targets who share a niche movie with the user."""

@@ -9,6 +9,7 @@ exact, and no set is ever gathered into one row or task.
 Sets are given as distinct rows of `set_id` and `element`, with an optional `value`.
 """
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,17 +58,19 @@ def overlapping_pairs(
     crowded = sets.join(crowds, "element")
     withheld = materialize(_most_common_elements(crowded, min_shared - 1))
     kept_out = F.col("withheld.element")
-    joinable = materialize(
-        sets.join(withheld, "set_id", "left")
-        .where(kept_out.isNull() | ~F.array_contains(kept_out, F.col("element")))
-        .select(*sets.columns, F.coalesce(F.array_size(kept_out), F.lit(0)).alias("slack"))
-    )
-    slack = F.max(F.least("slack_a", "slack_b")).alias("slack")
-    hopeful = materialize(
-        pair_totals(co_occurrences(joinable, focus), terms, slack).where(
-            F.col("n_common") + F.col("slack") >= min_shared
+
+    def joinable(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(withheld, "set_id", "left")
+            .where(kept_out.isNull() | ~F.array_contains(kept_out, F.col("element")))
+            .select(*sets.columns, F.coalesce(F.array_size(kept_out), F.lit(0)).alias("slack"))
         )
-    )
+
+    # A pair's slack is the most shared elements that the join can have missed.
+    slack = F.max(F.least("slack_a", "slack_b")).alias("slack")
+    join = functools.partial(tiled_join, group_rows=joinable(crowded) if focus is None else None)
+    seen = pair_totals(co_occurrences(joinable(sets), focus, join), terms, slack)
+    hopeful = materialize(seen.where(F.col("n_common") + F.col("slack") >= min_shared))
 
     settled, open_ = (hopeful.where(test).drop("slack") for test in ("slack = 0", "slack > 0"))
     missed = pair_totals(_withheld_matches(open_, withheld, crowded.drop("n_rows")), terms)
@@ -90,7 +93,7 @@ def co_occurrences(
         left, right = _as_side(left, "a", carried), _as_side(right, "b", carried)
         if join:
             return join(left, right, ["element"])
-        return tiled_join(left, right, ["element"], group_rows=sets)
+        return tiled_join(left, right, ["element"], sets if focus is None else None)
 
     ordered = F.col("a") < F.col("b")
     if focus is None:

@@ -75,24 +75,29 @@ def tiled_join(
 ) -> DataFrame:
     """Inner many-to-many join that cuts each large key into tiles of bounded size.
 
-    A key of n rows yields up to n * n results from few bytes, so Spark's own skew handling does not
-    see it. Group sizes are taken from `group_rows`, by default both sides together.
+    A key of n rows yields up to n * n results from few bytes, so Spark's own skew handling does
+    not see it. For a self-join, `group_rows` may give the rows to count instead of both sides.
     """
-    tile_rows = TILE_ROWS.of(left)
+    n_left, n_right = F.count_if("_left"), F.count_if(~F.col("_left"))
     if group_rows is None:
-        group_rows = left.select(*keys).unionByName(right.select(*keys))
-    large = oversized_groups(group_rows, keys, tile_rows)
-    if large is None:
+        group_rows = left.select(*keys, F.lit(True).alias("_left"))
+        group_rows = group_rows.union(right.select(*keys, F.lit(False)))
+    else:
+        n_left = n_right = F.count("*")
+    tile_rows = TILE_ROWS.of(left)
+    stripes, n_large = materialize_counted(
+        group_rows.groupBy(*keys)
+        .agg(F.ceil(n_left / tile_rows).alias("_row"), F.ceil(n_right / tile_rows).alias("_column"))
+        .where("_row > 1 OR _column > 1")
+    )
+    if not n_large:
         return fan_out_join(left, right, keys)
 
-    stripes = large.select(*keys, F.ceil(F.col("n_rows") / tile_rows).alias("_stripes"))
-    n_stripes = F.coalesce("_stripes", F.lit(1))
-
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.join(stripes, list(keys), "left").select(
             *side.columns,
-            shard_of(n_stripes, *side.columns).alias(own),
-            every_shard(n_stripes).alias(other),
+            shard_of(F.greatest(own, F.lit(1)), *side.columns).alias(own),
+            every_shard(F.greatest(other, F.lit(1))).alias(other),
         )
 
     tile = ["_row", "_column"]

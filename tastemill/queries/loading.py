@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tastemill.jobs.loading import LOADERS, Loaded
 from tastemill.plans.scratch import scratch_path
 from tastemill.queries.sql_parts import id_field, split_lines
-from tastemill.sources.lines import OK
 from tastemill.sources.tables import load_table
 
 
@@ -15,11 +14,6 @@ def _load(spark: SparkSession, folder: str, family: str, kind: str) -> Loaded:
     return LOADERS[f"{family}-{kind}"].load(lines, scratch_path(spark, kind))
 
 
-def _verdicts(loaded: Loaded) -> DataFrame:
-    good = loaded.table.withColumn("status", F.lit(OK))
-    return loaded.rejected.select("line_id", "status").unionByName(good, allowMissingColumns=True)
-
-
 def _rating_verdicts_sql(lines: str, rating: str) -> str:
     return f"""
 SELECT line_id,
@@ -35,7 +29,7 @@ FROM {lines}"""
 
 def load_dat_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the `::` ratings files with its status and, if good, its typed fields."""
-    return _verdicts(_load(spark, folder, "dat", "ratings"))
+    return _load(spark, folder, "dat", "ratings").verdicts()
 
 
 LOAD_DAT_RATINGS_SQL = _rating_verdicts_sql(
@@ -46,7 +40,7 @@ LOAD_DAT_RATINGS_SQL = _rating_verdicts_sql(
 
 def load_csv_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of the CSV ratings files with its status and, if good, its typed fields."""
-    return _verdicts(_load(spark, folder, "csv", "ratings"))
+    return _load(spark, folder, "csv", "ratings").verdicts()
 
 
 LOAD_CSV_RATINGS_SQL = _rating_verdicts_sql(

@@ -5,6 +5,7 @@ folder with `_SUCCESS`. A write therefore costs what the batch costs, a stopped
 table as it was, and a repeated batch number is ignored.
 """
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,17 +24,14 @@ class IncrementalTable:
     batch holds each key once; without, batches only add rows. Keys must not be null.
 
     After `compact_every` batches the table is rewritten as one snapshot, which keeps reads cheap.
+    Folders that are older than the newest snapshot are no longer read, but are never deleted here.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
-    compact_every: int = 32
-
-    def batches(self) -> list[int]:
-        """Return the numbers of the complete batches in ascending order."""
-        return self._complete(_BATCH)
+    compact_every: int | None = 32
 
     def next_batch(self) -> int:
         """Return the first number after everything that the table holds."""
@@ -44,7 +42,7 @@ class IncrementalTable:
         if batch < self.next_batch():
             return False
         since_snapshot = batch - 1 - max(self._complete(_SNAPSHOT), default=0)
-        if since_snapshot >= self.compact_every:
+        if self.compact_every and since_snapshot >= self.compact_every:
             self.read().write.mode("overwrite").parquet(self._folder(_SNAPSHOT, batch - 1))
         columns = [F.col(field.name).cast(field.dataType) for field in self._empty().schema]
         rows.select(*columns).write.mode("overwrite").parquet(self._folder(_BATCH, batch))
@@ -57,7 +55,7 @@ class IncrementalTable:
         """
         values = [name for name in deltas.columns if name not in self.keys]
         merged = [merge.get(name, F.sum(name)).alias(name) for name in values]
-        stored = self.read(before=batch).join(deltas, list(self.keys), "left_semi")
+        stored = self.lookup(deltas, before=batch)
         return self.write(batch, deltas.unionByName(stored).groupBy(*self.keys).agg(*merged))
 
     def read_batch(self, batch: int) -> DataFrame:
@@ -66,23 +64,34 @@ class IncrementalTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the current rows, or those as they stood before the given batch."""
-        end = self.next_batch() if before is None else before
-        snapshot = max((n for n in self._complete(_SNAPSHOT) if n < end), default=-1)
-        folders = [self._folder(_SNAPSHOT, snapshot)] if snapshot >= 0 else []
-        folders += [self._folder(_BATCH, n) for n in self.batches() if snapshot < n < end]
+        folders = self._live_folders(before)
         if not self.keys or len(folders) <= 1:
             return self._scan(folders)
-
         # Only the changes are grouped. The first folder holds most rows and is merely filtered.
-        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        values = [name for name in base.columns if name not in self.keys]
-        number = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+$", 1).cast("long")
-        newest = (
-            changes.withColumn("_batch", number)
-            .groupBy(*self.keys)
-            .agg(*[F.max_by(name, "_batch").alias(name) for name in values])
-        )
-        return base.join(changes, list(self.keys), "left_anti").unionByName(newest)
+        base, changes = self._scan(folders[:1]), self._numbered(folders[1:])
+        return base.join(changes, list(self.keys), "left_anti").unionByName(self._newest(changes))
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Return the rows with a key of `wanted`, as they stood before the given batch."""
+        folders = self._live_folders(before)
+        if not folders:
+            return self._empty()
+        return self._newest(self._numbered(folders).join(wanted, list(self.keys), "left_semi"))
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        end = self.next_batch() if before is None else before
+        snapshot = max((n for n in self._complete(_SNAPSHOT) if n < end), default=-1)
+        batches = [self._folder(_BATCH, n) for n in self._complete(_BATCH) if snapshot < n < end]
+        return batches if snapshot < 0 else [self._folder(_SNAPSHOT, snapshot), *batches]
+
+    def _numbered(self, folders: list[str]) -> DataFrame:
+        scans = [self._scan([path]).withColumn("_batch", F.lit(n)) for n, path in enumerate(folders)]
+        return functools.reduce(DataFrame.union, scans)
+
+    def _newest(self, numbered: DataFrame) -> DataFrame:
+        values = [name for name in numbered.columns if name not in (*self.keys, "_batch")]
+        newest = [F.max_by(name, "_batch").alias(name) for name in values]
+        return numbered.groupBy(*self.keys).agg(*newest)
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:09d}"

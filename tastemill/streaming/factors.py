@@ -47,7 +47,7 @@ class FactorRefresh(StreamJob):
         """New rows for the changed users or movies; one that cannot be fitted has a null vector."""
         key = f"{entity}_id"
         touched = materialize(changed.select(key).distinct())
-        model = FactorModel(materialize(vectors.where(F.col("vector").isNotNull())), self._settings)
+        model = FactorModel(vectors.where(F.col("vector").isNotNull()), self._settings)
         fitted = model.refit(entity, self.standing.ratings().join(touched, key, "left_semi"))
         rows = touched.join(fitted, key, "left").withColumnRenamed(key, "entity_id")
         return materialize(rows.withColumn("entity", F.lit(entity)))

@@ -17,8 +17,8 @@ class RatingsIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
-        self.ratings = self.table("ratings", SCHEMAS["star_ratings"])
-        self.quarantine = self.table("quarantine", "file_name string, line string, status string")
+        self.ratings = self.log("ratings", SCHEMAS["star_ratings"])
+        self.quarantine = self.log("quarantine", "file_name string, line string, status string")
         schema = "file_name string, n_good bigint, n_rejected bigint, rating_sum bigint"
         self._tallies = self.table("tallies", schema)
 

@@ -54,6 +54,10 @@ class StreamJob(abc.ABC):
         """One of the job's tables."""
         return IncrementalTable(self.spark, f"{self.store}/{name}", schema, keys)
 
+    def log(self, name: str, schema: str) -> IncrementalTable:
+        """A table that the job only appends to and never reads, so it is never rewritten."""
+        return IncrementalTable(self.spark, f"{self.store}/{name}", schema, compact_every=None)
+
     def _process(self, rows: DataFrame, batch: int) -> None:
         # Writing the batch out runs its stateful steps exactly once, even if every table already
         # has it. It is read back in the caller's session, where adaptive execution applies.

@@ -56,7 +56,7 @@ class StandingMeans(StreamJob):
     def commit(self, rows: DataFrame, batch: int) -> None:
         self.standing.merge(rows, batch)
         after = self.standing.table.read_batch(batch)
-        before = self.standing.table.read(before=batch).join(after, PAIR, "left_semi")
+        before = self.standing.table.lookup(after, before=batch)
 
         def contribution(ratings: DataFrame, sign: int) -> DataFrame:
             stands = F.col("rating").isNotNull()
@@ -83,7 +83,7 @@ class DailyMovieRatings(StreamJob):
         super().__init__(spark, store)
         schema = f"rated_day date, movie_id bigint, {_TOTALS}, n_late bigint"
         self._totals = self.table("totals", schema, "rated_day", "movie_id")
-        self.quarantine = self.table("quarantine", SCHEMAS["rating_feed"])
+        self.quarantine = self.log("quarantine", SCHEMAS["rating_feed"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rate_events(stream)

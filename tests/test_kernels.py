@@ -81,7 +81,7 @@ def test_rescoring(edges, share):
     for component in set(whole.values()):
         own = [edge for edge in edges if whole[edge[0]] == component]
         group = edge_table(own, per_step=math.ceil(share * len(own)))
-        found.update(rows(communities.rescoring_table(len(edges), group)))
+        found.update(rows(communities.rescoring_table(len(edges), 100, group)))
     assert found == brute.rescored_cut(vertices(edges), edges, share)
 
 
@@ -95,6 +95,6 @@ def test_louvain_is_connected_and_about_as_good_as_the_best_cut(edges):
 
 
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; kernel, group = pickle.load(sys.stdin.buffer); kernel(1, group)"
+    script = "import pickle, sys; kernel, group = pickle.load(sys.stdin.buffer); kernel(1, 2, group)"
     payload = cloudpickle.dumps((communities.rescoring_table, edge_table([(1, 2)], per_step=1)))
     subprocess.run([sys.executable, "-I", "-c", script], input=payload, cwd=tmp_path, check=True)
