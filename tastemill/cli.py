@@ -264,7 +264,9 @@ def _parser() -> ArgumentParser:
         "--single-file",
     )
     neighbors = typed("-k", _positive, "neighbors per prediction", default=NEIGHBORHOOD_SIZE)
-    command(_predict_neighbors, "ratings", "pairs", "output", neighbors, "--legacy", "--single-file")
+    command(
+        _predict_neighbors, "ratings", "pairs", "output", neighbors, "--legacy", "--single-file"
+    )
     command(
         _cluster,
         typed("points", str, "header-less CSV, or a specimens table ending in .parquet"),
@@ -291,5 +293,7 @@ def _parser() -> ArgumentParser:
     listing = command(_query, ("name", {"choices": queries, "metavar": "name"}), "tables", result)
     listing.formatter_class = argparse.RawDescriptionHelpFormatter
     summaries = {name: inspect.getdoc(query).split("\n\n")[0] for name, query in queries.items()}
-    listing.epilog = "\n".join(f"{name}\n    {' '.join(text.split())}" for name, text in summaries.items())
+    listing.epilog = "\n".join(
+        f"{name}\n    {' '.join(text.split())}" for name, text in summaries.items()
+    )
     return parser

@@ -36,8 +36,8 @@ def cluster_specimens(
     priority: tuple[str, ...] = (),
     single_file: bool = False,
 ) -> ClusteringRun:
-    """Merge all points into `k` clusters and write each one's name, points and size, then the number
-    of points whose label differs from their cluster's name.
+    """Merge all points into `k` clusters and write each one's name, points and size, then the
+    number of points whose label differs from their cluster's name.
 
     `points` is a specimens table, the path of one if it ends in `.parquet`, or else the path of
     header-less CSV. `exact` makes every merge singly even where the points are many, which is slow.
@@ -48,14 +48,18 @@ def cluster_specimens(
     specimens = _read_specimens(spark, points) if isinstance(points, str) else points
     usable, dimensions = specimen_points(specimens), len(MEASUREMENTS)
     members, n_usable = materialize_counted(
-        cluster_groups(usable, dimensions, [], [k]) if exact else cluster_table(usable, dimensions, k)
+        cluster_groups(
+            usable, dimensions, [], [k]
+        ) if exact else cluster_table(usable, dimensions, k)
     )
     names = materialize(cluster_names(label_counts(members), priority=priority))
     write_text(report_lines(members, names), output, REPORT_ORDER, single_file)
 
     misassigned = F.coalesce(F.col("label") != F.col("cluster_name"), F.lit(False))
     named = members.join(names, "cluster_id").select(
-        "id", "label", "cluster_id", "cluster_name", "cluster_size", misassigned.alias("misassigned")
+        "id", "label", "cluster_id", "cluster_name", "cluster_size", misassigned.alias(
+            "misassigned"
+        )
     )
     return ClusteringRun(named, specimens.count() - n_usable)
 
@@ -64,4 +68,6 @@ def _read_specimens(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["specimens"]).parquet(path)
     judged = CSV_POINTS.judge(read_numbered_lines(spark, path)).where(F.col("status") != "blank")
-    return judged.withColumns({"specimen_id": F.col("line_id"), "plot_id": F.lit(None).cast("long")})
+    return judged.withColumns(
+        {"specimen_id": F.col("line_id"), "plot_id": F.lit(None).cast("long")}
+    )

@@ -54,7 +54,12 @@ class _Listing:
     """A users or movies file, from which each rating takes one attribute."""
 
     def __init__(
-        self, spark: SparkSession, path: str, line_format: LineFormat, attribute: str, if_missing: str
+        self,
+        spark: SparkSession,
+        path: str,
+        line_format: LineFormat,
+        attribute: str,
+        if_missing: str,
     ) -> None:
         judged = line_format.judge(read_lines(spark, path))
         is_good = F.col("status") == OK
@@ -88,10 +93,18 @@ def _report(
     rows = rows.withColumns({name: F.when(~is_good, F.col(name)) for name in ("file_name", "line")})
     totals = materialize(rating_totals(rows, key, "gender", "status", "file_name", "line"))
 
-    rejected = totals.where(~is_good).select("file_name", "line", "status", F.col("n_ratings").alias("n_lines"))
-    quarantine(functools.reduce(DataFrame.union, [each.rejected for each in listings], rejected), output, strict)
+    rejected = totals.where(~is_good).select(
+        "file_name", "line", "status", F.col("n_ratings").alias("n_lines")
+    )
+    quarantine(
+        functools.reduce(DataFrame.union, [each.rejected for each in listings], rejected),
+        output,
+        strict,
+    )
 
     means = totals.where(is_good).select(key, "gender", mean_of_totals())
-    report = means.withColumn("line", F.concat_ws(",", key, "gender", format_mean(F.col("avg_rating"))))
+    report = means.withColumn(
+        "line", F.concat_ws(",", key, "gender", format_mean(F.col("avg_rating")))
+    )
     write_text(report, output, [key, "gender"], single_file)
     return report

@@ -42,7 +42,9 @@ def growth_table(group: pa.Table) -> pa.Table:
 
     positions, between, volume_a, volume_b = np.array(joins).T
     scores = column(group, "score")[positions]
-    return pa.table({"score": scores, "n_inner": between, "volume_a": volume_a, "volume_b": volume_b})
+    return pa.table(
+        {"score": scores, "n_inner": between, "volume_a": volume_a, "volume_b": volume_b}
+    )
 
 
 def rescoring_table(m: int, max_sources: int, group: pa.Table) -> pa.Table:
@@ -72,7 +74,9 @@ def louvain_table(m: int, group: pa.Table) -> pa.Table:
     ids, src, dst = indexed(group)
     weights = column(group, "weight")
     random = np.random.default_rng(0)
-    tries = [_louvain(m, len(ids), src, dst, weights, random) for _ in range(min(8, 1 + 8_000 // m))]
+    tries = [
+        _louvain(m, len(ids), src, dst, weights, random) for _ in range(min(8, 1 + 8_000 // m))
+    ]
     best = max(tries, key=lambda labels: _quality(m, labels, src, dst, weights)[1])
     inner = best[src] == best[dst]
     return pa.table({"id": ids, "label": ids[smallest_reachable(len(ids), src[inner], dst[inner])]})
@@ -81,16 +85,23 @@ def louvain_table(m: int, group: pa.Table) -> pa.Table:
 def _quality(
     m: int, labels: np.ndarray, src: np.ndarray, dst: np.ndarray, weights: np.ndarray
 ) -> tuple[int, int]:
-    """A bound on the scaled modularity of any finer split, and the scaled modularity of this one."""
+    """A bound on the scaled modularity of any finer split, and the scaled modularity of this
+    one."""
     ceiling = 4 * m * int(weights[labels[src] == labels[dst]].sum())
     volumes = np.bincount(labels[np.concatenate([src, dst])], np.tile(weights, 2))
     return ceiling, ceiling - sum(int(volume) ** 2 for volume in volumes[volumes > 0])
 
 
 def _louvain(
-    m: int, n: int, src: np.ndarray, dst: np.ndarray, weights: np.ndarray, random: np.random.Generator
+    m: int,
+    n: int,
+    src: np.ndarray,
+    dst: np.ndarray,
+    weights: np.ndarray,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """Move single vertices, solve the graph of the resulting groups, and move single vertices again."""
+    """Move single vertices, solve the graph of the resulting groups, and move single vertices
+    again."""
     volume = np.bincount(np.concatenate([src, dst]), np.tile(weights, 2), n).astype(int).tolist()
     links = [Counter() for _ in range(n)]
     for a, b, weight in zip(src.tolist(), dst.tolist(), weights.tolist()):
@@ -114,7 +125,9 @@ def _louvain(
                 totals[choice] += volume[vertex]
                 if choice != home:
                     label[vertex] = choice
-                    pending.update((other, None) for other in links[vertex] if label[other] != choice)
+                    pending.update(
+                        (other, None) for other in links[vertex] if label[other] != choice
+                    )
         return np.unique(label, return_inverse=True)[1]
 
     groups = settle(np.arange(n))

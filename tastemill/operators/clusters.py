@@ -75,7 +75,8 @@ def cluster_names(counts: DataFrame, *keys: str, priority: Sequence[str] = ()) -
 
 
 def errors_by_count(members: DataFrame, dimensions: int, counts: Sequence[int]) -> DataFrame:
-    """For each `k` of `cluster_groups`: its clusters, misassigned members and `within_ss` in all."""
+    """For each `k` of `cluster_groups`: its clusters, misassigned members and `within_ss` in
+    all."""
     members = materialize(members)
     names = cluster_names(label_counts(members, "k"), "k").select("k", "n_misassigned")
     spreads = centroids(members, dimensions, "k", "cluster_id").select("k", "within_ss")
@@ -139,5 +140,7 @@ def nearest_labels(points: DataFrame, dimensions: int, min_percent: int = 1) ->
         )
         for row in common
     ]
-    nearest = F.array_min(F.array(*options).cast("array<struct<distance:double,nearest_label:string>>"))
+    nearest = F.array_min(
+        F.array(*options).cast("array<struct<distance:double,nearest_label:string>>")
+    )
     return points.select("*", F.inline_outer(F.array(nearest)))

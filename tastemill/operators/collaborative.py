@@ -32,7 +32,8 @@ def top_neighbors(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE
 
 
 def raw_predictions(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE) -> DataFrame:
-    """The user's mean plus the neighbors' weighted deviation as `raw`, for pairs with a neighbor."""
+    """The user's mean plus the neighbors' weighted deviation as `raw`, for pairs with a
+    neighbor."""
     raw = comparable(F.max("user_mean") + _weighted_deviation()).alias("raw")
     return top_neighbors(train, pairs, k).groupBy(*PAIR).agg(raw)
 
@@ -135,7 +136,8 @@ def movie_based_predictions(
 
 
 def size_sweep(train: DataFrame, test: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The errors of the raw predictions for each neighborhood size `k`, from one neighbor search."""
+    """The errors of the raw predictions for each neighborhood size `k`, from one neighbor
+    search."""
     shifts = [_weighted_deviation(F.col("neighbor_rank") <= k).alias(f"shift_{k}") for k in sizes]
     errors = {k: F.col("user_mean") + F.col(f"shift_{k}") - F.col("rating") for k in sizes}
     outcomes = [
@@ -196,15 +198,27 @@ def _decisive_votes(neighbors: DataFrame, theirs: DataFrame, n_movies: int) -> D
     n_theirs = F.col("n_theirs")
     is_longest = F.row_number().over(own.orderBy(n_theirs.desc(), "neighbor_id")) == 1
     depth = n_movies + F.col("n_own") + F.sum(n_theirs).over(own) - n_theirs
-    marked = materialize(neighbors.withColumn("depth", F.when(is_longest & (depth < n_theirs), depth)))
+    marked = materialize(
+        neighbors.withColumn("depth", F.when(is_longest & (depth < n_theirs), depth))
+    )
     prolific = marked.where(F.col("depth").isNotNull())
     in_full = spread(marked.where(F.col("depth").isNull()), "user_id").join(theirs, "neighbor_id")
 
     histories = materialize(theirs.join(prolific, "neighbor_id", "left_semi"))
-    ranked = with_group_position(histories, ["neighbor_id"], [F.desc("rating"), "movie_id"], "place", "n")
+    ranked = with_group_position(
+        histories, ["neighbor_id"], [F.desc("rating"), "movie_id"], "place", "n"
+    )
     leading = prolific.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
-    wanted = leading.join(ranked, ["neighbor_id", "place"]).select(*PAIR).union(in_full.select(*PAIR))
-    in_part = wanted.distinct().join(prolific, "user_id").join(histories, ["neighbor_id", "movie_id"])
+    wanted = (
+        leading.join(ranked, ["neighbor_id", "place"])
+        .select(*PAIR)
+        .union(in_full.select(*PAIR))
+    )
+    in_part = (
+        wanted.distinct()
+        .join(prolific, "user_id")
+        .join(histories, ["neighbor_id", "movie_id"])
+    )
     return in_full.unionByName(in_part)
 
 

@@ -39,7 +39,9 @@ def edge_tallies(edges: DataFrame, labels: DataFrame, *keys: str) -> DataFrame:
     """Per `label` that has an edge: `inner_edges`, `outer_edges` and the degree sum `volume`."""
     is_inner = F.col("src_label") == F.col("dst_label")
     ends = with_end_labels(edges, labels).select(
-        *keys, is_inner.alias("is_inner"), F.explode(F.array("src_label", "dst_label")).alias("label")
+        *keys, is_inner.alias("is_inner"), F.explode(
+            F.array("src_label", "dst_label")
+        ).alias("label")
     )
     return _tally_ends(ends, *keys, "label")
 
@@ -56,14 +58,18 @@ def attribute_modularity(graph: Graph, attributes: DataFrame) -> DataFrame:
     `inner_edges` and `modularity`. Vertices with a null value or without a row form one group."""
     names = [name for name in attributes.columns if name != "id"]
     values = F.array(*[F.col(name).cast("string") for name in names]).alias("values")
-    described = materialize(graph.degrees().join(attributes, "id", "left").select("id", "degree", values))
+    described = materialize(
+        graph.degrees().join(attributes, "id", "left").select("id", "degree", values)
+    )
 
     groups = (
         described.select("degree", F.posexplode("values").alias("attribute", "value"))
         .groupBy("attribute", "value")
         .agg(F.sum("degree").alias("volume"))
     )
-    agreements = F.array(*[F.col("here")[i].eqNullSafe(F.col("there")[i]) for i in range(len(names))])
+    agreements = F.array(
+        *[F.col("here")[i].eqNullSafe(F.col("there")[i]) for i in range(len(names))]
+    )
     edges = (
         graph.edges.join(described.select("id", "values").toDF("src", "here"), "src")
         .join(described.select("id", "values").toDF("dst", "there"), "dst")
@@ -99,13 +105,15 @@ def best_cut(graph: Graph, scored: DataFrame) -> DataFrame:
     """Remove all edges above some score, choosing the score that leaves the components of highest
     modularity, and among equals the one that removes least. `scored` is from `scored_edges`.
 
-    Each component reports how modularity changes as its edges are put back, and a running total over
-    all components then rates every possible cut at once.
+    Each component reports how modularity changes as its edges are put back, and a running total
+    over all components then rates every possible cut at once.
     """
     if graph.components.most_edges > COMPONENT_EDGES.of(scored):
         return graph.completed(_best_cut_by_search(graph, scored))
     joins = map_groups(
-        scored, ["component"], growth_table, "score double, n_inner long, volume_a long, volume_b long"
+        scored, [
+            "component"
+        ], growth_table, "score double, n_inner long, volume_a long, volume_b long"
     )
     inner, volume = F.col("n_inner").cast(_EXACT), F.col("volume_a").cast(_EXACT)
     gain = inner * (4 * graph.n_edges) - volume * F.col("volume_b") * 2
@@ -131,7 +139,11 @@ def rescored_cut(
         raise ValueError("share must be above 0 and at most 1")
     small, large = graph.components.by_size(COMPONENT_EDGES.of(graph.edges) // _RESCORING_COST)
     n_edges = F.col("n_edges")
-    per_step = F.when(n_edges > singly_up_to, F.ceil(n_edges * share)).otherwise(1).alias("per_step")
+    per_step = (
+        F.when(n_edges > singly_up_to, F.ceil(n_edges * share))
+        .otherwise(1)
+        .alias("per_step")
+    )
     kernel = functools.partial(rescoring_table, graph.n_edges, max_sources)
     labels = map_groups(small.select("*", per_step), ["component"], kernel, LABELS_SCHEMA)
     if large is not None:
@@ -260,7 +272,9 @@ def _rescore_by_joins(edges: DataFrame, m: int, max_sources: int) -> DataFrame:
             break
         active = left.join(materialize(best.where("hopeful")), "origin", "left_semi")
         scored = materialize(active.join(scored_edges(pieces, max_sources), ["src", "dst"]))
-        ranked = with_group_position(scored, ["origin"], [F.desc("score"), "src", "dst"], "place", "_n")
+        ranked = with_group_position(
+            scored, ["origin"], [F.desc("score"), "src", "dst"], "place", "_n"
+        )
         survivors = ranked.where(F.col("place") > F.col("per_step"))
         left = materialize(survivors.select(*edges.columns))
 

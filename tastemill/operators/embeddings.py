@@ -50,14 +50,18 @@ def approximate_neighbors(points: DataFrame, k: int = 5, recall: float = 0.9) ->
         sizes[cell] = size
     width = _search_width(sample.slice(0, _PANEL_ROWS), targets, centers, k, recall)
 
-    probes = materialize(points.select("id", "vector", _cells(centers, sizes, width, k + 1).alias("cells")))
+    probes = materialize(
+        points.select("id", "vector", _cells(centers, sizes, width, k + 1).alias("cells"))
+    )
     probes = probes.select("id", "vector", F.explode("cells").alias("cell"))
     visits = dict(probes.groupBy("cell").count().take(len(centers)))
     block = BLOCK_VECTORS.of(points)
     found = match_in_blocks(
         probes,
         targets,
-        F.lit([visits.get(cell, 0) // (4 * block) + 1 for cell in range(len(centers))])[F.col("cell")],
+        F.lit(
+            [visits.get(cell, 0) // (4 * block) + 1 for cell in range(len(centers))]
+        )[F.col("cell")],
         F.lit((sizes // block + 1).tolist())[F.col("cell")],
         functools.partial(smallest_distances, k),
     )
@@ -100,7 +104,9 @@ def _search_width(
     homes = targets.select(F.col("id").alias("match_id"), "cell")
     neighbors = homes.join(F.broadcast(truth), "match_id").select("id", "cell").toArrow()
 
-    places = np.argsort(-closeness(matrix(panel, "vector"), centers), axis=1, kind="stable").argsort(axis=1)
+    places = np.argsort(
+        -closeness(matrix(panel, "vector"), centers), axis=1, kind="stable"
+    ).argsort(axis=1)
     row_of = {id_: row for row, id_ in enumerate(column(panel, "id"))}
     needed = places[[row_of[id_] for id_ in column(neighbors, "id")], column(neighbors, "cell")] + 1
     return int(np.quantile(needed, recall, method="higher"))

@@ -16,7 +16,8 @@ def prediction_errors(predictions: DataFrame, truth: DataFrame) -> DataFrame:
 
 
 def band_totals(errors: DataFrame, *keys: str, count: str | None = None) -> DataFrame:
-    """`n_pairs` and summed `squared_error` per group and error band, in a form that can be added to.
+    """`n_pairs` and summed `squared_error` per group and error band, in a form that can be added
+    to.
 
     `count` names a column that says how many predictions a row stands for.
     """

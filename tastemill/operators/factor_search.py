@@ -22,7 +22,9 @@ from tastemill.plans.scratch import materialize, materialize_counted
 from tastemill.plans.skew import shuffle_width
 
 
-def best_movies(model: FactorModel, rated: DataFrame, k: int = 10, min_ratings: int = 5) -> DataFrame:
+def best_movies(
+    model: FactorModel, rated: DataFrame, k: int = 10, min_ratings: int = 5
+) -> DataFrame:
     """Each user's exact `k` highest-scoring movies outside `rated`, among movies rated enough.
 
     A score cannot exceed the product of the two vectors' lengths (Teflioudi et al., 2015). Movies
@@ -102,7 +104,9 @@ def compare_settings(
     Equal errors keep the order of `grid`. Up to `parallelism` models are trained at a time.
     """
     matrix = RatingMatrix(train)
-    ratings = train.withColumn("is_test", F.lit(False)).union(test.withColumn("is_test", F.lit(True)))
+    ratings = train.withColumn("is_test", F.lit(False)).union(
+        test.withColumn("is_test", F.lit(True))
+    )
     error = F.col("score") - F.col("rating")
     on_train, on_test = F.when(~F.col("is_test"), error), F.when(F.col("is_test"), error)
 

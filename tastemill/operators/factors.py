@@ -44,7 +44,9 @@ class FactorModel:
     settings: FactorSettings
 
     @classmethod
-    def train(cls, ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> "FactorModel":
+    def train(
+        cls, ratings: DataFrame, settings: FactorSettings = FactorSettings()
+    ) -> "FactorModel":
         """Learn vectors from a stored table with one rating per user and movie."""
         return RatingMatrix(ratings).factorize(settings)
 
@@ -63,7 +65,8 @@ class FactorModel:
         settings.write.json(f"{path}/settings", mode="overwrite")
 
     def side(self, entity: str) -> DataFrame:
-        """The vectors of 'user' or 'movie', as `user_id` or `movie_id`, `n_ratings` and `vector`."""
+        """The vectors of 'user' or 'movie', as `user_id` or `movie_id`, `n_ratings` and
+        `vector`."""
         rows = self.vectors.where(F.col("entity") == entity)
         return rows.select(F.col("entity_id").alias(f"{entity}_id"), "n_ratings", "vector")
 
@@ -122,7 +125,11 @@ class FactorModel:
         return (
             ratings.join(self.side(other).drop("n_ratings"), f"{other}_id")
             .groupBy(f"{entity}_id")
-            .agg(n_ratings.alias("n_ratings"), F.array(*gram).alias("gram"), F.array(*moments).alias("moments"))
+            .agg(
+                n_ratings.alias("n_ratings"),
+                F.array(*gram).alias("gram"),
+                F.array(*moments).alias("moments"),
+            )
             .select(f"{entity}_id", "n_ratings", solve("gram", "moments").alias("vector"))
         )
 
@@ -151,7 +158,9 @@ class RatingMatrix:
         )
         self._n_ratings = measured["n_ratings"] or 0
         self._has_copies = (measured["n_copies"] or 1) > 1
-        self._n_blocks = min(_MAX_BLOCKS, _MIN_BLOCKS + math.isqrt(self._n_ratings // _RATINGS_PER_TILE))
+        self._n_blocks = min(
+            _MAX_BLOCKS, _MIN_BLOCKS + math.isqrt(self._n_ratings // _RATINGS_PER_TILE)
+        )
 
         cells = self._with_index(self._with_index(ratings, "user"), "movie")
         # A fixed row order fixes the order of floating-point sums, so that reruns agree.
@@ -194,7 +203,9 @@ class RatingMatrix:
 
         factors = fitted.userFactors.union(fitted.itemFactors).toDF("index", "features")
         vectors = self._index.join(factors, "index").select(
-            "entity", "entity_id", "n_ratings", F.col("features").cast("array<double>").alias("vector")
+            "entity", "entity_id", "n_ratings", F.col("features").cast(
+                "array<double>"
+            ).alias("vector")
         )
         if self._has_copies:
             mean = F.array(*[F.avg(F.col("vector")[i]) for i in range(settings.rank)])

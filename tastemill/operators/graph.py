@@ -1,6 +1,7 @@
 """The co-rating graph of users, and its connected components.
 
-Edges are undirected rows of `src` and `dst`, each pair once. A labeling is a frame of `id` and `label`.
+Edges are undirected rows of `src` and `dst`, each pair once. A labeling is a frame of `id` and
+`label`.
 """
 
 import functools
@@ -39,10 +40,13 @@ def arcs(edges: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `src_label` and `dst_label` from a stored labeling; an end that it lacks is its own label."""
+    """Add `src_label` and `dst_label` from a stored labeling; an end that it lacks is its own
+    label."""
     for end in ("src", "dst"):
         named = labels.select("id", "label").toDF(end, f"{end}_label")
-        edges = edges.join(named, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
+        edges = edges.join(named, end, "left").withColumn(
+            f"{end}_label", F.coalesce(f"{end}_label", end)
+        )
     return edges
 
 
@@ -88,14 +92,18 @@ class Components:
             own, other = (F.xxhash64(F.lit(number), name) for name in ("id", "neighbor"))
             lower = F.when(other < own, F.col("neighbor")).otherwise(F.col("id"))
             name = F.min_by(lower, F.least(own, other)).alias("label")
-            passes.append(materialize(arcs(rest).groupBy("id").agg(name, F.count("*").alias("degree"))))
+            passes.append(
+                materialize(arcs(rest).groupBy("id").agg(name, F.count("*").alias("degree")))
+            )
             rest, n_left = materialize_counted(
                 contracted(rest.select("src", "dst"), passes[-1]).where("src != dst").distinct()
             )
             if n_left <= COMPONENT_EDGES.of(edges):
                 break
 
-        labels = map_groups(rest.withColumn("_all", F.lit(True)), ["_all"], component_table, LABELS_SCHEMA)
+        labels = map_groups(
+            rest.withColumn("_all", F.lit(True)), ["_all"], component_table, LABELS_SCHEMA
+        )
         for names in reversed(passes):
             labels = materialize(relabeled(names, labels))
         sizes, measured = materialize_measured(

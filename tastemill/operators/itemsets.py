@@ -124,7 +124,9 @@ def next_candidates(level: DataFrame, size: int, supports: DataFrame) -> DataFra
     )
     left, right = (stems.withColumnRenamed("last", side) for side in SET_PAIR)
     joined = tiled_join(left, right, ["stem"], group_rows=stems).where("a < b")
-    candidates = joined.select("stem", F.sort_array(F.concat("stem", F.array(*SET_PAIR))).alias("items"))
+    candidates = joined.select(
+        "stem", F.sort_array(F.concat("stem", F.array(*SET_PAIR))).alias("items")
+    )
     known = level.select(F.col("items").alias("subset"))
     for position in range(size - 1):
         subset = F.array_remove("items", F.col("stem")[position])
@@ -136,7 +138,9 @@ def count_candidates(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add to each distinct candidate in `items` its exact `support`, which may be 0."""
     candidates = materialize(candidates)
     wanted = candidates.select(F.explode("items").alias("item")).distinct()
-    supports, n_items = materialize_counted(item_supports(baskets).join(wanted, "item", "left_semi"))
+    supports, n_items = materialize_counted(
+        item_supports(baskets).join(wanted, "item", "left_semi")
+    )
     ordered = materialize(rarest_first(candidates.select("items"), "items", supports))
     larger = ordered.where(F.size("items") > 1).select(
         "items",
@@ -162,7 +166,8 @@ def count_candidates(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def chunk_candidates(baskets: DataFrame, min_support: int, n_chunks: int) -> DataFrame:
     """The first pass of SON (Savasere, Omiecinski and Navathe, 1995): the sets that are frequent in
-    some chunk at a threshold scaled to the chunk's share of the baskets, and in how many `n_chunks`.
+    some chunk at a threshold scaled to the chunk's share of the baskets, and in how many
+    `n_chunks`.
 
     No frequent set is missing; `count_candidates` is the second pass.
     """
@@ -179,8 +184,8 @@ def preview_itemsets(
 ) -> DataFrame:
     """Estimate the frequent sets from a repeatable sample of whole baskets (Toivonen, 1996).
 
-    The sample is sized so that the threshold becomes `sampled_support` baskets, and so does not grow
-    with the data. At 800, an error of a quarter lies more than six standard deviations out.
+    The sample is sized so that the threshold becomes `sampled_support` baskets, and so does not
+    grow with the data. At 800, an error of a quarter lies more than six standard deviations out.
     """
     rate = min(1.0, sampled_support / min_support)
     draw = F.shiftrightunsigned(F.xxhash64(basket), 11) / float(1 << 53)
@@ -209,7 +214,8 @@ def is_subset(part: Column, whole: Column) -> Column:
 
 
 def rarest_first(sets: DataFrame, column: str, supports: DataFrame) -> DataFrame:
-    """Add `rarest_first`: the array `column` in ascending order of support. Rows must be distinct."""
+    """Add `rarest_first`: the array `column` in ascending order of support. Rows must be
+    distinct."""
     return (
         sets.withColumn("item", F.explode(column))
         .join(supports.select("item", F.col("support").alias("_support")), "item", "left")
@@ -282,7 +288,9 @@ def _mine(projected: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     database = [*keys, "prefix"]
     cells = F.sum(F.size("tail"))
     max_cells = MINING_CELLS.of(projected)
-    schema = schema_of(projected.withColumnRenamed("tail", "items"), [*keys, "items"], "support long")
+    schema = schema_of(
+        projected.withColumnRenamed("tail", "items"), [*keys, "items"], "support long"
+    )
 
     def in_tasks(small: DataFrame) -> DataFrame:
         return map_groups(small, database, functools.partial(mine_projection, keys), schema)
@@ -307,8 +315,14 @@ def _mine(projected: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
         )
         extended = F.concat("prefix", F.array("item")).alias("items")
         found.append(extensions.select(*keys, extended, "support"))
-        useful = materialize(extensions.groupBy(*database).agg(F.collect_list("item").alias("useful")))
+        useful = materialize(
+            extensions.groupBy(*database).agg(F.collect_list("item").alias("useful"))
+        )
         pruned = projected.join(useful, database).select(
             *database, F.array_intersect("tail", "useful").alias("tail"), "weight"
         )
-        projected = _split_tails(pruned).groupBy(*database, "tail").agg(F.sum("weight").alias("weight"))
+        projected = (
+            _split_tails(pruned)
+            .groupBy(*database, "tail")
+            .agg(F.sum("weight").alias("weight"))
+        )

@@ -82,12 +82,15 @@ def cluster_groups(
         .withColumn("component", F.coalesce("component", "id"))
         .join(materialize(late.withColumnRenamed("id", "component")), "component")
         .select(*columns)
-        .union(_cut_in_tasks(clusters.join(large, list(by), "left_anti"), by, counts).select(*columns))
+        .union(
+            _cut_in_tasks(clusters.join(large, list(by), "left_anti"), by, counts).select(*columns)
+        )
     )
 
 
 def cluster_table(points: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Add the `cluster_id` of each point when a whole table of any size is merged into `k` clusters.
+    """Add the `cluster_id` of each point when a whole table of any size is merged into `k`
+    clusters.
 
     The early merges only join close neighbors, so a grid does them at once: Spark sums the points
     into a bounded number of cells, and the linkage runs on those weighted centroids. With no more
@@ -121,7 +124,9 @@ def _summary_cell(sites: Sites, dimensions: int, k: int) -> Column:
     coarsest = -round(math.log(sites.width, _LADDER_RATIO))
     steps = range(coarsest, coarsest + _LADDER_STEPS)
     while True:
-        estimates = sites.rows.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(cell(s))) for s in steps])
+        estimates = sites.rows.agg(
+            *[F.hll_sketch_estimate(F.hll_sketch_agg(cell(s))) for s in steps]
+        )
         occupied.update(zip(steps, estimates.first()))
         fitting = [step for step, n_cells in occupied.items() if n_cells <= allowed]
         if not fitting:
@@ -204,7 +209,9 @@ def _merges_of_copies(clusters: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _next_merges(clusters: DataFrame, dimensions: int, by: Sequence[str], n_pairs: int) -> DataFrame:
+def _next_merges(
+    clusters: DataFrame, dimensions: int, by: Sequence[str], n_pairs: int
+) -> DataFrame:
     """A run of the next merges of each group, at least one.
 
     A task merges just the clusters of the `n_pairs` nearest pairs, up to the last of those pairs:
@@ -212,7 +219,9 @@ def _next_merges(clusters: DataFrame, dimensions: int, by: Sequence[str], n_pair
     unseen cluster, so Spark measures that, and the run is cut where it would first have mattered.
     """
     ends = ("id", "nearest_id")
-    pair = F.struct("distance", F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).alias("pair")
+    pair = F.struct(
+        "distance", F.least(*ends).alias("a"), F.greatest(*ends).alias("b")
+    ).alias("pair")
     pairs = materialize(nearest_neighbors(clusters, dimensions, by).select(*by, pair).distinct())
     nearest, measured = materialize_measured(
         with_group_position(pairs, by, ["pair"], "place", "n").where(F.col("place") <= n_pairs),
@@ -220,7 +229,9 @@ def _next_merges(clusters: DataFrame, dimensions: int, by: Sequence[str], n_pair
     )
     seen = nearest.select(F.explode(F.array("pair.a", "pair.b")).alias("id"))
     horizons = nearest.groupBy(*by).agg(F.max("pair").alias("horizon"))
-    run = materialize(_merge_in_tasks(clusters.join(seen, "id", "left_semi").join(horizons, list(by)), by))
+    run = materialize(
+        _merge_in_tasks(clusters.join(seen, "id", "left_semi").join(horizons, list(by)), by)
+    )
 
     # A cluster is absorbed only once, so `cluster_b` identifies a merge.
     made = run.select(*by, F.col("cluster_b").alias("id"), F.col("centroid").alias("vector"))
@@ -245,6 +256,8 @@ def _after(clusters: DataFrame, merges: DataFrame) -> DataFrame:
     return (
         clusters.join(merges.select(F.col("cluster_b").alias("id")), "id", "left_anti")
         .join(grown, "id", "left")
-        .withColumns({"vector": F.coalesce("centroid", "vector"), "size": F.coalesce("grown", "size")})
+        .withColumns(
+            {"vector": F.coalesce("centroid", "vector"), "size": F.coalesce("grown", "size")}
+        )
         .select(*clusters.columns)
     )

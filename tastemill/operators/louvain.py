@@ -31,7 +31,8 @@ _SETTLED_SHARE = 0.005
 
 
 def modular_communities(graph: Graph) -> DataFrame:
-    """A stored labeling of all vertices into connected communities, each named by its smallest id."""
+    """A stored labeling of all vertices into connected communities, each named by its smallest
+    id."""
     small, large = graph.components.by_size()
     labels = _in_tasks(_unit_weights(small), graph.n_edges)
     if large is not None:
@@ -91,7 +92,12 @@ def _local_moves(edges: DataFrame, m: int) -> DataFrame:
             .groupBy("id", "option")
             .agg(F.sum("weight").alias("pull"))
         )
-        wishes = pulls.join(totals, "option").join(state, "id").groupBy("id", "volume", "label").agg(best)
+        wishes = (
+            pulls.join(totals, "option")
+            .join(state, "id")
+            .groupBy("id", "volume", "label")
+            .agg(best)
+        )
         may_move = shard_of(F.lit(2), F.lit(sweep // 2), "id") == sweep % 2
         state, measured = materialize_measured(
             wishes.select(

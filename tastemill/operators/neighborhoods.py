@@ -179,14 +179,17 @@ class _Audience:
             raters = materialize(raters)
             histories = _histories(self.popular)
             pairs = with_sizes(_keyed(raters).select(*SET_PAIR), materialize(set_sizes(histories)))
-            on_popular = pair_totals(shared_elements(pairs.distinct(), histories), correlation_terms)
+            on_popular = pair_totals(
+                shared_elements(pairs.distinct(), histories), correlation_terms
+            )
             sums = [F.sum(name).alias(name) for name in totals.columns if name not in SET_PAIR]
             totals = spread(totals.unionByName(on_popular), *SET_PAIR).groupBy(*SET_PAIR).agg(*sums)
         weight = pearson().alias("weight")
         return _keyed(raters).join(totals, SET_PAIR).select(*_CANDIDATE, "n_common", weight)
 
     def first_on_routes(self, order: Order, depth: int) -> DataFrame:
-        """Each popular target with the first `depth` raters of each of its routes, and their `place`."""
+        """Each popular target with the first `depth` raters of each of its routes, and their
+        `place`."""
         first = top_k(self._route_raters.drop("is_top"), _ROUTE, order, depth, "place")
         return self._asked_routes.join(materialize(first), _ROUTE)
 
@@ -201,7 +204,9 @@ class _Audience:
             F.count_if(weight > 0).alias("n_positive"), F.count_if(weight < 0).alias("n_negative")
         )
         short, measured = materialize_measured(
-            self._popular_targets.join(tallies, PAIR, "left").fillna(0).where(F.col("n_positive") < k),
+            self._popular_targets.join(tallies, PAIR, "left").fillna(0).where(
+                F.col("n_positive") < k
+            ),
             n_negative=F.max("n_negative"),
         )
         return (
@@ -209,5 +214,7 @@ class _Audience:
             .join(short, PAIR)
             .where(F.col("place") <= F.col("n_negative") + k)
             .join(scored, [*PAIR, "neighbor_id"], "left_anti")
-            .select(*_CANDIDATE, F.lit(1).cast("long").alias("n_common"), F.lit(0.0).alias("weight"))
+            .select(
+                *_CANDIDATE, F.lit(1).cast("long").alias("n_common"), F.lit(0.0).alias("weight")
+            )
         )

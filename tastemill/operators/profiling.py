@@ -94,7 +94,9 @@ def matrix_summary(ratings: DataFrame) -> DataFrame:
     )
 
 
-def estimate_genre_audiences(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
+def estimate_genre_audiences(
+    ratings: DataFrame, viewers: DataFrame, movies: DataFrame
+) -> DataFrame:
     """Rows and estimated distinct raters per single genre and gender.
 
     Each task keeps one HyperLogLog sketch per group; 2**14 registers give an error near 0.8%.

@@ -36,7 +36,8 @@ def valid_ratings(ratings: DataFrame, scale: Scale) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame, scale: Scale) -> DataFrame:
-    """One valid rating per user and movie: the latest, an undated one being oldest, then the highest."""
+    """One valid rating per user and movie: the latest, an undated one being oldest, then the
+    highest."""
     latest = F.max(F.struct("rated_at", "rating")).alias("latest")
     winners = valid_ratings(ratings, scale).groupBy(*PAIR).agg(latest)
     return winners.select(*PAIR, "latest.rating", "latest.rated_at")
@@ -91,7 +92,8 @@ class Holdout:
         return cls(train, test, pairs)
 
     def coverage(self) -> DataFrame:
-        """The test ratings with `coverage`: whether training knows their user, their movie or both."""
+        """The test ratings with `coverage`: whether training knows their user, their movie or
+        both."""
         marked = self.test
         for key in PAIR:
             known = materialize(self.train.select(key).distinct())

@@ -15,7 +15,11 @@ from tastemill.plans.skew import spread
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     """The sets without a superset of equal support; `is_maximal` if no superset is frequent."""
     best_superset = F.max("support").alias("superset_support")
-    supersets = _one_item_off(itemsets).groupBy(F.col("antecedent").alias("items")).agg(best_superset)
+    supersets = (
+        _one_item_off(itemsets)
+        .groupBy(F.col("antecedent").alias("items"))
+        .agg(best_superset)
+    )
     return (
         itemsets.join(supersets, "items", "left")
         .where(~F.col("superset_support").eqNullSafe(F.col("support")))
@@ -23,8 +27,11 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     )
 
 
-def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.5) -> DataFrame:
-    """Rules from an `antecedent` set to one `consequent` item, with support, confidence and lift."""
+def association_rules(
+    itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.5
+) -> DataFrame:
+    """Rules from an `antecedent` set to one `consequent` item, with support, confidence and
+    lift."""
     antecedents = itemsets.select("items", "support").toDF("antecedent", "antecedent_support")
     consequents = _single_items(itemsets).toDF("consequent", "consequent_support")
     confidence = F.col("support") / F.col("antecedent_support")
@@ -34,7 +41,13 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
         .join(antecedents, "antecedent")
         .where(confidence >= min_confidence)
         .join(consequents, "consequent")
-        .select("antecedent", "consequent", "support", confidence.alias("confidence"), lift.alias("lift"))
+        .select(
+            "antecedent",
+            "consequent",
+            "support",
+            confidence.alias("confidence"),
+            lift.alias("lift"),
+        )
     )
 
 
@@ -46,7 +59,9 @@ def suggestions(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, k: in
     items as the mean basket has items, however long a single basket is.
     """
     supports = _single_items(itemsets)
-    by_trigger = rarest_first(rules.select("antecedent", "consequent", "confidence"), "antecedent", supports)
+    by_trigger = rarest_first(
+        rules.select("antecedent", "consequent", "confidence"), "antecedent", supports
+    )
     triggered = materialize(by_trigger.withColumn("item", F.col("rarest_first")[0]))
     best = (
         spread(baskets.join(supports, "item", "left_semi"), "basket")
@@ -71,5 +86,9 @@ def _one_item_off(itemsets: DataFrame) -> DataFrame:
     return (
         itemsets.where(F.size("items") > 1)
         .withColumn("consequent", F.explode("items"))
-        .select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support")
+        .select(
+            F.array_remove("items", F.col("consequent")).alias("antecedent"),
+            "consequent",
+            "support",
+        )
     )

@@ -45,7 +45,9 @@ class Sites:
     @classmethod
     def of(cls, points: DataFrame, dimensions: int, by: Sequence[str] = ()) -> "Sites":
         """Merge equal points of the same group and measure the result."""
-        sites = points.groupBy(*by, "vector").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+        sites = points.groupBy(*by, "vector").agg(
+            F.min("id").alias("id"), F.count("*").alias("size")
+        )
         axes = [F.col("vector")[i] for i in range(dimensions)]
         quantiles = F.array(*[F.percentile_approx(x, [0.0, 0.1, 0.9, 1.0], 100) for x in axes])
         rows, measured = materialize_measured(sites, count=F.count("*"), quantiles=quantiles)
@@ -80,7 +82,9 @@ def nearest_neighbors(points: DataFrame, dimensions: int, by: Sequence[str] = ()
     seconds = placed.where(is_copy).groupBy("_site").agg(F.min("id")).toDF("id", "_second")
 
     twin = F.when(is_copy, F.col("_site")).otherwise(F.col("_second"))
-    here = F.when(twin.isNotNull(), F.struct(F.lit(0.0).alias("distance"), twin.alias("nearest_id")))
+    here = F.when(
+        twin.isNotNull(), F.struct(F.lit(0.0).alias("distance"), twin.alias("nearest_id"))
+    )
     return (
         placed.join(seconds, "id", "left")
         .withColumn("nearest", F.least(here, "nearest"))
@@ -114,7 +118,9 @@ def nearest_within(
     cell = F.xxhash64(*[f"cell_{i}" for i in range(axes)])
     asked = asked.select(*by, cell.alias("cell"), "id", "probe")
     placed = targets.select(
-        *by, F.xxhash64(*grid_cell(side, axes)).alias("cell"), F.col("id").alias("nearest_id"), "vector"
+        *by, F.xxhash64(
+            *grid_cell(side, axes)
+        ).alias("cell"), F.col("id").alias("nearest_id"), "vector"
     )
 
     distance = euclidean_distance(F.col("probe"), F.col("vector"), dimensions)
@@ -140,7 +146,9 @@ def _nearest_sites(sites: Sites, dimensions: int, by: Sequence[str]) -> DataFram
         few = n_searching <= _FEW_POINTS
         found = nearest_within(searching, sites.rows, radius, dimensions, by, few)
         unanswered = F.col("nearest").isNull()
-        result, measured = materialize_measured(searching.join(found, "id", "left"), n=F.count_if(unanswered))
+        result, measured = materialize_measured(
+            searching.join(found, "id", "left"), n=F.count_if(unanswered)
+        )
         if not measured["n"] or radius >= sites.diameter + _TIE_MARGIN:
             return functools.reduce(DataFrame.unionByName, answers, result)
         answers.append(result.where(~unanswered))
@@ -151,7 +159,8 @@ def _nearest_sites(sites: Sites, dimensions: int, by: Sequence[str]) -> DataFram
 
 
 def _first_radius(sites: Sites, dimensions: int, by: Sequence[str]) -> float:
-    """A radius at which cells are sparse, measured so that one dense clump cannot hide in a mean."""
+    """A radius at which cells are sparse, measured so that one dense clump cannot hide in a
+    mean."""
     axes = min(dimensions, _GRID_AXES)
     side = sites.width * (_CELL_POINTS / max(sites.count, 1)) ** (1 / axes)
     while side > _TIE_MARGIN:

@@ -24,15 +24,19 @@ def match_in_blocks(
 ) -> DataFrame:
     """Show `kernel` every probe with every target of the same `cell`, one block at a time.
 
-    A cell's probes and targets are dealt by `id` into the given numbers of stripes, and each pair of
-    stripes is a block. The kernel returns rows of `id`, `match_id` and `value`.
+    A cell's probes and targets are dealt by `id` into the given numbers of stripes, and each pair
+    of stripes is a block. The kernel returns rows of `id`, `match_id` and `value`.
     """
     block = ["cell", "_row", "_column"]
     left = probes.select(
-        "*", shard_of(probe_stripes, "id").alias("_row"), every_shard(target_stripes).alias("_column")
+        "*", shard_of(
+            probe_stripes, "id"
+        ).alias("_row"), every_shard(target_stripes).alias("_column")
     )
     right = targets.select(
-        "*", every_shard(probe_stripes).alias("_row"), shard_of(target_stripes, "id").alias("_column")
+        "*", every_shard(probe_stripes).alias("_row"), shard_of(
+            target_stripes, "id"
+        ).alias("_column")
     )
     blocks = spread(left, *block).groupBy(*block).cogroup(spread(right, *block).groupBy(*block))
     return blocks.applyInArrow(

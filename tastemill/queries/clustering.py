@@ -30,13 +30,17 @@ def _plot_points(spark: SparkSession, folder: str) -> DataFrame:
     return _points(spark, folder).dropna(subset=["plot_id"])
 
 
-def _plot_members(spark: SparkSession, folder: str, counts: Sequence[int] = (N_CLUSTERS,)) -> DataFrame:
+def _plot_members(
+    spark: SparkSession, folder: str, counts: Sequence[int] = (N_CLUSTERS,)
+) -> DataFrame:
     return linkage.cluster_groups(_plot_points(spark, folder), _DIMENSIONS, ["plot_id"], counts)
 
 
 def _embedding_points(spark: SparkSession, folder: str) -> DataFrame:
     vector = F.col("embedding").cast("array<double>").alias("vector")
-    points = load_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), vector, "label")
+    points = load_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), vector, "label"
+    )
     return points.where(is_usable(F.col("vector"), EMBEDDING_DIMENSIONS))
 
 
@@ -104,7 +108,8 @@ FROM nearest a LEFT JOIN nearest b ON b.specimen_id = a.best.id"""
 
 
 def nearest_centroid_species(spark: SparkSession, folder: str) -> DataFrame:
-    """Each specimen's nearest species centroid, to label the unlabeled and expose doubtful labels."""
+    """Each specimen's nearest species centroid, to label the unlabeled and expose doubtful
+    labels."""
     return (
         clusters.nearest_labels(_points(spark, folder), _DIMENSIONS)
         .select("id", "label", "nearest_label", "distance")
@@ -137,7 +142,8 @@ def plot_merge_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plot_cluster_species(spark: SparkSession, folder: str) -> DataFrame:
-    """The species counts of each plot's clusters, and the commonest species as the cluster's name."""
+    """The species counts of each plot's clusters, and the commonest species as the cluster's
+    name."""
     counts = materialize(clusters.label_counts(_plot_members(spark, folder), "plot_id"))
     return (
         counts.dropna(subset=["label"])
@@ -156,7 +162,9 @@ def misassigned_by_cluster_count(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each plot's written cluster report."""
     members = materialize(_plot_members(spark, folder))
-    names = materialize(clusters.cluster_names(clusters.label_counts(members, "plot_id"), "plot_id"))
+    names = materialize(
+        clusters.cluster_names(clusters.label_counts(members, "plot_id"), "plot_id")
+    )
     lines = clusters.report_lines(members, names, "plot_id")
     numbered = with_group_position(lines, ["plot_id"], clusters.REPORT_ORDER, "line_no", "n_lines")
     report = materialize(numbered.select("plot_id", "line_no", "line"))

@@ -83,7 +83,8 @@ def factor_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def factor_fold_in(spark: SparkSession, folder: str) -> DataFrame:
-    """Vectors for the users of `star_ratings` whom the stored model lacks, without training again."""
+    """Vectors for the users of `star_ratings` whom the stored model lacks, without training
+    again."""
     model = _stored_model(spark, folder)
     latest = latest_ratings(load_table(spark, folder, "star_ratings"), WHOLE_STARS)
     return model.in_columns(model.fold_in(latest))

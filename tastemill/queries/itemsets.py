@@ -42,7 +42,8 @@ def _all_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mining_sql(baskets: str, threshold: str) -> str:
-    """Define `frequent` (segment, items, support) over the rows (segment, basket, item) of `baskets`.
+    """Define `frequent` (segment, items, support) over the rows (segment, basket, item) of
+    `baskets`.
 
     `threshold` is an expression over a segment's `n_baskets`.
     """
@@ -193,7 +194,9 @@ FROM holders GROUP BY items, n_chunks"""
 
 def itemset_report(spark: SparkSession, folder: str) -> DataFrame:
     """The written reports of the frequent movie sets (case 1) and viewer sets (case 2)."""
-    found = {1: _movie_sets(*_male_baskets(spark, folder)), 2: materialize(_viewer_sets(spark, folder))}
+    found = {
+        1: _movie_sets(*_male_baskets(spark, folder)), 2: materialize(_viewer_sets(spark, folder))
+    }
     first, second = (
         write_report(sets, scratch_path(spark, "report")).select(F.lit(case).alias("case_no"), "*")
         for case, sets in found.items()
@@ -266,7 +269,9 @@ def frequent_sets_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     viewers, ratings = _inputs(spark, folder)
     segment = ["gender", "age"]
     members = viewers.where(F.col("gender").isin(*GENDERS) & F.col("age").isNotNull())
-    baskets = itemsets.make_baskets(ratings.join(members, "user_id"), "user_id", "movie_id", segment)
+    baskets = itemsets.make_baskets(
+        ratings.join(members, "user_id"), "user_id", "movie_id", segment
+    )
     thresholds = SEGMENT_SUPPORT.per_segment(baskets, segment)
     return (
         itemsets.frequent_itemsets(baskets, thresholds, segment)
@@ -277,7 +282,8 @@ def frequent_sets_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 _SEGMENT_MINING = _mining_sql(
     """SELECT DISTINCT {'gender': gender, 'age': age}, user_id, movie_id
-    FROM star_ratings JOIN viewers USING (user_id) WHERE gender IN ('F', 'M') AND age IS NOT NULL""",
+    FROM star_ratings JOIN viewers USING (user_id)
+    WHERE gender IN ('F', 'M') AND age IS NOT NULL""",
     "greatest(20, (2 * n_baskets + 99) // 100)",
 )
 FREQUENT_SETS_BY_SEGMENT_SQL = f"""

@@ -18,13 +18,15 @@ def _holdout(spark: SparkSession, folder: str) -> Holdout:
 
 
 def _candidates_sql(values: str) -> str:
-    """Define `candidates`, whose weights are taken over ALL or the DISTINCT pairs of rating values."""
+    """Define `candidates`, whose weights are taken over ALL or the DISTINCT pairs of rating
+    values."""
     return f"""{HOLDOUT},
 weights AS (
     SELECT user_id, neighbor_id, count(*) AS n_common, {PEARSON} AS weight
     FROM (
         SELECT {values} user_id, neighbor_id, x, y
-        FROM train a (user_id, movie_id, x) JOIN train b (neighbor_id, movie_id, y) USING (movie_id))
+        FROM train a (user_id, movie_id, x)
+        JOIN train b (neighbor_id, movie_id, y) USING (movie_id))
     GROUP BY ALL),
 votes AS (
     SELECT user_id AS neighbor_id, movie_id, rating - user_mean AS deviation

@@ -33,7 +33,9 @@ WHERE user_a < user_b GROUP BY ALL HAVING n_common >= 2"""
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """For each movie, the five that correlate best with it over at least ten common raters."""
     latest = latest_ratings(load_table(spark, folder, "star_ratings"), WHOLE_STARS)
-    weights = similarity.correlations(materialize(latest.drop("rated_at")), "movie_id", "user_id", 10)
+    weights = similarity.correlations(
+        materialize(latest.drop("rated_at")), "movie_id", "user_id", 10
+    )
     return (
         similarity.most_similar(weights, 5)
         .select("a", "rank", "b", "n_common", "weight")
@@ -45,7 +47,8 @@ SIMILAR_MOVIES_SQL = f"""
 WITH {LATEST_STARS},
 weights AS (
     SELECT movie_id, similar_movie_id, count(*) AS n_common, {PEARSON} AS weight
-    FROM latest a (user_id, movie_id, x) JOIN latest b (user_id, similar_movie_id, y) USING (user_id)
+    FROM latest a (user_id, movie_id, x)
+    JOIN latest b (user_id, similar_movie_id, y) USING (user_id)
     WHERE movie_id <> similar_movie_id GROUP BY ALL HAVING n_common >= 10 AND weight > 0)
 SELECT movie_id,
     row_number() OVER (PARTITION BY movie_id ORDER BY weight DESC, similar_movie_id)::INT

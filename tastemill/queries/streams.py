@@ -44,7 +44,8 @@ FROM rate_events JOIN viewers USING (user_id) WHERE gender IS NOT NULL GROUP BY
 
 
 def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each movie's standing and retracted ratings in the feed, and the mean of the standing ones."""
+    """Each movie's standing and retracted ratings in the feed, and the mean of the standing
+    ones."""
     return StandingMeans(spark, _store(spark)).catch_up(_stream(spark, folder))
 
 
@@ -73,7 +74,8 @@ FROM rate_events WHERE rated_at BETWEEN 0 AND 4102444799 GROUP BY ALL"""
 
 
 def stream_prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's error bands and RMSE of predicting the feed's ratings by the stored movie means."""
+    """Each day's error bands and RMSE of predicting the feed's ratings by the stored movie
+    means."""
     job = PredictionMonitor(spark, _store(spark), load_table(spark, folder, "star_ratings"))
     return job.catch_up(_stream(spark, folder))
 
@@ -119,7 +121,8 @@ WITH {USABLE_SPECIMENS}
 SELECT plot_id, species, count(*) AS n_specimens, avg(point[1]) AS sepal_length,
     avg(point[2]) AS sepal_width, avg(point[3]) AS petal_length, avg(point[4]) AS petal_width,
     round(count(*) * (
-        var_pop(point[1]) + var_pop(point[2]) + var_pop(point[3]) + var_pop(point[4])), 9) AS within_ss
+        var_pop(point[1]) + var_pop(point[2]) + var_pop(point[3]) + var_pop(point[4])
+    ), 9) AS within_ss
 FROM usable WHERE plot_id IS NOT NULL AND species IS NOT NULL GROUP BY ALL"""
 
 

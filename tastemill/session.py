@@ -9,6 +9,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a blockbuster's join partition is worth the extra shuffle that it may cause.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams remember every event id, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression slows the iterative jobs noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -85,7 +85,9 @@ class IncrementalTable:
         return batches if snapshot < 0 else [self._folder(_SNAPSHOT, snapshot), *batches]
 
     def _numbered(self, folders: list[str]) -> DataFrame:
-        scans = [self._scan([path]).withColumn("_batch", F.lit(n)) for n, path in enumerate(folders)]
+        scans = [
+            self._scan([path]).withColumn("_batch", F.lit(n)) for n, path in enumerate(folders)
+        ]
         return functools.reduce(DataFrame.union, scans)
 
     def _newest(self, numbered: DataFrame) -> DataFrame:

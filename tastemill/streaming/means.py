@@ -122,7 +122,9 @@ class PredictionMonitor(StreamJob):
         self._totals = self.table("totals", schema, "received_day", "band")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rate_events(stream).select(received_day().alias("received_day"), "movie_id", "rating")
+        return rate_events(stream).select(
+            received_day().alias("received_day"), "movie_id", "rating"
+        )
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         error = F.coalesce("avg_rating", F.lit(NEUTRAL_RATING)) - F.col("rating")

@@ -24,7 +24,8 @@ _PAIR_SCHEMA = "user_id bigint, movie_id bigint"
 
 
 class FrequentPairs(StreamJob):
-    """The pairs of movies that at least `min_support` users have both rated. Retractions are ignored.
+    """The pairs of movies that at least `min_support` users have both rated. Retractions are
+    ignored.
 
     A batch adds only the pairs that its new movies form. A basket that grows very long would add
     quadratically many, so it leaves the stored counts and is consulted when pairs are published.
@@ -47,7 +48,9 @@ class FrequentPairs(StreamJob):
         users = added.select("user_id").distinct()
         earlier = self._baskets.read(before=batch).join(users, "user_id", "left_semi")
         grown = materialize(
-            added.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+            added.withColumn("is_new", F.lit(True)).union(
+                earlier.withColumn("is_new", F.lit(False))
+            )
         )
         sizes = grown.groupBy("user_id").count()
         self._long_baskets.write(batch, sizes.where(F.col("count") > BASKET_ITEMS.of(rows)))
@@ -71,7 +74,9 @@ class FrequentPairs(StreamJob):
         long_rows = self._baskets.read().join(self._long_baskets.read(), "user_id", "left_semi")
         holders, n_long_rows = materialize_counted(as_sets(long_rows, "movie_id", "user_id"))
         if n_long_rows:
-            candidates = counts.union(overlapping_pairs(holders, self._min_support)).select(*SET_PAIR)
+            candidates = counts.union(
+                overlapping_pairs(holders, self._min_support)
+            ).select(*SET_PAIR)
             sized = with_sizes(candidates, materialize(set_sizes(holders))).distinct()
             counts = counts.union(pair_totals(shared_elements(sized, holders)))
             counts = counts.groupBy(*SET_PAIR).agg(F.sum("n_common").alias("n_common"))
@@ -83,7 +88,9 @@ class CoRatingEdges(StreamJob):
     """The co-rating graph's edges, each appended once, in the batch in which its two users reach
     `min_shared` movies. A batch pairs up only the users to whom it adds a movie."""
 
-    def __init__(self, spark: SparkSession, store: str, min_shared: int = MIN_SHARED_MOVIES) -> None:
+    def __init__(
+        self, spark: SparkSession, store: str, min_shared: int = MIN_SHARED_MOVIES
+    ) -> None:
         super().__init__(spark, store)
         self._min_shared = min_shared
         self._rated = self.table("rated", _PAIR_SCHEMA)
@@ -95,7 +102,9 @@ class CoRatingEdges(StreamJob):
     def commit(self, rows: DataFrame, batch: int) -> None:
         self._rated.write(batch, rows)
         rated, users = self._rated.read(), materialize(rows.select("user_id").distinct())
-        movies = materialize(rated.join(users, "user_id", "left_semi").select("movie_id").distinct())
+        movies = materialize(
+            rated.join(users, "user_id", "left_semi").select("movie_id").distinct()
+        )
         nearby = materialize(rated.join(movies, "movie_id", "left_semi"))
         linked = co_rating_edges(nearby, self._min_shared, users)
         self.edges.write(batch, linked.join(self.edges.read(), ["src", "dst"], "left_anti"))

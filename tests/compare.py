@@ -23,7 +23,9 @@ def _same(actual: object, expected: object, tolerance: float) -> bool:
     return actual == expected
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance=2e-9) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance=2e-9
+) -> None:
     """Assert that two results hold the same rows in any order, with floats nearly equal."""
     found, wanted = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)

@@ -38,8 +38,8 @@ _DAT_LINES = {
         "5::F::25::4",
         "6::F::25::4::1::extra",
         " 7::F::25::4::1",
-        "﻿8::F::25::4::1",
-        "٩::F::25::4::1",
+        "\ufeff8::F::25::4::1",
+        "\u0669::F::25::4::1",
         "",
         None,
     ],
@@ -108,7 +108,9 @@ def write_table(path: Path | str, name: str, rows: list[tuple]) -> None:
     """Write rows as one Parquet file with the schema of the table `name`."""
     fields = [field.split() for field in SCHEMAS[name].split(",")]
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
@@ -152,7 +154,12 @@ def make_rows(seed: int = 0) -> dict[str, list[tuple]]:
 def _star_ratings(rng: random.Random) -> list[tuple]:
     """Four users rate nearly everything, and nearly everyone rates the first movies."""
     rows = [
-        (user, movie, rng.choice([1, 2, 3, 4, 5] * 4 + [0, 6, None]), rng.choice([None, -1, 5, 5, 9]))
+        (
+            user,
+            movie,
+            rng.choice([1, 2, 3, 4, 5] * 4 + [0, 6, None]),
+            rng.choice([None, -1, 5, 5, 9]),
+        )
         for place, user in enumerate(USERS[:-1])
         for fame, movie in enumerate(MOVIES)
         if rng.random() < (0.85 if place < 4 else max(0.15, 0.95 - 0.1 * fame))

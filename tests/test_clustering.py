@@ -16,7 +16,8 @@ from tests import brute
 from tests.compare import assert_rows, sql_rows
 
 USABLE_EMBEDDINGS = """
-    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64"""
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64"""
 
 
 def as_points(spark, points: dict):
@@ -52,7 +53,9 @@ def test_a_later_merge_may_be_closer(spark):
 
 
 @pytest.mark.parametrize("capacity", [1_000, 20])
-def test_merges_are_the_same_in_a_task_and_in_passes(spark, odd_tables, plots, lower_limits, capacity):
+def test_merges_are_the_same_in_a_task_and_in_passes(
+    spark, odd_tables, plots, lower_limits, capacity
+):
     lower_limits(LINKAGE_CLUSTERS=capacity)
     assert_rows(
         clustering.plot_merge_history(spark, odd_tables),
@@ -69,7 +72,10 @@ def test_plot_clusters(spark, odd_tables, plots, lower_limits, capacity):
     lower_limits(LINKAGE_CLUSTERS=capacity)
     assert_rows(
         clustering.plot_clustering(spark, odd_tables),
-        [(s, plot, c) for plot, (points, _) in plots.items() for s, c in brute.cut(points, 3).items()],
+        [
+            (s, plot, c)
+            for plot, (points, _) in plots.items() for s, c in brute.cut(points, 3).items()
+        ],
     )
 
 

@@ -11,9 +11,10 @@ from tastemill.operators import collaborative
 from tastemill.operators.evaluation import Accuracy
 from tastemill.operators.neighborhoods import highest_id_raters, most_similar_raters
 from tastemill.plans.scratch import materialize
-from tastemill.queries.neighbors import bias_baseline_predictions
+from tastemill.queries import neighbors
 from tastemill.queries.sql_parts import HOLDOUT
-from tests.compare import assert_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, sql_rows
+from tests.odd_tables import write_tables
 
 RATINGS = "user_id long, movie_id long, rating double"
 PAIRS = "user_id long, movie_id long"
@@ -63,6 +64,17 @@ def test_a_blockbuster_as_target_and_as_only_link_causes_no_quadratic_work(spark
     assert_rows(found.groupBy("neighbor_id").count(), [(50_000, 50_000), (50_001, 50_000)])
 
 
+def test_a_prolific_neighbor_is_read_only_as_far_as_it_matters(spark, tmp_path, lower_limits):
+    lower_limits(CROWD_SIZE=30, KEY_ROWS=100)
+    rng = random.Random(0)
+    histories = {0: range(400), 1: range(0, 90, 2)}
+    histories |= {user: rng.sample(range(30), rng.randint(3, 7)) for user in range(2, 40)}
+    rows = [(u, m, rng.randint(1, 10) / 2, 0) for u, movies in histories.items() for m in movies]
+    folder = write_tables(tmp_path, {"half_star_ratings": rows})
+    found = neighbors.neighbor_recommendations(spark, folder)
+    assert assert_matches_sql(found, folder, neighbors.NEIGHBOR_RECOMMENDATIONS_SQL) > 100
+
+
 def test_repairs_and_fallbacks_use_the_augmented_means(spark):
     train = spark.createDataFrame([(1, 1, 2.0), (1, 2, 4.0)], RATINGS)
     raw = [(1, 3, 4.5), (1, 4, 5.0), (1, 5, 6.0), (1, 6, 0.0), (1, 7, -0.1)]
@@ -107,6 +119,6 @@ def test_bias_offsets_follow_ten_alternating_sweeps(spark, odd_tables, lower_lim
         offsets[side].update({key: statistics.fmean(values) for key, values in residuals.items()})
     pairs = sql_rows(odd_tables, "SELECT DISTINCT * FROM holdout_pairs")
     assert_rows(
-        bias_baseline_predictions(spark, odd_tables),
+        neighbors.bias_baseline_predictions(spark, odd_tables),
         [(user, movie, overall + offsets[0][user] + offsets[1][movie]) for user, movie in pairs],
     )

@@ -16,7 +16,9 @@ from tests.compare import assert_rows, sql_rows
 
 
 def split(spark, folder) -> Holdout:
-    return Holdout.split(*[load_table(spark, folder, t) for t in ("half_star_ratings", "holdout_pairs")])
+    return Holdout.split(
+        *[load_table(spark, folder, t) for t in ("half_star_ratings", "holdout_pairs")]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,9 @@ def test_cold_starts_fall_back_on_the_movie_mean_and_then_the_default(spark, odd
 
 
 def test_the_model_beats_movie_means_on_held_out_ratings(spark, medium_tables):
-    report = {row.source: row for row in factors.factor_error_report(spark, medium_tables).collect()}
+    report = {
+        row.source: row for row in factors.factor_error_report(spark, medium_tables).collect()
+    }
     assert all(sum(row[2:7]) == row.n_pairs for row in report.values())
     model = report.pop("model")
     assert model.rmse < 0.9 * model.baseline_rmse
@@ -71,7 +75,9 @@ def test_the_search_marks_the_setting_of_lowest_test_error(spark, small_tables):
 
 def test_movies_that_are_trained_as_several_copies_still_fit(spark, lower_limits):
     lower_limits(KEY_ROWS=150)
-    cells = spark.range(8_000).selectExpr("id div 20 + 5000000000 AS user_id", "id % 20 AS movie_id")
+    cells = spark.range(8_000).selectExpr(
+        "id div 20 + 5000000000 AS user_id", "id % 20 AS movie_id"
+    )
     rating = F.expr("(1 + user_id % 5 / 4) * (1 + movie_id % 4 / 3)")
     ratings = cells.withColumns({"rating": rating, "rated_at": F.lit(0)})
     holdout = Holdout.split(ratings, cells.where("(user_id + 3 * movie_id) % 7 = 0"))
@@ -82,7 +88,8 @@ def test_movies_that_are_trained_as_several_copies_still_fit(spark, lower_limits
 
 
 def test_folded_in_vectors_solve_the_ridge_problem(spark, odd_tables, vectors):
-    histories = f"WITH {LATEST_STARS} SELECT user_id, list((movie_id, rating)) FROM latest GROUP BY 1"
+    histories = f"""WITH {LATEST_STARS}
+        SELECT user_id, list((movie_id, rating)) FROM latest GROUP BY 1"""
     expected = []
     for user, history in sql_rows(odd_tables, histories):
         known = [(vectors["movie"][m], rating) for m, rating in history if m in vectors["movie"]]
@@ -95,13 +102,17 @@ def test_folded_in_vectors_solve_the_ridge_problem(spark, odd_tables, vectors):
 
 
 @pytest.mark.parametrize("block_vectors", [1_000, 4])
-def test_recommendations_are_the_exact_top_scores(spark, odd_tables, vectors, lower_limits, block_vectors):
+def test_recommendations_are_the_exact_top_scores(
+    spark, odd_tables, vectors, lower_limits, block_vectors
+):
     lower_limits(BLOCK_VECTORS=block_vectors)
     train = split(spark, odd_tables).train
     rated = {row[:2] for row in train.collect()}
     offered = [m for m in vectors["movie"] if sum(movie == m for _, movie in rated) >= 5]
     expected = []
     for user, vector in vectors["user"].items():
-        scores = sorted((-vector @ vectors["movie"][m], m) for m in offered if (user, m) not in rated)
+        scores = sorted(
+            (-vector @ vectors["movie"][m], m) for m in offered if (user, m) not in rated
+        )
         expected += [(user, rank, m, -score) for rank, (score, m) in enumerate(scores[:4], 1)]
     assert_rows(best_movies(FactorModel.train(train), train, k=4), expected)

@@ -17,10 +17,26 @@ def apply(spark, function, kind, values):
 @pytest.mark.parametrize(
     ("function", "kind", "cases"),
     [
-        (text.format_mean, "double", {4.0: "4.0", 3.75: "3.75", 11 / 3: "3.66666666667", 10.0: "10.0"}),
-        (text.format_measurement, "double", {0.25: "0.3", -0.25: "-0.3", 0.35: "0.4", 1e7: "10000000.0"}),
-        (text.without_carriage_return, "string", {"a\r": "a", "a\r\r": "a\r", "a\rb": "a\rb", "": ""}),
-        (text.genre_list, "string", {"a|b|a": ["a", "b"], "|A| a|": ["A", " a"], "": [], None: None}),
+        (
+            text.format_mean,
+            "double",
+            {4.0: "4.0", 3.75: "3.75", 11 / 3: "3.66666666667", 10.0: "10.0"},
+        ),
+        (
+            text.format_measurement,
+            "double",
+            {0.25: "0.3", -0.25: "-0.3", 0.35: "0.4", 1e7: "10000000.0"},
+        ),
+        (
+            text.without_carriage_return,
+            "string",
+            {"a\r": "a", "a\r\r": "a\r", "a\rb": "a\rb", "": ""},
+        ),
+        (
+            text.genre_list,
+            "string",
+            {"a|b|a": ["a", "b"], "|A| a|": ["A", " a"], "": [], None: None},
+        ),
         (
             stats.error_band,
             "double",

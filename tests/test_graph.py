@@ -41,7 +41,9 @@ def planted(n_groups: int, size: int, inside: float, across: float) -> list[tupl
 @pytest.mark.parametrize("component_edges", [1_000_000, 0])
 def test_components_of_a_long_path_and_a_large_star(spark, lower_limits, component_edges):
     lower_limits(COMPONENT_EDGES=component_edges)
-    edges = [(i, i + 1) for i in range(100, 400)] + [(1_000, i) for i in range(1_001, 1_300)] + EDGES
+    edges = (
+        [(i, i + 1) for i in range(100, 400)] + [(1_000, i) for i in range(1_001, 1_300)] + EDGES
+    )
     labels = brute.components({7, *itertools.chain(*edges)}, edges)
     sizes = Counter(labels.values())
     found = as_graph(spark, edges, labels).component_members()
@@ -80,7 +82,9 @@ def test_of_equally_good_cuts_the_one_that_removes_least_wins(spark, lower_limit
     graph = as_graph(spark, [row[1:3] for row in square])
     scored = spark.createDataFrame(square, "component long, src long, dst long, score double")
     labels = communities.best_cut(graph, scored)
-    assert_rows(communities.memberships(graph, labels), [(vertex, 1, 0.0) for vertex in range(1, 5)])
+    assert_rows(
+        communities.memberships(graph, labels), [(vertex, 1, 0.0) for vertex in range(1, 5)]
+    )
 
 
 @pytest.mark.parametrize("component_edges", [1_000_000, 100])
@@ -125,7 +129,9 @@ class TestOnOddTables:
 
     @pytest.mark.parametrize("query", [queries.edge_betweenness, queries.approx_edge_betweenness])
     def test_betweenness_of_small_components_is_exact(self, spark, odd_tables, edges, query):
-        assert_rows(query(spark, odd_tables), [(*e, s) for e, s in brute.betweenness(edges).items()])
+        assert_rows(
+            query(spark, odd_tables), [(*e, s) for e, s in brute.betweenness(edges).items()]
+        )
 
     def test_communities(self, spark, odd_tables, edges, labels):
         quality = float(brute.modularity(edges, labels))

@@ -54,7 +54,9 @@ def test_a_basket_equal_to_the_set_counts_and_the_report_sorts_numerically(spark
 @pytest.mark.parametrize("n_chunks", [1, 3])
 def test_two_pass_mining_agrees_for_any_number_of_chunks(spark, n_chunks):
     baskets = as_frame(spark, BASKETS)
-    counted = as_dict(itemsets.count_candidates(baskets, itemsets.chunk_candidates(baskets, 12, n_chunks)))
+    counted = as_dict(
+        itemsets.count_candidates(baskets, itemsets.chunk_candidates(baskets, 12, n_chunks))
+    )
     assert counted.items() <= brute.frequent_itemsets(BASKETS, 1).items()
     assert counted.items() >= brute.frequent_itemsets(BASKETS, 12).items()
 
@@ -73,14 +75,20 @@ def test_candidates_need_every_subset_and_may_have_no_support(spark):
 
 
 def test_a_preview_is_right_outside_a_quarter_around_the_threshold(spark):
-    rows = spark.range(60_000).select("id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("item"))
+    rows = spark.range(60_000).select(
+        "id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("item")
+    )
     rows = rows.where(F.pmod(F.hash("id", "item"), F.col("item") + 1) < 2)
     exact = as_dict(itemsets.frequent_itemsets(itemsets.make_baskets(rows, "id", "item"), 3_000))
     preview = as_dict(itemsets.preview_itemsets(rows, "id", "item", 4_000))
     assert {items for items, support in exact.items() if support >= 5_000} <= preview.keys()
-    assert all(support == pytest.approx(exact[items], rel=0.15) for items, support in preview.items())
+    assert all(
+        support == pytest.approx(exact[items], rel=0.15) for items, support in preview.items()
+    )
 
 
-@pytest.mark.parametrize(("n_baskets", "threshold"), [(0, 20), (2_000, 20), (2_001, 21), (2_100, 21)])
+@pytest.mark.parametrize(
+    ("n_baskets", "threshold"), [(0, 20), (2_000, 20), (2_001, 21), (2_100, 21)]
+)
 def test_relative_support_rounds_up(n_baskets, threshold):
     assert itemsets.RelativeSupport(percent=1, floor=20).count(n_baskets) == threshold

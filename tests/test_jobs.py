@@ -38,7 +38,9 @@ def dat_files(tmp_path):
     ratings = ["1::10::5::0", "2::10::2::0", "2::10::4::0", "3::10::4::0", "1::9::1::0"]
     ratings += ["4::9::1::0", "4::9::1::0", "1::11::3::0", "1::9::7::0"]
     movies = ["10::A, B::Drama|Comedy", "9::C::Drama", "oops"]
-    return [write_lines(tmp_path / str(n), lines) for n, lines in enumerate([users, ratings, movies])]
+    return [
+        write_lines(tmp_path / str(n), lines) for n, lines in enumerate([users, ratings, movies])
+    ]
 
 
 @pytest.fixture
@@ -78,7 +80,8 @@ def test_strict_means_stop_before_writing(run, dat_files, out):
 def test_frequent_sets(run, odd_tables, tmp_path, out, case):
     files = [render(odd_tables, t, tmp_path / t, "::") for t in ("viewers", "star_ratings")]
     run("frequent-sets", case, *files, 20, out)
-    sql = f"SELECT line FROM ({itemsets.ITEMSET_REPORT_SQL}) WHERE case_no = {case} ORDER BY set_size"
+    sql = f"""SELECT line FROM ({itemsets.ITEMSET_REPORT_SQL})
+        WHERE case_no = {case} ORDER BY set_size"""
     assert read_lines(out) == [line for (line,) in sql_rows(odd_tables, sql)]
 
 
@@ -98,8 +101,8 @@ def test_neighbor_predictions(run, odd_tables, csv_files, out):
     assert rows == sorted(rows)
     assert_rows(rows, [row[:3] for row in sql_rows(odd_tables, neighbors.NEIGHBOR_PREDICTIONS_SQL)])
 
-    overall = f"SELECT * FROM ({neighbors.NEIGHBOR_ERROR_REPORT_SQL}) WHERE source = 'all' ORDER BY 2"
-    report = sql_rows(odd_tables, overall)
+    overall = f"SELECT * FROM ({neighbors.NEIGHBOR_ERROR_REPORT_SQL}) WHERE source = 'all'"
+    report = sorted(sql_rows(odd_tables, overall))
     assert bands == [f"{band}:{n}" for _, band, n, _ in report]
     assert float(rmse.removeprefix("RMSE = ")) == pytest.approx(report[0][-1])
     bad = "SELECT * FROM half_star_ratings WHERE rating IS NULL OR rating NOT BETWEEN 0.5 AND 5"
@@ -107,7 +110,9 @@ def test_neighbor_predictions(run, odd_tables, csv_files, out):
 
 
 def test_factor_predictions(run, odd_tables, csv_files, out, tmp_path):
-    printed = run("predict-factors", *csv_files, out, "--single-file", "--model", tmp_path / "model")
+    printed = run(
+        "predict-factors", *csv_files, out, "--single-file", "--model", tmp_path / "model"
+    )
     ((header, *lines),) = parts(out)
     pairs = sql_rows(odd_tables, "SELECT DISTINCT * FROM holdout_pairs ORDER BY ALL")
     assert header == "UserId,MovieId,Pred_rating" and printed[-2].startswith("RMSE = ")
@@ -163,11 +168,15 @@ def test_queries_and_streams_write_their_results(spark, run, odd_tables, tmp_pat
     assert_matches_sql(spark.read.parquet(str(out)), odd_tables, means.MOVIE_GENDER_GAP_SQL)
     paths = [f"{odd_tables}/rating_feed.parquet", tmp_path / "store"]
     run("stream", "gender-means", *paths, "--tables", odd_tables, "--output", out)
-    assert_matches_sql(spark.read.parquet(str(out)), odd_tables, streams.STREAM_MOVIE_GENDER_MEANS_SQL)
+    assert_matches_sql(
+        spark.read.parquet(str(out)), odd_tables, streams.STREAM_MOVIE_GENDER_MEANS_SQL
+    )
 
 
 @pytest.mark.parametrize(
-    ("command", "n_outputs"), [("draw-pairs", 1), ("split", 2), ("merge-feed", 1), ("refresh-means", 1)]
+    ("command", "n_outputs"), [
+        ("draw-pairs", 1), ("split", 2), ("merge-feed", 1), ("refresh-means", 1)
+    ]
 )
 def test_table_commands_complete_their_outputs(run, odd_tables, tmp_path, command, n_outputs):
     outputs = [tmp_path / f"output{n}" for n in range(n_outputs)]

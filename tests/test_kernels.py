@@ -17,7 +17,9 @@ from tests.compare import assert_rows
 
 thoroughly = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 edge_lists = st.lists(
-    st.sampled_from(list(itertools.combinations(range(-2, 8), 2))), min_size=1, max_size=18, unique=True
+    st.sampled_from(
+        list(itertools.combinations(range(-2, 8), 2))
+    ), min_size=1, max_size=18, unique=True
 )
 
 
@@ -40,7 +42,9 @@ def test_projected_mining(weighted):
         [{"prefix": [-1], "tail": list(t), "weight": w, "min_support": 3} for t, w in weighted]
     )
     expected = brute.frequent_itemsets([tail for tail, w in weighted for _ in range(w)], 3)
-    assert_rows(rows(itemsets.mine_projection([], group)), [([-1, *s], n) for s, n in expected.items()])
+    assert_rows(
+        rows(itemsets.mine_projection([], group)), [([-1, *s], n) for s, n in expected.items()]
+    )
 
 
 @thoroughly
@@ -48,15 +52,22 @@ def test_projected_mining(weighted):
 def test_linkage_with_ties(sites):
     clusters = {-name: [[x / 10, y / 10]] * size for name, (x, y, size) in enumerate(sites)}
     group = pa.Table.from_pylist(
-        [{"id": name, "vector": points[0], "size": len(points)} for name, points in clusters.items()]
+        [
+            {"id": name, "vector": points[0], "size": len(points)}
+            for name, points in clusters.items()
+        ]
+    )
+    assert_rows(
+        rows(linkage.merge_table([], group).drop_columns("centroid")), brute.linkage(clusters)
     )
-    assert_rows(rows(linkage.merge_table([], group).drop_columns("centroid")), brute.linkage(clusters))
 
 
 @thoroughly
 @given(edge_lists)
 def test_components_and_betweenness(edges):
-    assert dict(rows(graphs.component_table(edge_table(edges)))) == brute.components(vertices(edges), edges)
+    assert dict(
+        rows(graphs.component_table(edge_table(edges)))
+    ) == brute.components(vertices(edges), edges)
     ids, src, dst = graphs.indexed(edge_table(edges))
     scores = graphs.Adjacency(len(ids), src, dst).betweenness(np.arange(len(ids)))
     np.testing.assert_allclose(scores, list(brute.betweenness(edges).values()))
@@ -95,6 +106,6 @@ def test_louvain_is_connected_and_about_as_good_as_the_best_cut(edges):
 
 
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; kernel, group = pickle.load(sys.stdin.buffer); kernel(1, 2, group)"
+    script = "import pickle, sys; run, group = pickle.load(sys.stdin.buffer); run(1, 2, group)"
     payload = cloudpickle.dumps((communities.rescoring_table, edge_table([(1, 2)], per_step=1)))
     subprocess.run([sys.executable, "-I", "-c", script], input=payload, cwd=tmp_path, check=True)

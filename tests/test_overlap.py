@@ -13,7 +13,9 @@ from tests.compare import assert_rows
 
 
 def as_frame(spark, sets):
-    rows = [(name, element, value) for name, held in sets.items() for element, value in held.items()]
+    rows = [
+        (name, element, value) for name, held in sets.items() for element, value in held.items()
+    ]
     return materialize(spark.createDataFrame(rows, "set_id long, element long, value long"))
 
 
@@ -47,14 +49,18 @@ def test_pairs_and_their_sums_are_exact(spark, lower_limits, min_shared, crowd_s
 def test_two_elements_that_every_set_holds_cause_no_quadratic_work(spark):
     """Joining on them would form 2 * 10**10 rows."""
     held = F.array(F.lit(-1), F.lit(-2), F.expr("id div 2"))
-    sets = spark.range(150_000).select(F.col("id").alias("set_id"), F.explode(held).alias("element"))
+    sets = spark.range(150_000).select(
+        F.col("id").alias("set_id"), F.explode(held).alias("element")
+    )
     assert overlapping_pairs(materialize(sets), 3).count() == 75_000
 
 
 def test_near_equal_sets_are_verified_and_hardly_any_is_missed(spark):
     rng = random.Random(0)
     sets = {
-        name: dict.fromkeys([-1, *rng.sample(range(name // 6 * 9, name // 6 * 9 + 9), rng.randint(1, 8))], 0)
+        name: dict.fromkeys(
+            [-1, *rng.sample(range(name // 6 * 9, name // 6 * 9 + 9), rng.randint(1, 8))], 0
+        )
         for name in range(300)
     }
     expected = {

@@ -70,7 +70,9 @@ def test_tiled_join_spreads_a_hot_key_and_forms_each_pair_once(skewed, lower_lim
 def test_row_index_and_running_total_cross_partitions(skewed):
     frame, rows = skewed
     order = ["key", "value"]
-    assert_rows(ordering.with_row_index(frame, order, "i"), [(*row, i) for i, row in enumerate(rows)])
+    assert_rows(
+        ordering.with_row_index(frame, order, "i"), [(*row, i) for i, row in enumerate(rows)]
+    )
     totals = itertools.accumulate(value for _, value in rows)
     assert_rows(
         ordering.with_running_total(frame, order, "value", "total"),
@@ -85,7 +87,10 @@ def test_positions_and_lists_do_not_depend_on_splitting(skewed, lower_limits, ke
     groups = {key: [v for _, v in group] for key, group in itertools.groupby(rows, lambda r: r[0])}
     assert_rows(
         ordering.with_group_position(frame, ["key"], ["value"], "place", "n"),
-        [(key, v, i, len(values)) for key, values in groups.items() for i, v in enumerate(values, 1)],
+        [
+            (key, v, i, len(values))
+            for key, values in groups.items() for i, v in enumerate(values, 1)
+        ],
     )
     high = F.when(F.col("value") > 800, F.col("value"))
     assert_rows(

@@ -41,7 +41,11 @@ def test_points_may_have_any_number_of_coordinates(spark):
     lines = spark.createDataFrame([("1,-2.5,a",), ("1,x,a",), ("1,a",)], "line string")
     assert_rows(
         points_format(["x", "y"]).judge(lines).drop("line"),
-        [("ok", 1.0, -2.5, "a"), ("bad_number", None, None, None), ("field_count", None, None, None)],
+        [
+            ("ok", 1.0, -2.5, "a"),
+            ("bad_number", None, None, None),
+            ("field_count", None, None, None),
+        ],
     )
 
 

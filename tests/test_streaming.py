@@ -81,7 +81,8 @@ def test_result_after_a_restart(spark, odd_tables, tmp_path, monkeypatch, lower_
 def test_ratings_without_a_usable_time_are_quarantined_once(spark, odd_tables, tmp_path):
     job = means.DailyMovieRatings(spark, str(tmp_path))
     job.catch_up(stream_table(spark, table_path(odd_tables, FEED), FEED))
-    sql = """SELECT DISTINCT event_id FROM rating_feed WHERE kind = 'rate' AND rating BETWEEN 1 AND 5
+    sql = """SELECT DISTINCT event_id FROM rating_feed
+        WHERE kind = 'rate' AND rating BETWEEN 1 AND 5
         AND (rated_at IS NULL OR rated_at NOT BETWEEN 0 AND 4102444799)"""
     assert_rows(job.quarantine.read().select("event_id"), sql_rows(odd_tables, sql))
 
@@ -96,12 +97,18 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, monkeypatch):
         job.catch_up(stream_lines(spark, str(landing)))
 
     tallies = job.catch_up(stream_lines(spark, str(landing))).collect()
-    assert_rows([(n.split("/")[-1], *t) for n, *t in tallies], [("a.dat", 2, 2, 6), ("b.dat", 1, 0, 1)])
+    assert_rows(
+        [(n.split("/")[-1], *t) for n, *t in tallies], [("a.dat", 2, 2, 6), ("b.dat", 1, 0, 1)]
+    )
     assert_rows(job.ratings.read(), [(1, 2, 3, 4), (1, 2, 3, 4), (5, 6, 1, None)])
-    assert_rows(job.quarantine.read().drop("file_name"), [("", "blank"), ("1::2::9::4", "bad_rating")])
+    assert_rows(
+        job.quarantine.read().drop("file_name"), [("", "blank"), ("1::2::9::4", "bad_rating")]
+    )
 
 
-def test_a_refreshed_model_fits_the_changed_ratings_better(spark, odd_tables, tmp_path, monkeypatch):
+def test_a_refreshed_model_fits_the_changed_ratings_better(
+    spark, odd_tables, tmp_path, monkeypatch
+):
     history = load_table(spark, odd_tables, "star_ratings")
 
     def make_job():
@@ -112,7 +119,9 @@ def test_a_refreshed_model_fits_the_changed_ratings_better(spark, odd_tables, tm
     standing = job.standing.ratings()
     assert_matches_sql(standing, odd_tables, upkeep.MERGE_FEED_INTO_RATINGS_SQL)
     before, after = (
-        model.score(standing).selectExpr("avg(pow(score - rating, 2))", "count_if(score IS NULL)").first()
+        model.score(standing).selectExpr(
+            "avg(pow(score - rating, 2))", "count_if(score IS NULL)"
+        ).first()
         for model in (stale, job.model())
     )
     assert after[0] < before[0] and after[1] == 0 < before[1]
