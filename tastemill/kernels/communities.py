@@ -47,12 +47,13 @@ def growth_table(group: pa.Table) -> pa.Table:
     )
 
 
-def rescoring_table(m: int, max_sources: int, group: pa.Table) -> pa.Table:
+def rescoring_table(m: int, group: pa.Table) -> pa.Table:
     """Remove `per_step` edges at a time, those of highest betweenness in what is left, and label
     the vertices by the split of highest modularity on the way (Newman and Girvan, 2004)."""
     group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = indexed(group)
-    sources, weights = draw_sources(len(ids), max_sources), np.ones(len(src), np.int64)
+    sources = draw_sources(len(ids), group["n_sources"][0].as_py())
+    weights = np.ones(len(src), np.int64)
     best = smallest_reachable(len(ids), src, dst)
     ceiling, best_quality = _quality(m, best, src, dst, weights)
     left = np.arange(len(src))

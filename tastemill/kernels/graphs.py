@@ -71,18 +71,21 @@ class Adjacency:
     def betweenness(self, sources: np.ndarray) -> np.ndarray:
         """The part of each edge's betweenness that is credited to `sources` (Brandes, 2001).
 
-        A path's credit is shared between its two ends by the edge's distance from each, which makes
-        a sample of sources far steadier (Geisberger, Sanders and Schultes, 2008).
+        Of a path with n + 1 edges, the edge i steps from the source is credited with i / n, and
+        gets the rest from the other end; a path of one edge gives half. Edges next to a source then
+        gain nothing from its being drawn, which makes a sample of sources far steadier (Geisberger,
+        Sanders and Schultes, 2008).
         """
         scores = np.zeros(self.n_edges)
         step = max(1, _CHUNK_ARCS // max(2 * self.n_edges, self.n_vertices))
         for start in range(0, len(sources), step):
             _, paths, levels = self.search(sources[start : start + step])
             beyond = np.zeros(len(paths))
-            for depth, (parents, children, edges) in reversed(list(enumerate(levels, 1))):
+            for depth, (parents, children, edges) in reversed(list(enumerate(levels[1:], 1))):
                 credit = paths[parents] / paths[children] * (1 / depth + beyond[children])
                 np.add.at(beyond, parents, credit)
-                np.add.at(scores, edges, credit * (depth - 0.5))
+                np.add.at(scores, edges, credit * depth)
+            np.add.at(scores, levels[0][2], 0.5)
         return scores
 
 

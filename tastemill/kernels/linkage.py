@@ -10,8 +10,11 @@ import pyarrow as pa
 
 from tastemill.kernels.arrow import column, keyed, matrix
 
+# Distances are compared at this precision.
 _DECIMALS = 9
 
+_PAGE_SIZE = 512
+
 
 class Merge(NamedTuple):
     """Cluster `b` joins cluster `a`, which has the smaller id and keeps it."""
@@ -23,6 +26,60 @@ class Merge(NamedTuple):
     centroid: np.ndarray
 
 
+class _Centroids:
+    """Centroids in pages of nearby ones, so that a search can skip a page by its bounding box.
+
+    The place of a centroid that is gone holds NaN, which fails every comparison.
+    """
+
+    def __init__(self, points: np.ndarray) -> None:
+        pages = [np.arange(len(points))]
+        while len(pages[0]) > _PAGE_SIZE:
+            widest = [points[page, np.ptp(points[page], axis=0).argmax()] for page in pages]
+            halves = [np.array_split(page[axis.argsort()], 2) for page, axis in zip(pages, widest)]
+            pages = list(itertools.chain(*halves))
+        self._places = {n: (p, s) for p, page in enumerate(pages) for s, n in enumerate(page)}
+        self._numbers = np.full((len(pages), len(pages[0])), -1)
+        self._values = np.full((len(pages), points.shape[1], len(pages[0])), np.nan)
+        for p, page in enumerate(pages):
+            self._numbers[p, : len(page)], self._values[p, :, : len(page)] = page, points[page].T
+        self._low, self._high = np.nanmin(self._values, axis=2), np.nanmax(self._values, axis=2)
+
+    def nearest(self, number: int) -> tuple[float, int] | None:
+        """The rounded distance and number of the nearest other centroid, the first of equals."""
+        page, slot = self._places[number]
+        point = self._values[page, :, slot]
+        numbers, squared, reach = self._scan(slice(page, page + 1), point, number)
+        if len(self._values) > 1:
+            outside = np.maximum(np.maximum(self._low - point, point - self._high), 0)
+            too_far = np.einsum("pi,pi->p", outside, outside) > reach
+            numbers, squared, reach = self._scan(~too_far, point, number)
+        close = squared <= reach
+        if not close.any():
+            return None
+        distances = np.sqrt(squared[close]).round(_DECIMALS)
+        distance = distances.min()
+        return float(distance), int(numbers[close][distances == distance].min())
+
+    def _scan(self, pages: slice | np.ndarray, point: np.ndarray, number: int) -> tuple:
+        """The pages' numbers and squared distances, and the most that could tie for the least."""
+        numbers, gaps = self._numbers[pages], self._values[pages] - point[:, None]
+        squared = np.einsum("pis,pis->ps", gaps, gaps)
+        squared[numbers == number] = np.nan
+        reach = np.sqrt(np.fmin.reduce(squared, axis=None)) * (1 + 1e-12) + 10.0**-_DECIMALS
+        return numbers, squared, reach * reach
+
+    def absorb(self, kept: int, gone: int, share: float) -> np.ndarray:
+        """Move one centroid `share` of the way to another, drop that one, and return the result."""
+        (page, slot), (other_page, other_slot) = self._places[kept], self._places[gone]
+        point = self._values[page, :, slot]
+        point += (self._values[other_page, :, other_slot] - point) * share
+        self._values[other_page, :, other_slot] = np.nan
+        np.minimum(self._low[page], point, out=self._low[page])
+        np.maximum(self._high[page], point, out=self._high[page])
+        return point.copy()
+
+
 def merges(group: pa.Table) -> Iterator[Merge]:
     """Merge the two nearest centroids until one is left; ties go to the smallest ids.
 
@@ -32,30 +89,21 @@ def merges(group: pa.Table) -> Iterator[Merge]:
     """
     group = group.sort_by("id")
     ids, sizes = column(group, "id").tolist(), column(group, "size").tolist()
-    centroids = np.ascontiguousarray(matrix(group, "vector").T)
-    queue = []
+    centroids, queue = _Centroids(matrix(group, "vector")), []
 
     def look(owner: int) -> None:
-        gaps = centroids - centroids[:, owner, None]
-        squared = np.einsum("ij,ij->j", gaps, gaps)
-        squared[owner] = np.nan
-        reach = np.sqrt(np.fmin.reduce(squared)) * (1 + 1e-12) + 10.0**-_DECIMALS
-        (close,) = (squared <= reach * reach).nonzero()
-        if len(close):
-            distances = np.sqrt(squared[close]).round(_DECIMALS)
-            pick = distances.argmin()
-            a, b = sorted((owner, int(close[pick])))
-            heapq.heappush(queue, (float(distances[pick]), a, b, sizes[a], sizes[b], owner))
-
-    for slot in range(len(ids)):
-        look(slot)
+        if found := centroids.nearest(owner):
+            a, b = sorted((owner, found[1]))
+            heapq.heappush(queue, (found[0], a, b, sizes[a], sizes[b], owner))
+
+    for number in range(len(ids)):
+        look(number)
     while queue:
         distance, a, b, size_a, size_b, owner = heapq.heappop(queue)
         if (sizes[a], sizes[b]) == (size_a, size_b):
             sizes[a], sizes[b] = size_a + size_b, 0
-            centroids[:, a] += (centroids[:, b] - centroids[:, a]) * (size_b / sizes[a])
-            centroids[:, b] = np.nan
-            yield Merge(distance, ids[a], ids[b], sizes[a], centroids[:, a].copy())
+            centroid = centroids.absorb(a, b, size_b / sizes[a])
+            yield Merge(distance, ids[a], ids[b], sizes[a], centroid)
             look(a)
         elif sizes[owner] == (size_a if owner == a else size_b):
             look(owner)

@@ -210,7 +210,7 @@ def _decisive_votes(neighbors: DataFrame, theirs: DataFrame, n_movies: int) -> D
     )
     leading = prolific.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
     wanted = (
-        leading.join(ranked, ["neighbor_id", "place"])
+        leading.join(ranked.hint("merge"), ["neighbor_id", "place"])
         .select(*PAIR)
         .union(in_full.select(*PAIR))
     )

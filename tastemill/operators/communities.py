@@ -17,7 +17,7 @@ from tastemill.kernels.communities import growth_table, rescoring_table
 from tastemill.kernels.graphs import component_table
 from tastemill.operators.graph import LABELS_SCHEMA, Components, Graph, with_end_labels
 from tastemill.operators.means import best_first, mean_ratings
-from tastemill.operators.paths import edge_betweenness
+from tastemill.operators.paths import edge_betweenness, source_count
 from tastemill.plans.groups import map_groups
 from tastemill.plans.limits import COMPONENT_EDGES
 from tastemill.plans.ordering import (
@@ -94,11 +94,11 @@ def attribute_modularity(graph: Graph, attributes: DataFrame) -> DataFrame:
     )
 
 
-def scored_edges(components: Components, max_sources: int | None = None) -> DataFrame:
+def scored_edges(components: Components, min_sources: int | None = None) -> DataFrame:
     """A stored table of the edges with their `component`, `betweenness`, and that rounded to 6
     decimals as the `score` by which they are removed."""
     score = F.round(comparable(F.col("betweenness")), 6)
-    return materialize(edge_betweenness(components, max_sources).withColumn("score", score))
+    return materialize(edge_betweenness(components, min_sources).withColumn("score", score))
 
 
 def best_cut(graph: Graph, scored: DataFrame) -> DataFrame:
@@ -125,30 +125,26 @@ def best_cut(graph: Graph, scored: DataFrame) -> DataFrame:
 
 
 def rescored_cut(
-    graph: Graph, share: float = 0.02, singly_up_to: int = 1_000, max_sources: int = 512
+    graph: Graph, share: float = 0.02, singly_up_to: int = 1_000, min_sources: int = 512
 ) -> DataFrame:
     """The method of Girvan and Newman: score the edges, remove the top ones, score again, and keep
     each component's split of highest modularity.
 
     A component of up to `singly_up_to` edges loses one edge per step, as published. A larger one
     loses `share` of its edges, which is coarser but bounds the number of steps. A component stops
-    once its inner edges alone could no longer make up for its best split. Beyond `max_sources`
+    once its inner edges alone could no longer make up for its best split. Beyond `min_sources`
     vertices, its scores are the estimates of `edge_betweenness`.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
     small, large = graph.components.by_size(COMPONENT_EDGES.of(graph.edges) // _RESCORING_COST)
-    n_edges = F.col("n_edges")
-    per_step = (
-        F.when(n_edges > singly_up_to, F.ceil(n_edges * share))
-        .otherwise(1)
-        .alias("per_step")
-    )
-    kernel = functools.partial(rescoring_table, graph.n_edges, max_sources)
-    labels = map_groups(small.select("*", per_step), ["component"], kernel, LABELS_SCHEMA)
+    per_step = F.when(F.col("n_edges") > singly_up_to, F.ceil(F.col("n_edges") * share))
+    pace = {"per_step": per_step.otherwise(1), "n_sources": source_count(min_sources)}
+    kernel = functools.partial(rescoring_table, graph.n_edges)
+    labels = map_groups(small.withColumns(pace), ["component"], kernel, LABELS_SCHEMA)
     if large is not None:
-        large = large.select("*", per_step)
-        labels = labels.unionByName(_rescore_by_joins(large, graph.n_edges, max_sources))
+        by_joins = _rescore_by_joins(large.withColumns(pace), graph.n_edges, min_sources)
+        labels = labels.unionByName(by_joins)
     return graph.completed(labels)
 
 
@@ -247,7 +243,7 @@ def _best_cut_by_search(graph: Graph, scored: DataFrame) -> DataFrame:
     return split(best[1]).labels
 
 
-def _rescore_by_joins(edges: DataFrame, m: int, max_sources: int) -> DataFrame:
+def _rescore_by_joins(edges: DataFrame, m: int, min_sources: int) -> DataFrame:
     """`rescored_cut` for large components: every step is a distributed job over all of them."""
     edges = edges.withColumnRenamed("component", "origin")
     quality = (F.col("reward") - F.col("penalty")).alias("quality")
@@ -271,7 +267,7 @@ def _rescore_by_joins(edges: DataFrame, m: int, max_sources: int) -> DataFrame:
         if best.where("hopeful").isEmpty():
             break
         active = left.join(materialize(best.where("hopeful")), "origin", "left_semi")
-        scored = materialize(active.join(scored_edges(pieces, max_sources), ["src", "dst"]))
+        scored = materialize(active.join(scored_edges(pieces, min_sources), ["src", "dst"]))
         ranked = with_group_position(
             scored, ["origin"], [F.desc("score"), "src", "dst"], "place", "_n"
         )

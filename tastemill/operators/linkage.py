@@ -22,7 +22,7 @@ from tastemill.operators.graph import Components
 from tastemill.operators.spatial import Sites, grid_cell, nearest_neighbors, nearest_within
 from tastemill.plans.groups import map_groups, schema_of
 from tastemill.plans.limits import LINKAGE_CLUSTERS, SUMMARY_CELLS
-from tastemill.plans.ordering import with_group_position, with_running_total
+from tastemill.plans.ordering import top_k, with_group_position, with_running_total
 from tastemill.plans.scratch import materialize, materialize_measured
 from tastemill.plans.skew import oversized_groups
 
@@ -74,23 +74,21 @@ def cluster_groups(
         raise ValueError(f"{LINKAGE_CLUSTERS.key} must be at least twice the number of clusters")
 
     crowded = clusters.join(large, list(by), "left_semi")
-    reduced = _Reduction.of(crowded.select(*by, "id", "vector", "size"), dimensions, by)
+    reduced = _Reduction.of(crowded, dimensions, by, at_least=max(counts))
     early = Components.of(reduced.merges.select("cluster_a", "cluster_b").toDF("src", "dst"))
     late = _cut_in_tasks(reduced.clusters, by, counts).select("id", "k", "cluster_id")
+    others = _cut_in_tasks(clusters.join(large, list(by), "left_anti"), by, counts)
     return (
         crowded.join(early.members.select("id", "component"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
         .join(materialize(late.withColumnRenamed("id", "component")), "component")
         .select(*columns)
-        .union(
-            _cut_in_tasks(clusters.join(large, list(by), "left_anti"), by, counts).select(*columns)
-        )
+        .union(others.select(*columns))
     )
 
 
 def cluster_table(points: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Add the `cluster_id` of each point when a whole table of any size is merged into `k`
-    clusters.
+    """Add the `cluster_id` of each point when a whole table is merged into `k` clusters.
 
     The early merges only join close neighbors, so a grid does them at once: Spark sums the points
     into a bounded number of cells, and the linkage runs on those weighted centroids. With no more
@@ -101,6 +99,8 @@ def cluster_table(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     if k < 1:
         raise ValueError("the number of clusters must be at least 1")
     sites = Sites.of(points, dimensions)
+    if sites.count < k:
+        return cluster_groups(points, dimensions, [], [k]).drop("k")
     cell = _summary_cell(sites, dimensions, k).alias("_cell")
     size = F.col("size")
     centroid = F.array(*[F.sum(F.col("vector")[i] * size) / F.sum(size) for i in range(dimensions)])
@@ -169,9 +169,15 @@ class _Reduction:
     clusters: DataFrame
 
     @classmethod
-    def of(cls, clusters: DataFrame, dimensions: int, by: Sequence[str]) -> "_Reduction":
+    def of(
+        cls, clusters: DataFrame, dimensions: int, by: Sequence[str], at_least: int = 1
+    ) -> "_Reduction":
+        """Reduce every group, leaving it `at_least` so many clusters."""
+        clusters = clusters.select(*by, "id", "vector", "size")
         capacity = LINKAGE_CLUSTERS.of(clusters)
-        passes, fitting = [_merges_of_copies(clusters, by)], []
+        of_copies = _merges_of_copies(clusters, by)
+        spared = top_k(of_copies, by, [F.desc("_order")], at_least - 1, "_rank")
+        passes, fitting = [materialize(of_copies.join(spared, "cluster_b", "left_anti"))], []
         while True:
             clusters = materialize(_after(clusters, passes[-1]))
             large = oversized_groups(clusters, by, capacity)

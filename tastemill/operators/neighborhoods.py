@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.stats import correlation_terms, pearson
 from tastemill.operators.overlap import (
     SET_PAIR,
+    add_totals,
     as_sets,
     co_occurrences,
     pair_totals,
@@ -46,10 +47,12 @@ def most_similar_raters(
     scored = audience.weighed(audience.listed_raters())
     if positive_only:
         scored = scored.where(F.col("weight") > 0)
-    elif audience.popular is not None:
-        scored = materialize(scored)
-        scored = scored.unionByName(audience.weightless_candidates(scored, k))
-    return top_k(scored, PAIR, order, k, "neighbor_rank")
+    best = top_k(scored, PAIR, order, k, "neighbor_rank")
+    if positive_only or audience.popular is None:
+        return best
+    best = materialize(best.drop("neighbor_rank"))
+    completed = best.unionByName(audience.weightless_candidates(best, k))
+    return top_k(completed, PAIR, order, k, "neighbor_rank")
 
 
 def highest_id_raters(train: DataFrame, targets: DataFrame, k: int) -> DataFrame:
@@ -60,7 +63,8 @@ def highest_id_raters(train: DataFrame, targets: DataFrame, k: int) -> DataFrame
     audience = _Audience(train, targets.select(*PAIR))
     candidates = audience.weighed(audience.niche_target_raters()).select(*_CANDIDATE)
     if audience.popular is not None:
-        leading = audience.first_on_routes([F.desc("neighbor_id")], k).select(*_CANDIDATE)
+        asked = targets.select(*PAIR, F.lit(k).alias("depth"))
+        leading = audience.first_on_routes(asked, [F.desc("neighbor_id")], k)
         candidates = candidates.union(audience.raters_via_niche()).union(leading).distinct()
     above = candidates.where(F.col("neighbor_id") > F.col("user_id"))
     chosen = _keyed(materialize(top_k(above, PAIR, [F.desc("neighbor_id")], k, "neighbor_rank")))
@@ -157,64 +161,62 @@ class _Audience:
             .select(*_CANDIDATE)
         )
 
-    def _raters_via_two_popular(self) -> DataFrame:
-        """Whoever shares two popular movies shares one that is neither user's most popular."""
+    @functools.cached_property
+    def _popular_target_raters(self) -> DataFrame:
+        """The raters of popular targets who share a niche movie or two popular ones with the user.
+
+        Whoever shares two popular movies shares one that is neither user's most popular.
+        """
         askers, raters = (
             side.where(~F.col("is_top")).drop("is_top")
             for side in (self._asked_routes, self._route_raters)
         )
-        return tiled_join(askers, raters, _ROUTE).select(*_CANDIDATE)
+        via_two = tiled_join(askers, raters, _ROUTE).select(*_CANDIDATE)
+        return materialize(self.raters_via_niche().union(via_two).distinct())
 
     def listed_raters(self) -> DataFrame:
         """Raters of the targets, among them every candidate whose weight is not 0."""
         if self.popular is None:
             return self.niche_target_raters()
-        of_popular = self.raters_via_niche().union(self._raters_via_two_popular()).distinct()
-        return self.niche_target_raters().union(of_popular)
+        return self.niche_target_raters().union(self._popular_target_raters)
 
     def weighed(self, raters: DataFrame) -> DataFrame:
         """Those of `raters` who share a movie with the user, with `n_common` and `weight`."""
-        totals = self.niche_totals
+        raters, totals = _keyed(raters), self.niche_totals
         if self.popular is not None:
-            raters = materialize(raters)
             histories = _histories(self.popular)
-            pairs = with_sizes(_keyed(raters).select(*SET_PAIR), materialize(set_sizes(histories)))
-            on_popular = pair_totals(
-                shared_elements(pairs.distinct(), histories), correlation_terms
-            )
-            sums = [F.sum(name).alias(name) for name in totals.columns if name not in SET_PAIR]
-            totals = spread(totals.unionByName(on_popular), *SET_PAIR).groupBy(*SET_PAIR).agg(*sums)
+            pairs = with_sizes(raters.select(*SET_PAIR), materialize(set_sizes(histories)))
+            on_popular = shared_elements(pairs.distinct(), histories)
+            totals = add_totals(totals, pair_totals(on_popular, correlation_terms))
         weight = pearson().alias("weight")
-        return _keyed(raters).join(totals, SET_PAIR).select(*_CANDIDATE, "n_common", weight)
+        return raters.join(totals, SET_PAIR).select(*_CANDIDATE, "n_common", weight)
 
-    def first_on_routes(self, order: Order, depth: int) -> DataFrame:
-        """Each popular target with the first `depth` raters of each of its routes, and their
-        `place`."""
-        first = top_k(self._route_raters.drop("is_top"), _ROUTE, order, depth, "place")
-        return self._asked_routes.join(materialize(first), _ROUTE)
+    def first_on_routes(self, targets: DataFrame, order: Order, deepest: int) -> DataFrame:
+        """For each popular one of `targets`, the first `depth` raters of each of its routes."""
+        first = top_k(self._route_raters.drop("is_top"), _ROUTE, order, deepest, "place")
+        return (
+            self._asked_routes.join(targets, PAIR)
+            .join(materialize(first), _ROUTE)
+            .where(F.col("place") <= F.col("depth"))
+            .select(*_CANDIDATE)
+        )
 
-    def weightless_candidates(self, scored: DataFrame, k: int) -> DataFrame:
-        """The unlisted candidates that could be among a popular target's best `k`.
+    def weightless_candidates(self, best: DataFrame, k: int) -> DataFrame:
+        """The unlisted candidates that could displace one of a popular target's `best` listed.
 
-        If a target has j negative candidates, the first k + j raters of a route include k whose
-        weight is at least 0, and those beat every later rater of weight 0.
+        They all weigh 0, so only the `k` smallest ids matter, and only for a target with fewer than
+        `k` positive weights. If j raters are listed, those ids are among a route's first k + j.
         """
-        weight = F.col("weight")
-        tallies = scored.groupBy(*PAIR).agg(
-            F.count_if(weight > 0).alias("n_positive"), F.count_if(weight < 0).alias("n_negative")
-        )
+        served = best.where(F.col("weight") > 0).groupBy(*PAIR).count().where(F.col("count") == k)
+        listed = self._popular_target_raters
         short, measured = materialize_measured(
-            self._popular_targets.join(tallies, PAIR, "left").fillna(0).where(
-                F.col("n_positive") < k
-            ),
-            n_negative=F.max("n_negative"),
+            self._popular_targets.join(served, PAIR, "left_anti")
+            .join(listed.groupBy(*PAIR).count(), PAIR, "left")
+            .select(*PAIR, (F.coalesce("count", F.lit(0)) + k).alias("depth")),
+            deepest=F.max("depth"),
         )
         return (
-            self.first_on_routes(["neighbor_id"], k + (measured["n_negative"] or 0))
-            .join(short, PAIR)
-            .where(F.col("place") <= F.col("n_negative") + k)
-            .join(scored, [*PAIR, "neighbor_id"], "left_anti")
-            .select(
-                *_CANDIDATE, F.lit(1).cast("long").alias("n_common"), F.lit(0.0).alias("weight")
-            )
+            self.first_on_routes(short, ["neighbor_id"], measured["deepest"] or k)
+            .join(listed, [*PAIR, "neighbor_id"], "left_anti")
+            .withColumns({"n_common": F.lit(1).cast("long"), "weight": F.lit(0.0)})
         )

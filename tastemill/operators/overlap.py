@@ -74,9 +74,7 @@ def overlapping_pairs(
 
     settled, open_ = (hopeful.where(test).drop("slack") for test in ("slack = 0", "slack > 0"))
     missed = pair_totals(_withheld_matches(open_, withheld, crowded.drop("n_rows")), terms)
-    sums = [F.sum(name).alias(name) for name in missed.columns if name not in SET_PAIR]
-    completed = open_.unionByName(missed).groupBy(*SET_PAIR).agg(*sums)
-    return settled.unionByName(completed.where(enough))
+    return settled.unionByName(add_totals(open_, missed).where(enough))
 
 
 def co_occurrences(
@@ -112,6 +110,12 @@ def pair_totals(matches: DataFrame, terms: Terms | None = None, *extra: Column)
     return matches.groupBy(*SET_PAIR).agg(F.count("*").alias("n_common"), *sums, *extra)
 
 
+def add_totals(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Add up two results of `pair_totals` that cover different elements."""
+    sums = [F.sum(name).alias(name) for name in some.columns if name not in SET_PAIR]
+    return some.unionByName(others).groupBy(*SET_PAIR).agg(*sums)
+
+
 def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add `size_a` and `size_b` to pairs from a stored table of `set_sizes`."""
     for side in SET_PAIR:

@@ -15,7 +15,7 @@ from tastemill.functions.stats import COMPARISON_DECIMALS, comparable
 from tastemill.functions.vectors import euclidean_distance
 from tastemill.operators.overlap import SET_PAIR, as_sets, co_occurrences
 from tastemill.plans.scratch import materialize, materialize_measured
-from tastemill.plans.skew import spread
+from tastemill.plans.skew import fan_out_join
 
 # Cells are cut along this many coordinates at most; a search visits two cells along each.
 _GRID_AXES = 4
@@ -111,22 +111,22 @@ def nearest_within(
     rounded `distance` and the `nearest_id`. Set `few_probes` only after counting them."""
     reach = radius + _TIE_MARGIN
     side, axes = 2 * reach, min(dimensions, _GRID_AXES)
-    asked = spread(probes.select(*by, "id", F.col("vector").alias("probe")), "id")
+    asked = probes.select(*by, "id", F.col("vector").alias("probe"))
     for i in range(axes):
         low, high = (F.floor((F.col("probe")[i] + shift) / side) for shift in (-reach, reach))
         asked = asked.withColumn(f"cell_{i}", F.explode(F.sequence(low, high)))
-    cell = F.xxhash64(*[f"cell_{i}" for i in range(axes)])
-    asked = asked.select(*by, cell.alias("cell"), "id", "probe")
-    placed = targets.select(
-        *by, F.xxhash64(
-            *grid_cell(side, axes)
-        ).alias("cell"), F.col("id").alias("nearest_id"), "vector"
-    )
+    visited = F.xxhash64(*[f"cell_{i}" for i in range(axes)])
+    asked = asked.select(*by, visited.alias("cell"), "id", "probe")
+    home = F.xxhash64(*grid_cell(side, axes))
+    placed = targets.select(*by, home.alias("cell"), F.col("id").alias("nearest_id"), "vector")
+    if few_probes:
+        met = placed.join(F.broadcast(asked), [*by, "cell"])
+    else:
+        met = fan_out_join(asked, placed, [*by, "cell"])
 
     distance = euclidean_distance(F.col("probe"), F.col("vector"), dimensions)
     return (
-        placed.join(F.broadcast(asked) if few_probes else asked, [*by, "cell"])
-        .where((distance <= reach) & (F.col("id") != F.col("nearest_id")))
+        met.where((distance <= reach) & (F.col("id") != F.col("nearest_id")))
         .groupBy("id")
         .agg(F.min(F.struct(comparable(distance).alias("distance"), "nearest_id")).alias("nearest"))
         .where(F.col("nearest.distance") <= radius)

@@ -15,8 +15,12 @@ Order = Sequence[str | Column]
 def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """Keep each group's first `k` rows, numbered from 1 in the column `rank`.
 
-    Spark trims every group to `k` rows before the shuffle, so a hot group costs nothing extra.
+    Spark trims every group to `k` rows before the shuffle, so a hot group costs nothing extra. It
+    does so only up to a set `k`; beyond that, large groups are ranked by a range sort instead.
     """
+    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = with_group_position(materialize(frame), keys, order, rank, "_size").drop("_size")
+        return ranked.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn(rank, position).where(F.col(rank) <= k)
 

@@ -21,7 +21,7 @@ from tastemill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folder = ContextVar("scratch_folder", default=f"tastemill-{uuid.uuid4().hex}")
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,8 +46,9 @@ def _temporary_folder() -> str:
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """Return an unused path in this process's own part of the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{_own_folder.get()}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path in this application's own part of the shared folder."""
+    own = f"{shared_folder(spark).rstrip('/')}/tastemill-{spark.sparkContext.applicationId}"
+    return f"{_scope.get() or own}/{label}-{uuid.uuid4().hex}"
 
 
 @contextlib.contextmanager
@@ -56,13 +57,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Results that are still lazy cannot be read after the block; write them inside it.
     """
-    name = f"tastemill-{uuid.uuid4().hex}"
-    folder = f"{shared_folder(spark).rstrip('/')}/{name}"
-    token = _own_folder.set(name)
+    folder = f"{shared_folder(spark).rstrip('/')}/tastemill-{uuid.uuid4().hex}"
+    token = _scope.set(folder)
     try:
         yield
     finally:
-        _own_folder.reset(token)
+        _scope.reset(token)
         filesystem.remove(spark, folder)
 
 

@@ -7,19 +7,15 @@ from tastemill.functions.stats import ERROR_BANDS, error_band_number, rmse
 from tastemill.operators.evaluation import prediction_errors
 from tastemill.operators.factor_search import best_movies, compare_settings
 from tastemill.operators.factors import FactorModel, FactorSettings
-from tastemill.operators.ratings import WHOLE_STARS, Holdout, latest_ratings
+from tastemill.operators.ratings import WHOLE_STARS, latest_ratings
 from tastemill.plans.scratch import scratch_path
+from tastemill.queries.inputs import load_holdout
 from tastemill.sources.tables import load_table
 
 
-def _holdout(spark: SparkSession, folder: str) -> Holdout:
-    tables = (load_table(spark, folder, name) for name in ("half_star_ratings", "holdout_pairs"))
-    return Holdout.split(*tables)
-
-
 def _stored_model(spark: SparkSession, folder: str) -> FactorModel:
     path = scratch_path(spark, "model")
-    FactorModel.train(_holdout(spark, folder).train).save(path)
+    FactorModel.train(load_holdout(spark, folder).train).save(path)
     return FactorModel.load(spark, path)
 
 
@@ -31,13 +27,13 @@ def factor_model_training(spark: SparkSession, folder: str) -> DataFrame:
 
 def factor_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every held-out pair scored by the model, or by the movie's mean if it is a cold start."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     return FactorModel.train(holdout.train).predict(holdout.pairs, holdout.train).drop("baseline")
 
 
 def factor_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Error bands and RMSE for each source of prediction, beside the RMSE of movie means."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     predictions = FactorModel.train(holdout.train).predict(holdout.test, holdout.train)
     band = error_band_number(F.col("error"))
     return (
@@ -54,13 +50,13 @@ def factor_error_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def factor_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For every user, the ten unrated movies that the model scores highest."""
-    train = _holdout(spark, folder).train
+    train = load_holdout(spark, folder).train
     return best_movies(FactorModel.train(train), train)
 
 
 def factor_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of three ranks at two strengths of regularization. The best model is stored."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     grid = [FactorSettings(rank, regularization=r) for rank in (2, 5, 10) for r in (0.01, 0.1)]
     trials = compare_settings(holdout.train, holdout.test, grid)
     trials[0].model.save(scratch_path(spark, "model"))

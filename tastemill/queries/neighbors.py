@@ -6,17 +6,13 @@ from pyspark.sql import functions as F
 from tastemill.jobs.prediction import write_accuracy
 from tastemill.operators import baselines, collaborative
 from tastemill.operators.evaluation import Accuracy, band_report, band_totals, prediction_errors
-from tastemill.operators.ratings import HALF_STARS, PAIR, Holdout, latest_ratings
+from tastemill.operators.ratings import HALF_STARS, PAIR, latest_ratings
 from tastemill.plans.scratch import materialize, scratch_path
+from tastemill.queries.inputs import load_holdout
 from tastemill.queries.sql_parts import ERROR_BAND, HOLDOUT, LATEST_HALF_STARS, PEARSON
 from tastemill.sources.tables import load_table
 
 
-def _holdout(spark: SparkSession, folder: str) -> Holdout:
-    tables = (load_table(spark, folder, name) for name in ("half_star_ratings", "holdout_pairs"))
-    return Holdout.split(*tables)
-
-
 def _candidates_sql(values: str) -> str:
     """Define `candidates`, whose weights are taken over ALL or the DISTINCT pairs of rating
     values."""
@@ -73,7 +69,7 @@ GROUP BY ALL"""
 
 def neighbor_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every held-out pair predicted from its five most similar users, repaired and filled in."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     return collaborative.user_based_predictions(holdout.train, holdout.pairs)
 
 
@@ -82,7 +78,7 @@ NEIGHBOR_PREDICTIONS_SQL = f"WITH {_RAW}, {_PREDICTIONS} SELECT * FROM predictio
 
 def legacy_neighbor_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The same predictions by the legacy rules, to compare with results that were made by them."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     return collaborative.user_based_predictions(holdout.train, holdout.pairs, legacy=True)
 
 
@@ -108,7 +104,7 @@ SELECT * FROM predictions"""
 
 def top_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The five neighbors behind each prediction, with their weights and votes."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     return collaborative.top_neighbors(holdout.train, holdout.pairs).select(
         *PAIR, "neighbor_rank", "neighbor_id", "n_common", "weight", "deviation"
     )
@@ -122,7 +118,7 @@ FROM ranked WHERE neighbor_rank <= 5"""
 
 def neighbor_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Error bands and RMSE of the neighbor predictions, for each source and for 'all' of them."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     predictions = collaborative.user_based_predictions(holdout.train, holdout.pairs)
     errors = materialize(prediction_errors(predictions, holdout.test).select("source", "error"))
     write_accuracy(spark, Accuracy.of(errors), scratch_path(spark, "accuracy"))
@@ -140,7 +136,7 @@ errors AS (
 
 def neighborhood_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of neighborhoods of 1, 2, 5, 10 and 20 users on the test ratings."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     return collaborative.size_sweep(holdout.train, holdout.test, (1, 2, 5, 10, 20))
 
 
@@ -186,7 +182,7 @@ FROM scores ANTI JOIN latest USING (user_id, movie_id) QUALIFY movie_rank <= 10"
 
 def movie_based_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every held-out pair predicted from the user's own ratings of the five most similar movies."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     return collaborative.movie_based_predictions(holdout.train, holdout.pairs)
 
 
@@ -212,7 +208,7 @@ GROUP BY user_id, movie_id, movie_mean"""
 
 def baseline_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Error bands and RMSE of predicting the movie's mean, and of predicting the user's."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     predictions = baselines.mean_predictions(holdout.train, holdout.test)
     errors = predictions.withColumn("error", F.col("prediction") - F.col("rating"))
     return band_report(band_totals(errors, "predictor"), "predictor")
@@ -229,5 +225,5 @@ errors AS (
 
 def bias_baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every held-out pair predicted as the overall mean plus a user and a movie offset."""
-    holdout = _holdout(spark, folder)
+    holdout = load_holdout(spark, folder)
     return baselines.bias_predictions(holdout.train, holdout.pairs)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import similarity
 from tastemill.operators.overlap import as_sets
-from tastemill.operators.ratings import WHOLE_STARS, Holdout, latest_ratings, rated_pairs
+from tastemill.operators.ratings import WHOLE_STARS, latest_ratings, rated_pairs
 from tastemill.plans.scratch import materialize
+from tastemill.queries.inputs import load_holdout
 from tastemill.queries.sql_parts import HOLDOUT, LATEST_STARS, PEARSON
 from tastemill.sources.tables import load_table
 
@@ -18,8 +19,7 @@ def _movie_sets(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def user_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """The Pearson correlation of every two users who share two or more training movies."""
-    tables = (load_table(spark, folder, name) for name in ("half_star_ratings", "holdout_pairs"))
-    weights = similarity.correlations(Holdout.split(*tables).train, "user_id", "movie_id")
+    weights = similarity.correlations(load_holdout(spark, folder).train, "user_id", "movie_id")
     return weights.withColumnsRenamed(_AS_USERS)
 
 

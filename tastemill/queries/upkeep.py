@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs.exports import export_holdout_pairs, export_ratings, export_split
 from tastemill.jobs.upkeep import MovieMeanStore, RatingStore
-from tastemill.operators.ratings import Holdout
 from tastemill.plans.scratch import scratch_path
+from tastemill.queries.inputs import load_holdout
 from tastemill.queries.sql_parts import (
     HOLDOUT,
     LATEST_STARS,
@@ -30,9 +30,8 @@ FROM latest"""
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """The half-star ratings as training and test set, with the test's cold starts marked."""
-    tables = (load_table(spark, folder, name) for name in ("half_star_ratings", "holdout_pairs"))
     outputs = (scratch_path(spark, name) for name in ("train", "test"))
-    return export_split(Holdout.split(*tables), *outputs)
+    return export_split(load_holdout(spark, folder), *outputs)
 
 
 HOLDOUT_SPLIT_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.graph import MIN_SHARED_MOVIES, co_rating_edges
 from tastemill.operators.overlap import (
     SET_PAIR,
+    add_totals,
     as_sets,
     co_occurrences,
     overlapping_pairs,
@@ -78,8 +79,7 @@ class FrequentPairs(StreamJob):
                 overlapping_pairs(holders, self._min_support)
             ).select(*SET_PAIR)
             sized = with_sizes(candidates, materialize(set_sizes(holders))).distinct()
-            counts = counts.union(pair_totals(shared_elements(sized, holders)))
-            counts = counts.groupBy(*SET_PAIR).agg(F.sum("n_common").alias("n_common"))
+            counts = add_totals(counts, pair_totals(shared_elements(sized, holders)))
         frequent = counts.where(F.col("n_common") >= self._min_support)
         return frequent.toDF("movie_a", "movie_b", "support")
 

@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            # A join that turns into a Cartesian product fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.log.level": "ERROR",
         }
     )

@@ -140,6 +140,14 @@ def test_a_whole_table_is_cut_like_its_single_points(spark, lower_limits, summar
     assert_rows(found, brute.cut(points, 4).items())
 
 
+@pytest.mark.parametrize("capacity", [1_000, 8])
+def test_copies_are_kept_apart_if_that_takes_it_to_have_k_clusters(spark, lower_limits, capacity):
+    lower_limits(LINKAGE_CLUSTERS=capacity)
+    points = {name: [name % 2] for name in range(20)}
+    found = linkage.cluster_table(as_points(spark, points), 1, 4).select("id", "cluster_id")
+    assert_rows(found, brute.cut(points, 4).items())
+
+
 def test_nearest_neighbors_at_very_different_densities(spark):
     rng = np.random.default_rng(2)
     scales = np.repeat([1e-4, 1.0, 1e5], [300, 300, 3])[:, None]

@@ -10,17 +10,11 @@ from tastemill.operators.factor_search import best_movies
 from tastemill.operators.factors import FactorModel, FactorSettings
 from tastemill.operators.ratings import Holdout
 from tastemill.queries import factors
+from tastemill.queries.inputs import load_holdout
 from tastemill.queries.sql_parts import HOLDOUT, LATEST_STARS
-from tastemill.sources.tables import load_table
 from tests.compare import assert_rows, sql_rows
 
 
-def split(spark, folder) -> Holdout:
-    return Holdout.split(
-        *[load_table(spark, folder, t) for t in ("half_star_ratings", "holdout_pairs")]
-    )
-
-
 @pytest.fixture(scope="module")
 def vectors(spark, odd_tables):
     """The trained vectors of the odd tables, by entity and id."""
@@ -31,7 +25,7 @@ def vectors(spark, odd_tables):
 
 
 def test_a_rerun_on_other_partitions_and_a_reload_give_the_same_model(spark, odd_tables, tmp_path):
-    train, settings = split(spark, odd_tables).train, FactorSettings(rank=3, seed=4)
+    train, settings = load_holdout(spark, odd_tables).train, FactorSettings(rank=3, seed=4)
     model = FactorModel.train(train, settings)
     FactorModel.train(train.repartition(5), settings).save(str(tmp_path))
     loaded = FactorModel.load(spark, str(tmp_path))
@@ -106,7 +100,7 @@ def test_recommendations_are_the_exact_top_scores(
     spark, odd_tables, vectors, lower_limits, block_vectors
 ):
     lower_limits(BLOCK_VECTORS=block_vectors)
-    train = split(spark, odd_tables).train
+    train = load_holdout(spark, odd_tables).train
     rated = {row[:2] for row in train.collect()}
     offered = [m for m in vectors["movie"] if sum(movie == m for _, movie in rated) >= 5]
     expected = []

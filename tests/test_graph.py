@@ -99,7 +99,7 @@ def test_sampled_betweenness_stays_close(spark, lower_limits, component_edges):
     components = as_graph(spark, planted(6, 70, 0.3, 0.002)).components
     exact = {row[1:3]: row.betweenness for row in paths.edge_betweenness(components).collect()}
     lower_limits(COMPONENT_EDGES=component_edges)
-    estimates = paths.edge_betweenness(components, max_sources=100).collect()
+    estimates = paths.edge_betweenness(components, min_sources=100).collect()
     errors = [abs(row.betweenness - exact[row[1:3]]) for row in estimates]
     assert len(errors) == len(exact)
     assert 0 < sum(errors) < 0.4 * sum(exact.values()) and max(errors) < 0.02 * 420 * 419 / 2

@@ -4,6 +4,7 @@ import itertools
 import math
 import subprocess
 import sys
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +58,10 @@ def test_linkage_with_ties(sites):
             for name, points in clusters.items()
         ]
     )
-    assert_rows(
-        rows(linkage.merge_table([], group).drop_columns("centroid")), brute.linkage(clusters)
-    )
+    for page_size in (512, 2):
+        with mock.patch.object(linkage, "_PAGE_SIZE", page_size):
+            found = linkage.merge_table([], group).drop_columns("centroid")
+        assert_rows(rows(found), brute.linkage(clusters))
 
 
 @thoroughly
@@ -91,8 +93,8 @@ def test_rescoring(edges, share):
     whole, found = brute.components(vertices(edges), edges), {}
     for component in set(whole.values()):
         own = [edge for edge in edges if whole[edge[0]] == component]
-        group = edge_table(own, per_step=math.ceil(share * len(own)))
-        found.update(rows(communities.rescoring_table(len(edges), 100, group)))
+        group = edge_table(own, n_sources=100, per_step=math.ceil(share * len(own)))
+        found.update(rows(communities.rescoring_table(len(edges), group)))
     assert found == brute.rescored_cut(vertices(edges), edges, share)
 
 
@@ -106,6 +108,8 @@ def test_louvain_is_connected_and_about_as_good_as_the_best_cut(edges):
 
 
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; run, group = pickle.load(sys.stdin.buffer); run(1, 2, group)"
-    payload = cloudpickle.dumps((communities.rescoring_table, edge_table([(1, 2)], per_step=1)))
+    script = "import pickle, sys; run, group = pickle.load(sys.stdin.buffer); run(1, group)"
+    payload = cloudpickle.dumps(
+        (communities.rescoring_table, edge_table([(1, 2)], n_sources=2, per_step=1))
+    )
     subprocess.run([sys.executable, "-I", "-c", script], input=payload, cwd=tmp_path, check=True)

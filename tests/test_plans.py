@@ -99,6 +99,13 @@ def test_positions_and_lists_do_not_depend_on_splitting(skewed, lower_limits, ke
     )
 
 
+def test_top_k_too_deep_for_trimming_splits_hot_groups(skewed, settings, lower_limits):
+    expected = ordering.top_k(skewed[0], ["key"], [F.desc("value")], 30, "rank").collect()
+    settings({"spark.sql.optimizer.windowGroupLimitThreshold": 20})
+    lower_limits(KEY_ROWS=50)
+    assert_rows(ordering.top_k(skewed[0], ["key"], [F.desc("value")], 30, "rank"), expected)
+
+
 def test_top_k_trims_groups_before_the_shuffle(skewed, capsys):
     ordering.top_k(skewed[0], ["key"], ["value"], 3, "rank").explain()
     plan = capsys.readouterr().out
