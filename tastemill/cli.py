@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -12,13 +13,13 @@ from tastemill.errors import DataQualityError
 from tastemill.jobs import clustering, exports, graph, itemsets, means, prediction
 from tastemill.jobs.loading import LOADERS
 from tastemill.jobs.upkeep import MovieMeanStore, RatingStore
-from tastemill.operators.collaborative import NEIGHBORHOOD_SIZE
-from tastemill.operators.factors import FactorSettings
-from tastemill.operators.graph import MIN_SHARED_MOVIES
-from tastemill.operators.itemsets import RelativeSupport
-from tastemill.operators.ratings import Holdout
+from tastemill.operators.graph.structure import MIN_SHARED_MOVIES
+from tastemill.operators.itemsets.baskets import RelativeSupport
+from tastemill.operators.prediction.collaborative import NEIGHBORHOOD_SIZE
+from tastemill.operators.prediction.factors import FactorSettings
 from tastemill.plans.scratch import scratch_scope
 from tastemill.queries.catalog import all_queries
+from tastemill.queries.inputs import load_holdout
 from tastemill.queries.profiling import rating_integrity_audit
 from tastemill.session import build_session
 from tastemill.sources.lines import stream_lines
@@ -49,12 +50,10 @@ _STREAMS = {
     "ingest": (RatingsIngest, None, []),
 }
 
-_FLAGS = {
-    "--strict": "stop on rejected rows",
-    "--single-file": "write one file instead of a sorted series; this takes one task",
-    "--legacy": "choose and weigh neighbors by the legacy rules",
-    "--exact": "make every merge singly, however many points there are",
-}
+Argument = tuple[str, dict[str, object]]
+Handler = Callable[[SparkSession, Namespace], None]
+
+_COMMANDS: dict[str, tuple[Handler, Sequence[str | Argument]]] = {}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -63,68 +62,177 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     try:
         with scratch_scope(spark):
-            args.run(spark, args)
+            args.handler(spark, args)
     except DataQualityError as error:
         raise SystemExit(f"tastemill: {error}") from error
 
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tastemill", description="Ratings analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (handler, arguments) in _COMMANDS.items():
+        command = commands.add_parser(
+            name,
+            help=handler.__doc__,
+            description=handler.__doc__,
+            epilog=_query_listing() if name == "query" else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(handler=handler)
+        for argument in arguments:
+            flag, options = (argument, {}) if isinstance(argument, str) else argument
+            command.add_argument(flag, **options)
+    return parser
+
+
+def _query_listing() -> str:
+    lines = ["queries:"]
+    for name, query in all_queries().items():
+        summary = inspect.getdoc(query).split("\n\n")[0]
+        lines += [f"  {name}", textwrap.indent(textwrap.fill(summary), " " * 6)]
+    return "\n".join(lines)
+
+
+def _command(name: str, *arguments: str | Argument) -> Callable[[Handler], Handler]:
+    """Register a subcommand. A plain string among its `arguments` is a positional path."""
+
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = (handler, arguments)
+        return handler
+
+    return register
+
+
+def _flag(name: str, text: str) -> Argument:
+    return name, {"action": "store_true", "help": text}
+
+
+def _value(name: str, parse: Callable, text: str, **options: object) -> Argument:
+    if "default" in options:
+        text += " (default: %(default)s)"
+    return name, {"type": parse, "help": text, **options}
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
+    return int(text)
+
+
+def _support(text: str) -> int | RelativeSupport:
+    return RelativeSupport(_positive(text[:-1])) if text.endswith("%") else _positive(text)
+
+
+def _tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
+    return [load_table(spark, args.tables, name) for name in names]
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_table(result, output)
+    else:
+        result.show()
+
+
+_STRICT = _flag("--strict", "stop on rejected rows")
+_SINGLE_FILE = _flag("--single-file", "write one file, in one task, instead of a sorted series")
+_SEED = _value("--seed", int, "seed of the random choices", default=0)
+_MIN_SHARED = _value("--min-shared", _positive, "movies per edge", default=MIN_SHARED_MOVIES)
+_OUTPUT = _value("--output", str, "write the result as Parquet instead of showing its first rows")
+
+
+@_command("load", _value("kind", str, "file format", choices=LOADERS), "source", "output", _STRICT)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load raw text files into a typed table, and quarantine the bad lines."""
     loaded = LOADERS[args.kind].run(spark, args.source, args.output, args.strict)
     print(f"{loaded.table.count()} rows loaded, {loaded.rejected.count()} lines quarantined")
 
 
+@_command("audit", "tables", _STRICT)
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Count the stored ratings with bad values or unknown ids, and the repeats."""
     rating_integrity_audit(spark, args.tables, args.strict).show()
 
 
+@_command("export", "tables", "output", _SINGLE_FILE)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the stored whole-star ratings as sorted CSV files."""
     ratings = load_table(spark, args.tables, "star_ratings")
     exports.export_ratings(ratings, args.output, args.single_file)
 
 
+@_command(
+    "draw-pairs",
+    "tables",
+    "output",
+    _value("--one-in", _positive, "draw one of so many movies", default=5),
+    _SEED,
+    _SINGLE_FILE,
+)
 def _draw_pairs(spark: SparkSession, args: Namespace) -> None:
     """Draw a test list from each user's stored half-star ratings, and write it as CSV."""
     ratings = load_table(spark, args.tables, "half_star_ratings")
     exports.export_holdout_pairs(ratings, args.output, args.one_in, args.seed, args.single_file)
 
 
+@_command("split", "tables", "train_output", "test_output")
 def _split(spark: SparkSession, args: Namespace) -> None:
     """Split the stored half-star ratings into a training and a test table."""
-    inputs = _tables(spark, args, "half_star_ratings", "holdout_pairs")
-    exports.export_split(Holdout.split(*inputs), args.train_output, args.test_output)
+    exports.export_split(load_holdout(spark, args.tables), args.train_output, args.test_output)
 
 
+@_command(
+    "merge-feed", "tables", "store", _value("--batches", _positive, "steps", default=1), _OUTPUT
+)
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
     """Apply the rating feed to a store of standing ratings."""
     ratings, feed = _tables(spark, args, "star_ratings", "rating_feed")
     store = RatingStore(spark, args.store)
     store.initialize(ratings)
     store.merge_in_batches(feed, args.batches)
+    _deliver(store.ratings(), args.output)
 
 
+@_command(
+    "refresh-means",
+    "tables",
+    "store",
+    _value("--through", datetime.date.fromisoformat, "last complete UTC day, else yesterday"),
+    _OUTPUT,
+)
 def _refresh_means(spark: SparkSession, args: Namespace) -> None:
     """Add the feed's new days to a store of movie means."""
+    yesterday = datetime.datetime.now(datetime.UTC).date() - datetime.timedelta(days=1)
     ratings, feed = _tables(spark, args, "star_ratings", "rating_feed")
     store = MovieMeanStore(spark, args.store)
     store.initialize(ratings)
-    store.refresh(feed, args.through)
+    store.refresh(feed, args.through or yesterday)
+    _deliver(store.means(), args.output)
 
 
+@_command("movie-means", "users", "ratings", "output", _STRICT, _SINGLE_FILE)
 def _movie_means(spark: SparkSession, args: Namespace) -> None:
     """Write the mean rating per movie and gender, from :: files."""
     paths = (args.users, args.ratings, args.output)
     means.movie_gender_means(spark, *paths, args.strict, args.single_file)
 
 
+@_command("genre-means", "users", "ratings", "movies", "output", _STRICT, _SINGLE_FILE)
 def _genre_means(spark: SparkSession, args: Namespace) -> None:
     """Write the mean rating per genre combination and gender, from :: files."""
     paths = (args.users, args.ratings, args.movies, args.output)
     means.genre_gender_means(spark, *paths, args.strict, args.single_file)
 
 
+@_command(
+    "frequent-sets",
+    _value("case", int, "1: movies of male users; 2: female users of movies", choices=(1, 2)),
+    "users",
+    "ratings",
+    _value("support", _support, "a number of baskets, or a share of them such as 2%%"),
+    "output",
+    _SINGLE_FILE,
+)
 def _frequent_sets(spark: SparkSession, args: Namespace) -> None:
     """Write the frequent sets of movies (case 1) or of users (case 2), from :: files."""
     itemsets.frequent_sets(
@@ -132,6 +240,18 @@ def _frequent_sets(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command(
+    "predict-factors",
+    "ratings",
+    "pairs",
+    "output",
+    _value("--rank", _positive, "factors per vector", default=FactorSettings.rank),
+    _value("--iterations", _positive, "training sweeps", default=FactorSettings.iterations),
+    _value("--regularization", float, "penalty per rating", default=FactorSettings.regularization),
+    _value("--model", str, "also store the model here"),
+    _SEED,
+    _SINGLE_FILE,
+)
 def _predict_factors(spark: SparkSession, args: Namespace) -> None:
     """Predict held-out pairs with a factor model, from CSV files."""
     settings = FactorSettings(args.rank, args.iterations, args.regularization, args.seed)
@@ -140,6 +260,15 @@ def _predict_factors(spark: SparkSession, args: Namespace) -> None:
     print(*run.lines(), sep="\n")
 
 
+@_command(
+    "predict-neighbors",
+    "ratings",
+    "pairs",
+    "output",
+    _value("-k", _positive, "neighbors per prediction", default=NEIGHBORHOOD_SIZE),
+    _flag("--legacy", "choose and weigh neighbors by the legacy rules"),
+    _SINGLE_FILE,
+)
 def _predict_neighbors(spark: SparkSession, args: Namespace) -> None:
     """Predict held-out pairs from the most similar users, from CSV files."""
     paths = (args.ratings, args.pairs, args.output)
@@ -147,25 +276,46 @@ def _predict_neighbors(spark: SparkSession, args: Namespace) -> None:
     print(*run.lines(), sep="\n")
 
 
+@_command(
+    "cluster",
+    _value("points", str, "header-less CSV, or a specimens table ending in .parquet"),
+    _value("k", _positive, "number of clusters"),
+    "output",
+    _value("--priority", str, "labels that win a tie for a name, best first", nargs="+"),
+    _flag("--exact", "make every merge singly, however many points there are"),
+    _SINGLE_FILE,
+)
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Merge labeled points into k clusters and write the report."""
     run = clustering.cluster_specimens(
-        spark, args.points, args.k, args.output, args.exact, args.priority, args.single_file
+        spark, args.points, args.k, args.output, args.exact, args.priority or (), args.single_file
     )
     print(f"Unusable points: {run.n_unusable}")
 
 
+@_command("graph-size", "ratings", _MIN_SHARED)
 def _graph_size(spark: SparkSession, args: Namespace) -> None:
     """Print the co-rating graph's vertex count and edge count, from CSV files."""
     print(*graph.graph_size(spark, args.ratings, args.min_shared).first(), sep="\n")
 
 
+@_command("communities", "ratings", "scores_output", "members_output", _MIN_SHARED, _SINGLE_FILE)
 def _communities(spark: SparkSession, args: Namespace) -> None:
     """Write the co-rating graph's edge betweenness and communities, from CSV files."""
-    paths = (args.ratings, args.betweenness_output, args.communities_output)
+    paths = (args.ratings, args.scores_output, args.members_output)
     graph.detect_communities(spark, *paths, args.min_shared, args.single_file)
 
 
+@_command(
+    "stream",
+    _value("job", str, "what to keep current", choices=_STREAMS),
+    _value("source", str, "the folder in which files arrive"),
+    _value("store", str, "the folder of the job's checkpoint and tables"),
+    _value("--tables", str, "the folder of stored tables, for the jobs that need one"),
+    _value("--every", str, "keep running, with a batch so often, such as '1 minute'"),
+    _value("--files-per-batch", _positive, "most files in one batch"),
+    _OUTPUT,
+)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in a folder."""
     job_type, schema, needed = _STREAMS[args.job]
@@ -180,120 +330,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _deliver(job.result(), args.output)
 
 
+@_command(
+    "query",
+    _value("name", str, "one of the queries below", choices=all_queries(), metavar="name"),
+    "tables",
+    _OUTPUT,
+)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made analysis on a folder of tables."""
     _deliver(all_queries()[args.name](spark, args.tables), args.output)
-
-
-def _tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
-    return [load_table(spark, args.tables, name) for name in names]
-
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        write_table(result, output)
-    else:
-        result.show()
-
-
-def _positive(text: str) -> int:
-    if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
-    return int(text)
-
-
-def _support(text: str) -> int | RelativeSupport:
-    return RelativeSupport(_positive(text[:-1])) if text.endswith("%") else _positive(text)
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tastemill", description="Ratings analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Callable, *arguments: str | tuple[str, dict]) -> ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        for argument in arguments:
-            if isinstance(argument, tuple):
-                subparser.add_argument(argument[0], **argument[1])
-            elif argument in _FLAGS:
-                subparser.add_argument(argument, action="store_true", help=_FLAGS[argument])
-            else:
-                subparser.add_argument(argument)
-        return subparser
-
-    def typed(name: str, kind: Callable, text: str, **more: object) -> tuple[str, dict]:
-        shown = f"{text} (default: %(default)s)" if more.get("default") is not None else text
-        return name, {"type": kind, "help": shown, **more}
-
-    defaults = FactorSettings()
-    yesterday = datetime.datetime.now(datetime.UTC).date() - datetime.timedelta(days=1)
-    seed = typed("--seed", int, "seed of the random choices", default=defaults.seed)
-    min_shared = typed("--min-shared", _positive, "movies per edge", default=MIN_SHARED_MOVIES)
-    result = typed("--output", str, "write the result as Parquet instead of showing its first rows")
-
-    command(_load, ("kind", {"choices": LOADERS}), "source", "output", "--strict")
-    command(_audit, "tables", "--strict")
-    command(_export, "tables", "output", "--single-file")
-    one_in = typed("--one-in", _positive, "draw one of so many movies", default=5)
-    command(_draw_pairs, "tables", "output", one_in, seed, "--single-file")
-    command(_split, "tables", "train_output", "test_output")
-    command(_merge_feed, "tables", "store", typed("--batches", _positive, "steps", default=1))
-    through = typed("--through", datetime.date.fromisoformat, "last whole day", default=yesterday)
-    command(_refresh_means, "tables", "store", through)
-    command(_movie_means, "users", "ratings", "output", "--strict", "--single-file")
-    command(_genre_means, "users", "ratings", "movies", "output", "--strict", "--single-file")
-    command(
-        _frequent_sets,
-        typed("case", int, "1: movies of male users; 2: female users of movies", choices=(1, 2)),
-        "users",
-        "ratings",
-        typed("support", _support, "a number of baskets, or a share of them such as 2%%"),
-        "output",
-        "--single-file",
-    )
-    command(
-        _predict_factors,
-        *("ratings", "pairs", "output"),
-        typed("--rank", _positive, "factors per vector", default=defaults.rank),
-        typed("--iterations", _positive, "training sweeps", default=defaults.iterations),
-        typed("--regularization", float, "penalty per rating", default=defaults.regularization),
-        seed,
-        typed("--model", str, "also store the model here"),
-        "--single-file",
-    )
-    neighbors = typed("-k", _positive, "neighbors per prediction", default=NEIGHBORHOOD_SIZE)
-    command(
-        _predict_neighbors, "ratings", "pairs", "output", neighbors, "--legacy", "--single-file"
-    )
-    command(
-        _cluster,
-        typed("points", str, "header-less CSV, or a specimens table ending in .parquet"),
-        typed("k", _positive, "number of clusters"),
-        "output",
-        ("--priority", {"nargs": "+", "default": (), "help": "labels that win a tie, best first"}),
-        "--exact",
-        "--single-file",
-    )
-    command(_graph_size, "ratings", min_shared)
-    outputs = ("betweenness_output", "communities_output")
-    command(_communities, "ratings", *outputs, min_shared, "--single-file")
-    command(
-        _stream,
-        ("job", {"choices": _STREAMS}),
-        typed("source", str, "the folder in which files arrive"),
-        typed("store", str, "the folder of the job's checkpoint and tables"),
-        typed("--tables", str, "the folder of stored tables, for the jobs that need one"),
-        typed("--every", str, "keep running, with a batch so often, such as '1 minute'"),
-        typed("--files-per-batch", _positive, "most files in one batch"),
-        result,
-    )
-    queries = all_queries()
-    listing = command(_query, ("name", {"choices": queries, "metavar": "name"}), "tables", result)
-    listing.formatter_class = argparse.RawDescriptionHelpFormatter
-    summaries = {name: inspect.getdoc(query).split("\n\n")[0] for name, query in queries.items()}
-    listing.epilog = "\n".join(
-        f"{name}\n    {' '.join(text.split())}" for name, text in summaries.items()
-    )
-    return parser

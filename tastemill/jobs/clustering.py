@@ -1,18 +1,20 @@
 """From labeled points to a text report of k clusters."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.clusters import (
+from tastemill.operators.clustering.clusters import (
     REPORT_ORDER,
     cluster_names,
     label_counts,
     report_lines,
     specimen_points,
 )
-from tastemill.operators.linkage import cluster_groups, cluster_table
+from tastemill.operators.clustering.linkage import cluster_groups
+from tastemill.operators.clustering.whole_table import cluster_table
 from tastemill.plans.scratch import materialize, materialize_counted
 from tastemill.sources.lines import CSV_POINTS, read_numbered_lines
 from tastemill.sources.sinks import write_text
@@ -33,7 +35,7 @@ def cluster_specimens(
     k: int,
     output: str,
     exact: bool = False,
-    priority: tuple[str, ...] = (),
+    priority: Sequence[str] = (),
     single_file: bool = False,
 ) -> ClusteringRun:
     """Merge all points into `k` clusters and write each one's name, points and size, then the
@@ -47,19 +49,19 @@ def cluster_specimens(
         raise ValueError("k must be at least 1")
     specimens = _read_specimens(spark, points) if isinstance(points, str) else points
     usable, dimensions = specimen_points(specimens), len(MEASUREMENTS)
-    members, n_usable = materialize_counted(
-        cluster_groups(
-            usable, dimensions, [], [k]
-        ) if exact else cluster_table(usable, dimensions, k)
-    )
+    if exact:
+        members = cluster_groups(usable, dimensions, by=[], counts=[k])
+    else:
+        members = cluster_table(usable, dimensions, k)
+    members, n_usable = materialize_counted(members)
     names = materialize(cluster_names(label_counts(members), priority=priority))
     write_text(report_lines(members, names), output, REPORT_ORDER, single_file)
 
     misassigned = F.coalesce(F.col("label") != F.col("cluster_name"), F.lit(False))
-    named = members.join(names, "cluster_id").select(
-        "id", "label", "cluster_id", "cluster_name", "cluster_size", misassigned.alias(
-            "misassigned"
-        )
+    named = (
+        members.join(names, "cluster_id")
+        .select("id", "label", "cluster_id", "cluster_name", "cluster_size")
+        .withColumn("misassigned", misassigned)
     )
     return ClusteringRun(named, specimens.count() - n_usable)
 
@@ -68,6 +70,5 @@ def _read_specimens(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["specimens"]).parquet(path)
     judged = CSV_POINTS.judge(read_numbered_lines(spark, path)).where(F.col("status") != "blank")
-    return judged.withColumns(
-        {"specimen_id": F.col("line_id"), "plot_id": F.lit(None).cast("long")}
-    )
+    no_plot = F.lit(None).cast("long")
+    return judged.withColumnRenamed("line_id", "specimen_id").withColumn("plot_id", no_plot)

@@ -23,9 +23,8 @@ def export_ratings(ratings: DataFrame, output: str, single_file: bool = False) -
 
     The files are read back and counted. Returns their data lines with a `line_index` from 0.
     """
-    latest = latest_ratings(ratings, WHOLE_STARS).withColumn(
-        "rating", F.col("rating").cast("double")
-    )
+    latest = latest_ratings(ratings, WHOLE_STARS)
+    latest = latest.withColumn("rating", F.col("rating").cast("double"))
     n_written = write_csv(materialize(latest), output, RATINGS_HEADER, PAIR, single_file)
 
     lines = read_numbered_lines(ratings.sparkSession, output).where(F.col("line_no") > 1)
@@ -37,16 +36,14 @@ def export_ratings(ratings: DataFrame, output: str, single_file: bool = False) -
 def export_holdout_pairs(
     ratings: DataFrame, output: str, one_in: int = 5, seed: int = 0, single_file: bool = False
 ) -> DataFrame:
-    """Draw a repeatable share of each user's rated movies, write the pairs as CSV and return
-    them."""
+    """Draw a repeatable share of each user's movies, write the pairs as CSV and return them."""
     drawn = materialize(draw_holdout_pairs(valid_ratings(ratings, HALF_STARS), one_in, seed))
     write_csv(drawn, output, PAIRS_HEADER, PAIR, single_file)
     return drawn
 
 
 def export_split(holdout: Holdout, train_output: str, test_output: str) -> DataFrame:
-    """Write the training and test ratings as two tables; return both with `split` and
-    `coverage`."""
+    """Write the training and test ratings apart; return both with `split` and `coverage`."""
     train = write_table(holdout.train, train_output).withColumn("split", F.lit("train"))
     test = write_table(holdout.coverage(), test_output).withColumn("split", F.lit("test"))
     return train.unionByName(test, allowMissingColumns=True)

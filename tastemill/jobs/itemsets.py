@@ -4,13 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators.itemsets import (
-    RelativeSupport,
-    count_baskets,
-    frequent_itemsets,
-    itemset_lines,
-    make_baskets,
-)
+from tastemill.operators.itemsets.baskets import RelativeSupport, count_baskets, make_baskets
+from tastemill.operators.itemsets.mining import frequent_itemsets
+from tastemill.operators.itemsets.report import itemset_lines
 from tastemill.operators.means import with_gender
 from tastemill.plans.scratch import materialize
 from tastemill.sources.delimited import identified, read_dat

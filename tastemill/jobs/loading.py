@@ -23,8 +23,7 @@ def last_listings(good: DataFrame, line_format: LineFormat, order: str) -> DataF
 
 
 def quarantine(rejected: DataFrame, output: str, strict: bool) -> DataFrame:
-    """Store rejected lines beside `output`, in `<output>.quarantine`; with `strict`, stop on
-    any."""
+    """Store rejected lines in `<output>.quarantine`; with `strict`, stop if there are any."""
     path = f"{output.rstrip('/')}.quarantine"
     stored = write_table(rejected, path)
     if strict and (example := stored.first()):
@@ -50,8 +49,7 @@ class Loaded:
 
 @dataclass(frozen=True)
 class Loader:
-    """How one kind of file becomes a table: its format, and what `shape` makes of its good
-    lines."""
+    """How one kind of file becomes a table: its format, and the `shape` of its good lines."""
 
     line_format: LineFormat
     shape: Callable[[DataFrame, LineFormat], DataFrame]
@@ -61,14 +59,12 @@ class Loader:
         return self.load(read_numbered_lines(spark, source), output, strict)
 
     def load(self, lines: DataFrame, output: str, strict: bool = False) -> Loaded:
-        """Load numbered lines. With `strict`, a bad line stops the job before `output` is
-        touched."""
+        """Load numbered lines. With `strict`, a bad line stops it before `output` is touched."""
         lines = lines.select("line_id", "file_name", "line_no", "line")
         judged = self.line_format.judge(lines)
         is_good = F.col("status") == OK
-        rejected = quarantine(
-            judged.where(~is_good).select(*lines.columns, "status"), output, strict
-        )
+        bad = judged.where(~is_good).select(*lines.columns, "status")
+        rejected = quarantine(bad, output, strict)
         good = judged.where(is_good).select("line_id", *self.line_format.names)
         return Loaded(write_table(self.shape(good, self.line_format), output), rejected)
 

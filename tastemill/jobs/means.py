@@ -1,7 +1,5 @@
 """From raw `::` files to a sorted CSV of mean ratings by gender."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,18 +91,13 @@ def _report(
     rows = rows.withColumns({name: F.when(~is_good, F.col(name)) for name in ("file_name", "line")})
     totals = materialize(rating_totals(rows, key, "gender", "status", "file_name", "line"))
 
-    rejected = totals.where(~is_good).select(
-        "file_name", "line", "status", F.col("n_ratings").alias("n_lines")
-    )
-    quarantine(
-        functools.reduce(DataFrame.union, [each.rejected for each in listings], rejected),
-        output,
-        strict,
-    )
-
-    means = totals.where(is_good).select(key, "gender", mean_of_totals())
-    report = means.withColumn(
-        "line", F.concat_ws(",", key, "gender", format_mean(F.col("avg_rating")))
-    )
+    rejected = totals.where(~is_good).withColumnRenamed("n_ratings", "n_lines")
+    rejected = rejected.select("file_name", "line", "status", "n_lines")
+    for listing in listings:
+        rejected = rejected.union(listing.rejected)
+    quarantine(rejected, output, strict)
+
+    line = F.concat_ws(",", key, "gender", format_mean(F.col("avg_rating")))
+    report = totals.where(is_good).select(key, "gender", mean_of_totals()).withColumn("line", line)
     write_text(report, output, [key, "gender"], single_file)
     return report

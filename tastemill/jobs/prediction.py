@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.collaborative import NEIGHBORHOOD_SIZE, user_based_predictions
-from tastemill.operators.evaluation import Accuracy, prediction_errors
-from tastemill.operators.factors import FactorModel, FactorSettings
+from tastemill.operators.prediction.collaborative import NEIGHBORHOOD_SIZE, user_based_predictions
+from tastemill.operators.prediction.evaluation import Accuracy, prediction_errors
+from tastemill.operators.prediction.factors import FactorModel, FactorSettings
 from tastemill.operators.ratings import HALF_STARS, PAIR, Holdout
 from tastemill.plans.scratch import materialize
 from tastemill.sources.delimited import identified, read_csv

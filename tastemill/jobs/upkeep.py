@@ -25,15 +25,13 @@ class RatingStore:
 
     def initialize(self, ratings: DataFrame) -> None:
         """Start from the latest valid `ratings`, unless the store already holds something."""
-        self.table.write(
-            0, latest_ratings(ratings, WHOLE_STARS).withColumn("event_id", F.lit(None))
-        )
+        latest = latest_ratings(ratings, WHOLE_STARS)
+        self.table.write(0, latest.withColumn("event_id", F.lit(None)))
 
     def merge(self, feed: DataFrame, batch: int | None = None) -> None:
         """Apply feed events as inserts, updates and deletes. Applying any again changes nothing."""
-        winners = {
-            name: F.max_by(name, precedence()) for name in ("rating", "rated_at", "event_id")
-        }
+        values = ("rating", "rated_at", "event_id")
+        winners = {name: F.max_by(name, precedence()) for name in values}
         batch = self.table.next_batch() if batch is None else batch
         self.table.combine(batch, rating_changes(feed), **winners)
 
@@ -101,6 +99,5 @@ class MovieMeanStore:
         self._totals.combine(batch, totals, last_day=F.max("last_day"))
 
     def means(self) -> DataFrame:
-        """Each movie's `n_ratings`, `avg_rating`, and the `last_day` on which the feed added to
-        it."""
+        """Each movie's `n_ratings`, `avg_rating`, and the `last_day` that the feed added."""
         return self._totals.read().select("movie_id", "n_ratings", mean_of_totals(), "last_day")

@@ -13,6 +13,10 @@ import pyarrow as pa
 from tastemill.kernels.arrow import column
 from tastemill.kernels.graphs import Adjacency, draw_sources, indexed, smallest_reachable
 
+# A small graph is tried several times over, because one unlucky move costs it the most.
+_MAX_TRIES = 8
+_RETRY_EDGES = 8_000
+
 
 def growth_table(group: pa.Table) -> pa.Table:
     """Add the edges in ascending order of `score`. Each time two pieces join, note the score, the
@@ -41,10 +45,8 @@ def growth_table(group: pa.Table) -> pa.Table:
         volume[large] += volume[small]
 
     positions, between, volume_a, volume_b = np.array(joins).T
-    scores = column(group, "score")[positions]
-    return pa.table(
-        {"score": scores, "n_inner": between, "volume_a": volume_a, "volume_b": volume_b}
-    )
+    columns = [column(group, "score")[positions], between, volume_a, volume_b]
+    return pa.table(columns, names=["score", "n_inner", "volume_a", "volume_b"])
 
 
 def rescoring_table(m: int, group: pa.Table) -> pa.Table:
@@ -70,14 +72,13 @@ def rescoring_table(m: int, group: pa.Table) -> pa.Table:
 
 def louvain_table(m: int, group: pa.Table) -> pa.Table:
     """Label the vertices of weighted edges, which may be loops, by the Louvain method (Blondel et
-    al., 2008). Small components get several tries, as one unlucky move costs them the most."""
+    al., 2008)."""
     group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = indexed(group)
     weights = column(group, "weight")
     random = np.random.default_rng(0)
-    tries = [
-        _louvain(m, len(ids), src, dst, weights, random) for _ in range(min(8, 1 + 8_000 // m))
-    ]
+    n_tries = min(_MAX_TRIES, 1 + _RETRY_EDGES // m)
+    tries = [_louvain(m, len(ids), src, dst, weights, random) for _ in range(n_tries)]
     best = max(tries, key=lambda labels: _quality(m, labels, src, dst, weights)[1])
     inner = best[src] == best[dst]
     return pa.table({"id": ids, "label": ids[smallest_reachable(len(ids), src[inner], dst[inner])]})
@@ -86,8 +87,7 @@ def louvain_table(m: int, group: pa.Table) -> pa.Table:
 def _quality(
     m: int, labels: np.ndarray, src: np.ndarray, dst: np.ndarray, weights: np.ndarray
 ) -> tuple[int, int]:
-    """A bound on the scaled modularity of any finer split, and the scaled modularity of this
-    one."""
+    """A bound on the scaled modularity of any finer split, and that of this one."""
     ceiling = 4 * m * int(weights[labels[src] == labels[dst]].sum())
     volumes = np.bincount(labels[np.concatenate([src, dst])], np.tile(weights, 2))
     return ceiling, ceiling - sum(int(volume) ** 2 for volume in volumes[volumes > 0])
@@ -101,8 +101,7 @@ def _louvain(
     weights: np.ndarray,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """Move single vertices, solve the graph of the resulting groups, and move single vertices
-    again."""
+    """Move single vertices, solve the graph of the resulting groups, and move them again."""
     volume = np.bincount(np.concatenate([src, dst]), np.tile(weights, 2), n).astype(int).tolist()
     links = [Counter() for _ in range(n)]
     for a, b, weight in zip(src.tolist(), dst.tolist(), weights.tolist()):

@@ -1,5 +1,4 @@
-"""Shortest paths and connectivity within one small connected component, given as `src` and
-`dst`."""
+"""Shortest paths and connectivity in one small component, given as `src` and `dst`."""
 
 from collections.abc import Sequence
 
@@ -106,8 +105,7 @@ def hub_table(group: pa.Table) -> pa.Table:
 
 
 def betweenness_table(keys: Sequence[str], group: pa.Table) -> pa.Table:
-    """Each edge's credit from one `block` of the component's `n_sources` randomly chosen
-    sources."""
+    """Each edge's credit from one `block` of the component's `n_sources` random sources."""
     group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = indexed(group)
     block, n_blocks, n_sources = (group[c][0].as_py() for c in ("block", "n_blocks", "n_sources"))

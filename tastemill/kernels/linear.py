@@ -63,8 +63,7 @@ def closeness(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
 def nearest_cells(
     centers: np.ndarray, sizes: np.ndarray, n_cells: int, n_rows: int, vectors: pa.Array
 ) -> pa.Array:
-    """Each vector's `n_cells` nearest cells, and further ones until their `sizes` reach
-    `n_rows`."""
+    """Each vector's `n_cells` nearest cells, and more until their `sizes` reach `n_rows`."""
     points = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
     ranked = np.argsort(-closeness(points, centers), axis=1, kind="stable").astype(np.int32)
     rows_before = sizes[ranked].cumsum(axis=1) - sizes[ranked]
@@ -86,8 +85,7 @@ def _chunks(
 
 
 def _best_columns(scores: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """`k` times, the rows that have a score left and the column of the highest, which is used
-    up."""
+    """`k` times, the rows with a score left and the column of the highest, which is used up."""
     for _ in range(k):
         best = scores.argmax(axis=1)
         rows = np.flatnonzero(scores[np.arange(len(scores)), best] > -np.inf)

@@ -17,6 +17,7 @@ from tastemill.functions.vectors import (
     within_sum_of_squares,
 )
 from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.summaries import summary_rows
 from tastemill.sources.tables import MEASUREMENTS
 
 # The fixed texts of the cluster report.
@@ -75,26 +76,22 @@ def cluster_names(counts: DataFrame, *keys: str, priority: Sequence[str] = ()) -
 
 
 def errors_by_count(members: DataFrame, dimensions: int, counts: Sequence[int]) -> DataFrame:
-    """For each `k` of `cluster_groups`: its clusters, misassigned members and `within_ss` in
-    all."""
+    """For each `k` of `cluster_groups`: its clusters, misassigned members and `within_ss`."""
     members = materialize(members)
     names = cluster_names(label_counts(members, "k"), "k").select("k", "n_misassigned")
     spreads = centroids(members, dimensions, "k", "cluster_id").select("k", "within_ss")
 
-    def outcome(k: int) -> Column:
-        wrong, squares = (F.when(F.col("k") == k, F.col(c)) for c in ("n_misassigned", "within_ss"))
-        return F.struct(
-            F.lit(k).alias("k"),
-            F.count(wrong).alias("n_clusters"),
-            total(wrong).alias("n_misassigned"),
-            total(squares).alias("within_ss"),
-        )
+    def outcome(k: int) -> dict[str, Column]:
+        own = F.col("k") == k
+        return {
+            "k": F.lit(k),
+            "n_clusters": F.count(F.when(own, F.col("n_misassigned"))),
+            "n_misassigned": total(F.when(own, F.col("n_misassigned"))),
+            "within_ss": total(F.when(own, F.col("within_ss"))),
+        }
 
-    return (
-        names.unionByName(spreads, allowMissingColumns=True)
-        .agg(F.array(*[outcome(k) for k in counts]).alias("outcomes"))
-        .select(F.inline("outcomes"))
-    )
+    both = names.unionByName(spreads, allowMissingColumns=True)
+    return summary_rows(both, [outcome(k) for k in counts])
 
 
 def report_lines(members: DataFrame, names: DataFrame, *keys: str) -> DataFrame:
@@ -140,7 +137,6 @@ def nearest_labels(points: DataFrame, dimensions: int, min_percent: int = 1) ->
         )
         for row in common
     ]
-    nearest = F.array_min(
-        F.array(*options).cast("array<struct<distance:double,nearest_label:string>>")
-    )
+    named = F.array(*options).cast("array<struct<distance:double,nearest_label:string>>")
+    nearest = F.array_min(named)
     return points.select("*", F.inline_outer(F.array(nearest)))

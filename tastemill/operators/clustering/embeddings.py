@@ -40,34 +40,33 @@ def approximate_neighbors(points: DataFrame, k: int = 5, recall: float = 0.9) ->
 
     # A cell has to be worth a matrix product, or shuffling the probes costs more than comparing.
     n_cells = min(_MAX_CELLS, max(_MIN_CELLS, math.isqrt(n_targets) // 16))
-    n_sampled = _PANEL_ROWS + n_cells * _TRAINING_ROWS_PER_CELL
-    sample = targets.orderBy(F.xxhash64("id")).limit(n_sampled).toArrow()
-    centers = _fit_centers(matrix(sample, "vector")[-n_cells * _TRAINING_ROWS_PER_CELL :], n_cells)
-
-    sizes = np.zeros(len(centers), np.int64)
-    targets = materialize(targets.withColumn("cell", _cells(centers, sizes, 1, 0)[0]))
-    for cell, size in targets.groupBy("cell").count().take(len(centers)):
-        sizes[cell] = size
+    n_training = n_cells * _TRAINING_ROWS_PER_CELL
+    sample = targets.orderBy(F.xxhash64("id")).limit(_PANEL_ROWS + n_training).toArrow()
+    centers = _fit_centers(matrix(sample, "vector")[-n_training:], n_cells)
+
+    home = _cells(centers, np.zeros(len(centers)), n_cells=1, n_rows=0)[0]
+    targets = materialize(targets.withColumn("cell", home))
+    sizes = _rows_per_cell(targets, len(centers))
     width = _search_width(sample.slice(0, _PANEL_ROWS), targets, centers, k, recall)
 
-    probes = materialize(
-        points.select("id", "vector", _cells(centers, sizes, width, k + 1).alias("cells"))
-    )
+    searched = _cells(centers, sizes, n_cells=width, n_rows=k + 1)
+    probes = materialize(points.select("id", "vector", searched.alias("cells")))
     probes = probes.select("id", "vector", F.explode("cells").alias("cell"))
-    visits = dict(probes.groupBy("cell").count().take(len(centers)))
-    block = BLOCK_VECTORS.of(points)
-    found = match_in_blocks(
-        probes,
-        targets,
-        F.lit(
-            [visits.get(cell, 0) // (4 * block) + 1 for cell in range(len(centers))]
-        )[F.col("cell")],
-        F.lit((sizes // block + 1).tolist())[F.col("cell")],
-        functools.partial(smallest_distances, k),
-    )
+
+    def stripes(n_rows: np.ndarray) -> Column:
+        return F.lit((n_rows // BLOCK_VECTORS.of(points) + 1).tolist())[F.col("cell")]
+
+    visits = _rows_per_cell(probes, len(centers))
+    kernel = functools.partial(smallest_distances, k)
+    found = match_in_blocks(probes, targets, stripes(visits), stripes(sizes), kernel)
     return _nearest(found, k).toDF("id", "neighbor_rank", "neighbor_id", "distance")
 
 
+def _rows_per_cell(rows: DataFrame, n_cells: int) -> np.ndarray:
+    counts = dict(rows.groupBy("cell").count().take(n_cells))
+    return np.array([counts.get(cell, 0) for cell in range(n_cells)])
+
+
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     ranked = top_k(found, ["id"], ["value", "match_id"], k, "rank")
     return ranked.select("id", "rank", "match_id", "value")
@@ -104,9 +103,8 @@ def _search_width(
     homes = targets.select(F.col("id").alias("match_id"), "cell")
     neighbors = homes.join(F.broadcast(truth), "match_id").select("id", "cell").toArrow()
 
-    places = np.argsort(
-        -closeness(matrix(panel, "vector"), centers), axis=1, kind="stable"
-    ).argsort(axis=1)
+    nearest_first = np.argsort(-closeness(matrix(panel, "vector"), centers), axis=1, kind="stable")
+    places = nearest_first.argsort(axis=1)
     row_of = {id_: row for row, id_ in enumerate(column(panel, "id"))}
     needed = places[[row_of[id_] for id_ in column(neighbors, "id")], column(neighbors, "cell")] + 1
     return int(np.quantile(needed, recall, method="higher"))

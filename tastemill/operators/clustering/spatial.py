@@ -82,9 +82,8 @@ def nearest_neighbors(points: DataFrame, dimensions: int, by: Sequence[str] = ()
     seconds = placed.where(is_copy).groupBy("_site").agg(F.min("id")).toDF("id", "_second")
 
     twin = F.when(is_copy, F.col("_site")).otherwise(F.col("_second"))
-    here = F.when(
-        twin.isNotNull(), F.struct(F.lit(0.0).alias("distance"), twin.alias("nearest_id"))
-    )
+    at_no_distance = F.struct(F.lit(0.0).alias("distance"), twin.alias("nearest_id"))
+    here = F.when(twin.isNotNull(), at_no_distance)
     return (
         placed.join(seconds, "id", "left")
         .withColumn("nearest", F.least(here, "nearest"))
@@ -159,8 +158,7 @@ def _nearest_sites(sites: Sites, dimensions: int, by: Sequence[str]) -> DataFram
 
 
 def _first_radius(sites: Sites, dimensions: int, by: Sequence[str]) -> float:
-    """A radius at which cells are sparse, measured so that one dense clump cannot hide in a
-    mean."""
+    """A radius at which cells are sparse, even within one dense clump of sites."""
     axes = min(dimensions, _GRID_AXES)
     side = sites.width * (_CELL_POINTS / max(sites.count, 1)) ** (1 / axes)
     while side > _TIE_MARGIN:

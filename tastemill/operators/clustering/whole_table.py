@@ -1,0 +1,63 @@
+"""Centroid linkage of one table of any size, in a few linear passes."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.operators.clustering.linkage import cluster_groups
+from tastemill.operators.clustering.spatial import Sites, grid_cell
+from tastemill.plans.limits import SUMMARY_CELLS
+from tastemill.plans.scratch import materialize
+
+# Cell sizes that one pass over the points tries, and the ratio between successive ones.
+_LADDER_STEPS = 12
+_LADDER_RATIO = 2**0.5
+
+_MIN_CELLS_PER_CLUSTER = 16
+
+
+def cluster_table(points: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Add the `cluster_id` of each point when all points are merged into `k` clusters.
+
+    The early merges only join close neighbors, so a grid does them at once: Spark sums the points
+    into a bounded number of cells, and the linkage runs on those weighted centroids. With no more
+    distinct points than that bound the result is exact; beyond it, only points near the border of
+    two clusters can be placed differently, provided that the clusters are well marked.
+    `cluster_groups` is exact at any size, but much slower on one large group.
+    """
+    sites = Sites.of(points, dimensions)
+    if sites.count < k:
+        return cluster_groups(points, dimensions, [], [k]).drop("k")
+    max_cells = max(SUMMARY_CELLS.of(points), _MIN_CELLS_PER_CLUSTER * k)
+    cell = _finest_grid(sites, dimensions, max_cells).alias("_cell")
+    size = F.col("size")
+    centroid = F.array(*[F.sum(F.col("vector")[i] * size) / F.sum(size) for i in range(dimensions)])
+    summary = sites.rows.groupBy(cell).agg(
+        F.min("id").alias("id"), centroid.alias("vector"), F.sum(size).alias("size")
+    )
+    labels = cluster_groups(materialize(summary), dimensions, [], [k]).select("_cell", "cluster_id")
+    return points.select("*", cell).join(materialize(labels), "_cell").drop("_cell")
+
+
+def _finest_grid(sites: Sites, dimensions: int, max_cells: int) -> Column:
+    """The cell of a `vector` in the finest grid in which the sites fill about `max_cells` cells."""
+    if sites.count <= max_cells:
+        return F.col("vector")
+
+    def cell(step: int) -> Column:
+        return F.xxhash64(*grid_cell(_LADDER_RATIO**-step, dimensions))
+
+    occupied: dict[int, int] = {}
+    first = -round(math.log(sites.width, _LADDER_RATIO))
+    while True:
+        steps = range(first, first + _LADDER_STEPS)
+        counts = [F.hll_sketch_estimate(F.hll_sketch_agg(cell(step))) for step in steps]
+        occupied.update(zip(steps, sites.rows.agg(*counts).first()))
+        fitting = [step for step, n_cells in occupied.items() if n_cells <= max_cells]
+        if not fitting:
+            first = min(occupied) - _LADDER_STEPS
+        elif max(fitting) == max(occupied):
+            first = max(occupied) + 1
+        else:
+            return cell(max(fitting))

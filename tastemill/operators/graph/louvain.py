@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.communities import louvain_table
-from tastemill.operators.graph import (
+from tastemill.operators.graph.structure import (
     LABELS_SCHEMA,
     Components,
     Graph,
@@ -31,8 +31,7 @@ _SETTLED_SHARE = 0.005
 
 
 def modular_communities(graph: Graph) -> DataFrame:
-    """A stored labeling of all vertices into connected communities, each named by its smallest
-    id."""
+    """A stored labeling of all vertices into communities, each of which is connected."""
     small, large = graph.components.by_size()
     labels = _in_tasks(_unit_weights(small), graph.n_edges)
     if large is not None:

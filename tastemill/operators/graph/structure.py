@@ -1,8 +1,4 @@
-"""The co-rating graph of users, and its connected components.
-
-Edges are undirected rows of `src` and `dst`, each pair once. A labeling is a frame of `id` and
-`label`.
-"""
+"""Building the graph, relabeling its edges, and finding its connected components."""
 
 import functools
 import itertools
@@ -28,7 +24,7 @@ def co_rating_edges(
 ) -> DataFrame:
     """Link `src` < `dst` if they share `n_common` >= `min_shared` movies, optionally only where one
     of them is among `users`. `pairs` is a stored table of distinct users and movies."""
-    focus = None if users is None else users.select(F.col("user_id").alias("set_id")).distinct()
+    focus = None if users is None else users.select(F.col("user_id").alias("set_id"))
     found = overlapping_pairs(as_sets(pairs, "user_id", "movie_id"), min_shared, focus=focus)
     return found.withColumnsRenamed({"a": "src", "b": "dst"})
 
@@ -40,13 +36,11 @@ def arcs(edges: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `src_label` and `dst_label` from a stored labeling; an end that it lacks is its own
-    label."""
+    """Add `src_label` and `dst_label` from a stored labeling; unlisted ends stand alone."""
     for end in ("src", "dst"):
-        named = labels.select("id", "label").toDF(end, f"{end}_label")
-        edges = edges.join(named, end, "left").withColumn(
-            f"{end}_label", F.coalesce(f"{end}_label", end)
-        )
+        label = f"{end}_label"
+        named = labels.select("id", "label").toDF(end, label)
+        edges = edges.join(named, end, "left").withColumn(label, F.coalesce(label, end))
     return edges
 
 
@@ -67,6 +61,14 @@ def relabeled(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     )
 
 
+def _lowest_names(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each vertex by the id of lowest hash among itself and its neighbors; add `degree`."""
+    own, other = (F.xxhash64(F.lit(seed), name) for name in ("id", "neighbor"))
+    lower = F.when(other < own, F.col("neighbor")).otherwise(F.col("id"))
+    lowest = F.min_by(lower, F.least(own, other)).alias("label")
+    return arcs(edges).groupBy("id").agg(lowest, F.count("*").alias("degree"))
+
+
 @dataclass(frozen=True)
 class Components:
     """The connected components of some `edges`.
@@ -89,21 +91,15 @@ class Components:
         """
         passes, rest = [], edges
         for number in itertools.count():
-            own, other = (F.xxhash64(F.lit(number), name) for name in ("id", "neighbor"))
-            lower = F.when(other < own, F.col("neighbor")).otherwise(F.col("id"))
-            name = F.min_by(lower, F.least(own, other)).alias("label")
-            passes.append(
-                materialize(arcs(rest).groupBy("id").agg(name, F.count("*").alias("degree")))
-            )
+            passes.append(materialize(_lowest_names(rest, seed=number)))
             rest, n_left = materialize_counted(
                 contracted(rest.select("src", "dst"), passes[-1]).where("src != dst").distinct()
             )
             if n_left <= COMPONENT_EDGES.of(edges):
                 break
 
-        labels = map_groups(
-            rest.withColumn("_all", F.lit(True)), ["_all"], component_table, LABELS_SCHEMA
-        )
+        rest = rest.withColumn("_all", F.lit(True))
+        labels = map_groups(rest, ["_all"], component_table, LABELS_SCHEMA)
         for names in reversed(passes):
             labels = materialize(relabeled(names, labels))
         sizes, measured = materialize_measured(

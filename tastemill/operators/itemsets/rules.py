@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.itemsets import is_subset, rarest_first
+from tastemill.operators.itemsets.projections import is_subset, rarest_first
 from tastemill.plans.ordering import top_k
 from tastemill.plans.scratch import materialize
 from tastemill.plans.skew import spread
@@ -30,8 +30,7 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
 def association_rules(
     itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Rules from an `antecedent` set to one `consequent` item, with support, confidence and
-    lift."""
+    """Rules from an `antecedent` set to one `consequent` item, with their confidence and lift."""
     antecedents = itemsets.select("items", "support").toDF("antecedent", "antecedent_support")
     consequents = _single_items(itemsets).toDF("consequent", "consequent_support")
     confidence = F.col("support") / F.col("antecedent_support")
@@ -59,9 +58,8 @@ def suggestions(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, k: in
     items as the mean basket has items, however long a single basket is.
     """
     supports = _single_items(itemsets)
-    by_trigger = rarest_first(
-        rules.select("antecedent", "consequent", "confidence"), "antecedent", supports
-    )
+    rules = rules.select("antecedent", "consequent", "confidence")
+    by_trigger = rarest_first(rules, "antecedent", supports)
     triggered = materialize(by_trigger.withColumn("item", F.col("rarest_first")[0]))
     best = (
         spread(baskets.join(supports, "item", "left_semi"), "basket")

@@ -77,8 +77,7 @@ def genre_gender_means(ratings: DataFrame, viewers: DataFrame, movies: DataFrame
 
 
 def catalog_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every catalog movie with its ratings, raters and mean; an unrated one gets the neutral
-    mean."""
+    """Every catalog movie with its ratings, raters and mean, which is neutral if unrated."""
     audience = (
         rating_totals(ratings, *PAIR)
         .groupBy("movie_id")
@@ -155,9 +154,8 @@ def top_movies_per_genre(
 ) -> DataFrame:
     """The `k` best-rated movies of each single genre for each gender, among those rated enough."""
     means = mean_ratings(with_gender(ratings, viewers, GENDERS), "movie_id", "gender")
-    qualified = means.where(
-        F.col("n_ratings") >= min_ratings
-    ).join(movie_genres(movies), "movie_id")
+    rated_enough = means.where(F.col("n_ratings") >= min_ratings)
+    qualified = rated_enough.join(movie_genres(movies), "movie_id")
     return top_k(qualified, ["genre", "gender"], best_first(), k, "movie_rank").select(
         "genre", "gender", "movie_rank", "movie_id", "n_ratings", "avg_rating"
     )

@@ -43,7 +43,7 @@ def overlapping_pairs(
 ) -> DataFrame:
     """Return the pairs `a` < `b` with `n_common` >= `min_shared`, and the sums of `terms`.
 
-    With `focus`, a frame of distinct `set_id`, only pairs with at least one of those sets are
+    With `focus`, a frame of `set_id`, only pairs with at least one of those sets are
     formed. `sets` is read more than once, so it should be a stored table.
     """
     if min_shared < 1:
@@ -97,7 +97,8 @@ def co_occurrences(
     if focus is None:
         return meet(sets, sets).where(ordered)
 
-    marked = sets.join(focus.withColumn("_in_focus", F.lit(True)), "set_id", "left")
+    focus = materialize(focus.select("set_id", F.lit(True).alias("_in_focus")).distinct())
+    marked = sets.join(focus, "set_id", "left")
     met = meet(sets.join(focus, "set_id", "left_semi"), marked)
     once = met.where(ordered | F.col("_in_focus").isNull()).drop("_in_focus")
     return _swap_unless(once, ordered, carried)

@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.stats import comparable, rmse, safe_divide
-from tastemill.operators.baselines import STRANGER_RATING
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup, mean_ratings
-from tastemill.operators.neighborhoods import highest_id_raters, most_similar_raters
+from tastemill.operators.prediction.baselines import STRANGER_RATING
+from tastemill.operators.prediction.neighborhoods import highest_id_raters, most_similar_raters
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.similarity import correlations, most_similar
 from tastemill.plans.limits import CROWD_SIZE
 from tastemill.plans.ordering import top_k, with_group_position
 from tastemill.plans.scratch import materialize, materialize_measured
 from tastemill.plans.skew import spread
+from tastemill.plans.summaries import summary_rows
 
 NEIGHBORHOOD_SIZE = 5
 
@@ -32,8 +33,7 @@ def top_neighbors(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE
 
 
 def raw_predictions(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE) -> DataFrame:
-    """The user's mean plus the neighbors' weighted deviation as `raw`, for pairs with a
-    neighbor."""
+    """The user's mean plus the neighbors' weighted deviation as `raw`, where there are any."""
     raw = comparable(F.max("user_mean") + _weighted_deviation()).alias("raw")
     return top_neighbors(train, pairs, k).groupBy(*PAIR).agg(raw)
 
@@ -136,28 +136,21 @@ def movie_based_predictions(
 
 
 def size_sweep(train: DataFrame, test: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The errors of the raw predictions for each neighborhood size `k`, from one neighbor
-    search."""
+    """The errors of the raw predictions for each neighborhood size `k`, from a single search."""
     shifts = [_weighted_deviation(F.col("neighbor_rank") <= k).alias(f"shift_{k}") for k in sizes]
-    errors = {k: F.col("user_mean") + F.col(f"shift_{k}") - F.col("rating") for k in sizes}
-    outcomes = [
-        F.struct(
-            F.lit(k).alias("k"),
-            F.count("*").alias("n_pairs"),
-            rmse(error).alias("rmse"),
-            F.avg(F.abs(error)).alias("mae"),
-        )
-        for k, error in errors.items()
-    ]
-    return (
+    predictions = (
         top_neighbors(train, test, max(sizes))
         .groupBy(*PAIR)
         .agg(F.max("user_mean").alias("user_mean"), *shifts)
-        .join(test, PAIR)
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
     )
 
+    def outcome(k: int) -> dict[str, Column]:
+        error = F.col("user_mean") + F.col(f"shift_{k}") - F.col("rating")
+        mae = F.avg(F.abs(error))
+        return {"k": F.lit(k), "n_pairs": F.count("*"), "rmse": rmse(error), "mae": mae}
+
+    return summary_rows(predictions.join(test, PAIR), [outcome(k) for k in sizes])
+
 
 def recommendations(
     ratings: DataFrame, n_movies: int = 10, k: int = NEIGHBORHOOD_SIZE, min_shared: int = 3
@@ -198,16 +191,14 @@ def _decisive_votes(neighbors: DataFrame, theirs: DataFrame, n_movies: int) -> D
     n_theirs = F.col("n_theirs")
     is_longest = F.row_number().over(own.orderBy(n_theirs.desc(), "neighbor_id")) == 1
     depth = n_movies + F.col("n_own") + F.sum(n_theirs).over(own) - n_theirs
-    marked = materialize(
-        neighbors.withColumn("depth", F.when(is_longest & (depth < n_theirs), depth))
-    )
+    is_cut_short = is_longest & (depth < n_theirs)
+    marked = materialize(neighbors.withColumn("depth", F.when(is_cut_short, depth)))
     prolific = marked.where(F.col("depth").isNotNull())
     in_full = spread(marked.where(F.col("depth").isNull()), "user_id").join(theirs, "neighbor_id")
 
     histories = materialize(theirs.join(prolific, "neighbor_id", "left_semi"))
-    ranked = with_group_position(
-        histories, ["neighbor_id"], [F.desc("rating"), "movie_id"], "place", "n"
-    )
+    liked_first = [F.desc("rating"), "movie_id"]
+    ranked = with_group_position(histories, ["neighbor_id"], liked_first, "place", "n")
     leading = prolific.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
     wanted = (
         leading.join(ranked.hint("merge"), ["neighbor_id", "place"])

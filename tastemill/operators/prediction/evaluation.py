@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.stats import ERROR_BANDS, error_band
+from tastemill.functions.stats import ERROR_BANDS, error_band, rmse
 from tastemill.operators.ratings import PAIR
 
 
@@ -16,8 +16,7 @@ def prediction_errors(predictions: DataFrame, truth: DataFrame) -> DataFrame:
 
 
 def band_totals(errors: DataFrame, *keys: str, count: str | None = None) -> DataFrame:
-    """`n_pairs` and summed `squared_error` per group and error band, in a form that can be added
-    to.
+    """`n_pairs` and summed `squared_error` per group and error band; both can be added to.
 
     `count` names a column that says how many predictions a row stands for.
     """
@@ -30,8 +29,39 @@ def band_totals(errors: DataFrame, *keys: str, count: str | None = None) -> Data
 def band_report(totals: DataFrame, *keys: str) -> DataFrame:
     """From `band_totals`, each non-empty band's `n_pairs` beside its whole group's `rmse`."""
     group = Window.partitionBy(*keys)
-    rmse = F.sqrt(F.sum("squared_error").over(group) / F.sum("n_pairs").over(group))
-    return totals.select(*keys, "band", "n_pairs", rmse.alias("rmse"))
+    mean_square = F.sum("squared_error").over(group) / F.sum("n_pairs").over(group)
+    return totals.select(*keys, "band", "n_pairs", F.sqrt(mean_square).alias("rmse"))
+
+
+def error_measures(errors: DataFrame, *keys: str) -> DataFrame:
+    """Per group: `n_pairs`, `rmse`, the mean absolute error `mae`, and the mean error `bias`."""
+    error = F.col("error")
+    return errors.groupBy(*keys).agg(
+        F.count("*").alias("n_pairs"),
+        rmse(error).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+    )
+
+
+def list_quality(lists: DataFrame, liked: DataFrame, *keys: str) -> DataFrame:
+    """How well ranked lists of recommendations find the distinct held-out pairs in `liked`.
+
+    Per group: the `n_users` with a list, the `n_movies` offered at all, the `n_hits`, their share
+    of the entries as `precision`, and the `mean_hit_rank` at which they stand.
+    """
+    hit = F.col("hit").isNotNull()
+    return (
+        lists.join(liked.select(*PAIR, F.lit(True).alias("hit")), PAIR, "left")
+        .groupBy(*keys)
+        .agg(
+            F.count_if(F.col("movie_rank") == 1).alias("n_users"),
+            F.count_distinct("movie_id").alias("n_movies"),
+            F.count_if(hit).alias("n_hits"),
+            F.avg(hit.cast("double")).alias("precision"),
+            F.avg(F.when(hit, F.col("movie_rank"))).alias("mean_hit_rank"),
+        )
+    )
 
 
 @dataclass(frozen=True)

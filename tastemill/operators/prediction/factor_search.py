@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.stats import rmse
 from tastemill.functions.vectors import dot
 from tastemill.kernels.linear import highest_products
-from tastemill.operators.factors import FactorModel, FactorSettings, RatingMatrix
+from tastemill.operators.prediction.factors import FactorModel, FactorSettings, RatingMatrix
 from tastemill.plans.groups import match_in_blocks
 from tastemill.plans.limits import BLOCK_VECTORS
 from tastemill.plans.ordering import top_k, with_row_index
@@ -104,9 +104,8 @@ def compare_settings(
     Equal errors keep the order of `grid`. Up to `parallelism` models are trained at a time.
     """
     matrix = RatingMatrix(train)
-    ratings = train.withColumn("is_test", F.lit(False)).union(
-        test.withColumn("is_test", F.lit(True))
-    )
+    ratings = train.withColumn("is_test", F.lit(False))
+    ratings = ratings.unionByName(test.withColumn("is_test", F.lit(True)))
     error = F.col("score") - F.col("rating")
     on_train, on_test = F.when(~F.col("is_test"), error), F.when(F.col("is_test"), error)
 

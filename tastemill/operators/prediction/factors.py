@@ -65,8 +65,7 @@ class FactorModel:
         settings.write.json(f"{path}/settings", mode="overwrite")
 
     def side(self, entity: str) -> DataFrame:
-        """The vectors of 'user' or 'movie', as `user_id` or `movie_id`, `n_ratings` and
-        `vector`."""
+        """The rows of 'user' or 'movie', with the id named `user_id` or `movie_id`."""
         rows = self.vectors.where(F.col("entity") == entity)
         return rows.select(F.col("entity_id").alias(f"{entity}_id"), "n_ratings", "vector")
 
@@ -158,9 +157,8 @@ class RatingMatrix:
         )
         self._n_ratings = measured["n_ratings"] or 0
         self._has_copies = (measured["n_copies"] or 1) > 1
-        self._n_blocks = min(
-            _MAX_BLOCKS, _MIN_BLOCKS + math.isqrt(self._n_ratings // _RATINGS_PER_TILE)
-        )
+        n_tiles = self._n_ratings // _RATINGS_PER_TILE
+        self._n_blocks = min(_MAX_BLOCKS, _MIN_BLOCKS + math.isqrt(n_tiles))
 
         cells = self._with_index(self._with_index(ratings, "user"), "movie")
         # A fixed row order fixes the order of floating-point sums, so that reruns agree.
@@ -202,12 +200,10 @@ class RatingMatrix:
         ).fit(self._cells)
 
         factors = fitted.userFactors.union(fitted.itemFactors).toDF("index", "features")
-        vectors = self._index.join(factors, "index").select(
-            "entity", "entity_id", "n_ratings", F.col("features").cast(
-                "array<double>"
-            ).alias("vector")
-        )
+        owner = ["entity", "entity_id", "n_ratings"]
+        vector = F.col("features").cast("array<double>").alias("vector")
+        vectors = self._index.join(factors, "index").select(*owner, vector)
         if self._has_copies:
             mean = F.array(*[F.avg(F.col("vector")[i]) for i in range(settings.rank)])
-            vectors = vectors.groupBy("entity", "entity_id", "n_ratings").agg(mean.alias("vector"))
+            vectors = vectors.groupBy(*owner).agg(mean.alias("vector"))
         return FactorModel(materialize(vectors), settings)

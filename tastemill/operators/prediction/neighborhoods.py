@@ -121,7 +121,7 @@ class _Audience:
     @functools.cached_property
     def niche_totals(self) -> DataFrame:
         """Correlation sums over shared niche movies, for pairs with at least one target user."""
-        askers = self.targets.select(F.col("user_id").alias("set_id")).distinct()
+        askers = self.targets.select(F.col("user_id").alias("set_id"))
         matches = co_occurrences(_histories(self.niche), askers, fan_out_join)
         totals = pair_totals(matches, correlation_terms)
         return totals if self.popular is None else materialize(totals)

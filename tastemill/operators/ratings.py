@@ -36,8 +36,7 @@ def valid_ratings(ratings: DataFrame, scale: Scale) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame, scale: Scale) -> DataFrame:
-    """One valid rating per user and movie: the latest, an undated one being oldest, then the
-    highest."""
+    """One valid rating per user and movie: the latest (undated is oldest), then the highest."""
     latest = F.max(F.struct("rated_at", "rating")).alias("latest")
     winners = valid_ratings(ratings, scale).groupBy(*PAIR).agg(latest)
     return winners.select(*PAIR, "latest.rating", "latest.rated_at")
@@ -59,15 +58,13 @@ def by_entity(ratings: DataFrame, *columns: str) -> DataFrame:
 
 def dense_ids(ratings: DataFrame) -> DataFrame:
     """Give the users, and apart from them the movies, a `dense_index` from 0 in order of id."""
-    indexes = [
-        with_row_index(
-            ratings.select(F.col(f"{entity}_id").alias("entity_id")).distinct(),
-            ["entity_id"],
-            "dense_index",
-        ).select(F.lit(entity).alias("entity"), "*")
-        for entity in ("user", "movie")
-    ]
-    return indexes[0].unionByName(indexes[1])
+
+    def indexed(entity: str) -> DataFrame:
+        ids = ratings.select(F.col(f"{entity}_id").alias("entity_id")).distinct()
+        numbered = with_row_index(ids, ["entity_id"], "dense_index")
+        return numbered.select(F.lit(entity).alias("entity"), "*")
+
+    return indexed("user").unionByName(indexed("movie"))
 
 
 @dataclass(frozen=True)
@@ -92,8 +89,7 @@ class Holdout:
         return cls(train, test, pairs)
 
     def coverage(self) -> DataFrame:
-        """The test ratings with `coverage`: whether training knows their user, their movie or
-        both."""
+        """The test ratings with `coverage`: whether training knows their user and movie."""
         marked = self.test
         for key in PAIR:
             known = materialize(self.train.select(key).distinct())

@@ -28,16 +28,10 @@ def match_in_blocks(
     of stripes is a block. The kernel returns rows of `id`, `match_id` and `value`.
     """
     block = ["cell", "_row", "_column"]
-    left = probes.select(
-        "*", shard_of(
-            probe_stripes, "id"
-        ).alias("_row"), every_shard(target_stripes).alias("_column")
-    )
-    right = targets.select(
-        "*", every_shard(probe_stripes).alias("_row"), shard_of(
-            target_stripes, "id"
-        ).alias("_column")
-    )
+    left = probes.withColumn("_row", shard_of(probe_stripes, "id"))
+    left = left.withColumn("_column", every_shard(target_stripes))
+    right = targets.withColumn("_column", shard_of(target_stripes, "id"))
+    right = right.withColumn("_row", every_shard(probe_stripes))
     blocks = spread(left, *block).groupBy(*block).cogroup(spread(right, *block).groupBy(*block))
     return blocks.applyInArrow(
         lambda some, others: kernel(some, others), "id long, match_id long, value double"

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.session import FORCE_SKEW_JOIN
 from tastemill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -69,10 +70,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the stored rows."""
     path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
+    with _splitting_skewed_joins(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def _splitting_skewed_joins(spark: SparkSession) -> Iterator[None]:
+    """Unless the session has its own choice, split hot join partitions even at an extra shuffle."""
+    if spark.conf.get(FORCE_SKEW_JOIN, None) is not None:
+        yield
+        return
+    spark.conf.set(FORCE_SKEW_JOIN, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(FORCE_SKEW_JOIN)
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `frame` and take whole-table aggregates in the same pass."""
     observation = Observation()

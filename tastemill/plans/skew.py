@@ -21,8 +21,7 @@ def shuffle_width(frame: DataFrame) -> int:
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash-partition by `keys` at full width, for steps whose cost far exceeds their input bytes.
 
-    Adaptive execution sizes partitions by bytes and would otherwise fold such a step into few
-    tasks.
+    Adaptive execution sizes partitions by bytes and would fold such a step into few tasks.
     """
     return frame.repartition(shuffle_width(frame), *keys)
 
@@ -38,8 +37,7 @@ def every_shard(n_shards: Column) -> Column:
 
 
 def oversized_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """Return the keys with more than `max_rows` rows and their `n_rows`, or None if there is
-    none."""
+    """The keys with more than `max_rows` rows and their `n_rows`, or None if there is none."""
     sizes = frame.groupBy(*keys).agg(F.count("*").alias("n_rows"))
     oversized, n_oversized = materialize_counted(sizes.where(F.col("n_rows") > max_rows))
     return oversized if n_oversized else None

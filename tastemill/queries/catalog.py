@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.queries import (
     clustering,
+    comparisons,
     factors,
     graph,
     itemsets,
@@ -28,6 +29,7 @@ _MODULES = (
     similarity,
     neighbors,
     factors,
+    comparisons,
     clustering,
     graph,
     streams,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import is_usable
 from tastemill.jobs.clustering import cluster_specimens
-from tastemill.operators import clusters, linkage, spatial
-from tastemill.operators.embeddings import approximate_neighbors
+from tastemill.operators.clustering import clusters, linkage, spatial
+from tastemill.operators.clustering.embeddings import approximate_neighbors
 from tastemill.plans.ordering import with_group_position
 from tastemill.plans.scratch import materialize, scratch_path
 from tastemill.queries.sql_parts import USABLE_SPECIMENS
@@ -38,9 +38,8 @@ def _plot_members(
 
 def _embedding_points(spark: SparkSession, folder: str) -> DataFrame:
     vector = F.col("embedding").cast("array<double>").alias("vector")
-    points = load_table(spark, folder, "embeddings").select(
-        F.col("vec_id").alias("id"), vector, "label"
-    )
+    embeddings = load_table(spark, folder, "embeddings")
+    points = embeddings.select(F.col("vec_id").alias("id"), vector, "label")
     return points.where(is_usable(F.col("vector"), EMBEDDING_DIMENSIONS))
 
 
@@ -108,8 +107,7 @@ FROM nearest a LEFT JOIN nearest b ON b.specimen_id = a.best.id"""
 
 
 def nearest_centroid_species(spark: SparkSession, folder: str) -> DataFrame:
-    """Each specimen's nearest species centroid, to label the unlabeled and expose doubtful
-    labels."""
+    """Each specimen's nearest species centroid, to fill in labels and expose doubtful ones."""
     return (
         clusters.nearest_labels(_points(spark, folder), _DIMENSIONS)
         .select("id", "label", "nearest_label", "distance")
@@ -142,8 +140,7 @@ def plot_merge_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plot_cluster_species(spark: SparkSession, folder: str) -> DataFrame:
-    """The species counts of each plot's clusters, and the commonest species as the cluster's
-    name."""
+    """The species counts of each plot's clusters, and the commonest as the cluster's name."""
     counts = materialize(clusters.label_counts(_plot_members(spark, folder), "plot_id"))
     return (
         counts.dropna(subset=["label"])
@@ -162,9 +159,8 @@ def misassigned_by_cluster_count(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each plot's written cluster report."""
     members = materialize(_plot_members(spark, folder))
-    names = materialize(
-        clusters.cluster_names(clusters.label_counts(members, "plot_id"), "plot_id")
-    )
+    counts = clusters.label_counts(members, "plot_id")
+    names = materialize(clusters.cluster_names(counts, "plot_id"))
     lines = clusters.report_lines(members, names, "plot_id")
     numbered = with_group_position(lines, ["plot_id"], clusters.REPORT_ORDER, "line_no", "n_lines")
     report = materialize(numbered.select("plot_id", "line_no", "line"))

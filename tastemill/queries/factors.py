@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.stats import ERROR_BANDS, error_band_number, rmse
-from tastemill.operators.evaluation import prediction_errors
-from tastemill.operators.factor_search import best_movies, compare_settings
-from tastemill.operators.factors import FactorModel, FactorSettings
+from tastemill.operators.prediction.evaluation import prediction_errors
+from tastemill.operators.prediction.factor_search import best_movies, compare_settings
+from tastemill.operators.prediction.factors import FactorModel, FactorSettings
 from tastemill.operators.ratings import WHOLE_STARS, latest_ratings
 from tastemill.plans.scratch import scratch_path
 from tastemill.queries.inputs import load_holdout
@@ -79,8 +79,7 @@ def factor_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def factor_fold_in(spark: SparkSession, folder: str) -> DataFrame:
-    """Vectors for the users of `star_ratings` whom the stored model lacks, without training
-    again."""
+    """Vectors for the users of `star_ratings` whom the stored model lacks, without retraining."""
     model = _stored_model(spark, folder)
     latest = latest_ratings(load_table(spark, folder, "star_ratings"), WHOLE_STARS)
     return model.in_columns(model.fold_in(latest))

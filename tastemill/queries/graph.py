@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs.graph import write_member_lists
-from tastemill.operators import communities, paths
-from tastemill.operators import graph as graphs
-from tastemill.operators.graph import Graph
-from tastemill.operators.louvain import modular_communities
+from tastemill.operators.graph import communities, cuts, paths, structure
+from tastemill.operators.graph.louvain import modular_communities
+from tastemill.operators.graph.modularity import attribute_modularity
+from tastemill.operators.graph.structure import Graph
 from tastemill.operators.ratings import HALF_STARS, latest_ratings, rated_pairs
 from tastemill.plans.ordering import ordered_lists
 from tastemill.plans.scratch import materialize, scratch_path
@@ -36,7 +36,7 @@ def _graph(spark: SparkSession, folder: str) -> Graph:
 
 
 def _best_cut(graph: Graph) -> DataFrame:
-    return communities.best_cut(graph, communities.scored_edges(graph.components))
+    return cuts.best_cut(graph, cuts.scored_edges(graph.components))
 
 
 def graph_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ SELECT count(*) AS n_vertices, (SELECT count(*) FROM edges) AS n_edges FROM degr
 
 def co_rating_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The stored edge list, with the number of movies behind each edge."""
-    edges = graphs.co_rating_edges(materialize(rated_pairs(_ratings(spark, folder))))
+    edges = structure.co_rating_edges(materialize(rated_pairs(_ratings(spark, folder))))
     return write_table(edges, scratch_path(spark, "edges"))
 
 
@@ -113,7 +113,7 @@ def segment_modularity(spark: SparkSession, folder: str) -> DataFrame:
         "occupation",
         F.substring("zip_code", 1, 3).alias("zip_area"),
     )
-    return communities.attribute_modularity(_graph(spark, folder), attributes)
+    return attribute_modularity(_graph(spark, folder), attributes)
 
 
 SEGMENT_MODULARITY_SQL = f"""
@@ -142,7 +142,7 @@ def betweenness_communities(spark: SparkSession, folder: str) -> DataFrame:
 def rescored_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's community when the edges are scored anew after each removal of top ones."""
     graph = _graph(spark, folder)
-    return communities.memberships(graph, communities.rescored_cut(graph))
+    return communities.memberships(graph, cuts.rescored_cut(graph))
 
 
 def approx_communities(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,6 +161,13 @@ def community_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def community_bridges(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the `betweenness_communities` are linked, and by which two users above all."""
+    graph = _graph(spark, folder)
+    scored = cuts.scored_edges(graph.components)
+    return communities.bridges(scored, cuts.best_cut(graph, scored))
+
+
 def community_favorites(spark: SparkSession, folder: str) -> DataFrame:
     """The five movies that each of the `betweenness_communities` rates best."""
     latest = latest_ratings(_ratings(spark, folder), HALF_STARS)

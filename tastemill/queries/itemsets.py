@@ -8,8 +8,22 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.text import format_ids
 from tastemill.jobs.itemsets import CASES, write_report
-from tastemill.operators import itemsets, rules
-from tastemill.operators.itemsets import RelativeSupport
+from tastemill.operators.itemsets import rules
+from tastemill.operators.itemsets.baskets import (
+    RelativeSupport,
+    basket_lists,
+    count_baskets,
+    item_supports,
+    make_baskets,
+)
+from tastemill.operators.itemsets.candidates import (
+    chunk_candidates,
+    count_candidates,
+    next_candidates,
+    two_pass_itemsets,
+)
+from tastemill.operators.itemsets.mining import frequent_itemsets, frequent_pairs, preview_itemsets
+from tastemill.operators.itemsets.report import listed
 from tastemill.operators.means import GENDERS
 from tastemill.plans.scratch import materialize, scratch_path
 from tastemill.sources.tables import load_table
@@ -26,24 +40,23 @@ def _inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
 def _male_baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     """The movie baskets of the male users, and their number."""
     baskets = CASES[1].baskets(*_inputs(spark, folder))
-    return baskets, itemsets.count_baskets(baskets)
+    return baskets, count_baskets(baskets)
 
 
 def _movie_sets(baskets: DataFrame, n_baskets: int) -> DataFrame:
-    return materialize(itemsets.frequent_itemsets(baskets, MOVIE_SET_SUPPORT.count(n_baskets)))
+    return materialize(frequent_itemsets(baskets, MOVIE_SET_SUPPORT.count(n_baskets)))
 
 
 def _viewer_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return itemsets.frequent_itemsets(CASES[2].baskets(*_inputs(spark, folder)), MIN_SUPPORT)
+    return frequent_itemsets(CASES[2].baskets(*_inputs(spark, folder)), MIN_SUPPORT)
 
 
 def _all_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return itemsets.make_baskets(load_table(spark, folder, "star_ratings"), "user_id", "movie_id")
+    return make_baskets(load_table(spark, folder, "star_ratings"), "user_id", "movie_id")
 
 
 def _mining_sql(baskets: str, threshold: str) -> str:
-    """Define `frequent` (segment, items, support) over the rows (segment, basket, item) of
-    `baskets`.
+    """Define `frequent` (segment, items, support) over `baskets` (segment, basket, item).
 
     `threshold` is an expression over a segment's `n_baskets`.
     """
@@ -90,7 +103,7 @@ pairs AS (
 
 def frequent_movie_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Every set of movies that 1% of the male users, and at least 20, have all rated."""
-    return itemsets.listed(_movie_sets(*_male_baskets(spark, folder)), "movie_ids")
+    return listed(_movie_sets(*_male_baskets(spark, folder)), "movie_ids")
 
 
 FREQUENT_MOVIE_SETS_SQL = f"""
@@ -101,7 +114,7 @@ FROM frequent"""
 
 def frequent_viewer_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Every set of female users who have all rated the same 20 movies or more."""
-    return itemsets.listed(_viewer_sets(spark, folder), "user_ids")
+    return listed(_viewer_sets(spark, folder), "user_ids")
 
 
 FREQUENT_VIEWER_SETS_SQL = f"""
@@ -113,7 +126,7 @@ FROM frequent"""
 def viewer_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Each male user's basket of movies, whole and without its infrequent movies."""
     baskets, n_baskets = _male_baskets(spark, folder)
-    lists = itemsets.basket_lists(baskets, MOVIE_SET_SUPPORT.count(n_baskets))
+    lists = basket_lists(baskets, MOVIE_SET_SUPPORT.count(n_baskets))
     return lists.toDF("user_id", "n_movies", "movie_ids", "frequent_movie_ids")
 
 
@@ -129,7 +142,7 @@ GROUP BY user_id"""
 
 def frequent_movie_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of movies that at least 20 users have both rated."""
-    pairs = itemsets.frequent_pairs(_all_baskets(spark, folder), MIN_SUPPORT)
+    pairs = frequent_pairs(_all_baskets(spark, folder), MIN_SUPPORT)
     return pairs.withColumnsRenamed({"a": "movie_a", "b": "movie_b"})
 
 
@@ -139,9 +152,9 @@ FREQUENT_MOVIE_PAIRS_SQL = f"WITH {_PAIRS} SELECT * FROM pairs"
 def candidate_triple_supports(spark: SparkSession, folder: str) -> DataFrame:
     """The triples of movies whose three pairs are all frequent, each counted over all baskets."""
     baskets = _all_baskets(spark, folder)
-    pairs = itemsets.frequent_pairs(baskets, MIN_SUPPORT).select(F.array("a", "b").alias("items"))
-    triples = itemsets.next_candidates(materialize(pairs), 2, itemsets.item_supports(baskets))
-    return itemsets.count_candidates(baskets, triples).select(
+    pairs = frequent_pairs(baskets, MIN_SUPPORT).select(F.array("a", "b").alias("items"))
+    triples = next_candidates(materialize(pairs), 2, item_supports(baskets))
+    return count_candidates(baskets, triples).select(
         *[F.col("items")[i].alias(f"movie_{letter}") for i, letter in enumerate("abc")],
         "support",
         (F.col("support") >= MIN_SUPPORT).alias("is_frequent"),
@@ -167,8 +180,8 @@ def chunk_candidate_sets(spark: SparkSession, folder: str) -> DataFrame:
     each with its support over all baskets."""
     baskets, n_baskets = _male_baskets(spark, folder)
     threshold = MOVIE_SET_SUPPORT.count(n_baskets)
-    candidates = itemsets.chunk_candidates(baskets, threshold, n_chunks=4)
-    return itemsets.count_candidates(baskets, candidates).select(
+    candidates = chunk_candidates(baskets, threshold, n_chunks=4)
+    return count_candidates(baskets, candidates).select(
         format_ids("items").alias("movie_ids"),
         "n_chunks",
         "support",
@@ -192,10 +205,21 @@ SELECT array_to_string(items, ',') AS movie_ids, n_chunks, count(*) AS support,
 FROM holders GROUP BY items, n_chunks"""
 
 
+def two_pass_movie_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The `frequent_movie_sets` by the other method: mined in chunks, then counted again."""
+    baskets, n_baskets = _male_baskets(spark, folder)
+    found = two_pass_itemsets(baskets, MOVIE_SET_SUPPORT.count(n_baskets), n_chunks=4)
+    return listed(found, "movie_ids")
+
+
+TWO_PASS_MOVIE_SETS_SQL = FREQUENT_MOVIE_SETS_SQL
+
+
 def itemset_report(spark: SparkSession, folder: str) -> DataFrame:
     """The written reports of the frequent movie sets (case 1) and viewer sets (case 2)."""
     found = {
-        1: _movie_sets(*_male_baskets(spark, folder)), 2: materialize(_viewer_sets(spark, folder))
+        1: _movie_sets(*_male_baskets(spark, folder)),
+        2: materialize(_viewer_sets(spark, folder)),
     }
     first, second = (
         write_report(sets, scratch_path(spark, "report")).select(F.lit(case).alias("case_no"), "*")
@@ -217,7 +241,7 @@ FROM frequent GROUP BY ALL)"""
 def closed_movie_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent movie sets condensed to the closed ones, with the maximal ones marked."""
     closed = rules.closed_itemsets(_movie_sets(*_male_baskets(spark, folder)))
-    return itemsets.listed(closed, "movie_ids")
+    return listed(closed, "movie_ids")
 
 
 CLOSED_MOVIE_SETS_SQL = f"""
@@ -269,12 +293,10 @@ def frequent_sets_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     viewers, ratings = _inputs(spark, folder)
     segment = ["gender", "age"]
     members = viewers.where(F.col("gender").isin(*GENDERS) & F.col("age").isNotNull())
-    baskets = itemsets.make_baskets(
-        ratings.join(members, "user_id"), "user_id", "movie_id", segment
-    )
+    baskets = make_baskets(ratings.join(members, "user_id"), "user_id", "movie_id", segment)
     thresholds = SEGMENT_SUPPORT.per_segment(baskets, segment)
     return (
-        itemsets.frequent_itemsets(baskets, thresholds, segment)
+        frequent_itemsets(baskets, thresholds, segment)
         .join(thresholds, segment)
         .select(*segment, format_ids("items").alias("movie_ids"), "support", "n_baskets")
     )
@@ -297,7 +319,7 @@ def approx_frequent_sets(spark: SparkSession, folder: str) -> DataFrame:
     viewers, ratings = _inputs(spark, folder)
     case = CASES[1]
     n_baskets = case.rows(viewers, ratings.select("user_id").distinct()).count()
-    found = itemsets.preview_itemsets(
+    found = preview_itemsets(
         case.rows(viewers, ratings), case.basket, case.item, MOVIE_SET_SUPPORT.count(n_baskets)
     )
     return found.select(format_ids("items"), "support").toDF("movie_ids", "approx_support")

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs.prediction import write_accuracy
-from tastemill.operators import baselines, collaborative
-from tastemill.operators.evaluation import Accuracy, band_report, band_totals, prediction_errors
+from tastemill.operators.prediction import baselines, collaborative
+from tastemill.operators.prediction.evaluation import (
+    Accuracy,
+    band_report,
+    band_totals,
+    prediction_errors,
+)
 from tastemill.operators.ratings import HALF_STARS, PAIR, latest_ratings
 from tastemill.plans.scratch import materialize, scratch_path
 from tastemill.queries.inputs import load_holdout
@@ -14,8 +19,7 @@ from tastemill.sources.tables import load_table
 
 
 def _candidates_sql(values: str) -> str:
-    """Define `candidates`, whose weights are taken over ALL or the DISTINCT pairs of rating
-    values."""
+    """Define `candidates`, with weights over ALL or the DISTINCT pairs of rating values."""
     return f"""{HOLDOUT},
 weights AS (
     SELECT user_id, neighbor_id, count(*) AS n_common, {PEARSON} AS weight

@@ -42,8 +42,7 @@ FROM {name}"""
 
 
 def rating_matrix_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The size and density of both rating matrices, and the co-ratings that a pairwise job
-    faces."""
+    """The size and density of both rating matrices, and the co-ratings that a pair job faces."""
     summaries = {
         name: profiling.matrix_summary(valid_ratings(load_table(spark, folder, name), scale))
         for name, scale in _SCALES.items()

@@ -33,9 +33,8 @@ WHERE user_a < user_b GROUP BY ALL HAVING n_common >= 2"""
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """For each movie, the five that correlate best with it over at least ten common raters."""
     latest = latest_ratings(load_table(spark, folder, "star_ratings"), WHOLE_STARS)
-    weights = similarity.correlations(
-        materialize(latest.drop("rated_at")), "movie_id", "user_id", 10
-    )
+    latest = materialize(latest.drop("rated_at"))
+    weights = similarity.correlations(latest, "movie_id", "user_id", min_shared=10)
     return (
         similarity.most_similar(weights, 5)
         .select("a", "rank", "b", "n_common", "weight")

@@ -44,8 +44,7 @@ FROM rate_events JOIN viewers USING (user_id) WHERE gender IS NOT NULL GROUP BY
 
 
 def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each movie's standing and retracted ratings in the feed, and the mean of the standing
-    ones."""
+    """Each movie's standing and retracted ratings, and the mean of the standing ones."""
     return StandingMeans(spark, _store(spark)).catch_up(_stream(spark, folder))
 
 
@@ -74,8 +73,7 @@ FROM rate_events WHERE rated_at BETWEEN 0 AND 4102444799 GROUP BY ALL"""
 
 
 def stream_prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's error bands and RMSE of predicting the feed's ratings by the stored movie
-    means."""
+    """Each day's error bands and RMSE of predicting the feed's ratings by stored movie means."""
     job = PredictionMonitor(spark, _store(spark), load_table(spark, folder, "star_ratings"))
     return job.catch_up(_stream(spark, folder))
 

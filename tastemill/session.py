@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a blockbuster's join partition is worth the extra shuffle that it may cause.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_JOIN: "true",
     # The streams remember every event id, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

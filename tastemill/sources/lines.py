@@ -71,8 +71,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a line. If `parse` gives null and `reject_as` is set, the line gets that
-    status."""
+    """One field of a line. If it has a `reject_as`, a line where `parse` gives null gets that."""
 
     name: str
     parse: Callable[[Column], Column]

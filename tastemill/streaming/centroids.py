@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.stats import comparable
-from tastemill.operators.clusters import centroids, measurement_columns, specimen_points
+from tastemill.operators.clustering.clusters import centroids, measurement_columns, specimen_points
 from tastemill.sources.tables import MEASUREMENTS
 from tastemill.streaming.job import StreamJob
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs.upkeep import RatingStore
-from tastemill.operators.factors import VECTORS_SCHEMA, FactorModel, FactorSettings
+from tastemill.operators.prediction.factors import VECTORS_SCHEMA, FactorModel, FactorSettings
 from tastemill.plans.scratch import materialize
 from tastemill.streaming.job import StreamJob
 

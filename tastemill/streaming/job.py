@@ -34,8 +34,7 @@ class StreamJob(abc.ABC):
         """The current result, read from the stored tables."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: `every` so often, such as '1 minute', or else until the input is used
-        up."""
+        """Start or resume: with a batch `every` so often, such as '1 minute', or to catch up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.dates import SECONDS_PER_DAY, received_day, utc_day
 from tastemill.jobs.upkeep import RatingStore
-from tastemill.operators.evaluation import band_report, band_totals
 from tastemill.operators.feed import rate_events
 from tastemill.operators.means import (
     NEUTRAL_RATING,
@@ -14,6 +13,7 @@ from tastemill.operators.means import (
     rating_totals,
     with_gender,
 )
+from tastemill.operators.prediction.evaluation import band_report, band_totals
 from tastemill.operators.ratings import PAIR, WHOLE_STARS, valid_ratings
 from tastemill.sources.tables import SCHEMAS
 from tastemill.streaming.job import StreamJob
@@ -122,9 +122,8 @@ class PredictionMonitor(StreamJob):
         self._totals = self.table("totals", schema, "received_day", "band")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rate_events(stream).select(
-            received_day().alias("received_day"), "movie_id", "rating"
-        )
+        day = received_day().alias("received_day")
+        return rate_events(stream).select(day, "movie_id", "rating")
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         error = F.coalesce("avg_rating", F.lit(NEUTRAL_RATING)) - F.col("rating")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.graph import MIN_SHARED_MOVIES, co_rating_edges
+from tastemill.operators.graph.structure import MIN_SHARED_MOVIES, co_rating_edges
 from tastemill.operators.overlap import (
     SET_PAIR,
     add_totals,
@@ -25,8 +25,7 @@ _PAIR_SCHEMA = "user_id bigint, movie_id bigint"
 
 
 class FrequentPairs(StreamJob):
-    """The pairs of movies that at least `min_support` users have both rated. Retractions are
-    ignored.
+    """The pairs of movies that at least `min_support` users have both rated, retracted or not.
 
     A batch adds only the pairs that its new movies form. A basket that grows very long would add
     quadratically many, so it leaves the stored counts and is consulted when pairs are published.
@@ -48,11 +47,8 @@ class FrequentPairs(StreamJob):
         added = rows.join(self._long_baskets.read(before=batch), "user_id", "left_anti")
         users = added.select("user_id").distinct()
         earlier = self._baskets.read(before=batch).join(users, "user_id", "left_semi")
-        grown = materialize(
-            added.withColumn("is_new", F.lit(True)).union(
-                earlier.withColumn("is_new", F.lit(False))
-            )
-        )
+        grown = added.withColumn("is_new", F.lit(True))
+        grown = materialize(grown.unionByName(earlier.withColumn("is_new", F.lit(False))))
         sizes = grown.groupBy("user_id").count()
         self._long_baskets.write(batch, sizes.where(F.col("count") > BASKET_ITEMS.of(rows)))
 
@@ -75,9 +71,8 @@ class FrequentPairs(StreamJob):
         long_rows = self._baskets.read().join(self._long_baskets.read(), "user_id", "left_semi")
         holders, n_long_rows = materialize_counted(as_sets(long_rows, "movie_id", "user_id"))
         if n_long_rows:
-            candidates = counts.union(
-                overlapping_pairs(holders, self._min_support)
-            ).select(*SET_PAIR)
+            in_long_alone = overlapping_pairs(holders, self._min_support)
+            candidates = counts.union(in_long_alone).select(*SET_PAIR)
             sized = with_sizes(candidates, materialize(set_sizes(holders))).distinct()
             counts = add_totals(counts, pair_totals(shared_elements(sized, holders)))
         frequent = counts.where(F.col("n_common") >= self._min_support)
@@ -102,9 +97,8 @@ class CoRatingEdges(StreamJob):
     def commit(self, rows: DataFrame, batch: int) -> None:
         self._rated.write(batch, rows)
         rated, users = self._rated.read(), materialize(rows.select("user_id").distinct())
-        movies = materialize(
-            rated.join(users, "user_id", "left_semi").select("movie_id").distinct()
-        )
+        theirs = rated.join(users, "user_id", "left_semi")
+        movies = materialize(theirs.select("movie_id").distinct())
         nearby = materialize(rated.join(movies, "movie_id", "left_semi"))
         linked = co_rating_edges(nearby, self._min_shared, users)
         self.edges.write(batch, linked.join(self.edges.read(), ["src", "dst"], "left_anti"))

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tastemill.operators import clusters, linkage, spatial
-from tastemill.operators.embeddings import approximate_neighbors
+from tastemill.operators.clustering import clusters, linkage, spatial
+from tastemill.operators.clustering.embeddings import approximate_neighbors
+from tastemill.operators.clustering.whole_table import cluster_table
 from tastemill.plans.scratch import materialize
 from tastemill.queries import clustering
 from tastemill.queries.sql_parts import USABLE_SPECIMENS
@@ -136,7 +137,7 @@ def test_a_whole_table_is_cut_like_its_single_points(spark, lower_limits, summar
     centers = [(0, 0), (9, 1), (4, 12)]
     points = {name: [round(rng.gauss(x, 1), 1) for x in centers[name % 3]] for name in range(160)}
     points[-1] = [1e9, 0.0]
-    found = linkage.cluster_table(as_points(spark, points), 2, 4).select("id", "cluster_id")
+    found = cluster_table(as_points(spark, points), 2, 4).select("id", "cluster_id")
     assert_rows(found, brute.cut(points, 4).items())
 
 
@@ -144,7 +145,7 @@ def test_a_whole_table_is_cut_like_its_single_points(spark, lower_limits, summar
 def test_copies_are_kept_apart_if_that_takes_it_to_have_k_clusters(spark, lower_limits, capacity):
     lower_limits(LINKAGE_CLUSTERS=capacity)
     points = {name: [name % 2] for name in range(20)}
-    found = linkage.cluster_table(as_points(spark, points), 1, 4).select("id", "cluster_id")
+    found = cluster_table(as_points(spark, points), 1, 4).select("id", "cluster_id")
     assert_rows(found, brute.cut(points, 4).items())
 
 

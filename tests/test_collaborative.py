@@ -7,9 +7,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import collaborative
-from tastemill.operators.evaluation import Accuracy
-from tastemill.operators.neighborhoods import highest_id_raters, most_similar_raters
+from tastemill.operators.prediction import collaborative
+from tastemill.operators.prediction.evaluation import Accuracy
+from tastemill.operators.prediction.neighborhoods import highest_id_raters, most_similar_raters
 from tastemill.plans.scratch import materialize
 from tastemill.queries import neighbors
 from tastemill.queries.sql_parts import HOLDOUT

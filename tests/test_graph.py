@@ -2,13 +2,13 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from tastemill.operators import communities, paths
-from tastemill.operators.graph import Graph
-from tastemill.operators.louvain import modular_communities
+from tastemill.operators.graph import communities, cuts, paths
+from tastemill.operators.graph.louvain import modular_communities
+from tastemill.operators.graph.structure import Graph
 from tastemill.queries import graph as queries
 from tastemill.queries.sql_parts import LATEST_HALF_STARS
 from tests import brute
@@ -67,11 +67,11 @@ def test_paths_from_the_hubs(spark, lower_limits, component_edges):
 def test_betweenness_and_the_best_cut(spark, lower_limits, component_edges):
     lower_limits(COMPONENT_EDGES=component_edges)
     graph = as_graph(spark, EDGES, VERTICES)
-    scored = communities.scored_edges(graph.components)
+    scored = cuts.scored_edges(graph.components)
     expected = brute.betweenness(EDGES)
     assert [expected[edge] for edge in BRIDGE] == [1, 4, 4, 9, 4, 4, 1]
     assert_rows(scored.select("src", "dst", "betweenness"), [(*e, s) for e, s in expected.items()])
-    assert_rows(communities.best_cut(graph, scored), brute.best_cut(VERTICES, EDGES).items())
+    assert_rows(cuts.best_cut(graph, scored), brute.best_cut(VERTICES, EDGES).items())
 
 
 @in_tasks_and_by_joins
@@ -81,7 +81,7 @@ def test_of_equally_good_cuts_the_one_that_removes_least_wins(spark, lower_limit
     square = [(1, 1, 2, 1.0), (1, 2, 3, 2.0), (1, 3, 4, 1.0), (1, 1, 4, 2.0)]
     graph = as_graph(spark, [row[1:3] for row in square])
     scored = spark.createDataFrame(square, "component long, src long, dst long, score double")
-    labels = communities.best_cut(graph, scored)
+    labels = cuts.best_cut(graph, scored)
     assert_rows(
         communities.memberships(graph, labels), [(vertex, 1, 0.0) for vertex in range(1, 5)]
     )
@@ -90,7 +90,7 @@ def test_of_equally_good_cuts_the_one_that_removes_least_wins(spark, lower_limit
 @pytest.mark.parametrize("component_edges", [1_000_000, 100])
 def test_rescoring_keeps_each_component_s_best_split(spark, lower_limits, component_edges):
     lower_limits(COMPONENT_EDGES=component_edges)
-    found = communities.rescored_cut(as_graph(spark, EDGES, VERTICES), share=0.2, singly_up_to=0)
+    found = cuts.rescored_cut(as_graph(spark, EDGES, VERTICES), share=0.2, singly_up_to=0)
     assert_rows(found, brute.rescored_cut(VERTICES, EDGES, 0.2).items())
 
 
@@ -155,6 +155,18 @@ class TestOnOddTables:
             expected.append((label, line_no, listed, len(members), ends[2], ends[1]))
         assert_rows(queries.community_report(spark, odd_tables), expected)
 
+    def test_bridges(self, spark, odd_tables, edges, labels):
+        between = defaultdict(list)
+        for (a, b), score in brute.betweenness(edges).items():
+            if labels[a] != labels[b]:
+                between[tuple(sorted((labels[a], labels[b])))].append((a, b, score))
+        expected = [
+            (*pair, len(links), *min(links, key=lambda link: (-round(link[2], 6), link)))
+            for pair, links in between.items()
+        ]
+        assert expected
+        assert_rows(queries.community_bridges(spark, odd_tables), expected)
+
     def test_favorites(self, spark, odd_tables, labels):
         sql = f"""
             WITH {LATEST_HALF_STARS},

@@ -6,7 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import itemsets
+from tastemill.operators.itemsets.baskets import RelativeSupport, item_supports, make_baskets
+from tastemill.operators.itemsets.candidates import (
+    chunk_candidates,
+    count_candidates,
+    next_candidates,
+)
+from tastemill.operators.itemsets.mining import frequent_itemsets, preview_itemsets
+from tastemill.operators.itemsets.report import itemset_lines
 from tastemill.plans.scratch import materialize
 from tests import brute
 
@@ -24,7 +31,7 @@ PLANS = {
 
 def as_frame(spark, baskets):
     rows = [(number, item) for number, basket in enumerate(baskets, -3) for item in basket]
-    return itemsets.make_baskets(spark.createDataFrame(rows * 2, "b long, i long"), "b", "i")
+    return make_baskets(spark.createDataFrame(rows * 2, "b long, i long"), "b", "i")
 
 
 def as_dict(found):
@@ -37,13 +44,13 @@ def as_dict(found):
 @pytest.mark.parametrize("plan", PLANS)
 def test_every_plan_finds_all_frequent_sets(spark, lower_limits, plan):
     lower_limits(**PLANS[plan])
-    found = itemsets.frequent_itemsets(as_frame(spark, BASKETS), 7)
+    found = frequent_itemsets(as_frame(spark, BASKETS), 7)
     assert as_dict(found) == brute.frequent_itemsets(BASKETS, 7)
 
 
 def test_a_basket_equal_to_the_set_counts_and_the_report_sorts_numerically(spark):
     baskets = as_frame(spark, [[2, 9, 10], [10, 9, 2], [2, 9, 10, 4], [2, 9], [4, 5]])
-    lines = itemsets.itemset_lines(materialize(itemsets.frequent_itemsets(baskets, 3)))
+    lines = itemset_lines(materialize(frequent_itemsets(baskets, 3)))
     assert sorted(map(tuple, lines.collect())) == [
         (1, 3, "(2), (9), (10)"),
         (2, 3, "(2, 9), (2, 10), (9, 10)"),
@@ -55,7 +62,7 @@ def test_a_basket_equal_to_the_set_counts_and_the_report_sorts_numerically(spark
 def test_two_pass_mining_agrees_for_any_number_of_chunks(spark, n_chunks):
     baskets = as_frame(spark, BASKETS)
     counted = as_dict(
-        itemsets.count_candidates(baskets, itemsets.chunk_candidates(baskets, 12, n_chunks))
+        count_candidates(baskets, chunk_candidates(baskets, 12, n_chunks))
     )
     assert counted.items() <= brute.frequent_itemsets(BASKETS, 1).items()
     assert counted.items() >= brute.frequent_itemsets(BASKETS, 12).items()
@@ -66,8 +73,8 @@ def test_candidates_need_every_subset_and_may_have_no_support(spark):
     triples = {items for items in brute.frequent_itemsets(BASKETS, 8) if len(items) == 3}
     triples |= set(itertools.combinations((50, 51, 52, 53), 3))
     level = spark.createDataFrame([(list(items),) for items in triples], "items array<long>")
-    candidates = itemsets.next_candidates(level, 3, itemsets.item_supports(baskets))
-    assert as_dict(itemsets.count_candidates(baskets, candidates)) == {
+    candidates = next_candidates(level, 3, item_supports(baskets))
+    assert as_dict(count_candidates(baskets, candidates)) == {
         items: sum(set(items) <= basket for basket in BASKETS)
         for items in itertools.combinations(sorted(set().union(*triples)), 4)
         if triples.issuperset(itertools.combinations(items, 3))
@@ -79,8 +86,8 @@ def test_a_preview_is_right_outside_a_quarter_around_the_threshold(spark):
         "id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("item")
     )
     rows = rows.where(F.pmod(F.hash("id", "item"), F.col("item") + 1) < 2)
-    exact = as_dict(itemsets.frequent_itemsets(itemsets.make_baskets(rows, "id", "item"), 3_000))
-    preview = as_dict(itemsets.preview_itemsets(rows, "id", "item", 4_000))
+    exact = as_dict(frequent_itemsets(make_baskets(rows, "id", "item"), 3_000))
+    preview = as_dict(preview_itemsets(rows, "id", "item", 4_000))
     assert {items for items, support in exact.items() if support >= 5_000} <= preview.keys()
     assert all(
         support == pytest.approx(exact[items], rel=0.15) for items, support in preview.items()
@@ -91,4 +98,4 @@ def test_a_preview_is_right_outside_a_quarter_around_the_threshold(spark):
     ("n_baskets", "threshold"), [(0, 20), (2_000, 20), (2_001, 21), (2_100, 21)]
 )
 def test_relative_support_rounds_up(n_baskets, threshold):
-    assert itemsets.RelativeSupport(percent=1, floor=20).count(n_baskets) == threshold
+    assert RelativeSupport(percent=1, floor=20).count(n_baskets) == threshold

@@ -17,11 +17,8 @@ from tests import brute
 from tests.compare import assert_rows
 
 thoroughly = settings(max_examples=150, deadline=None, derandomize=True, database=None)
-edge_lists = st.lists(
-    st.sampled_from(
-        list(itertools.combinations(range(-2, 8), 2))
-    ), min_size=1, max_size=18, unique=True
-)
+any_edge = st.sampled_from(list(itertools.combinations(range(-2, 8), 2)))
+edge_lists = st.lists(any_edge, min_size=1, max_size=18, unique=True)
 
 
 def edge_table(edges, **constants) -> pa.Table:
@@ -67,9 +64,8 @@ def test_linkage_with_ties(sites):
 @thoroughly
 @given(edge_lists)
 def test_components_and_betweenness(edges):
-    assert dict(
-        rows(graphs.component_table(edge_table(edges)))
-    ) == brute.components(vertices(edges), edges)
+    labels = dict(rows(graphs.component_table(edge_table(edges))))
+    assert labels == brute.components(vertices(edges), edges)
     ids, src, dst = graphs.indexed(edge_table(edges))
     scores = graphs.Adjacency(len(ids), src, dst).betweenness(np.arange(len(ids)))
     np.testing.assert_allclose(scores, list(brute.betweenness(edges).values()))

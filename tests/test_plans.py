@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.plans import ordering
 from tastemill.plans.scratch import materialize, scratch_scope, shared_folder
 from tastemill.plans.skew import HotKeys, tiled_join
+from tastemill.session import FORCE_SKEW_JOIN
 from tests.compare import assert_rows
 
 # Without these, Spark would run the few rows of a test as one broadcast join in one partition.
@@ -49,6 +50,17 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_stored_join_splits_a_hot_key_in_any_session(spark, settings):
+    settings({**AS_IF_LARGE, FORCE_SKEW_JOIN: False})
+    settings({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100})
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 100})
+    spark.conf.unset(FORCE_SKEW_JOIN)
+    facts = spark.range(40_000, numPartitions=8).selectExpr("if(id % 9 = 0, id, 7) AS key", "id")
+    stored = materialize(facts.join(spark.range(40_000).toDF("key"), "key").distinct())
+    assert max(n for _, n in stored.groupBy(F.input_file_name()).count().collect()) < 8_000
+    assert spark.conf.get(FORCE_SKEW_JOIN, None) is None
+
+
 def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, skewed, lower_limits):
     facts, rows = skewed
     lower_limits(KEY_ROWS=10)
