@@ -7,9 +7,11 @@ import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.errors import DataQualityError
+from tastemill.errors import JobError
+from tastemill.functions.text import format_mean, format_short_mean
 from tastemill.jobs import clustering, exports, graph, itemsets, means, prediction
 from tastemill.jobs.loading import LOADERS
 from tastemill.jobs.upkeep import MovieMeanStore, RatingStore
@@ -23,8 +25,8 @@ from tastemill.queries.inputs import load_holdout
 from tastemill.queries.profiling import rating_integrity_audit
 from tastemill.session import build_session
 from tastemill.sources.lines import stream_lines
-from tastemill.sources.sinks import write_table
-from tastemill.sources.tables import load_table, stream_table
+from tastemill.sources.sinks import check_outputs, write_table
+from tastemill.sources.tables import SCHEMAS, load_table, stream_table, table_path
 from tastemill.streaming.centroids import SpeciesCentroids
 from tastemill.streaming.factors import FactorRefresh
 from tastemill.streaming.ingest import RatingsIngest
@@ -61,10 +63,24 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     spark = spark or build_session()
     try:
+        _protect_tables(spark, args)
         with scratch_scope(spark):
             args.handler(spark, args)
-    except DataQualityError as error:
+    except JobError as error:
         raise SystemExit(f"tastemill: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"tastemill: {error.getMessage()}") from error
+
+
+def _protect_tables(spark: SparkSession, args: Namespace) -> None:
+    """Keep outputs off the stored tables and stores, which the jobs only get to see as frames."""
+    given = {name: value for name, value in vars(args).items() if value}
+    kept = [given[name] for name in ("source", "store") if name in given]
+    if "tables" in given:
+        kept += [table_path(args.tables, name) for name in SCHEMAS]
+    check_outputs(spark, [path for name, path in given.items() if name.endswith("output")], kept)
 
 
 def _parser() -> ArgumentParser:
@@ -131,11 +147,21 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         write_table(result, output)
     else:
-        result.show()
+        result.show(truncate=80)
 
 
 _STRICT = _flag("--strict", "stop on rejected rows")
 _SINGLE_FILE = _flag("--single-file", "write one file, in one task, instead of a sorted series")
+_SHORT = (
+    "--short",
+    {
+        "action": "store_const",
+        "const": format_short_mean,
+        "default": format_mean,
+        "dest": "mean_format",
+        "help": "print means in single precision instead of with 11 decimals",
+    },
+)
 _SEED = _value("--seed", int, "seed of the random choices", default=0)
 _MIN_SHARED = _value("--min-shared", _positive, "movies per edge", default=MIN_SHARED_MOVIES)
 _OUTPUT = _value("--output", str, "write the result as Parquet instead of showing its first rows")
@@ -210,18 +236,18 @@ def _refresh_means(spark: SparkSession, args: Namespace) -> None:
     _deliver(store.means(), args.output)
 
 
-@_command("movie-means", "users", "ratings", "output", _STRICT, _SINGLE_FILE)
+@_command("movie-means", "users", "ratings", "output", _STRICT, _SINGLE_FILE, _SHORT)
 def _movie_means(spark: SparkSession, args: Namespace) -> None:
     """Write the mean rating per movie and gender, from :: files."""
     paths = (args.users, args.ratings, args.output)
-    means.movie_gender_means(spark, *paths, args.strict, args.single_file)
+    means.movie_gender_means(spark, *paths, args.strict, args.single_file, args.mean_format)
 
 
-@_command("genre-means", "users", "ratings", "movies", "output", _STRICT, _SINGLE_FILE)
+@_command("genre-means", "users", "ratings", "movies", "output", _STRICT, _SINGLE_FILE, _SHORT)
 def _genre_means(spark: SparkSession, args: Namespace) -> None:
     """Write the mean rating per genre combination and gender, from :: files."""
     paths = (args.users, args.ratings, args.movies, args.output)
-    means.genre_gender_means(spark, *paths, args.strict, args.single_file)
+    means.genre_gender_means(spark, *paths, args.strict, args.single_file, args.mean_format)
 
 
 @_command(

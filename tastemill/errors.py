@@ -1,5 +1,9 @@
 """Errors that the jobs raise on purpose."""
 
 
-class DataQualityError(ValueError):
+class JobError(ValueError):
+    """A job has stopped for a reason that its message explains to the user."""
+
+
+class DataQualityError(JobError):
     """The data breaks a rule that the caller asked to have enforced."""

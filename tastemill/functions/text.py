@@ -22,6 +22,11 @@ def format_mean(mean: Column) -> Column:
     return F.regexp_replace(mean.cast("decimal(38,11)").cast("string"), r"(?<=\d)0+\z", "")
 
 
+def format_short_mean(mean: Column) -> Column:
+    """A mean with the digits of single precision: 3.6666667."""
+    return mean.cast("float").cast("string")
+
+
 def format_measurement(value: Column) -> Column:
     """A measurement with one decimal, halves rounded away from zero."""
     return F.coalesce(

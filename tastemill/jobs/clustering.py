@@ -17,7 +17,7 @@ from tastemill.operators.clustering.linkage import cluster_groups
 from tastemill.operators.clustering.whole_table import cluster_table
 from tastemill.plans.scratch import materialize, materialize_counted
 from tastemill.sources.lines import CSV_POINTS, read_numbered_lines
-from tastemill.sources.sinks import write_text
+from tastemill.sources.sinks import check_outputs, write_text
 from tastemill.sources.tables import MEASUREMENTS, SCHEMAS
 
 
@@ -47,7 +47,10 @@ def cluster_specimens(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    specimens = _read_specimens(spark, points) if isinstance(points, str) else points
+    specimens = points
+    if isinstance(points, str):
+        check_outputs(spark, [output], [points])
+        specimens = _read_specimens(spark, points)
     usable, dimensions = specimen_points(specimens), len(MEASUREMENTS)
     if exact:
         members = cluster_groups(usable, dimensions, by=[], counts=[k])

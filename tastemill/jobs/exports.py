@@ -14,8 +14,9 @@ from tastemill.operators.ratings import (
     valid_ratings,
 )
 from tastemill.plans.scratch import materialize
+from tastemill.sources.delimited import PAIRS_HEADER, RATINGS_HEADER
 from tastemill.sources.lines import read_numbered_lines
-from tastemill.sources.sinks import PAIRS_HEADER, RATINGS_HEADER, write_csv, write_table
+from tastemill.sources.sinks import write_csv, write_table
 
 
 def export_ratings(ratings: DataFrame, output: str, single_file: bool = False) -> DataFrame:

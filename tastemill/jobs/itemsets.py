@@ -10,7 +10,7 @@ from tastemill.operators.itemsets.report import itemset_lines
 from tastemill.operators.means import with_gender
 from tastemill.plans.scratch import materialize
 from tastemill.sources.delimited import identified, read_dat
-from tastemill.sources.sinks import write_text
+from tastemill.sources.sinks import check_outputs, write_text
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,7 @@ def frequent_sets(
     """
     if case not in CASES:
         raise ValueError(f"case must be 1 or 2, not {case!r}")
+    check_outputs(spark, [output], [users, ratings])
     baskets = CASES[case].baskets(
         read_dat(spark, users, "viewers"), identified(read_dat(spark, ratings, "star_ratings"))
     )

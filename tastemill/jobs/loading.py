@@ -11,7 +11,7 @@ from tastemill.operators.ratings import PAIR
 from tastemill.plans.ordering import with_row_index
 from tastemill.sources import lines as formats
 from tastemill.sources.lines import OK, LineFormat, read_numbered_lines
-from tastemill.sources.sinks import write_table
+from tastemill.sources.sinks import check_outputs, write_table
 
 
 def last_listings(good: DataFrame, line_format: LineFormat, order: str) -> DataFrame:
@@ -56,6 +56,7 @@ class Loader:
 
     def run(self, spark: SparkSession, source: str, output: str, strict: bool = False) -> Loaded:
         """Load the text files at `source`."""
+        check_outputs(spark, [output], [source])
         return self.load(read_numbered_lines(spark, source), output, strict)
 
     def load(self, lines: DataFrame, output: str, strict: bool = False) -> Loaded:

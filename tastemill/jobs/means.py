@@ -1,6 +1,8 @@
 """From raw `::` files to a sorted CSV of mean ratings by gender."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import format_mean
@@ -8,7 +10,9 @@ from tastemill.jobs.loading import last_listings, quarantine
 from tastemill.operators.means import mean_of_totals, rating_totals
 from tastemill.plans.scratch import materialize
 from tastemill.sources.lines import DAT_MOVIES, DAT_RATINGS, DAT_USERS, OK, LineFormat, read_lines
-from tastemill.sources.sinks import write_text
+from tastemill.sources.sinks import check_outputs, write_text
+
+MeanFormat = Callable[[Column], Column]
 
 
 def movie_gender_means(
@@ -18,13 +22,15 @@ def movie_gender_means(
     output: str,
     strict: bool = False,
     single_file: bool = False,
+    mean_format: MeanFormat = format_mean,
 ) -> DataFrame:
     """Write `movie_id,gender,mean` lines, sorted by movie and gender, and return them.
 
     Bad lines and the ratings of unlisted users are quarantined; with `strict` they stop the job.
     """
+    check_outputs(spark, [output], [users, ratings])
     listings = [_Listing(spark, users, DAT_USERS, "gender", "unknown_user")]
-    return _report(spark, ratings, listings, "movie_id", output, strict, single_file)
+    return _report(spark, ratings, listings, "movie_id", output, strict, single_file, mean_format)
 
 
 def genre_gender_means(
@@ -35,17 +41,19 @@ def genre_gender_means(
     output: str,
     strict: bool = False,
     single_file: bool = False,
+    mean_format: MeanFormat = format_mean,
 ) -> DataFrame:
     """Write `genres,gender,mean` lines, one per whole genre string and gender, and return them.
 
     Bad lines and the ratings of unlisted users or movies are quarantined; with `strict` they stop
     the job.
     """
+    check_outputs(spark, [output], [users, ratings, movies])
     listings = [
         _Listing(spark, users, DAT_USERS, "gender", "unknown_user"),
         _Listing(spark, movies, DAT_MOVIES, "genres", "unknown_movie"),
     ]
-    return _report(spark, ratings, listings, "genres", output, strict, single_file)
+    return _report(spark, ratings, listings, "genres", output, strict, single_file, mean_format)
 
 
 class _Listing:
@@ -81,6 +89,7 @@ def _report(
     output: str,
     strict: bool,
     single_file: bool,
+    mean_format: MeanFormat,
 ) -> DataFrame:
     rows = DAT_RATINGS.judge(read_lines(spark, ratings).drop("position"))
     for listing in listings:
@@ -97,7 +106,7 @@ def _report(
         rejected = rejected.union(listing.rejected)
     quarantine(rejected, output, strict)
 
-    line = F.concat_ws(",", key, "gender", format_mean(F.col("avg_rating")))
+    line = F.concat_ws(",", key, "gender", mean_format(F.col("avg_rating")))
     report = totals.where(is_good).select(key, "gender", mean_of_totals()).withColumn("line", line)
     write_text(report, output, [key, "gender"], single_file)
     return report

@@ -11,8 +11,8 @@ from tastemill.operators.prediction.evaluation import Accuracy, prediction_error
 from tastemill.operators.prediction.factors import FactorModel, FactorSettings
 from tastemill.operators.ratings import HALF_STARS, PAIR, Holdout
 from tastemill.plans.scratch import materialize
-from tastemill.sources.delimited import identified, read_csv
-from tastemill.sources.sinks import PREDICTIONS_HEADER, write_csv, write_text
+from tastemill.sources.delimited import PREDICTIONS_HEADER, identified, read_csv
+from tastemill.sources.sinks import check_outputs, write_csv, write_text
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,8 @@ def predict_by_factors(
     single_file: bool = False,
 ) -> PredictionRun:
     """Hold out the pairs, learn a factor model from the other ratings and predict every pair."""
+    if model_output:
+        check_outputs(spark, [output, model_output], [ratings, pairs])
 
     def predict(holdout: Holdout) -> DataFrame:
         model = FactorModel.train(holdout.train, settings)
@@ -79,6 +81,7 @@ def _run(
     single_file: bool,
     predict: Callable[[Holdout], DataFrame],
 ) -> PredictionRun:
+    check_outputs(spark, [output], [ratings, pairs])
     rows = read_csv(spark, ratings, "half_star_ratings")
     usable = HALF_STARS.admits() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
     n_invalid = rows.where(~F.coalesce(usable, F.lit(False))).count()

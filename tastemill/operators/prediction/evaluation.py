@@ -74,10 +74,12 @@ class Accuracy:
     @classmethod
     def of(cls, errors: DataFrame) -> "Accuracy":
         """Summarize `prediction_errors`."""
-        rows = band_report(band_totals(errors)).take(len(ERROR_BANDS))
+        rows = band_totals(errors).take(len(ERROR_BANDS))
+        if not rows:
+            return cls({}, None)
         counts = {row.band: row.n_pairs for row in rows}
-        bands = {band: counts[band] for band in ERROR_BANDS if band in counts}
-        return cls(bands, rows[0].rmse if rows else None)
+        mean_square = sum(row.squared_error for row in rows) / sum(counts.values())
+        return cls({band: counts[band] for band in ERROR_BANDS if band in counts}, mean_square**0.5)
 
     def lines(self) -> list[str]:
         """The report: `band:count` for each band, then `RMSE = value`."""

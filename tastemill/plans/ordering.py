@@ -1,7 +1,9 @@
 """Ranks, running totals and ordered lists that never sort an unbounded group in one task."""
 
+import itertools
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,10 +51,15 @@ def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
 
 
 def _with_earlier_ranges(ranges: DataFrame, extents: DataFrame) -> DataFrame:
-    """Attach `_before`, the `_sum` of all earlier ranges. `extents` has one row per partition."""
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = extents.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
-    return ranges.join(F.broadcast(offsets), "_range")
+    """Attach `_before`, the `_sum` of all earlier ranges.
+
+    `extents` has one row per partition, whatever the size of the data, so it is summed up here.
+    """
+    table = extents.toArrow().sort_by("_range")
+    sums = table["_sum"]
+    before = list(itertools.accumulate((value or 0 for value in sums.to_pylist()), initial=0))
+    table = table.append_column("_before", pa.array(before[:-1], sums.type))
+    return ranges.join(F.broadcast(ranges.sparkSession.createDataFrame(table)), "_range")
 
 
 def with_group_position(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.plans.limits import KEY_ROWS, TILE_ROWS
 from tastemill.plans.scratch import materialize_counted
+from tastemill.session import SHUFFLE_PARTITIONS
 
 # Keys that one salted join treats specially. Any other key holds under 1/500 of the rows.
 MAX_HOT_KEYS = 500
@@ -15,7 +16,7 @@ MAX_HOT_KEYS = 500
 
 def shuffle_width(frame: DataFrame) -> int:
     """The number of partitions that the session's shuffles start from."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:

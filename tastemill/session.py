@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -27,4 +28,8 @@ SESSION_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's preferred settings, overridden by `settings`."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tastemill").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("tastemill").config(map=merged).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

@@ -5,9 +5,20 @@ use `tastemill.sources.lines` instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tastemill.sources.tables import SCHEMAS
 
+# Header lines of the CSV formats: column name to header name, in file order.
+RATINGS_HEADER = {
+    "user_id": "userId",
+    "movie_id": "movieId",
+    "rating": "rating",
+    "rated_at": "timestamp",
+}
+PAIRS_HEADER = {"user_id": "userId", "movie_id": "movieId"}
+PREDICTIONS_HEADER = {"user_id": "UserId", "movie_id": "MovieId", "prediction": "Pred_rating"}
+
 
 def read_dat(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read header-less, unquoted `::` files with the schema of `table`."""
@@ -15,8 +26,13 @@ def read_dat(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files, each with a header line, by position with the schema of `table`."""
-    return spark.read.csv(path, schema=SCHEMAS[table], header=True)
+    """Read CSV files, each with a header line, by position with the schema of `table`.
+
+    Spark logs a warning for a file whose header is not the usual one.
+    """
+    schema = StructType.fromDDL(SCHEMAS[table])
+    as_headed = [StructField(RATINGS_HEADER.get(f.name, f.name), f.dataType) for f in schema]
+    return spark.read.csv(path, schema=StructType(as_headed), header=True).toDF(*schema.names)
 
 
 def identified(rows: DataFrame) -> DataFrame:

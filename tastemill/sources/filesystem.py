@@ -1,4 +1,4 @@
-"""The two file-system calls that DataFrames lack, on any store that Spark can reach."""
+"""The few file-system calls that DataFrames lack, on any store that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the absolute form of a path, with its scheme."""
+    store, location = _resolve(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern."""
     store, location = _resolve(spark, pattern)

@@ -7,7 +7,8 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import parse_as, without_carriage_return
@@ -41,19 +42,21 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     come from the line counts of the files' blocks, so a large file is still read by many tasks.
     """
     lines = materialize(read_lines(spark, path).select("position.*", "line"))
-    blocks = lines.groupBy("file_name", "block").agg(
+    extents = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
     )
-    in_delivery = Window.orderBy("file_name", "block")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    shifts = blocks.select(
-        "file_name",
-        "block",
-        F.dense_rank().over(Window.orderBy("file_name")).alias("file_no"),
-        (F.sum("n_lines").over(in_delivery) - F.col("last_serial")).alias("id_shift"),
-        (F.sum("n_lines").over(in_file) - F.col("last_serial")).alias("no_shift"),
-    )
-    return lines.join(materialize(shifts), ["file_name", "block"]).select(
+    # One row per block is no more than the list of blocks that Spark holds to plan the scan.
+    blocks = extents.toArrow().sort_by([("file_name", "ascending"), ("block", "ascending")])
+    counts = blocks.to_pandas()
+    by_file = counts.groupby("file_name", sort=False)
+    shifts = {
+        "file_no": by_file.ngroup() + 1,
+        "id_shift": counts.n_lines.cumsum() - counts.last_serial,
+        "no_shift": by_file.n_lines.cumsum() - counts.last_serial,
+    }
+    for name, values in shifts.items():
+        blocks = blocks.append_column(name, pa.array(values, pa.int64()))
+    return lines.join(spark.createDataFrame(blocks), ["file_name", "block"]).select(
         (F.col("serial") + F.col("id_shift")).alias("line_id"),
         "file_no",
         "file_name",

@@ -1,19 +1,21 @@
 """Writers for tables and sorted text. Each replaces what an earlier run left at its path."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Header lines of the CSV formats: column name to header name, in file order.
-RATINGS_HEADER = {
-    "user_id": "userId",
-    "movie_id": "movieId",
-    "rating": "rating",
-    "rated_at": "timestamp",
-}
-PAIRS_HEADER = {"user_id": "userId", "movie_id": "movieId"}
-PREDICTIONS_HEADER = {"user_id": "UserId", "movie_id": "MovieId", "prediction": "Pred_rating"}
+from tastemill.errors import JobError
+from tastemill.sources import filesystem
+
+
+def check_outputs(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
+    """Refuse outputs that, by being replaced, would take an input or one another with them."""
+    written, read = ([filesystem.qualified(spark, p) for p in paths] for paths in (outputs, inputs))
+    for output, other in [*itertools.product(written, read), *itertools.permutations(written, 2)]:
+        if f"{other}/".startswith(f"{output.rstrip('/')}/"):
+            raise JobError(f"writing to {output} would replace {other}")
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -51,9 +51,10 @@ def csv_files(odd_tables, tmp_path):
     )
 
 
-def test_movie_means(run, dat_files, out):
-    run("movie-means", *dat_files[:2], out)
-    assert read_lines(out) == ["9,F,1.0", "10,F,3.66666666667", "10,M,4.0", "11,F,3.0"]
+@pytest.mark.parametrize(("options", "mean"), [([], "3.66666666667"), (["--short"], "3.6666667")])
+def test_movie_means(run, dat_files, out, options, mean):
+    run("movie-means", *dat_files[:2], out, *options)
+    assert read_lines(out) == ["9,F,1.0", f"10,F,{mean}", "10,M,4.0", "11,F,3.0"]
 
 
 def test_genre_means_in_one_file_with_quarantine(spark, run, dat_files, out):
@@ -85,6 +86,24 @@ def test_frequent_sets(run, odd_tables, tmp_path, out, case):
     assert read_lines(out) == [line for (line,) in sql_rows(odd_tables, sql)]
 
 
+def test_an_output_may_not_replace_an_input_or_another_output(run, dat_files, tmp_path):
+    commands = [
+        ("movie-means", *dat_files[:2], tmp_path),
+        ("load", "dat-users", dat_files[0], f"file://{dat_files[0]}"),
+        ("communities", dat_files[1], tmp_path / "a" / "b", tmp_path / "a"),
+        ("export", tmp_path, tmp_path / "star_ratings.parquet"),
+    ]
+    for command in commands:
+        with pytest.raises(SystemExit, match="would replace"):
+            run(*command)
+    assert sorted(map(str, tmp_path.iterdir())) == dat_files
+
+
+def test_a_missing_input_is_named(run, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist.*nowhere"):
+        run("graph-size", tmp_path / "nowhere")
+
+
 def test_bad_arguments_are_rejected_before_any_work(spark):
     with pytest.raises(ValueError, match="case"):
         frequent_sets(spark, 3, "users", "ratings", 20, "output")
