@@ -72,6 +72,6 @@ def cluster_specimens(
 def _read_specimens(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["specimens"]).parquet(path)
-    judged = CSV_POINTS.judge(read_numbered_lines(spark, path)).where(F.col("status") != "blank")
+    parsed = CSV_POINTS.parse(read_numbered_lines(spark, path)).where(F.col("status") != "blank")
     no_plot = F.lit(None).cast("long")
-    return judged.withColumnRenamed("line_id", "specimen_id").withColumn("plot_id", no_plot)
+    return parsed.withColumnRenamed("line_id", "specimen_id").withColumn("plot_id", no_plot)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.operators.itemsets.baskets import RelativeSupport, count_baskets, make_baskets
 from tastemill.operators.itemsets.mining import frequent_itemsets
@@ -10,6 +11,7 @@ from tastemill.operators.itemsets.report import itemset_lines
 from tastemill.operators.means import with_gender
 from tastemill.plans.scratch import materialize
 from tastemill.sources.delimited import identified, read_dat
+from tastemill.sources.lines import file_position
 from tastemill.sources.sinks import check_outputs, write_text
 
 
@@ -53,9 +55,8 @@ def frequent_sets(
     if case not in CASES:
         raise ValueError(f"case must be 1 or 2, not {case!r}")
     check_outputs(spark, [output], [users, ratings])
-    baskets = CASES[case].baskets(
-        read_dat(spark, users, "viewers"), identified(read_dat(spark, ratings, "star_ratings"))
-    )
+    rows = identified(read_dat(spark, ratings, "star_ratings"))
+    baskets = CASES[case].baskets(_read_genders(spark, users), rows)
     if isinstance(support, RelativeSupport):
         support = support.count(count_baskets(baskets))
     itemsets = materialize(frequent_itemsets(baskets, support))
@@ -68,3 +69,10 @@ def write_report(itemsets: DataFrame, output: str, single_file: bool = False) ->
     lines = materialize(itemset_lines(itemsets))
     write_text(lines, output, ["set_size"], single_file)
     return lines
+
+
+def _read_genders(spark: SparkSession, users: str) -> DataFrame:
+    """Each user's gender; as in the other jobs, a later listing replaces an earlier one."""
+    listings = read_dat(spark, users, "viewers").withColumn("position", file_position())
+    gender = F.max_by("gender", "position").alias("gender")
+    return materialize(listings.groupBy("user_id").agg(gender))

@@ -62,11 +62,11 @@ class Loader:
     def load(self, lines: DataFrame, output: str, strict: bool = False) -> Loaded:
         """Load numbered lines. With `strict`, a bad line stops it before `output` is touched."""
         lines = lines.select("line_id", "file_name", "line_no", "line")
-        judged = self.line_format.judge(lines)
+        parsed = self.line_format.parse(lines)
         is_good = F.col("status") == OK
-        bad = judged.where(~is_good).select(*lines.columns, "status")
+        bad = parsed.where(~is_good).select(*lines.columns, "status")
         rejected = quarantine(bad, output, strict)
-        good = judged.where(is_good).select("line_id", *self.line_format.names)
+        good = parsed.where(is_good).select("line_id", *self.line_format.names)
         return Loaded(write_table(self.shape(good, self.line_format), output), rejected)
 
 

@@ -67,15 +67,15 @@ class _Listing:
         attribute: str,
         if_missing: str,
     ) -> None:
-        judged = line_format.judge(read_lines(spark, path))
+        parsed = line_format.parse(read_lines(spark, path))
         is_good = F.col("status") == OK
         self._key, self._attribute, self._if_missing = line_format.names[0], attribute, if_missing
-        listed = last_listings(judged.where(is_good), line_format, "position")
+        listed = last_listings(parsed.where(is_good), line_format, "position")
         self._values = materialize(listed.select(self._key, attribute))
-        self.rejected = judged.where(~is_good).select("file_name", "line", "status", F.lit(1))
+        self.rejected = parsed.where(~is_good).select("file_name", "line", "status", F.lit(1))
 
     def describe(self, ratings: DataFrame) -> DataFrame:
-        """Add the attribute to judged ratings, and reject those whose id is not listed."""
+        """Add the attribute to parsed ratings, and reject those whose id is not listed."""
         missing = (F.col("status") == OK) & F.col(self._attribute).isNull()
         status = F.when(missing, self._if_missing).otherwise(F.col("status"))
         return ratings.join(self._values, self._key, "left").withColumn("status", status)
@@ -91,7 +91,7 @@ def _report(
     single_file: bool,
     mean_format: MeanFormat,
 ) -> DataFrame:
-    rows = DAT_RATINGS.judge(read_lines(spark, ratings).drop("position"))
+    rows = DAT_RATINGS.parse(read_lines(spark, ratings).drop("position"))
     for listing in listings:
         rows = listing.describe(rows)
 

@@ -112,7 +112,7 @@ def nearest_within(
     side, axes = 2 * reach, min(dimensions, _GRID_AXES)
     asked = probes.select(*by, "id", F.col("vector").alias("probe"))
     for i in range(axes):
-        low, high = (F.floor((F.col("probe")[i] + shift) / side) for shift in (-reach, reach))
+        low, high = (F.floor(F.col("probe")[i] / side + shift) for shift in (-0.5, 0.5))
         asked = asked.withColumn(f"cell_{i}", F.explode(F.sequence(low, high)))
     visited = F.xxhash64(*[f"cell_{i}" for i in range(axes)])
     asked = asked.select(*by, visited.alias("cell"), "id", "probe")

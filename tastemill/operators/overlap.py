@@ -43,8 +43,8 @@ def overlapping_pairs(
 ) -> DataFrame:
     """Return the pairs `a` < `b` with `n_common` >= `min_shared`, and the sums of `terms`.
 
-    With `focus`, a frame of `set_id`, only pairs with at least one of those sets are
-    formed. `sets` is read more than once, so it should be a stored table.
+    With `focus`, a frame of `set_id`, only pairs with at least one of those sets are formed.
+    `sets` is read more than once, so it should be a stored table.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")

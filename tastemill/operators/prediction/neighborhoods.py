@@ -5,6 +5,9 @@ quadratic in a blockbuster's audience, so movies are split by audience. Niche mo
 directly. For a popular target only three kinds of candidate can make the cut, and only those are
 listed: who shares a niche movie with the user, who shares two popular ones, and the first few ids
 of the rest, who share a single movie and therefore all weigh 0.
+
+A route is a popular target together with another popular movie `via` which user and rater meet.
+The raters of a route are listed once, however many users ask for it.
 """
 
 import functools
@@ -103,6 +106,7 @@ class _Audience:
 
     @functools.cached_property
     def niche(self) -> DataFrame:
+        """Ratings of the movies whose raters are few enough to be paired up."""
         if self._popular_movies is None:
             return self.train
         return self.train.join(self._popular_movies, "movie_id", "left_anti")

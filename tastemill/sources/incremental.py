@@ -46,6 +46,8 @@ class IncrementalTable:
             self.read().write.mode("overwrite").parquet(self._folder(_SNAPSHOT, batch - 1))
         columns = [F.col(field.name).cast(field.dataType) for field in self._empty().schema]
         rows.select(*columns).write.mode("overwrite").parquet(self._folder(_BATCH, batch))
+        if self.next_batch() != batch + 1:
+            raise RuntimeError(f"{self.path} needs a committer that writes _SUCCESS markers")
         return True
 
     def combine(self, batch: int, deltas: DataFrame, **merge: Column) -> bool:

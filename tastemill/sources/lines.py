@@ -22,17 +22,20 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _TEXT_SCHEMA = "line string"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 text files as `file_name`, `line` and a `position` that sorts in delivery order:
-    by file name, then by place in the file."""
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    position = F.struct(
-        file_name,
+def file_position() -> Column:
+    """For the rows of a file scan, a value that sorts by file name, then by place in the file."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read UTF-8 text files as `file_name`, `line` and its `file_position` as `position`."""
     text = spark.read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(path)
-    return text.select(file_name, "line", position.alias("position"))
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    return text.select(file_name, "line", file_position().alias("position"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,7 +97,7 @@ class LineFormat:
         """The names of the fields, in order."""
         return [field.name for field in self.fields]
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame) -> DataFrame:
         """Add a `status` and the typed fields to `lines`. Fields are null unless the status is ok.
 
         The status is the first that applies of `blank`, `field_count`, the fields' own and `ok`.

@@ -24,7 +24,7 @@ class RatingsIngest(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rejected_text = F.when(F.col("status") != OK, F.col("line"))
-        return DAT_RATINGS.judge(stream).withColumn("line", rejected_text)
+        return DAT_RATINGS.parse(stream).withColumn("line", rejected_text)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         is_good = F.col("status") == OK

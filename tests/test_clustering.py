@@ -161,6 +161,14 @@ def test_nearest_neighbors_at_very_different_densities(spark):
     assert_rows(found.drop("vector"), nearest)
 
 
+def test_distances_beyond_the_range_of_doubles_are_infinite(spark):
+    points = as_points(spark, {1: [0], 2: [1], 3: [1.7e308], 4: [-1.7e308]})
+    assert_rows(
+        spatial.nearest_neighbors(points, 1).drop("vector"),
+        [(1, 2, 1.0), (2, 1, 1.0), (3, 1, math.inf), (4, 1, math.inf)],
+    )
+
+
 def test_a_lone_point_has_no_neighbor(spark):
     assert_rows(spatial.nearest_neighbors(as_points(spark, {7: [1]}), 1), [(7, [1.0], None, None)])
 

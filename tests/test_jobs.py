@@ -86,6 +86,11 @@ def test_frequent_sets(run, odd_tables, tmp_path, out, case):
     assert read_lines(out) == [line for (line,) in sql_rows(odd_tables, sql)]
 
 
+def test_frequent_sets_go_by_a_user_s_last_listing(run, dat_files, out):
+    run("frequent-sets", 1, *dat_files[:2], "50%", out)
+    assert read_lines(out) == ["(10)"]
+
+
 def test_an_output_may_not_replace_an_input_or_another_output(run, dat_files, tmp_path):
     commands = [
         ("movie-means", *dat_files[:2], tmp_path),

@@ -40,7 +40,7 @@ def test_typed_scans_keep_text_and_null_what_they_cannot_read(spark, tmp_path):
 def test_points_may_have_any_number_of_coordinates(spark):
     lines = spark.createDataFrame([("1,-2.5,a",), ("1,x,a",), ("1,a",)], "line string")
     assert_rows(
-        points_format(["x", "y"]).judge(lines).drop("line"),
+        points_format(["x", "y"]).parse(lines).drop("line"),
         [
             ("ok", 1.0, -2.5, "a"),
             ("bad_number", None, None, None),
@@ -92,6 +92,11 @@ class TestIncrementalTable:
         assert_rows(table.read(), [(0, 5), *[(key, 10) for key in range(1, 6)]])
         assert_rows(table.read(before=2), [(0, 2), (1, 10), (2, 10)])
 
+    def test_writes_that_leave_no_marker_are_not_lost_silently(self, spark, tmp_path, settings):
+        settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": False})
+        with pytest.raises(RuntimeError, match="_SUCCESS"):
+            IncrementalTable(spark, str(tmp_path), self.SCHEMA).write(0, self.rows(spark, (1, 1)))
+
     def test_a_stopped_write_is_invisible_and_can_be_repeated(self, spark, tmp_path):
         table = IncrementalTable(spark, str(tmp_path), self.SCHEMA)
         table.write(0, self.rows(spark, (1, 1)))
