@@ -15,10 +15,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.stats import total
 from tastemill.plans.limits import CROWD_SIZE
 from tastemill.plans.ordering import top_k
-from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import fan_out_join, oversized_groups, spread, tiled_join
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.skew import fan_out_join, spread, tiled_join
 
 # Given the two sets' values for a shared element, returns the named terms to sum per pair.
 Terms = Callable[[Column, Column], dict[str, Column]]
@@ -26,6 +27,10 @@ Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 SET_PAIR = ["a", "b"]
 
+# In dense data, where sets hold many crowded elements, withholding a few spares less than this
+# share of the join and does not repay the lookups.
+_MIN_SPARED_SHARE = 0.25
+
 
 def as_sets(rows: DataFrame, set_id: str, element: str, value: str | None = None) -> DataFrame:
     """Rename columns to those that this module works on."""
@@ -49,32 +54,30 @@ def overlapping_pairs(
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     enough = F.col("n_common") >= min_shared
-    crowds = oversized_groups(sets, ["element"], CROWD_SIZE.of(sets))
-    if crowds is None:
+    sizes = sets.groupBy("element").agg(F.count("*").alias("n_sets"))
+    crowds, crowding = materialize_measured(
+        sizes.where(F.col("n_sets") > CROWD_SIZE.of(sets)), work=F.sum(F.pow("n_sets", 2))
+    )
+    if not crowding["work"]:
         return pair_totals(co_occurrences(sets, focus, fan_out_join), terms).where(enough)
-    if min_shared == 1:
-        return pair_totals(co_occurrences(sets, focus), terms)
 
     crowded = sets.join(crowds, "element")
-    withheld = materialize(_most_common_elements(crowded, min_shared - 1))
-    kept_out = F.col("withheld.element")
-
-    def joinable(rows: DataFrame) -> DataFrame:
-        return (
-            rows.join(withheld, "set_id", "left")
-            .where(kept_out.isNull() | ~F.array_contains(kept_out, F.col("element")))
-            .select(*sets.columns, F.coalesce(F.array_size(kept_out), F.lit(0)).alias("slack"))
-        )
+    withheld, spared = materialize_measured(
+        _most_common_elements(crowded, min_shared - 1), work=total("work")
+    )
+    if spared["work"] < _MIN_SPARED_SHARE * crowding["work"]:
+        return pair_totals(co_occurrences(sets, focus), terms).where(enough)
 
     # A pair's slack is the most shared elements that the join can have missed.
     slack = F.max(F.least("slack_a", "slack_b")).alias("slack")
-    join = functools.partial(tiled_join, group_rows=joinable(crowded) if focus is None else None)
-    seen = pair_totals(co_occurrences(joinable(sets), focus, join), terms, slack)
+    still_crowded = _without(crowded, withheld) if focus is None else None
+    join = functools.partial(tiled_join, group_rows=still_crowded)
+    seen = pair_totals(co_occurrences(_without(sets, withheld), focus, join), terms, slack)
     hopeful = materialize(seen.where(F.col("n_common") + F.col("slack") >= min_shared))
 
-    settled, open_ = (hopeful.where(test).drop("slack") for test in ("slack = 0", "slack > 0"))
-    missed = pair_totals(_withheld_matches(open_, withheld, crowded.drop("n_rows")), terms)
-    return settled.unionByName(add_totals(open_, missed).where(enough))
+    settled, unsettled = (hopeful.where(test).drop("slack") for test in ("slack = 0", "slack > 0"))
+    missed = pair_totals(_withheld_matches(unsettled, withheld, crowded.drop("n_sets")), terms)
+    return settled.unionByName(add_totals(unsettled, missed).where(enough))
 
 
 def co_occurrences(
@@ -154,17 +157,32 @@ def _swap_unless(pairs: DataFrame, keep: Column, carried: Sequence[str]) -> Data
 
 
 def _most_common_elements(crowded: DataFrame, n: int) -> DataFrame:
-    """Per set, the array `withheld` of its `n` most common crowded elements, and its `reach`.
+    """Per set: its `n` most common crowded elements as `withheld`, the join `work` that they would
+    have caused, and its `reach`.
 
     Of two sets, the one with the smaller `reach` has withheld every shared element that either
     withheld: it either has fewer than `n` and withheld them all, or went down to rarer ones.
     """
     entry = F.struct(*[name for name in crowded.columns if name in ("element", "value")])
-    reach = F.struct(F.count("*").alias("n"), F.min(F.struct("n_rows", "element")).alias("rarest"))
+    reach = F.struct(F.count("*").alias("n"), F.min(F.struct("n_sets", "element")).alias("rarest"))
     return (
-        top_k(crowded, ["set_id"], [F.desc("n_rows"), F.desc("element")], n, "_rank")
+        top_k(crowded, ["set_id"], [F.desc("n_sets"), F.desc("element")], n, "_rank")
         .groupBy("set_id")
-        .agg(F.collect_list(entry).alias("withheld"), reach.alias("reach"))
+        .agg(
+            F.collect_list(entry).alias("withheld"),
+            F.sum(F.col("n_sets").cast("double")).alias("work"),
+            reach.alias("reach"),
+        )
+    )
+
+
+def _without(sets: DataFrame, withheld: DataFrame) -> DataFrame:
+    """The rows that are not withheld, each with its set's number of withheld ones as `slack`."""
+    kept_out = F.col("withheld.element")
+    return (
+        sets.join(withheld, "set_id", "left")
+        .where(kept_out.isNull() | ~F.array_contains(kept_out, F.col("element")))
+        .select(*sets.columns, F.coalesce(F.array_size(kept_out), F.lit(0)).alias("slack"))
     )
 
 

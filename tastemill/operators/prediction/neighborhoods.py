@@ -11,7 +11,6 @@ The raters of a route are listed once, however many users ask for it.
 """
 
 import functools
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +29,15 @@ from tastemill.operators.overlap import (
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.limits import CROWD_SIZE
 from tastemill.plans.ordering import Order, top_k
-from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
 from tastemill.plans.skew import fan_out_join, oversized_groups, spread, tiled_join
 
 _CANDIDATE = [*PAIR, "neighbor_id", "neighbor_rating"]
 _ROUTE = ["movie_id", "via"]
 
+_MAX_POPULAR_PER_USER = 2.5
+_DOMINANT_SHARE = 0.1
+
 
 def most_similar_raters(
     train: DataFrame, targets: DataFrame, k: int, positive_only: bool = False
@@ -93,20 +95,37 @@ def _keyed(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
 
 
-@dataclass
+def _choose_popular(train: DataFrame) -> tuple[DataFrame | None, bool]:
+    """The movies to treat as popular, if any, and whether large audiences remain among the rest.
+
+    Routes multiply with the popular movies per user. Where users have many, most of them are
+    candidates for each other anyway, and only the movies that dominate the work are set apart.
+    """
+    crowds = oversized_groups(train, ["movie_id"], CROWD_SIZE.of(train))
+    if crowds is None:
+        return None, False
+    audience = F.col("n_rows").cast("double")
+    per_user, work = (
+        train.join(crowds, "movie_id")
+        .agg(F.count("*") / F.approx_count_distinct("user_id"), F.sum(audience))
+        .first()
+    )
+    if per_user <= _MAX_POPULAR_PER_USER:
+        return crowds, False
+    giants, n_giants = materialize_counted(crowds.where(audience**2 > _DOMINANT_SHARE * work))
+    return giants if n_giants else None, True
+
+
 class _Audience:
     """The training ratings split into those of niche and of popular movies."""
 
-    train: DataFrame
-    targets: DataFrame
-
-    @functools.cached_property
-    def _popular_movies(self) -> DataFrame | None:
-        return oversized_groups(self.train, ["movie_id"], CROWD_SIZE.of(self.train))
+    def __init__(self, train: DataFrame, targets: DataFrame) -> None:
+        self.train, self.targets = train, targets
+        self._popular_movies, self._is_dense = _choose_popular(train)
 
     @functools.cached_property
     def niche(self) -> DataFrame:
-        """Ratings of the movies whose raters are few enough to be paired up."""
+        """Ratings of the movies whose raters are paired up directly."""
         if self._popular_movies is None:
             return self.train
         return self.train.join(self._popular_movies, "movie_id", "left_anti")
@@ -126,7 +145,8 @@ class _Audience:
     def niche_totals(self) -> DataFrame:
         """Correlation sums over shared niche movies, for pairs with at least one target user."""
         askers = self.targets.select(F.col("user_id").alias("set_id"))
-        matches = co_occurrences(_histories(self.niche), askers, fan_out_join)
+        join = tiled_join if self._is_dense else fan_out_join
+        matches = co_occurrences(_histories(self.niche), askers, join)
         totals = pair_totals(matches, correlation_terms)
         return totals if self.popular is None else materialize(totals)
 
@@ -152,8 +172,10 @@ class _Audience:
 
     def niche_target_raters(self) -> DataFrame:
         """All raters of the niche targets, whether or not they share a movie with the user."""
-        raters = spread(self.targets, *PAIR).join(_as_raters(self.niche), "movie_id")
-        return raters.select(*_CANDIDATE)
+        raters = _as_raters(self.niche)
+        if self._is_dense:
+            return tiled_join(self.targets, raters, ["movie_id"]).select(*_CANDIDATE)
+        return spread(self.targets, *PAIR).join(raters, "movie_id").select(*_CANDIDATE)
 
     def raters_via_niche(self) -> DataFrame:
         """The raters of popular targets who share a niche movie with the user."""

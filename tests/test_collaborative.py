@@ -25,12 +25,18 @@ def correlation(values) -> float:
     return round(statistics.correlation(xs, ys), 9) if len(set(xs)) > 1 < len(set(ys)) else 0.0
 
 
-@pytest.mark.parametrize("crowd_size", [1, 12, 30])
-def test_neighbors_do_not_depend_on_which_movies_count_as_popular(spark, lower_limits, crowd_size):
+@pytest.mark.parametrize(
+    ("crowd_size", "decay"), [(1, 0.5), (12, 0.5), (30, 0.5), (1, 1.5), (12, 0.05)]
+)
+def test_neighbors_do_not_depend_on_which_movies_count_as_popular(
+    spark, lower_limits, crowd_size, decay
+):
     lower_limits(CROWD_SIZE=crowd_size, TILE_ROWS=20)
     rng = random.Random(crowd_size)
     rated = {
-        user: {m: float(rng.randint(1, 5)) for m in range(20) if rng.random() < 0.7 / (1 + m / 2)}
+        user: {
+            m: float(rng.randint(1, 5)) for m in range(20) if rng.random() < 0.7 / (1 + m * decay)
+        }
         for user in range(80)
     }
     targets = [(user, m) for user in rated for m in (0, 1, 4, 15) if m not in rated[user]]

@@ -46,6 +46,13 @@ def test_pairs_and_their_sums_are_exact(spark, lower_limits, min_shared, crowd_s
     assert_rows(found, expected)
 
 
+def test_dense_sets_are_joined_in_tiles(spark, lower_limits):
+    lower_limits(CROWD_SIZE=5, TILE_ROWS=8)
+    sets = {name: dict.fromkeys(range(name, name + 40), 0) for name in range(42)}
+    expected = [(a, b, 40 - (b - a)) for a, b in itertools.combinations(sets, 2) if b - a <= 38]
+    assert_rows(overlapping_pairs(as_frame(spark, sets), 2), expected)
+
+
 def test_two_elements_that_every_set_holds_cause_no_quadratic_work(spark):
     """Joining on them would form 2 * 10**10 rows."""
     held = F.array(F.lit(-1), F.lit(-2), F.expr("id div 2"))
