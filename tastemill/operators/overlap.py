@@ -27,9 +27,8 @@ Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 SET_PAIR = ["a", "b"]
 
-# In dense data, where sets hold many crowded elements, withholding a few spares less than this
-# share of the join and does not repay the lookups.
-_MIN_SPARED_SHARE = 0.25
+# What looking up one withheld element costs, in rows of the join.
+_LOOKUP_COST = 2
 
 
 def as_sets(rows: DataFrame, set_id: str, element: str, value: str | None = None) -> DataFrame:
@@ -63,9 +62,11 @@ def overlapping_pairs(
 
     crowded = sets.join(crowds, "element")
     withheld, spared = materialize_measured(
-        _most_common_elements(crowded, min_shared - 1), work=total("work")
+        _most_common_elements(crowded, min_shared - 1),
+        share=total("work") / crowding["work"],
+        per_set=F.coalesce(F.avg(F.size("withheld")), F.lit(0.0)),
     )
-    if spared["work"] < _MIN_SPARED_SHARE * crowding["work"]:
+    if not _withholding_pays(spared["share"], spared["per_set"]):
         return pair_totals(co_occurrences(sets, focus), terms).where(enough)
 
     # A pair's slack is the most shared elements that the join can have missed.
@@ -176,6 +177,14 @@ def _most_common_elements(crowded: DataFrame, n: int) -> DataFrame:
     )
 
 
+def _withholding_pays(share: float, per_set: float) -> bool:
+    """Whether the smaller join and its lookups beat the plain join; in dense data they do not.
+
+    Withholding takes `share` of the work off each side of the join on the crowded elements.
+    """
+    return (1 - share) ** 2 * (1 + _LOOKUP_COST * per_set) < 1
+
+
 def _without(sets: DataFrame, withheld: DataFrame) -> DataFrame:
     """The rows that are not withheld, each with its set's number of withheld ones as `slack`."""
     kept_out = F.col("withheld.element")

@@ -18,10 +18,10 @@ def check_outputs(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[
             raise JobError(f"writing to {output} would replace {other}")
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    frame.write.parquet(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_text(
@@ -38,7 +38,7 @@ def write_csv(
     order: Sequence[str | Column],
     single_file: bool = False,
 ) -> int:
-    """Write the `header` columns as sorted CSV files, each with a header line; return the rows."""
+    """Write the `header` columns as sorted CSV files, each with a header line; count the rows."""
     written = Observation()
     (
         _sorted(frame, order, single_file)

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.operators import overlap
 from tastemill.operators.overlap import overlapping_pairs
 from tastemill.operators.similarity import near_equal_sets
 from tastemill.plans.scratch import materialize
@@ -23,7 +24,11 @@ def as_frame(spark, sets):
     ("min_shared", "crowd_size", "focus"),
     [(1, 5, None), (2, 100, None), (2, 1, None), (3, 12, None), (6, 8, None), (3, 8, {-5, 3, 20})],
 )
-def test_pairs_and_their_sums_are_exact(spark, lower_limits, min_shared, crowd_size, focus):
+@pytest.mark.parametrize("withhold", [True, False])
+def test_pairs_and_their_sums_are_exact(
+    spark, lower_limits, monkeypatch, min_shared, crowd_size, focus, withhold
+):
+    monkeypatch.setattr(overlap, "_withholding_pays", lambda *_: withhold)
     lower_limits(CROWD_SIZE=crowd_size, TILE_ROWS=9)
     rng = random.Random(min_shared)
     sets = {

@@ -4,6 +4,7 @@ import sys
 
 import pytest
 
+from tastemill.operators import overlap
 from tastemill.queries.catalog import all_queries
 from tests.compare import assert_matches_sql
 
@@ -32,7 +33,10 @@ def test_matches_sql(spark, small_tables, name):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_odd_rows_with_hot_keys_split(spark, odd_tables, lower_limits, name):
+def test_matches_sql_on_odd_rows_with_hot_keys_split(
+    spark, odd_tables, lower_limits, monkeypatch, name
+):
+    monkeypatch.setattr(overlap, "_withholding_pays", lambda *_: True)
     lower_limits(
         KEY_ROWS=25, CROWD_SIZE=9, TILE_ROWS=16, BASKET_ITEMS=4, MINING_CELLS=20, COMPONENT_EDGES=2
     )
