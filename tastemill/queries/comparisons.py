@@ -11,8 +11,8 @@ from tastemill.operators.prediction.evaluation import (
     list_quality,
     prediction_errors,
 )
-from tastemill.operators.prediction.factor_search import best_movies
 from tastemill.operators.prediction.factors import FactorModel
+from tastemill.operators.prediction.top_scores import best_movies
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.scratch import materialize
 from tastemill.queries.inputs import load_holdout

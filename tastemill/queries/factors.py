@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.stats import ERROR_BANDS, error_band_number, rmse
 from tastemill.operators.prediction.evaluation import prediction_errors
-from tastemill.operators.prediction.factor_search import best_movies, compare_settings
 from tastemill.operators.prediction.factors import FactorModel, FactorSettings
+from tastemill.operators.prediction.top_scores import best_movies
+from tastemill.operators.prediction.tuning import compare_settings
 from tastemill.operators.ratings import WHOLE_STARS, latest_ratings
 from tastemill.plans.scratch import scratch_path
 from tastemill.queries.inputs import load_holdout

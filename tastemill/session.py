@@ -7,9 +7,18 @@ from pyspark.sql import SparkSession
 FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-SESSION_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These must be known when Spark starts. The jobs run many short plans, so all that is done per plan
+# or per expression adds up: compiling it anew, giving it a class loader, recording its call site.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# These apply wherever the cluster or the user has not chosen otherwise.
+DEFAULT_SETTINGS = {
     # Splitting a blockbuster's join partition is worth the extra shuffle that it may cause.
     FORCE_SKEW_JOIN: "true",
     # The streams remember every event id, which is too much for the heap.
@@ -18,18 +27,19 @@ SESSION_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a call site for every column expression slows the iterative jobs noticeably.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's preferred settings, overridden by `settings`."""
-    merged = {**SESSION_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName("tastemill").config(map=merged).getOrCreate()
-    context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    builder = SparkSession.builder.appName("tastemill")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    defaults = dict(DEFAULT_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,7 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # No result may depend on the session's time zone.
@@ -52,6 +54,29 @@ def lower_limits(settings: Callable[[dict], None]) -> Callable[..., None]:
     return lambda **values: settings({getattr(limits, name).key: n for name, n in values.items()})
 
 
+@pytest.fixture(scope="session")
+def outcomes() -> dict[Callable, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, outcomes: dict) -> Callable:
+    """Run a test's check for all its selected values of `name` at once; each reports its own.
+
+    A query on small tables mostly waits for Spark to plan it, which leaves the other cores idle.
+    """
+
+    def report(check: Callable[[str], None], name: str) -> None:
+        if request.function not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[request.function] = {each: pool.submit(check, each) for each in names}
+        outcomes[request.function][name].result()
+
+    return report
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

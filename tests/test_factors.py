@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.stats import rmse
 from tastemill.operators.prediction.evaluation import prediction_errors
-from tastemill.operators.prediction.factor_search import best_movies
 from tastemill.operators.prediction.factors import FactorModel, FactorSettings
+from tastemill.operators.prediction.top_scores import best_movies
 from tastemill.operators.ratings import Holdout
 from tastemill.queries import factors
 from tastemill.queries.inputs import load_holdout

@@ -28,22 +28,31 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), small_tables, SQL[name])
+def test_matches_sql(spark, small_tables, side_by_side, name):
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, small_tables), small_tables, SQL[name])
+
+    side_by_side(check, name)
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_matches_sql_on_odd_rows_with_hot_keys_split(
-    spark, odd_tables, lower_limits, monkeypatch, name
+    spark, odd_tables, lower_limits, monkeypatch, side_by_side, name
 ):
     monkeypatch.setattr(overlap, "_withholding_pays", lambda *_: True)
     lower_limits(
         KEY_ROWS=25, CROWD_SIZE=9, TILE_ROWS=16, BASKET_ITEMS=4, MINING_CELLS=20, COMPONENT_EDGES=2
     )
-    result = QUERIES[name](spark, odd_tables)
-    assert assert_matches_sql(result, odd_tables, SQL[name]) > 0
+
+    def check(name):
+        assert assert_matches_sql(QUERIES[name](spark, odd_tables), odd_tables, SQL[name]) > 0
+
+    side_by_side(check, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_tables, name):
-    assert len(QUERIES[name](spark, empty_tables).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_tables(spark, empty_tables, side_by_side, name):
+    def check(name):
+        assert len(QUERIES[name](spark, empty_tables).collect()) == FIXED_ROWS.get(name, 0)
+
+    side_by_side(check, name)
