@@ -21,6 +21,9 @@ from tastemill.plans.skew import oversized_groups
 
 MERGE = ["cluster_a", "cluster_b", "distance", "merged_size"]
 
+# A task starts at half its capacity and each further try adds an eighth.
+_MAX_TRIES = 5
+
 
 def merge_in_tasks(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The numbered merges of groups that fit a task, each with the `centroid` that it makes."""
@@ -95,11 +98,12 @@ def _merges_of_copies(clusters: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _next_merges(clusters: DataFrame, dimensions: int, keys: list[str], n_pairs: int) -> DataFrame:
-    """A run of the next merges of each group, at least one.
+    """A run of the next merges of each group: at least one, and at most twice `n_pairs`.
 
     A task merges just the clusters of the `n_pairs` nearest pairs, up to the last of those pairs:
     every pair that it cannot see comes later. Only a newly made centroid could lie closer to an
-    unseen cluster, so Spark measures that, and the run is cut where it would first have mattered.
+    unseen cluster, so Spark looks for such rivals, and the run is cut where one would first have
+    mattered. If that is early, the task is shown the rivals and tries again.
     """
     ends = ("id", "nearest_id")
     pair = F.struct("distance", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
@@ -107,22 +111,36 @@ def _next_merges(clusters: DataFrame, dimensions: int, keys: list[str], n_pairs:
     nearest, measured = materialize_measured(
         top_k(pairs.distinct(), keys, ["pair"], n_pairs, "rank"), radius=F.max("pair.distance")
     )
-    in_pairs = nearest.select(F.explode(F.array("pair.a", "pair.b")).alias("id"))
-    seen, unseen = (clusters.join(in_pairs, "id", how) for how in ("left_semi", "left_anti"))
     horizons = nearest.groupBy(*keys).agg(F.max("pair").alias("horizon"))
-    run = materialize(merge_in_tasks(seen.join(horizons, keys), keys))
+    shown = nearest.select(F.explode(F.array("pair.a", "pair.b")).alias("id"))
+    for _ in range(_MAX_TRIES):
+        seen, unseen = (clusters.join(shown, "id", how) for how in ("left_semi", "left_anti"))
+        run = merge_in_tasks(seen.join(horizons, keys), keys)
+        run = materialize(run.where(F.col("merge_no") <= 2 * n_pairs))
+        run, outcome = materialize_measured(
+            _checked(run, unseen, measured["radius"], dimensions, keys),
+            sound_share=F.avg(F.col("sound").cast("double")),
+        )
+        if outcome["sound_share"] >= 0.5:
+            break
+        early = top_k(run.dropna(subset=["rival"]), keys, ["merge_no"], n_pairs // 2, "rank")
+        shown = shown.union(early.select("rival.nearest_id"))
+    return run.where("sound").select(*keys, F.array("merge_no").alias("order"), *MERGE, "centroid")
+
 
+def _checked(
+    run: DataFrame, unseen: DataFrame, radius: float, dimensions: int, keys: list[str]
+) -> DataFrame:
+    """Add each merge's nearest unseen `rival`, and whether the run is `sound` up to that merge."""
     # A cluster is absorbed only once, so `cluster_b` identifies a merge.
     made = run.select(*keys, F.col("cluster_b").alias("id"), F.col("centroid").alias("vector"))
-    rivals = nearest_within(made, unseen, measured["radius"], dimensions, keys)
+    rivals = nearest_within(made, unseen, radius, dimensions, keys).toDF("cluster_b", "rival")
     in_order = Window.partitionBy(*keys).orderBy("merge_no")
-    rival = F.min("nearest.distance").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return materialize(
-        run.join(rivals.withColumnRenamed("id", "cluster_b"), "cluster_b", "left")
-        .withColumn("sound", F.coalesce(F.col("distance") < rival, F.lit(True)))
+    closest = F.min("rival.distance").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        run.join(rivals, "cluster_b", "left")
+        .withColumn("sound", F.coalesce(F.col("distance") < closest, F.lit(True)))
         .withColumn("sound", F.bool_and("sound").over(in_order))
-        .where("sound")
-        .select(*keys, F.array("merge_no").alias("order"), *MERGE, "centroid")
     )
 
 
