@@ -101,6 +101,7 @@ def _search_width(
 
     truth = _nearest(targets.mapInArrow(scan, "id long, match_id long, value double"), k)
     homes = targets.select(F.col("id").alias("match_id"), "cell")
+    # `truth` has at most k rows for each of the panel's few hundred.
     neighbors = homes.join(F.broadcast(truth), "match_id").select("id", "cell").toArrow()
 
     nearest_first = np.argsort(-closeness(matrix(panel, "vector"), centers), axis=1, kind="stable")

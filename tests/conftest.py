@@ -56,6 +56,7 @@ def lower_limits(settings: Callable[[dict], None]) -> Callable[..., None]:
 
 @pytest.fixture(scope="session")
 def outcomes() -> dict[Callable, dict[str, Future]]:
+    """What `side_by_side` has found so far, by test and name."""
     return {}
 
 

@@ -1,6 +1,7 @@
 """Streams and stored tables, fed in several batches with a failure in between."""
 
 import datetime
+import functools
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -78,6 +79,26 @@ def test_result_after_a_restart(spark, odd_tables, tmp_path, monkeypatch, lower_
     assert assert_matches_sql(job.result(), odd_tables, sql) > 0
 
 
+@pytest.mark.parametrize("job_type", [means.StandingMeans, FrequentPairs])
+def test_a_running_stream_keeps_its_result_across_compactions(
+    spark, odd_tables, tmp_path, monkeypatch, job_type
+):
+    compacting_often = functools.partial(IncrementalTable, compact_every=1)
+    for module in ("tastemill.streaming.job", "tastemill.jobs.upkeep"):
+        monkeypatch.setattr(f"{module}.IncrementalTable", compacting_often)
+    rows, folder = pq.read_table(table_path(odd_tables, FEED)), tmp_path / "in"
+    folder.mkdir()
+    for part in range(4):
+        pq.write_table(rows.take(np.arange(part, len(rows), 4)), folder / f"{part}.parquet")
+
+    job = job_type(spark, str(tmp_path / "store"))
+    query = job.start(stream_table(spark, str(folder), FEED, files_per_batch=1), every="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    assert list(tmp_path.glob("store/*/snapshot-*"))
+    assert_matches_sql(job.result(), odd_tables, JOBS[job_type][-1])
+
+
 def test_ratings_without_a_usable_time_are_quarantined_once(spark, odd_tables, tmp_path):
     job = means.DailyMovieRatings(spark, str(tmp_path))
     job.catch_up(stream_table(spark, table_path(odd_tables, FEED), FEED))
