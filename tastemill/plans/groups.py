@@ -21,6 +21,7 @@ def match_in_blocks(
     probe_stripes: Column,
     target_stripes: Column,
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    value_type: str = "double",
 ) -> DataFrame:
     """Show `kernel` every probe with every target of the same `cell`, one block at a time.
 
@@ -34,7 +35,7 @@ def match_in_blocks(
     right = right.withColumn("_row", every_shard(probe_stripes))
     blocks = spread(left, *block).groupBy(*block).cogroup(spread(right, *block).groupBy(*block))
     return blocks.applyInArrow(
-        lambda some, others: kernel(some, others), "id long, match_id long, value double"
+        lambda some, others: kernel(some, others), f"id long, match_id long, value {value_type}"
     )
 
 

@@ -70,22 +70,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the stored rows."""
     path = scratch_path(frame.sparkSession)
-    with _splitting_skewed_joins(frame.sparkSession):
-        frame.write.parquet(path)
+    _prefer_splitting_skewed_joins(frame.sparkSession)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-@contextlib.contextmanager
-def _splitting_skewed_joins(spark: SparkSession) -> Iterator[None]:
-    """Unless the session has its own choice, split hot join partitions even at an extra shuffle."""
-    if spark.conf.get(FORCE_SKEW_JOIN, None) is not None:
-        yield
-        return
-    spark.conf.set(FORCE_SKEW_JOIN, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(FORCE_SKEW_JOIN)
+def _prefer_splitting_skewed_joins(spark: SparkSession) -> None:
+    """Unless the session has its own choice, split hot join partitions even at an extra shuffle.
+
+    The setting stays, so that jobs on other threads never see it change under them.
+    """
+    if spark.conf.get(FORCE_SKEW_JOIN, None) is None:
+        spark.conf.set(FORCE_SKEW_JOIN, "true")
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
