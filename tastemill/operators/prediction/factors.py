@@ -1,29 +1,33 @@
 """Matrix factorization by alternating least squares (Zhou et al., 2008), under 64-bit ids."""
 
 import itertools
-import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
 from tastemill.kernels.linear import solve_systems
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
-from tastemill.operators.ratings import PAIR, by_entity
-from tastemill.plans.limits import KEY_ROWS
-from tastemill.plans.ordering import with_row_index
-from tastemill.plans.scratch import materialize, materialize_measured, shared_folder
-from tastemill.plans.skew import every_shard, shard_of
+from tastemill.operators.ratings import PAIR
+from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import HotKeys, spread
 from tastemill.sources.sinks import write_table
 
 VECTORS_SCHEMA = "entity string, entity_id bigint, n_ratings bigint, vector array<double>"
 _SETTINGS_SCHEMA = "rank int, iterations int, regularization double, seed bigint"
 
-# ALS cuts users and movies into blocks, and the ratings into one tile for every two blocks.
-_RATINGS_PER_TILE = 60_000
-_MIN_BLOCKS, _MAX_BLOCKS = 4, 2_000
+_OTHER_SIDE = {"user": "movie", "movie": "user"}
+
+# Movies start alike, with a first factor of 1, but for this much noise in the others.
+_START_NOISE = 0.01
+
+# Trained factors are multiples of this. Their products then add up without rounding, in any order
+# and for millions of ratings, so that reruns agree to the last bit.
+_FACTOR_STEP = 2.0**-16
+
+# Iterations that run as one plan before the vectors are stored.
+_ITERATIONS_PER_PLAN = 2
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,8 @@ class FactorModel:
         cls, ratings: DataFrame, settings: FactorSettings = FactorSettings()
     ) -> "FactorModel":
         """Learn vectors from a stored table with one rating per user and movie."""
-        return RatingMatrix(ratings).factorize(settings)
+        with RatingMatrix(ratings) as matrix:
+            return matrix.factorize(settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
@@ -108,102 +113,97 @@ class FactorModel:
         return self.refit("user", ratings.join(self.side("user"), "user_id", "left_anti"))
 
     def refit(self, entity: str, ratings: DataFrame) -> DataFrame:
-        """The best vector for each user or movie in `ratings`, with the other side held fixed.
-
-        The normal equations are sums, so a prolific rater is reduced on many tasks at once.
-        """
-        other = "movie" if entity == "user" else "user"
-        rank, known, n_ratings = self.settings.rank, F.col("vector"), F.count("*")
-        penalty = n_ratings * self.settings.regularization
-        gram = [
-            F.sum(known[i] * known[j]) + (penalty if i == j else 0.0)
-            for i, j in itertools.combinations_with_replacement(range(rank), 2)
-        ]
-        moments = [F.sum(known[i] * F.col("rating")) for i in range(rank)]
-        solve = F.arrow_udf(solve_systems, "array<double>")
-        return (
-            ratings.join(self.side(other).drop("n_ratings"), f"{other}_id")
-            .groupBy(f"{entity}_id")
-            .agg(
-                n_ratings.alias("n_ratings"),
-                F.array(*gram).alias("gram"),
-                F.array(*moments).alias("moments"),
-            )
-            .select(f"{entity}_id", "n_ratings", solve("gram", "moments").alias("vector"))
-        )
+        """The best vector for each user or movie in `ratings`, with the other side held fixed."""
+        other = _OTHER_SIDE[entity]
+        known = self.side(other)
+        hot = HotKeys.find(known, f"{other}_id", F.max("n_ratings"))
+        return _Solver(self.settings).fit(entity, hot.join(ratings, known.drop("n_ratings")))
 
 
 class RatingMatrix:
-    """Ratings under the 32-bit indexes that Spark's ALS needs, ready for any number of trainings.
+    """A stored table of ratings, ready for any number of trainings within a `with` block.
 
-    ALS solves each vector in one task. A user or movie with too many ratings for that is therefore
-    trained as several copies, each on a random part of its ratings, and their vectors are averaged.
+    It is cached twice, partitioned by user and by movie with the largest ones spread over several
+    partitions. Training then shuffles only vectors and partial sums, never the ratings.
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        n_copies = F.ceil(F.col("n_ratings") / KEY_ROWS.of(ratings))
-        copies = (
-            by_entity(ratings)
-            .groupBy("entity", "entity_id")
-            .agg(F.count("*").alias("n_ratings"))
-            .select("*", n_copies.alias("n_copies"), every_shard(n_copies).alias("copy"))
-        )
-        numbered = with_row_index(copies, ["entity", "entity_id", "copy"], "index")
-        too_many = F.raise_error("ALS can index at most 2**31 users and movies together")
-        self._index, measured = materialize_measured(
-            numbered.withColumn("index", F.coalesce(F.col("index").try_cast("int"), too_many)),
-            n_ratings=F.sum(F.expr("if(entity = 'user' AND copy = 0, n_ratings, 0)")),
-            n_copies=F.max("n_copies"),
-        )
-        self._n_ratings = measured["n_ratings"] or 0
-        self._has_copies = (measured["n_copies"] or 1) > 1
-        n_tiles = self._n_ratings // _RATINGS_PER_TILE
-        self._n_blocks = min(_MAX_BLOCKS, _MIN_BLOCKS + math.isqrt(n_tiles))
-
-        cells = self._with_index(self._with_index(ratings, "user"), "movie")
-        # A fixed row order fixes the order of floating-point sums, so that reruns agree.
-        self._cells = (
-            cells.select("user", "movie", F.col("rating").cast("float"))
-            .repartition(self._n_blocks, "user")
-            .sortWithinPartitions("user", "movie")
-        )
+        ratings = ratings.select(*PAIR, "rating")
+        self._hot = {entity: HotKeys.find(ratings, f"{entity}_id") for entity in _OTHER_SIDE}
+        self._by = {
+            entity: spread(hot.salted(ratings), *hot.join_keys).persist()
+            for entity, hot in self._hot.items()
+        }
 
-    def _with_index(self, ratings: DataFrame, entity: str) -> DataFrame:
-        key = f"{entity}_id"
-        index = self._index.where(F.col("entity") == entity).withColumnRenamed("entity_id", key)
-        if not self._has_copies:
-            return ratings.join(index.select(key, F.col("index").alias(entity)), key)
-        split = materialize(index.where(F.col("copy") == 1).select(key, "n_copies"))
-        return (
-            ratings.join(split, key, "left")
-            .withColumn("copy", shard_of(F.coalesce("n_copies", F.lit(1)), *PAIR))
-            .join(index.select(key, "copy", F.col("index").alias(entity)), [key, "copy"])
-            .drop("copy", "n_copies")
-        )
+    def __enter__(self) -> "RatingMatrix":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for cached in self._by.values():
+            cached.unpersist()
 
     def factorize(self, settings: FactorSettings) -> FactorModel:
-        """Train one model."""
-        spark = self._index.sparkSession
-        if not self._n_ratings:
-            return FactorModel(spark.createDataFrame([], VECTORS_SCHEMA), settings)
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            seed=settings.seed,
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
-            userCol="user",
-            itemCol="movie",
-        ).fit(self._cells)
-
-        factors = fitted.userFactors.union(fitted.itemFactors).toDF("index", "features")
-        owner = ["entity", "entity_id", "n_ratings"]
-        vector = F.col("features").cast("array<double>").alias("vector")
-        vectors = self._index.join(factors, "index").select(*owner, vector)
-        if self._has_copies:
-            mean = F.array(*[F.avg(F.col("vector")[i]) for i in range(settings.rank)])
-            vectors = vectors.groupBy(*owner).agg(mean.alias("vector"))
-        return FactorModel(materialize(vectors), settings)
+        """Train one model: fit all users to the movies and all movies to the users, in turn."""
+        if min(settings.rank, settings.iterations) < 1 or settings.regularization <= 0:
+            raise ValueError("rank, iterations and regularization must be positive")
+        solver = _Solver(settings)
+        rounded = _in_steps([F.col("vector")[i] for i in range(settings.rank)])
+
+        def half_step(entity: str, known: DataFrame) -> DataFrame:
+            ratings, hot = self._by[_OTHER_SIDE[entity]], self._hot[_OTHER_SIDE[entity]]
+            vectors = hot.copies(known.drop("n_ratings")).hint("shuffle_hash")
+            fitted = solver.fit(entity, ratings.join(vectors, hot.join_keys))
+            return fitted.withColumn("vector", rounded)
+
+        movies = self._by["movie"].select("movie_id").distinct()
+        movies = movies.withColumn("vector", _start(settings))
+        for remaining in reversed(range(settings.iterations)):
+            users = half_step("user", movies)
+            if not remaining:
+                users = materialize(users)
+            movies = half_step("movie", users)
+            if remaining % _ITERATIONS_PER_PLAN == 0:
+                movies = materialize(movies)
+        vectors = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
+        return FactorModel(vectors.toDF("entity", "entity_id", "n_ratings", "vector"), settings)
+
+
+class _Solver:
+    """The least-squares fit of each user or movie.
+
+    The normal equations are sums, so those of a blockbuster are added up on many tasks at once, and
+    its one vector is exactly that which a single task would have found.
+    """
+
+    def __init__(self, settings: FactorSettings) -> None:
+        factors = range(settings.rank)
+        penalty = f"count(*) * {float(settings.regularization)!r}D"
+        gram = [
+            f"sum(vector[{i}] * vector[{j}])" + (f" + {penalty}" if i == j else "")
+            for i, j in itertools.combinations_with_replacement(factors, 2)
+        ]
+        moments = [f"sum(vector[{i}] * rating)" for i in factors]
+        self._sums = [
+            F.count("*").alias("n_ratings"),
+            F.expr(f"array({', '.join(gram)}) AS gram"),
+            F.expr(f"array({', '.join(moments)}) AS moments"),
+        ]
+        self._solution = F.arrow_udf(solve_systems, "array<double>")("gram", "moments")
+
+    def fit(self, entity: str, rated: DataFrame) -> DataFrame:
+        """Each id's `n_ratings` and `vector`, given its ratings with the other side's `vector`."""
+        systems = rated.groupBy(f"{entity}_id").agg(*self._sums)
+        return systems.select(f"{entity}_id", "n_ratings", self._solution.alias("vector"))
+
+
+def _in_steps(factors: list[Column]) -> Column:
+    return F.array(*[F.rint(factor / _FACTOR_STEP) * _FACTOR_STEP for factor in factors])
+
+
+def _start(settings: FactorSettings) -> Column:
+    """A movie's first vector, which only its id and the seed decide."""
+    noise = [
+        F.xxhash64(F.lit(settings.seed), F.lit(i), "movie_id") * (_START_NOISE / 2**63)
+        for i in range(1, settings.rank)
+    ]
+    return _in_steps([F.lit(1.0), *noise])

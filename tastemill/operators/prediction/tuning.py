@@ -30,7 +30,6 @@ def compare_settings(
 
     Equal errors keep the order of `grid`. Up to `parallelism` models are trained at a time.
     """
-    matrix = RatingMatrix(train)
     ratings = train.withColumn("is_test", F.lit(False))
     ratings = ratings.unionByName(test.withColumn("is_test", F.lit(True)))
     error = F.col("score") - F.col("rating")
@@ -41,7 +40,7 @@ def compare_settings(
         errors = model.score(ratings).agg(F.count(on_test), rmse(on_train), rmse(on_test))
         return Trial(model, *errors.first())
 
-    with ThreadPoolExecutor(parallelism) as pool:
+    with RatingMatrix(train) as matrix, ThreadPoolExecutor(parallelism) as pool:
         # Each trial gets its own copy of the caller's job properties and scratch scope.
         inherit = inheritable_thread_target(train.sparkSession)
         trials = [pool.submit(contextvars.copy_context().run, inherit(run), each) for each in grid]

@@ -78,7 +78,7 @@ class Holdout:
     @classmethod
     def split(cls, ratings: DataFrame, pairs: DataFrame, scale: Scale = HALF_STARS) -> "Holdout":
         """Put the latest rating of each listed pair in `test` and all others in `train`."""
-        pairs = rated_pairs(pairs)
+        pairs = materialize(rated_pairs(pairs))
         marked = materialize(
             latest_ratings(ratings, scale)
             .join(pairs.withColumn("held_out", F.lit(True)), PAIR, "left")

@@ -59,16 +59,30 @@ class HotKeys:
         largest = sizes.where(F.col("n_rows") > max_rows).orderBy(F.desc("n_rows"), key)
         return cls(key, {value: -(-n // max_rows) for value, n in largest.take(MAX_HOT_KEYS)})
 
-    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join `facts` to a table with one row per key, salting the hot keys."""
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which `salted` rows meet their `copies`."""
+        return [self.key, "_salt"] if self.shards else [self.key]
+
+    def salted(self, facts: DataFrame) -> DataFrame:
+        """The rows, with those of each hot key dealt to its shards."""
         if not self.shards:
-            return facts.join(lookup, self.key, how)
-        entries = [F.lit(number).cast("long") for pair in self.shards.items() for number in pair]
-        n_shards = F.coalesce(F.try_element_at(F.create_map(*entries), F.col(self.key)), F.lit(1))
+            return facts
         # The partition number keeps even exact copies of one row from landing together.
-        salt = shard_of(n_shards, F.spark_partition_id(), *facts.columns)
-        copies = lookup.withColumn("_salt", every_shard(n_shards))
-        return facts.withColumn("_salt", salt).join(copies, [self.key, "_salt"], how).drop("_salt")
+        salt = shard_of(self._n_shards(), F.spark_partition_id(), *facts.columns)
+        return facts.withColumn("_salt", salt)
+
+    def copies(self, lookup: DataFrame) -> DataFrame:
+        """A table with one row per key, with that of each hot key repeated for its shards."""
+        return lookup.withColumn("_salt", every_shard(self._n_shards())) if self.shards else lookup
+
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner or left join `facts` to a table with one row per key, salting the hot keys."""
+        return self.salted(facts).join(self.copies(lookup), self.join_keys, how).drop("_salt")
+
+    def _n_shards(self) -> Column:
+        entries = ", ".join(f"{number}L" for pair in self.shards.items() for number in pair)
+        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.col(self.key)), F.lit(1))
 
 
 def tiled_join(

@@ -8,7 +8,6 @@ from tastemill.functions.stats import rmse
 from tastemill.operators.prediction.evaluation import prediction_errors
 from tastemill.operators.prediction.factors import FactorModel, FactorSettings
 from tastemill.operators.prediction.top_scores import best_movies
-from tastemill.operators.ratings import Holdout
 from tastemill.queries import factors
 from tastemill.queries.inputs import load_holdout
 from tastemill.queries.sql_parts import HOLDOUT, LATEST_STARS
@@ -60,25 +59,41 @@ def test_the_model_beats_movie_means_on_held_out_ratings(spark, medium_tables):
     assert report and all(row.rmse == pytest.approx(row.baseline_rmse) for row in report.values())
 
 
-def test_the_search_marks_the_setting_of_lowest_test_error(spark, small_tables):
-    rows = factors.factor_parameter_search(spark, small_tables).collect()
+def test_training_and_test_errors_are_well_below_those_of_movie_means(spark, medium_tables):
+    holdout = load_holdout(spark, medium_tables)
+    model = FactorModel.train(holdout.train)
+    error, baseline_error = F.col("error"), F.col("baseline") - F.col("rating")
+    on_train, on_test = (
+        prediction_errors(model.predict(ratings, holdout.train), ratings).where("source = 'model'")
+        for ratings in (holdout.train, holdout.test)
+    )
+    assert on_train.agg(rmse(error) / rmse(baseline_error)).first()[0] <= 0.6
+    assert on_test.agg(F.median(F.abs(error)) < F.median(F.abs(baseline_error))).first()[0]
+
+
+def test_the_search_marks_the_setting_of_lowest_test_error(spark, medium_tables):
+    rows = factors.factor_parameter_search(spark, medium_tables).collect()
     assert {row[:2] for row in rows} == {(k, r) for k in (2, 5, 10) for r in ("0.01", "0.1")}
-    assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.test_rmse)]
+    best = min(rows, key=lambda row: row.test_rmse)
+    assert [row for row in rows if row.is_best] == [best]
     assert all(row.train_rmse < row.test_rmse for row in rows)
+    of_means = f"""WITH {HOLDOUT} SELECT sqrt(avg(pow(rating - movie_mean, 2)))
+        FROM test JOIN movie_means USING (movie_id) SEMI JOIN train USING (user_id)"""
+    assert best.n_pairs >= 500 and best.test_rmse < sql_rows(medium_tables, of_means)[0][0]
 
 
-def test_movies_that_are_trained_as_several_copies_still_fit(spark, lower_limits):
-    lower_limits(KEY_ROWS=150)
-    cells = spark.range(8_000).selectExpr(
-        "id div 20 + 5000000000 AS user_id", "id % 20 AS movie_id"
+def test_splitting_a_blockbuster_does_not_change_the_vectors(spark, lower_limits):
+    ratings = spark.range(6_000).selectExpr(
+        "id div 6 + 5000000000 AS user_id",
+        "if(id % 6 = 0, 0, id % 6 * 100 + pmod(xxhash64(id), 20)) AS movie_id",
+        "1 + pmod(xxhash64(id, 1), 9) / 2 AS rating",
     )
-    rating = F.expr("(1 + user_id % 5 / 4) * (1 + movie_id % 4 / 3)")
-    ratings = cells.withColumns({"rating": rating, "rated_at": F.lit(0)})
-    holdout = Holdout.split(ratings, cells.where("(user_id + 3 * movie_id) % 7 = 0"))
-    model = FactorModel.train(holdout.train)
-    assert model.side("movie").count() == 20
-    errors = prediction_errors(model.predict(holdout.pairs, holdout.train), holdout.test)
-    assert errors.agg(rmse(F.col("error"))).first()[0] < 0.1
+    whole = FactorModel.train(ratings)
+    lower_limits(KEY_ROWS=60)
+    split = FactorModel.train(ratings)
+    assert_rows(split.vectors, whole.vectors)
+    best_for_users = split.refit("movie", ratings)
+    assert_rows(split.in_columns(split.side("movie")), split.in_columns(best_for_users), 1e-5)
 
 
 def test_folded_in_vectors_solve_the_ridge_problem(spark, odd_tables, vectors):
