@@ -13,8 +13,7 @@ from tastemill.operators.clustering.clusters import (
     report_lines,
     specimen_points,
 )
-from tastemill.operators.clustering.linkage import cluster_groups
-from tastemill.operators.clustering.whole_table import cluster_table
+from tastemill.operators.clustering.linkage import cluster_table
 from tastemill.plans.scratch import materialize, materialize_counted
 from tastemill.sources.lines import CSV_POINTS, read_numbered_lines
 from tastemill.sources.sinks import check_outputs, write_text
@@ -34,7 +33,6 @@ def cluster_specimens(
     points: str | DataFrame,
     k: int,
     output: str,
-    exact: bool = False,
     priority: Sequence[str] = (),
     single_file: bool = False,
 ) -> ClusteringRun:
@@ -42,8 +40,7 @@ def cluster_specimens(
     number of points whose label differs from their cluster's name.
 
     `points` is a specimens table, the path of one if it ends in `.parquet`, or else the path of
-    header-less CSV. `exact` makes every merge singly even where the points are many, which is slow.
-    `priority` lists labels in the order in which they win a tie for a cluster's name.
+    header-less CSV. `priority` lists labels in the order in which they win a tie for a name.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -51,12 +48,8 @@ def cluster_specimens(
     if isinstance(points, str):
         check_outputs(spark, [output], [points])
         specimens = _read_specimens(spark, points)
-    usable, dimensions = specimen_points(specimens), len(MEASUREMENTS)
-    if exact:
-        members = cluster_groups(usable, dimensions, by=[], counts=[k])
-    else:
-        members = cluster_table(usable, dimensions, k)
-    members, n_usable = materialize_counted(members)
+    clustered = cluster_table(specimen_points(specimens), len(MEASUREMENTS), k)
+    members, n_usable = materialize_counted(clustered)
     names = materialize(cluster_names(label_counts(members), priority=priority))
     write_text(report_lines(members, names), output, REPORT_ORDER, single_file)
 

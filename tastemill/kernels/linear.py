@@ -60,15 +60,20 @@ def closeness(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return scores
 
 
-def nearest_cells(
-    centers: np.ndarray, sizes: np.ndarray, n_cells: int, n_rows: int, vectors: pa.Array
-) -> pa.Array:
-    """Each vector's `n_cells` nearest cells, and more until their `sizes` reach `n_rows`."""
-    points = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
-    ranked = np.argsort(-closeness(points, centers), axis=1, kind="stable").astype(np.int32)
-    rows_before = sizes[ranked].cumsum(axis=1) - sizes[ranked]
-    chosen = (np.arange(len(centers)) < n_cells) | (rows_before < n_rows)
-    return pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), ranked[chosen])
+def directions(vectors: pa.Array, means: pa.Array, seeds: pa.Array, n_axes: pa.Array) -> pa.Array:
+    """Which end of which of its seed's first `n_axes` random axes each vector points to, seen from
+    its mean."""
+    rows = pa.table({"vector": vectors, "mean": means})
+    points, seeds = matrix(rows, "vector") - matrix(rows, "mean"), seeds.to_numpy()
+    n_axes, ends = n_axes.to_numpy(), np.empty(len(points), np.int64)
+    for seed in np.unique(seeds):
+        own = np.flatnonzero(seeds == seed)
+        axes = np.random.default_rng(abs(int(seed))).normal(size=(n_axes.max(), points.shape[1]))
+        shadows = points[own] @ (axes.T / np.linalg.norm(axes, axis=1))
+        shadows[np.arange(len(axes)) >= n_axes[own, None]] = 0
+        longest = np.abs(shadows).argmax(axis=1)
+        ends[own] = 2 * longest + (shadows[np.arange(len(own)), longest] > 0)
+    return pa.array(ends)
 
 
 def _chunks(

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 from tastemill.kernels.arrow import column, keyed, matrix
+from tastemill.kernels.graphs import smallest_reachable
+from tastemill.kernels.hashing import xxhash64
 
 # Distances are compared at this precision.
 _DECIMALS = 9
@@ -23,7 +25,6 @@ class Merge(NamedTuple):
     a: int
     b: int
     size: int
-    centroid: np.ndarray
 
 
 class _Centroids:
@@ -69,15 +70,14 @@ class _Centroids:
         reach = np.sqrt(np.fmin.reduce(squared, axis=None)) * (1 + 1e-12) + 10.0**-_DECIMALS
         return numbers, squared, reach * reach
 
-    def absorb(self, kept: int, gone: int, share: float) -> np.ndarray:
-        """Move one centroid `share` of the way to another, drop that one, and return the result."""
+    def absorb(self, kept: int, gone: int, share: float) -> None:
+        """Move one centroid `share` of the way to another, and drop that one."""
         (page, slot), (other_page, other_slot) = self._places[kept], self._places[gone]
         point = self._values[page, :, slot]
         point += (self._values[other_page, :, other_slot] - point) * share
         self._values[other_page, :, other_slot] = np.nan
         np.minimum(self._low[page], point, out=self._low[page])
         np.maximum(self._high[page], point, out=self._high[page])
-        return point.copy()
 
 
 def merges(group: pa.Table) -> Iterator[Merge]:
@@ -102,23 +102,16 @@ def merges(group: pa.Table) -> Iterator[Merge]:
         distance, a, b, size_a, size_b, owner = heapq.heappop(queue)
         if (sizes[a], sizes[b]) == (size_a, size_b):
             sizes[a], sizes[b] = size_a + size_b, 0
-            centroid = centroids.absorb(a, b, size_b / sizes[a])
-            yield Merge(distance, ids[a], ids[b], sizes[a], centroid)
+            centroids.absorb(a, b, size_b / sizes[a])
+            yield Merge(distance, ids[a], ids[b], sizes[a])
             look(a)
         elif sizes[owner] == (size_a if owner == a else size_b):
             look(owner)
 
 
-def merge_table(keys: Sequence[str], group: pa.Table) -> pa.Table:
-    """The group's merges as rows, numbered from 1.
-
-    If the group has a `horizon`, a struct of distance and ids, merging stops beyond it.
-    """
-    found = merges(group)
-    if "horizon" in group.column_names:
-        horizon = tuple(group["horizon"][0].as_py().values())
-        found = itertools.takewhile(lambda merge: merge[:3] <= horizon, found)
-    found = list(found)
+def merge_table(keys: Sequence[str], group: pa.Table, reach: float = np.inf) -> pa.Table:
+    """The group's merges as rows, numbered from 1, until one would be farther than `reach`."""
+    found = list(itertools.takewhile(lambda merge: merge.distance <= reach, merges(group)))
     return keyed(
         group,
         keys,
@@ -127,24 +120,55 @@ def merge_table(keys: Sequence[str], group: pa.Table) -> pa.Table:
         cluster_b=pa.array([merge.b for merge in found], pa.int64()),
         distance=pa.array([merge.distance for merge in found], pa.float64()),
         merged_size=pa.array([merge.size for merge in found], pa.int64()),
-        centroid=pa.array([merge.centroid for merge in found], pa.list_(pa.float64())),
     )
 
 
 def cut_table(counts: Sequence[int], group: pa.Table) -> pa.Table:
     """The group's rows once for each `k` in `counts`, with their `cluster_id` when k are left."""
     group = group.sort_by("id")
-    ids = column(group, "id")
-    joined = list(itertools.islice(merges(group), max(0, len(ids) - min(counts))))
-    kept = np.searchsorted(ids, np.array([merge.a for merge in joined], np.int64))
-    absorbed = np.searchsorted(ids, np.array([merge.b for merge in joined], np.int64))
-    cuts = []
+    ids, history, cuts = column(group, "id"), merge_table([], group), []
     for k in counts:
-        n_merges = max(0, len(ids) - k)
-        root = np.arange(len(ids))
-        root[absorbed[:n_merges]] = kept[:n_merges]
-        while (root[root] != root).any():
-            root = root[root]
+        root = _roots(ids, history[: max(0, len(ids) - k)])
         cut = group.append_column("k", pa.array(np.full(len(ids), k, np.int32)))
         cuts.append(cut.append_column("cluster_id", pa.array(ids[root])))
     return pa.concat_tables(cuts).combine_chunks()
+
+
+def region_table(keys: Sequence[str], reach: float, side: float, group: pa.Table) -> pa.Table:
+    """The merges up to `reach` whose resulting cluster touches the grid cell `region`.
+
+    They are numbered within that cluster, and have its `root` id, a `digest` of its members, its
+    `centroid`, and the number `n_regions` of cells within half of `reach` of the members' box.
+    """
+    group = group.sort_by("id")
+    ids, points, sizes = column(group, "id"), matrix(group, "vector"), column(group, "size")
+    history, region = merge_table(keys, group, reach), np.array(group["region"][0].as_py())
+    root = _roots(ids, history)
+    low, high, shift = points.copy(), points.copy(), np.zeros(points.shape)
+    digest = np.zeros(len(ids), np.int64)
+    np.minimum.at(low, root, points)
+    np.maximum.at(high, root, points)
+    np.add.at(shift, root, (points - points[root]) * sizes[:, None])
+    np.add.at(digest, root, xxhash64(ids))
+
+    made = root[np.searchsorted(ids, column(history, "cluster_a"))]
+    margin = reach / 2 + 10.0**-_DECIMALS
+    first = np.rint((low[made, : len(region)] - margin) / side)
+    last = np.rint((high[made, : len(region)] + margin) / side)
+    centroids = points[made] + shift[made] / np.bincount(root, sizes)[made, None]
+    by_cluster = made.argsort(kind="stable")
+    about = {
+        "merge_no": by_cluster.argsort() - np.searchsorted(made[by_cluster], made) + 1,
+        "root": ids[made],
+        "digest": digest[made],
+        "centroid": pa.array(list(centroids), pa.list_(pa.float64())),
+        "n_regions": np.where(last > first, last - first + 1, 1).prod(axis=1).astype(np.int64),
+    }
+    described = pa.table({**dict(zip(history.column_names, history.columns)), **about})
+    return described.filter(((first <= region) & (region <= last)).all(axis=1))
+
+
+def _roots(ids: np.ndarray, history: pa.Table) -> np.ndarray:
+    """For each of the ascending ids, the position of the id of its cluster after some merges."""
+    ends = (np.searchsorted(ids, column(history, end)) for end in ("cluster_a", "cluster_b"))
+    return smallest_reachable(len(ids), *ends)

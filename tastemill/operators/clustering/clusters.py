@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.stats import comparable, total
+from tastemill.functions.stats import comparable, safe_divide, total
 from tastemill.functions.text import format_measurement
 from tastemill.functions.vectors import (
     euclidean_distance,
@@ -17,6 +17,7 @@ from tastemill.functions.vectors import (
     within_sum_of_squares,
 )
 from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.skew import tiled_join
 from tastemill.plans.summaries import summary_rows
 from tastemill.sources.tables import MEASUREMENTS
 
@@ -140,3 +141,32 @@ def nearest_labels(points: DataFrame, dimensions: int, min_percent: int = 1) ->
     named = F.array(*options).cast("array<struct<distance:double,nearest_label:string>>")
     nearest = F.array_min(named)
     return points.select("*", F.inline_outer(F.array(nearest)))
+
+
+def silhouettes(members: DataFrame, dimensions: int, group: str) -> DataFrame:
+    """Add to stored members their `silhouette` (Rousseeuw, 1987): by how much, from -1 to 1, their
+    own cluster is nearer on average than the next one of their `group`. It is 0 for a member that
+    is alone in its cluster, or whose cluster is alone.
+
+    Equal members are measured once, and a large group in tiles whose sums are added up.
+    """
+    site = ["cluster_id", "vector"]
+    sites = materialize(
+        members.groupBy(group, *site).agg(F.min("id").alias("site"), F.count("*").alias("n"))
+    )
+    others = sites.select(group, *site, "n").toDF(group, "other", "there", "n")
+    distance = euclidean_distance(F.col("vector"), F.col("there"), dimensions)
+    is_own, a, b = F.col("other") == F.col("cluster_id"), F.col("a"), F.col("b")
+    scores = (
+        tiled_join(sites.drop("n"), others, [group], sites)
+        .groupBy("site", "cluster_id", "other")
+        .agg(F.sum(distance * F.col("n")).alias("sum"), F.sum("n").alias("n"))
+        .groupBy("site")
+        .agg(
+            F.min(F.when(is_own, F.try_divide("sum", F.col("n") - 1))).alias("a"),
+            F.min(F.when(~is_own, F.col("sum") / F.col("n"))).alias("b"),
+        )
+        .select("site", comparable(safe_divide(b - a, F.greatest(a, b))).alias("silhouette"))
+    )
+    by_site = materialize(sites.join(scores, "site").select(*site, "silhouette"))
+    return members.join(by_site, site).select(*members.columns, "silhouette")

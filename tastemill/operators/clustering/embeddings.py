@@ -1,29 +1,32 @@
-"""Approximate nearest neighbors of long vectors, with an inverted file (Jegou et al., 2011).
+"""Approximate nearest neighbors of long vectors, with a forest of hash trees.
 
-Vectors are filed under the nearest of some centers, and each searches only its nearest cells. How
-many cells that takes depends on the data, so it is measured: the true neighbors of a small panel
-are found in one scan, and the search is made wide enough to reach the wanted share of them.
+A tree splits the vectors by their direction from the mean, using a cross-polytope hash (Andoni et
+al., 2015), and splits every bucket that is still large again around its own mean. Vectors are only
+compared within a leaf, so a tree costs the same per vector however many there are. How many trees
+it takes depends on the data and is measured: trees are added until a panel of vectors, whose true
+neighbors one scan has found, has the wanted share of them.
 """
 
 import functools
+import itertools
 import math
-from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.kernels.arrow import column, matrix
-from tastemill.kernels.linear import closeness, nearest_cells, smallest_distances
-from tastemill.plans.groups import match_in_blocks
+from tastemill.functions.vectors import mean_vector
+from tastemill.kernels.linear import directions, smallest_distances
+from tastemill.plans.groups import map_groups, match_in_blocks
 from tastemill.plans.limits import BLOCK_VECTORS
 from tastemill.plans.ordering import top_k
-from tastemill.plans.scratch import materialize, materialize_counted
+from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
 
-_MIN_CELLS, _MAX_CELLS = 8, 4_096
-_TRAINING_ROWS_PER_CELL = 16
-_PANEL_ROWS = 400
+LEAF_VECTORS = 1_024
+
+_PANEL_VECTORS = 400
+_FIRST_TREES = 4
+_MOST_AXES = 128
 
 
 def approximate_neighbors(points: DataFrame, k: int = 5, recall: float = 0.9) -> DataFrame:
@@ -31,81 +34,99 @@ def approximate_neighbors(points: DataFrame, k: int = 5, recall: float = 0.9) ->
 
     About `recall` of them, or more, are among the true `k` nearest.
     """
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1")
     # Of many equal vectors only the first few can be anyone's nearest.
-    distinct_enough = top_k(points, ["vector"], ["id"], k + 1, "_rank").select("id", "vector")
-    targets, n_targets = materialize_counted(distinct_enough)
-    if n_targets < 2:
-        schema = "id long, neighbor_rank int, neighbor_id long, distance double"
-        return points.sparkSession.createDataFrame([], schema)
-
-    # A cell has to be worth a matrix product, or shuffling the probes costs more than comparing.
-    n_cells = min(_MAX_CELLS, max(_MIN_CELLS, math.isqrt(n_targets) // 16))
-    n_training = n_cells * _TRAINING_ROWS_PER_CELL
-    sample = targets.orderBy(F.xxhash64("id")).limit(_PANEL_ROWS + n_training).toArrow()
-    centers = _fit_centers(matrix(sample, "vector")[-n_training:], n_cells)
-
-    home = _cells(centers, np.zeros(len(centers)), n_cells=1, n_rows=0)[0]
-    targets = materialize(targets.withColumn("cell", home))
-    sizes = _rows_per_cell(targets, len(centers))
-    width = _search_width(sample.slice(0, _PANEL_ROWS), targets, centers, k, recall)
-
-    searched = _cells(centers, sizes, n_cells=width, n_rows=k + 1)
-    probes = materialize(points.select("id", "vector", searched.alias("cells")))
-    probes = probes.select("id", "vector", F.explode("cells").alias("cell"))
-
-    def stripes(n_rows: np.ndarray) -> Column:
-        return F.lit((n_rows // BLOCK_VECTORS.of(points) + 1).tolist())[F.col("cell")]
-
-    visits = _rows_per_cell(probes, len(centers))
+    firsts, n_targets = materialize_counted(
+        top_k(points.select("id", "vector"), ["vector"], ["id"], k + 1, "rank")
+    )
+    targets = firsts.drop("rank")
+    found = _forest_search(targets, n_targets, k, recall)
+
+    # A vector whose leaves were all nearly empty is held against all others instead.
+    served = found.where(F.col("rank") == k).select("id")
+    scanned = _exact_search(targets.join(served, "id", "left_anti"), targets, n_targets, k)
+    twins = firsts.where(F.col("rank") <= k).withColumnRenamed("id", "match_id")
+    copies = points.select("id", "vector").join(targets, "id", "left_anti").join(twins, "vector")
+    return (
+        found.join(served, "id", "left_semi")
+        .union(scanned)
+        .union(copies.select("id", "rank", "match_id", F.lit(0.0)))
+        .toDF("id", "neighbor_rank", "neighbor_id", "distance")
+    )
+
+
+def forest_leaves(targets: DataFrame, n_targets: int, trees: range, leaf_size: int) -> DataFrame:
+    """Each stored `id` and `vector` once per tree, in a `bucket` of at most `leaf_size` vectors.
+    Fewer than that many may be equal."""
+    dimensions = targets.select(F.size("vector")).first()[0]
+    mean = mean_vector(F.col("vector"), dimensions).alias("mean")
+    roots = F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1)))
+    rows = targets.withColumn("tree", roots).withColumn("bucket", F.col("tree").cast("long"))
+
+    @F.arrow_udf("long")
+    def direction(vectors: pa.Array, means: pa.Array, seeds: pa.Array, n: pa.Array) -> pa.Array:
+        return directions(vectors, means, seeds, n)
+
+    # An axis has two ends, so the new buckets are half full on average.
+    n_axes = F.least(F.ceil(F.col("n_rows") / leaf_size), F.lit(_MOST_AXES))
+    center = targets.agg(mean).first()[0]
+    rows = rows.withColumns({"mean": F.lit(center), "n_rows": F.lit(n_targets)})
+    leaves = []
+    for level in itertools.count():
+        turn = direction("vector", "mean", F.xxhash64("tree", F.lit(level)), n_axes)
+        placed = materialize(rows.select("id", "tree", F.xxhash64("bucket", turn).alias("bucket")))
+        sizes = placed.groupBy("bucket").agg(F.count("*").alias("n_rows"))
+        large, n_large = materialize_counted(sizes.where(F.col("n_rows") > leaf_size))
+        leaves.append(placed.join(large, "bucket", "left_anti"))
+        if not n_large:
+            return targets.join(functools.reduce(DataFrame.union, leaves).drop("tree"), "id")
+        rows = targets.join(placed.join(large, "bucket"), "id")
+        rows = rows.join(materialize(rows.groupBy("bucket").agg(mean)), "bucket")
+
+
+def _forest_search(targets: DataFrame, n_targets: int, k: int, recall: float) -> DataFrame:
+    """A stored table of the nearest that each target has met in its leaves."""
+    leaf_size = max(LEAF_VECTORS, 4 * k)
+    if n_targets <= leaf_size:
+        return _exact_search(targets, targets, n_targets, k)
+    in_panel = F.pmod(F.xxhash64("id"), F.lit(n_targets // _PANEL_VECTORS)) == 0
+    truth = _exact_search(targets.where(in_panel), targets, n_targets, k)
+    bars, n_panel = materialize_counted(truth.groupBy("id").agg(F.max("value").alias("bar")))
+
+    found, trees = [], range(_FIRST_TREES)
+    while True:
+        met = map_groups(
+            forest_leaves(targets, n_targets, trees, leaf_size),
+            ["bucket"],
+            lambda leaf: smallest_distances(k, leaf, leaf),
+            "id long, match_id long, value double",
+        )
+        distinct = functools.reduce(DataFrame.union, found, met).dropDuplicates(["id", "match_id"])
+        best, measured = materialize_measured(
+            _nearest(distinct, k).join(bars, "id", "left"),
+            hits=F.count_if(F.col("value") <= F.col("bar")),
+        )
+        missed = 1 - measured["hits"] / (k * n_panel)
+        if missed <= 1 - recall:
+            return best.drop("bar")
+        # Each tree leaves about the same share of the missing neighbors still missing.
+        factor = math.log(1 - recall) / math.log(min(missed, 0.9))
+        found = [best.select("id", "match_id", "value")]
+        trees = range(trees.stop, math.ceil(1.1 * factor * trees.stop))
+
+
+def _exact_search(probes: DataFrame, targets: DataFrame, n_targets: int, k: int) -> DataFrame:
+    """A stored table of the true nearest targets of a few probes."""
+    probes, n_probes = materialize_counted(probes)
+    if not n_probes:
+        targets = targets.limit(0)
+    stripes = (F.lit(n // BLOCK_VECTORS.of(targets) + 1) for n in (n_probes, n_targets))
+    sides = (side.withColumn("cell", F.lit(0)) for side in (probes, targets))
     kernel = functools.partial(smallest_distances, k)
-    found = match_in_blocks(probes, targets, stripes(visits), stripes(sizes), kernel)
-    return _nearest(found, k).toDF("id", "neighbor_rank", "neighbor_id", "distance")
-
-
-def _rows_per_cell(rows: DataFrame, n_cells: int) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().take(n_cells))
-    return np.array([counts.get(cell, 0) for cell in range(n_cells)])
+    return materialize(_nearest(match_in_blocks(*sides, *stripes, kernel), k))
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     ranked = top_k(found, ["id"], ["value", "match_id"], k, "rank")
     return ranked.select("id", "rank", "match_id", "value")
-
-
-def _cells(centers: np.ndarray, sizes: np.ndarray, n_cells: int, n_rows: int) -> Column:
-    def cells(vectors: pa.Array) -> pa.Array:
-        return nearest_cells(centers, sizes, n_cells, n_rows, vectors)
-
-    return F.arrow_udf(cells, "array<int>")("vector")
-
-
-def _fit_centers(sample: np.ndarray, n_cells: int, steps: int = 4) -> np.ndarray:
-    """A few k-means steps on the sample."""
-    centers = sample[:n_cells].copy()
-    for _ in range(steps):
-        chunks = np.array_split(sample, len(sample) // 1_000 + 1)
-        homes = np.concatenate([closeness(chunk, centers).argmax(axis=1) for chunk in chunks])
-        for cell in np.unique(homes):
-            centers[cell] = sample[homes == cell].mean(axis=0)
-    return centers
-
-
-def _search_width(
-    panel: pa.Table, targets: DataFrame, centers: np.ndarray, k: int, recall: float
-) -> int:
-    """The number of nearest cells that hold `recall` of the panel's true neighbors."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from smallest_distances(k, panel, pa.table(batch)).to_batches()
-
-    truth = _nearest(targets.mapInArrow(scan, "id long, match_id long, value double"), k)
-    homes = targets.select(F.col("id").alias("match_id"), "cell")
-    # `truth` has at most k rows for each of the panel's few hundred.
-    neighbors = homes.join(F.broadcast(truth), "match_id").select("id", "cell").toArrow()
-
-    nearest_first = np.argsort(-closeness(matrix(panel, "vector"), centers), axis=1, kind="stable")
-    places = nearest_first.argsort(axis=1)
-    row_of = {id_: row for row, id_ in enumerate(column(panel, "id"))}
-    needed = places[[row_of[id_] for id_ in column(neighbors, "id")], column(neighbors, "cell")] + 1
-    return int(np.quantile(needed, recall, method="higher"))

@@ -1,12 +1,12 @@
-"""Exact centroid-linkage hierarchical clustering, for any number of groups.
+"""Exact centroid-linkage hierarchical clustering, of one table or of any number of groups.
 
 Starting from single points, the two clusters with the nearest centroids are merged again and again.
 Distances are compared after rounding, ties go to the smallest ids, and a cluster's id is that of
 its smallest member. Points are rows with a unique `id`, a `vector` of finite numbers and, if they
 stand for several points, a `size`. Group keys must not be null.
 
-Merging is sequential by nature, so groups are the unit of parallel work. A group too large for one
-task is first shrunk by a `Reduction`, which makes the very same merges.
+A small group is one task. A large one is first shrunk by a `Reduction`, which makes the very same
+merges on many tasks.
 """
 
 import functools
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.linkage import cut_table
-from tastemill.operators.clustering.reduction import MERGE, Reduction, merge_in_tasks
+from tastemill.operators.clustering.reduction import MERGE, MERGE_ORDER, Reduction, merge_in_tasks
+from tastemill.operators.graph.structure import Components
 from tastemill.plans.groups import map_groups, schema_of
 from tastemill.plans.limits import LINKAGE_CLUSTERS
+from tastemill.plans.ordering import with_group_position
 from tastemill.plans.scratch import materialize
 from tastemill.plans.skew import oversized_groups
 
@@ -28,22 +30,12 @@ def merge_history(points: DataFrame, dimensions: int, by: Sequence[str] = ()) ->
 
     Its rows have `merge_no`, `cluster_a` < `cluster_b`, their `distance` and the `merged_size`.
     """
-    clusters, keys = _as_clusters(points, by)
-    clusters = clusters.select(*keys, "id", "vector", "size")
+    small, large, keys = _by_size(points, by)
     columns = [*by, "merge_no", *MERGE]
-    large = oversized_groups(clusters, keys, LINKAGE_CLUSTERS.of(points))
+    history = merge_in_tasks(small.select(*keys, "id", "vector", "size"), keys).select(*columns)
     if large is None:
-        return merge_in_tasks(clusters, keys).select(*columns)
-
-    reduced = Reduction.of(clusters.join(large, keys, "left_semi"), dimensions, keys)
-    early = reduced.numbered_merges()
-    fitting = clusters.join(large, keys, "left_anti").unionByName(reduced.clusters)
-    late = (
-        merge_in_tasks(fitting, keys)
-        .join(early.where("merge_no = 1").select(*keys, "n_merges"), keys, "left")
-        .withColumn("merge_no", F.col("merge_no") + F.coalesce("n_merges", F.lit(0)))
-    )
-    return early.select(*columns).union(late.select(*columns))
+        return history
+    return history.union(_history_in_passes(large, dimensions, keys).select(*columns))
 
 
 def cluster_groups(
@@ -55,35 +47,41 @@ def cluster_groups(
     """
     if min(counts) < 1:
         raise ValueError("the number of clusters must be at least 1")
-    clusters, keys = _as_clusters(points, by)
-    columns = [*points.columns, "k", "cluster_id"]
-    capacity = LINKAGE_CLUSTERS.of(points)
-    large = oversized_groups(clusters, keys, capacity)
-    if large is None:
-        return _cut_in_tasks(clusters, keys, counts).select(*columns)
-    if max(counts) > capacity // 2:
-        raise ValueError(f"{LINKAGE_CLUSTERS.key} must be at least twice the number of clusters")
-
-    crowded = clusters.join(large, keys, "left_semi")
-    reduced = Reduction.of(crowded, dimensions, keys, at_least=max(counts))
-    late = _cut_in_tasks(reduced.clusters, keys, counts)
-    late = materialize(late.select(F.col("id").alias("_early"), "k", "cluster_id"))
-    of_large = (
-        crowded.join(reduced.memberships().toDF("id", "_early"), "id", "left")
-        .withColumn("_early", F.coalesce("_early", "id"))
-        .join(late, "_early")
-    )
-    of_small = _cut_in_tasks(clusters.join(large, keys, "left_anti"), keys, counts)
-    return of_large.select(*columns).union(of_small.select(*columns))
-
-
-def _as_clusters(points: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The points with a `size`, and their group keys; without any, all form one group."""
+    small, large, keys = _by_size(points, by)
+    schema = schema_of(small, small.columns, "k int, cluster_id long")
+    members = map_groups(small, keys, functools.partial(cut_table, counts), schema)
+    if large is not None:
+        history = _history_in_passes(large, dimensions, keys)
+        for k in counts:
+            made = history.where(F.col("merge_no") + (k - 1) <= F.col("n_merges"))
+            labels = Components.of(made.select("cluster_a", "cluster_b").toDF("src", "dst")).labels
+            labeled = large.join(labels.toDF("id", "_root"), "id", "left")
+            cut = {"k": F.lit(k), "cluster_id": F.coalesce("_root", "id")}
+            members = members.unionByName(labeled.withColumns(cut).drop("_root"))
+    return members.select(*points.columns, "k", "cluster_id")
+
+
+def cluster_table(points: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Add the `cluster_id` of each point when all points are merged into `k` clusters."""
+    return cluster_groups(points, dimensions, [], [k]).drop("k")
+
+
+def _by_size(points: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None, list[str]]:
+    """The points, with a `size`, of the groups that fit a task; those of the others, if there are
+    any; and the group keys. Without keys, all points form one group."""
     if "size" not in points.columns:
         points = points.withColumn("size", F.lit(1).cast("long"))
-    return (points, list(by)) if by else (points.withColumn("_all", F.lit(True)), ["_all"])
+    keys = list(by) or ["_all"]
+    if not by:
+        points = materialize(points.withColumn("_all", F.lit(True)))
+    large = oversized_groups(points, keys, LINKAGE_CLUSTERS.of(points))
+    if large is None:
+        return points, None, keys
+    return points.join(large, keys, "left_anti"), points.join(large, keys, "left_semi"), keys
 
 
-def _cut_in_tasks(clusters: DataFrame, keys: Sequence[str], counts: Sequence[int]) -> DataFrame:
-    schema = schema_of(clusters, clusters.columns, "k int, cluster_id long")
-    return map_groups(clusters, keys, functools.partial(cut_table, counts), schema)
+def _history_in_passes(points: DataFrame, dimensions: int, keys: list[str]) -> DataFrame:
+    """A stored table of all merges with their `merge_no` and their group's `n_merges`."""
+    merges = Reduction.of(points, dimensions, keys).all_merges()
+    numbered = with_group_position(merges, keys, MERGE_ORDER, "place", "n_merges")
+    return materialize(numbered.drop(*MERGE_ORDER).withColumnRenamed("place", "merge_no"))

@@ -1,153 +1,140 @@
-"""Making the first centroid-linkage merges of groups that no task can hold.
+"""Making the first centroid-linkage merges of large groups in parallel, region by region.
 
 Clusters are rows of the group keys, an `id`, a centroid `vector` and a `size`.
+
+A pass makes all merges up to some distance, its reach. Space is cut into cells, and a task merges
+the clusters of one cell together with those in a halo around it. What lies beyond the halo could
+still have changed the outcome, so the pass is checked: every resulting cluster must have been made
+alike by all cells within half the reach of it. Any two clusters that come near enough to disturb
+each other have then both come out of one true run, and so the merges are exactly the sequential
+ones. A pass that fails the check is repeated with a wider halo.
 """
 
 import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.kernels.linkage import merge_table
-from tastemill.operators.clustering.spatial import nearest_neighbors, nearest_within
-from tastemill.operators.graph.structure import Components
+from tastemill.kernels.linkage import merge_table, region_table
+from tastemill.operators.clustering.spatial import GRID_AXES, Sites, sparse_radius
 from tastemill.plans.groups import map_groups, schema_of
 from tastemill.plans.limits import LINKAGE_CLUSTERS
-from tastemill.plans.ordering import top_k, with_group_position, with_running_total
-from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.ordering import with_running_total
+from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
 from tastemill.plans.skew import oversized_groups
 
 MERGE = ["cluster_a", "cluster_b", "distance", "merged_size"]
+# The columns that put a group's merges in the order in which they happen.
+MERGE_ORDER = ["pass", "turn", "merge_no"]
+
+_MERGE_SCHEMA = "merge_no long, cluster_a long, cluster_b long, distance double, merged_size long"
 
-# A task starts at half its capacity and each further try adds an eighth.
-_MAX_TRIES = 5
+# The first halo's width, in reaches. A cell is four times as wide.
+_HALO = 4.0
+# By how much the reach grows after a pass, and after one that has merged under a tenth.
+_STEP, _LONG_STEP = 1.35, 1.7
+_LEAST_REACH = 1e-8
 
 
 def merge_in_tasks(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The numbered merges of groups that fit a task, each with the `centroid` that it makes."""
-    merge = "merge_no long, cluster_a long, cluster_b long, distance double, merged_size long"
-    schema = schema_of(clusters, keys, merge, "centroid array<double>")
+    """The numbered merges of groups that fit a task."""
+    schema = schema_of(clusters, keys, _MERGE_SCHEMA)
     return map_groups(clusters, keys, functools.partial(merge_table, keys), schema)
 
 
 @dataclass(frozen=True)
 class Reduction:
-    """The first `merges` of some groups, and the `clusters` that they leave, which fit a task."""
+    """The first merges of some groups, pass by pass, and the `clusters` left, which fit a task."""
 
     keys: list[str]
-    merges: DataFrame
+    passes: list[DataFrame]
     clusters: DataFrame
 
     @classmethod
-    def of(
-        cls, clusters: DataFrame, dimensions: int, keys: list[str], at_least: int = 1
-    ) -> "Reduction":
-        """Reduce every group in distributed passes, leaving it `at_least` so many clusters."""
+    def of(cls, clusters: DataFrame, dimensions: int, keys: list[str]) -> "Reduction":
+        """Merge equal points, and then make passes of growing reach."""
         clusters = clusters.select(*keys, "id", "vector", "size")
+        sites = Sites.of(clusters, dimensions, keys, size=F.sum("size"))
+        passes, fitting = [_merges_of_copies(clusters, sites.rows, keys)], []
+        clusters, n_before = sites.rows, sites.count
+        reach, halo = max(sparse_radius(sites, dimensions, keys), _LEAST_REACH), _HALO
         capacity = LINKAGE_CLUSTERS.of(clusters)
-        of_copies = _merges_of_copies(clusters, keys)
-        spared = top_k(of_copies, keys, [F.desc("order")], at_least - 1, "rank")
-        passes, fitting = [materialize(of_copies.join(spared, "cluster_b", "left_anti"))], []
-        while True:
-            clusters = materialize(_after(clusters, passes[-1]))
-            large = oversized_groups(clusters, keys, capacity)
-            if large is None:
-                break
+        while (large := oversized_groups(clusters, keys, capacity)) is not None:
             fitting.append(clusters.join(large, keys, "left_anti"))
             clusters = clusters.join(large, keys, "left_semi")
-            passes.append(_next_merges(clusters, dimensions, keys, max(1, capacity // 4)))
+            while (merges := _merges_up_to(reach, halo, clusters, dimensions, keys)) is None:
+                halo *= 1.5
+            passes.append(merges)
+            clusters, n_left = materialize_counted(_after(clusters, merges))
+            reach *= _STEP if n_left < 0.9 * n_before else _LONG_STEP
+            n_before = n_left
+        return cls(keys, passes, functools.reduce(DataFrame.unionByName, fitting, clusters))
 
-        numbered = [merges.withColumn("pass", F.lit(n)) for n, merges in enumerate(passes)]
-        merges = functools.reduce(DataFrame.unionByName, numbered).drop("centroid")
-        left = functools.reduce(DataFrame.unionByName, fitting, clusters)
-        return cls(keys, materialize(merges), materialize(left))
+    def all_merges(self) -> DataFrame:
+        """A stored table of these merges and of all that follow, with `MERGE_ORDER`."""
+        last = merge_in_tasks(self.clusters, self.keys).withColumn("turn", F.lit(None))
+        numbered = [
+            merges.withColumn("pass", F.lit(number)).select(*self.keys, *MERGE_ORDER, *MERGE)
+            for number, merges in enumerate([*self.passes, last])
+        ]
+        return materialize(functools.reduce(DataFrame.union, numbered))
 
-    def numbered_merges(self) -> DataFrame:
-        """A stored table of the merges with their `merge_no` and their group's `n_merges`."""
-        order = ["pass", "order"]
-        numbered = with_group_position(self.merges, self.keys, order, "merge_no", "n_merges")
-        return materialize(numbered)
 
-    def memberships(self) -> DataFrame:
-        """Each `id` that took part in a merge, with the `label` of the cluster that now has it."""
-        return Components.of(self.merges.select("cluster_a", "cluster_b").toDF("src", "dst")).labels
+def _priority() -> Column:
+    return F.struct("distance", "cluster_a", "cluster_b")
 
 
-def _merges_of_copies(clusters: DataFrame, keys: list[str]) -> DataFrame:
+def _merges_of_copies(clusters: DataFrame, sites: DataFrame, keys: list[str]) -> DataFrame:
     """Equal points merge before all others: each joins the smallest id of its site, in id order."""
-    firsts = materialize(clusters.groupBy(*keys, "vector").agg(F.min("id").alias("cluster_a")))
-    placed = clusters.join(firsts, [*keys, "vector"])
+    firsts = sites.select(*keys, "vector", F.col("id").alias("cluster_a"))
+    placed = clusters.join(firsts, [*keys, "vector"]).drop("vector")
     summed = with_running_total(placed, ["cluster_a", "id"], "size", "total")
     is_first = F.col("id") == F.col("cluster_a")
     starts = summed.where(is_first).select("cluster_a", F.expr("total - size").alias("start"))
-    return materialize(
+    return (
         summed.where(~is_first)
         .join(materialize(starts), "cluster_a")
-        .select(
-            *keys,
-            F.array("cluster_a", "id").alias("order"),
-            "cluster_a",
-            F.col("id").alias("cluster_b"),
-            F.lit(0.0).alias("distance"),
-            F.expr("total - start").alias("merged_size"),
-            F.col("vector").alias("centroid"),
-        )
+        .withColumnRenamed("id", "cluster_b")
+        .withColumns({"distance": F.lit(0.0), "merged_size": F.expr("total - start")})
+        .withColumns({"turn": _priority(), "merge_no": F.lit(1)})
     )
 
 
-def _next_merges(clusters: DataFrame, dimensions: int, keys: list[str], n_pairs: int) -> DataFrame:
-    """A run of the next merges of each group: at least one, and at most twice `n_pairs`.
+def _merges_up_to(
+    reach: float, halo: float, clusters: DataFrame, dimensions: int, keys: list[str]
+) -> DataFrame | None:
+    """One pass's merges, or None if the cells disagree.
 
-    A task merges just the clusters of the `n_pairs` nearest pairs, up to the last of those pairs:
-    every pair that it cannot see comes later. Only a newly made centroid could lie closer to an
-    unseen cluster, so Spark looks for such rivals, and the run is cut where one would first have
-    mattered. If that is early, the task is shown the rivals and tries again.
+    Merges that lead to different clusters are independent, and the sequential method would always
+    take the one of highest priority among those that are ready. So a merge's `turn` is the lowest
+    priority so far on the way to its cluster.
     """
-    ends = ("id", "nearest_id")
-    pair = F.struct("distance", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    pairs = nearest_neighbors(clusters, dimensions, keys).select(*keys, pair.alias("pair"))
-    nearest, measured = materialize_measured(
-        top_k(pairs.distinct(), keys, ["pair"], n_pairs, "rank"), radius=F.max("pair.distance")
+    side, axes = 4 * halo * reach, [f"_cell_{i}" for i in range(min(dimensions, GRID_AXES))]
+    for i, axis in enumerate(axes):
+        cells = [F.rint(F.col("vector")[i] / side + shift) + 0.0 for shift in (-0.25, 0.25)]
+        clusters = clusters.withColumn(axis, F.explode(F.array_distinct(F.array(*cells))))
+    about_cluster = "root long, digest long, centroid array<double>, n_regions long"
+    claims = map_groups(
+        clusters.withColumn("region", F.array(*axes)).drop(*axes),
+        [*keys, "region"],
+        functools.partial(region_table, keys, reach, side),
+        schema_of(clusters, keys, _MERGE_SCHEMA, about_cluster),
     )
-    horizons = nearest.groupBy(*keys).agg(F.max("pair").alias("horizon"))
-    shown = nearest.select(F.explode(F.array("pair.a", "pair.b")).alias("id"))
-    for _ in range(_MAX_TRIES):
-        seen, unseen = (clusters.join(shown, "id", how) for how in ("left_semi", "left_anti"))
-        run = merge_in_tasks(seen.join(horizons, keys), keys)
-        run = materialize(run.where(F.col("merge_no") <= 2 * n_pairs))
-        run, outcome = materialize_measured(
-            _checked(run, unseen, measured["radius"], dimensions, keys),
-            sound_share=F.avg(F.col("sound").cast("double")),
-        )
-        if outcome["sound_share"] >= 0.5:
-            break
-        early = top_k(run.dropna(subset=["rival"]), keys, ["merge_no"], n_pairs // 2, "rank")
-        shown = shown.union(early.select("rival.nearest_id"))
-    return run.where("sound").select(*keys, F.array("merge_no").alias("order"), *MERGE, "centroid")
-
-
-def _checked(
-    run: DataFrame, unseen: DataFrame, radius: float, dimensions: int, keys: list[str]
-) -> DataFrame:
-    """Add each merge's nearest unseen `rival`, and whether the run is `sound` up to that merge."""
-    # A cluster is absorbed only once, so `cluster_b` identifies a merge.
-    made = run.select(*keys, F.col("cluster_b").alias("id"), F.col("centroid").alias("vector"))
-    rivals = nearest_within(made, unseen, radius, dimensions, keys).toDF("cluster_b", "rival")
-    in_order = Window.partitionBy(*keys).orderBy("merge_no")
-    closest = F.min("rival.distance").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        run.join(rivals, "cluster_b", "left")
-        .withColumn("sound", F.coalesce(F.col("distance") < closest, F.lit(True)))
-        .withColumn("sound", F.bool_and("sound").over(in_order))
+    agreed = claims.groupBy(*keys, "root", "digest", "n_regions", "centroid", "merge_no", *MERGE)
+    in_order = Window.partitionBy("root").orderBy("merge_no")
+    merges, measured = materialize_measured(
+        agreed.count().withColumn("turn", F.max(_priority()).over(in_order)),
+        disputed=F.count_if(F.col("count") != F.col("n_regions")),
     )
+    return None if measured["disputed"] else merges
 
 
 def _after(clusters: DataFrame, merges: DataFrame) -> DataFrame:
     """The clusters that are left when `merges` have been made."""
-    grown = merges.groupBy(F.col("cluster_a").alias("id")).agg(
-        F.max_by("centroid", "merged_size").alias("centroid"), F.max("merged_size").alias("grown")
+    grown = merges.groupBy(F.col("root").alias("id"), "centroid").agg(
+        F.max("merged_size").alias("grown")
     )
     return (
         clusters.join(merges.select(F.col("cluster_b").alias("id")), "id", "left_anti")

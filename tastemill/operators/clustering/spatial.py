@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.stats import COMPARISON_DECIMALS, comparable
 from tastemill.functions.vectors import euclidean_distance
-from tastemill.operators.overlap import SET_PAIR, as_sets, co_occurrences
+from tastemill.operators.overlap import SET_PAIR, Join, as_sets, co_occurrences
 from tastemill.plans.scratch import materialize, materialize_measured
-from tastemill.plans.skew import fan_out_join
+from tastemill.plans.skew import fan_out_join, tiled_join
 
 # Cells are cut along this many coordinates at most; a search visits two cells along each.
-_GRID_AXES = 4
+GRID_AXES = 4
 
 # The first search is sized so that a typical point shares its cell with about this many others.
 _CELL_POINTS = 8
@@ -43,10 +43,13 @@ class Sites:
     diameter: float
 
     @classmethod
-    def of(cls, points: DataFrame, dimensions: int, by: Sequence[str] = ()) -> "Sites":
-        """Merge equal points of the same group and measure the result."""
+    def of(
+        cls, points: DataFrame, dimensions: int, by: Sequence[str] = (), size: Column | None = None
+    ) -> "Sites":
+        """Merge equal points of the same group and measure the result. `size` is the aggregate that
+        gives a site's size, by default a count."""
         sites = points.groupBy(*by, "vector").agg(
-            F.min("id").alias("id"), F.count("*").alias("size")
+            F.min("id").alias("id"), (F.count("*") if size is None else size).alias("size")
         )
         axes = [F.col("vector")[i] for i in range(dimensions)]
         quantiles = F.array(*[F.percentile_approx(x, [0.0, 0.1, 0.9, 1.0], 100) for x in axes])
@@ -98,18 +101,33 @@ def with_mutuality(nearest: DataFrame) -> DataFrame:
     return nearest.join(back, ["id", "nearest_id"], "left").fillna({"is_mutual": False})
 
 
-def nearest_within(
+def close_pairs(points: DataFrame, radius: float, dimensions: int) -> DataFrame:
+    """All pairs of sites `a` <= `b` whose rounded `distance` is at most `radius`.
+
+    Equal points are one site, named by their smallest id. `n_pairs` counts the pairs of points that
+    a row stands for; a site with several points is paired with itself.
+    """
+    if radius < 0:
+        raise ValueError("the radius must not be negative")
+    sites = Sites.of(points, dimensions).rows
+    named = sites.select(F.struct("id", "size").alias("id"), "vector")
+    near = _pairs_within(named, named, radius, dimensions, (), tiled_join).where("id < nearest_id")
+    apart = near.selectExpr("id.id", "nearest_id.id", "distance", "id.size * nearest_id.size")
+    together = sites.where("size > 1").selectExpr("id", "id", "0D", "size * (size - 1) div 2")
+    return apart.union(together).toDF(*SET_PAIR, "distance", "n_pairs")
+
+
+def _pairs_within(
     probes: DataFrame,
     targets: DataFrame,
     radius: float,
     dimensions: int,
-    by: Sequence[str] = (),
-    few_probes: bool = False,
+    by: Sequence[str],
+    join: Join,
 ) -> DataFrame:
-    """For each probe `id` that has another target within `radius`, a struct `nearest` of the
-    rounded `distance` and the `nearest_id`. Set `few_probes` only after counting them."""
+    """Each probe `id` with every other target `nearest_id` at a rounded `distance` up to `radius`."""
     reach = radius + _TIE_MARGIN
-    side, axes = 2 * reach, min(dimensions, _GRID_AXES)
+    side, axes = 2 * reach, min(dimensions, GRID_AXES)
     asked = probes.select(*by, "id", F.col("vector").alias("probe"))
     for i in range(axes):
         low, high = (F.floor(F.col("probe")[i] / side + shift) for shift in (-0.5, 0.5))
@@ -118,20 +136,20 @@ def nearest_within(
     asked = asked.select(*by, visited.alias("cell"), "id", "probe")
     home = F.xxhash64(*grid_cell(side, axes))
     placed = targets.select(*by, home.alias("cell"), F.col("id").alias("nearest_id"), "vector")
-    if few_probes:
-        met = placed.join(F.broadcast(asked), [*by, "cell"])
-    else:
-        met = fan_out_join(asked, placed, [*by, "cell"])
 
     distance = euclidean_distance(F.col("probe"), F.col("vector"), dimensions)
     return (
-        met.where((distance <= reach) & (F.col("id") != F.col("nearest_id")))
-        .groupBy("id")
-        .agg(F.min(F.struct(comparable(distance).alias("distance"), "nearest_id")).alias("nearest"))
-        .where(F.col("nearest.distance") <= radius)
+        join(asked, placed, [*by, "cell"])
+        .where((distance <= reach) & (F.col("id") != F.col("nearest_id")))
+        .select("id", "nearest_id", comparable(distance).alias("distance"))
+        .where(F.col("distance") <= radius)
     )
 
 
+def _join_to_few(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return many.join(F.broadcast(few), list(keys))
+
+
 def _nearest_sites(sites: Sites, dimensions: int, by: Sequence[str]) -> DataFrame:
     """Each site with its `nearest` other site, found by doubling the search radius.
 
@@ -139,11 +157,15 @@ def _nearest_sites(sites: Sites, dimensions: int, by: Sequence[str]) -> DataFram
     any one cell, and each pass stays linear however unevenly the sites are spread.
     """
     searching, n_searching = sites.rows.drop("size"), sites.count
-    radius, growth = _first_radius(sites, dimensions, by), 2.0
+    radius, growth = sparse_radius(sites, dimensions, by), 2.0
     answers = []
     while True:
-        few = n_searching <= _FEW_POINTS
-        found = nearest_within(searching, sites.rows, radius, dimensions, by, few)
+        # Once the radius has grown, a dense clump may be a single cell.
+        join = tiled_join if answers else fan_out_join
+        if n_searching <= _FEW_POINTS:
+            join = _join_to_few
+        near = _pairs_within(searching, sites.rows, radius, dimensions, by, join)
+        found = near.groupBy("id").agg(F.min(F.struct("distance", "nearest_id")).alias("nearest"))
         unanswered = F.col("nearest").isNull()
         result, measured = materialize_measured(
             searching.join(found, "id", "left"), n=F.count_if(unanswered)
@@ -157,9 +179,9 @@ def _nearest_sites(sites: Sites, dimensions: int, by: Sequence[str]) -> DataFram
         radius *= growth
 
 
-def _first_radius(sites: Sites, dimensions: int, by: Sequence[str]) -> float:
+def sparse_radius(sites: Sites, dimensions: int, by: Sequence[str]) -> float:
     """A radius at which cells are sparse, even within one dense clump of sites."""
-    axes = min(dimensions, _GRID_AXES)
+    axes = min(dimensions, GRID_AXES)
     side = sites.width * (_CELL_POINTS / max(sites.count, 1)) ** (1 / axes)
     while side > _TIE_MARGIN:
         cells = sites.rows.groupBy(*by, *grid_cell(side, axes)).count()

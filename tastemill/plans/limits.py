@@ -1,6 +1,6 @@
 """Size limits at which an operator changes from its plain plan to one that splits the work.
 
-Each is a session setting. Apart from `SUMMARY_CELLS` they choose between plans and never drop rows.
+Each is a session setting. They only choose between plans that give the same rows.
 """
 
 from dataclasses import dataclass
@@ -38,11 +38,14 @@ MINING_CELLS = Limit("spark.tastemill.miningCells", 2_000_000)
 # Edges of one connected component that a task may hold in memory.
 COMPONENT_EDGES = Limit("spark.tastemill.componentEdges", 1_000_000)
 
-# Clusters of one group that a task may merge in memory.
-LINKAGE_CLUSTERS = Limit("spark.tastemill.linkageClusters", 100_000)
+# Pairs of a source and a vertex that one search of large components by joins may store.
+SEARCH_PAIRS = Limit("spark.tastemill.searchPairs", 100_000_000_000)
 
-# Grid cells that stand in for a whole table's points in table-wide clustering.
-SUMMARY_CELLS = Limit("spark.tastemill.summaryCells", 4_000)
+# Clusters of one group that a single task merges; a larger group is merged region by region.
+LINKAGE_CLUSTERS = Limit("spark.tastemill.linkageClusters", 5_000)
+
+# Bytes of a stored table beyond which a lookup first finds out which parts it can skip.
+LOOKUP_SCAN_BYTES = Limit("spark.tastemill.lookupScanBytes", 64 << 20)
 
 # Vectors on each side of one block of a matrix product.
 BLOCK_VECTORS = Limit("spark.tastemill.blockVectors", 8_192)

@@ -16,6 +16,7 @@ from tastemill.sources.sinks import write_text
 from tastemill.sources.tables import MEASUREMENTS, load_table
 
 N_CLUSTERS = 3
+CLOSE_RADIUS = 0.2
 EMBEDDING_DIMENSIONS = 64
 
 _DIMENSIONS = len(MEASUREMENTS)
@@ -63,6 +64,20 @@ SELECT a.specimen_id AS specimen_a, b.specimen_id AS specimen_b, plot_id,
 FROM usable a JOIN usable b USING (plot_id) WHERE a.specimen_id < b.specimen_id"""
 
 
+def close_point_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of distinct measurements within 0.2 cm, and how many specimen pairs each has."""
+    pairs = spatial.close_pairs(_points(spark, folder), CLOSE_RADIUS, _DIMENSIONS)
+    return pairs.withColumnsRenamed({"a": "point_a", "b": "point_b"})
+
+
+CLOSE_POINT_PAIRS_SQL = f"""
+WITH {USABLE_SPECIMENS},
+sites AS (SELECT point, min(specimen_id) AS id, count(*) AS n FROM usable GROUP BY point)
+SELECT a.id AS point_a, b.id AS point_b, round(list_distance(a.point, b.point), 9) AS distance,
+    if(a.id = b.id, a.n * (a.n - 1) // 2, a.n * b.n) AS n_pairs
+FROM sites a JOIN sites b ON a.id <= b.id WHERE distance <= {CLOSE_RADIUS} AND n_pairs > 0"""
+
+
 def closest_plots(spark: SparkSession, folder: str) -> DataFrame:
     """Each plot's centroid, and the other plot whose centroid is nearest to it."""
     plots = clusters.centroids(_plot_points(spark, folder), _DIMENSIONS, "plot_id")
@@ -150,6 +165,12 @@ def plot_cluster_species(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cluster_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better each specimen fits its own cluster than the next best one of its plot."""
+    scored = clusters.silhouettes(materialize(_plot_members(spark, folder)), _DIMENSIONS, "plot_id")
+    return scored.select(F.col("id").alias("specimen_id"), "plot_id", "cluster_id", "silhouette")
+
+
 def misassigned_by_cluster_count(spark: SparkSession, folder: str) -> DataFrame:
     """Misassigned specimens and cluster tightness for one to six clusters per plot, to choose k."""
     counts = range(1, 7)

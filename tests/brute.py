@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
 
+import numpy as np
+
 Edge = tuple[int, int]
 
 
@@ -48,6 +50,32 @@ def cut(points: dict[int, list], k: int) -> dict[int, int]:
     return cluster_of
 
 
+def cut_without_ties(points: np.ndarray, k: int) -> list[int]:
+    """`cut` for thousands of points, by keeping every cluster's nearest other one up to date."""
+    centers, sizes, labels = points.T.copy(), np.ones(len(points)), np.arange(len(points))
+    nearest, gaps = np.zeros(len(points), int), np.zeros(len(points))
+
+    def measure(cluster: int) -> np.ndarray:
+        squares = ((centers - centers[:, [cluster]]) ** 2).sum(axis=0)
+        squares[cluster] = np.inf
+        nearest[cluster], gaps[cluster] = squares.argmin(), squares.min()
+        return squares
+
+    for cluster in range(len(points)):
+        measure(cluster)
+    for _ in range(len(points) - k):
+        a, b = sorted((gaps.argmin(), nearest[gaps.argmin()]))
+        labels[labels == b] = a
+        centers[:, a], centers[:, b] = points[labels == a].mean(axis=0), np.inf
+        sizes[b], gaps[b] = 0, np.inf
+        for cluster in np.flatnonzero(((nearest == a) | (nearest == b)) & (sizes > 0)):
+            measure(cluster)
+        squares = measure(a)
+        nearest[squares < gaps] = a
+        np.minimum(gaps, squares, out=gaps)
+    return labels.tolist()
+
+
 def shortest_paths(edges: Iterable[Edge], source: int) -> dict[int, tuple[int, int]]:
     """Each reachable vertex's hops and number of shortest paths from `source`."""
     neighbors = defaultdict(list)
@@ -103,7 +131,7 @@ def best_cut(vertices: list[int], edges: list[Edge]) -> dict[int, int]:
     return max(splits, key=lambda labels: modularity(edges, labels))
 
 
-def rescored_cut(vertices: list[int], edges: list[Edge], share: float) -> dict[int, int]:
+def rescored_cut(vertices: list[int], edges: list[Edge], closeness: float) -> dict[int, int]:
     """Take every component apart completely, scoring anew each time, and keep its best split."""
     whole = components(vertices, edges)
     labels = dict(whole)
@@ -113,8 +141,8 @@ def rescored_cut(vertices: list[int], edges: list[Edge], share: float) -> dict[i
         splits = []
         while left:
             splits.append(components(members, left))
-            ranked = sorted((-round(score, 6), edge) for edge, score in betweenness(left).items())
-            left = [edge for _, edge in ranked[math.ceil(share * len(own)) :]]
+            scores = {edge: round(score, 6) for edge, score in betweenness(left).items()}
+            left = [edge for edge in left if scores[edge] < closeness * max(scores.values())]
         qualities = [modularity(own, split, len(edges)) for split in splits]
         labels.update(splits[qualities.index(max(qualities))])
     return labels

@@ -2,14 +2,14 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tastemill.operators.clustering import clusters, linkage, spatial
-from tastemill.operators.clustering.embeddings import approximate_neighbors
-from tastemill.operators.clustering.whole_table import cluster_table
+from tastemill.operators.clustering import clusters, embeddings, linkage, reduction, spatial
+from tastemill.operators.clustering.embeddings import approximate_neighbors, forest_leaves
+from tastemill.operators.clustering.linkage import cluster_table
 from tastemill.plans.scratch import materialize
 from tastemill.queries import clustering
 from tastemill.queries.sql_parts import USABLE_SPECIMENS
@@ -130,9 +130,51 @@ def test_text_report(spark, odd_tables, plots, lower_limits, key_rows):
     assert_rows(clustering.cluster_text_report(spark, odd_tables), expected)
 
 
-@pytest.mark.parametrize("summary_cells", [1_000, 64])
-def test_a_whole_table_is_cut_like_its_single_points(spark, lower_limits, summary_cells):
-    lower_limits(SUMMARY_CELLS=summary_cells)
+def test_silhouettes(spark, odd_tables, plots, lower_limits):
+    lower_limits(TILE_ROWS=16)
+    expected = []
+    for plot, (points, _) in plots.items():
+        cluster_of = brute.cut(points, 3)
+        for name, own in cluster_of.items():
+            distances = defaultdict(list)
+            for other in points.keys() - {name}:
+                distances[cluster_of[other]].append(math.dist(points[name], points[other]))
+            means = {cluster: np.mean(found) for cluster, found in distances.items()}
+            a, b = means.pop(own, None), min(means.values(), default=0)
+            score = 0.0 if a is None or not max(a, b) else (b - a) / max(a, b)
+            expected.append((name, plot, own, score))
+    assert_rows(clustering.cluster_silhouettes(spark, odd_tables), expected)
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_touching_clouds_are_cut_exactly(spark, seed):
+    centers = np.array([[5.0, 3.4, 1.5, 0.2], [5.9, 2.8, 4.3, 1.3], [6.6, 3.0, 5.6, 2.0]])
+    noise = np.random.default_rng(seed).normal(size=(6_000, 4)) * 0.35
+    points = (centers[np.arange(6_000) % 3] + noise).round(4)
+    found = cluster_table(as_points(spark, dict(enumerate(points))), 4, 3)
+    assert_rows(found.select("id", "cluster_id"), enumerate(brute.cut_without_ties(points, 3)))
+
+
+def test_a_pass_whose_regions_disagree_is_repeated(spark, lower_limits, monkeypatch):
+    """On an evenly spaced line, who pairs up with whom depends on where the line starts."""
+    lower_limits(LINKAGE_CLUSTERS=40)
+    outcomes, make_pass = [], reduction._merges_up_to
+
+    def recording(*arguments):
+        outcomes.append(make_pass(*arguments))
+        return outcomes[-1]
+
+    monkeypatch.setattr(reduction, "_merges_up_to", recording)
+    monkeypatch.setattr(reduction, "sparse_radius", lambda *_: 1.2)
+    points = {name: [name] for name in range(50)}
+    history = linkage.merge_history(as_points(spark, points), 1)
+    assert_rows(history, brute.linkage({name: [point] for name, point in points.items()}))
+    assert outcomes[0] is None
+
+
+@pytest.mark.parametrize("capacity", [1_000, 64])
+def test_a_whole_table_is_cut_like_its_single_points(spark, lower_limits, capacity):
+    lower_limits(LINKAGE_CLUSTERS=capacity)
     rng = random.Random(5)
     centers = [(0, 0), (9, 1), (4, 12)]
     points = {name: [round(rng.gauss(x, 1), 1) for x in centers[name % 3]] for name in range(160)}
@@ -200,9 +242,19 @@ def test_approximate_neighbors_among_copies_and_broken_vectors(spark, odd_tables
 
 
 @pytest.mark.parametrize("separation", [0, 5])
-def test_recall_holds_with_and_without_structure(spark, lower_limits, separation):
+def test_recall_holds_with_and_without_structure(spark, lower_limits, monkeypatch, separation):
     lower_limits(BLOCK_VECTORS=100)
+    monkeypatch.setattr(embeddings, "LEAF_VECTORS", 128)
     rng = np.random.default_rng(0)
     centers = rng.normal(size=(20, 32)) * separation
     vectors = dict(enumerate(centers[rng.integers(20, size=1_500)] + rng.normal(size=(1_500, 32))))
     assert_good_neighbors(approximate_neighbors(as_points(spark, vectors)), vectors)
+
+
+def test_a_tree_compares_as_many_pairs_per_vector_at_any_size(spark):
+    vector = "transform(sequence(1, 16), i -> xxhash64(id, i) / pow(2, 63) + id % 3 * 9) AS vector"
+    for n in (2_000, 40_000):
+        points = materialize(spark.range(n).selectExpr("id", vector))
+        leaves = forest_leaves(points, n, range(1), 200).groupBy("bucket").count().collect()
+        sizes = [size for _, size in leaves]
+        assert sum(sizes) == n and max(sizes) <= 200
