@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import sys
 import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from tastemill.errors import JobError
 from tastemill.functions.text import format_mean, format_short_mean
 from tastemill.jobs import clustering, exports, graph, itemsets, means, prediction
 from tastemill.jobs.loading import LOADERS
+from tastemill.jobs.screening import Screening
 from tastemill.jobs.upkeep import MovieMeanStore, RatingStore
 from tastemill.operators.graph.structure import MIN_SHARED_MOVIES
 from tastemill.operators.itemsets.baskets import RelativeSupport
@@ -150,6 +152,11 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=80)
 
 
+def _report(screening: Screening) -> None:
+    for line in screening.lines():
+        print(line, file=sys.stderr)
+
+
 _STRICT = _flag("--strict", "stop on rejected rows")
 _SINGLE_FILE = _flag("--single-file", "write one file, in one task, instead of a sorted series")
 _SHORT = (
@@ -257,13 +264,13 @@ def _genre_means(spark: SparkSession, args: Namespace) -> None:
     "ratings",
     _value("support", _support, "a number of baskets, or a share of them such as 2%%"),
     "output",
+    _STRICT,
     _SINGLE_FILE,
 )
 def _frequent_sets(spark: SparkSession, args: Namespace) -> None:
     """Write the frequent sets of movies (case 1) or of users (case 2), from :: files."""
-    itemsets.frequent_sets(
-        spark, args.case, args.users, args.ratings, args.support, args.output, args.single_file
-    )
+    job = (args.case, args.users, args.ratings, args.support, args.output)
+    _report(itemsets.frequent_sets(spark, *job, args.single_file, args.strict).screening)
 
 
 @_command(
@@ -276,13 +283,16 @@ def _frequent_sets(spark: SparkSession, args: Namespace) -> None:
     _value("--regularization", float, "penalty per rating", default=FactorSettings.regularization),
     _value("--model", str, "also store the model here"),
     _SEED,
+    _STRICT,
     _SINGLE_FILE,
 )
 def _predict_factors(spark: SparkSession, args: Namespace) -> None:
     """Predict held-out pairs with a factor model, from CSV files."""
     settings = FactorSettings(args.rank, args.iterations, args.regularization, args.seed)
     paths = (args.ratings, args.pairs, args.output)
-    run = prediction.predict_by_factors(spark, *paths, settings, args.model, args.single_file)
+    options = (settings, args.model, args.single_file, args.strict)
+    run = prediction.predict_by_factors(spark, *paths, *options)
+    _report(run.screening)
     print(*run.lines(), sep="\n")
 
 
@@ -293,12 +303,15 @@ def _predict_factors(spark: SparkSession, args: Namespace) -> None:
     "output",
     _value("-k", _positive, "neighbors per prediction", default=NEIGHBORHOOD_SIZE),
     _flag("--legacy", "choose and weigh neighbors by the legacy rules"),
+    _STRICT,
     _SINGLE_FILE,
 )
 def _predict_neighbors(spark: SparkSession, args: Namespace) -> None:
     """Predict held-out pairs from the most similar users, from CSV files."""
     paths = (args.ratings, args.pairs, args.output)
-    run = prediction.predict_by_neighbors(spark, *paths, args.k, args.legacy, args.single_file)
+    options = (args.k, args.legacy, args.single_file, args.strict)
+    run = prediction.predict_by_neighbors(spark, *paths, *options)
+    _report(run.screening)
     print(*run.lines(), sep="\n")
 
 
@@ -308,28 +321,46 @@ def _predict_neighbors(spark: SparkSession, args: Namespace) -> None:
     _value("k", _positive, "number of clusters"),
     "output",
     _value("--priority", str, "labels that win a tie for a name, best first", nargs="+"),
-    _flag("--exact", "make every merge singly, however many points there are"),
     _SINGLE_FILE,
 )
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Merge labeled points into k clusters and write the report."""
     run = clustering.cluster_specimens(
-        spark, args.points, args.k, args.output, args.exact, args.priority or (), args.single_file
+        spark, args.points, args.k, args.output, args.priority or (), args.single_file
     )
     print(f"Unusable points: {run.n_unusable}")
 
 
-@_command("graph-size", "ratings", _MIN_SHARED)
+@_command(
+    "graph-size",
+    "ratings",
+    _MIN_SHARED,
+    _value("--output", str, "store the graph here, with the rejected lines beside it"),
+    _STRICT,
+)
 def _graph_size(spark: SparkSession, args: Namespace) -> None:
-    """Print the co-rating graph's vertex count and edge count, from CSV files."""
-    print(*graph.graph_size(spark, args.ratings, args.min_shared).first(), sep="\n")
+    """Build the co-rating graph from CSV files, and print its vertex count and edge count."""
+    run = graph.build_graph(spark, args.ratings, args.min_shared, args.output, args.strict)
+    _report(run.screening)
+    print(*run.graph.size().first(), sep="\n")
 
 
-@_command("communities", "ratings", "scores_output", "members_output", _MIN_SHARED, _SINGLE_FILE)
+@_command(
+    "communities", "ratings", "scores_output", "members_output", _MIN_SHARED, _STRICT, _SINGLE_FILE
+)
 def _communities(spark: SparkSession, args: Namespace) -> None:
     """Write the co-rating graph's edge betweenness and communities, from CSV files."""
     paths = (args.ratings, args.scores_output, args.members_output)
-    graph.detect_communities(spark, *paths, args.min_shared, args.single_file)
+    run = graph.detect_communities(spark, *paths, args.min_shared, args.single_file, args.strict)
+    _report(run.screening)
+
+
+@_command("analyze-graph", "source", "scores_output", "members_output", _SINGLE_FILE, _OUTPUT)
+def _analyze_graph(spark: SparkSession, args: Namespace) -> None:
+    """Write the edge betweenness and communities of a stored graph, and profile its components."""
+    paths = (args.source, args.scores_output, args.members_output)
+    run = graph.analyze_stored_graph(spark, *paths, args.single_file)
+    _deliver(run.component_profiles(), args.output)
 
 
 @_command(

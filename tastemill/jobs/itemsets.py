@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.jobs.screening import Screening
 from tastemill.operators.itemsets.baskets import RelativeSupport, count_baskets, make_baskets
 from tastemill.operators.itemsets.mining import frequent_itemsets
 from tastemill.operators.itemsets.report import itemset_lines
 from tastemill.operators.means import with_gender
+from tastemill.operators.ratings import PAIR
 from tastemill.plans.scratch import materialize
-from tastemill.sources.delimited import identified, read_dat
-from tastemill.sources.lines import file_position
+from tastemill.sources.delimited import DAT_RATED, USER_LISTINGS, ScreenedLines
+from tastemill.sources.lines import OK
 from tastemill.sources.sinks import check_outputs, write_text
 
 
@@ -38,6 +40,14 @@ CASES = {
 }
 
 
+@dataclass(frozen=True)
+class ItemsetRun:
+    """The frequent sets as `items` and `support`, and the `screening` of the input files."""
+
+    itemsets: DataFrame
+    screening: Screening
+
+
 def frequent_sets(
     spark: SparkSession,
     case: int,
@@ -46,22 +56,30 @@ def frequent_sets(
     support: int | RelativeSupport,
     output: str,
     single_file: bool = False,
-) -> DataFrame:
-    """Write the frequent sets, one line per size, and return them as `items` and `support`.
+    strict: bool = False,
+) -> ItemsetRun:
+    """Write the frequent sets, one line per size.
 
     Case 1 finds movies that many male users have all rated; case 2 finds female users who have
-    rated many of the same movies.
+    rated many of the same movies. Unusable lines, and ratings by unlisted users, are put in
+    `<output>.quarantine`; with `strict` they stop the job before `output` is touched.
     """
     if case not in CASES:
         raise ValueError(f"case must be 1 or 2, not {case!r}")
     check_outputs(spark, [output], [users, ratings])
-    rows = identified(read_dat(spark, ratings, "star_ratings"))
-    baskets = CASES[case].baskets(_read_genders(spark, users), rows)
+    listings = ScreenedLines.read(spark, users, USER_LISTINGS, ["user_id", "gender", "position"])
+    rated = ScreenedLines.read(
+        spark, ratings, DAT_RATED, [*PAIR, "gender"], lambda rows: _with_raters(rows, listings)
+    )
+    screening = Screening.enforce(output, strict, users=listings, ratings=rated)
+    chosen = CASES[case]
+    rows = rated.usable().where(F.col("gender") == chosen.gender)
+    baskets = make_baskets(rows, chosen.basket, chosen.item)
     if isinstance(support, RelativeSupport):
         support = support.count(count_baskets(baskets))
     itemsets = materialize(frequent_itemsets(baskets, support))
     write_report(itemsets, output, single_file)
-    return itemsets
+    return ItemsetRun(itemsets, screening)
 
 
 def write_report(itemsets: DataFrame, output: str, single_file: bool = False) -> DataFrame:
@@ -71,8 +89,10 @@ def write_report(itemsets: DataFrame, output: str, single_file: bool = False) ->
     return lines
 
 
-def _read_genders(spark: SparkSession, users: str) -> DataFrame:
-    """Each user's gender; as in the other jobs, a later listing replaces an earlier one."""
-    listings = read_dat(spark, users, "viewers").withColumn("position", file_position())
-    gender = F.max_by("gender", "position").alias("gender")
-    return materialize(listings.groupBy("user_id").agg(gender))
+def _with_raters(rated: DataFrame, listings: ScreenedLines) -> DataFrame:
+    """Add the `gender` of each rater's last listing, and reject the ratings of those without one."""
+    last = F.max_by("gender", "position").alias("gender")
+    genders = materialize(listings.usable().groupBy("user_id").agg(last))
+    is_unlisted = (F.col("status") == OK) & F.col("gender").isNull()
+    status = F.when(is_unlisted, "unknown_user").otherwise(F.col("status"))
+    return rated.join(genders, "user_id", "left").withColumn("status", status)

@@ -1,4 +1,8 @@
-"""From CSV ratings and test pairs to a CSV of predictions and an account of their accuracy."""
+"""From CSV ratings and test pairs to a CSV of predictions and an account of their accuracy.
+
+Unusable lines are counted and put in `<output>.quarantine`; with `strict` they stop the job before
+anything else is written.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,22 +10,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.jobs.screening import Screening
 from tastemill.operators.prediction.collaborative import NEIGHBORHOOD_SIZE, user_based_predictions
 from tastemill.operators.prediction.evaluation import Accuracy, prediction_errors
 from tastemill.operators.prediction.factors import FactorModel, FactorSettings
-from tastemill.operators.ratings import HALF_STARS, PAIR, Holdout
+from tastemill.operators.ratings import PAIR, Holdout
 from tastemill.plans.scratch import materialize
-from tastemill.sources.delimited import PREDICTIONS_HEADER, identified, read_csv
+from tastemill.sources.delimited import (
+    CSV_HALF_STARS,
+    CSV_TEST_PAIRS,
+    PREDICTIONS_HEADER,
+    ScreenedLines,
+)
+from tastemill.sources.lines import OK
 from tastemill.sources.sinks import check_outputs, write_csv, write_text
 
 
 @dataclass(frozen=True)
 class PredictionRun:
-    """The `predictions` with their source, their accuracy, and how many ratings were left out."""
+    """The `predictions` with their source, their accuracy, and the `screening` of the inputs."""
 
     predictions: DataFrame
     accuracy: Accuracy
-    n_invalid: int
+    screening: Screening
+
+    @property
+    def n_invalid(self) -> int:
+        """How many lines of ratings were left out."""
+        counts = self.screening.inputs["ratings"].counts
+        return sum(counts.values()) - counts.get(OK, 0)
 
     def lines(self) -> list[str]:
         """The run's report."""
@@ -36,6 +53,7 @@ def predict_by_factors(
     settings: FactorSettings = FactorSettings(),
     model_output: str | None = None,
     single_file: bool = False,
+    strict: bool = False,
 ) -> PredictionRun:
     """Hold out the pairs, learn a factor model from the other ratings and predict every pair."""
     if model_output:
@@ -47,7 +65,7 @@ def predict_by_factors(
             model.save(model_output)
         return model.predict(holdout.pairs, holdout.train).drop("baseline")
 
-    return _run(spark, ratings, pairs, output, single_file, predict)
+    return _run(spark, ratings, pairs, output, single_file, strict, predict)
 
 
 def predict_by_neighbors(
@@ -58,13 +76,14 @@ def predict_by_neighbors(
     k: int = NEIGHBORHOOD_SIZE,
     legacy: bool = False,
     single_file: bool = False,
+    strict: bool = False,
 ) -> PredictionRun:
     """Hold out the pairs and predict each from the `k` most similar users who rated its movie."""
 
     def predict(holdout: Holdout) -> DataFrame:
         return user_based_predictions(holdout.train, holdout.pairs, k, legacy)
 
-    return _run(spark, ratings, pairs, output, single_file, predict)
+    return _run(spark, ratings, pairs, output, single_file, strict, predict)
 
 
 def write_accuracy(spark: SparkSession, accuracy: Accuracy, output: str) -> None:
@@ -79,15 +98,16 @@ def _run(
     pairs: str,
     output: str,
     single_file: bool,
+    strict: bool,
     predict: Callable[[Holdout], DataFrame],
 ) -> PredictionRun:
     check_outputs(spark, [output], [ratings, pairs])
-    rows = read_csv(spark, ratings, "half_star_ratings")
-    usable = HALF_STARS.admits() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-    n_invalid = rows.where(~F.coalesce(usable, F.lit(False))).count()
+    rated = ScreenedLines.read(spark, ratings, CSV_HALF_STARS, CSV_HALF_STARS.names)
+    listed = ScreenedLines.read(spark, pairs, CSV_TEST_PAIRS, PAIR)
+    screening = Screening.enforce(output, strict, ratings=rated, pairs=listed)
 
-    holdout = Holdout.split(identified(rows), identified(read_csv(spark, pairs, "holdout_pairs")))
+    holdout = Holdout.split(rated.usable(), listed.usable())
     predictions = materialize(predict(holdout))
     write_csv(predictions, output, PREDICTIONS_HEADER, PAIR, single_file)
     accuracy = Accuracy.of(prediction_errors(predictions, holdout.test))
-    return PredictionRun(predictions, accuracy, n_invalid)
+    return PredictionRun(predictions, accuracy, screening)

@@ -5,17 +5,14 @@ count of the whole graph, is known. Scaled by 4 * m * m it is an integer: 4 * m
 the squared degree sums. Comparisons are made on that.
 """
 
-from collections import Counter
+import itertools
 
 import numpy as np
 import pyarrow as pa
 
 from tastemill.kernels.arrow import column
-from tastemill.kernels.graphs import Adjacency, draw_sources, indexed, smallest_reachable
-
-# A small graph is tried several times over, because one unlucky move costs it the most.
-_MAX_TRIES = 8
-_RETRY_EDGES = 8_000
+from tastemill.kernels.graphs import Adjacency, indexed, smallest_reachable
+from tastemill.kernels.hashing import xxhash64
 
 
 def growth_table(group: pa.Table) -> pa.Table:
@@ -49,88 +46,74 @@ def growth_table(group: pa.Table) -> pa.Table:
     return pa.table(columns, names=["score", "n_inner", "volume_a", "volume_b"])
 
 
-def rescoring_table(m: int, group: pa.Table) -> pa.Table:
-    """Remove `per_step` edges at a time, those of highest betweenness in what is left, and label
-    the vertices by the split of highest modularity on the way (Newman and Girvan, 2004)."""
-    group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
-    ids, src, dst = indexed(group)
-    sources = draw_sources(len(ids), group["n_sources"][0].as_py())
-    weights = np.ones(len(src), np.int64)
+def rescoring_table(m: int, closeness: float, group: pa.Table) -> pa.Table:
+    """Again and again remove the edges whose betweenness is at least `closeness` times the highest,
+    and label the vertices by the split of highest modularity on the way."""
+    ids, src, dst = indexed(group.sort_by([("src", "ascending"), ("dst", "ascending")]))
     best = smallest_reachable(len(ids), src, dst)
-    ceiling, best_quality = _quality(m, best, src, dst, weights)
+    ceiling, best_quality = _quality(m, best, src, dst)
     left = np.arange(len(src))
     while ceiling > best_quality and len(left):
-        scores = Adjacency(len(ids), src[left], dst[left]).betweenness(sources)
-        highest_first = np.argsort(-scores.round(9).round(6), kind="stable")
-        left = np.delete(left, highest_first[: group["per_step"][0].as_py()])
+        scores, _ = Adjacency(len(ids), src[left], dst[left]).betweenness(np.arange(len(ids)))
+        scores = scores.round(9).round(6)
+        left = left[scores < closeness * scores.max()]
         pieces = smallest_reachable(len(ids), src[left], dst[left])
-        ceiling, quality = _quality(m, pieces, src, dst, weights)
+        ceiling, quality = _quality(m, pieces, src, dst)
         if quality > best_quality:
             best, best_quality = pieces, quality
     return pa.table({"id": ids, "label": ids[best]})
 
 
-def louvain_table(m: int, group: pa.Table) -> pa.Table:
-    """Label the vertices of weighted edges, which may be loops, by the Louvain method (Blondel et
-    al., 2008)."""
-    group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
+def louvain_table(m: int, attempts: int, group: pa.Table) -> pa.Table:
+    """Label the vertices by the first best of some attempts, each under other random names."""
     ids, src, dst = indexed(group)
-    weights = column(group, "weight")
-    random = np.random.default_rng(0)
-    n_tries = min(_MAX_TRIES, 1 + _RETRY_EDGES // m)
-    tries = [_louvain(m, len(ids), src, dst, weights, random) for _ in range(n_tries)]
-    best = max(tries, key=lambda labels: _quality(m, labels, src, dst, weights)[1])
+    weights = np.ones(len(src))
+    tries = [_louvain(m, xxhash64(ids, n), src, dst, weights) for n in range(attempts)]
+    best = max(tries, key=lambda labels: _quality(m, labels, src, dst)[1])
     inner = best[src] == best[dst]
     return pa.table({"id": ids, "label": ids[smallest_reachable(len(ids), src[inner], dst[inner])]})
 
 
-def _quality(
-    m: int, labels: np.ndarray, src: np.ndarray, dst: np.ndarray, weights: np.ndarray
-) -> tuple[int, int]:
+def moving_turn(sweep: int) -> tuple[int, int, int]:
+    """Who may move in a sweep: those whose hash with `seed` leaves `turn` when divided by `n_turns`.
+
+    Neighbors that moved at once could swap places forever, so they take turns, and more of them the
+    longer it lasts.
+    """
+    return sweep // 2, sweep % 2, 2 + sweep // 32
+
+
+def _quality(m: int, labels: np.ndarray, src: np.ndarray, dst: np.ndarray) -> tuple[int, int]:
     """A bound on the scaled modularity of any finer split, and that of this one."""
-    ceiling = 4 * m * int(weights[labels[src] == labels[dst]].sum())
-    volumes = np.bincount(labels[np.concatenate([src, dst])], np.tile(weights, 2))
-    return ceiling, ceiling - sum(int(volume) ** 2 for volume in volumes[volumes > 0])
+    ceiling = 4 * m * int(np.count_nonzero(labels[src] == labels[dst]))
+    volumes = np.bincount(labels[np.concatenate([src, dst])])
+    return ceiling, ceiling - int(volumes @ volumes)
 
 
 def _louvain(
-    m: int,
-    n: int,
-    src: np.ndarray,
-    dst: np.ndarray,
-    weights: np.ndarray,
-    random: np.random.Generator,
+    m: int, names: np.ndarray, src: np.ndarray, dst: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     """Move single vertices, solve the graph of the resulting groups, and move them again."""
-    volume = np.bincount(np.concatenate([src, dst]), np.tile(weights, 2), n).astype(int).tolist()
-    links = [Counter() for _ in range(n)]
-    for a, b, weight in zip(src.tolist(), dst.tolist(), weights.tolist()):
-        if a != b:
-            links[a][b] += weight
-            links[b][a] += weight
-
-    def settle(start: np.ndarray) -> np.ndarray:
-        label = start.tolist()
-        totals = np.bincount(start, volume, n).astype(int).tolist()
-        pending = dict.fromkeys(random.permutation(n).tolist())
-        while pending:
-            visiting, pending = pending, {}
-            for vertex in visiting:
-                home = label[vertex]
-                totals[home] -= volume[vertex]
-                pull = {home: 0}
-                for neighbor, weight in links[vertex].items():
-                    pull[label[neighbor]] = pull.get(label[neighbor], 0) + weight
-                choice = max(pull, key=lambda c: 2 * m * pull[c] - volume[vertex] * totals[c])
-                totals[choice] += volume[vertex]
-                if choice != home:
-                    label[vertex] = choice
-                    pending.update(
-                        (other, None) for other in links[vertex] if label[other] != choice
-                    )
-        return np.unique(label, return_inverse=True)[1]
-
-    groups = settle(np.arange(n))
-    if groups.max() + 1 == n:
-        return groups
-    return settle(_louvain(m, groups.max() + 1, groups[src], groups[dst], weights, random)[groups])
+    n, vertices = len(names), np.arange(len(names))
+    volume = np.bincount(np.concatenate([src, dst]), np.tile(weights, 2), n)
+    # Every vertex has an arc without weight to itself, which stands for staying.
+    tails, heads = np.concatenate([src, dst, vertices]), np.concatenate([dst, src, vertices])
+    pulls = np.concatenate([np.tile(weights * (src != dst), 2), np.zeros(n)])
+
+    def settle(labels: np.ndarray) -> np.ndarray:
+        for seed, turn, n_turns in map(moving_turn, itertools.count()):
+            options, option_of = np.unique(tails * n + labels[heads], return_inverse=True)
+            vertex, option = np.divmod(options, n)
+            at_home = option == labels[vertex]
+            others = np.bincount(labels, volume, n)[option] - volume[vertex] * at_home
+            gain = np.bincount(option_of, pulls) * (2.0 * m) - volume[vertex] * others
+            ranked = option[np.lexsort((names[option], at_home, gain, vertex))]
+            best = ranked[np.bincount(vertex).cumsum() - 1]
+            if (best == labels).all():
+                return labels
+            labels = np.where(xxhash64(names, seed) % n_turns == turn, best, labels)
+
+    kept, groups = np.unique(settle(vertices), return_inverse=True)
+    if len(kept) == n:
+        return vertices
+    return settle(kept[_louvain(m, names[kept], groups[src], groups[dst], weights)[groups]])

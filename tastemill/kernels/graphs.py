@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tastemill.kernels.arrow import column, keyed
+from tastemill.kernels.hashing import xxhash64
 
 # Arcs that the searches of one chunk of sources may visit in all.
 _CHUNK_ARCS = 1 << 20
@@ -27,11 +28,6 @@ def smallest_reachable(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.
     return root
 
 
-def draw_sources(n_vertices: int, n_sources: int) -> np.ndarray:
-    """A random choice of vertices that is the same in every task."""
-    return np.random.default_rng(0).permutation(n_vertices)[:n_sources]
-
-
 class Adjacency:
     """A graph in compressed rows, searched breadth-first from many sources at a time."""
 
@@ -67,15 +63,16 @@ class Adjacency:
             hops[frontier] = len(levels)
         return hops, paths, levels
 
-    def betweenness(self, sources: np.ndarray) -> np.ndarray:
-        """The part of each edge's betweenness that is credited to `sources` (Brandes, 2001).
+    def betweenness(self, sources: np.ndarray) -> tuple[np.ndarray, int]:
+        """The part of each edge's betweenness that is credited to `sources` (Brandes, 2001), and
+        the most hops that any vertex lies from one of them.
 
         Of a path with n + 1 edges, the edge i steps from the source is credited with i / n, and
         gets the rest from the other end; a path of one edge gives half. Edges next to a source then
         gain nothing from its being drawn, which makes a sample of sources far steadier (Geisberger,
         Sanders and Schultes, 2008).
         """
-        scores = np.zeros(self.n_edges)
+        scores, most_hops = np.zeros(self.n_edges), 0
         step = max(1, _CHUNK_ARCS // max(2 * self.n_edges, self.n_vertices))
         for start in range(0, len(sources), step):
             _, paths, levels = self.search(sources[start : start + step])
@@ -85,7 +82,8 @@ class Adjacency:
                 np.add.at(beyond, parents, credit)
                 np.add.at(scores, edges, credit * depth)
             np.add.at(scores, levels[0][2], 0.5)
-        return scores
+            most_hops = max(most_hops, len(levels) - 1)
+        return scores, most_hops
 
 
 def component_table(group: pa.Table) -> pa.Table:
@@ -105,10 +103,11 @@ def hub_table(group: pa.Table) -> pa.Table:
 
 
 def betweenness_table(keys: Sequence[str], group: pa.Table) -> pa.Table:
-    """Each edge's credit from one `block` of the component's `n_sources` random sources."""
+    """Each edge's credit from one `block` of the component's `n_sources` of lowest hash."""
     group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = indexed(group)
     block, n_blocks, n_sources = (group[c][0].as_py() for c in ("block", "n_blocks", "n_sources"))
-    sources = draw_sources(len(ids), n_sources)[block::n_blocks]
-    credit = Adjacency(len(ids), src, dst).betweenness(sources) * (len(ids) / n_sources)
-    return keyed(group, keys, src=ids[src], dst=ids[dst], credit=credit)
+    sources = xxhash64(ids).argsort()[block:n_sources:n_blocks]
+    scores, most_hops = Adjacency(len(ids), src, dst).betweenness(sources)
+    credit, hops = scores * (len(ids) / n_sources), np.full(len(src), most_hops, np.int32)
+    return keyed(group, keys, src=ids[src], dst=ids[dst], credit=credit, hops=hops)

@@ -31,6 +31,42 @@ def community_summary(graph: Graph, labels: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 
+def component_profiles(graph: Graph, scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each connected `component`'s sizes, path lengths, `max_betweenness`, `n_communities`, and
+    their `modularity_share`. What needs an edge is null for an isolated vertex.
+
+    Every shortest path adds its length to the betweenness of the `scored_edges`, so their sum gives
+    the `mean_hops` without another search.
+    """
+    n_edges, n_vertices = F.lit(float(graph.n_edges)), F.col("n_vertices")
+    share = F.try_divide("inner_edges", n_edges) - F.pow(F.try_divide("volume", 2 * n_edges), 2)
+    # A community is named after a member, which tells its component.
+    of_communities = (
+        labels.where("id = label")
+        .join(edge_tallies(graph.edges, labels), "label", "left")
+        .fillna(0)
+        .join(graph.component_members(), "id")
+        .groupBy("component", "n_vertices")
+        .agg(F.count("*").alias("n_communities"), F.sum(share).alias("modularity_share"))
+    )
+    of_edges = scored.groupBy("component").agg(
+        F.count("*").alias("n_edges"),
+        F.max("hops").alias("diameter"),
+        F.sum("betweenness").alias("total_hops"),
+        F.max("betweenness").alias("max_betweenness"),
+    )
+    return of_communities.join(of_edges, "component", "left").select(
+        "component",
+        "n_vertices",
+        F.coalesce("n_edges", F.lit(0)).alias("n_edges"),
+        "diameter",
+        F.try_divide("total_hops", n_vertices / 2 * (n_vertices - 1)).alias("mean_hops"),
+        "max_betweenness",
+        "n_communities",
+        "modularity_share",
+    )
+
+
 def bridges(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph of communities, from `scored_edges`.
 

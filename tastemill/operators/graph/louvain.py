@@ -1,16 +1,19 @@
 """Communities of high modularity at near-linear cost, for graphs too large for betweenness.
 
-Components that fit a task are solved there by the Louvain method. A larger one is coarsened with
-joins, by letting vertices move to their best neighboring group and contracting the groups, until
-it fits or nothing moves any more.
+This is the Louvain method (Blondel et al., 2008) with simultaneous moves: vertices move to their
+best neighboring group until none wants to, the groups are contracted and solved in the same way,
+and the vertices then move once more. A component that fits a task is solved there, and a larger one
+with joins. All choices are hashes of vertex names, so both ways give the same communities.
 """
 
 import functools
+import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.kernels.communities import louvain_table
+from tastemill.kernels.communities import louvain_table, moving_turn
+from tastemill.operators.graph.modularity import edge_tallies, modularity_terms
 from tastemill.operators.graph.structure import (
     LABELS_SCHEMA,
     Components,
@@ -21,92 +24,86 @@ from tastemill.operators.graph.structure import (
     with_end_labels,
 )
 from tastemill.plans.groups import map_groups
-from tastemill.plans.limits import COMPONENT_EDGES
 from tastemill.plans.scratch import materialize, materialize_measured
-from tastemill.plans.skew import oversized_groups, shard_of
+from tastemill.plans.skew import every_shard, shard_of
 
-# Sweeps before a contraction, and the share of vertices wanting to move below which they end early.
-_MAX_SWEEPS = 16
-_SETTLED_SHARE = 0.005
 
+def modular_communities(graph: Graph, attempts: int = 8) -> DataFrame:
+    """A stored labeling of all vertices into communities, each of which is connected.
 
-def modular_communities(graph: Graph) -> DataFrame:
-    """A stored labeling of all vertices into communities, each of which is connected."""
+    Each component keeps the best of some independent `attempts`. They matter most to small graphs,
+    where one unlucky move costs the most, and the work grows in proportion.
+    """
+    if attempts < 1:
+        raise ValueError("attempts must be at least 1")
     small, large = graph.components.by_size()
-    labels = _in_tasks(_unit_weights(small), graph.n_edges)
+    kernel = functools.partial(louvain_table, graph.n_edges, attempts)
+    labels = map_groups(small, ["component"], kernel, LABELS_SCHEMA)
     if large is not None:
-        groups = _coarsen_and_solve(_unit_weights(large), graph.n_edges)
-        inner = with_end_labels(large, groups).where("src_label = dst_label")
-        labels = labels.unionByName(Components.of(materialize(inner.select("src", "dst"))).labels)
+        inner = _inner_edges_of_best_attempt(large, graph.n_edges, attempts)
+        labels = labels.unionByName(Components.of(inner).labels)
     return graph.completed(labels)
 
 
-def _unit_weights(edges: DataFrame) -> DataFrame:
-    return edges.select("component", "src", "dst", F.lit(1).cast("long").alias("weight"))
+def _inner_edges_of_best_attempt(edges: DataFrame, m: int, attempts: int) -> DataFrame:
+    """Solve all attempts at once, as copies of the graph under different names."""
 
+    def renamed(end: str) -> Column:
+        return F.xxhash64(end, F.col("attempt").cast("long"))
 
-def _in_tasks(edges: DataFrame, m: int) -> DataFrame:
-    return map_groups(edges, ["component"], functools.partial(louvain_table, m), LABELS_SCHEMA)
+    copies = materialize(
+        edges.select("component", "src", "dst", F.struct("src", "dst").alias("edge"))
+        .withColumn("attempt", every_shard(F.lit(attempts)))
+        .withColumns({"src": renamed("src"), "dst": renamed("dst"), "weight": F.lit(1.0)})
+    )
+    labels = _solve(copies.select("src", "dst", "weight"), m)
+    keys = ["component", "attempt"]
+    terms = edge_tallies(copies, labels, *keys).groupBy(*keys).agg(*modularity_terms(m))
+    first_best = F.max_by("attempt", F.struct(F.expr("reward - penalty"), -F.col("attempt")))
+    chosen = materialize(terms.groupBy("component").agg(first_best.alias("attempt")))
+    inner = with_end_labels(copies.join(chosen, keys), labels).where("src_label = dst_label")
+    return materialize(inner.select("edge.*"))
 
 
-def _coarsen_and_solve(edges: DataFrame, m: int) -> DataFrame:
+def _solve(edges: DataFrame, m: int) -> DataFrame:
     """Label the vertices of weighted edges; the groups need not be connected."""
-    groups = _local_moves(edges, m)
-    n_vertices, n_groups = groups.agg(F.count("*"), F.count_distinct("label")).first()
-    if n_groups == n_vertices:
+    steps = arcs(edges, "weight")
+    volumes = steps.groupBy("id").agg(F.sum("weight").alias("volume"))
+    groups = _settle(steps, volumes.withColumn("label", F.col("id")), m)
+    if groups.where("id != label").isEmpty():
         return groups
-    merged = contracted(edges, groups).groupBy("component", "src", "dst")
-    coarse = materialize(merged.agg(F.sum("weight").alias("weight")))
-    large = oversized_groups(coarse, ["component"], COMPONENT_EDGES.of(edges))
-    if large is None:
-        solved = _in_tasks(coarse, m)
-    else:
-        solved = _in_tasks(coarse.join(large, "component", "left_anti"), m).unionByName(
-            _coarsen_and_solve(coarse.join(large, "component", "left_semi"), m)
-        )
-    return materialize(relabeled(groups, materialize(solved)))
+    merged = contracted(edges, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    return _settle(steps, relabeled(groups, _solve(materialize(merged), m)), m)
 
 
-def _local_moves(edges: DataFrame, m: int) -> DataFrame:
-    """Let every vertex move to the neighboring group that gains most modularity.
-
-    Only a random half moves in each sweep, or two neighbors would swap places forever.
-    """
-    steps = arcs(edges, "weight")
-    volumes = steps.groupBy("id").agg(F.sum("weight").cast("double").alias("volume"))
-    state = materialize(volumes.withColumn("label", F.col("id")))
+def _settle(steps: DataFrame, state: DataFrame, m: int) -> DataFrame:
+    """Move vertices (`id`, `volume`, `label`) to the group that gains most, until none would."""
     at_home = F.col("option") == F.col("label")
     others = F.col("total") - F.when(at_home, F.col("volume")).otherwise(0.0)
     gain = F.col("pull") * (2.0 * m) - F.col("volume") * others
-    best = F.max_by("option", F.struct(gain, at_home, F.xxhash64("option"))).alias("best")
+    best = F.max(F.struct(gain, at_home, "option"))["option"].alias("best")
 
-    for sweep in range(_MAX_SWEEPS):
-        options = state.select("id", "label").toDF("neighbor", "option")
-        totals = materialize(state.groupBy("label").agg(F.sum("volume")).toDF("option", "total"))
-        pulls = (
+    state = materialize(state)
+    for seed, turn, n_turns in map(moving_turn, itertools.count()):
+        totals = state.groupBy("label").agg(F.sum("volume")).toDF("option", "total")
+        wishes = (
             steps.where("id != neighbor")
-            .join(options, "neighbor")
+            .join(state.select("id", "label").toDF("neighbor", "option"), "neighbor")
             .select("id", "option", "weight")
-            .union(state.select("id", "label", F.lit(0)))
+            .union(state.select("id", "label", F.lit(0.0)))
             .groupBy("id", "option")
             .agg(F.sum("weight").alias("pull"))
-        )
-        wishes = (
-            pulls.join(totals, "option")
+            .join(materialize(totals), "option")
             .join(state, "id")
             .groupBy("id", "volume", "label")
             .agg(best)
         )
-        may_move = shard_of(F.lit(2), F.lit(sweep // 2), "id") == sweep % 2
-        state, measured = materialize_measured(
-            wishes.select(
-                "id",
-                "volume",
-                F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label"),
-                (F.col("best") != F.col("label")).alias("restless"),
-            ),
-            restless=F.avg(F.col("restless").cast("double")),
-        )
-        if measured["restless"] <= _SETTLED_SHARE:
-            break
-    return state.select("id", "label")
+        may_move = shard_of(F.lit(n_turns), "id", F.lit(seed).cast("long")) == turn
+        moved = {
+            "label": F.when(may_move, F.col("best")).otherwise(F.col("label")),
+            "restless": F.col("best") != F.col("label"),
+        }
+        state, measured = materialize_measured(wishes.withColumns(moved), n=F.count_if("restless"))
+        state = state.select("id", "volume", "label")
+        if not measured["n"]:
+            return state

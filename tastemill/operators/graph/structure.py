@@ -4,7 +4,7 @@ import functools
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.kernels.graphs import component_table
@@ -13,19 +13,17 @@ from tastemill.operators.ratings import rated_pairs
 from tastemill.plans.groups import map_groups
 from tastemill.plans.limits import COMPONENT_EDGES
 from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
+from tastemill.sources.sinks import write_table
 
 MIN_SHARED_MOVIES = 3
 
 LABELS_SCHEMA = "id long, label long"
 
 
-def co_rating_edges(
-    pairs: DataFrame, min_shared: int = MIN_SHARED_MOVIES, users: DataFrame | None = None
-) -> DataFrame:
-    """Link `src` < `dst` if they share `n_common` >= `min_shared` movies, optionally only where one
-    of them is among `users`. `pairs` is a stored table of distinct users and movies."""
-    focus = None if users is None else users.select(F.col("user_id").alias("set_id"))
-    found = overlapping_pairs(as_sets(pairs, "user_id", "movie_id"), min_shared, focus=focus)
+def co_rating_edges(pairs: DataFrame, min_shared: int = MIN_SHARED_MOVIES) -> DataFrame:
+    """Link `src` < `dst` if they share `n_common` >= `min_shared` movies. `pairs` is a stored table
+    of distinct users and movies."""
+    found = overlapping_pairs(as_sets(pairs, "user_id", "movie_id"), min_shared)
     return found.withColumnsRenamed({"a": "src", "b": "dst"})
 
 
@@ -154,6 +152,23 @@ class Graph:
         vertices = pairs.select(F.col("user_id").alias("id")).distinct()
         return cls.from_edges(vertices, co_rating_edges(pairs, min_shared))
 
+    @staticmethod
+    def table_paths(path: str) -> list[str]:
+        """Where a stored graph has its vertices and its edges."""
+        return [f"{path.rstrip('/')}/{name}" for name in ("vertices", "edges")]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Graph":
+        """Read a graph that `save` wrote."""
+        vertices_path, edges_path = cls.table_paths(path)
+        edges = spark.read.schema("src long, dst long").parquet(edges_path)
+        return cls(spark.read.schema("id long").parquet(vertices_path), edges, edges.count())
+
+    def save(self, path: str) -> None:
+        """Store the vertices and the edges, replacing an earlier graph."""
+        for table, table_path in zip((self.vertices, self.edges), self.table_paths(path)):
+            write_table(table, table_path)
+
     @functools.cached_property
     def components(self) -> Components:
         """The components that have an edge."""

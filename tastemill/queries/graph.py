@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.jobs.graph import write_member_lists
+from tastemill.jobs.graph import analyze_stored_graph, write_member_lists
 from tastemill.operators.graph import communities, cuts, paths, structure
 from tastemill.operators.graph.louvain import modular_communities
 from tastemill.operators.graph.modularity import attribute_modularity
 from tastemill.operators.graph.structure import Graph
+from tastemill.operators.graph.triangles import triangle_counts
 from tastemill.operators.ratings import HALF_STARS, latest_ratings, rated_pairs
 from tastemill.plans.ordering import ordered_lists
 from tastemill.plans.scratch import materialize, scratch_path
@@ -88,6 +89,30 @@ SELECT start AS user_id, min(reach.user_id) AS component_id, count(*) AS compone
 FROM reach GROUP BY start"""
 
 
+def graph_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's triangles, and the share of their neighbors' pairs that are linked too."""
+    return triangle_counts(_graph(spark, folder)).withColumnRenamed("id", "user_id")
+
+
+GRAPH_TRIANGLES_SQL = f"""
+WITH {_GRAPH},
+corners AS (
+    SELECT a.user_id, count(*) AS n
+    FROM arcs a JOIN arcs b USING (user_id) JOIN edges ON src = a.other AND dst = b.other
+    GROUP BY ALL)
+SELECT user_id, degree, coalesce(n, 0) AS n_triangles,
+    coalesce(n / (degree * (degree - 1) / 2), 0) AS clustering_coefficient
+FROM degrees LEFT JOIN corners USING (user_id)"""
+
+
+def stored_graph_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each component's sizes, path lengths and communities, found from the stored graph alone."""
+    stored, *outputs = (scratch_path(spark, name) for name in ("graph", "scores", "communities"))
+    _graph(spark, folder).save(stored)
+    profiles = analyze_stored_graph(spark, stored, *outputs).component_profiles()
+    return profiles.withColumnRenamed("component", "component_id")
+
+
 def hub_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's distance and number of shortest paths from their component's best-linked user."""
     return paths.hub_paths(_graph(spark, folder)).withColumnRenamed("id", "user_id")
@@ -95,13 +120,13 @@ def hub_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def edge_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """Every edge's exact betweenness, which is high on the bridges between groups of users."""
-    return paths.edge_betweenness(_graph(spark, folder).components).drop("component")
+    return paths.edge_betweenness(_graph(spark, folder).components).drop("component", "hops")
 
 
 def approx_edge_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """Edge betweenness estimated from a fixed number of sources per component."""
     estimates = paths.edge_betweenness(_graph(spark, folder).components, _SAMPLED_SOURCES)
-    return estimates.drop("component").withColumnRenamed("betweenness", "approx_betweenness")
+    return estimates.select("src", "dst", F.col("betweenness").alias("approx_betweenness"))
 
 
 def segment_modularity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Typed scans of `::` and comma-separated files through Spark's CSV reader.
+"""The `::` and comma-separated files of the itemset, prediction and graph jobs.
 
-A field that is empty or cannot be read becomes null. To account for every line of a raw delivery,
-use `tastemill.sources.lines` instead.
+Every line gets a status. A job only rejects a line for a field that it uses, so a rating that
+cannot be read still counts as a rating where its value does not matter.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+import dataclasses
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from tastemill.sources.tables import SCHEMAS
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastemill.functions.text import parse_as
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.sources.lines import CSV_RATINGS, DAT_USERS, OK, Field, LineFormat, read_lines
 
 # Header lines of the CSV formats: column name to header name, in file order.
 RATINGS_HEADER = {
@@ -19,22 +25,65 @@ RATINGS_HEADER = {
 PAIRS_HEADER = {"user_id": "userId", "movie_id": "movieId"}
 PREDICTIONS_HEADER = {"user_id": "UserId", "movie_id": "MovieId", "prediction": "Pred_rating"}
 
+STATUSES = (OK, "blank", "field_count", "bad_id", "bad_rating", "unknown_user")
+
+
+def _integer(field: Column) -> Column:
+    return parse_as(field, "-?[0-9]+", "bigint")
+
+
+_IDS = (Field("user_id", _integer, "bad_id"), Field("movie_id", _integer, "bad_id"))
+_HALF_STARS = CSV_RATINGS.fields[2]
+_ANY_RATING = dataclasses.replace(_HALF_STARS, reject_as=None)
+_RATED_AT = Field("rated_at", _integer)
 
-def read_dat(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read header-less, unquoted `::` files with the schema of `table`."""
-    return spark.read.csv(path, schema=SCHEMAS[table], sep="::", quote="")
+USER_LISTINGS = LineFormat("::", (_IDS[0], *DAT_USERS.fields[1:]))
+DAT_RATED = LineFormat("::", (*_IDS, _ANY_RATING, _RATED_AT))
+CSV_RATED = LineFormat(",", (*_IDS, _ANY_RATING, _RATED_AT), has_header=True)
+CSV_HALF_STARS = LineFormat(",", (*_IDS, _HALF_STARS, _RATED_AT), has_header=True)
+CSV_TEST_PAIRS = LineFormat(",", _IDS, has_header=True)
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files, each with a header line, by position with the schema of `table`.
+@dataclass(frozen=True)
+class ScreenedLines:
+    """Stored `rows` with a `file_name` and a `status`, and either typed fields or, if they are
+    rejected, their `line`; and the `counts` of the statuses that occur."""
 
-    Spark logs a warning for a file whose header is not the usual one.
-    """
-    schema = StructType.fromDDL(SCHEMAS[table])
-    as_headed = [StructField(RATINGS_HEADER.get(f.name, f.name), f.dataType) for f in schema]
-    return spark.read.csv(path, schema=StructType(as_headed), header=True).toDF(*schema.names)
+    rows: DataFrame
+    counts: dict[str, int]
 
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        path: str,
+        line_format: LineFormat,
+        columns: list[str],
+        review: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> "ScreenedLines":
+        """Parse the files at `path` once and keep `columns`. `review` may add columns and reject
+        more lines. A header is the first line of its file, whatever it holds."""
+        parsed = dataclasses.replace(line_format, has_header=False).parse(read_lines(spark, path))
+        tallies = {status: F.count_if(F.col("status") == status) for status in STATUSES}
+        rows, counts = materialize_measured(
+            (review(parsed) if review else parsed).select(
+                "file_name",
+                "status",
+                F.when(F.col("status") != OK, F.col("line")).alias("line"),
+                *columns,
+                *(["position"] if line_format.has_header else []),
+            ),
+            **tallies,
+        )
+        if line_format.has_header:
+            first = F.min(F.struct("position.serial", "status")).alias("first")
+            firsts = rows.where("position.block = 0").groupBy("file_name").agg(first)
+            headers, of_headers = materialize_measured(firsts.select("first.*"), **tallies)
+            is_header = F.col("position.serial") == F.col("serial")
+            rows = rows.join(headers.select("serial"), is_header, "left_anti").drop("position")
+            counts = {status: n - of_headers[status] for status, n in counts.items()}
+        return cls(rows, {status: counts[status] for status in STATUSES if counts[status]})
 
-def identified(rows: DataFrame) -> DataFrame:
-    """The rows whose user and movie id could both be read."""
-    return rows.dropna(subset=["user_id", "movie_id"])
+    def usable(self) -> DataFrame:
+        """The columns of the lines that are ok."""
+        return self.rows.where(F.col("status") == OK).drop("file_name", "status", "line")

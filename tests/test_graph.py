@@ -63,14 +63,15 @@ def test_paths_from_the_hubs(spark, lower_limits, component_edges):
     )
 
 
-@in_tasks_and_by_joins
+@pytest.mark.parametrize("component_edges", [1_000_000, 5, 3])
 def test_betweenness_and_the_best_cut(spark, lower_limits, component_edges):
-    lower_limits(COMPONENT_EDGES=component_edges)
+    lower_limits(COMPONENT_EDGES=component_edges, SEARCH_PAIRS=50)
     graph = as_graph(spark, EDGES, VERTICES)
     scored = cuts.scored_edges(graph.components)
     expected = brute.betweenness(EDGES)
     assert [expected[edge] for edge in BRIDGE] == [1, 4, 4, 9, 4, 4, 1]
     assert_rows(scored.select("src", "dst", "betweenness"), [(*e, s) for e, s in expected.items()])
+    assert_rows(scored.groupBy("component").max("hops"), [(1, 3), (-9, 3), (20, 1)])
     assert_rows(cuts.best_cut(graph, scored), brute.best_cut(VERTICES, EDGES).items())
 
 
@@ -90,24 +91,31 @@ def test_of_equally_good_cuts_the_one_that_removes_least_wins(spark, lower_limit
 @pytest.mark.parametrize("component_edges", [1_000_000, 100])
 def test_rescoring_keeps_each_component_s_best_split(spark, lower_limits, component_edges):
     lower_limits(COMPONENT_EDGES=component_edges)
-    found = cuts.rescored_cut(as_graph(spark, EDGES, VERTICES), share=0.2, singly_up_to=0)
-    assert_rows(found, brute.rescored_cut(VERTICES, EDGES, 0.2).items())
+    found = cuts.rescored_cut(as_graph(spark, EDGES, VERTICES))
+    assert_rows(found, brute.rescored_cut(VERTICES, EDGES, 1.0).items())
 
 
-@pytest.mark.parametrize("component_edges", [1_000_000, 100])
-def test_sampled_betweenness_stays_close(spark, lower_limits, component_edges):
-    components = as_graph(spark, planted(6, 70, 0.3, 0.002)).components
+def test_sampled_betweenness_stays_close_and_is_the_same_by_joins(spark, lower_limits):
+    components = as_graph(spark, planted(8, 70, 0.3, 0.002)).components
     exact = {row[1:3]: row.betweenness for row in paths.edge_betweenness(components).collect()}
-    lower_limits(COMPONENT_EDGES=component_edges)
-    estimates = paths.edge_betweenness(components, min_sources=100).collect()
+    estimates = paths.edge_betweenness(components, min_sources=100).drop("hops").collect()
     errors = [abs(row.betweenness - exact[row[1:3]]) for row in estimates]
     assert len(errors) == len(exact)
-    assert 0 < sum(errors) < 0.4 * sum(exact.values()) and max(errors) < 0.02 * 420 * 419 / 2
+    assert 0 < sum(errors) < 0.4 * sum(exact.values()) and max(errors) < 0.02 * 560 * 559 / 2
+    lower_limits(COMPONENT_EDGES=100)
+    assert_rows(paths.edge_betweenness(components, min_sources=100).drop("hops"), estimates)
 
 
-@pytest.mark.parametrize("component_edges", [1_000_000, 200, 3])
-def test_direct_search_finds_planted_groups(spark, lower_limits, component_edges):
-    lower_limits(COMPONENT_EDGES=component_edges)
+def test_rescoring_a_large_component_is_the_same_by_joins(spark, lower_limits):
+    graph = as_graph(spark, [*planted(2, 260, 0.03, 0), (0, 260)])
+    assert graph.components.most_edges > 1_000
+    in_a_task = dict(cuts.rescored_cut(graph, closeness=0.1).collect())
+    assert set(in_a_task.values()) == {0, 260}
+    lower_limits(COMPONENT_EDGES=100)
+    assert_rows(cuts.rescored_cut(graph, closeness=0.1), in_a_task.items())
+
+
+def test_direct_search_finds_planted_groups(spark):
     edges = planted(5, 24, 0.5, 0.02)
     labels = dict(modular_communities(as_graph(spark, edges)).collect())
     truth = {vertex: vertex // 24 for vertex in labels}
@@ -115,6 +123,14 @@ def test_direct_search_finds_planted_groups(spark, lower_limits, component_edges
     assert labels == brute.components(labels, [(a, b) for a, b in edges if labels[a] == labels[b]])
 
 
+def test_direct_search_of_a_large_component_is_the_same_by_joins(spark, lower_limits):
+    ring = [(n, n + 1) for n in range(1_000, 1_030)] + [(1_000, 1_030)]
+    graph = as_graph(spark, planted(26, 20, 0.4, 0.002) + ring)
+    in_a_task = modular_communities(graph, attempts=2).collect()
+    lower_limits(COMPONENT_EDGES=20)
+    assert_rows(modular_communities(graph, attempts=2), in_a_task)
+
+
 class TestOnOddTables:
     @pytest.fixture(scope="class")
     @classmethod

@@ -144,10 +144,9 @@ def test_factor_predictions(run, odd_tables, csv_files, out, tmp_path):
     assert (tmp_path / "model" / "vectors" / "_SUCCESS").exists()
 
 
-@pytest.mark.parametrize("options", [[], ["--exact"]])
-def test_cluster_report(run, tmp_path, out, options):
+def test_cluster_report(run, tmp_path, out):
     points = ["10,10,0,0,y", "0,0,0,0,x", "2,0,0,0,x", "1,,0,0,x", "1,1.8,0,0,y"]
-    printed = run("cluster", write_lines(tmp_path / "points.csv", points), 2, out, *options)
+    printed = run("cluster", write_lines(tmp_path / "points.csv", points), 2, out)
     assert printed == ["Unusable points: 1"]
     assert read_lines(out) == [
         "cluster y",
@@ -169,7 +168,7 @@ def test_graph_size(run, odd_tables, csv_files):
     assert run("graph-size", csv_files[0]) == [str(count) for count in expected]
 
 
-def test_communities(run, tmp_path, out):
+def test_communities(spark, run, tmp_path, out):
     edges = [(1, 2), (1, 30), (2, 30), (4, 5), (4, 30), (4, 100), (5, 100)]
     lines = [f"{user},{movie},,0" for movie, edge in enumerate([*edges, (7,)]) for user in edge]
     ratings = write_lines(tmp_path / "ratings.csv", [RATINGS_HEADER, *lines])
@@ -178,6 +177,46 @@ def test_communities(run, tmp_path, out):
     assert read_lines(tmp_path / "scores") == [f"{a},{b},{scores[a, b]}" for a, b in edges]
     assert read_lines(out) == ["1,2,30", "4,5,100", "7"]
 
+    stored, again, profiles = tmp_path / "graph", tmp_path / "again", tmp_path / "profiles"
+    assert run("graph-size", ratings, "--min-shared", 1, "--output", stored) == ["7", "7"]
+    run("analyze-graph", stored, again / "scores", again / "out", "--output", profiles)
+    for output in ("scores", "out"):
+        assert read_lines(again / output) == read_lines(tmp_path / output)
+    assert_rows(
+        spark.read.parquet(str(profiles)),
+        [(1, 6, 7, 3, 27 / 15, 9.0, 2, 5 / 14), (7, 1, 0, None, None, None, 1, 0.0)],
+    )
+
+
+def test_a_file_with_the_wrong_separator_is_counted_and_quarantined(spark, dat_files, out, capsys):
+    main(["graph-size", dat_files[1], "--output", str(out)], spark)
+    printed = capsys.readouterr()
+    assert printed.out.split() == ["0", "0"] and "ratings lines field_count: 8" in printed.err
+    quarantined = spark.read.parquet(f"{out}.quarantine").collect()
+    assert len(quarantined) == 8 and "3::10::4::0" in {row.line for row in quarantined}
+
+
+def test_the_itemset_job_rejects_unknown_users_but_not_bad_ratings(spark, dat_files, out):
+    found = frequent_sets(spark, 2, *dat_files[:2], 3, str(out))
+    assert_rows(found.itemsets, [([1], 3)])
+    report = ["users lines ok: 4", "ratings lines ok: 7", "ratings lines unknown_user: 2"]
+    assert found.screening.lines() == report
+
+
+def test_strict_jobs_stop_before_writing(run, dat_files, tmp_path, out):
+    users, ratings, _ = dat_files
+    commands = [
+        ("frequent-sets", 1, users, ratings, 1, out),
+        ("predict-factors", ratings, ratings, out),
+        ("predict-neighbors", ratings, ratings, out),
+        ("graph-size", ratings),
+        ("communities", ratings, tmp_path / "scores", out),
+    ]
+    for command in commands:
+        with pytest.raises(SystemExit, match="rejected lines"):
+            run(*command, "--strict")
+    assert read_lines(out) == ["stale"] and not (tmp_path / "scores").exists()
+
 
 def test_export_is_in_total_order_with_a_header_per_file(run, odd_tables, out):
     run("export", odd_tables, out)

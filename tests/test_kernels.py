@@ -1,7 +1,6 @@
 """The in-task routines on many generated inputs; none of this needs Spark."""
 
 import itertools
-import math
 import subprocess
 import sys
 from unittest import mock
@@ -57,7 +56,7 @@ def test_linkage_with_ties(sites):
     )
     for page_size in (512, 2):
         with mock.patch.object(linkage, "_PAGE_SIZE", page_size):
-            found = linkage.merge_table([], group).drop_columns("centroid")
+            found = linkage.merge_table([], group)
         assert_rows(rows(found), brute.linkage(clusters))
 
 
@@ -67,8 +66,9 @@ def test_components_and_betweenness(edges):
     labels = dict(rows(graphs.component_table(edge_table(edges))))
     assert labels == brute.components(vertices(edges), edges)
     ids, src, dst = graphs.indexed(edge_table(edges))
-    scores = graphs.Adjacency(len(ids), src, dst).betweenness(np.arange(len(ids)))
+    scores, most_hops = graphs.Adjacency(len(ids), src, dst).betweenness(np.arange(len(ids)))
     np.testing.assert_allclose(scores, list(brute.betweenness(edges).values()))
+    assert most_hops == max(max(brute.shortest_paths(edges, v).values())[0] for v in ids)
 
 
 @thoroughly
@@ -84,28 +84,25 @@ def test_growth_adds_up_to_the_modularity_of_every_cut(edges):
 
 
 @thoroughly
-@given(edge_lists, st.sampled_from([0.01, 0.3]))
-def test_rescoring(edges, share):
+@given(edge_lists, st.sampled_from([0.75, 1.0]))
+def test_rescoring(edges, closeness):
     whole, found = brute.components(vertices(edges), edges), {}
     for component in set(whole.values()):
         own = [edge for edge in edges if whole[edge[0]] == component]
-        group = edge_table(own, n_sources=100, per_step=math.ceil(share * len(own)))
-        found.update(rows(communities.rescoring_table(len(edges), group)))
-    assert found == brute.rescored_cut(vertices(edges), edges, share)
+        found.update(rows(communities.rescoring_table(len(edges), closeness, edge_table(own))))
+    assert found == brute.rescored_cut(vertices(edges), edges, closeness)
 
 
 @thoroughly
 @given(edge_lists)
 def test_louvain_is_connected_and_about_as_good_as_the_best_cut(edges):
-    found = dict(rows(communities.louvain_table(len(edges), edge_table(edges, weight=1))))
+    found = dict(rows(communities.louvain_table(len(edges), 8, edge_table(edges))))
     assert found == brute.components(found, [(a, b) for a, b in edges if found[a] == found[b]])
     by_betweenness = brute.best_cut(vertices(edges), edges)
     assert brute.modularity(edges, found) >= brute.modularity(edges, by_betweenness) - 0.02
 
 
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; run, group = pickle.load(sys.stdin.buffer); run(1, group)"
-    payload = cloudpickle.dumps(
-        (communities.rescoring_table, edge_table([(1, 2)], n_sources=2, per_step=1))
-    )
+    script = "import pickle, sys; run, group = pickle.load(sys.stdin.buffer); run(1, 1, group)"
+    payload = cloudpickle.dumps((communities.rescoring_table, edge_table([(1, 2)])))
     subprocess.run([sys.executable, "-I", "-c", script], input=payload, cwd=tmp_path, check=True)

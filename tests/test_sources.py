@@ -4,7 +4,7 @@ import pytest
 
 from tastemill.errors import DataQualityError
 from tastemill.jobs.loading import LOADERS
-from tastemill.sources.delimited import identified, read_csv, read_dat
+from tastemill.sources.delimited import CSV_RATED, USER_LISTINGS, ScreenedLines
 from tastemill.sources.incremental import IncrementalTable
 from tastemill.sources.lines import points_format, read_numbered_lines
 from tests.compare import assert_rows, sql_rows
@@ -25,16 +25,21 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path, settings):
     assert_rows(found, [(line_id, *row) for line_id, row in enumerate(expected, 1)])
 
 
-def test_typed_scans_keep_text_and_null_what_they_cannot_read(spark, tmp_path):
+def test_typed_scans_keep_text_and_null_the_unused_fields_that_they_cannot_read(spark, tmp_path):
     users = write_lines(tmp_path / "users.dat", ['1::"F::::4::00501', "5000000001::M::x::7::"])
     assert_rows(
-        read_dat(spark, users, "viewers"),
-        [(1, '"F', None, 4, "00501"), (5_000_000_001, "M", None, 7, None)],
+        ScreenedLines.read(spark, users, USER_LISTINGS, USER_LISTINGS.names).usable(),
+        [(1, '"F', None, 4, "00501"), (5_000_000_001, "M", None, 7, "")],
     )
-    for name, lines in {"a": ["1,2,3.5,9", "x,2,1,1"], "b": ["-3,4,,\r"]}.items():
-        write_lines(tmp_path / "ratings" / name, ["userId,movieId,rating,timestamp", *lines])
-    ratings = identified(read_csv(spark, str(tmp_path / "ratings"), "half_star_ratings"))
-    assert_rows(ratings, [(1, 2, 3.5, 9), (-3, 4, None, None)])
+
+
+def test_every_line_but_each_header_is_counted_in_split_files(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 16, "spark.sql.files.openCostInBytes": 1})
+    write_lines(tmp_path / "a", ["userId,movieId,rating,timestamp", "1,2,3.5,9", "x,2,1,1", ""] * 2)
+    write_lines(tmp_path / "b", ["7,7,1,1", "-3,4,,\r", f"{2**63},1,1,1", "1,2,3"])
+    lines = ScreenedLines.read(spark, str(tmp_path), CSV_RATED, CSV_RATED.names)
+    assert_rows(lines.usable(), [(1, 2, 3.5, 9), (1, 2, 3.5, 9), (-3, 4, None, None)])
+    assert lines.counts == {"ok": 3, "blank": 1, "field_count": 1, "bad_id": 4}
 
 
 def test_points_may_have_any_number_of_coordinates(spark):
