@@ -66,17 +66,17 @@ class MovieMeanStore:
         totals = rating_totals(valid_ratings(ratings, WHOLE_STARS), "movie_id")
         self._totals.write(0, totals.withColumn("last_day", F.lit(None)))
 
-    def refresh(self, feed: DataFrame, through: datetime.date | None = None) -> None:
+    def refresh(self, feed: DataFrame, through: datetime.date) -> None:
         """Add the days of `feed` that are not applied yet, up to the last complete day `through`.
 
+        A day is applied only once, so none of its events may still be to come.
+
         The days are recorded first and their totals then written under the same batch number, so a
         run that was stopped in between is finished by the next, and no day counts twice.
         """
         if self._days.next_batch() > self._totals.next_batch():
             self._apply(feed, self._days.next_batch() - 1)
-        days = feed.select(received_day().alias("day")).distinct()
-        if through is not None:
-            days = days.where(F.col("day") <= through)
+        days = feed.select(received_day().alias("day")).where(F.col("day") <= through).distinct()
         batch = self._totals.next_batch()
         self._days.write(batch, days.join(self._days.read(), "day", "left_anti"))
         self._apply(feed, batch)

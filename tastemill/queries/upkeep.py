@@ -1,5 +1,7 @@
 """Exports, splits and incremental updates of the rating tables, written to scratch space."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs.exports import export_holdout_pairs, export_ratings, export_split
@@ -71,10 +73,10 @@ FROM winners WHERE rating IS NOT NULL"""
 
 
 def refresh_movie_means(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored movie means after adding every day of the feed."""
+    """The stored movie means after adding every day of a feed that has ended."""
     store = MovieMeanStore(spark, scratch_path(spark, "means"))
     store.initialize(load_table(spark, folder, "star_ratings"))
-    store.refresh(load_table(spark, folder, "rating_feed"))
+    store.refresh(load_table(spark, folder, "rating_feed"), through=datetime.date.max)
     return store.means()
 
 

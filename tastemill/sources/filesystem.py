@@ -24,3 +24,9 @@ def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder and everything in it."""
     store, location = _resolve(spark, path)
     store.delete(location, True)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of all files in a folder."""
+    store, location = _resolve(spark, path)
+    return store.getContentSummary(location).getLength()

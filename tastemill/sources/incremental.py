@@ -3,6 +3,9 @@
 Each batch is written to a numbered folder of its own and counts only once Spark has marked that
 folder with `_SUCCESS`. A write therefore costs what the batch costs, a stopped write leaves the
 table as it was, and a repeated batch number is ignored.
+
+Every file is sorted by the table's first column, in small pages. A lookup of few values passes them
+to the scan, which then skips the pages that cannot hold them.
 """
 
 import functools
@@ -12,11 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.plans.limits import LOOKUP_SCAN_BYTES
 from tastemill.sources import filesystem
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
+_PAGE_ROWS = 2_000
+# Values that a lookup may pass to the scan. More would touch most pages anyway.
+_MAX_PUSHED_VALUES = 1_000
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
@@ -43,9 +51,8 @@ class IncrementalTable:
             return False
         since_snapshot = batch - 1 - max(self._complete(_SNAPSHOT), default=0)
         if self.compact_every and since_snapshot >= self.compact_every:
-            self.read().write.mode("overwrite").parquet(self._folder(_SNAPSHOT, batch - 1))
-        columns = [F.col(field.name).cast(field.dataType) for field in self._empty().schema]
-        rows.select(*columns).write.mode("overwrite").parquet(self._folder(_BATCH, batch))
+            self._store(self.read(), self._folder(_SNAPSHOT, batch - 1))
+        self._store(rows, self._folder(_BATCH, batch))
         if self.next_batch() != batch + 1:
             raise RuntimeError(f"{self.path} needs a committer that writes _SUCCESS markers")
         return True
@@ -73,12 +80,28 @@ class IncrementalTable:
         base, changes = self._scan(folders[:1]), self._numbered(folders[1:])
         return base.join(changes, list(self.keys), "left_anti").unionByName(self._newest(changes))
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """Return the rows with a key of `wanted`, as they stood before the given batch."""
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Return the rows that match one of `wanted`, now or as they stood before the given batch.
+
+        Rows match in their keys or, in a table without keys, in its first column.
+        """
         folders = self._live_folders(before)
         if not folders:
             return self._empty()
-        return self._newest(self._numbered(folders).join(wanted, list(self.keys), "left_semi"))
+        rows = self._numbered(folders) if self.keys else self._scan(folders)
+        first = rows.columns[0]
+        if sum(filesystem.size(self.spark, path) for path in folders) > LOOKUP_SCAN_BYTES.of(rows):
+            values = [row[0] for row in wanted.select(first).distinct().take(_MAX_PUSHED_VALUES)]
+            if len(values) < _MAX_PUSHED_VALUES:
+                rows = rows.where(_is_any_of(first, values))
+        found = rows.join(wanted, list(self.keys) or [first], "left_semi")
+        return self._newest(found) if self.keys else found
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        schema = self._empty().schema
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+        writer = typed.sortWithinPartitions(schema.names[0]).write.mode("overwrite")
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(folder)
 
     def _live_folders(self, before: int | None) -> list[str]:
         end = self.next_batch() if before is None else before
@@ -110,3 +133,11 @@ class IncrementalTable:
     def _empty(self) -> DataFrame:
         # The limit tells the optimizer that the table is empty, so joins with it fold away.
         return self.spark.createDataFrame([], self.schema).limit(0)
+
+
+def _is_any_of(name: str, values: list) -> Column:
+    """A balanced tree of comparisons. Parquet would hold a plain list only against its extremes."""
+    if len(values) <= 1:
+        return F.col(name).isin(values)
+    middle = len(values) // 2
+    return _is_any_of(name, values[:middle]) | _is_any_of(name, values[middle:])

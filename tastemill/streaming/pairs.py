@@ -1,9 +1,9 @@
 """Pairs that form as ratings arrive: movies rated together, and users who share movies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.graph.structure import MIN_SHARED_MOVIES, co_rating_edges
+from tastemill.operators.graph.structure import MIN_SHARED_MOVIES
 from tastemill.operators.overlap import (
     SET_PAIR,
     add_totals,
@@ -28,7 +28,8 @@ class FrequentPairs(StreamJob):
     """The pairs of movies that at least `min_support` users have both rated, retracted or not.
 
     A batch adds only the pairs that its new movies form. A basket that grows very long would add
-    quadratically many, so it leaves the stored counts and is consulted when pairs are published.
+    quadratically many, so it leaves those working counts, and is consulted for the pairs that a
+    batch may have changed. After every batch, `supports` holds each frequent pair's whole support.
     """
 
     def __init__(self, spark: SparkSession, store: str, min_support: int = 5) -> None:
@@ -37,6 +38,8 @@ class FrequentPairs(StreamJob):
         self._baskets = self.table("baskets", _PAIR_SCHEMA)
         self._long_baskets = self.table("long_baskets", "user_id bigint")
         self._counts = self.table("counts", "a bigint, b bigint, n_common bigint", *SET_PAIR)
+        schema = "movie_a bigint, movie_b bigint, support bigint"
+        self.supports = self.table("supports", schema, "movie_a", "movie_b")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rated = stream.where((F.col("kind") == "rate") & F.col("user_id").isNotNull())
@@ -45,8 +48,7 @@ class FrequentPairs(StreamJob):
     def commit(self, rows: DataFrame, batch: int) -> None:
         self._baskets.write(batch, rows)
         added = rows.join(self._long_baskets.read(before=batch), "user_id", "left_anti")
-        users = added.select("user_id").distinct()
-        earlier = self._baskets.read(before=batch).join(users, "user_id", "left_semi")
+        earlier = self._baskets.lookup(added.select("user_id").distinct(), before=batch)
         grown = added.withColumn("is_new", F.lit(True))
         grown = materialize(grown.unionByName(earlier.withColumn("is_new", F.lit(False))))
         sizes = grown.groupBy("user_id").count()
@@ -65,43 +67,69 @@ class FrequentPairs(StreamJob):
             .agg(F.sum(F.when(F.col("leaves_a"), -1).otherwise(1)).alias("n_common"))
         )
         self._counts.combine(batch, changes)
+        frequent = self._changed_supports(batch).where(F.col("n_common") >= self._min_support)
+        self.supports.write(batch, frequent.toDF("movie_a", "movie_b", "support"))
+
+    def _changed_supports(self, batch: int) -> DataFrame:
+        """The whole support of every pair that the batch may have made or kept frequent."""
+        changed = self._counts.read_batch(batch)
+        long_users = self._long_baskets.read()
+        if long_users.isEmpty():
+            return changed
+        holders = materialize(as_sets(self._baskets.lookup(long_users), "movie_id", "user_id"))
+        arrivals = self._baskets.read_batch(batch).join(long_users, "user_id", "left_semi")
+        movies, n_movies = materialize_counted(arrivals.selectExpr("movie_id AS set_id").distinct())
+        candidates = changed.select(*SET_PAIR)
+        if n_movies:
+            # A movie that is new to a long basket pairs up with whatever else that holds. Those
+            # pairs matter if a short basket has them too, or if the long ones alone are enough.
+            known = [self._counts.read().join(movies.toDF(end), end) for end in SET_PAIR]
+            for more in (*known, overlapping_pairs(holders, self._min_support, focus=movies)):
+                candidates = candidates.union(more.select(*SET_PAIR))
+            candidates = materialize(candidates.distinct())
+            changed = self._counts.lookup(candidates)
+        sized = with_sizes(candidates, materialize(set_sizes(holders)))
+        return add_totals(changed, pair_totals(shared_elements(sized, holders)))
 
     def result(self) -> DataFrame:
-        counts = self._counts.read()
-        long_rows = self._baskets.read().join(self._long_baskets.read(), "user_id", "left_semi")
-        holders, n_long_rows = materialize_counted(as_sets(long_rows, "movie_id", "user_id"))
-        if n_long_rows:
-            in_long_alone = overlapping_pairs(holders, self._min_support)
-            candidates = counts.union(in_long_alone).select(*SET_PAIR)
-            sized = with_sizes(candidates, materialize(set_sizes(holders))).distinct()
-            counts = add_totals(counts, pair_totals(shared_elements(sized, holders)))
-        frequent = counts.where(F.col("n_common") >= self._min_support)
-        return frequent.toDF("movie_a", "movie_b", "support")
+        return self.supports.read()
 
 
 class CoRatingEdges(StreamJob):
     """The co-rating graph's edges, each appended once, in the batch in which its two users reach
-    `min_shared` movies. A batch pairs up only the users to whom it adds a movie."""
+    `min_shared` movies.
+
+    Only users who share a movie that one of them has just added can be a new edge, and it is new if
+    their earlier movies alone were too few. So a batch never reads the edges, and looks ratings up
+    in two copies, one laid out by user and one by movie.
+    """
 
     def __init__(
         self, spark: SparkSession, store: str, min_shared: int = MIN_SHARED_MOVIES
     ) -> None:
         super().__init__(spark, store)
         self._min_shared = min_shared
-        self._rated = self.table("rated", _PAIR_SCHEMA)
-        self.edges = self.table("edges", "src bigint, dst bigint")
+        self._by_user = self.table("by_user", _PAIR_SCHEMA)
+        self._by_movie = self.table("by_movie", "movie_id bigint, user_id bigint")
+        self.edges = self.log("edges", "src bigint, dst bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PAIR).dropDuplicates()
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        self._rated.write(batch, rows)
-        rated, users = self._rated.read(), materialize(rows.select("user_id").distinct())
-        theirs = rated.join(users, "user_id", "left_semi")
-        movies = materialize(theirs.select("movie_id").distinct())
-        nearby = materialize(rated.join(movies, "movie_id", "left_semi"))
-        linked = co_rating_edges(nearby, self._min_shared, users)
-        self.edges.write(batch, linked.join(self.edges.read(), ["src", "dst"], "left_anti"))
+        self._by_user.write(batch, rows)
+        self._by_movie.write(batch, rows)
+        raters = self._by_movie.lookup(rows.select("movie_id").distinct())
+        earlier = self._by_user.lookup(materialize(raters.select("user_id").distinct()), batch)
+        nearby = earlier.withColumn("old", F.lit(1)).unionByName(rows.withColumn("old", F.lit(0)))
+
+        def shared_before(a: Column, b: Column) -> dict[str, Column]:
+            return {"n_before": a * b}
+
+        sets = materialize(as_sets(nearby, "user_id", "movie_id", "old"))
+        linked = overlapping_pairs(sets, self._min_shared, shared_before, sets.where("value = 0"))
+        new = linked.where(F.col("n_before") < self._min_shared)
+        self.edges.write(batch, new.withColumnsRenamed({"a": "src", "b": "dst"}))
 
     def result(self) -> DataFrame:
         return self.edges.read()

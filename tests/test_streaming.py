@@ -2,12 +2,15 @@
 
 import datetime
 import functools
+import random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tastemill.functions.dates import received_day
 from tastemill.jobs.upkeep import MovieMeanStore, RatingStore
 from tastemill.queries import streams, upkeep
 from tastemill.sources.incremental import IncrementalTable
@@ -18,6 +21,7 @@ from tastemill.streaming.centroids import SpeciesCentroids
 from tastemill.streaming.factors import FactorRefresh
 from tastemill.streaming.ingest import RatingsIngest
 from tastemill.streaming.pairs import CoRatingEdges, FrequentPairs
+from tests import brute
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.files import write_lines
 
@@ -165,5 +169,39 @@ def test_no_day_is_counted_twice_or_lost(spark, odd_tables, tmp_path, monkeypatc
     with pytest.raises(Stopped):
         store.refresh(feed, through=datetime.date(2025, 1, 2))
     for _ in range(2):
-        store.refresh(feed)
+        store.refresh(feed, through=datetime.date.max)
     assert_matches_sql(store.means(), odd_tables, upkeep.REFRESH_MOVIE_MEANS_SQL)
+
+
+def test_a_day_that_is_delivered_in_two_parts_counts_in_full(spark, odd_tables, tmp_path):
+    store, feed = MovieMeanStore(spark, str(tmp_path)), load_table(spark, odd_tables, FEED)
+    store.initialize(load_table(spark, odd_tables, "star_ratings"))
+    complete = datetime.date(2025, 1, 1)
+    store.refresh(feed.where((received_day() <= complete) | (F.col("event_id") % 2 == 0)), complete)
+    store.refresh(feed, datetime.date.max)
+    assert_matches_sql(store.means(), odd_tables, upkeep.REFRESH_MOVIE_MEANS_SQL)
+
+
+def test_the_stored_supports_are_whole_after_every_batch(spark, tmp_path, lower_limits):
+    lower_limits(BASKET_ITEMS=3)
+    rng = random.Random(4)
+    rows = [(user, movie) for user in range(24) for movie in rng.sample(range(12), user % 8 + 1)]
+    rng.shuffle(rows)
+    job = FrequentPairs(spark, str(tmp_path), min_support=2)
+    for batch, end in enumerate(range(36, len(rows) + 1, 36)):
+        job.commit(spark.createDataFrame(rows[end - 36 : end], ["user_id", "movie_id"]), batch)
+        baskets = [{movie for owner, movie in rows[:end] if owner == user} for user in range(24)]
+        frequent = brute.frequent_itemsets(baskets, 2)
+        assert_rows(job.supports.read(), [(*s, n) for s, n in frequent.items() if len(s) == 2])
+
+
+def test_a_small_lookup_reads_a_small_part_of_the_table(spark, tmp_path, settings, lower_limits):
+    lower_limits(LOOKUP_SCAN_BYTES=0)
+    settings({"spark.sql.adaptive.enabled": False})
+    table = IncrementalTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    values = spark.range(0, 10**6, 1, 2).toDF("value")
+    table.write(0, values.withColumn("key", F.col("value") * 7_919 % 10**6))
+    found = table.lookup(spark.range(0, 10**6, 50_000).toDF("key"))
+    assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
