@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.arrays import combinations
 from tastemill.operators.itemsets.projections import is_subset, rarest_first
 from tastemill.plans.ordering import top_k
 from tastemill.plans.scratch import materialize
@@ -27,6 +28,26 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     )
 
 
+def surprising_itemsets(itemsets: DataFrame, n_baskets: int) -> DataFrame:
+    """Each set of two or more items with the highest `expected_support` of any split into two
+    independent parts, and its `lift` over that. Only above 1 does no split explain the set."""
+    supports = itemsets.select("items", "support")
+    splits = (
+        supports.where(F.size("items") > 1)
+        .withColumn("k", F.explode(F.sequence(F.lit(1), F.shiftright(F.size("items"), 1))))
+        .withColumn("part", F.explode(combinations(F.col("items"), F.col("k"))))
+        .withColumn("rest", F.array_except("items", "part"))
+    )
+    for side in ("part", "rest"):
+        splits = splits.join(supports.toDF(side, f"{side}_support"), side)
+    expected = F.col("part_support").cast("double") * F.col("rest_support") / n_baskets
+    return (
+        splits.groupBy("items", "support")
+        .agg(F.max(expected).alias("expected_support"))
+        .withColumn("lift", F.col("support") / F.col("expected_support"))
+    )
+
+
 def association_rules(
     itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.5
 ) -> DataFrame:

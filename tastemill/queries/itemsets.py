@@ -254,6 +254,24 @@ LEFT JOIN frequent larger
 GROUP BY own.items, own.support HAVING coalesce(max(larger.support), 0) < own.support"""
 
 
+def surprising_movie_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each frequent movie set exceeds what the popularity of any two parts would give."""
+    baskets, n_baskets = _male_baskets(spark, folder)
+    found = rules.surprising_itemsets(_movie_sets(baskets, n_baskets), n_baskets)
+    return found.select(format_ids("items").alias("movie_ids"), *found.columns[1:])
+
+
+SURPRISING_MOVIE_SETS_SQL = f"""
+WITH {_MALE_MINING}
+SELECT array_to_string(whole.items, ',') AS movie_ids, whole.support,
+    max(part.support * rest.support) / (SELECT n_baskets FROM sizes) AS expected_support,
+    whole.support / max(part.support * rest.support) * (SELECT n_baskets FROM sizes) AS lift
+FROM frequent part
+JOIN frequent rest ON part.items[1] < rest.items[1]
+JOIN frequent whole ON whole.items = list_sort(part.items || rest.items)
+GROUP BY whole.items, whole.support"""
+
+
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules of the form: at least half of the male users who rated these also rated that."""
     baskets, n_baskets = _male_baskets(spark, folder)
