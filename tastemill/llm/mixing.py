@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.frames import let, one_row_per_id, quotient, with_findings, with_offsets
 from tastemill.llm.words import word_count
+from tastemill.plans.ordering import top_k
 from tastemill.plans.scratch import materialize, materialize_measured
 from tastemill.plans.skew import spread
 
@@ -27,6 +28,9 @@ Weights = Mapping[str | None, float] | Column
 # Levels of the splitting tree that a task descends before its nodes are dealt out again.
 _LEVELS_PER_STAGE = 8
 
+# Documents just beyond a source's target that are tried for the gap that is left before it.
+_GAP_CANDIDATES = 64
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -198,17 +202,44 @@ def _with_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _drawn_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each use of a document whose middle lies within its source's target, with its `block`."""
+    """The uses of documents that make up each source's target, with their `block`."""
     epoch = F.explode(F.sequence(F.lit(0), F.col("passes") - 1)).alias("epoch")
     uses = documents.where("size > 0 AND passes > 0").select(
         "id", "size", "source_no", "target", "stream_start", epoch
     )
     permuted = ["source_no", "epoch", F.xxhash64(F.lit(recipe.seed), "epoch", "id"), "id"]
-    start = F.col("offset") - F.col("stream_start")
+    streams = with_offsets(uses, permuted, offset=F.col("size")).selectExpr(
+        "source_no", "target", "offset - stream_start AS start", "id", "size", "epoch"
+    )
+    fits = F.col("start") + F.col("size") <= F.col("target")
+    drawn = streams.where(fits).unionByName(_gap_fillers(streams.where(~fits)))
+    return drawn.withColumn("block", quotient(F.col("start"), recipe.block_words))
+
+
+def _gap_fillers(beyond: DataFrame) -> DataFrame:
+    """What ends each source's stream nearer to its target: the document that would cross it, or
+    those after that one which still fit."""
+    waiting, target = F.col("waiting"), F.col("target")
+    crossing = F.slice(waiting, 1, 1)
+
+    def end_after(chosen: Column) -> Column:
+        return F.aggregate(chosen, waiting[0]["start"], lambda at, use: at + use["size"])
+
+    def add_if_it_fits(chosen: Column, use: Column) -> Column:
+        longer = F.concat(chosen, F.array(use.withField("start", end_after(chosen))))
+        return F.when(end_after(chosen) + use["size"] <= target, longer).otherwise(chosen)
+
+    def nearer(fitting: Column) -> Column:
+        overshoots_less = end_after(crossing) - target < target - end_after(fitting)
+        return F.when(overshoots_less, crossing).otherwise(fitting)
+
+    in_order = F.sort_array(F.collect_list(F.struct("start", "id", "size", "epoch")))
+    chosen = let(F.aggregate(waiting, F.slice(waiting, 1, 0), add_if_it_fits), nearer)
     return (
-        with_offsets(uses, permuted, offset=F.col("size"))
-        .where(start + F.col("size") / 2 <= F.col("target"))
-        .withColumn("block", quotient(start, recipe.block_words))
+        top_k(beyond, ["source_no"], ["start"], _GAP_CANDIDATES, "rank")
+        .groupBy("source_no", "target")
+        .agg(in_order.alias("waiting"))
+        .select("source_no", "target", F.inline(chosen))
     )
 
 

@@ -47,6 +47,12 @@ def test_targets_are_reshared_met_and_dealt_evenly(docs):
     assert_rows(again.draws, draws)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
+    rows = [(n, "w " * (1_000 if n < 8 else 20), "s") for n in range(58)]
+    mix = mixing.plan_mix(spark.createDataFrame(rows, SCHEMA), {"s": 1}, Recipe(scale=0.1))
+    assert [draw.size for draw in mix.draws.collect()] == [20] * 45
+
+
 def test_sources_without_a_weight_give_nothing(docs):
     recipe = Recipe(scale=0.1, min_shards=1, shard_words=400, block_words=50)
     mix = mixing.plan_mix(docs, {"b": 1, None: 3, "c": -1, "absent": 5}, recipe)
