@@ -59,7 +59,7 @@ def top_matches(
 
     The best are the highest inner products or the lowest squared distances; ties go to the smaller
     id, and a query with fewer candidates gets them all. Integer vectors have exact integer scores,
-    and are refused if one could overflow 64 bits. Shorter vectors are padded with zeros.
+    and one that could overflow 64 bits is an error. Shorter vectors are padded with zeros.
 
     Candidates are cut into blocks of about `block_components` numbers, and queries into blocks a
     sixteenth of that. A task sees one block of each and passes on only its best `k` per query.
@@ -77,10 +77,6 @@ def top_matches(
     probes, asked = _stored_vectors(queries, id_col, vector_col, number)
     targets, offered = _stored_vectors(candidates, id_col, vector_col, number)
     by_distance = metric == "squared_distance"
-    lengths = asked["length"] or 0, offered["length"] or 0
-    if number == "long" and (sum(lengths) ** 2 if by_distance else np.prod(lengths)) >= 2.0**63:
-        raise ValueError("scores could overflow 64 bits; pass the vectors as doubles")
-
     width = max(asked["width"] or 1, offered["width"] or 1)
     block_rows = max(block_components // width, 1)
     search = functools.partial(
@@ -102,18 +98,14 @@ def top_matches(
 def _stored_vectors(
     rows: DataFrame, id_col: str, vector_col: str, number: str
 ) -> tuple[DataFrame, dict]:
-    """The usable rows, with their count and the most components and greatest length of any."""
+    """The usable rows, with their count and the most components of any."""
     vectors = rows.where(F.col(id_col).isNotNull() & is_usable(F.col(vector_col))).select(
         F.col(id_col).cast("long").alias("id"),
         F.col(vector_col).cast(f"array<{number}>").alias("vector"),
         F.lit(0).alias("cell"),
     )
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return materialize_measured(
-        one_row_per_id(vectors, "id", "vector"),
-        n_rows=F.count("*"),
-        width=F.max(F.size("vector")),
-        length=F.sqrt(F.max(squared)),
+        one_row_per_id(vectors, "id", "vector"), n_rows=F.count("*"), width=F.max(F.size("vector"))
     )
 
 
@@ -158,7 +150,7 @@ def _search_block(
             if exclude_own_id:
                 alive &= queries.ids[:, None] != step.ids
             rows, columns = np.nonzero(alive)
-            exact = _exact_values(queries.values, step.values, rows, columns, by_distance)
+            exact = _exact_values(queries, step, rows, columns, by_distance)
             good = exact >= to_beat[rows]
             owners = np.concatenate([owners, rows[good]])
             matches = np.concatenate([matches, step.ids[columns[good]]])
@@ -188,16 +180,16 @@ def _survivors(
 
 
 def _exact_values(
-    queries: np.ndarray,
-    candidates: np.ndarray,
-    rows: np.ndarray,
-    columns: np.ndarray,
-    by_distance: bool,
+    queries: _Vectors, targets: _Vectors, rows: np.ndarray, columns: np.ndarray, by_distance: bool
 ) -> np.ndarray:
     """The value of each listed pair. Equal vectors get equal values, in whichever block."""
-    values = np.empty(len(rows), queries.dtype)
+    values = np.empty(len(rows), queries.values.dtype)
+    if values.dtype == np.int64:
+        a, b = np.sqrt(queries.squares)[rows], np.sqrt(targets.squares)[columns]
+        if ((a + b) ** 2 if by_distance else a * b).max(initial=0) >= 2.0**63:
+            raise ValueError("a score could overflow 64 bits; pass the vectors as doubles")
     for run in run_slices(rows):
-        query, others = queries[rows[run.start]], candidates[columns[run]]
+        query, others = queries.values[rows[run.start]], targets.values[columns[run]]
         if by_distance:
             others -= query
             values[run] = -np.einsum("ij,ij->i", others, others)

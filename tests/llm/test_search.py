@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from tastemill.llm import search
 from tests.compare import assert_rows
@@ -68,7 +69,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_integer_scores_are_exact_or_refused(spark):
-    large = table(spark, [(1, [2**30 + 1]), (2, [2**30 + 3])])
-    assert search.top_matches(large, large, 1).first().score == (2**30 + 1) * (2**30 + 3)
-    with pytest.raises(ValueError, match="overflow"):
-        search.top_matches(large, table(spark, [(1, [2**40])]), 1)
+    large = table(spark, [(1, [2**35 + 1]), (2, [2**25 + 3])])
+    assert search.top_matches(large, large, 1).first().score == (2**35 + 1) * (2**25 + 3)
+    with pytest.raises(PythonException, match="overflow"):
+        search.top_matches(large, table(spark, [(1, [2**40])]), 1).collect()
