@@ -1,5 +1,6 @@
 """How much each block of a page looks like content, from its text and its place in the tree."""
 
+import itertools
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -55,7 +56,7 @@ class Weights:
     core: int = 450
     beside_article: int = -250
     length: int = 250
-    headline: int = 280
+    headline: int = 320
     links: int = -380
     link_list: int = -350
     notice: int = -200
@@ -73,7 +74,7 @@ def content_gains(
     in_landmark = tree.inside([not own.isdisjoint(_CONTENT_WORDS) for own in words])
     in_furniture = _in_furniture(tree, words, in_landmark)
     core = _core(tree, in_furniture, in_landmark)
-    in_core = tree.inside([number == core for number in range(len(elements))])
+    in_core = tree.inside([core is not None and _continues(elements[core], e) for e in elements])
     has_article = core is not None and elements[core].tag == "article"
 
     def gain(block: Block) -> int:
@@ -183,20 +184,23 @@ def _core(tree: _Tree, in_furniture: Sequence[bool], in_landmark: Sequence[bool]
         is_container = holds_several or element.tag in ("article", "main")
         container[number] = number if is_container else container[element.parent]
 
-    credit = [0.0] * len(elements)
+    direct, nested = [0.0] * len(elements), [0.0] * len(elements)
     for number, n_chars in enumerate(tree.prose()):
         if not in_furniture[number]:
-            credit[container[number]] += n_chars
-            credit[container[elements[container[number]].parent]] += n_chars / 2
-    titles = tree.totals([is_h1 and not out for is_h1, out in zip(tree.tagged("h1"), in_furniture)])
+            direct[container[number]] += n_chars
+            nested[container[elements[container[number]].parent]] += n_chars
+    headlines = [is_h1 and not out for is_h1, out in zip(tree.tagged("h1"), in_furniture)]
+    titles, headed = tree.totals(headlines), set(itertools.compress(container, headlines))
     in_article = tree.inside(tree.tagged("article"))
     scores = [
-        n_chars * (2 if n_titles else 1) * (1 + landmark + 2 * article)
-        for n_chars, n_titles, landmark, article in zip(credit, titles, in_landmark, in_article)
+        (direct[number] * (4 if number in headed else 1) + nested[number] / 2)
+        * (1.5 if titles[number] else 1)
+        * (1 + in_landmark[number] + 2 * in_article[number])
+        for number in range(len(elements))
     ]
     if not any(scores):
         return None
-    within = tree.totals(credit)
+    within = tree.totals(direct)
     titled = [
         number
         for number, element in enumerate(elements)
@@ -206,3 +210,9 @@ def _core(tree: _Tree, in_furniture: Sequence[bool], in_landmark: Sequence[bool]
     while in_article[core] and elements[core].tag != "article":
         core = elements[core].parent
     return core
+
+
+def _continues(core: Element, other: Element) -> bool:
+    """Whether an element is the core, or a sibling that is made like it, as sections often are."""
+    is_named = core.tag == "section" or bool(core.names.strip())
+    return other is core or (is_named and core.tag != "article" and other == core)

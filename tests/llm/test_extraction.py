@@ -37,6 +37,15 @@ LAYOUTS = {
         f"<p>{TWO}</p>{MENU}<article><p>{OTHER}</p></article><footer>Tags</footer></article>"
     ),
     "unnamed_comments": f"<main><article>{BODY}</article><section>{COMMENTS * 4}</section></main>",
+    "long_talk": f"<div>{BODY}</div><div>{COMMENTS * 4}</div>",
+    "sections": (
+        f"<div>{MENU}</div><div><section><h1>Title</h1><p>{ONE}</p></section>"
+        f"<section><p>Short.</p><p>{TWO}</p></section></div>"
+    ),
+    "headline_above": (
+        f"<div>Welcome back</div>{MENU}<h1>Title</h1><div>{BODY.partition('</h1>')[2]}</div>"
+        "<div>Made by someone</div>"
+    ),
     "all_in_a_form": f"<form><nav>{MENU}</nav><div>{BODY}</div></form>",
     "misleading_names": (
         f'<body class="sidebar"><div class="content-sidebar-wrap"><main class="ads">'
