@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.extraction.main_text import main_text
+from tastemill.llm.fingerprints import fingerprint
 from tastemill.llm.jaccard.join import JaccardJoin
 from tastemill.llm.jaccard.shingles import Similarity
 from tastemill.llm.mixing import Recipe, cycling_weights, plan_mix
@@ -79,6 +80,12 @@ FROM scored QUALIFY rank <= 20
 """
 
 
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's fingerprint, which is equal for texts with the same paragraphs."""
+    docs = load_corpus_table(spark, tables, "documents")
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words a mix of 150% takes from each document, and where it puts them."""
     docs = load_corpus_table(spark, tables, "documents")

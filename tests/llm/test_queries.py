@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tastemill.llm import queries
+from tastemill.llm.__main__ import main
 from tastemill.llm.tables import load_corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_matches_sql, odd_rows
@@ -48,6 +49,11 @@ def test_empty_tables(spark, empty_corpus, side_by_side, name):
     side_by_side(lambda query: assert_rows(getattr(queries, query)(spark, empty_corpus), []), name)
 
 
+def test_the_command_line_writes_a_result(spark, odd_corpus, tmp_path):
+    main(["document_fingerprints", odd_corpus, str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(odd_rows()["documents"])
+
+
 def test_page_texts_are_the_articles(spark, medium_tables):
     expected = []
     for page_id, url, page in load_corpus_table(spark, medium_tables, "pages").collect():
