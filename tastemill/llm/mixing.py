@@ -144,9 +144,9 @@ def _plan(
 
     named = sources.withColumnRenamed("source", "name")
     documents = sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
-    dealt = _drawn_blocks(documents, recipe).join(
-        deal_blocks(sources, n_shards, recipe.seed), ["source_no", "block"]
-    )
+    # The blocks grow out of a single row, so the planner would take them for small and broadcast.
+    blocks = deal_blocks(sources, n_shards, recipe.seed).hint("merge")
+    dealt = _drawn_blocks(documents, recipe).join(blocks, ["source_no", "block"])
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(recipe.seed), "shard", "epoch", "id"), "id", "epoch"
     )
