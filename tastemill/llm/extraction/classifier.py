@@ -56,7 +56,7 @@ class Weights:
     core: int = 450
     beside_article: int = -250
     length: int = 250
-    headline: int = 320
+    headline: int = 280
     links: int = -380
     link_list: int = -350
     notice: int = -200
@@ -76,6 +76,10 @@ def content_gains(
     core = _core(tree, in_furniture, in_landmark)
     in_core = tree.inside([core is not None and _continues(elements[core], e) for e in elements])
     has_article = core is not None and elements[core].tag == "article"
+    if not any(itertools.compress(in_core, tree.tagged("h1"))):
+        # An article without a headline of its own takes the one that stands right above it.
+        for above, below in itertools.pairwise(block.element for block in blocks):
+            in_core[above] |= elements[above].tag == "h1" and in_core[below]
 
     def gain(block: Block) -> int:
         at, short = block.element, len(block.text) < _PARAGRAPH_CHARS
