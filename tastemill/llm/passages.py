@@ -97,9 +97,11 @@ def remove_repeats(
     found = F.col(work)
     # Only the texts that have something to lose travel to Python.
     affected = F.when(found.isNotNull(), text_or_empty(text_col)).otherwise("")
+    # Without `explode`, a later filter on the result would start a second set of Python workers.
+    once = F.explode(F.array(cut(affected, found["units"])))
     text = F.when(F.size(found["removed"]) > 0, found["text"]).otherwise(F.col(text_col))
     return (
-        joined.withColumn(work, cut(affected, found["units"]))
+        joined.withColumn(work, once)
         .withColumns({text_col: text, removed_col: found["removed"]})
         .drop(work)
     )

@@ -51,5 +51,11 @@ def test_odd_rows_and_clashing_columns(spark, odd_corpus, side_by_side, name):
     side_by_side(check, name)
 
 
+def test_cutting_passages_runs_python_once_per_task(spark, odd_corpus):
+    docs = load_corpus_table(spark, odd_corpus, "documents")
+    plan = corpus_pipeline.cut_repeated_passages(spark, docs, odd_corpus)._jdf.queryExecution()
+    assert plan.executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_an_empty_corpus(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
