@@ -1,6 +1,7 @@
 """Steps on whole arrays that the tasks of several operators share."""
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +58,20 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return run_slices(offsets_of(sizes)[:-1] // limit)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Slices of whole texts, of about `max_bytes` each."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices of whole texts, of about `max_bytes` each.
+
+    Workers are reused from stage to stage, so the memory that NumPy and Arrow have freed but still
+    hold is given back before and after a batch.
+    """
+    _release_freed_memory()
+    yield from bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
