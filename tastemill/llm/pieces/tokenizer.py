@@ -16,7 +16,7 @@ from tastemill.llm.pieces.viterbi import Encoder
 from tastemill.llm.words import text_or_empty
 
 # A larger slice has relatively fewer distinct words to search, but takes more memory.
-_ENCODE_SLICE_BYTES = 6 << 20
+_ENCODE_SLICE_BYTES = 3 << 20
 _DECODE_SLICE_IDS = 1 << 19
 
 # What the format prints for the unknown piece.
