@@ -5,7 +5,6 @@ with one entry adds to no overlap and goes, and the others are renumbered from r
 rows, a document goes if it has fewer entries left than any partner would have to share.
 """
 
-import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -24,7 +23,6 @@ from tastemill.llm.arrays import (
     text_slices,
 )
 from tastemill.llm.jaccard.shingles import Similarity
-from tastemill.plans.groups import map_groups
 from tastemill.plans.skew import shuffle_width, spread
 
 # One entry in so many is drawn to spot the columns that would swamp a task. That only steers which
@@ -86,11 +84,14 @@ def matrix_rows(
         for ids, grams, offsets in _sets(batches, similarity, _MAP_SLICE_BYTES):
             yield from _column_blocks(ids, grams, offsets, crowded, n_bands).to_batches()
 
-    schema = "band long, ids binary, columns binary"
+    schema = "band int, ids binary, columns binary"
     entries = texts.mapInArrow(by_column_band, schema)
-    renumber = functools.partial(_shared_entries, crowded=crowded, n_bands=n_bands)
-    shared = map_groups(entries, ["band"], renumber, schema)
-    wanted = representatives.withColumn("band", _row_band(F.col("id"), n_bands))
+    # The bands are equally large, so they are dealt in turn; hashing would pile some up.
+    dealt = entries.repartitionById(shuffle_width(texts), "band")
+    shared = dealt.groupBy("band").applyInArrow(
+        lambda blocks: _shared_entries(blocks, crowded, n_bands), schema
+    )
+    wanted = representatives.withColumn("band", _row_band(F.col("id"), n_bands).cast("int"))
     bands = [spread(side, "band").groupBy("band") for side in (shared, wanted)]
     return (
         bands[0]
@@ -198,7 +199,7 @@ def _blocks(bands: np.ndarray, ids: np.ndarray, columns: np.ndarray) -> pa.Table
     runs = run_slices(bands)
     return pa.table(
         {
-            "band": pa.array([bands[run.start] for run in runs], pa.int64()),
+            "band": pa.array([bands[run.start] for run in runs], pa.int32()),
             "ids": pa.array([_packed(np.diff(ids[run], prepend=0)) for run in runs], pa.binary()),
             "columns": pa.array([_packed(columns[run]) for run in runs], pa.binary()),
         }
