@@ -90,7 +90,7 @@ def write_report(itemsets: DataFrame, output: str, single_file: bool = False) ->
 
 
 def _with_raters(rated: DataFrame, listings: ScreenedLines) -> DataFrame:
-    """Add the `gender` of each rater's last listing, and reject the ratings of those without one."""
+    """Add the `gender` of each rater's last listing, and reject the ratings of the unlisted."""
     last = F.max_by("gender", "position").alias("gender")
     genders = materialize(listings.usable().groupBy("user_id").agg(last))
     is_unlisted = (F.col("status") == OK) & F.col("gender").isNull()

@@ -75,7 +75,7 @@ def louvain_table(m: int, attempts: int, group: pa.Table) -> pa.Table:
 
 
 def moving_turn(sweep: int) -> tuple[int, int, int]:
-    """Who may move in a sweep: those whose hash with `seed` leaves `turn` when divided by `n_turns`.
+    """Who may move in a sweep: those whose hash with `seed` is `turn` modulo `n_turns`.
 
     Neighbors that moved at once could swap places forever, so they take turns, and more of them the
     longer it lasts.

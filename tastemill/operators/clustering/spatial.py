@@ -125,7 +125,7 @@ def _pairs_within(
     by: Sequence[str],
     join: Join,
 ) -> DataFrame:
-    """Each probe `id` with every other target `nearest_id` at a rounded `distance` up to `radius`."""
+    """Each probe `id` with every other target `nearest_id` whose `distance` is within `radius`."""
     reach = radius + _TIE_MARGIN
     side, axes = 2 * reach, min(dimensions, GRID_AXES)
     asked = probes.select(*by, "id", F.col("vector").alias("probe"))

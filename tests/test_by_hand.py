@@ -12,7 +12,7 @@ def rating_rows(by_user: dict[int, dict[int, float]]) -> list[tuple]:
 
 
 def basket_tables() -> dict[str, list[tuple]]:
-    """Of 60 men, 41 have movie 1, 40 movie 2, exactly the threshold of 20 movie 3, and 19 movie 4."""
+    """Of 60 men, 41 have movie 1, 40 movie 2, the threshold of 20 movie 3, and 19 movie 4."""
     baskets = [[1, 2, 3]] * 20 + [[1, 2]] * 20 + [[1, 1]] + [[4]] * 40
     segments = [("M", 25)] * 60 + [("F", 18)] * 20 + [("F", None)]
     return {
