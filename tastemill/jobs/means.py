@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from tastemill.functions.text import format_mean
 from tastemill.jobs.loading import last_listings, quarantine
 from tastemill.operators.means import mean_of_totals, rating_totals
-from tastemill.plans.scratch import materialize
+from tastemill.plans.limits import BROADCAST_BYTES, KEY_ROWS
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.skew import HotKeys
 from tastemill.sources.lines import DAT_MOVIES, DAT_RATINGS, DAT_USERS, OK, LineFormat, read_lines
 from tastemill.sources.sinks import check_outputs, write_text
 
 MeanFormat = Callable[[Column], Column]
 
+# What a listing's row takes in memory besides its attribute.
+_ROW_BYTES = 48
+# Lines of an id that is only just hot, in the sample that tells which ids to salt.
+_SAMPLED_LINES = 100
+
 
 def movie_gender_means(
     spark: SparkSession,
@@ -71,14 +78,27 @@ class _Listing:
         is_good = F.col("status") == OK
         self._key, self._attribute, self._if_missing = line_format.names[0], attribute, if_missing
         listed = last_listings(parsed.where(is_good), line_format, "position")
-        self._values = materialize(listed.select(self._key, attribute))
+        self._values, measured = materialize_measured(
+            listed.select(self._key, attribute), size=F.sum(F.octet_length(attribute) + _ROW_BYTES)
+        )
+        self._is_small = (measured["size"] or 0) <= BROADCAST_BYTES.of(listed)
         self.rejected = parsed.where(~is_good).select("file_name", "line", "status", F.lit(1))
 
-    def describe(self, ratings: DataFrame) -> DataFrame:
-        """Add the attribute to parsed ratings, and reject those whose id is not listed."""
+    def describe(self, ratings: DataFrame, lines: DataFrame) -> DataFrame:
+        """Add the attribute to the ratings parsed from `lines`, and reject those of unlisted ids.
+
+        A small listing is broadcast. Otherwise a sample of the lines shows which ids to salt.
+        """
+        if self._is_small:
+            joined = ratings.join(F.broadcast(self._values), self._key, "left")
+        else:
+            one_in = max(KEY_ROWS.of(lines) // _SAMPLED_LINES, 1)
+            sample = DAT_RATINGS.parse(lines.sample(1 / one_in, seed=0))
+            hot = HotKeys.find(sample, self._key, F.count("*") * one_in)
+            joined = hot.join(ratings, self._values, "left")
         missing = (F.col("status") == OK) & F.col(self._attribute).isNull()
         status = F.when(missing, self._if_missing).otherwise(F.col("status"))
-        return ratings.join(self._values, self._key, "left").withColumn("status", status)
+        return joined.withColumn("status", status)
 
 
 def _report(
@@ -91,9 +111,10 @@ def _report(
     single_file: bool,
     mean_format: MeanFormat,
 ) -> DataFrame:
-    rows = DAT_RATINGS.parse(read_lines(spark, ratings).drop("position"))
+    lines = read_lines(spark, ratings).drop("position")
+    rows = DAT_RATINGS.parse(lines)
     for listing in listings:
-        rows = listing.describe(rows)
+        rows = listing.describe(rows, lines)
 
     # Good lines are grouped by key and bad ones by text, so the ratings are parsed only once.
     is_good = F.col("status") == OK

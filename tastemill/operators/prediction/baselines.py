@@ -3,26 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
-from tastemill.operators.ratings import PAIR
+from tastemill.operators.means import NEUTRAL_RATING
+from tastemill.operators.ratings import PAIR, by_entity
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys
+from tastemill.plans.skew import HotKeys, look_up
 
 # What a user-centered predictor says when it knows neither the user nor the movie.
 STRANGER_RATING = 2.3
 
 
+def with_means(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add each pair's `user_mean` and `movie_mean`, both from one pass over `ratings`."""
+    totals = by_entity(ratings, "rating").groupBy("entity", "entity_id")
+    means = materialize(totals.agg(F.avg("rating")))
+
+    def side(entity: str) -> DataFrame:
+        own = means.where(F.col("entity") == entity).drop("entity")
+        return own.toDF(f"{entity}_id", f"{entity}_mean")
+
+    return look_up(pairs, user_id=side("user"), movie_id=side("movie"))
+
+
 def mean_predictions(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """Two rows per pair. `predictor` 'movie_mean' gives the movie's mean, else the neutral rating;
     'user_mean' gives the user's mean, else the movie's, else the stranger rating."""
     by_movie = F.coalesce("movie_mean", F.lit(NEUTRAL_RATING))
     by_user = F.coalesce("user_mean", "movie_mean", F.lit(STRANGER_RATING))
     both = F.stack(F.lit(2), F.lit("movie_mean"), by_movie, F.lit("user_mean"), by_user)
-    return (
-        pairs.join(mean_lookup(train, "user_id", "user_mean"), "user_id", "left")
-        .join(mean_lookup(train, "movie_id", "movie_mean"), "movie_id", "left")
-        .select(*pairs.columns, both.alias("predictor", "prediction"))
-    )
+    return with_means(pairs, train).select(*pairs.columns, both.alias("predictor", "prediction"))
 
 
 def bias_predictions(train: DataFrame, pairs: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -35,7 +43,7 @@ def bias_predictions(train: DataFrame, pairs: DataFrame, sweeps: int = 10) -> Da
         raise ValueError("sweeps must be at least 1")
     overall = train.agg(F.coalesce(F.avg("rating"), F.lit(NEUTRAL_RATING))).first()[0]
     residuals = train.select(*PAIR, (F.col("rating") - overall).alias("residual"))
-    hot = {key: HotKeys.find(train, key) for key in PAIR}
+    hot = HotKeys.find_each(train, PAIR)
 
     def refit(key: str, other_key: str, others: DataFrame) -> DataFrame:
         offset = F.avg(F.col("residual") - F.col("offset")).alias("offset")
@@ -49,9 +57,9 @@ def bias_predictions(train: DataFrame, pairs: DataFrame, sweeps: int = 10) -> Da
             movies = materialize(movies)
     users = materialize(refit("user_id", "movie_id", movies))
 
+    users, movies = users.toDF("user_id", "user_offset"), movies.toDF("movie_id", "movie_offset")
     return (
-        pairs.join(users.withColumnRenamed("offset", "user_offset"), "user_id", "left")
-        .join(movies.withColumnRenamed("offset", "movie_offset"), "movie_id", "left")
+        look_up(pairs, user_id=users, movie_id=movies)
         .fillna(0.0, ["user_offset", "movie_offset"])
         .select(*PAIR, (overall + F.col("user_offset") + F.col("movie_offset")).alias("prediction"))
     )

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.stats import comparable, rmse, safe_divide
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup, mean_ratings
-from tastemill.operators.prediction.baselines import STRANGER_RATING
+from tastemill.operators.prediction.baselines import STRANGER_RATING, with_means
 from tastemill.operators.prediction.neighborhoods import highest_id_raters, most_similar_raters
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.similarity import correlations, most_similar
 from tastemill.plans.limits import CROWD_SIZE
 from tastemill.plans.ordering import top_k, with_group_position
 from tastemill.plans.scratch import materialize, materialize_measured
-from tastemill.plans.skew import spread
+from tastemill.plans.skew import look_up, spread
 from tastemill.plans.summaries import summary_rows
 
 NEIGHBORHOOD_SIZE = 5
@@ -79,7 +79,6 @@ def complete_predictions(train: DataFrame, pairs: DataFrame, raw: DataFrame) ->
     those of `augmented_ratings`.
     """
     raw = materialize(raw)
-    augmented = augmented_ratings(train, raw)
     in_range = F.col("raw").between(LOWEST_PREDICTION, HIGHEST_PREDICTION)
     prediction = F.coalesce(
         F.when(in_range, F.col("raw")), "user_mean", "movie_mean", F.lit(STRANGER_RATING)
@@ -92,9 +91,8 @@ def complete_predictions(train: DataFrame, pairs: DataFrame, raw: DataFrame) ->
         .otherwise("default")
     )
     return (
-        pairs.join(raw, PAIR, "left")
-        .join(mean_lookup(augmented, "user_id", "user_mean"), "user_id", "left")
-        .join(mean_lookup(augmented, "movie_id", "movie_mean"), "movie_id", "left")
+        with_means(pairs, augmented_ratings(train, raw))
+        .join(raw, PAIR, "left")
         .select(*PAIR, prediction.alias("prediction"), source.alias("source"))
     )
 
@@ -125,8 +123,8 @@ def movie_based_predictions(
     )
     prediction = comparable(F.col("movie_mean") + F.col("shift"))
     return (
-        pairs.join(_transposed(shifts), PAIR, "left")
-        .join(means, "movie_id", "left")
+        look_up(pairs, movie_id=means)
+        .join(_transposed(shifts), PAIR, "left")
         .select(
             *PAIR,
             F.coalesce("n_neighbors", F.lit(0)).alias("n_neighbors"),

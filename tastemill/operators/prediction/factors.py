@@ -11,7 +11,7 @@ from tastemill.kernels.linear import solve_systems
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys, spread
+from tastemill.plans.skew import HotKeys, look_up, spread
 from tastemill.sources.sinks import write_table
 
 VECTORS_SCHEMA = "entity string, entity_id bigint, n_ratings bigint, vector array<double>"
@@ -81,12 +81,14 @@ class FactorModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `score`, the unclamped dot product; null where the user or movie has no vector."""
-        scored = pairs
-        for entity in ("user", "movie"):
-            vectors = self.side(entity).select(f"{entity}_id", F.col("vector").alias(entity))
-            scored = scored.join(vectors, f"{entity}_id", "left")
+        return self._scored(pairs, self.side("movie")).select(*pairs.columns, "score")
+
+    def _scored(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
+        """The pairs with their `score` and with any further columns of the movie side."""
+        users = self.side("user").drop("n_ratings").withColumnRenamed("vector", "user")
+        movies = movies.drop("n_ratings").withColumnRenamed("vector", "movie")
         score = dot(F.col("user"), F.col("movie"), self.settings.rank)
-        return scored.select(*pairs.columns, score.alias("score"))
+        return look_up(pairs, user_id=users, movie_id=movies).withColumn("score", score)
 
     def predict(self, pairs: DataFrame, train: DataFrame) -> DataFrame:
         """Give every pair a `prediction` and its `source`: the score, else the `baseline`, which is
@@ -97,15 +99,12 @@ class FactorModel:
             .when(F.col("movie_mean").isNotNull(), "movie_mean")
             .otherwise("default")
         )
-        return (
-            self.score(pairs)
-            .join(mean_lookup(train, "movie_id", "movie_mean"), "movie_id", "left")
-            .select(
-                *PAIR,
-                F.coalesce("score", baseline).alias("prediction"),
-                source.alias("source"),
-                baseline.alias("baseline"),
-            )
+        means = mean_lookup(train, "movie_id", "movie_mean")
+        return self._scored(pairs, self.side("movie").join(means, "movie_id", "full")).select(
+            *PAIR,
+            F.coalesce("score", baseline).alias("prediction"),
+            source.alias("source"),
+            baseline.alias("baseline"),
         )
 
     def fold_in(self, ratings: DataFrame) -> DataFrame:
@@ -129,7 +128,8 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame) -> None:
         ratings = ratings.select(*PAIR, "rating")
-        self._hot = {entity: HotKeys.find(ratings, f"{entity}_id") for entity in _OTHER_SIDE}
+        hot_keys = HotKeys.find_each(ratings, PAIR)
+        self._hot = {entity: hot_keys[f"{entity}_id"] for entity in _OTHER_SIDE}
         self._by = {
             entity: spread(hot.salted(ratings), *hot.join_keys).persist()
             for entity, hot in self._hot.items()

@@ -10,6 +10,7 @@ from tastemill.functions.stats import total
 from tastemill.operators.means import GENDERS, movie_genres, rating_totals, with_gender
 from tastemill.operators.ratings import PAIR, Scale, by_entity, rated_pairs
 from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import HotKeys
 
 _FAULTS = ("null_rating", "bad_rating", "unknown_user", "unknown_movie")
 
@@ -103,8 +104,8 @@ def estimate_genre_audiences(
     """
     audience = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14))
     return (
-        with_gender(ratings, viewers, GENDERS)
-        .join(movie_genres(movies), "movie_id")
+        HotKeys.find(ratings, "movie_id")
+        .join(with_gender(ratings.select(*PAIR), viewers, GENDERS), movie_genres(movies))
         .groupBy("genre", "gender")
         .agg(F.count("*").alias("n_rows"), audience.alias("approx_raters"))
     )

@@ -46,10 +46,10 @@ def oversized_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> Da
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest values of an id column, with the number of tasks to spread each over."""
+    """The largest values of an id column, null too, and how many tasks to spread each over."""
 
     key: str
-    shards: dict[int, int]
+    shards: dict[int | None, int]
 
     @classmethod
     def find(cls, frame: DataFrame, key: str, size: Column | None = None) -> "HotKeys":
@@ -59,6 +59,17 @@ class HotKeys:
         largest = sizes.where(F.col("n_rows") > max_rows).orderBy(F.desc("n_rows"), key)
         return cls(key, {value: -(-n // max_rows) for value, n in largest.take(MAX_HOT_KEYS)})
 
+    @classmethod
+    def find_each(cls, frame: DataFrame, keys: Sequence[str]) -> dict[str, "HotKeys"]:
+        """Count the rows of `frame` by each of several id columns, in one pass."""
+        max_rows = KEY_ROWS.of(frame)
+        sizes = frame.select(F.posexplode(F.array(*keys))).groupBy("pos", "col").count()
+        largest = sizes.where(F.col("count") > max_rows).orderBy(F.desc("count"), "pos", "col")
+        found = {key: cls(key, {}) for key in keys}
+        for place, value, n in largest.take(MAX_HOT_KEYS * len(keys)):
+            found[keys[place]].shards[value] = -(-n // max_rows)
+        return found
+
     @property
     def join_keys(self) -> list[str]:
         """The columns on which `salted` rows meet their `copies`."""
@@ -81,8 +92,21 @@ class HotKeys:
         return self.salted(facts).join(self.copies(lookup), self.join_keys, how).drop("_salt")
 
     def _n_shards(self) -> Column:
-        entries = ", ".join(f"{number}L" for pair in self.shards.items() for number in pair)
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.col(self.key)), F.lit(1))
+        key = F.col(self.key)
+        entries = [f"{value}L, {n}L" for value, n in self.shards.items() if value is not None]
+        listed = F.expr(f"map({', '.join(entries)})").cast("map<long, long>")
+        if_null = F.when(key.isNull(), self.shards.get(None))
+        return F.coalesce(F.try_element_at(listed, key), if_null, F.lit(1))
+
+
+def look_up(facts: DataFrame, **lookups: DataFrame) -> DataFrame:
+    """Left join `facts`, on each named id column, to a table with one row per id.
+
+    `facts` is read twice, first to find the ids that need salting, so it should be cheap to scan.
+    """
+    for key, hot in HotKeys.find_each(facts, list(lookups)).items():
+        facts = hot.join(facts, lookups[key], "left")
+    return facts
 
 
 def tiled_join(

@@ -57,7 +57,9 @@ def test_movie_means(run, dat_files, out, options, mean):
     assert read_lines(out) == ["9,F,1.0", f"10,F,{mean}", "10,M,4.0", "11,F,3.0"]
 
 
-def test_genre_means_in_one_file_with_quarantine(spark, run, dat_files, out):
+@pytest.mark.parametrize("limits", [{}, {"BROADCAST_BYTES": 0, "KEY_ROWS": 1}])
+def test_genre_means_in_one_file_with_quarantine(spark, run, dat_files, out, lower_limits, limits):
+    lower_limits(**limits)
     run("genre-means", *dat_files, out, "--single-file")
     assert parts(out) == [["Drama,F,1.0", "Drama|Comedy,F,3.66666666667", "Drama|Comedy,M,4.0"]]
     assert_rows(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemill.plans import ordering
 from tastemill.plans.scratch import materialize, scratch_scope, shared_folder
-from tastemill.plans.skew import HotKeys, tiled_join
+from tastemill.plans.skew import HotKeys, look_up, tiled_join
 from tastemill.session import FORCE_SKEW_JOIN
 from tests.compare import assert_rows
 
@@ -70,6 +70,17 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, skewed, lower_
     assert largest_share(joined) < 0.35
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_lookups_spread_a_hot_id_of_any_column(spark, settings, lower_limits, hot):
+    settings(AS_IF_LARGE)
+    lower_limits(KEY_ROWS=20)
+    facts = spark.range(600).selectExpr("id", "id % 2 AS a", f"if(id % 3 = 0, id, {hot}) AS b")
+    of_a, of_b = (spark.range(1, 300).selectExpr(f"id AS {k}", f"-id AS of_{k}") for k in "ab")
+    joined, plain = look_up(facts, a=of_a, b=of_b), facts.join(of_a, "a", "left")
+    assert_rows(joined, plain.join(of_b, "b", "left"))
+    assert largest_share(joined) < 0.35
+
+
 def test_tiled_join_spreads_a_hot_key_and_forms_each_pair_once(skewed, lower_limits):
     frame, _ = skewed
     lower_limits(TILE_ROWS=100)
