@@ -1,5 +1,6 @@
 """Dense linear algebra on blocks of vectors: small systems in bulk, and best matches per row."""
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,19 +12,54 @@ from tastemill.kernels.arrow import column, matrix
 _CHUNK_CELLS = 1 << 19
 
 MATCHES = pa.schema({"id": pa.int64(), "match_id": pa.int64(), "value": pa.float64()})
+FITS = pa.schema(
+    {
+        "id": pa.int64(),
+        "n_ratings": pa.int64(),
+        "vector": pa.list_(pa.float64()),
+        "blocks": pa.list_(pa.int32()),
+    }
+)
 
 
 def solve_systems(gram: pa.Array, moments: pa.Array) -> pa.Array:
     """Solve one symmetric system per row, given its upper triangle and right-hand side."""
-    n_systems = len(moments)
-    right = moments.flatten().to_numpy().reshape(n_systems, -1)
-    upper = gram.flatten().to_numpy().reshape(n_systems, -1)
-    rank = right.shape[1]
+    systems = pa.table({"gram": gram, "moments": moments})
+    return _as_lists(_solved(matrix(systems, "gram"), matrix(systems, "moments")))
+
+
+def fit_block(regularization: float, step: float, ratings: pa.Table, known: pa.Table) -> pa.Table:
+    """The ridge fit of each `id` to its ratings, given the `known` vector of every `other` id.
+
+    Factors are rounded to multiples of `step`. `blocks` lists the `other_block`s of an id's rows.
+    """
+    if not ratings.num_rows:
+        return FITS.empty_table()
+    known = known.sort_by("id")
+    places = np.searchsorted(column(known, "id"), column(ratings, "other"))
+    factors = [factor[places] for factor in matrix(known, "vector").T]
+    ids, owner, counts = np.unique(column(ratings, "id"), return_inverse=True, return_counts=True)
+    gram = [
+        np.bincount(owner, a * b) + (counts * regularization if a is b else 0)
+        for a, b in itertools.combinations_with_replacement(factors, 2)
+    ]
+    moments = [np.bincount(owner, factor * column(ratings, "rating")) for factor in factors]
+    vectors = np.rint(_solved(np.column_stack(gram), np.column_stack(moments)) / step) * step
+    senders, blocks = np.divmod(np.unique((owner << 32) + column(ratings, "other_block")), 1 << 32)
+    blocks = pa.ListArray.from_arrays(np.searchsorted(senders, np.arange(len(ids) + 1)), blocks)
+    return pa.table([ids, counts, _as_lists(vectors), blocks], schema=FITS)
+
+
+def _solved(upper: np.ndarray, right: np.ndarray) -> np.ndarray:
+    n_systems, rank = right.shape
     rows, columns = np.triu_indices(rank)
     left = np.empty((n_systems, rank, rank))
     left[:, rows, columns] = left[:, columns, rows] = upper
-    solutions = np.linalg.solve(left, right[:, :, None])
-    return pa.ListArray.from_arrays(np.arange(n_systems + 1) * rank, solutions.ravel())
+    return np.linalg.solve(left, right[:, :, None])[:, :, 0]
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
 def highest_products(k: int, probes: pa.Table, targets: pa.Table) -> pa.Table:

@@ -1,5 +1,6 @@
 """Matrix factorization by alternating least squares (Zhou et al., 2008), under 64-bit ids."""
 
+import functools
 import itertools
 from dataclasses import asdict, dataclass
 
@@ -7,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
-from tastemill.kernels.linear import solve_systems
+from tastemill.kernels.linear import fit_block, solve_systems
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
 from tastemill.operators.ratings import PAIR
+from tastemill.plans.limits import KEY_ROWS
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys, look_up, spread
+from tastemill.plans.skew import HotKeys, look_up, oversized_groups, shard_of, shuffle_width
 from tastemill.sources.sinks import write_table
 
 VECTORS_SCHEMA = "entity string, entity_id bigint, n_ratings bigint, vector array<double>"
 _SETTINGS_SCHEMA = "rank int, iterations int, regularization double, seed bigint"
+_FITS_SCHEMA = "id bigint, n_ratings bigint, vector array<double>, blocks array<int>"
 
 _OTHER_SIDE = {"user": "movie", "movie": "user"}
 
@@ -29,6 +32,9 @@ _FACTOR_STEP = 2.0**-16
 # Iterations that run as one plan before the vectors are stored.
 _ITERATIONS_PER_PLAN = 2
 
+# Ratings that take about as long to fit as a task takes to start.
+_TASK_RATINGS = 50_000
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -122,50 +128,96 @@ class FactorModel:
 class RatingMatrix:
     """A stored table of ratings, ready for any number of trainings within a `with` block.
 
-    It is cached twice, partitioned by user and by movie with the largest ones spread over several
-    partitions. Training then shuffles only vectors and partial sums, never the ratings.
+    It is cached twice, in blocks of users and in blocks of movies that each fit a task. Training
+    never shuffles the ratings: it sends each vector once to every block that needs it.
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        ratings = ratings.select(*PAIR, "rating")
-        hot_keys = HotKeys.find_each(ratings, PAIR)
-        self._hot = {entity: hot_keys[f"{entity}_id"] for entity in _OTHER_SIDE}
-        self._by = {
-            entity: spread(hot.salted(ratings), *hot.join_keys).persist()
-            for entity, hot in self._hot.items()
-        }
+        self._ratings = ratings.select(*PAIR, F.col("rating").cast("double"))
+        n_ratings = ratings.count()
+        self._users = _Blocks(self._ratings, "user", n_ratings)
+        self._movies = _Blocks(self._ratings, "movie", n_ratings)
 
     def __enter__(self) -> "RatingMatrix":
         return self
 
     def __exit__(self, *_: object) -> None:
-        for cached in self._by.values():
-            cached.unpersist()
+        for blocks in (self._users, self._movies):
+            blocks.cached.unpersist()
 
     def factorize(self, settings: FactorSettings) -> FactorModel:
         """Train one model: fit all users to the movies and all movies to the users, in turn."""
         if min(settings.rank, settings.iterations) < 1 or settings.regularization <= 0:
             raise ValueError("rank, iterations and regularization must be positive")
-        solver = _Solver(settings)
-        rounded = _in_steps([F.col("vector")[i] for i in range(settings.rank)])
-
-        def half_step(entity: str, known: DataFrame) -> DataFrame:
-            ratings, hot = self._by[_OTHER_SIDE[entity]], self._hot[_OTHER_SIDE[entity]]
-            vectors = hot.copies(known.drop("n_ratings")).hint("shuffle_hash")
-            fitted = solver.fit(entity, ratings.join(vectors, hot.join_keys))
-            return fitted.withColumn("vector", rounded)
-
-        movies = self._by["movie"].select("movie_id").distinct()
-        movies = movies.withColumn("vector", _start(settings))
+        movies = self._movies.routes(self._ratings).withColumn("vector", _start(settings))
         for remaining in reversed(range(settings.iterations)):
-            users = half_step("user", movies)
+            users = self._users.fit(movies, settings)
             if not remaining:
                 users = materialize(users)
-            movies = half_step("movie", users)
+            movies = self._movies.fit(users, settings)
             if remaining % _ITERATIONS_PER_PLAN == 0:
                 movies = materialize(movies)
         vectors = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
-        return FactorModel(vectors.toDF("entity", "entity_id", "n_ratings", "vector"), settings)
+        named = vectors.drop("blocks").toDF("entity", "entity_id", "n_ratings", "vector")
+        return FactorModel(named, settings)
+
+
+class _Blocks:
+    """The ratings by user or by movie, hashed into blocks of about `KEY_ROWS` rows.
+
+    An id with more ratings than that is in no block; a `_Solver` sums up its equations instead.
+    Both ways add the same exact numbers, and so give the same vector.
+    """
+
+    def __init__(self, ratings: DataFrame, entity: str, n_ratings: int) -> None:
+        self._entity, self._key, self._other = entity, f"{entity}_id", f"{_OTHER_SIDE[entity]}_id"
+        max_rows = KEY_ROWS.of(ratings)
+        self._width = min(shuffle_width(ratings), n_ratings // min(_TASK_RATINGS, max_rows) + 1)
+        n_blocks = F.lit(max(self._width, -(-n_ratings // max_rows)))
+        self._other_block = shard_of(n_blocks, self._other)
+        self._oversized = None
+        large = oversized_groups(ratings, [self._key], max_rows) if n_ratings > max_rows else None
+        if large is not None:
+            hot = HotKeys.find(large, self._key, F.max("n_rows"))
+            marked = materialize(hot.join(ratings, large, "left"))
+            ratings = marked.where("n_rows IS NULL")
+            rows = marked.where("n_rows IS NOT NULL")
+            self._oversized = rows, HotKeys.find(rows, self._other), materialize(self.routes(rows))
+        placed = ratings.select(
+            shard_of(n_blocks, self._key).alias("block"),
+            F.col(self._key).cast("long").alias("id"),
+            F.col(self._other).alias("other"),
+            self._other_block.alias("other_block"),
+            "rating",
+        )
+        dealt = placed.repartitionById(self._width, "block")
+        self.cached = dealt.sortWithinPartitions("block", "id").persist()
+
+    def routes(self, ratings: DataFrame) -> DataFrame:
+        """Each `id` in `ratings`, with the other side's `blocks` that need its vector."""
+        by_id = ratings.groupBy(F.col(self._key).alias("id"))
+        return by_id.agg(F.collect_set(self._other_block).alias("blocks"))
+
+    def fit(self, known: DataFrame, settings: FactorSettings) -> DataFrame:
+        """This side's rows of `_FITS_SCHEMA`, given those of the other side."""
+        if self._oversized is not None:
+            known = materialize(known)
+        kernel = functools.partial(fit_block, float(settings.regularization), _FACTOR_STEP)
+        sent = known.selectExpr("explode(blocks) AS block", "id", "vector")
+        block = F.col("block")
+        fitted = (
+            self.cached.groupBy(block)
+            .cogroup(sent.repartitionById(self._width, block).groupBy(block))
+            .applyInArrow(lambda ratings, vectors: kernel(ratings, vectors), _FITS_SCHEMA)
+        )
+        if self._oversized is None:
+            return fitted
+        rows, hot, routes = self._oversized
+        vectors = known.select(F.col("id").alias(self._other), "vector")
+        summed = _Solver(settings).fit(self._entity, hot.join(rows, vectors))
+        rounded = _in_steps([F.col("vector")[i] for i in range(settings.rank)])
+        summed = summed.withColumn("vector", rounded).withColumnRenamed(self._key, "id")
+        return fitted.unionByName(summed.join(routes, "id"))
 
 
 class _Solver:
@@ -203,7 +255,7 @@ def _in_steps(factors: list[Column]) -> Column:
 def _start(settings: FactorSettings) -> Column:
     """A movie's first vector, which only its id and the seed decide."""
     noise = [
-        F.xxhash64(F.lit(settings.seed), F.lit(i), "movie_id") * (_START_NOISE / 2**63)
+        F.xxhash64(F.lit(settings.seed), F.lit(i), "id") * (_START_NOISE / 2**63)
         for i in range(1, settings.rank)
     ]
     return _in_steps([F.lit(1.0), *noise])
