@@ -15,10 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.kernels.linkage import cut_table
-from tastemill.operators.clustering.reduction import MERGE, MERGE_ORDER, Reduction, merge_in_tasks
+from tastemill.operators.clustering.reduction import (
+    MERGE,
+    MERGE_ORDER,
+    Reduction,
+    cut_in_tasks,
+    merge_in_tasks,
+)
 from tastemill.operators.graph.structure import Components
-from tastemill.plans.groups import map_groups, schema_of
 from tastemill.plans.limits import LINKAGE_CLUSTERS
 from tastemill.plans.ordering import with_group_position
 from tastemill.plans.scratch import materialize
@@ -35,7 +39,7 @@ def merge_history(points: DataFrame, dimensions: int, by: Sequence[str] = ()) ->
     history = merge_in_tasks(small.select(*keys, "id", "vector", "size"), keys).select(*columns)
     if large is None:
         return history
-    return history.union(_history_in_passes(large, dimensions, keys).select(*columns))
+    return history.union(_whole_history(Reduction.of(large, dimensions, keys)).select(*columns))
 
 
 def cluster_groups(
@@ -48,16 +52,15 @@ def cluster_groups(
     if min(counts) < 1:
         raise ValueError("the number of clusters must be at least 1")
     small, large, keys = _by_size(points, by)
-    schema = schema_of(small, small.columns, "k int, cluster_id long")
-    members = map_groups(small, keys, functools.partial(cut_table, counts), schema)
+    members = cut_in_tasks(small, keys, counts)
     if large is not None:
-        history = _history_in_passes(large, dimensions, keys)
-        for k in counts:
-            made = history.where(F.col("merge_no") + (k - 1) <= F.col("n_merges"))
-            labels = Components.of(made.select("cluster_a", "cluster_b").toDF("src", "dst")).labels
-            labeled = large.join(labels.toDF("id", "_root"), "id", "left")
-            cut = {"k": F.lit(k), "cluster_id": F.coalesce("_root", "id")}
-            members = members.unionByName(labeled.withColumns(cut).drop("_root"))
+        reduction = Reduction.of(large, dimensions, keys)
+        if max(counts) <= reduction.fewest_clusters():
+            members = members.unionByName(reduction.cuts(counts))
+        else:
+            history = _whole_history(reduction)
+            cuts = [_cut_history(large, history, k) for k in counts]
+            members = functools.reduce(DataFrame.unionByName, cuts, members)
     return members.select(*points.columns, "k", "cluster_id")
 
 
@@ -80,8 +83,17 @@ def _by_size(points: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame
     return points.join(large, keys, "left_anti"), points.join(large, keys, "left_semi"), keys
 
 
-def _history_in_passes(points: DataFrame, dimensions: int, keys: list[str]) -> DataFrame:
+def _whole_history(reduction: Reduction) -> DataFrame:
     """A stored table of all merges with their `merge_no` and their group's `n_merges`."""
-    merges = Reduction.of(points, dimensions, keys).all_merges()
-    numbered = with_group_position(merges, keys, MERGE_ORDER, "place", "n_merges")
+    merges = reduction.all_merges()
+    numbered = with_group_position(merges, reduction.keys, MERGE_ORDER, "place", "n_merges")
     return materialize(numbered.drop(*MERGE_ORDER).withColumnRenamed("place", "merge_no"))
+
+
+def _cut_history(points: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    """Add `k` and the `cluster_id` that all merges but each group's last `k` - 1 lead to."""
+    made = history.where(F.col("merge_no") + (k - 1) <= F.col("n_merges"))
+    labels = Components.of(made.select("cluster_a", "cluster_b").toDF("src", "dst")).labels
+    labeled = points.join(labels.toDF("id", "_root"), "id", "left")
+    cut = {"k": F.lit(k), "cluster_id": F.coalesce("_root", "id")}
+    return labeled.withColumns(cut).drop("_root")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.kernels.linkage import merge_table, region_table
+from tastemill.kernels.linkage import cut_table, merge_table, region_table
 from tastemill.operators.clustering.spatial import GRID_AXES, Sites, sparse_radius
 from tastemill.plans.groups import map_groups, schema_of
 from tastemill.plans.limits import LINKAGE_CLUSTERS
@@ -44,20 +44,28 @@ def merge_in_tasks(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
     return map_groups(clusters, keys, functools.partial(merge_table, keys), schema)
 
 
+def cut_in_tasks(clusters: DataFrame, keys: Sequence[str], counts: Sequence[int]) -> DataFrame:
+    """The rows of groups that fit a task, once for every `k` in `counts` with its `cluster_id`."""
+    schema = schema_of(clusters, clusters.columns, "k int, cluster_id long")
+    return map_groups(clusters, keys, functools.partial(cut_table, counts), schema)
+
+
 @dataclass(frozen=True)
 class Reduction:
-    """The first merges of some groups, pass by pass, and the `clusters` left, which fit a task."""
+    """The first merges of some groups: of equal `points` into `sites`, and then pass by pass. The
+    `clusters` that are left fit a task."""
 
     keys: list[str]
+    points: DataFrame
+    sites: DataFrame
     passes: list[DataFrame]
     clusters: DataFrame
 
     @classmethod
-    def of(cls, clusters: DataFrame, dimensions: int, keys: list[str]) -> "Reduction":
+    def of(cls, points: DataFrame, dimensions: int, keys: list[str]) -> "Reduction":
         """Merge equal points, and then make passes of growing reach."""
-        clusters = clusters.select(*keys, "id", "vector", "size")
-        sites = Sites.of(clusters, dimensions, keys, size=F.sum("size"))
-        passes, fitting = [_merges_of_copies(clusters, sites.rows, keys)], []
+        sites = Sites.of(points, dimensions, keys, size=F.sum("size"))
+        passes, fitting = [], []
         clusters, n_before = sites.rows, sites.count
         reach, halo = max(sparse_radius(sites, dimensions, keys), _LEAST_REACH), _HALO
         capacity = LINKAGE_CLUSTERS.of(clusters)
@@ -70,14 +78,35 @@ class Reduction:
             clusters, n_left = materialize_counted(_after(clusters, merges))
             reach *= _STEP if n_left < 0.9 * n_before else _LONG_STEP
             n_before = n_left
-        return cls(keys, passes, functools.reduce(DataFrame.unionByName, fitting, clusters))
+        left = functools.reduce(DataFrame.unionByName, fitting, clusters)
+        return cls(keys, points, sites.rows, passes, left)
+
+    def fewest_clusters(self) -> int:
+        """The least number of clusters that any group has left."""
+        return self.clusters.groupBy(*self.keys).count().agg(F.min("count")).first()[0]
+
+    def cuts(self, counts: Sequence[int]) -> DataFrame:
+        """Each point with its `cluster_id` for every `k` in `counts`, up to `fewest_clusters`.
+
+        Only the clusters that are left are cut. Each hands its label down to what it has absorbed,
+        so the earlier merges need no order.
+        """
+        last = cut_in_tasks(self.clusters, self.keys, counts)
+        labels = materialize(last.select("id", "k", "cluster_id"))
+        for merges in reversed(self.passes):
+            absorbed = merges.select(F.col("root").alias("id"), "cluster_b").join(labels, "id")
+            labels = labels.union(materialize(absorbed.drop("id")))
+        place = [*self.keys, "vector"]
+        by_place = self.sites.select(*place, "id").join(labels, "id").drop("id")
+        return self.points.join(by_place, place)
 
     def all_merges(self) -> DataFrame:
         """A stored table of these merges and of all that follow, with `MERGE_ORDER`."""
+        first = _merges_of_copies(self.points, self.sites, self.keys)
         last = merge_in_tasks(self.clusters, self.keys).withColumn("turn", F.lit(None))
         numbered = [
             merges.withColumn("pass", F.lit(number)).select(*self.keys, *MERGE_ORDER, *MERGE)
-            for number, merges in enumerate([*self.passes, last])
+            for number, merges in enumerate([first, *self.passes, last])
         ]
         return materialize(functools.reduce(DataFrame.union, numbered))
 
@@ -86,10 +115,11 @@ def _priority() -> Column:
     return F.struct("distance", "cluster_a", "cluster_b")
 
 
-def _merges_of_copies(clusters: DataFrame, sites: DataFrame, keys: list[str]) -> DataFrame:
+def _merges_of_copies(points: DataFrame, sites: DataFrame, keys: list[str]) -> DataFrame:
     """Equal points merge before all others: each joins the smallest id of its site, in id order."""
     firsts = sites.select(*keys, "vector", F.col("id").alias("cluster_a"))
-    placed = clusters.join(firsts, [*keys, "vector"]).drop("vector")
+    points = points.select(*keys, "id", "vector", "size")
+    placed = points.join(firsts, [*keys, "vector"]).drop("vector")
     summed = with_running_total(placed, ["cluster_a", "id"], "size", "total")
     is_first = F.col("id") == F.col("cluster_a")
     starts = summed.where(is_first).select("cluster_a", F.expr("total - size").alias("start"))

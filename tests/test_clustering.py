@@ -155,6 +155,16 @@ def test_touching_clouds_are_cut_exactly(spark, seed):
     assert_rows(found.select("id", "cluster_id"), enumerate(brute.cut_without_ties(points, 3)))
 
 
+@pytest.mark.parametrize("counts", [(1, 2, 4), (50,)])
+def test_cuts_after_and_among_the_merges_of_the_passes(spark, lower_limits, counts):
+    lower_limits(LINKAGE_CLUSTERS=40)
+    places = np.random.default_rng(3).uniform(size=(48, 2)).round(3).tolist()
+    points = dict(enumerate(places + places[:9]))
+    found = linkage.cluster_groups(as_points(spark, points), 2, [], counts)
+    expected = [(name, k, root) for k in counts for name, root in brute.cut(points, k).items()]
+    assert_rows(found.drop("vector"), expected)
+
+
 def test_a_pass_whose_regions_disagree_is_repeated(spark, lower_limits, monkeypatch):
     """On an evenly spaced line, who pairs up with whom depends on where the line starts."""
     lower_limits(LINKAGE_CLUSTERS=40)
