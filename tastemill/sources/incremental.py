@@ -83,7 +83,7 @@ class IncrementalTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Return the rows that match one of `wanted`, now or as they stood before the given batch.
 
-        Rows match in their keys or, in a table without keys, in its first column.
+        Rows match in the keys that `wanted` has or, without any, in the table's first column.
         """
         folders = self._live_folders(before)
         if not folders:
@@ -94,7 +94,8 @@ class IncrementalTable:
             values = [row[0] for row in wanted.select(first).distinct().take(_MAX_PUSHED_VALUES)]
             if len(values) < _MAX_PUSHED_VALUES:
                 rows = rows.where(_is_any_of(first, values))
-        found = rows.join(wanted, list(self.keys) or [first], "left_semi")
+        shared_keys = [key for key in self.keys if key in wanted.columns]
+        found = rows.join(wanted, shared_keys or [first], "left_semi")
         return self._newest(found) if self.keys else found
 
     def _store(self, rows: DataFrame, folder: str) -> None:

@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs.upkeep import RatingStore
-from tastemill.operators.prediction.factors import VECTORS_SCHEMA, FactorModel, FactorSettings
+from tastemill.operators.prediction.factors import FactorModel, FactorSettings
+from tastemill.operators.ratings import PAIR
 from tastemill.plans.scratch import materialize
+from tastemill.sources.incremental import IncrementalTable
 from tastemill.streaming.job import StreamJob
 
 _VECTOR_KEY = ["entity", "entity_id"]
 
+# Each table starts with the column by which it is looked up.
+_VECTORS_SCHEMA = "entity_id bigint, entity string, n_ratings bigint, vector array<double>"
+_BY_MOVIE_SCHEMA = "movie_id bigint, user_id bigint, rating int"
+
 
 class FactorRefresh(StreamJob):
     """A factor model that follows the rating feed.
@@ -17,6 +23,9 @@ class FactorRefresh(StreamJob):
     A new store is trained on `history`. Each batch then updates the standing ratings and takes one
     least-squares step for what it touched: first those users, then those movies. Whoever has no
     rating left to fit loses their vector.
+
+    The ratings are stored by user and again by movie, so that a batch looks up only the ratings of
+    what it touched, and only the vectors at their other ends.
     """
 
     def __init__(
@@ -30,31 +39,49 @@ class FactorRefresh(StreamJob):
         self._settings = settings
         self.standing = RatingStore(spark, f"{self.store}/ratings")
         self.standing.initialize(history)
-        self._vectors = self.table("vectors", VECTORS_SCHEMA, *_VECTOR_KEY)
+        self._vectors = self.table("vectors", _VECTORS_SCHEMA, *_VECTOR_KEY)
         if not self._vectors.next_batch():
             self._vectors.write(0, FactorModel.train(self.standing.ratings(), settings).vectors)
+        self._by_movie = self.table("by_movie", _BY_MOVIE_SCHEMA, *PAIR)
+        if not self._by_movie.next_batch():
+            n_done = self._vectors.next_batch()
+            self._by_movie.write(n_done - 1, self.standing.table.read(before=n_done))
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        # Number 0 of both tables is the history.
+        # Number 0 of all tables is the history.
         number = batch + 1
         self.standing.merge(rows, number)
         changed = self.standing.table.read_batch(number)
-        users = self._refit("user", changed, self.result())
-        with_users = self.result().join(users, _VECTOR_KEY, "left_anti").unionByName(users)
-        self._vectors.write(number, users.unionByName(self._refit("movie", changed, with_users)))
+        self._by_movie.write(number, changed)
+
+        of_users = _rows_of(self.standing.table, changed.select("user_id"))
+        users = self._refit("user", of_users, self._stored_vectors("movie", of_users))
+        of_movies = _rows_of(self._by_movie, changed.select("movie_id"))
+        untouched = self._stored_vectors("user", of_movies).join(users, _VECTOR_KEY, "left_anti")
+        movies = self._refit("movie", of_movies, untouched.unionByName(users))
+        self._vectors.write(number, users.unionByName(movies))
 
-    def _refit(self, entity: str, changed: DataFrame, vectors: DataFrame) -> DataFrame:
-        """New rows for the changed users or movies; one that cannot be fitted has a null vector."""
+    def _stored_vectors(self, entity: str, rows: DataFrame) -> DataFrame:
+        return self._vectors.lookup(rows.select(F.lit(entity), f"{entity}_id").toDF(*_VECTOR_KEY))
+
+    def _refit(self, entity: str, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """New vectors for the users or movies in `rows`; null for one that cannot be fitted."""
         key = f"{entity}_id"
-        touched = materialize(changed.select(key).distinct())
-        model = FactorModel(vectors.where(F.col("vector").isNotNull()), self._settings)
-        fitted = model.refit(entity, self.standing.ratings().join(touched, key, "left_semi"))
-        rows = touched.join(fitted, key, "left").withColumnRenamed(key, "entity_id")
-        return materialize(rows.withColumn("entity", F.lit(entity)))
+        model = FactorModel(materialize(others.where("vector IS NOT NULL")), self._settings)
+        fitted = model.refit(entity, rows.where("rating IS NOT NULL"))
+        vectors = rows.select(key).distinct().join(fitted, key, "left")
+        named = vectors.withColumnRenamed(key, "entity_id").withColumn("entity", F.lit(entity))
+        return materialize(named)
 
     def model(self) -> FactorModel:
         """The current model."""
         return FactorModel(self.result(), self._settings)
 
     def result(self) -> DataFrame:
-        return self._vectors.read().where(F.col("vector").isNotNull())
+        fitted = self._vectors.read().where("vector IS NOT NULL")
+        return fitted.select(*_VECTOR_KEY, "n_ratings", "vector")
+
+
+def _rows_of(ratings: IncrementalTable, ids: DataFrame) -> DataFrame:
+    """All ratings of some users or movies as a stored table, the withdrawn ones included."""
+    return materialize(ratings.lookup(ids).select(*PAIR, "rating"))

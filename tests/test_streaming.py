@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.dates import received_day
 from tastemill.jobs.upkeep import MovieMeanStore, RatingStore
+from tastemill.operators.prediction.factors import FactorSettings
 from tastemill.queries import streams, upkeep
 from tastemill.sources.incremental import IncrementalTable
 from tastemill.sources.lines import stream_lines
@@ -152,6 +153,24 @@ def test_a_refreshed_model_fits_the_changed_ratings_better(
     assert after[0] < before[0] and after[1] == 0 < before[1]
 
 
+def test_a_refresh_by_lookups_equals_a_step_over_all_ratings(
+    spark, odd_tables, tmp_path, lower_limits
+):
+    lower_limits(LOOKUP_SCAN_BYTES=0)
+    history, settings = load_table(spark, odd_tables, "star_ratings"), FactorSettings(iterations=1)
+    job = FactorRefresh(spark, str(tmp_path), history, settings)
+    stale = job.model()
+    job.commit(load_table(spark, odd_tables, FEED).where("event_id < 12"), 0)
+    fresh, changed = job.model(), job.standing.table.read_batch(1)
+    for entity, held_fixed in (("user", stale), ("movie", fresh)):
+        key = f"{entity}_id"
+        refitted = held_fixed.refit(entity, job.standing.ratings()).join(changed, key, "left_semi")
+        kept = stale.side(entity).join(changed, key, "left_anti")
+        assert not refitted.isEmpty() and not kept.isEmpty()
+        expected = fresh.in_columns(refitted.union(kept))
+        assert_rows(fresh.in_columns(fresh.side(entity)), expected, 1e-7)
+
+
 def test_merging_ignores_the_order_and_repeats_of_batches(spark, odd_tables, tmp_path):
     store, feed = RatingStore(spark, str(tmp_path)), load_table(spark, odd_tables, FEED)
     store.initialize(load_table(spark, odd_tables, "star_ratings"))
