@@ -1,6 +1,7 @@
 """How much each block of a page looks like content, from its text and its place in the tree."""
 
 import itertools
+import operator
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -65,10 +66,33 @@ class Weights:
     proximity: int = 100
 
 
+# The weights that belong to a block's features, in the order of `block_features`.
+FEATURES = (
+    "bias",
+    "furniture",
+    "landmark",
+    "core",
+    "beside_article",
+    "length",
+    "headline",
+    "links",
+    "link_list",
+    "notice",
+    "advert_label",
+)
+feature_weights = operator.attrgetter(*FEATURES)
+
+
 def content_gains(
     elements: Sequence[Element], blocks: Sequence[Block], weights: Weights
 ) -> list[int]:
     """The score of each block; a positive one speaks for content."""
+    factors = feature_weights(weights)
+    return [round(sum(map(operator.mul, factors, own))) for own in block_features(elements, blocks)]
+
+
+def block_features(elements: Sequence[Element], blocks: Sequence[Block]) -> list[tuple[float, ...]]:
+    """The values of the `FEATURES` for each block, all between 0 and 1."""
     tree = _Tree(elements, blocks)
     words = [_naming_words(element) for element in elements]
     in_landmark = tree.inside([not own.isdisjoint(_CONTENT_WORDS) for own in words])
@@ -81,24 +105,24 @@ def content_gains(
         for above, below in itertools.pairwise(block.element for block in blocks):
             in_core[above] |= elements[above].tag == "h1" and in_core[below]
 
-    def gain(block: Block) -> int:
+    def features(block: Block) -> tuple[float, ...]:
         at, short = block.element, len(block.text) < _PARAGRAPH_CHARS
         headline = elements[at].tag == "h1"
-        return round(
-            weights.bias
-            + weights.furniture * in_furniture[at]
-            + weights.landmark * in_landmark[at]
-            + weights.core * in_core[at]
-            + weights.beside_article * (has_article and not in_core[at] and not headline)
-            + weights.length * min(len(block.text) / _PARAGRAPH_CHARS, 1)
-            + weights.headline * headline
-            + weights.links * block.link_share
-            + weights.link_list * (block.n_links >= 3 and block.link_share > 0.6)
-            + weights.notice * (short and _NOTICE.search(block.text) is not None)
-            + weights.advert_label * (short and block.text.lower() in _ADVERT_LABELS)
+        return (
+            1,
+            in_furniture[at],
+            in_landmark[at],
+            in_core[at],
+            has_article and not in_core[at] and not headline,
+            min(len(block.text) / _PARAGRAPH_CHARS, 1),
+            headline,
+            block.link_share,
+            block.n_links >= 3 and block.link_share > 0.6,
+            short and _NOTICE.search(block.text) is not None,
+            short and block.text.lower() in _ADVERT_LABELS,
         )
 
-    return [gain(block) for block in blocks]
+    return [features(block) for block in blocks]
 
 
 @dataclass(frozen=True)
@@ -192,7 +216,8 @@ def _core(tree: _Tree, in_furniture: Sequence[bool], in_landmark: Sequence[bool]
     for number, n_chars in enumerate(tree.prose()):
         if not in_furniture[number]:
             direct[container[number]] += n_chars
-            nested[container[elements[container[number]].parent]] += n_chars
+            if container[number]:
+                nested[container[elements[container[number]].parent]] += n_chars
     headlines = [is_h1 and not out for is_h1, out in zip(tree.tagged("h1"), in_furniture)]
     titles, headed = tree.totals(headlines), set(itertools.compress(container, headlines))
     in_article = tree.inside(tree.tagged("article"))

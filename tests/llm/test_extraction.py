@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tastemill.llm.extraction.classifier import Weights
 from tastemill.llm.extraction.main_text import extract, main_text
 from tastemill.llm.extraction.min_cut import source_side
+from tastemill.llm.extraction.training import train_weights
 from tests.llm.corpus import prose, with_clashing_columns
 
 ONE, TWO, OTHER = prose(40, 1), prose(25, 2), prose(45, "other")
@@ -63,6 +64,7 @@ LAYOUTS = {
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_every_layout(layout):
     assert extract(f"<!DOCTYPE html><html>{LAYOUTS[layout]}</html>") == TEXT
+    assert extract(LAYOUTS[layout]) == TEXT
 
 
 def test_references_white_space_and_inline_tags():
@@ -112,3 +114,33 @@ def test_odd_rows_and_clashing_columns(spark):
     frame = with_clashing_columns(spark.createDataFrame([(page,) for page in pages], "html string"))
     texts = [row[0] for row in frame.select(main_text("html")).collect()]
     assert texts == ["", "", "plain text", TEXT, TEXT, "\n".join(lines)]
+
+
+def reading_list(number: int) -> tuple[str, str]:
+    """A page whose article is mostly links, which the default weights take for a menu."""
+    intro = prose(30 + number % 20, number)
+    items = [[prose(2, f"{number} {line} {n}") for n in range(3)] for line in range(4)]
+    rows = "".join("<p>" + " ".join(f"<a>{link}</a>" for link in item) for item in items)
+    page = f"<nav>{MENU}</nav><article><h1>Title</h1><p>{intro}{rows}</article><div>{OTHER}</div>"
+    return page, "\n".join(["Title", intro, *map(" ".join, items)])
+
+
+def test_training_learns_a_new_layout_and_keeps_the_known_ones(spark):
+    known = [(page, TEXT) for page in LAYOUTS.values()]
+    examples = [*known, *map(reading_list, range(20))]
+    weights = train_weights(spark.createDataFrame(examples, "html string, text string"))
+    held_out = list(map(reading_list, range(20, 60)))
+    assert not any(extract(page) == text for page, text in held_out)
+    assert all(extract(page, weights) == text for page, text in held_out + known)
+
+
+def test_training_on_odd_rows(spark):
+    def trained(rows):
+        frame = spark.createDataFrame(rows, "html string, text string")
+        return train_weights(with_clashing_columns(frame))
+
+    lines = [prose(12, n) for n in range(5_000)]
+    examples = [reading_list(0)] * 2 + [("<p>".join(lines), "\n".join(lines)), (MENU, "")]
+    assert trained([]) == Weights()
+    assert trained([*examples, (None, TEXT), ("", ""), (BODY, None)]) == trained(examples)
+    assert trained(examples).advert_label == Weights().advert_label
