@@ -1,5 +1,6 @@
 """Splitting a batch of texts into pieces by a Viterbi search over many words at once."""
 
+import functools
 import itertools
 
 import numpy as np
@@ -23,6 +24,8 @@ from tastemill.llm.pieces.model import Kind, PieceModel
 _UNKNOWN_PENALTY = 10.0
 # Words that advance together; more would fall out of the processor's cache.
 _STEP_WORDS = 4_096
+# A window of a long word holds at least this many pieces, and shares its last few with the next.
+_WINDOW_PIECES, _SHARED_PIECES = 64, 8
 
 
 class Encoder:
@@ -97,7 +100,9 @@ class Encoder:
             for first in range(run.start, run.stop, _STEP_WORDS):
                 together = by_length[first : min(first + _STEP_WORDS, run.stop)]
                 places = starts[together] + np.arange(lengths[together[0]])[:, None]
-                piece_ending_at[places] = self._best_paths(code_points[places])
+                in_windows = len(together) == 1 and self._transitions is not None
+                search = self._path_in_windows if in_windows else self._best_paths
+                piece_ending_at[places] = search(code_points[places])
 
         of_byte = piece_ending_at[characters_before[1:] - 1]
         ids = np.where(leads, of_byte, NO_PIECE)
@@ -105,6 +110,28 @@ class Encoder:
             ids = np.where(of_byte == self._unknown, self._byte_ids[data], ids)
         return list_array(ids[ids != NO_PIECE], offsets_of(ids != NO_PIECE)[byte_offsets])
 
+    def _path_in_windows(self, word: np.ndarray) -> np.ndarray:
+        """`_best_paths` for one word of a byte-pair model, searching equal windows of it only once.
+
+        That makes a huge run of one character or pattern cheap. A window starts at a piece of the
+        one before and must find that piece again; all neighbors are then allowed ones.
+        """
+
+        @functools.lru_cache
+        def search(window: bytes) -> np.ndarray:
+            return self._best_paths(np.frombuffer(window, word.dtype)[:, None])
+
+        path, start, width = np.empty(word.shape, np.int32), 0, _WINDOW_PIECES * self._longest
+        while True:
+            found = search(word[start : start + width].tobytes())
+            ends = np.flatnonzero(found != NO_PIECE)
+            if start and found[ends[0]] != path[start + ends[0]]:
+                return self._best_paths(word)
+            path[start : start + width] = found
+            if start + width >= len(word):
+                return path
+            start += ends[-_SHARED_PIECES - 1] + 1
+
     def _best_paths(self, code_points: np.ndarray) -> np.ndarray:
         """Given one word per column, the piece of its best path that ends at each character.
 

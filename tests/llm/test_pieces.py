@@ -52,6 +52,17 @@ def test_byte_pair_ids_equal_the_librarys_and_decode_back(model_file, medium_tab
     assert Decoder(model).decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("shared_pieces", [8, 1])
+def test_words_of_many_windows_equal_the_librarys(model_file, monkeypatch, shared_pieces):
+    """Windows that share only their last piece disagree, and the word is then searched whole."""
+    monkeypatch.setattr("tastemill.llm.pieces.viterbi._SHARED_PIECES", shared_pieces)
+    path, generator = model_file(), random.Random(3)
+    texts = [unit * (3_000 + n) for n, unit in enumerate(["a", " ", "=", "-", "ha", "the"])]
+    texts += ["".join(generator.choices("acgt", k=n)) for n in (1_023, 1_024, 4_000)]
+    ids = Encoder(PieceModel.read(path)).encode(pa.array(texts)).to_pylist()
+    assert ids == SentencePieceProcessor(model_file=path).encode(texts)
+
+
 def test_white_space_settings_are_followed(model_file):
     path = model_file(SQUEEZED_WITHOUT_PREFIX)
     model = PieceModel.read(path)
