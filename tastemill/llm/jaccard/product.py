@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.arrays import bounded_slices, flattened, offsets_of, owners_of, ranges
@@ -73,14 +73,22 @@ def _block(block_entries: int, n_blocks: int) -> Column:
 
 
 def _trips(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `id` and `block`, with every block `to` that may hold a partner for it."""
+    """Each row's `id` and `block`, with every block `to` that may hold a partner for it.
+
+    A whole family of near copies has the same columns in its prefixes, so the join is salted by
+    block. A column's holders are copied only for the salts that occur among them.
+    """
+    n_salts = F.lit(shuffle_width(placed))
     entries = placed.select("id", "size", "block", F.explode("prefix").alias("column"))
     holders = entries.groupBy("column", F.col("block").alias("to")).agg(
         F.count("*").alias("n_rows"), F.min("size").alias("least"), F.max("size").alias("most")
     )
+    salts = F.collect_set(shard_of(n_salts, "to")).over(Window.partitionBy("column"))
+    holders = holders.withColumn("salt", salts).withColumn("salt", F.explode("salt"))
     size = F.col("size")
     return (
-        entries.join(holders, "column")
+        entries.withColumn("salt", shard_of(n_salts, "block"))
+        .join(holders, ["column", "salt"])
         .where((F.col("to") != F.col("block")) | (F.col("n_rows") > 1))
         .where(similarity.reaches(size, F.col("least")) & similarity.reaches(F.col("most"), size))
         .select("id", "block", "to")
