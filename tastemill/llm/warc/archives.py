@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm.frames import one_row_per_id, with_group_summary
+from tastemill.llm.frames import one_row_per_id, unused_name, with_group_summary
 from tastemill.llm.warc import records
 from tastemill.llm.warc.storage import map_rows, new_file, open_file
 from tastemill.llm.words import text_or_empty
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import spread
+from tastemill.plans.skew import shard_of, shuffle_width, spread
 from tastemill.sources import filesystem
 
 CAPTURE_SCHEMA = pa.schema(
@@ -154,12 +154,17 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
 
 def with_revisited_payloads(fetched: DataFrame) -> DataFrame:
     """Give the revisits among stored records the payload of a response with their digest, if the
-    records include one."""
-    stored = F.col("payload").isNotNull()
-    payloads = fetched.where(stored).select("payload_digest", "payload")
+    records include one. The revisits of one payload are salted, however many there are."""
+    stored, salt = F.col("payload").isNotNull(), unused_name(fetched)
+    lot = shard_of(F.lit(shuffle_width(fetched)), "page_id", "url", "date")
+    revisits = fetched.where(~stored).drop("payload").withColumn(salt, lot)
+    wanted = revisits.groupBy("payload_digest").agg(F.collect_set(salt).alias(salt))
     originals = materialize(
-        payloads.join(fetched.where(~stored).select("payload_digest").distinct(), "payload_digest")
+        fetched.where(stored)
+        .select("payload_digest", "payload")
         .dropDuplicates(["payload_digest"])
+        .join(wanted, "payload_digest")
+        .withColumn(salt, F.explode(salt))
     )
-    filled = fetched.where(~stored).drop("payload").join(originals, "payload_digest", "left")
+    filled = revisits.join(originals, ["payload_digest", salt], "left").drop(salt)
     return fetched.where(stored).unionByName(filled)

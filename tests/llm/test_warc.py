@@ -5,6 +5,7 @@ import io
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.llm.warc import archives, records
 from tastemill.llm.warc.index import CaptureIndex, url_key
@@ -38,6 +39,16 @@ def test_records_come_back_and_revisits_are_resolved(archive):
     assert fetched.where("payload IS NOT NULL").count() == 250
 
 
+def test_the_revisits_of_one_payload_are_resolved_by_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    same = [f"'same' AS {name}" for name in ("url", "date", "payload_digest")]
+    fetched = spark.range(800).selectExpr("id AS page_id", *same, "if(id < 2, X'01', NULL) payload")
+    resolved = archives.with_revisited_payloads(materialize(fetched)).where("payload = X'01'")
+    sizes = [n for _, n in resolved.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 and max(sizes) < 400
+
+
 def test_the_files_are_plain_archives_that_a_scan_lists_alike(spark, archive):
     folder, captures = archive
     files = list(Path(folder).iterdir())
