@@ -19,7 +19,7 @@ class Kind(enum.IntEnum):
 
 
 # Field numbers of the model, of a piece, of the trainer's settings and of the normalizer's.
-_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _ALGORITHM, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES = 2, 3, 4
@@ -37,6 +37,7 @@ class PieceModel:
 
     `by_merging` tells a byte-pair model from a unigram one. With `dummy_prefix` a space is put
     before every text, and with `squeeze_spaces` runs of spaces become one and outer ones go.
+    Before that, texts are rewritten by the rules in `character_map`, if there are any.
     """
 
     pieces: tuple[str, ...]
@@ -45,25 +46,26 @@ class PieceModel:
     by_merging: bool
     dummy_prefix: bool
     squeeze_spaces: bool
+    character_map: bytes = b""
 
     @classmethod
     def read(cls, path: str | Path) -> "PieceModel":
         """Read a model from a file on the machine that submits the job.
 
-        A model that this package could not follow exactly is refused: one that maps characters, as
-        in NFKC, puts spaces after words, or has user-defined or unused pieces.
+        A model that this package could not follow exactly is refused: one that puts spaces after
+        words, rewrites text after decoding, or has user-defined or unused pieces.
         """
         fields = list(_fields(Path(path).read_bytes()))
         entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
-        trainer, normalizer = (
+        trainer, normalizer, denormalizer = (
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
-            for wanted in (_TRAINER, _NORMALIZER)
+            for wanted in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         kinds = tuple(entry.get(_KIND, Kind.NORMAL.value) for entry in entries)
         algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
         if algorithm not in (_UNIGRAM, _BPE) or Kind.UNKNOWN not in kinds:
             raise ValueError(f"{path} is not a unigram or byte-pair model")
-        if normalizer.get(_CHARACTER_MAP) or trainer.get(_SPACE_AS_SUFFIX):
+        if denormalizer.get(_CHARACTER_MAP) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError(f"{path} needs a normalization that is not supported")
         if Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds:
             raise ValueError(f"{path} has user-defined or unused pieces")
@@ -74,6 +76,7 @@ class PieceModel:
             by_merging=algorithm == _BPE,
             dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, 1)),
             squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, 1)),
+            character_map=normalizer.get(_CHARACTER_MAP, b""),
         )
 
     def ids_of(self, kind: Kind) -> list[int]:

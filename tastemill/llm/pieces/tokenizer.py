@@ -90,7 +90,8 @@ class PieceTokenizer:
 
     def tokenize(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add `token_ids`, `n_tokens`, and `round_trip`: whether decoding the ids gives the text
-        back, with null as the empty text. Columns of those names are replaced."""
+        back, with null as the empty text. It is false for a text that the model's normalization
+        changes. Columns of those names are replaced."""
         encoder, decoder = self._encoder, self._decoder
 
         @F.arrow_udf("token_ids array<int>, round_trip boolean")

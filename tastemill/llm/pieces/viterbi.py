@@ -16,6 +16,7 @@ from tastemill.llm.arrays import (
     run_slices,
     starts_run,
 )
+from tastemill.llm.pieces.character_map import CharacterMap
 from tastemill.llm.pieces.index import NO_PIECE, PieceIndex, extended
 from tastemill.llm.pieces.merges import Transitions
 from tastemill.llm.pieces.model import Kind, PieceModel
@@ -34,6 +35,7 @@ class Encoder:
     def __init__(self, model: PieceModel) -> None:
         normal = {model.pieces[number]: number for number in model.ids_of(Kind.NORMAL)}
         self._dummy_prefix, self._squeeze_spaces = model.dummy_prefix, model.squeeze_spaces
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._unknown = model.ids_of(Kind.UNKNOWN)[0]
         self._byte_ids = np.array([id_ for _, id_ in sorted(model.byte_ids().items())], np.int32)
         self._index = PieceIndex(normal)
@@ -79,10 +81,14 @@ class Encoder:
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
+        is_empty = pc.equal(texts, "")
+        if self._character_map is not None:
+            texts = self._character_map.apply(texts)
         if self._squeeze_spaces:
             texts = pc.replace_substring_regex(pc.utf8_trim(texts, " "), "  +", " ")
+            is_empty = pc.equal(texts, "")
         if self._dummy_prefix:
-            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
+            texts = pc.binary_join_element_wise(pc.if_else(is_empty, "", " "), texts, "")
         return texts
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

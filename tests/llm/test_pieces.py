@@ -7,10 +7,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tastemill.llm.pieces.model import PieceModel
-from tastemill.llm.pieces.tokenizer import Decoder
+from tastemill.llm.pieces.tokenizer import Decoder, PieceTokenizer
 from tastemill.llm.pieces.viterbi import Encoder
 from tastemill.llm.queries import TOKENIZER_FILE, load_tokenizer
 from tests.llm.corpus import documents, with_clashing_columns
@@ -18,7 +18,11 @@ from tests.llm.corpus import documents, with_clashing_columns
 # Settings that override the model's own when they are appended to its file.
 UNIGRAM = b"\x12\x02\x18\x01"
 SQUEEZED_WITHOUT_PREFIX = b"\x1a\x04\x18\x00\x20\x01"
-CHARACTER_MAP = b"\x1a\x03\x12\x01x"
+SPACES_KEPT = b"\x1a\x06\x18\x01\x20\x00\x28\x01"
+SPACES_SQUEEZED = b"\x1a\x06\x18\x01\x20\x01\x28\x01"
+SPACE_AS_SUFFIX = b"\x12\x03\xc0\x01\x01"
+# Made up for the test: a character map of one meaningless byte.
+DAMAGED_CHARACTER_MAP = b"\x1a\x03\x12\x01x"
 
 
 @pytest.fixture
@@ -87,9 +91,26 @@ def test_the_best_path_is_not_the_greedy_one_and_unknown_runs_merge():
     assert ids == [[1, 5], [1, 0], [0], []]
 
 
-def test_a_model_that_maps_characters_is_refused(model_file):
-    with pytest.raises(ValueError, match="normalization"):
-        PieceModel.read(model_file(CHARACTER_MAP))
+@pytest.mark.parametrize(
+    "rules, spaces", [("nmt_nfkc", SPACES_KEPT), ("nmt_nfkc_cf", SPACES_SQUEEZED)]
+)
+def test_characters_are_mapped_as_by_the_library(model_file, rules, spaces):
+    path = model_file(SentencePieceNormalizer(rule_name=rules).serialized_model_proto() + spaces)
+    model, generator = PieceModel.read(path), random.Random(5)
+    # Accents and Hangul letters that combine, characters that expand, and some that vanish.
+    alphabet = "aAeE \t\n\u0301\u0302\u0323\u1100\u1161\u11a8ｶﾞﬁ①™¨\u00a0\u200b\x00\x01"
+    texts = ["".join(generator.choices(alphabet, k=n % 30)) for n in range(3_000)]
+    texts += ["e", "\u0301", "\x01", *random_texts(model)]
+    encoder = Encoder(model)
+    expected = SentencePieceProcessor(model_file=path).encode(texts)
+    assert model.character_map and encoder.encode(pa.array(texts)).to_pylist() == expected
+    assert encoder.encode(pa.array([""])).to_pylist() == [[]]
+
+
+@pytest.mark.parametrize("change", [DAMAGED_CHARACTER_MAP, SPACE_AS_SUFFIX])
+def test_a_normalization_that_cannot_be_followed_is_refused(model_file, change):
+    with pytest.raises(ValueError, match="needs a normalization|rules are damaged"):
+        PieceTokenizer.from_file(model_file(change))
 
 
 def test_odd_rows_make_the_round_trip(spark):
