@@ -8,7 +8,7 @@ equal line behind, so windows of words are units too. Winnowing (Schleimer, Wilk
 2003) picks them by their content, which makes all copies of a passage pick the same ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +22,8 @@ from tastemill.llm.frames import one_row_per_id, with_findings
 from tastemill.llm.words import PHRASE_BASES, Words, text_or_empty
 
 _UNIT_SCHEMA = (
-    "digest_a long, digest_b long, repeats boolean, rank double, id long,"
-    " first_word int, end_word int"
+    "digest_a long, digest_b long, rank double, id long, first_word int, end_word int,"
+    " repeats boolean"
 )
 _CUT_SCHEMA = "text string, removed array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -110,14 +110,13 @@ def remove_repeats(
 def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
     """Every unit but the earliest of its digest.
 
-    A task marks the repeats within its own slice of texts, and those are dealt out by document. So
-    even a line that every document has brings one row per slice to the task that ranks it.
+    A task marks the repeats that it can tell by itself, and those are dealt out by document. So
+    even a line that every document has brings only a few rows per task to the one that ranks it.
     """
 
     def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                yield _hashed_units(batch[part], units)
+        slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+        return mark_repeats(_hashed_units(documents, units) for documents in slices)
 
     same = Window.partitionBy("digest_a", "digest_b", F.when(F.col("repeats"), F.col("id")))
     later = F.row_number().over(same.orderBy("rank", "id", "first_word")) > 1
@@ -125,9 +124,26 @@ def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
     return hashed.withColumn("later", later).where("repeats OR later")
 
 
+def mark_repeats(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to slices of units whether each is known to repeat one of an earlier rank, id and place.
+
+    The earliest occurrence of a repeated digest is remembered for as long as every slice has that
+    digest again. That covers the common ones, and takes no more memory than one slice.
+    """
+    remembered: list[pa.RecordBatch] = []
+    for fresh in slices:
+        seen = pa.Table.from_batches([fresh, *remembered])
+        keys = [seen[name].to_numpy() for name in ("digest_a", "digest_b", "rank", "id")]
+        order = np.lexsort(keys[::-1])
+        is_earliest = starts_run(keys[0][order], keys[1][order])
+        repeats = np.empty(len(order), bool)
+        repeats[order] = ~is_earliest
+        remembered = seen.take(order[:-1][is_earliest[:-1] & ~is_earliest[1:]]).to_batches()
+        yield fresh.append_column("repeats", pa.array(repeats[: len(fresh)]))
+
+
 def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """The units of some documents, each with whether it `repeats` an earlier one among them."""
-    batch = batch.sort_by([("rank", "ascending"), ("id", "ascending")])
+    """The units of some documents, in the order of their places."""
     words = Words.of(pc.utf8_lower(batch["text"]))
     document_of = owners_of(words.first)
     spans = [_lines(words, units.line_feeds)]
@@ -138,15 +154,11 @@ def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     begins, ends = np.divmod(np.unique((begins << 32) + ends), 1 << 32)
 
     digest_a, digest_b = (words.phrase_hashes(begins, ends, base) for base in PHRASE_BASES)
-    order = np.lexsort((digest_b, digest_a))
-    repeats = np.empty(len(order), bool)
-    repeats[order] = ~starts_run(digest_a[order], digest_b[order])
     document = document_of[begins]
     return pa.record_batch(
         {
             "digest_a": digest_a,
             "digest_b": digest_b,
-            "repeats": repeats,
             "rank": batch["rank"].take(document),
             "id": batch["id"].take(document),
             "first_word": (begins - words.first[document]).astype(np.int32),

@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.llm.passages import Units, remove_repeats
+from tastemill.llm.passages import Units, mark_repeats, remove_repeats
 from tests.compare import assert_rows
 from tests.llm.corpus import CLASHING, documents, prose, with_clashing_columns, words
 
@@ -75,6 +76,17 @@ def test_a_line_that_everyone_has_and_a_very_long_text(spark):
     assert result == [f"{line}\n0", *map(str, range(1, 2_000)), long]
 
 
+def test_a_task_passes_on_a_common_unit_only_when_it_is_the_earliest_so_far():
+    def units(ids: list[int], rank: float = float("nan")) -> pa.RecordBatch:
+        rows = [{"digest_a": 1, "digest_b": 1, "rank": rank, "id": n} for n in ids]
+        return pa.RecordBatch.from_pylist(rows)
+
+    slices = [units([6, 5]), units([7]), units([8, 3]), units([4]), units([9], 0.5), units([1])]
+    marked = pa.Table.from_batches(mark_repeats(slices)).to_pylist()
+    assert [unit["id"] for unit in marked if not unit["repeats"]] == [5, 3, 9]
+    assert len(marked) == 8
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a"), (4, "a"), (None, "a"), (5, "a"), (6, " \n")]
     docs = with_clashing_columns(documents(spark, rows))
