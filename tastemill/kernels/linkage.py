@@ -1,7 +1,8 @@
 """Centroid linkage on one group of clusters, given as `id`, centroid `vector` and `size`."""
 
 import heapq
-import itertools
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,10 +13,11 @@ from tastemill.kernels.arrow import column, keyed, matrix
 from tastemill.kernels.graphs import smallest_reachable
 from tastemill.kernels.hashing import xxhash64
 
-# Distances are compared at this precision.
-_DECIMALS = 9
+# Distances are compared after rounding to so many steps per unit.
+_STEPS_PER_UNIT = 1e9
 
-_PAGE_SIZE = 512
+# The share of occupied slots at which the centroids are sorted anew.
+_SORT_BELOW = 0.75
 
 
 class Merge(NamedTuple):
@@ -28,60 +30,60 @@ class Merge(NamedTuple):
 
 
 class _Centroids:
-    """Centroids in pages of nearby ones, so that a search can skip a page by its bounding box.
+    """Centroids sorted along their widest axis, so that a search within `reach` reads one slab.
 
-    The place of a centroid that is gone holds NaN, which fails every comparison.
+    A centroid that moves keeps its slot, and the slab widens by the farthest move. The slot of one
+    that is gone holds NaN, which fails every comparison, until the rest are sorted anew.
     """
 
-    def __init__(self, points: np.ndarray) -> None:
-        pages = [np.arange(len(points))]
-        while len(pages[0]) > _PAGE_SIZE:
-            widest = [points[page, np.ptp(points[page], axis=0).argmax()] for page in pages]
-            halves = [np.array_split(page[axis.argsort()], 2) for page, axis in zip(pages, widest)]
-            pages = list(itertools.chain(*halves))
-        self._places = {n: (p, s) for p, page in enumerate(pages) for s, n in enumerate(page)}
-        self._numbers = np.full((len(pages), len(pages[0])), -1)
-        self._values = np.full((len(pages), points.shape[1], len(pages[0])), np.nan)
-        for p, page in enumerate(pages):
-            self._numbers[p, : len(page)], self._values[p, :, : len(page)] = page, points[page].T
-        self._low, self._high = np.nanmin(self._values, axis=2), np.nanmax(self._values, axis=2)
+    def __init__(self, points: np.ndarray, reach: float) -> None:
+        self._reach = _tying_with(reach)
+        self._sort(np.arange(len(points)), points.T)
+
+    def _sort(self, numbers: np.ndarray, values: np.ndarray) -> None:
+        self._axis = int(np.ptp(values, axis=1).argmax())
+        order = values[self._axis].argsort()
+        self._numbers, self._values = numbers[order], values.take(order, axis=1)
+        self._slots = {number: slot for slot, number in enumerate(self._numbers.tolist())}
+        self._keys, self._drift = self._values[self._axis].tolist(), 0.0
 
     def nearest(self, number: int) -> tuple[float, int] | None:
-        """The rounded distance and number of the nearest other centroid, the first of equals."""
-        page, slot = self._places[number]
-        point = self._values[page, :, slot]
-        numbers, squared, reach = self._scan(slice(page, page + 1), point, number)
-        if len(self._values) > 1:
-            outside = np.maximum(np.maximum(self._low - point, point - self._high), 0)
-            too_far = np.einsum("pi,pi->p", outside, outside) > reach
-            numbers, squared, reach = self._scan(~too_far, point, number)
-        close = squared <= reach
-        if not close.any():
+        """The rounded distance and number of the nearest other centroid, the first of equals; None
+        if all are out of reach."""
+        slot = self._slots[number]
+        key, width = self._values.item(self._axis, slot), self._reach + self._drift
+        start, end = bisect_left(self._keys, key - width), bisect_right(self._keys, key + width)
+        gaps = self._values[:, start:end] - self._values[:, slot : slot + 1]
+        squared = np.einsum("is,is->s", gaps, gaps)
+        squared[slot - start] = np.nan
+        least = math.sqrt(np.fmin.reduce(squared))
+        if not least <= self._reach:
             return None
-        distances = np.sqrt(squared[close]).round(_DECIMALS)
-        distance = distances.min()
-        return float(distance), int(numbers[close][distances == distance].min())
-
-    def _scan(self, pages: slice | np.ndarray, point: np.ndarray, number: int) -> tuple:
-        """The pages' numbers and squared distances, and the most that could tie for the least."""
-        numbers, gaps = self._numbers[pages], self._values[pages] - point[:, None]
-        squared = np.einsum("pis,pis->ps", gaps, gaps)
-        squared[numbers == number] = np.nan
-        reach = np.sqrt(np.fmin.reduce(squared, axis=None)) * (1 + 1e-12) + 10.0**-_DECIMALS
-        return numbers, squared, reach * reach
+        tying = _tying_with(least)
+        (close,) = (squared <= tying * tying).nonzero()
+        steps = np.rint(np.sqrt(squared[close]) * _STEPS_PER_UNIT)
+        distance, partner = min(zip(steps.tolist(), self._numbers[start:][close].tolist()))
+        return distance / _STEPS_PER_UNIT, partner
 
     def absorb(self, kept: int, gone: int, share: float) -> None:
         """Move one centroid `share` of the way to another, and drop that one."""
-        (page, slot), (other_page, other_slot) = self._places[kept], self._places[gone]
-        point = self._values[page, :, slot]
-        point += (self._values[other_page, :, other_slot] - point) * share
-        self._values[other_page, :, other_slot] = np.nan
-        np.minimum(self._low[page], point, out=self._low[page])
-        np.maximum(self._high[page], point, out=self._high[page])
+        slot = self._slots[kept]
+        point, other = self._values[:, slot], self._values[:, self._slots.pop(gone)]
+        point += (other - point) * share
+        other.fill(np.nan)
+        self._drift = max(self._drift, abs(point.item(self._axis) - self._keys[slot]))
+        if len(self._slots) < _SORT_BELOW * len(self._keys):
+            left = list(self._slots.values())
+            self._sort(self._numbers[left], self._values[:, left])
+
+
+def _tying_with(distance: float) -> float:
+    """A distance beyond which none rounds to the same value as this one."""
+    return distance * (1 + 1e-12) + 1 / _STEPS_PER_UNIT
 
 
-def merges(group: pa.Table) -> Iterator[Merge]:
-    """Merge the two nearest centroids until one is left; ties go to the smallest ids.
+def merges(group: pa.Table, reach: float = math.inf) -> Iterator[Merge]:
+    """Merge the two nearest centroids while any are within `reach`; ties go to the smallest ids.
 
     Each cluster queues its nearest partner once, when it is made. Of any two clusters the younger
     has then seen the older, so the head of the queue is the next merge unless its partner has
@@ -89,10 +91,10 @@ def merges(group: pa.Table) -> Iterator[Merge]:
     """
     group = group.sort_by("id")
     ids, sizes = column(group, "id").tolist(), column(group, "size").tolist()
-    centroids, queue = _Centroids(matrix(group, "vector")), []
+    centroids, queue = _Centroids(matrix(group, "vector"), reach), []
 
     def look(owner: int) -> None:
-        if found := centroids.nearest(owner):
+        if (found := centroids.nearest(owner)) and found[0] <= reach:
             a, b = sorted((owner, found[1]))
             heapq.heappush(queue, (found[0], a, b, sizes[a], sizes[b], owner))
 
@@ -109,9 +111,9 @@ def merges(group: pa.Table) -> Iterator[Merge]:
             look(owner)
 
 
-def merge_table(keys: Sequence[str], group: pa.Table, reach: float = np.inf) -> pa.Table:
+def merge_table(keys: Sequence[str], group: pa.Table, reach: float = math.inf) -> pa.Table:
     """The group's merges as rows, numbered from 1, until one would be farther than `reach`."""
-    found = list(itertools.takewhile(lambda merge: merge.distance <= reach, merges(group)))
+    found = list(merges(group, reach))
     return keyed(
         group,
         keys,
@@ -152,7 +154,7 @@ def region_table(keys: Sequence[str], reach: float, side: float, group: pa.Table
     np.add.at(digest, root, xxhash64(ids))
 
     made = root[np.searchsorted(ids, column(history, "cluster_a"))]
-    margin = reach / 2 + 10.0**-_DECIMALS
+    margin = reach / 2 + 1 / _STEPS_PER_UNIT
     first = np.rint((low[made, : len(region)] - margin) / side)
     last = np.rint((high[made, : len(region)] + margin) / side)
     centroids = points[made] + shift[made] / np.bincount(root, sizes)[made, None]

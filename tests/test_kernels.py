@@ -54,10 +54,12 @@ def test_linkage_with_ties(sites):
             for name, points in clusters.items()
         ]
     )
-    for page_size in (512, 2):
-        with mock.patch.object(linkage, "_PAGE_SIZE", page_size):
-            found = linkage.merge_table([], group)
-        assert_rows(rows(found), brute.linkage(clusters))
+    expected = brute.linkage(clusters)
+    for sort_below, reach in itertools.product((0, 1), (0, 0.1, 0.15, 0.3, np.inf)):
+        with mock.patch.object(linkage, "_SORT_BELOW", sort_below):
+            found = linkage.merge_table([], group, reach)
+        n_within = next((n for n, merge in enumerate(expected) if merge[3] > reach + 1e-10), None)
+        assert_rows(rows(found), expected[:n_within])
 
 
 @thoroughly
