@@ -30,7 +30,7 @@ from tastemill.operators.ratings import PAIR
 from tastemill.plans.limits import CROWD_SIZE
 from tastemill.plans.ordering import Order, top_k
 from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
-from tastemill.plans.skew import fan_out_join, oversized_groups, spread, tiled_join
+from tastemill.plans.skew import HotKeys, fan_out_join, oversized_groups, spread, tiled_join
 
 _CANDIDATE = [*PAIR, "neighbor_id", "neighbor_rating"]
 _ROUTE = ["movie_id", "via"]
@@ -95,18 +95,17 @@ def _keyed(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
 
 
-def _choose_popular(train: DataFrame) -> tuple[DataFrame | None, bool]:
-    """The movies to treat as popular, if any, and whether large audiences remain among the rest.
+def _choose_popular(
+    train: DataFrame, crowds: DataFrame, blockbusters: HotKeys
+) -> tuple[DataFrame | None, bool]:
+    """The `crowds` to treat as popular, if any, and whether large audiences remain among the rest.
 
     Routes multiply with the popular movies per user. Where users have many, most of them are
     candidates for each other anyway, and only the movies that dominate the work are set apart.
     """
-    crowds = oversized_groups(train, ["movie_id"], CROWD_SIZE.of(train))
-    if crowds is None:
-        return None, False
     audience = F.col("n_rows").cast("double")
     per_user, work = (
-        train.join(crowds, "movie_id")
+        blockbusters.join(train, crowds)
         .agg(F.count("*") / F.approx_count_distinct("user_id"), F.sum(audience))
         .first()
     )
@@ -121,21 +120,28 @@ class _Audience:
 
     def __init__(self, train: DataFrame, targets: DataFrame) -> None:
         self.train, self.targets = train, targets
-        self._popular_movies, self._is_dense = _choose_popular(train)
+        self._popular_movies, self._is_dense = None, False
+        self._blockbusters = HotKeys("movie_id", {})
+        crowds = oversized_groups(train, ["movie_id"], CROWD_SIZE.of(train))
+        if crowds is not None:
+            self._blockbusters = HotKeys.find(crowds, "movie_id", F.max("n_rows"))
+            self._popular_movies, self._is_dense = _choose_popular(
+                train, crowds, self._blockbusters
+            )
 
     @functools.cached_property
     def niche(self) -> DataFrame:
         """Ratings of the movies whose raters are paired up directly."""
         if self._popular_movies is None:
             return self.train
-        return self.train.join(self._popular_movies, "movie_id", "left_anti")
+        return self._blockbusters.join(self.train, self._popular_movies, "left_anti")
 
     @functools.cached_property
     def popular(self) -> DataFrame | None:
         """Ratings of popular movies; `is_top` marks each user's most popular one."""
         if self._popular_movies is None:
             return None
-        rows = self.train.join(self._popular_movies, "movie_id")
+        rows = self._blockbusters.join(self.train, self._popular_movies)
         top = F.max_by("movie_id", F.struct("n_rows", "movie_id")).alias("top")
         tops = materialize(rows.groupBy("user_id").agg(top))
         is_top = (F.col("movie_id") == F.col("top")).alias("is_top")
@@ -152,7 +158,7 @@ class _Audience:
 
     @functools.cached_property
     def _popular_targets(self) -> DataFrame:
-        return self.targets.join(self._popular_movies, "movie_id", "left_semi")
+        return self._blockbusters.join(self.targets, self._popular_movies, "left_semi")
 
     @functools.cached_property
     def _asked_routes(self) -> DataFrame:

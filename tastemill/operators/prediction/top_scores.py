@@ -19,7 +19,7 @@ from tastemill.plans.groups import match_in_blocks
 from tastemill.plans.limits import BLOCK_VECTORS
 from tastemill.plans.ordering import top_k, with_row_index
 from tastemill.plans.scratch import materialize, materialize_counted
-from tastemill.plans.skew import shuffle_width, spread
+from tastemill.plans.skew import HotKeys, shuffle_width, spread
 
 # Each pass reaches this many times as far into the catalog as the one before.
 _WIDENING = 4
@@ -89,8 +89,10 @@ class _Catalog:
         ranked = with_row_index(movies, [F.desc("length"), "id"], "index")
         block = F.expr(f"cast(index div {block_size} AS int)")
         movies, n_movies = materialize_counted(ranked.withColumn("cell", block))
+        placed = movies.withColumnRenamed("id", "movie_id")
+        blockbusters = HotKeys.find(placed, "movie_id", F.max("n_ratings"))
         seen = (
-            rated.join(movies.select(F.col("id").alias("movie_id"), "cell"), "movie_id")
+            blockbusters.join(rated, placed.select("movie_id", "cell"))
             .groupBy(F.col("user_id").alias("id"), "cell")
             .agg(F.collect_list("movie_id").alias("seen"))
         )

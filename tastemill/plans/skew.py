@@ -88,7 +88,7 @@ class HotKeys:
         return lookup.withColumn("_salt", every_shard(self._n_shards())) if self.shards else lookup
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join `facts` to a table with one row per key, salting the hot keys."""
+        """Inner, left, semi or anti join `facts` to a table with one row per key, with salting."""
         return self.salted(facts).join(self.copies(lookup), self.join_keys, how).drop("_salt")
 
     def _n_shards(self) -> Column:

@@ -26,12 +26,20 @@ def correlation(values) -> float:
 
 
 @pytest.mark.parametrize(
-    ("crowd_size", "decay"), [(1, 0.5), (12, 0.5), (30, 0.5), (1, 1.5), (12, 0.05)]
+    ("crowd_size", "decay", "more_limits"),
+    [
+        (1, 0.5, {}),
+        (12, 0.5, {}),
+        (30, 0.5, {}),
+        (1, 1.5, {}),
+        (12, 0.05, {}),
+        (12, 0.5, {"KEY_ROWS": 17}),
+    ],
 )
 def test_neighbors_do_not_depend_on_which_movies_count_as_popular(
-    spark, lower_limits, crowd_size, decay
+    spark, lower_limits, crowd_size, decay, more_limits
 ):
-    lower_limits(CROWD_SIZE=crowd_size, TILE_ROWS=20)
+    lower_limits(CROWD_SIZE=crowd_size, TILE_ROWS=20, **more_limits)
     rng = random.Random(crowd_size)
     rated = {
         user: {

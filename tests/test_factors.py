@@ -124,4 +124,6 @@ def test_recommendations_are_the_exact_top_scores(
             (-vector @ vectors["movie"][m], m) for m in offered if (user, m) not in rated
         )
         expected += [(user, rank, m, -score) for rank, (score, m) in enumerate(scores[:4], 1)]
-    assert_rows(best_movies(FactorModel.train(train), train, k=4), expected)
+    model = FactorModel.train(train)
+    lower_limits(KEY_ROWS=block_vectors)
+    assert_rows(best_movies(model, train, k=4), expected)
