@@ -20,6 +20,10 @@ _QUERIES = (
     queries.document_tokens,
     queries.document_shards,
     queries.best_inner_products,
+    queries.personal_data,
+    queries.masked_texts,
+    queries.repaired_conversations,
+    queries.token_alignments,
 )
 
 

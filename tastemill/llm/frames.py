@@ -33,6 +33,16 @@ def one_row_per_id(frame: DataFrame, id_col: str, *preferred: str) -> DataFrame:
     return materialize(chosen.union(frame.where(~has_id)))
 
 
+def drawn_by_hash(frame: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    """At most `n_rows` distinct rows, those of lowest hash, in the order of that hash.
+
+    Only about twice as many enter the sort. `frame` is counted first, which should be cheap.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *frame.columns), 11) / float(1 << 53)
+    likely = frame.where(lot < 2 * n_rows / max(frame.count(), 1))
+    return likely.distinct().orderBy(lot, *frame.columns).limit(n_rows)
+
+
 def with_findings(
     frame: DataFrame, findings: DataFrame, id_col: str, how: str
 ) -> tuple[DataFrame, str]:

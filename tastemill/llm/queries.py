@@ -6,6 +6,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.llm.alignment.aligner import Aligner
+from tastemill.llm.alignment.vocabularies import Vocabulary
+from tastemill.llm.conversations.repair import Repair
 from tastemill.llm.extraction.main_text import main_text
 from tastemill.llm.fingerprints import fingerprint
 from tastemill.llm.jaccard.join import JaccardJoin
@@ -13,6 +16,10 @@ from tastemill.llm.jaccard.shingles import Similarity
 from tastemill.llm.mixing import Recipe, cycling_weights, plan_mix
 from tastemill.llm.passages import remove_repeats
 from tastemill.llm.pieces.tokenizer import PieceTokenizer
+from tastemill.llm.privacy.detection import masked, personal_spans
+from tastemill.llm.privacy.patterns import KINDS
+from tastemill.llm.privacy.supervision import weakly_labeled
+from tastemill.llm.privacy.tagger import Tagger
 from tastemill.llm.quality import QualityModel
 from tastemill.llm.search import quantized, top_matches
 from tastemill.llm.sharding import assign_shards
@@ -24,6 +31,7 @@ from tastemill.plans.scratch import scratch_path
 MIX_WEIGHTS = (3, 1, 2)
 MIX_RECIPE = Recipe(scale=1.5, max_repeats=2)
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 N_SHARDS = 40
 # What a stored document takes besides its text.
@@ -38,6 +46,15 @@ def load_tokenizer(folder: str | None = None) -> PieceTokenizer:
 _tokenizer_at = functools.cache(PieceTokenizer.from_file)
 
 
+def load_aligner(folder: str | None = None) -> Aligner:
+    """The byte-level tokenizer against the production one, from `folder` or TOKENIZER_DIR."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return Aligner(
+        Vocabulary.byte_level(os.path.join(folder, BYTE_TOKENIZER_FILE)),
+        Vocabulary.sentence_pieces(os.path.join(folder, TOKENIZER_FILE)),
+    )
+
+
 def is_held_out() -> Column:
     """Whether a document is in the third whose labels are kept back to measure the classifier."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -213,3 +230,49 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's spans of personal data, and a tally of those that are in standard form."""
+    docs = load_corpus_table(spark, tables, "documents")
+    tagger = Tagger.train(weakly_labeled(docs))
+    standard = F.filter("found", lambda span: span.by_pattern)
+
+    def tally(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span.kind == kind)).cast("long")
+
+    def written(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return docs.select("doc_id", personal_spans("text", tagger).alias("found")).select(
+        "doc_id",
+        *[tally(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(written(standard), 256).alias("base_sha256"),
+        written("found").alias("spans"),
+    )
+
+
+def masked_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text, with its personal data replaced by the name of its kind."""
+    docs = load_corpus_table(spark, tables, "documents")
+    spans = personal_spans("text", Tagger.train(weakly_labeled(docs)))
+    return docs.select("doc_id", masked("text", spans).alias("text"))
+
+
+def repaired_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make it well formed."""
+    repair = Repair.of(load_corpus_table(spark, tables, "conversations"))
+    return repair.conversations().withColumnRenamed("id", "conv_id")
+
+
+def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up, and how usual
+    their pairings are in the corpus."""
+    aligner, counts = load_aligner(), ["n_a", "n_b", "n_groups", "n_links"]
+    docs = load_corpus_table(spark, tables, "documents")
+    aligned = docs.select("doc_id", aligner.alignment("text").alias("aligned"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    digested = aligned.select("doc_id", "aligned.*").select("doc_id", *counts, digest, "pairs")
+    rated = aligner.statistics(digested).with_agreement()
+    return rated.select("doc_id", *counts, "agreement.*", "groups_sha256")

@@ -66,6 +66,15 @@ def odd_rows() -> dict[str, list[tuple]]:
             (5, "not a url\r\nWARC-Type: forged", "<p>é😀\r\n\r\nWARC/1.1\r\n"),
             (6, "https://b.example/", f"<article><p>{prose(30_000, 'page')}"),
         ],
+        "conversations": [
+            (1, 0, "user", "Hello?"),
+            (1, 0, "user", "Hello?"),
+            (1, 0, "user", "Again, hello?"),
+            (1, 5, "assistant", f"{prose(30_000, 'answer')}."),
+            (-2, None, None, None),
+            (2**40, None, "tool", "é😀"),
+            (2**40, -3, "", " \n"),
+        ],
         "embeddings": [(10 * n - 20, vector, None) for n, vector in enumerate(vectors)],
     }
 

@@ -23,6 +23,8 @@ ONE_ROW_EACH = {
     "document_tokens": "documents",
     "quality_scores": "documents",
     "document_shards": "documents",
+    "personal_data": "documents",
+    "token_alignments": "documents",
 }
 
 
