@@ -1,13 +1,14 @@
 """Removing text that a corpus has already said, by hashing normalized units.
 
-Every unit is reduced to a 128-bit digest of its lower-cased words. Digests are grouped over the
-whole corpus, the earliest occurrence of each stays, and the others are cut out of their documents.
+Every unit is reduced to a 128-bit BLAKE2 digest of its lower-cased words. Digests are grouped over
+the corpus, the earliest occurrence of each stays, and the others are cut out of their documents.
 
 The units are lines or paragraphs. A passage that was pasted into the middle of a line leaves no
 equal line behind, so windows of words are units too. Winnowing (Schleimer, Wilkerson and Aiken,
 2003) picks them by their content, which makes all copies of a passage pick the same ones.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.llm.arrays import owners_of, starts_run, text_slices
+from tastemill.llm.arrays import offsets_of, owners_of, starts_run, text_slices
 from tastemill.llm.frames import one_row_per_id, with_findings
-from tastemill.llm.words import PHRASE_BASES, Words, text_or_empty
+from tastemill.llm.words import Words, text_or_empty
 
 _UNIT_SCHEMA = (
     "digest_a long, digest_b long, rank double, id long, first_word int, end_word int,"
@@ -40,14 +41,14 @@ class Units:
     lies, and fewer than `window_step` of its words remain at either end. With `window_words=None`
     only whole lines or paragraphs are compared.
 
-    Repeated units that touch or overlap form a stretch. One of under `min_words` words stays, since
-    short lines also recur by chance; `min_words=1` removes boilerplate lines too.
+    Every repeated unit goes, however short. Where short lines recur for good reason, as in code or
+    verse, raise `min_words`: a stretch of touching repeats with fewer words then stays.
     """
 
     line_feeds: int = 1
     window_words: int | None = 35
     window_step: int = 16
-    min_words: int = 35
+    min_words: int = 1
 
     def __post_init__(self) -> None:
         if self.line_feeds < 1:
@@ -153,7 +154,7 @@ def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     begins, ends = np.concatenate(spans, axis=1)
     begins, ends = np.divmod(np.unique((begins << 32) + ends), 1 << 32)
 
-    digest_a, digest_b = (words.phrase_hashes(begins, ends, base) for base in PHRASE_BASES)
+    digest_a, digest_b = _digests(words, begins, ends)
     document = document_of[begins]
     return pa.record_batch(
         {
@@ -167,6 +168,19 @@ def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     )
 
 
+def _digests(words: Words, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Both halves of the digest of each range of words, with one space after every word."""
+    offsets = offsets_of(words.ends - words.starts + 1)
+    steps = np.zeros(len(words.data) + 1, np.int8)
+    steps[words.starts] += 1
+    steps[words.ends + 1] -= 1
+    spaced = words.data[steps[:-1].cumsum(dtype=np.int8).view(bool)]
+    spaced[offsets[1:] - 1] = ord(" ")
+    plain, bounds = spaced.tobytes(), zip(offsets[begins].tolist(), offsets[ends].tolist())
+    digests = [hashlib.blake2b(plain[start:end], digest_size=16).digest() for start, end in bounds]
+    return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+
+
 def _lines(words: Words, line_feeds: int) -> np.ndarray:
     """The first word and the end of every line or paragraph that has words."""
     following = np.searchsorted(words.starts, np.flatnonzero(words.data == 0x0A))

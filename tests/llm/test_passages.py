@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.llm import queries
 from tastemill.llm.passages import Units, mark_repeats, remove_repeats
+from tastemill.llm.tables import load_corpus_table
+from tastemill.llm.words import Words
 from tests.compare import assert_rows
 from tests.llm.corpus import CLASHING, documents, prose, with_clashing_columns, words
 
@@ -59,10 +63,35 @@ def test_a_fifty_word_passage_is_found_anywhere_in_a_line(spark):
         assert len(text.split()) <= 60 + 15
 
 
-def test_short_repeats_stay_unless_they_touch_a_long_one(spark):
+def test_a_whole_corpus_matches_brute_force(spark, small_tables):
+    seen, expected = set(), []
+    for doc_id, text, *_ in sorted(load_corpus_table(spark, small_tables, "documents").collect()):
+        lowered = text.lower().split()
+        bounds = np.cumsum([0, *(len(line.split()) for line in text.split("\n"))]).tolist()
+        units = {(begin, end) for begin, end in zip(bounds, bounds[1:]) if begin < end}
+        starts = np.arange(len(lowered) - 34)
+        lots = Words.of(pa.array([text.lower()])).phrase_hashes(starts, starts + 35)
+        chosen = {n + int(lots[n : n + 16].argmin()) for n in range(len(lots) - 15)}
+        gone = set()
+        for begin, end in sorted(units | {(n, n + 35) for n in chosen}):
+            if (unit := tuple(lowered[begin:end])) in seen:
+                gone.update(range(begin, end))
+            seen.add(unit)
+        expected.append((doc_id, [word for n, word in enumerate(text.split()) if n not in gone]))
+    rows = queries.deduplicated_texts(spark, small_tables).collect()
+    assert_rows([(row.doc_id, row.text.split()) for row in rows], expected)
+
+
+def test_lines_that_polynomial_hashes_confuse_both_stay(spark):
+    texts = [" ".join("ab"[(n.bit_count() + flip) % 2] for n in range(2_048)) for flip in (0, 1)]
+    assert cleaned(spark, texts, EVERY_LINE) == texts
+
+
+def test_short_repeats_go_unless_a_floor_is_set(spark):
     notice, body = prose(12, "notice"), prose(80, "body")
     texts = [f"{notice}\n{body}", f"{notice}\n{prose(80, 1)}", f"own words\n{notice}\n{body}"]
-    assert cleaned(spark, [*texts, texts[0]]) == [*texts[:2], "own words", ""]
+    assert cleaned(spark, [*texts, texts[0]]) == [texts[0], prose(80, 1), "own words", ""]
+    assert cleaned(spark, [*texts, texts[0]], Units(min_words=35)) == [*texts[:2], "own words", ""]
 
 
 def test_the_rank_decides_before_the_id(spark):
