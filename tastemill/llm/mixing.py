@@ -11,7 +11,7 @@
 All of it is DataFrame expressions, and all randomness is a hash of the seed, so reruns agree.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.frames import let, one_row_per_id, quotient, with_findings, with_offsets
 from tastemill.llm.words import word_count
-from tastemill.plans.ordering import top_k
 from tastemill.plans.scratch import materialize, materialize_measured
 from tastemill.plans.skew import spread
 
 Weights = Mapping[str | None, float] | Column
+# Prepares a table with one row per source for a join with the documents.
+PerSource = Callable[[DataFrame], DataFrame]
 
 # Levels of the splitting tree that a task descends before its nodes are dealt out again.
 _LEVELS_PER_STAGE = 8
 
-# Documents just beyond a source's target that are tried for the gap that is left before it.
-_GAP_CANDIDATES = 64
+# Sources whose few numbers each may be sent to every executor.
+_BROADCAST_SOURCES = 100_000
 
 
 @dataclass(frozen=True)
@@ -137,16 +138,19 @@ def _plan(
         .withColumn("weight", _weight_column(weights))
     )
     sources, measured = materialize_measured(
-        _with_quotas(_with_targets(weighted, recipe), recipe), n_blocks=F.sum("quota")
+        _with_quotas(_with_targets(weighted, recipe), recipe),
+        n_blocks=F.sum("quota"),
+        n_sources=F.count("*"),
     )
+    per_source = F.broadcast if measured["n_sources"] <= _BROADCAST_SOURCES else materialize
     n_words = (measured["n_blocks"] or 0) * recipe.block_words
     n_shards = max(recipe.min_shards, -(-n_words // recipe.shard_words))
 
-    named = sources.withColumnRenamed("source", "name")
+    named = per_source(sources.withColumnRenamed("source", "name"))
     documents = sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
     # The blocks grow out of a single row, so the planner would take them for small and broadcast.
     blocks = deal_blocks(sources, n_shards, recipe.seed).hint("merge")
-    dealt = _drawn_blocks(documents, recipe).join(blocks, ["source_no", "block"])
+    dealt = _drawn_blocks(documents, recipe, per_source).join(blocks, ["source_no", "block"])
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(recipe.seed), "shard", "epoch", "id"), "id", "epoch"
     )
@@ -201,7 +205,7 @@ def _with_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _drawn_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
+def _drawn_blocks(documents: DataFrame, recipe: Recipe, per_source: PerSource) -> DataFrame:
     """The uses of documents that make up each source's target, with their `block`."""
     epoch = F.explode(F.sequence(F.lit(0), F.col("passes") - 1)).alias("epoch")
     uses = documents.where("size > 0 AND passes > 0").select(
@@ -211,36 +215,29 @@ def _drawn_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     streams = with_offsets(uses, permuted, offset=F.col("size")).selectExpr(
         "source_no", "target", "offset - stream_start AS start", "id", "size", "epoch"
     )
-    fits = F.col("start") + F.col("size") <= F.col("target")
-    drawn = streams.where(fits).unionByName(_gap_fillers(streams.where(~fits)))
+    streams, fits = materialize(streams), F.col("start") + F.col("size") <= F.col("target")
+    drawn = streams.where(fits).unionByName(_gap_fillers(streams.where(~fits), per_source))
     return drawn.withColumn("block", quotient(F.col("start"), recipe.block_words))
 
 
-def _gap_fillers(beyond: DataFrame) -> DataFrame:
-    """What ends each source's stream nearer to its target: the document that would cross it, or
-    those after that one which still fit."""
-    waiting, target = F.col("waiting"), F.col("target")
-    crossing = F.slice(waiting, 1, 1)
-
-    def end_after(chosen: Column) -> Column:
-        return F.aggregate(chosen, waiting[0]["start"], lambda at, use: at + use["size"])
-
-    def add_if_it_fits(chosen: Column, use: Column) -> Column:
-        longer = F.concat(chosen, F.array(use.withField("start", end_after(chosen))))
-        return F.when(end_after(chosen) + use["size"] <= target, longer).otherwise(chosen)
-
-    def nearer(fitting: Column) -> Column:
-        overshoots_less = end_after(crossing) - target < target - end_after(fitting)
-        return F.when(overshoots_less, crossing).otherwise(fitting)
-
-    in_order = F.sort_array(F.collect_list(F.struct("start", "id", "size", "epoch")))
-    chosen = let(F.aggregate(waiting, F.slice(waiting, 1, 0), add_if_it_fits), nearer)
-    return (
-        top_k(beyond, ["source_no"], ["start"], _GAP_CANDIDATES, "rank")
-        .groupBy("source_no", "target")
-        .agg(in_order.alias("waiting"))
-        .select("source_no", "target", F.inline(chosen))
+def _gap_fillers(beyond: DataFrame, per_source: PerSource) -> DataFrame:
+    """What ends each source's stream nearer to its target: the document that would cross it, or a
+    second stream of all later ones that are no longer than the gap before it."""
+    crossing = beyond.where("start <= target")
+    gaps = per_source(crossing.select("source_no", F.col("start").alias("gap_start")))
+    short = beyond.join(gaps, "source_no").where("gap_start + size <= target")
+    packed = with_offsets(short, ["source_no", "start"], offset=F.col("size"))
+    bases = per_source(packed.groupBy("source_no").agg(F.min("offset").alias("base")))
+    fillers = materialize(
+        packed.join(bases, "source_no")
+        .withColumn("start", F.expr("gap_start + offset - base"))
+        .where("start + size / 2 < target")
+        .select(*beyond.columns)
     )
+    ends = fillers.groupBy("source_no").agg(F.max(F.expr("start + size")).alias("filled"))
+    is_nearer = F.expr("start + size - target < abs(target - coalesce(filled, start))")
+    nearer = crossing.join(ends, "source_no", "left").where(is_nearer).select(*beyond.columns)
+    return fillers.join(per_source(nearer), "source_no", "left_anti").unionByName(nearer)
 
 
 def deal_blocks(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:

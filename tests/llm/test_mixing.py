@@ -53,6 +53,28 @@ def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
     assert [draw.size for draw in mix.draws.collect()] == [20] * 45
 
 
+def test_any_number_of_short_documents_may_fill_the_gap(spark):
+    rows = [(n, "w " * (5_000 if n < 100 else 1), "s") for n in range(1_100)]
+    mix = mixing.plan_mix(spark.createDataFrame(rows, SCHEMA), {"s": 1}, Recipe(scale=0.001))
+    assert [draw.size for draw in mix.draws.collect()] == [1] * 501
+
+
+def test_targets_match_a_plain_resharing_loop(spark):
+    generator = np.random.default_rng(0)
+    sizes = {f"s{n:02}": int(size) for n, size in enumerate(generator.integers(1, 400, 30))}
+    weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(sizes)}
+    targets, open_sources, excess = Counter(), set(sizes), 1.5 * sum(sizes.values())
+    while excess > 1e-9:
+        total = sum(weights[source] for source in open_sources)
+        targets.update({source: excess * weights[source] / total for source in open_sources})
+        over = {s: targets[s] - 2 * sizes[s] for s in open_sources if targets[s] > 2 * sizes[s]}
+        targets.subtract(over)
+        open_sources, excess = open_sources - over.keys(), sum(over.values())
+    rows = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
+    mix = mixing.plan_mix(spark.createDataFrame(rows, SCHEMA), weights, Recipe(1.5, 2))
+    assert_rows(mix.documents.select("source", "target"), targets.items())
+
+
 def test_sources_without_a_weight_give_nothing(docs):
     recipe = Recipe(scale=0.1, min_shards=1, shard_words=400, block_words=50)
     mix = mixing.plan_mix(docs, {"b": 1, None: 3, "c": -1, "absent": 5}, recipe)
