@@ -5,9 +5,10 @@ in every lane (Bellare and Micciancio, 1997; Lewi, Kim, Maykov and Weis, 2019).
 not matter, a paragraph is inserted or deleted by adding or subtracting its vector, and the
 fingerprint of a collection is the sum of those of its texts.
 
-The first lanes are uniform, and tell different multisets apart. In the others a paragraph counts as
-+1 or -1, so their products estimate how many paragraphs two texts share. The width guards against
-accidents, not against an attacker who searches for collisions.
+The first lanes are uniform, and tell different multisets apart. One lane counts the paragraphs. The
+rest are rows of buckets, and a paragraph adds +1 or -1 to one bucket of each row, so the difference
+of two fingerprints shows how many paragraphs only one text has. The width guards against accidents,
+not against an attacker who searches for collisions.
 """
 
 import hashlib
@@ -22,18 +23,19 @@ from tastemill.llm.arrays import binary_array, bytes_of, starts_run
 from tastemill.llm.frames import unused_name
 from tastemill.llm.words import text_or_empty
 
-UNIFORM_LANES = 64
-SIGN_LANES = 192
-LANES = UNIFORM_LANES + SIGN_LANES
+UNIFORM_LANES = 63
+ROWS, BUCKETS = 3, 128
+LANES = UNIFORM_LANES + 1 + ROWS * BUCKETS
 
 _LANE = np.dtype("<i2")
-_HASH_BYTES = UNIFORM_LANES * _LANE.itemsize + SIGN_LANES // 8
+_COUNT_LANE = UNIFORM_LANES
+_HASH_BYTES = UNIFORM_LANES * _LANE.itemsize + ROWS
 # Paragraphs whose vectors are in memory at once.
 _STEP_PARAGRAPHS = 4_096
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The 512-byte fingerprint of a whole text of any length.
+    """The 896-byte fingerprint of a whole text of any length.
 
     A paragraph is what stands between line feeds, without the white space at its ends. Blank ones
     do not count, so null, empty and blank texts all have the zero fingerprint. Repeated ones count
@@ -64,19 +66,20 @@ def updated(
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """Estimate from two fingerprints the Jaccard similarity of their sets of paragraphs.
+    """Estimate from two fingerprints the Jaccard similarity of their multisets of paragraphs.
 
-    It lies between 0 and 1, usually within 0.05 of the truth. Equal fingerprints give exactly 1.
-    Null stands for the empty text, which has nothing in common with any other.
+    It lies between 0 and 1, and for texts of under 65,536 paragraphs usually within 0.05 of the
+    truth. Equal fingerprints give exactly 1. Null stands for the empty text, which has nothing in
+    common with any other.
     """
 
     @F.arrow_udf("double")
     def shared_share(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = (_lanes(side)[:, UNIFORM_LANES:] for side in (left, right))
-        pairs = (a, a), (a, b), (b, b)
-        aa, ab, bb = (np.einsum("ij,ij->i", *pair, dtype=np.int64) for pair in pairs)
-        union = aa + bb - ab
-        return pa.array(np.divide(ab, union, out=np.ones(len(ab)), where=union > 0).clip(0, 1))
+        a, b = _lanes(left), _lanes(right)
+        n_a, n_b = (side[:, _COUNT_LANE].astype(np.int64) % (1 << 16) for side in (a, b))
+        total = n_a + n_b
+        apart = _n_differing((a - b)[:, _COUNT_LANE + 1 :]).clip(np.abs(n_a - n_b), total)
+        return pa.array(np.divide(total - apart, total + apart, np.ones(len(a)), where=total > 0))
 
     return shared_share(first, second)
 
@@ -107,14 +110,33 @@ def collection_fingerprints(
     return lanes.groupBy(*keys).agg(packed.alias("fingerprint"))
 
 
+def _n_differing(buckets: np.ndarray) -> np.ndarray:
+    """Estimate, for each row of differences of buckets, how many paragraphs have caused them.
+
+    A bucket far above the others holds one repeated paragraph, and counts as it stands. In the
+    rest, distinct paragraphs partly cancel like the steps of a random walk. Such a walk moves
+    away from zero, on average, only while it stands there, which gives its length from its height.
+    """
+    heights = np.abs(buckets.astype(np.int32))
+    towers = heights > 4 * (np.median(heights, axis=1, keepdims=True) + 1)
+    usual = heights.mean(axis=1, where=~towers)
+    lengths, step = np.linspace(0, 50, 2_001, retstep=True)
+    middles = lengths[1:] - step / 2
+    expected = np.append(0, np.cumsum(np.i0(middles) * np.exp(-middles)) * step)
+    per_bucket = np.maximum(np.interp(usual, expected, lengths), np.pi / 2 * usual**2)
+    return per_bucket * BUCKETS + heights.sum(axis=1, where=towers) / ROWS
+
+
 def _summed_paragraphs(texts: pa.Array) -> np.ndarray:
     """One row of lanes per text."""
     sums = np.zeros((len(texts), LANES), _LANE)
     for owners, hashes in _hashed_paragraphs(texts):
-        uniform = hashes[:, : -SIGN_LANES // 8].view(_LANE)
-        signs = 2 * np.unpackbits(hashes[:, -SIGN_LANES // 8 :], axis=1).astype(_LANE) - 1
+        vectors, lots = np.zeros((len(owners), LANES), _LANE), hashes[:, -ROWS:].astype(np.int64)
+        vectors[:, :UNIFORM_LANES], vectors[:, _COUNT_LANE] = hashes[:, :-ROWS].view(_LANE), 1
+        buckets = _COUNT_LANE + 1 + np.arange(ROWS) * BUCKETS + lots % BUCKETS
+        np.put_along_axis(vectors, buckets, np.where(lots < 128, 1, -1), axis=1)
         firsts = np.flatnonzero(starts_run(owners))
-        sums[owners[firsts]] += np.add.reduceat(np.hstack([uniform, signs]), firsts, dtype=_LANE)
+        sums[owners[firsts]] += np.add.reduceat(vectors, firsts, dtype=_LANE)
     return sums
 
 

@@ -12,14 +12,15 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 
 
 def plain_fingerprint(text: str | None) -> bytes:
-    lanes = [0] * 256
+    lanes = [0] * 448
     for paragraph in (text or "").encode().split(b"\n"):
         if paragraph.strip():
-            digest = hashlib.shake_128(paragraph.strip()).digest(152)
-            signs = [1 if bit == "1" else -1 for byte in digest[128:] for bit in f"{byte:08b}"]
-            vector = [*struct.unpack("<64H", digest[:128]), *signs]
+            digest = hashlib.shake_128(paragraph.strip()).digest(129)
+            vector = [*struct.unpack("<63H", digest[:126]), 1]
+            for lot in digest[126:]:
+                vector += [(lot == bucket) - (lot == bucket + 128) for bucket in range(128)]
             lanes = [(total + value) % 65_536 for total, value in zip(lanes, vector)]
-    return struct.pack("<256H", *lanes)
+    return struct.pack("<448H", *lanes)
 
 
 def test_matches_a_plain_sum_on_odd_and_long_texts(spark):
@@ -58,6 +59,16 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert [found[0], *found[4:]] == [1, 1, 0]
 
 
+@pytest.mark.parametrize("n", [40, 2_000])
+def test_likeness_counts_repeated_paragraphs_linearly(spark, n):
+    one, other = ("\n".join(f"{side} {number}" for number in range(n)) for side in "ab")
+    stars = "\n* * *" * (n // 2)
+    pairs = [(one + stars, other + stars), (one + stars, one), (one, other), (stars, stars * 2)]
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    found = [row[0] for row in frame.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
+    assert found == pytest.approx([1 / 5, 2 / 3, 0, 1 / 2], abs=0.1)
+
+
 def test_a_collection_is_the_sum_of_its_texts(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a\nb"), (1, "a"), (1, None), (None, "c")]))
     expected = [(1, plain_fingerprint("a\na\nb")), (None, plain_fingerprint("c"))]
