@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # A comment; an element whose content is not markup or never shown; a tag; a declaration. Each ends
 # with the input at the latest, which keeps the search linear.
@@ -17,7 +18,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Elements by how HTML treats them: within a line, without an end tag, and without readable text.
+# Elements by how HTML treats them: as a block, within a line, without an end tag, and without
+# readable text. Any other element is a block unless it stands in running text.
+_BLOCK = frozenset(
+    "address article aside blockquote body br caption center dd details dialog div dl dt fieldset"
+    " figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main"
+    " menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark"
     " math nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var"
@@ -25,7 +32,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREADABLE = frozenset("audio button canvas datalist object select svg template video".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag ends. Any block ends a paragraph or a heading, too.
 _IMPLIED_ENDS = {
@@ -37,7 +44,8 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_ENDED_BY_ANY_BLOCK = _HEADINGS | {"p"}
+_ENDED_BY_ANY_BLOCK = HEADINGS | {"p"}
+_RUNNING_TEXT = _ENDED_BY_ANY_BLOCK | {"li", "pre"}
 
 _NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop")
 
@@ -54,12 +62,14 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """The text between two block tags, in the `element` of that number."""
+    """The text between two block tags, in the `element` of that number. If all of it lies in one
+    inline element, `names` are that one's."""
 
     text: str
     element: int
     link_share: float
     n_links: int
+    names: str
 
 
 def parse(page: str) -> tuple[list[Element], list[Block]]:
@@ -78,20 +88,31 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
     return reader.elements, reader.blocks
 
 
+class _Open(NamedTuple):
+    """An open tag, the block element that it lies in, and the names of the inline one."""
+
+    tag: str
+    element: int
+    hidden: bool
+    names: str
+
+
 class _Reader:
-    """The open tags, each with the block element that it lies in and whether it is out of sight."""
+    """The open tags, and what the current block has gathered."""
 
     def __init__(self) -> None:
         self.elements = [Element("", "", 0, 0)]
         self.blocks: list[Block] = []
-        self._open = [("", 0, False)]
+        self._open = [_Open("", 0, False, "")]
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_texts: list[str] = []
+        self._inline_names: set[str] = set()
 
     def start(self, tag: str, source: str) -> None:
         foreign = self._n_open["math"] or self._n_open["svg"]
-        in_line = tag in _INLINE or tag in _UNREADABLE or foreign
+        in_text = tag not in _BLOCK and (self._inline_names or self._current().tag in _RUNNING_TEXT)
+        in_line = tag in _INLINE or tag in _UNREADABLE or foreign or in_text
         if not in_line:
             self.end_block()
         if tag in _VOID or (source[-1:] == "/" and source[-2:-1] in " \"'"):
@@ -104,39 +125,45 @@ class _Reader:
         ):
             self._close(outer)
 
-        _, element, hidden = self._open[-1]
+        _, element, hidden, outer_names = self._open[-1]
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
+        # The id of a heading or paragraph is an anchor, named after its topic.
+        if tag in _ENDED_BY_ANY_BLOCK:
+            attributes.pop("id", None)
+        names = " ".join(attributes[name] for name in _NAMING_ATTRIBUTES if name in attributes)
         if not in_line:
-            names = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
             self.elements.append(Element(tag, names, element, self._current().depth + 1))
             element = len(self.elements) - 1
         hidden = hidden or tag in _UNREADABLE or _is_hidden(attributes)
-        self._open.append((tag, element, hidden))
+        self._open.append(_Open(tag, element, hidden, (outer_names or names) if in_line else ""))
         self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in ("p", "br"):
             self.end_block()
-        if tag in _HEADINGS and self._current().tag in _HEADINGS:
+        if tag in HEADINGS and self._current().tag in HEADINGS:
             tag = self._current().tag
         # A stray end of an inline element must not end the blocks that were opened inside it.
-        self._close(tag, within_block=tag in _INLINE and tag != "a" and not self._open[-1][2])
+        self._close(tag, within_block=tag in _INLINE and tag != "a" and not self._open[-1].hidden)
 
     def add_text(self, source: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].hidden:
             text = _decoded(source)
             self._texts.append(text)
-            if self._n_open["a"] and text.strip():
-                self._link_texts.append(text)
+            if text.strip():
+                self._inline_names.add(self._open[-1].names)
+                if self._n_open["a"]:
+                    self._link_texts.append(text)
 
     def end_block(self) -> None:
         if self._texts:
             text, linked = " ".join("".join(self._texts).split()), " ".join(self._link_texts)
             if text:
                 link_share = min(len(" ".join(linked.split())) / len(text), 1.0)
-                element = self._open[-1][1]
-                self.blocks.append(Block(text, element, link_share, len(self._link_texts)))
-            self._texts, self._link_texts = [], []
+                names = self._inline_names.pop() if len(self._inline_names) == 1 else ""
+                element, n_links = self._open[-1].element, len(self._link_texts)
+                self.blocks.append(Block(text, element, link_share, n_links, names))
+            self._texts, self._link_texts, self._inline_names = [], [], set()
 
     def _current(self) -> Element:
         return self.elements[self._open[-1][1]]
@@ -145,7 +172,7 @@ class _Reader:
         """End the innermost open `tag`, if there is one, and whatever is still open inside it."""
         remaining = self._n_open[tag] - 1
         while 0 <= remaining < self._n_open[tag]:
-            if self._open[-1][1] != self._open[-2][1]:
+            if self._open[-1].element != self._open[-2].element:
                 if within_block:
                     return
                 self.end_block()

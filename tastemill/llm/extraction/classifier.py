@@ -1,29 +1,13 @@
-"""How much each block of a page looks like content, from its text and its place in the tree."""
+"""How much each block of a page looks like content, from its text and its place in the outline."""
 
-import itertools
 import operator
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from tastemill.llm.extraction.blocks import Block, Element
+from tastemill.llm.extraction.outline import PARAGRAPH_CHARS, Outline, is_punctuated, name_verdict
 
-# Words in tags, ids, classes and roles that mark what surrounds an article, the page's header, and
-# the article itself.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense adslot advert adverts advertisement advertising alert aside breadcrumb"
-    " breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie"
-    " cookies copyright dialog disclaimer discussion disqus foot footer form gdpr login menu"
-    " menubar modal nav navbar navigation newsletter notice overlay pager pagination popup promo"
-    " rail recommended related replies reply respond search share sharing side sidebar signup"
-    " social sponsor sponsored subscribe tags toolbar topbar trending widget".split()
-)
-_HEADER_WORDS = frozenset("banner header masthead".split())
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-
-# Class names that describe a page's state or topic, such as `has-sidebar` or `tag-social`.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)"
     r"|our newsletter|leave a (?:comment|reply)",
@@ -31,55 +15,43 @@ _NOTICE = re.compile(
 )
 _ADVERT_LABELS = frozenset({"ad", "advert", "advertisement", "sponsored", "sponsored content"})
 
-# Elements that are one piece of text, or part of one, rather than a container of several.
-_TEXT_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-
-# The characters of a full paragraph. Longer ones gain no more, and are never mere notices.
-_PARAGRAPH_CHARS = 300
-
 
 @dataclass(frozen=True)
 class Weights:
-    """A linear classifier's weights, in hundredths of the log-odds that a block is content.
+    """A linear classifier's weights, in hundredths of the log-odds that a block is content. The
+    defaults were fitted by `train_weights`, on generated pages of many layouts.
 
-    `furniture` is for a block inside a menu, advert, comment or the like, `landmark` for one inside
-    an element that is marked as content, and `core` for one inside the element that holds the most
-    running text. If that is an `<article>`, the blocks outside it get `beside_article`. `length`
-    and `links` scale with the block's size and with the share of it that is link text.
+    The weights from `core` to `inset` are for the places of an `Outline`. `bare_inset` is for text
+    in an inset that is not in a paragraph, and `closing_inset` for an inset after the main flow.
+    `length` and `links` scale with the block's size and with the share of it that is link text.
 
     Labeling two blocks differently costs `neighbors` if one follows the other, plus `proximity`
     divided by how far apart they are in the tree.
     """
 
-    bias: int = -300
-    furniture: int = -1400
-    landmark: int = 100
-    core: int = 450
-    beside_article: int = -250
-    length: int = 250
-    headline: int = 280
-    links: int = -380
-    link_list: int = -350
-    notice: int = -200
-    advert_label: int = -700
+    bias: int = -899
+    core: int = 1075
+    furniture: int = -1060
+    named: int = -941
+    hinted: int = -479
+    thread: int = -1151
+    inset: int = -330
+    bare_inset: int = -879
+    closing_inset: int = -612
+    length: int = 304
+    punctuated: int = 143
+    headline: int = 474
+    links: int = -295
+    link_list: int = -475
+    link_item: int = -508
+    notice: int = -801
+    advert_label: int = -619
     neighbors: int = 20
     proximity: int = 100
 
 
 # The weights that belong to a block's features, in the order of `block_features`.
-FEATURES = (
-    "bias",
-    "furniture",
-    "landmark",
-    "core",
-    "beside_article",
-    "length",
-    "headline",
-    "links",
-    "link_list",
-    "notice",
-    "advert_label",
-)
+FEATURES = tuple(field.name for field in fields(Weights))[:-2]
 feature_weights = operator.attrgetter(*FEATURES)
 
 
@@ -93,155 +65,37 @@ def content_gains(
 
 def block_features(elements: Sequence[Element], blocks: Sequence[Block]) -> list[tuple[float, ...]]:
     """The values of the `FEATURES` for each block, all between 0 and 1."""
-    tree = _Tree(elements, blocks)
-    words = [_naming_words(element) for element in elements]
-    in_landmark = tree.inside([not own.isdisjoint(_CONTENT_WORDS) for own in words])
-    in_furniture = _in_furniture(tree, words, in_landmark)
-    core = _core(tree, in_furniture, in_landmark)
-    in_core = tree.inside([core is not None and _continues(elements[core], e) for e in elements])
-    has_article = core is not None and elements[core].tag == "article"
-    if not any(itertools.compress(in_core, tree.tagged("h1"))):
-        # An article without a headline of its own takes the one that stands right above it.
-        for above, below in itertools.pairwise(block.element for block in blocks):
-            in_core[above] |= elements[above].tag == "h1" and in_core[below]
-
-    def features(block: Block) -> tuple[float, ...]:
-        at, short = block.element, len(block.text) < _PARAGRAPH_CHARS
-        headline = elements[at].tag == "h1"
+    outline = Outline(elements, blocks)
+
+    def is_in_flow(block: Block) -> bool:
+        at = block.element
+        is_apart = outline.in_inset[at] or outline.in_furniture[at] or outline.in_named[at]
+        return outline.in_core[at] and not is_apart and block.link_share < 1
+
+    last_in_flow = max((n for n, block in enumerate(blocks) if is_in_flow(block)), default=0)
+
+    def features(number: int, block: Block) -> tuple[float, ...]:
+        at, short = block.element, len(block.text) < PARAGRAPH_CHARS
+        named, hinted = name_verdict(block.names)
+        is_paragraph = outline.in_core[at] and not outline.is_bare(block)
         return (
             1,
-            in_furniture[at],
-            in_landmark[at],
-            in_core[at],
-            has_article and not in_core[at] and not headline,
-            min(len(block.text) / _PARAGRAPH_CHARS, 1),
-            headline,
+            outline.in_core[at],
+            outline.in_furniture[at],
+            outline.in_named[at] or named,
+            outline.in_hinted[at] or hinted,
+            outline.in_thread[at],
+            outline.in_inset[at],
+            (outline.in_inset[at] or bool(block.names)) and outline.is_bare(block),
+            outline.in_inset[at] and number > last_in_flow,
+            min(len(block.text) / PARAGRAPH_CHARS, 1),
+            is_punctuated(block),
+            elements[at].tag == "h1",
             block.link_share,
-            block.n_links >= 3 and block.link_share > 0.6,
-            short and _NOTICE.search(block.text) is not None,
+            block.link_share > 0.6 and block.n_links >= 3,
+            block.link_share > 0.6 and elements[at].tag == "li",
+            short and not is_paragraph and _NOTICE.search(block.text) is not None,
             short and block.text.lower() in _ADVERT_LABELS,
         )
 
-    return [features(block) for block in blocks]
-
-
-@dataclass(frozen=True)
-class _Tree:
-    elements: Sequence[Element]
-    blocks: Sequence[Block]
-
-    def inside(self, marked: Sequence[bool]) -> list[bool]:
-        """Whether each element, or one around it, is marked."""
-        result = list(marked)
-        for number, element in enumerate(self.elements):
-            result[number] = result[number] or result[element.parent]
-        return result
-
-    def totals(self, own: Sequence[float]) -> list[float]:
-        """The sum over each element and all within it."""
-        result = list(own)
-        for number in range(len(result) - 1, 0, -1):
-            result[self.elements[number].parent] += result[number]
-        return result
-
-    def tagged(self, *tags: str) -> list[bool]:
-        return [element.tag in tags for element in self.elements]
-
-    def prose(self) -> list[float]:
-        """The characters outside links that stand directly in each element."""
-        result = [0.0] * len(self.elements)
-        for block in self.blocks:
-            result[block.element] += len(block.text) * (1 - block.link_share)
-        return result
-
-
-def _naming_words(element: Element) -> frozenset[str]:
-    is_plain = element.names.isspace() and element.tag.isalnum()
-    if is_plain or element.tag in ("html", "body", "main"):
-        return frozenset([element.tag])
-    names = _DESCRIPTIVE_NAME.sub("", element.names)
-    return frozenset(word.lower() for word in _WORD.findall(f"{element.tag} {names}"))
-
-
-def _in_furniture(
-    tree: _Tree, words: Sequence[frozenset[str]], in_landmark: Sequence[bool]
-) -> list[bool]:
-    """Whether each element belongs to what surrounds the article.
-
-    A header inside an article holds its title, and an article inside another is a comment. If the
-    marks would leave a page next to nothing, those on its wrappers are void: some sites put
-    everything in one form, or in an element named after their layout.
-    """
-    in_article = tree.inside(tree.tagged("article"))
-
-    def is_marked(element: Element, own: frozenset[str]) -> bool:
-        if element.tag == "article" and in_article[element.parent]:
-            return True
-        titles_content = in_article[element.parent] or (own & _CONTENT_WORDS) - {"main"}
-        return bool(own & _FURNITURE_WORDS or (own & _HEADER_WORDS and not titles_content))
-
-    marked = list(map(is_marked, tree.elements, words))
-    result, prose = tree.inside(marked), tree.prose()
-    free = [number for number, n_chars in enumerate(prose) if n_chars and not result[number]]
-    if any(in_landmark[number] for number in free):
-        return result
-    within = tree.totals(prose)
-    most = max(0.8 * within[0], _PARAGRAPH_CHARS)
-    has_title = tree.totals(tree.tagged("main", "h1"))
-    wrappers = [
-        n_chars >= most and (titled or element.tag == "form")
-        for element, n_chars, titled in zip(tree.elements, within, has_title)
-    ]
-    return tree.inside([mark and not wrapper for mark, wrapper in zip(marked, wrappers)])
-
-
-def _core(tree: _Tree, in_furniture: Sequence[bool], in_landmark: Sequence[bool]) -> int | None:
-    """The container with the most running text directly in it, or the article around that one.
-
-    Text counts half for the next container out, and more near the headline or in a landmark. An
-    article with a headline and more goes before all else, however long the talk beside it.
-    """
-    elements = tree.elements
-    own_blocks = [0] * len(elements)
-    for block in tree.blocks:
-        own_blocks[block.element] += 1
-    container = [0] * len(elements)
-    n_blocks = tree.totals(own_blocks)
-    for number, element in enumerate(elements):
-        holds_several = n_blocks[number] > 1 and element.tag not in _TEXT_TAGS
-        is_container = holds_several or element.tag in ("article", "main")
-        container[number] = number if is_container else container[element.parent]
-
-    direct, nested = [0.0] * len(elements), [0.0] * len(elements)
-    for number, n_chars in enumerate(tree.prose()):
-        if not in_furniture[number]:
-            direct[container[number]] += n_chars
-            if container[number]:
-                nested[container[elements[container[number]].parent]] += n_chars
-    headlines = [is_h1 and not out for is_h1, out in zip(tree.tagged("h1"), in_furniture)]
-    titles, headed = tree.totals(headlines), set(itertools.compress(container, headlines))
-    in_article = tree.inside(tree.tagged("article"))
-    scores = [
-        (direct[number] * (4 if number in headed else 1) + nested[number] / 2)
-        * (1.5 if titles[number] else 1)
-        * (1 + in_landmark[number] + 2 * in_article[number])
-        for number in range(len(elements))
-    ]
-    if not any(scores):
-        return None
-    within = tree.totals(direct)
-    titled = [
-        number
-        for number, element in enumerate(elements)
-        if element.tag == "article" and titles[number] and n_blocks[number] > 1
-    ]
-    core = max(titled, key=within.__getitem__, default=scores.index(max(scores)))
-    while in_article[core] and elements[core].tag != "article":
-        core = elements[core].parent
-    return core
-
-
-def _continues(core: Element, other: Element) -> bool:
-    """Whether an element is the core, or a sibling that is made like it, as sections often are."""
-    is_named = core.tag == "section" or bool(core.names.strip())
-    return other is core or (is_named and core.tag != "article" and other == core)
+    return [features(number, block) for number, block in enumerate(blocks)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tastemill.llm.arrays import text_slices
-from tastemill.llm.extraction.blocks import Block, Element, parse
+from tastemill.llm.extraction.blocks import HEADINGS, Block, Element, parse
 from tastemill.llm.extraction.classifier import Weights, content_gains
 from tastemill.llm.extraction.min_cut import source_side
 from tastemill.llm.words import text_or_empty
@@ -58,6 +58,9 @@ def _smoothness_edges(
     for number, block in enumerate(blocks):
         if number:
             steps = _distance(elements, blocks[number - 1].element, block.element)
+            if elements[blocks[number - 1].element].tag in HEADINGS - {"h1"}:
+                # A subheading belongs to whatever follows it.
+                yield number - 1, number, 3 * weights.proximity
             yield number - 1, number, weights.neighbors + weights.proximity // max(steps - 1, 1)
         parent = elements[block.element].parent
         if last_under.get(parent, number) < number - 1:

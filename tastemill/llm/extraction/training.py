@@ -20,8 +20,8 @@ from tastemill.llm.extraction.blocks import parse
 from tastemill.llm.extraction.classifier import FEATURES, Weights, block_features, feature_weights
 from tastemill.llm.words import text_or_empty
 
-# Shares are rounded to this many steps. With eight flags and the label, that allows 225,792 kinds.
-_STEPS = 20
+# Shares are rounded to this many steps.
+_STEPS = 10
 # Weights are in hundredths of the log-odds.
 _UNIT = 100
 

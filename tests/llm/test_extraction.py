@@ -1,15 +1,17 @@
 """Main-text extraction. All pages are made up for the tests."""
 
+import dataclasses
 import itertools
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.llm.extraction.classifier import Weights
+from tastemill.llm.extraction.classifier import FEATURES, Weights
 from tastemill.llm.extraction.main_text import extract, main_text
 from tastemill.llm.extraction.min_cut import source_side
 from tastemill.llm.extraction.training import train_weights
+from tests.llm import layouts
 from tests.llm.corpus import prose, with_clashing_columns
 
 ONE, TWO, OTHER = prose(40, 1), prose(25, 2), prose(45, "other")
@@ -67,6 +69,57 @@ def test_the_article_is_found_in_every_layout(layout):
     assert extract(LAYOUTS[layout]) == TEXT
 
 
+PARAGRAPHS = f"<p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
+MISLEADING = {
+    "named_wrapper": f'<div class="layout right-sidebar"><article><h2>Title</h2>{PARAGRAPHS}',
+    "named_wrapper_and_footer": (
+        f'<div class="layout right-sidebar"><article>{BODY}</article></div><footer><p>{OTHER}'
+    ),
+    "named_article": f'<article class="post comments-open">{BODY}</article><div><p>{OTHER}</div>',
+    "heading_with_a_topic": f'<article><h1>Title</h1><p>{ONE}<h2 id="binary-search">Short.<p>{TWO}',
+    "longer_comments": f"<div><h2>Title</h2>{PARAGRAPHS}</div><div>{f'<p>{OTHER}</p>' * 3}</div>",
+    "boxed_comments": f"<div><h2>Title</h2>{PARAGRAPHS}</div>{f'<div><p>{OTHER}</p></div>' * 3}",
+    "foreign_comments": f'<article>{BODY}<div class="kommentare"><p>{OTHER}</p></div></article>',
+    "custom_inline_element": f"<article>{BODY.replace('Short', 'S<x-term>hor</x-term>t')}",
+    **{
+        f"section_{topic}": f'<article><h1>Title<p>{ONE}<section id="{topic}"><h2>Short.<p>{TWO}'
+        for topic in ("related-work", "discussion", "side-effects")
+    },
+    **{
+        f"advert_in_{tag}": "<article>"
+        + BODY.replace("<p>Short", f'<{tag} class="{name}">{OTHER}</{tag}><p>Short')
+        for tag, name in (("div", "werbung"), ("ins", "advert"))
+    },
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_names_alone_neither_lose_an_article_nor_save_an_advert(layout):
+    assert extract(f"<html><body><nav>{MENU}</nav>{MISLEADING[layout]}") == TEXT
+
+
+def precision_and_recall(pages: list[tuple[str, str]], weights: Weights) -> tuple[float, float]:
+    found, wanted = (
+        {(number, line) for number, text in enumerate(texts) for line in text.splitlines()}
+        for texts in ([extract(page, weights) for page, _ in pages], [text for _, text in pages])
+    )
+    return len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+
+
+@pytest.mark.parametrize("scrambled", [False, True])
+def test_held_out_layouts_are_read_well_and_worse_without_smoothness(scrambled):
+    pages = layouts.pages(layouts.HELD_OUT_FRAMES, 300, scrambled)
+    smoothed = precision_and_recall(pages, Weights())
+    assert smoothed[0] >= (0.93 if scrambled else 0.97) and smoothed[1] >= 0.99
+    assert sum(precision_and_recall(pages, Weights(neighbors=0, proximity=0))) < sum(smoothed)
+
+
+def test_the_default_weights_are_the_fitted_ones(spark):
+    pages = spark.createDataFrame(layouts.training_pages(), "html string, text string")
+    fitted = train_weights(pages, Weights(**dict.fromkeys(FEATURES, 0)))
+    assert dataclasses.asdict(fitted) == pytest.approx(dataclasses.asdict(Weights()), abs=1)
+
+
 def test_references_white_space_and_inline_tags():
     page = "<article><p title='a > b'> a&amp;lt;&#x1F600;\n\t<i>b</i>c &nbsp;1 < 2 <ul><li>d<li>e"
     assert extract(page) == "a&lt;😀 bc 1 < 2\nd\ne"
