@@ -25,6 +25,8 @@ from tastemill.llm.pieces.model import Kind, PieceModel
 _UNKNOWN_PENALTY = 10.0
 # Words that advance together; more would fall out of the processor's cache.
 _STEP_WORDS = 4_096
+# The characters beyond which a word is searched alone, in windows.
+_LONG_WORD_CHARS = 4_096
 # A window of a long word holds at least this many pieces, and shares its last few with the next.
 _WINDOW_PIECES, _SHARED_PIECES = 64, 8
 
@@ -103,11 +105,13 @@ class Encoder:
 
         piece_ending_at = np.empty(len(code_points), np.int32)
         for run in run_slices(lengths[by_length]):
-            for first in range(run.start, run.stop, _STEP_WORDS):
-                together = by_length[first : min(first + _STEP_WORDS, run.stop)]
-                places = starts[together] + np.arange(lengths[together[0]])[:, None]
-                in_windows = len(together) == 1 and self._transitions is not None
-                search = self._path_in_windows if in_windows else self._best_paths
+            length = lengths[by_length[run.start]]
+            in_windows = self._transitions is not None and length > _LONG_WORD_CHARS
+            search = self._path_in_windows if in_windows else self._best_paths
+            n_words = 1 if in_windows else _STEP_WORDS
+            for first in range(run.start, run.stop, n_words):
+                together = by_length[first : min(first + n_words, run.stop)]
+                places = starts[together] + np.arange(length)[:, None]
                 piece_ending_at[places] = search(code_points[places])
 
         of_byte = piece_ending_at[characters_before[1:] - 1]
