@@ -24,6 +24,8 @@ from tastemill.llm.tables import load_corpus_table
 from tastemill.plans.scratch import materialize, scratch_scope
 from tastemill.session import build_session
 
+_TOKEN_COLUMNS = ("token_ids", "n_tokens", "round_trip")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects; it learns from the labeled documents in `sf_dir`.
@@ -43,7 +45,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage only in the document with the smallest id, and update `n_chars`.
+    """Leave each line and long passage only where it occurs first by id, and update `n_chars`.
 
     A document of which nothing remains goes. Rows that repeat an id become one. Rows without an id,
     and texts that were null or empty before, stay as they are.
@@ -70,9 +72,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by `token_ids`, with `n_tokens` and the check `round_trip`.
 
-    Repeated rows all stay. Null and empty texts have no tokens.
+    Repeated rows all stay. Null and empty texts have no tokens. If an extra column has one of the
+    three names, it keeps it, and the new column's name gets a trailing underscore.
     """
-    return queries.load_tokenizer().tokenize(docs).drop("text")
+    taken = [name for name in docs.columns if name.lower() in _TOKEN_COLUMNS]
+    aside = {name: unused_name(docs, name.lower()) for name in taken}
+    tokenized = queries.load_tokenizer().tokenize(docs.withColumnsRenamed(aside))
+    added = [unused_name(docs, name) for name in tokenized.columns[len(docs.columns) :]]
+    return tokenized.toDF(*docs.columns, *added).drop("text")
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tastemill.llm.tables import SCHEMAS, load_corpus_table
 from tastemill.plans.scratch import materialize
+from tests.compare import assert_rows
 from tests.llm.corpus import CLASHING, odd_rows, with_clashing_columns
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -51,6 +52,33 @@ def test_odd_rows_and_clashing_columns(spark, odd_corpus, side_by_side, name):
     side_by_side(check, name)
 
 
+@pytest.mark.parametrize("name", STAGES)
+def test_null_repeated_and_idless_rows_meet_their_stated_fate(
+    spark, empty_corpus, side_by_side, name
+):
+    given = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "a b"), (None, "a b"), (None, "a b")]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in given]
+    docs = spark.createDataFrame(rows, SCHEMAS["documents"]).selectExpr("*", "-1 AS n_tokens")
+    fates = {
+        # Without labels every text scores exactly one half.
+        "quality_classifier": given,
+        "ngram_jaccard_join": given[:3] + given[5:],
+        "substring_dedup": given[:3] + given[5:],
+        "sentencepiece": [(doc_id, len((text or "").split())) for doc_id, text in given],
+    }
+
+    def check(stage: str) -> None:
+        result = materialize(STAGES[stage](spark, docs, empty_corpus))
+        assert {row.n_tokens for row in result.collect()} == {-1}
+        if stage == "source_mixing":
+            assert sorted(row.doc_id for row in result.collect()) in ([3, 3, 4], [3, 4, 4])
+        else:
+            outcome = "n_tokens_" if stage == "sentencepiece" else "text"
+            assert_rows(result.select("doc_id", outcome), fates[stage])
+
+    side_by_side(check, name)
+
+
 def test_cutting_passages_runs_python_once_per_task(spark, odd_corpus):
     docs = load_corpus_table(spark, odd_corpus, "documents")
     plan = corpus_pipeline.cut_repeated_passages(spark, docs, odd_corpus)._jdf.queryExecution()

@@ -1,11 +1,16 @@
 """The quality classifier."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tastemill.llm import queries
+from tastemill.llm import quality, queries
 from tastemill.llm.quality import QualityModel, Training
 from tastemill.llm.tables import load_corpus_table
+from tastemill.llm.words import Words
 from tests.compare import assert_rows
 from tests.llm.corpus import CLASHING, documents, prose, with_clashing_columns
 
@@ -37,6 +42,32 @@ def test_held_out_accuracy(spark, medium_tables):
         assert len(hits) > 10 and np.mean(hits) >= 0.95
 
 
+def test_training_and_scores_match_a_plain_ftrl_loop(examples):
+    def vector(text: str) -> dict[int, float]:
+        counts = Counter(quality._features(Words.of(pa.array([text]))).ravel().tolist())
+        return {feature: n / (len(text.split()) + 8) for feature, n in counts.items()} | {-1: 1.0}
+
+    def weight(feature: int) -> float:
+        excess = math.copysign(max(abs(sums[feature]) - 0.01, 0), sums[feature])
+        return -excess / ((0.1 + math.sqrt(squares[feature])) / 2.0 + 0.01)
+
+    def chance(text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(f) * x for f, x in vector(text).items())))
+
+    rows = sorted(examples[0].join(examples[1], "doc_id").select("text", "quality").collect())
+    sums, squares = Counter(), Counter()
+    for text, label in (rows[n] for n in np.random.default_rng(0).permutation(len(rows))):
+        error = chance(text) - label
+        for feature, value in vector(text).items():
+            slope, before = error * value, squares[feature]
+            step = (math.sqrt(before + slope**2) - math.sqrt(before)) / 2.0
+            sums[feature] += slope - step * weight(feature)
+            squares[feature] += slope**2
+    trained = QualityModel.train(*examples, Training(epochs=1))
+    found = examples[0].select("text", trained.score("text"))
+    assert_rows(found, [(text, chance(text)) for text, _ in rows], tolerance=1e-5)
+
+
 def test_odd_labels_and_partitioning_change_nothing(spark, examples, model):
     docs, labels = examples
     more_docs = documents(spark, [(300, "a"), (301, "b"), (302, "c"), (None, "d")])
