@@ -2,7 +2,6 @@
 
 import heapq
 import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -11,13 +10,20 @@ import pyarrow as pa
 
 from tastemill.kernels.arrow import column, keyed, matrix
 from tastemill.kernels.graphs import smallest_reachable
-from tastemill.kernels.hashing import xxhash64
+from tastemill.kernels.regions import split
 
 # Distances are compared after rounding to so many steps per unit.
-_STEPS_PER_UNIT = 1e9
+STEPS_PER_UNIT = 1e9
 
-# The share of occupied slots at which the centroids are sorted anew.
-_SORT_BELOW = 0.75
+# What orders merges: the rounded distance, the smaller id and the larger one. The lowest is first.
+Priority = tuple[float, int, int]
+BEFORE_ALL, AFTER_ALL = (-1.0, 0, 0), (math.inf, 2**63 - 1, 2**63 - 1)
+_PRIORITY = pa.struct({"distance": pa.float64(), "cluster_a": pa.int64(), "cluster_b": pa.int64()})
+
+# The centroids in one leaf of the index.
+_LEAF_POINTS = 512
+# The share of occupied slots at which the index is built anew.
+_REBUILD_BELOW = 0.7
 
 
 class Merge(NamedTuple):
@@ -27,59 +33,85 @@ class Merge(NamedTuple):
     a: int
     b: int
     size: int
+    centroid: list[float]
 
 
 class _Centroids:
-    """Centroids sorted along their widest axis, so that a search within `reach` reads one slab.
+    """Centroids in the leaves of a k-d tree. A search reads its own leaf, and then only those whose
+    bounding boxes come nearer than what it has found.
 
-    A centroid that moves keeps its slot, and the slab widens by the farthest move. The slot of one
-    that is gone holds NaN, which fails every comparison, until the rest are sorted anew.
+    A centroid that moves keeps its slot, and its leaf's box grows with it. The slot of one that is
+    gone holds NaN, which fails every comparison, until the tree is built anew.
     """
 
     def __init__(self, points: np.ndarray, reach: float) -> None:
         self._reach = _tying_with(reach)
-        self._sort(np.arange(len(points)), points.T)
-
-    def _sort(self, numbers: np.ndarray, values: np.ndarray) -> None:
-        self._axis = int(np.ptp(values, axis=1).argmax())
-        order = values[self._axis].argsort()
-        self._numbers, self._values = numbers[order], values.take(order, axis=1)
-        self._slots = {number: slot for slot, number in enumerate(self._numbers.tolist())}
-        self._keys, self._drift = self._values[self._axis].tolist(), 0.0
+        self._build(np.arange(len(points)), points)
+
+    def _build(self, numbers: np.ndarray, points: np.ndarray) -> None:
+        leaves = split(points, np.ones(len(points)), -(-len(points) // _LEAF_POINTS))[2]
+        self._numbers = [numbers[leaf] for leaf in leaves]
+        self._values = [points[leaf].T.copy() for leaf in leaves]
+        self._low = np.column_stack([values.min(axis=1) for values in self._values])
+        self._high = np.column_stack([values.max(axis=1) for values in self._values])
+        self._slots = {
+            number: (leaf, slot)
+            for leaf, own in enumerate(self._numbers)
+            for slot, number in enumerate(own.tolist())
+        }
+        self._n_built = len(points)
 
     def nearest(self, number: int) -> tuple[float, int] | None:
         """The rounded distance and number of the nearest other centroid, the first of equals; None
         if all are out of reach."""
-        slot = self._slots[number]
-        key, width = self._values.item(self._axis, slot), self._reach + self._drift
-        start, end = bisect_left(self._keys, key - width), bisect_right(self._keys, key + width)
-        gaps = self._values[:, start:end] - self._values[:, slot : slot + 1]
-        squared = np.einsum("is,is->s", gaps, gaps)
-        squared[slot - start] = np.nan
+        home, slot = self._slots[number]
+        point = self._values[home][:, slot : slot + 1]
+        squared, numbers = _squared_lengths(self._values[home] - point), self._numbers[home]
+        squared[slot] = np.nan
         least = math.sqrt(np.fmin.reduce(squared))
+        if near := self._leaves_within(point, min(self._reach, _tying_with(least)), home):
+            others = np.concatenate([self._values[leaf] for leaf in near], axis=1)
+            squared = np.concatenate([squared, _squared_lengths(others - point)])
+            numbers = np.concatenate([numbers, *(self._numbers[leaf] for leaf in near)])
+            least = math.sqrt(np.fmin.reduce(squared))
         if not least <= self._reach:
             return None
         tying = _tying_with(least)
         (close,) = (squared <= tying * tying).nonzero()
-        steps = np.rint(np.sqrt(squared[close]) * _STEPS_PER_UNIT)
-        distance, partner = min(zip(steps.tolist(), self._numbers[start:][close].tolist()))
-        return distance / _STEPS_PER_UNIT, partner
-
-    def absorb(self, kept: int, gone: int, share: float) -> None:
-        """Move one centroid `share` of the way to another, and drop that one."""
-        slot = self._slots[kept]
-        point, other = self._values[:, slot], self._values[:, self._slots.pop(gone)]
+        steps = np.rint(np.sqrt(squared[close]) * STEPS_PER_UNIT)
+        distance, partner = min(zip(steps.tolist(), numbers[close].tolist()))
+        return distance / STEPS_PER_UNIT, partner
+
+    def _leaves_within(self, point: np.ndarray, radius: float, home: int) -> list[int]:
+        if len(self._values) == 1:
+            return []
+        to_boxes = _squared_lengths(np.minimum(np.maximum(point, self._low), self._high) - point)
+        (near,) = (to_boxes <= radius * radius).nonzero()
+        return [leaf for leaf in near.tolist() if leaf != home]
+
+    def absorb(self, kept: int, gone: int, share: float) -> list[float]:
+        """Move one centroid `share` of the way to another, drop that one, and return the first."""
+        (leaf, slot), (other_leaf, other_slot) = self._slots[kept], self._slots.pop(gone)
+        point, other = self._values[leaf][:, slot], self._values[other_leaf][:, other_slot]
         point += (other - point) * share
         other.fill(np.nan)
-        self._drift = max(self._drift, abs(point.item(self._axis) - self._keys[slot]))
-        if len(self._slots) < _SORT_BELOW * len(self._keys):
-            left = list(self._slots.values())
-            self._sort(self._numbers[left], self._values[:, left])
+        if leaf != other_leaf:
+            np.minimum(self._low[:, leaf], point, out=self._low[:, leaf])
+            np.maximum(self._high[:, leaf], point, out=self._high[:, leaf])
+        if len(self._values) > 1 and len(self._slots) < _REBUILD_BELOW * self._n_built:
+            numbers, points = np.concatenate(self._numbers), np.hstack(self._values).T
+            left = np.isin(numbers, list(self._slots))
+            self._build(numbers[left], points[left])
+        return point.tolist()
+
+
+def _squared_lengths(gaps: np.ndarray) -> np.ndarray:
+    return np.einsum("is,is->s", gaps, gaps)
 
 
 def _tying_with(distance: float) -> float:
     """A distance beyond which none rounds to the same value as this one."""
-    return distance * (1 + 1e-12) + 1 / _STEPS_PER_UNIT
+    return distance * (1 + 1e-12) + 1 / STEPS_PER_UNIT
 
 
 def merges(group: pa.Table, reach: float = math.inf) -> Iterator[Merge]:
@@ -104,8 +136,8 @@ def merges(group: pa.Table, reach: float = math.inf) -> Iterator[Merge]:
         distance, a, b, size_a, size_b, owner = heapq.heappop(queue)
         if (sizes[a], sizes[b]) == (size_a, size_b):
             sizes[a], sizes[b] = size_a + size_b, 0
-            centroids.absorb(a, b, size_b / sizes[a])
-            yield Merge(distance, ids[a], ids[b], sizes[a])
+            centroid = centroids.absorb(a, b, size_b / sizes[a])
+            yield Merge(distance, ids[a], ids[b], sizes[a], centroid)
             look(a)
         elif sizes[owner] == (size_a if owner == a else size_b):
             look(owner)
@@ -130,47 +162,67 @@ def cut_table(counts: Sequence[int], group: pa.Table) -> pa.Table:
     group = group.sort_by("id")
     ids, history, cuts = column(group, "id"), merge_table([], group), []
     for k in counts:
-        root = _roots(ids, history[: max(0, len(ids) - k)])
+        made = history[: max(0, len(ids) - k)]
+        root = _roots(ids, column(made, "cluster_a"), column(made, "cluster_b"))
         cut = group.append_column("k", pa.array(np.full(len(ids), k, np.int32)))
         cuts.append(cut.append_column("cluster_id", pa.array(ids[root])))
     return pa.concat_tables(cuts).combine_chunks()
 
 
-def region_table(keys: Sequence[str], reach: float, side: float, group: pa.Table) -> pa.Table:
-    """The merges up to `reach` whose resulting cluster touches the grid cell `region`.
+def node_table(
+    keys: Sequence[str], horizon: Priority, max_leaves: int, least_share: float, group: pa.Table
+) -> pa.Table:
+    """Merge a region's clusters until the `horizon`, and list each cluster that exists on the way.
+
+    A merge's turn is the highest priority up to it, since one merge can make a nearer one possible.
+    A node has its `id`, `vector` and `size`, the `tree` that it ends up in, the turns at which it
+    is `born` and `dies`, and the highest priority, its `peak`, that it lives to see. One that was
+    made here has the `merge_no` and `priority` of that merge.
 
-    They are numbered within that cluster, and have its `root` id, a `digest` of its members, its
-    `centroid`, and the number `n_regions` of cells within half of `reach` of the members' box.
+    The merging ends sooner, at the turn `stop`, once a tree would exceed `max_leaves` or only
+    `least_share` of the `n_given` clusters are left.
     """
     group = group.sort_by("id")
-    ids, points, sizes = column(group, "id"), matrix(group, "vector"), column(group, "size")
-    history, region = merge_table(keys, group, reach), np.array(group["region"][0].as_py())
-    root = _roots(ids, history)
-    low, high, shift = points.copy(), points.copy(), np.zeros(points.shape)
-    digest = np.zeros(len(ids), np.int64)
-    np.minimum.at(low, root, points)
-    np.maximum.at(high, root, points)
-    np.add.at(shift, root, (points - points[root]) * sizes[:, None])
-    np.add.at(digest, root, xxhash64(ids))
-
-    made = root[np.searchsorted(ids, column(history, "cluster_a"))]
-    margin = reach / 2 + 1 / _STEPS_PER_UNIT
-    first = np.rint((low[made, : len(region)] - margin) / side)
-    last = np.rint((high[made, : len(region)] + margin) / side)
-    centroids = points[made] + shift[made] / np.bincount(root, sizes)[made, None]
-    by_cluster = made.argsort(kind="stable")
-    about = {
-        "merge_no": by_cluster.argsort() - np.searchsorted(made[by_cluster], made) + 1,
-        "root": ids[made],
-        "digest": digest[made],
-        "centroid": pa.array(list(centroids), pa.list_(pa.float64())),
-        "n_regions": np.where(last > first, last - first + 1, 1).prod(axis=1).astype(np.int64),
-    }
-    described = pa.table({**dict(zip(history.column_names, history.columns)), **about})
-    return described.filter(((first <= region) & (region <= last)).all(axis=1))
-
-
-def _roots(ids: np.ndarray, history: pa.Table) -> np.ndarray:
+    ids = column(group, "id")
+    nodes = [[BEFORE_ALL, AFTER_ALL, AFTER_ALL] for _ in ids]
+    node_of = {name: number for number, name in enumerate(ids.tolist())}
+    n_leaves, made, turn, stop = dict.fromkeys(node_of, 1), [], BEFORE_ALL, horizon
+    for merge in merges(group, horizon[0]):
+        n_leaves[merge.a] += n_leaves.pop(merge.b)
+        if merge[:3] > turn:
+            is_enough = n_leaves[merge.a] > max_leaves or len(n_leaves) < least_share * len(ids)
+            if merge[:3] >= horizon or (made and is_enough):
+                stop = min(horizon, merge[:3])
+                break
+            turn = merge[:3]
+        made.append(merge)
+        for number in (node_of[merge.a], node_of[merge.b]):
+            since = made[number - len(ids) + 1 :] if nodes[number][0] == turn else [turn]
+            nodes[number][1:] = turn, max(since)[:3]
+        node_of[merge.a] = len(nodes)
+        nodes.append([turn, AFTER_ALL, AFTER_ALL])
+
+    a, b, sizes = np.array([merge[1:4] for merge in made], np.int64).reshape(-1, 3).T
+    names, trees = np.append(ids, a), ids[_roots(ids, a, b)]
+    vectors = group["vector"].to_pylist() + [merge.centroid for merge in made]
+    born, dies, peak = (pa.array(times, _PRIORITY) for times in zip(*nodes))
+    return keyed(
+        group,
+        keys,
+        id=names,
+        vector=pa.array(vectors, pa.list_(pa.float64())),
+        size=np.append(column(group, "size"), sizes),
+        tree=trees[np.searchsorted(ids, names)],
+        born=born,
+        dies=dies,
+        peak=peak,
+        merge_no=(np.arange(len(names)) - len(ids) + 1).clip(0),
+        priority=pa.array([None] * len(ids) + [merge[:3] for merge in made], _PRIORITY),
+        stop=pa.repeat(pa.scalar(stop, _PRIORITY), len(names)),
+        n_given=np.full(len(names), len(ids)),
+    )
+
+
+def _roots(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the ascending ids, the position of the id of its cluster after some merges."""
-    ends = (np.searchsorted(ids, column(history, end)) for end in ("cluster_a", "cluster_b"))
-    return smallest_reachable(len(ids), *ends)
+    return smallest_reachable(len(ids), np.searchsorted(ids, a), np.searchsorted(ids, b))

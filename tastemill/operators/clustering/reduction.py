@@ -2,27 +2,24 @@
 
 Clusters are rows of the group keys, an `id`, a centroid `vector` and a `size`.
 
-A pass makes all merges up to some distance, its reach. Space is cut into cells, and a task merges
-the clusters of one cell together with those in a halo around it. What lies beyond the halo could
-still have changed the outcome, so the pass is checked: every resulting cluster must have been made
-alike by all cells within half the reach of it. Any two clusters that come near enough to disturb
-each other have then both come out of one true run, and so the merges are exactly the sequential
-ones. A pass that fails the check is repeated with a wider halo.
+Equal points are merged first. Then each `Pass` shrinks the groups that are still too large for one
+task, and makes exactly the merges that the sequential method would.
 """
 
 import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.kernels.linkage import cut_table, merge_table, region_table
-from tastemill.operators.clustering.spatial import GRID_AXES, Sites, sparse_radius
+from tastemill.kernels.linkage import cut_table, merge_table
+from tastemill.operators.clustering.spatial import Sites
+from tastemill.operators.clustering.sweeps import Pass
 from tastemill.plans.groups import map_groups, schema_of
 from tastemill.plans.limits import LINKAGE_CLUSTERS
 from tastemill.plans.ordering import with_running_total
-from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
+from tastemill.plans.scratch import materialize
 from tastemill.plans.skew import oversized_groups
 
 MERGE = ["cluster_a", "cluster_b", "distance", "merged_size"]
@@ -31,12 +28,6 @@ MERGE_ORDER = ["pass", "turn", "merge_no"]
 
 _MERGE_SCHEMA = "merge_no long, cluster_a long, cluster_b long, distance double, merged_size long"
 
-# The first halo's width, in reaches. A cell is four times as wide.
-_HALO = 4.0
-# By how much the reach grows after a pass, and after one that has merged under a tenth.
-_STEP, _LONG_STEP = 1.35, 1.7
-_LEAST_REACH = 1e-8
-
 
 def merge_in_tasks(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The numbered merges of groups that fit a task."""
@@ -58,26 +49,19 @@ class Reduction:
     keys: list[str]
     points: DataFrame
     sites: DataFrame
-    passes: list[DataFrame]
+    passes: list[Pass]
     clusters: DataFrame
 
     @classmethod
     def of(cls, points: DataFrame, dimensions: int, keys: list[str]) -> "Reduction":
-        """Merge equal points, and then make passes of growing reach."""
+        """Merge equal points, and then make passes until every group fits a task."""
         sites = Sites.of(points, dimensions, keys, size=F.sum("size"))
-        passes, fitting = [], []
-        clusters, n_before = sites.rows, sites.count
-        reach, halo = max(sparse_radius(sites, dimensions, keys), _LEAST_REACH), _HALO
+        clusters, passes, fitting = sites.rows, [], []
         capacity = LINKAGE_CLUSTERS.of(clusters)
         while (large := oversized_groups(clusters, keys, capacity)) is not None:
             fitting.append(clusters.join(large, keys, "left_anti"))
-            clusters = clusters.join(large, keys, "left_semi")
-            while (merges := _merges_up_to(reach, halo, clusters, dimensions, keys)) is None:
-                halo *= 1.5
-            passes.append(merges)
-            clusters, n_left = materialize_counted(_after(clusters, merges))
-            reach *= _STEP if n_left < 0.9 * n_before else _LONG_STEP
-            n_before = n_left
+            passes.append(Pass.over(clusters.join(large, keys, "left_semi"), dimensions, keys))
+            clusters = passes[-1].clusters()
         left = functools.reduce(DataFrame.unionByName, fitting, clusters)
         return cls(keys, points, sites.rows, passes, left)
 
@@ -93,8 +77,8 @@ class Reduction:
         """
         last = cut_in_tasks(self.clusters, self.keys, counts)
         labels = materialize(last.select("id", "k", "cluster_id"))
-        for merges in reversed(self.passes):
-            absorbed = merges.select(F.col("root").alias("id"), "cluster_b").join(labels, "id")
+        for made in reversed(self.passes):
+            absorbed = made.labels().where("id != label").toDF("member", "id").join(labels, "id")
             labels = labels.union(materialize(absorbed.drop("id")))
         place = [*self.keys, "vector"]
         by_place = self.sites.select(*place, "id").join(labels, "id").drop("id")
@@ -106,7 +90,7 @@ class Reduction:
         last = merge_in_tasks(self.clusters, self.keys).withColumn("turn", F.lit(None))
         numbered = [
             merges.withColumn("pass", F.lit(number)).select(*self.keys, *MERGE_ORDER, *MERGE)
-            for number, merges in enumerate([first, *self.passes, last])
+            for number, merges in enumerate([first, *map(Pass.merges, self.passes), last])
         ]
         return materialize(functools.reduce(DataFrame.union, numbered))
 
@@ -130,46 +114,3 @@ def _merges_of_copies(points: DataFrame, sites: DataFrame, keys: list[str]) -> D
         .withColumns({"distance": F.lit(0.0), "merged_size": F.expr("total - start")})
         .withColumns({"turn": _priority(), "merge_no": F.lit(1)})
     )
-
-
-def _merges_up_to(
-    reach: float, halo: float, clusters: DataFrame, dimensions: int, keys: list[str]
-) -> DataFrame | None:
-    """One pass's merges, or None if the cells disagree.
-
-    Merges that lead to different clusters are independent, and the sequential method would always
-    take the one of highest priority among those that are ready. So a merge's `turn` is the lowest
-    priority so far on the way to its cluster.
-    """
-    side, axes = 4 * halo * reach, [f"_cell_{i}" for i in range(min(dimensions, GRID_AXES))]
-    for i, axis in enumerate(axes):
-        cells = [F.rint(F.col("vector")[i] / side + shift) + 0.0 for shift in (-0.25, 0.25)]
-        clusters = clusters.withColumn(axis, F.explode(F.array_distinct(F.array(*cells))))
-    about_cluster = "root long, digest long, centroid array<double>, n_regions long"
-    claims = map_groups(
-        clusters.withColumn("region", F.array(*axes)).drop(*axes),
-        [*keys, "region"],
-        functools.partial(region_table, keys, reach, side),
-        schema_of(clusters, keys, _MERGE_SCHEMA, about_cluster),
-    )
-    agreed = claims.groupBy(*keys, "root", "digest", "n_regions", "centroid", "merge_no", *MERGE)
-    in_order = Window.partitionBy("root").orderBy("merge_no")
-    merges, measured = materialize_measured(
-        agreed.count().withColumn("turn", F.max(_priority()).over(in_order)),
-        disputed=F.count_if(F.col("count") != F.col("n_regions")),
-    )
-    return None if measured["disputed"] else merges
-
-
-def _after(clusters: DataFrame, merges: DataFrame) -> DataFrame:
-    """The clusters that are left when `merges` have been made."""
-    grown = merges.groupBy(F.col("root").alias("id"), "centroid").agg(
-        F.max("merged_size").alias("grown")
-    )
-    return (
-        clusters.join(merges.select(F.col("cluster_b").alias("id")), "id", "left_anti")
-        .join(grown, "id", "left")
-        .withColumn("vector", F.coalesce("centroid", "vector"))
-        .withColumn("size", F.coalesce("grown", "size"))
-        .select(*clusters.columns)
-    )

@@ -42,7 +42,7 @@ COMPONENT_EDGES = Limit("spark.tastemill.componentEdges", 1_000_000)
 SEARCH_PAIRS = Limit("spark.tastemill.searchPairs", 100_000_000_000)
 
 # Clusters of one group that a single task merges; a larger group is merged region by region.
-LINKAGE_CLUSTERS = Limit("spark.tastemill.linkageClusters", 5_000)
+LINKAGE_CLUSTERS = Limit("spark.tastemill.linkageClusters", 20_000)
 
 # Bytes of a stored table beyond which a lookup first finds out which parts it can skip.
 LOOKUP_SCAN_BYTES = Limit("spark.tastemill.lookupScanBytes", 64 << 20)

@@ -1,15 +1,20 @@
 """Nearest neighbors and centroid linkage against comparing every pair."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tastemill.operators.clustering import clusters, embeddings, linkage, reduction, spatial
+from tastemill.kernels.linkage import merge_table
+from tastemill.operators.clustering import clusters, embeddings, linkage, spatial
 from tastemill.operators.clustering.embeddings import approximate_neighbors, forest_leaves
 from tastemill.operators.clustering.linkage import cluster_table
+from tastemill.operators.clustering.regions import load_regions
+from tastemill.operators.clustering.sweeps import Pass
 from tastemill.plans.scratch import materialize
 from tastemill.queries import clustering
 from tastemill.queries.sql_parts import USABLE_SPECIMENS
@@ -146,8 +151,9 @@ def test_silhouettes(spark, odd_tables, plots, lower_limits):
     assert_rows(clustering.cluster_silhouettes(spark, odd_tables), expected)
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_touching_clouds_are_cut_exactly(spark, seed):
+@pytest.mark.parametrize("seed, capacity", [(0, 5_000), (1, 20_000)])
+def test_touching_clouds_are_cut_exactly(spark, lower_limits, seed, capacity):
+    lower_limits(LINKAGE_CLUSTERS=capacity)
     centers = np.array([[5.0, 3.4, 1.5, 0.2], [5.9, 2.8, 4.3, 1.3], [6.6, 3.0, 5.6, 2.0]])
     noise = np.random.default_rng(seed).normal(size=(6_000, 4)) * 0.35
     points = (centers[np.arange(6_000) % 3] + noise).round(4)
@@ -165,21 +171,40 @@ def test_cuts_after_and_among_the_merges_of_the_passes(spark, lower_limits, coun
     assert_rows(found.drop("vector"), expected)
 
 
-def test_a_pass_whose_regions_disagree_is_repeated(spark, lower_limits, monkeypatch):
-    """On an evenly spaced line, who pairs up with whom depends on where the line starts."""
-    lower_limits(LINKAGE_CLUSTERS=40)
-    outcomes, make_pass = [], reduction._merges_up_to
+@pytest.fixture
+def passes(monkeypatch) -> list[Pass]:
+    """The passes that a test makes."""
+    made, over = [], Pass.over
+    monkeypatch.setattr(Pass, "over", lambda *given: made.append(over(*given)) or made[-1])
+    return made
 
-    def recording(*arguments):
-        outcomes.append(make_pass(*arguments))
-        return outcomes[-1]
 
-    monkeypatch.setattr(reduction, "_merges_up_to", recording)
-    monkeypatch.setattr(reduction, "sparse_radius", lambda *_: 1.2)
+def test_regions_that_disagree_are_merged_again(spark, lower_limits, passes):
+    """On an evenly spaced line, who pairs up with whom depends on where the line starts."""
+    lower_limits(LINKAGE_CLUSTERS=40)
     points = {name: [name] for name in range(50)}
     history = linkage.merge_history(as_points(spark, points), 1)
     assert_rows(history, brute.linkage({name: [point] for name, point in points.items()}))
-    assert outcomes[0] is None
+    assert passes[0].n_sweeps > 1
+
+
+def test_no_task_exceeds_the_limit_on_a_lattice(spark, lower_limits, passes):
+    lower_limits(LINKAGE_CLUSTERS=800)
+    points = (np.array(list(itertools.product(range(6), repeat=4))) / 10).tolist()
+    history = linkage.merge_history(as_points(spark, dict(enumerate(points))), 4)
+    whole = pa.table({"id": range(len(points)), "vector": points, "size": [1] * len(points)})
+    assert_rows(history, [row.values() for row in merge_table([], whole).to_pylist()])
+    assert max(made.largest_task for made in passes) <= 800
+
+
+def test_regions_fit_at_any_density_and_keep_groups_apart(spark):
+    scales = np.repeat([1e-6, 1.0, 1e307], [2_000, 990, 10])[:, None]
+    places = np.random.default_rng(0).normal(size=(len(scales), 3)) * scales
+    points = as_points(spark, dict(enumerate(places)))
+    loaded = points.selectExpr("*", "id % 4 + 1 AS load", "id % 100 = 0 AS plot")
+    regions = load_regions(loaded, 3, ["plot"], 80, seed=1).toPandas().groupby("region")
+    assert regions.size().sum() == 3_000 and regions["plot"].nunique().max() == 1
+    assert regions["load"].sum().max() <= 80 < 2 * regions["load"].sum().mean()
 
 
 @pytest.mark.parametrize("capacity", [1_000, 64])

@@ -55,8 +55,8 @@ def test_linkage_with_ties(sites):
         ]
     )
     expected = brute.linkage(clusters)
-    for sort_below, reach in itertools.product((0, 1), (0, 0.1, 0.15, 0.3, np.inf)):
-        with mock.patch.object(linkage, "_SORT_BELOW", sort_below):
+    for leaf, rebuild, reach in itertools.product((2, 99), (0, 1), (0, 0.1, 0.15, 0.3, np.inf)):
+        with mock.patch.multiple(linkage, _LEAF_POINTS=leaf, _REBUILD_BELOW=rebuild):
             found = linkage.merge_table([], group, reach)
         n_within = next((n for n, merge in enumerate(expected) if merge[3] > reach + 1e-10), None)
         assert_rows(rows(found), expected[:n_within])
