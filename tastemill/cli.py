@@ -363,6 +363,24 @@ def _analyze_graph(spark: SparkSession, args: Namespace) -> None:
     _deliver(run.component_profiles(), args.output)
 
 
+@_command("hierarchy", "source", "output")
+def _hierarchy(spark: SparkSession, args: Namespace) -> None:
+    """Store every betweenness cut of a stored graph, and show the best."""
+    graph.build_hierarchy(spark, args.source, args.output).levels.where("is_best").show()
+
+
+@_command(
+    "level",
+    "source",
+    "output",
+    _value("--communities", _positive, "the least number of communities, else the best level"),
+    _SINGLE_FILE,
+)
+def _level(spark: SparkSession, args: Namespace) -> None:
+    """Write the member lists of one level of a stored hierarchy."""
+    graph.write_level(spark, args.source, args.output, args.communities, args.single_file)
+
+
 @_command(
     "stream",
     _value("job", str, "what to keep current", choices=_STREAMS),

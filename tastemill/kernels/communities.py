@@ -10,53 +10,27 @@ import itertools
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.arrow import column
 from tastemill.kernels.graphs import Adjacency, indexed, smallest_reachable
 from tastemill.kernels.hashing import xxhash64
 
 
-def growth_table(group: pa.Table) -> pa.Table:
-    """Add the edges in ascending order of `score`. Each time two pieces join, note the score, the
-    edges that become inner ones, and the two pieces' degree sums."""
-    group = group.sort_by("score")
-    ids, src, dst = indexed(group)
-    volume = np.bincount(np.concatenate([src, dst])).tolist()
-    ends = list(zip(src.tolist(), dst.tolist()))
-    neighbors = [[] for _ in ids]
-    for a, b in ends:
-        neighbors[a].append(b)
-        neighbors[b].append(a)
-
-    piece_of = list(range(len(ids)))
-    members = [[vertex] for vertex in piece_of]
-    joins = []
-    for position, (a, b) in enumerate(ends):
-        if piece_of[a] == piece_of[b]:
-            continue
-        small, large = sorted((piece_of[a], piece_of[b]), key=volume.__getitem__)
-        between = sum(piece_of[n] == large for vertex in members[small] for n in neighbors[vertex])
-        joins.append((position, between, volume[small], volume[large]))
-        for vertex in members[small]:
-            piece_of[vertex] = large
-        members[large] += members[small]
-        volume[large] += volume[small]
-
-    positions, between, volume_a, volume_b = np.array(joins).T
-    columns = [column(group, "score")[positions], between, volume_a, volume_b]
-    return pa.table(columns, names=["score", "n_inner", "volume_a", "volume_b"])
-
-
 def rescoring_table(m: int, closeness: float, group: pa.Table) -> pa.Table:
     """Again and again remove the edges whose betweenness is at least `closeness` times the highest,
-    and label the vertices by the split of highest modularity on the way."""
+    and label the vertices by the split of highest modularity on the way. Only a piece that has lost
+    an edge is scored again."""
     ids, src, dst = indexed(group.sort_by([("src", "ascending"), ("dst", "ascending")]))
     best = smallest_reachable(len(ids), src, dst)
     ceiling, best_quality = _quality(m, best, src, dst)
-    left = np.arange(len(src))
-    while ceiling > best_quality and len(left):
-        scores, _ = Adjacency(len(ids), src[left], dst[left]).betweenness(np.arange(len(ids)))
-        scores = scores.round(9).round(6)
-        left = left[scores < closeness * scores.max()]
+    pieces, scores = best, np.zeros(len(src))
+    left = stale = np.ones(len(src), bool)
+    while ceiling > best_quality and left.any():
+        if stale.any():
+            own, ends = np.unique([src[stale], dst[stale]], return_inverse=True)
+            exact, _ = Adjacency(len(own), *ends.reshape(2, -1)).betweenness(np.arange(len(own)))
+            scores[stale] = exact.round(9).round(6)
+        removed = left & (scores >= closeness * scores[left].max())
+        left = left & ~removed
+        stale = left & np.isin(pieces[src], pieces[src[removed]])
         pieces = smallest_reachable(len(ids), src[left], dst[left])
         ceiling, quality = _quality(m, pieces, src, dst)
         if quality > best_quality:

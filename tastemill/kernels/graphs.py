@@ -1,4 +1,4 @@
-"""Shortest paths and connectivity in one small component, given as `src` and `dst`."""
+"""Shortest paths and connectivity in one component or block, given as `src` and `dst`."""
 
 from collections.abc import Sequence
 
@@ -63,9 +63,12 @@ class Adjacency:
             hops[frontier] = len(levels)
         return hops, paths, levels
 
-    def betweenness(self, sources: np.ndarray) -> tuple[np.ndarray, int]:
+    def betweenness(
+        self, sources: np.ndarray, weights: np.ndarray | int = 1, heights: np.ndarray | int = 0
+    ) -> tuple[np.ndarray, int]:
         """The part of each edge's betweenness that is credited to `sources` (Brandes, 2001), and
-        the most hops that any vertex lies from one of them.
+        the most hops that any vertex lies from one of them. A pair of vertices counts with the
+        product of their `weights`, and its hops are lengthened by both their `heights`.
 
         Of a path with n + 1 edges, the edge i steps from the source is credited with i / n, and
         gets the rest from the other end; a path of one edge gives half. Edges next to a source then
@@ -74,15 +77,19 @@ class Adjacency:
         """
         scores, most_hops = np.zeros(self.n_edges), 0
         step = max(1, _CHUNK_ARCS // max(2 * self.n_edges, self.n_vertices))
+        weights, heights = (np.broadcast_to(each, self.n_vertices) for each in (weights, heights))
         for start in range(0, len(sources), step):
-            _, paths, levels = self.search(sources[start : start + step])
-            beyond = np.zeros(len(paths))
+            some = sources[start : start + step]
+            hops, paths, levels = self.search(some)
+            pairs, beyond = np.outer(weights[some] * 1.0, weights).ravel(), np.zeros(len(paths))
             for depth, (parents, children, edges) in reversed(list(enumerate(levels[1:], 1))):
-                credit = paths[parents] / paths[children] * (1 / depth + beyond[children])
+                carried = pairs[children] / depth + beyond[children]
+                credit = paths[parents] / paths[children] * carried
                 np.add.at(beyond, parents, credit)
                 np.add.at(scores, edges, credit * depth)
-            np.add.at(scores, levels[0][2], 0.5)
-            most_hops = max(most_hops, len(levels) - 1)
+            np.add.at(scores, levels[0][2], pairs[levels[0][1]] / 2)
+            lengths = hops + np.add.outer(heights[some], heights).ravel()
+            most_hops = int(lengths.max(where=hops > 0, initial=most_hops))
         return scores, most_hops
 
 
@@ -103,11 +110,35 @@ def hub_table(group: pa.Table) -> pa.Table:
 
 
 def betweenness_table(keys: Sequence[str], group: pa.Table) -> pa.Table:
-    """Each edge's credit from one `block` of the component's `n_sources` of lowest hash."""
-    group = group.sort_by([("src", "ascending"), ("dst", "ascending")])
-    ids, src, dst = indexed(group)
-    block, n_blocks, n_sources = (group[c][0].as_py() for c in ("block", "n_blocks", "n_sources"))
-    sources = xxhash64(ids).argsort()[block:n_sources:n_blocks]
-    scores, most_hops = Adjacency(len(ids), src, dst).betweenness(sources)
+    """Each edge's credit from one `share` of the component's `n_sources` of lowest hash."""
+    return _credit_table(keys, group, group)
+
+
+def block_credit_table(edges: pa.Table, members: pa.Table) -> pa.Table:
+    """`betweenness_table` for one block, given as rows of arrays."""
+    vertices = _unpacked(members, "id", "weight", "height").sort_by("id")
+    measures = column(vertices, "weight"), column(vertices, "height")
+    return _credit_table(["component"], edges, _unpacked(edges, "src", "dst"), *measures)
+
+
+def block_hops_table(edges: pa.Table, members: pa.Table) -> pa.Table:
+    """Each member of one block, given as rows of arrays, with its hops from the block's head."""
+    ids, src, dst = indexed(_unpacked(edges, "src", "dst"))
+    is_head = column(_unpacked(members, "id", "is_head").sort_by("id"), "is_head")
+    hops, _, _ = Adjacency(len(ids), src, dst).search(np.flatnonzero(is_head))
+    return keyed(edges, ["block"], id=ids, hops=hops)
+
+
+def _unpacked(rows: pa.Table, *names: str) -> pa.Table:
+    return pa.table({name: rows[name].combine_chunks().flatten() for name in names})
+
+
+def _credit_table(
+    keys: Sequence[str], task: pa.Table, edges: pa.Table, *measures: np.ndarray
+) -> pa.Table:
+    ids, src, dst = indexed(edges.sort_by([("src", "ascending"), ("dst", "ascending")]))
+    share, n_shares, n_sources = (task[c][0].as_py() for c in ("share", "n_shares", "n_sources"))
+    sources = xxhash64(ids).argsort()[share:n_sources:n_shares]
+    scores, most_hops = Adjacency(len(ids), src, dst).betweenness(sources, *measures)
     credit, hops = scores * (len(ids) / n_sources), np.full(len(src), most_hops, np.int32)
-    return keyed(group, keys, src=ids[src], dst=ids[dst], credit=credit, hops=hops)
+    return keyed(task, keys, src=ids[src], dst=ids[dst], credit=credit, hops=hops)

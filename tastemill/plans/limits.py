@@ -38,8 +38,14 @@ MINING_CELLS = Limit("spark.tastemill.miningCells", 2_000_000)
 # Edges of one connected component that a task may hold in memory.
 COMPONENT_EDGES = Limit("spark.tastemill.componentEdges", 1_000_000)
 
-# Pairs of a source and a vertex that one search of large components by joins may store.
-SEARCH_PAIRS = Limit("spark.tastemill.searchPairs", 100_000_000_000)
+# Edges of one component beyond which it is split into its blocks before all its paths are searched.
+UNSPLIT_EDGES = Limit("spark.tastemill.unsplitEdges", 50_000)
+
+# Edges of one block that a task may hold as arrays, at some 150 bytes each during a search.
+ADJACENCY_EDGES = Limit("spark.tastemill.adjacencyEdges", 4_000_000)
+
+# Pairs of a source and a vertex that a search of larger blocks by joins may store at one time.
+SEARCH_PAIRS = Limit("spark.tastemill.searchPairs", 2_000_000_000)
 
 # Clusters of one group that a single task merges; a larger group is merged region by region.
 LINKAGE_CLUSTERS = Limit("spark.tastemill.linkageClusters", 20_000)

@@ -1,7 +1,7 @@
 """Ranks, running totals and ordered lists that never sort an unbounded group in one task."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +44,23 @@ def with_running_total(frame: DataFrame, order: Order, value: str, name: str) ->
     return _with_earlier_ranges(ranges, extents).select(*frame.columns, total.alias(name))
 
 
+def with_preceding(
+    frame: DataFrame, order: Order, sums: Mapping[str, str], maxima: Mapping[str, str]
+) -> DataFrame:
+    """Add, under new names, the sums and the maxima of some columns over all earlier rows."""
+    ranges = _sorted_ranges(frame, order)
+    aggregates = {name: (F.sum, value) for name, value in sums.items()}
+    aggregates.update({name: (F.max, value) for name, value in maxima.items()})
+    extents = ranges.groupBy("_range").agg(*[f(v).alias(n) for n, (f, v) in aggregates.items()])
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = [f(name).over(earlier_ranges).alias(name) for name, (f, _) in aggregates.items()]
+    earlier = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    added = {n: F.zeroifnull(n) + F.zeroifnull(F.sum(v).over(earlier)) for n, v in sums.items()}
+    added.update({n: F.greatest(n, F.max(v).over(earlier)) for n, v in maxima.items()})
+    based = ranges.join(F.broadcast(extents.select("_range", *bases)), "_range")
+    return based.withColumns(added).select(*frame.columns, *added)
+
+
 def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Range-sort the rows and store each with its range and position, which then cannot change."""
     placed = {"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
@@ -108,26 +125,42 @@ def ordered_lists(
     A large group is sorted and rendered in pieces on many tasks; only finished text meets in one.
     `frame` is read more than once, so it should be cheap to scan.
     """
-    texts = [entry.cast("string").alias(name) for name, entry in entries.items()]
-    rows = frame.select(*keys, *order, *texts)
-
-    def gather(parts: DataFrame, group: Sequence[str], by: Sequence[str], n: Column) -> DataFrame:
-        gathered = F.sort_array(F.collect_list(F.struct(*by, *entries))).alias("_parts")
-        filled = [F.count(name).alias(name) for name in entries]
-        joined = [
-            F.when(F.col(name) > 0, F.array_join(F.col("_parts")[name], separator)).alias(name)
-            for name in entries
-        ]
-        lists = parts.groupBy(*group).agg(n.alias("n_entries"), gathered, *filled)
-        return lists.select(*group, "n_entries", *joined)
+    lists, fragments = list_fragments(frame, keys, order, separator, **entries)
+    if fragments is None:
+        return lists
+    return lists.unionByName(_joined(fragments, keys, ["fragment"], separator, list(entries)))
+
+
+def list_fragments(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], separator: str, **entries: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """The `ordered_lists` of the groups that fit a task and, if there are others, those in pieces.
 
+    A piece has its number `fragment` from 1, and exactly `KEY_ROWS` entries unless it `is_last`.
+    """
+    texts = [entry.cast("string").alias(name) for name, entry in entries.items()]
+    rows, names = frame.select(*keys, *order, *texts, F.lit(1).alias("n_entries")), list(entries)
     max_rows = KEY_ROWS.of(frame)
     large = oversized_groups(frame, keys, max_rows)
     if large is None:
-        return gather(rows, keys, order, F.count("*"))
+        return _joined(rows, keys, order, separator, names), None
+    fragment, last = (F.ceil(F.col(name) / max_rows) for name in ("_position", "n_rows"))
+    places = {"fragment": fragment, "is_last": fragment == last}
+    cut = _number_large_groups(rows, large, keys, order).withColumns(places)
+    return (
+        _joined(rows.join(large, list(keys), "left_anti"), keys, order, separator, names),
+        _joined(cut, [*keys, *places], ["_position"], separator, names),
+    )
+
 
-    numbered = _number_large_groups(rows, large, keys, order)
-    cut = numbered.withColumn("_piece", F.ceil(F.col("_position") / max_rows))
-    pieces = gather(cut, [*keys, "_piece"], ["_position"], F.count("*"))
-    small = gather(rows.join(large, list(keys), "left_anti"), keys, order, F.count("*"))
-    return small.unionByName(gather(pieces, keys, ["_piece"], F.sum("n_entries")))
+def _joined(
+    parts: DataFrame, keys: Sequence[str], order: Sequence[str], separator: str, names: list[str]
+) -> DataFrame:
+    gathered = F.sort_array(F.collect_list(F.struct(*order, *names))).alias("_parts")
+    filled = [F.count(name).alias(name) for name in names]
+    joined = [
+        F.when(F.col(name) > 0, F.array_join(F.col("_parts")[name], separator)).alias(name)
+        for name in names
+    ]
+    lists = parts.groupBy(*keys).agg(F.sum("n_entries").alias("n_entries"), gathered, *filled)
+    return lists.select(*keys, "n_entries", *joined)

@@ -10,7 +10,7 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 from typing import Any
 
@@ -75,6 +75,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the intermediate tables that it made."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        frame = build()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _prefer_splitting_skewed_joins(spark: SparkSession) -> None:
     """Unless the session has its own choice, split hot join partitions even at an extra shuffle.
 

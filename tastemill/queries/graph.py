@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.jobs.graph import analyze_stored_graph, write_member_lists
-from tastemill.operators.graph import communities, cuts, paths, structure
+from tastemill.jobs.graph import (
+    analyze_stored_graph,
+    build_hierarchy,
+    write_level,
+    write_member_lists,
+)
+from tastemill.operators.graph import blocks, communities, cuts, paths, structure
 from tastemill.operators.graph.louvain import modular_communities
 from tastemill.operators.graph.modularity import attribute_modularity
 from tastemill.operators.graph.structure import Graph
@@ -105,6 +110,22 @@ SELECT user_id, degree, coalesce(n, 0) AS n_triangles,
 FROM degrees LEFT JOIN corners USING (user_id)"""
 
 
+def graph_cut_users(spark: SparkSession, folder: str) -> DataFrame:
+    """For every user, how their component would fall apart without them, and how many of their
+    edges alone hold it together."""
+    return blocks.cut_vertices(_graph(spark, folder)).withColumnRenamed("id", "user_id")
+
+
+def community_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored figures of every split that cutting edges by betweenness gives, from the connected
+    components down to single users; the best one's member lists are written from that store."""
+    graph, stored, members = (scratch_path(spark, name) for name in ("graph", "levels", "members"))
+    _graph(spark, folder).save(graph)
+    levels = build_hierarchy(spark, graph, stored).levels
+    write_level(spark, stored, members)
+    return levels
+
+
 def stored_graph_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each component's sizes, path lengths and communities, found from the stored graph alone."""
     stored, *outputs = (scratch_path(spark, name) for name in ("graph", "scores", "communities"))
@@ -179,8 +200,9 @@ def approx_communities(spark: SparkSession, folder: str) -> DataFrame:
 def community_report(spark: SparkSession, folder: str) -> DataFrame:
     """The written member lists of the `betweenness_communities`, with sizes and edge counts."""
     graph = _graph(spark, folder)
-    summary = communities.community_summary(graph, _best_cut(graph))
-    write_member_lists(summary, scratch_path(spark, "communities"))
+    labels = _best_cut(graph)
+    write_member_lists(labels, scratch_path(spark, "communities"))
+    summary = communities.community_summary(graph, labels)
     return summary.withColumnRenamed("label", "community_id").select(
         "community_id", "line_no", "members", "n_members", "inner_edges", "outer_edges"
     )

@@ -7,8 +7,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.errors import JobError
+from tastemill.plans.limits import KEY_ROWS
+from tastemill.plans.ordering import list_fragments, ordered_lists, with_running_total
+from tastemill.plans.scratch import materialize_measured
 from tastemill.sources import filesystem
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def check_outputs(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
     """Refuse outputs that, by being replaced, would take an input or one another with them."""
@@ -31,6 +36,47 @@ def write_text(
     _sorted(frame, order, single_file).select("line").write.mode("overwrite").text(path)
 
 
+def write_lists(
+    frame: DataFrame,
+    path: str,
+    key: str,
+    order: Sequence[str],
+    entry: Column,
+    separator: str,
+    single_file: bool = False,
+) -> None:
+    """Write a line per `key`, in ascending order, that joins the `entry` of its rows by `order`.
+
+    A line of over `KEY_ROWS` entries is written in fragments, by many tasks and into many files,
+    and no task holds it whole. The text is then that of all files, end to end in name order.
+    `frame` is read more than once, so it should be cheap to scan.
+    """
+    if single_file:
+        write_text(ordered_lists(frame, [key], order, separator, line=entry), path, [key], True)
+        return
+    lines, fragments = list_fragments(frame, [key], order, separator, line=entry)
+    if fragments is None:
+        write_text(lines, path, [key])
+        return
+    whole = lines.withColumns({"fragment": F.lit(1), "is_last": F.lit(True)})
+    parts, measured = materialize_measured(fragments.unionByName(whole), n=F.sum("n_entries"))
+    placed = with_running_total(parts, [key, "fragment"], "n_entries", "end")
+    # The parts that start within one stretch of KEY_ROWS entries share a file. An unfinished one is
+    # that long itself, so it is the last of them. It gets the next file, to end in the separator.
+    stretch = KEY_ROWS.of(frame)
+    file = F.expr(f"int(2 * ((end - n_entries) div {stretch}) + if(is_last, 0, 1))")
+    for is_last, ending, mode in ((False, separator, "overwrite"), (True, "\n", "append")):
+        (
+            placed.where(F.col("is_last") == is_last)
+            .repartitionById(2 * (measured["n"] // stretch + 1), file)
+            .sortWithinPartitions("end")
+            .select("line")
+            .write.mode(mode)
+            .option(_MARK_SUCCESS, is_last)
+            .text(path, lineSep=ending)
+        )
+
+
 def write_csv(
     frame: DataFrame,
     path: str,

@@ -146,3 +146,31 @@ def rescored_cut(vertices: list[int], edges: list[Edge], closeness: float) -> di
         qualities = [modularity(own, split, len(edges)) for split in splits]
         labels.update(splits[qualities.index(max(qualities))])
     return labels
+
+
+def cut_vertices(vertices: list[int], edges: list[Edge]) -> list[tuple]:
+    """Each vertex with the pieces and the separated pairs that its loss leaves, and its bridges."""
+    bridges = [(a, b) for a, b in edges if b not in shortest_paths(set(edges) - {(a, b)}, a)]
+    found = []
+    for vertex in vertices:
+        others = shortest_paths(edges, vertex).keys() - {vertex}
+        pieces = list(components(others, [edge for edge in edges if vertex not in edge]).values())
+        apart = sum(a != b for a, b in itertools.combinations(pieces, 2))
+        found.append((vertex, len(set(pieces)), apart, sum(vertex in edge for edge in bridges)))
+    return found
+
+
+def hierarchy(vertices: list[int], scores: dict[Edge, float]) -> list[tuple[tuple, dict]]:
+    """The figures and the labels of each distinct split by a threshold, the coarsest first."""
+    edges, splits = list(scores), {}
+    for threshold in [math.inf, *sorted(set(scores.values()), reverse=True)]:
+        labels = components(vertices, [edge for edge in edges if scores[edge] < threshold])
+        splits.setdefault(len(set(labels.values())), (threshold, labels))
+    best = max(splits, key=lambda n: modularity(edges, splits[n][1]))
+    levels = []
+    for n, (threshold, labels) in splits.items():
+        removed = [score for score in scores.values() if score >= threshold]
+        largest, quality = max(Counter(labels.values()).values()), float(modularity(edges, labels))
+        figures = n, largest, len(removed), min(removed, default=None), quality, n == best
+        levels.append((figures, labels))
+    return levels

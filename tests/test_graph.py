@@ -65,7 +65,7 @@ def test_paths_from_the_hubs(spark, lower_limits, component_edges):
 
 @pytest.mark.parametrize("component_edges", [1_000_000, 5, 3])
 def test_betweenness_and_the_best_cut(spark, lower_limits, component_edges):
-    lower_limits(COMPONENT_EDGES=component_edges, SEARCH_PAIRS=50)
+    lower_limits(COMPONENT_EDGES=component_edges, ADJACENCY_EDGES=component_edges, SEARCH_PAIRS=50)
     graph = as_graph(spark, EDGES, VERTICES)
     scored = cuts.scored_edges(graph.components)
     expected = brute.betweenness(EDGES)
@@ -102,8 +102,9 @@ def test_sampled_betweenness_stays_close_and_is_the_same_by_joins(spark, lower_l
     errors = [abs(row.betweenness - exact[row[1:3]]) for row in estimates]
     assert len(errors) == len(exact)
     assert 0 < sum(errors) < 0.4 * sum(exact.values()) and max(errors) < 0.02 * 560 * 559 / 2
-    lower_limits(COMPONENT_EDGES=100)
-    assert_rows(paths.edge_betweenness(components, min_sources=100).drop("hops"), estimates)
+    for limit in ("COMPONENT_EDGES", "ADJACENCY_EDGES"):
+        lower_limits(**{limit: 100})
+        assert_rows(paths.edge_betweenness(components, min_sources=100).drop("hops"), estimates)
 
 
 def test_rescoring_a_large_component_is_the_same_by_joins(spark, lower_limits):

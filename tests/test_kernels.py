@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from tastemill.kernels import communities, graphs, itemsets, linkage
+from tastemill.kernels import communities, forests, graphs, itemsets, linkage
 from tests import brute
 from tests.compare import assert_rows
 
@@ -77,7 +77,8 @@ def test_components_and_betweenness(edges):
 @given(edge_lists)
 def test_growth_adds_up_to_the_modularity_of_every_cut(edges):
     table = edge_table(edges).append_column("score", pa.array(range(len(edges))))
-    m, joins = len(edges), rows(communities.growth_table(table))
+    m = len(edges)
+    joins = rows(forests.growth_table(table).select(["score", "n_inner", "volume_a", "volume_b"]))
     alone = brute.modularity(edges, brute.components(vertices(edges), []))
     for n_kept in range(m + 1):
         gain = sum(4 * m * inner - 2 * a * b for score, inner, a, b in joins if score < n_kept)
