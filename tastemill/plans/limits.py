@@ -56,5 +56,5 @@ LOOKUP_SCAN_BYTES = Limit("spark.tastemill.lookupScanBytes", 64 << 20)
 # Vectors on each side of one block of a matrix product.
 BLOCK_VECTORS = Limit("spark.tastemill.blockVectors", 8_192)
 
-# Bytes of a users or movies listing that may be sent to every executor.
+# Bytes of a listing, or of the keys of a lookup, that may be sent to every executor.
 BROADCAST_BYTES = Limit("spark.tastemill.broadcastBytes", 64 << 20)

@@ -4,26 +4,31 @@ Each batch is written to a numbered folder of its own and counts only once Spark
 folder with `_SUCCESS`. A write therefore costs what the batch costs, a stopped write leaves the
 table as it was, and a repeated batch number is ignored.
 
-Every file is sorted by the table's first column, in small pages. A lookup of few values passes them
-to the scan, which then skips the pages that cannot hold them.
+Every file is sorted by the table's first column, in small pages, and a snapshot's files hold ranges
+of it. A lookup passes its values to the scan as ranges, which skips the files and pages outside
+them. The wanted keys then go to the tasks that read the rest, so the table is never shuffled.
 """
 
 import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.plans.limits import LOOKUP_SCAN_BYTES
+from tastemill.plans.limits import BROADCAST_BYTES, LOOKUP_SCAN_BYTES
+from tastemill.plans.scratch import materialize_counted
 from tastemill.sources import filesystem
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
 _PAGE_ROWS = 2_000
-# Values that a lookup may pass to the scan. More would touch most pages anyway.
-_MAX_PUSHED_VALUES = 1_000
+# Ranges that a lookup may pass to the scan. Beyond that, those nearest to each other become one.
+_MAX_PUSHED_RANGES = 256
+# What one column of a key takes in a broadcast.
+_KEY_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,8 @@ class IncrementalTable:
             return False
         since_snapshot = batch - 1 - max(self._complete(_SNAPSHOT), default=0)
         if self.compact_every and since_snapshot >= self.compact_every:
-            self._store(self.read(), self._folder(_SNAPSHOT, batch - 1))
+            in_ranges = self.read().repartitionByRange(*self._empty().columns[:2])
+            self._store(in_ranges, self._folder(_SNAPSHOT, batch - 1))
         self._store(rows, self._folder(_BATCH, batch))
         if self.next_batch() != batch + 1:
             raise RuntimeError(f"{self.path} needs a committer that writes _SUCCESS markers")
@@ -83,19 +89,21 @@ class IncrementalTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Return the rows that match one of `wanted`, now or as they stood before the given batch.
 
-        Rows match in the keys that `wanted` has or, without any, in the table's first column.
+        Rows match in the keys that `wanted` has or, without any, in the table's first column. Only
+        if there are too many keys to broadcast, which takes millions, is the table shuffled.
         """
         folders = self._live_folders(before)
         if not folders:
             return self._empty()
         rows = self._numbered(folders) if self.keys else self._scan(folders)
         first = rows.columns[0]
+        on = [key for key in self.keys if key in wanted.columns] or [first]
         if sum(filesystem.size(self.spark, path) for path in folders) > LOOKUP_SCAN_BYTES.of(rows):
-            values = [row[0] for row in wanted.select(first).distinct().take(_MAX_PUSHED_VALUES)]
-            if len(values) < _MAX_PUSHED_VALUES:
-                rows = rows.where(_is_any_of(first, values))
-        shared_keys = [key for key in self.keys if key in wanted.columns]
-        found = rows.join(wanted, shared_keys or [first], "left_semi")
+            wanted, n_wanted = materialize_counted(wanted.select(*on).distinct())
+            if n_wanted * len(on) * _KEY_BYTES <= BROADCAST_BYTES.of(rows):
+                values = np.unique(wanted.select(first).dropna().toArrow()[first])
+                rows, wanted = rows.where(_in_ranges(first, _ranges(values))), F.broadcast(wanted)
+        found = rows.join(wanted, on, "left_semi")
         return self._newest(found) if self.keys else found
 
     def _store(self, rows: DataFrame, folder: str) -> None:
@@ -136,9 +144,18 @@ class IncrementalTable:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
 
-def _is_any_of(name: str, values: list) -> Column:
+def _ranges(values: np.ndarray) -> list[tuple]:
+    """Few ranges that cover some ascending values. Numbers are parted at their widest gaps."""
+    if not len(values):
+        return []
+    gaps = np.diff(values.astype(float)) if values.dtype != object else np.ones(len(values) - 1)
+    cuts = np.sort(np.argsort(-gaps, kind="stable")[: _MAX_PUSHED_RANGES - 1]) + 1
+    return [tuple(part[[0, -1]].tolist()) for part in np.split(values, cuts)]
+
+
+def _in_ranges(name: str, ranges: list[tuple]) -> Column:
     """A balanced tree of comparisons. Parquet would hold a plain list only against its extremes."""
-    if len(values) <= 1:
-        return F.col(name).isin(values)
-    middle = len(values) // 2
-    return _is_any_of(name, values[:middle]) | _is_any_of(name, values[middle:])
+    if len(ranges) <= 1:
+        return F.col(name).between(*ranges[0]) if ranges else F.lit(False)
+    middle = len(ranges) // 2
+    return _in_ranges(name, ranges[:middle]) | _in_ranges(name, ranges[middle:])

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.stats import total
 from tastemill.operators.graph.structure import MIN_SHARED_MOVIES
 from tastemill.operators.overlap import (
     SET_PAIR,
@@ -17,6 +18,7 @@ from tastemill.operators.overlap import (
 )
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.limits import BASKET_ITEMS
+from tastemill.plans.ordering import top_k
 from tastemill.plans.scratch import materialize, materialize_counted
 from tastemill.plans.skew import fan_out_join
 from tastemill.streaming.job import StreamJob
@@ -101,7 +103,9 @@ class CoRatingEdges(StreamJob):
 
     Only users who share a movie that one of them has just added can be a new edge, and it is new if
     their earlier movies alone were too few. So a batch never reads the edges, and looks ratings up
-    in two copies, one laid out by user and one by movie.
+    in two copies, one laid out by user and one by movie. The stored size of each movie's audience
+    lets it find a user's partners through their rarest movies, so that a new rating of a
+    blockbuster does not bring in everyone else who rated that.
     """
 
     def __init__(
@@ -111,6 +115,7 @@ class CoRatingEdges(StreamJob):
         self._min_shared = min_shared
         self._by_user = self.table("by_user", _PAIR_SCHEMA)
         self._by_movie = self.table("by_movie", "movie_id bigint, user_id bigint")
+        self._audiences = self.table("audiences", "movie_id bigint, n_raters bigint", "movie_id")
         self.edges = self.log("edges", "src bigint, dst bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -119,8 +124,11 @@ class CoRatingEdges(StreamJob):
     def commit(self, rows: DataFrame, batch: int) -> None:
         self._by_user.write(batch, rows)
         self._by_movie.write(batch, rows)
-        raters = self._by_movie.lookup(rows.select("movie_id").distinct())
-        earlier = self._by_user.lookup(materialize(raters.select("user_id").distinct()), batch)
+        # A store that has no audiences yet counts all its ratings once.
+        counted = rows if self._audiences.next_batch() else self._by_movie.read()
+        growth = counted.groupBy("movie_id").agg(F.count("*").alias("n_raters"))
+        self._audiences.combine(batch, growth)
+        earlier = self._earlier_ratings(rows, batch) if batch else rows.limit(0)
         nearby = earlier.withColumn("old", F.lit(1)).unionByName(rows.withColumn("old", F.lit(0)))
 
         def shared_before(a: Column, b: Column) -> dict[str, Column]:
@@ -133,3 +141,28 @@ class CoRatingEdges(StreamJob):
 
     def result(self) -> DataFrame:
         return self.edges.read()
+
+    def _earlier_ratings(self, rows: DataFrame, batch: int) -> DataFrame:
+        """All earlier ratings of the batch's users, and what their possible new partners share."""
+        users = materialize(rows.select("user_id").distinct())
+        own = materialize(self._by_user.lookup(users, batch))
+        held = own.withColumn("is_new", F.lit(False)).union(rows.select(*PAIR, F.lit(True)))
+        movies = materialize(self._audiences.lookup(held))
+        probes = _probes(materialize(held.join(movies, "movie_id")), self._min_shared)
+        raters = self._by_movie.lookup(probes, batch).select("user_id").distinct()
+        others = self._by_user.lookup(raters.join(users, "user_id", "left_anti"), batch)
+        return own.unionByName(others.join(movies, "movie_id", "left_semi"))
+
+
+def _probes(held: DataFrame, min_shared: int) -> DataFrame:
+    """Movies of each user, at least one of which every new partner of theirs must have rated.
+
+    The new movies are such a set, and so are all movies but the `min_shared` - 1 commonest. Each
+    user takes the set with fewer raters.
+    """
+    commonest = top_k(held, ["user_id"], [F.desc("n_raters"), "movie_id"], min_shared - 1, "rank")
+    marked = held.join(commonest.select(*PAIR, "rank"), PAIR, "left")
+    is_new, is_rare = F.col("is_new"), F.col("rank").isNull()
+    n_new, n_rare = (total(F.when(chosen, F.col("n_raters"))) for chosen in (is_new, is_rare))
+    choices = marked.groupBy("user_id").agg((n_new <= n_rare).alias("by_new"))
+    return marked.join(choices, "user_id").where(F.when(F.col("by_new"), is_new).otherwise(is_rare))

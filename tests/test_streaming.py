@@ -224,3 +224,37 @@ def test_a_small_lookup_reads_a_small_part_of_the_table(spark, tmp_path, setting
     assert len(found.collect()) == 20
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_a_large_lookup_neither_shuffles_nor_scans_the_table(
+    spark, tmp_path, settings, lower_limits
+):
+    lower_limits(LOOKUP_SCAN_BYTES=0)
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    table = IncrementalTable(spark, str(tmp_path), "key bigint, value bigint")
+    table.write(0, spark.range(0, 10**6, 1, 2).selectExpr("id * 7919 % 1000000 key", "id value"))
+    found = table.lookup(spark.range(10**6).where("id % 100000 < 1000 AND id % 2 = 0").toDF("key"))
+    assert len(found.collect()) == 5_000
+    plan = found._jdf.queryExecution().executedPlan()
+    assert "Exchange hashpartitioning" not in plan.toString()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_a_rating_of_the_blockbuster_loads_only_possible_partners(
+    spark, tmp_path, monkeypatch, lower_limits
+):
+    lower_limits(LOOKUP_SCAN_BYTES=0)
+    rated = [(user, movie) for user in range(2_000) for movie in (0, user + 1, user + 2, user + 3)]
+    rated.remove((7, 0))
+    job, n_loaded, lookup = CoRatingEdges(spark, str(tmp_path)), [], IncrementalTable.lookup
+    job.commit(spark.createDataFrame(rated, ["user_id", "movie_id"]), 0)
+
+    def counting(*given, **named):
+        found = lookup(*given, **named)
+        n_loaded.append(found.count())
+        return found
+
+    monkeypatch.setattr(IncrementalTable, "lookup", counting)
+    job.commit(spark.createDataFrame([(7, 0)], ["user_id", "movie_id"]), 1)
+    assert_rows(job.edges.read_batch(1), [(6, 7), (7, 8)])
+    assert sum(n_loaded) < 40
