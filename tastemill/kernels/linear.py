@@ -89,6 +89,25 @@ def smallest_distances(k: int, probes: pa.Table, targets: pa.Table) -> pa.Table:
     return pa.concat_tables(found).combine_chunks()
 
 
+def introductions(members: pa.Table) -> pa.Table:
+    """The pairs of distinct members of one `circle` that are nearer than the first one's `bar`."""
+    members = members.sort_by("circle")
+    ids, points, bars = column(members, "id"), matrix(members, "vector"), column(members, "bar")
+    _, first, circle = np.unique(column(members, "circle"), return_index=True, return_inverse=True)
+    seat = np.arange(len(ids)) - first[circle]
+    seated = np.full((len(first), seat.max() + 1, points.shape[1]), np.nan)
+    seated[circle, seat] = points - points[first[circle]]
+    products = seated @ seated.mT
+    squares = products.diagonal(axis1=1, axis2=2)
+    squared = (squares[:, :, None] + squares[:, None] - 2 * products)[circle, seat]
+    squared[np.arange(len(ids)), seat] = np.nan
+    rows, seats = np.nonzero(squared < np.square(bars)[:, None])
+    others, number = first[circle[rows]] + seats, np.unique(ids, return_inverse=True)[1]
+    once = np.unique(number[rows] * len(ids) + number[others], return_index=True)[1]
+    distances = np.linalg.norm(points[rows[once]] - points[others[once]], axis=1)
+    return pa.table([ids[rows[once]], ids[others[once]], distances], schema=MATCHES)
+
+
 def closeness(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """A score per point and target that rises as their distance falls."""
     scores = points @ targets.T

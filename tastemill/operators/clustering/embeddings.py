@@ -1,10 +1,14 @@
-"""Approximate nearest neighbors of long vectors, with a forest of hash trees.
+"""Approximate nearest neighbors of long vectors, by hash trees and neighbor descent.
 
 A tree splits the vectors by their direction from the mean, using a cross-polytope hash (Andoni et
 al., 2015), and splits every bucket that is still large again around its own mean. Vectors are only
-compared within a leaf, so a tree costs the same per vector however many there are. How many trees
-it takes depends on the data and is measured: trees are added until a panel of vectors, whose true
-neighbors one scan has found, has the wanted share of them.
+compared within a leaf, so a tree costs the same per vector however many there are.
+
+A few trees give every vector a first list of neighbors. Each step of descent then introduces to one
+another the vectors that list, or are listed by, the same one (Dong, Charikar and Li, 2011), again
+at a fixed cost per vector. The search ends once a panel of vectors, whose true neighbors one scan
+has found, has the wanted share of them. Descent stalls on vectors that fill all their dimensions
+evenly, since a neighbor's neighbor is then hardly nearer than any other; more trees take over.
 """
 
 import functools
@@ -16,23 +20,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import mean_vector
-from tastemill.kernels.linear import directions, smallest_distances
+from tastemill.kernels.linear import directions, introductions, smallest_distances
 from tastemill.plans.groups import map_groups, match_in_blocks
 from tastemill.plans.limits import BLOCK_VECTORS
 from tastemill.plans.ordering import top_k
 from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
+from tastemill.plans.skew import shard_of
 
 LEAF_VECTORS = 1_024
 
 _PANEL_VECTORS = 400
-_FIRST_TREES = 4
+_FIRST_TREES = 3
 _MOST_AXES = 128
+# During the search a list is this many times as long as the one that is asked for.
+_LIST_FACTOR = 3
+_CIRCLES_PER_GROUP = 512
+# Descent goes on while a step leaves at most this share of the missing neighbors missing.
+_DESCENT_PAYS = 0.7
+
+_MATCHES = "id long, match_id long, value double"
 
 
 def approximate_neighbors(points: DataFrame, k: int = 5, recall: float = 0.9) -> DataFrame:
     """For each `id` and finite `vector`, `k` other points with their true `distance`.
 
-    About `recall` of them, or more, are among the true `k` nearest.
+    At least `recall` of them, as measured on a panel, are among the true `k` nearest.
     """
     if not 0 < recall < 1:
         raise ValueError("recall must lie between 0 and 1")
@@ -86,7 +98,7 @@ def forest_leaves(targets: DataFrame, n_targets: int, trees: range, leaf_size: i
 
 
 def _forest_search(targets: DataFrame, n_targets: int, k: int, recall: float) -> DataFrame:
-    """A stored table of the nearest that each target has met in its leaves."""
+    """A stored table of the nearest that each target has met in its leaves and circles."""
     leaf_size = max(LEAF_VECTORS, 4 * k)
     if n_targets <= leaf_size:
         return _exact_search(targets, targets, n_targets, k)
@@ -94,26 +106,50 @@ def _forest_search(targets: DataFrame, n_targets: int, k: int, recall: float) ->
     truth = _exact_search(targets.where(in_panel), targets, n_targets, k)
     bars, n_panel = materialize_counted(truth.groupBy("id").agg(F.max("value").alias("bar")))
 
-    found, trees = [], range(_FIRST_TREES)
-    while True:
-        met = map_groups(
-            forest_leaves(targets, n_targets, trees, leaf_size),
-            ["bucket"],
-            lambda leaf: smallest_distances(k, leaf, leaf),
-            "id long, match_id long, value double",
-        )
-        distinct = functools.reduce(DataFrame.union, found, met).dropDuplicates(["id", "match_id"])
-        best, measured = materialize_measured(
-            _nearest(distinct, k).join(bars, "id", "left"),
-            hits=F.count_if(F.col("value") <= F.col("bar")),
+    # The panel has to beat the wanted recall by twice its standard error.
+    allowed = max(1 - recall - 2 * math.sqrt(recall * (1 - recall) / (k * n_panel)), 1e-6)
+
+    def with_matches(*found: DataFrame) -> tuple[DataFrame, float]:
+        """The longer lists after these matches, and the share that the panel still misses."""
+        met = functools.reduce(DataFrame.union, [each.drop("rank") for each in found])
+        nearest = _nearest(met.dropDuplicates(["id", "match_id"]), _LIST_FACTOR * k)
+        lists, measured = materialize_measured(
+            nearest.join(F.broadcast(bars), "id", "left"),
+            hits=F.count_if((F.col("rank") <= k) & (F.col("value") <= F.col("bar"))),
         )
-        missed = 1 - measured["hits"] / (k * n_panel)
-        if missed <= 1 - recall:
-            return best.drop("bar")
-        # Each tree leaves about the same share of the missing neighbors still missing.
-        factor = math.log(1 - recall) / math.log(min(missed, 0.9))
-        found = [best.select("id", "match_id", "value")]
-        trees = range(trees.stop, math.ceil(1.1 * factor * trees.stop))
+        return lists.drop("bar"), 1 - measured["hits"] / (k * n_panel)
+
+    def in_leaves(trees: range) -> DataFrame:
+        leaves = forest_leaves(targets, n_targets, trees, leaf_size)
+        search = functools.partial(smallest_distances, _LIST_FACTOR * k)
+        return map_groups(leaves, ["bucket"], lambda leaf: search(leaf, leaf), _MATCHES)
+
+    trees, descending = range(_FIRST_TREES), True
+    lists, missed = with_matches(in_leaves(trees))
+    # Each tree leaves about the same share of the missing neighbors still missing.
+    left_by_a_tree = min(missed, 0.9) ** (1 / _FIRST_TREES)
+    while (before := missed) > allowed:
+        if descending:
+            lists, missed = with_matches(lists, _descent_step(targets, n_targets, lists, k))
+        else:
+            n_more = math.ceil(1.1 * math.log(allowed / missed, left_by_a_tree))
+            trees = range(trees.stop, trees.stop + min(n_more, 2 * trees.stop))
+            lists, missed = with_matches(lists, in_leaves(trees))
+        descending = not descending or missed < _DESCENT_PAYS * before
+    return lists.where(F.col("rank") <= k)
+
+
+def _descent_step(targets: DataFrame, n_targets: int, lists: DataFrame, k: int) -> DataFrame:
+    """Matches that could improve the lists, from the circle around each vector: those that it lists
+    and as many of the nearest that list it. So a vector that everyone lists costs no more."""
+    length = _LIST_FACTOR * k
+    listing = top_k(lists.drop("rank"), ["match_id"], ["value", "id"], length, "rank")
+    circles = lists["id", "match_id"].union(listing["match_id", "id"]).toDF("circle", "id")
+    last = lists.where(F.col("rank") == length).select("id", F.col("value").alias("bar"))
+    known = targets.join(last, "id", "left").fillna({"bar": math.inf})
+    group = shard_of(F.lit(n_targets // _CIRCLES_PER_GROUP + 1), "circle")
+    members = circles.distinct().join(known, "id").withColumn("group", group)
+    return map_groups(members, ["group"], introductions, _MATCHES)
 
 
 def _exact_search(probes: DataFrame, targets: DataFrame, n_targets: int, k: int) -> DataFrame:

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -268,7 +269,7 @@ def assert_good_neighbors(found, vectors: dict) -> None:
         assert neighbors == sorted(neighbors) and len({n for _, n in neighbors} - {name}) == 5
         assert all(math.isclose(distance, true[ids[n]]) for distance, n in neighbors)
         hits += sum(distance <= np.sort(true)[5] + 1e-12 for distance, _ in neighbors)
-    assert hits >= 0.85 * 5 * len(vectors)
+    assert hits >= 0.9 * 5 * len(vectors)
 
 
 def test_approximate_neighbors_among_copies_and_broken_vectors(spark, odd_tables):
@@ -286,6 +287,16 @@ def test_recall_holds_with_and_without_structure(spark, lower_limits, monkeypatc
     assert_good_neighbors(approximate_neighbors(as_points(spark, vectors)), vectors)
 
 
+def test_descent_alone_completes_the_first_trees_where_there_is_structure(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LEAF_VECTORS", 64)
+    grown = mock.Mock(wraps=forest_leaves)
+    monkeypatch.setattr(embeddings, "forest_leaves", grown)
+    rng = np.random.default_rng(1)
+    vectors = dict(enumerate(rng.normal(size=(3_000, 12)) @ rng.normal(size=(12, 64))))
+    assert_good_neighbors(approximate_neighbors(as_points(spark, vectors)), vectors)
+    assert grown.call_count == 1
+
+
 def test_a_tree_compares_as_many_pairs_per_vector_at_any_size(spark):
     vector = "transform(sequence(1, 16), i -> xxhash64(id, i) / pow(2, 63) + id % 3 * 9) AS vector"
     for n in (2_000, 40_000):
