@@ -170,6 +170,7 @@ _SHORT = (
     },
 )
 _SEED = _value("--seed", int, "seed of the random choices", default=0)
+_NEIGHBORS = _value("-k", _positive, "neighbors per prediction", default=NEIGHBORHOOD_SIZE)
 _MIN_SHARED = _value("--min-shared", _positive, "movies per edge", default=MIN_SHARED_MOVIES)
 _OUTPUT = _value("--output", str, "write the result as Parquet instead of showing its first rows")
 
@@ -273,6 +274,21 @@ def _frequent_sets(spark: SparkSession, args: Namespace) -> None:
     _report(itemsets.frequent_sets(spark, *job, args.single_file, args.strict).screening)
 
 
+@_command(
+    "long-patterns",
+    "ratings",
+    _value("min_movies", _positive, "the least length of a pattern"),
+    _value("min_users", _positive, "the least number of its holders"),
+    "output",
+    _STRICT,
+    _SINGLE_FILE,
+)
+def _long_patterns(spark: SparkSession, args: Namespace) -> None:
+    """Write the long lists of movies that small groups of users have all rated, from :: files."""
+    job = (args.ratings, args.min_movies, args.min_users, args.output)
+    itemsets.long_movie_patterns(spark, *job, args.single_file, args.strict)
+
+
 @_command(
     "predict-factors",
     "ratings",
@@ -301,7 +317,7 @@ def _predict_factors(spark: SparkSession, args: Namespace) -> None:
     "ratings",
     "pairs",
     "output",
-    _value("-k", _positive, "neighbors per prediction", default=NEIGHBORHOOD_SIZE),
+    _NEIGHBORS,
     _flag("--legacy", "choose and weigh neighbors by the legacy rules"),
     _STRICT,
     _SINGLE_FILE,
@@ -315,6 +331,14 @@ def _predict_neighbors(spark: SparkSession, args: Namespace) -> None:
     print(*run.lines(), sep="\n")
 
 
+@_command("backtest", "ratings", "output", "report_output", _NEIGHBORS, _STRICT, _SINGLE_FILE)
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Predict each year's new ratings from the years before, from CSV files."""
+    paths = (args.ratings, args.output, args.report_output)
+    run = prediction.backtest_neighbors(spark, *paths, args.k, args.single_file, args.strict)
+    _report(run.screening)
+
+
 @_command(
     "cluster",
     _value("points", str, "header-less CSV, or a specimens table ending in .parquet"),

@@ -1,16 +1,50 @@
-"""Expressions on arrays that Spark lacks."""
+"""Subsets of arrays by their rank, so that each costs the same however many there are."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def n_combinations(n: Column, k: Column | int) -> Column:
+    """The number of ways to choose `k` of `n`; 0 if there is none."""
+    fewer = F.when(n - k > k, k).otherwise(n - k)
+    steps = F.slice(F.sequence(F.lit(1), F.greatest(fewer, F.lit(1))), 1, fewer.cast("int"))
+    ways = F.aggregate(steps, F.lit(1).cast("long"), lambda c, i: _divided(c * (n - i + 1), i))
+    return F.when(fewer < 0, 0).otherwise(ways)
+
+
+def combination(items: Column, k: Column | int, rank: Column) -> Column:
+    """The way number `rank`, from 0, to choose `k` of an array's elements in the array's order.
+
+    Of the ways that are left, those that take the next element come first.
+    """
+
+    def state(chosen: Column, rank: Column, ways: Column, n_left: Column) -> Column:
+        fields = {"chosen": chosen, "rank": rank, "ways": ways, "n_left": n_left}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def decide(now: Column, item: Column) -> Column:
+        taking = _divided(now.ways * (k - F.size(now.chosen)), now.n_left)
+        taken = state(F.concat(now.chosen, F.array(item)), now["rank"], taking, now.n_left - 1)
+        skipped = state(now.chosen, now["rank"] - taking, now.ways - taking, now.n_left - 1)
+        return F.when(now["rank"] < taking, taken).otherwise(skipped)
+
+    n = F.size(items)
+    start = state(F.slice(items, 1, 0), rank.cast("long"), n_combinations(n, k), n)
+    return F.aggregate(items, start, decide).chosen
+
+
 def combinations(items: Column, k: Column | int) -> Column:
-    """All ways to choose `k` of an array's elements, each in the array's order."""
+    """All ways to choose `k` of an array's elements, as one array. For many, give each
+    `combination` a row of its own with `plans.skew.with_ranks`."""
+    n_ways = n_combinations(F.size(items), k)
+    ranks = F.when(n_ways == 0, F.array()).otherwise(F.sequence(F.lit(0), n_ways - 1))
+    return F.transform(ranks, lambda rank: combination(items, k, rank))
+
+
+def subset(items: Column, rank: Column) -> Column:
+    """The subset number `rank` of an array: the elements whose places are its set bits."""
+    return F.filter(items, lambda _, place: F.getbit(rank, place) == 1)
 
-    def extend(choices: Column, item: Column) -> Column:
-        open_choices = F.filter(choices, lambda chosen: F.size(chosen) < k)
-        longer = F.transform(open_choices, lambda chosen: F.concat(chosen, F.array(item)))
-        return F.concat(choices, longer)
 
-    up_to_k = F.aggregate(items, F.array(F.slice(items, 1, 0)), extend)
-    return F.filter(up_to_k, lambda chosen: F.size(chosen) == k)
+def _divided(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

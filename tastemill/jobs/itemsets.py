@@ -1,4 +1,4 @@
-"""From `::` users and ratings files to a report of the frequent sets."""
+"""From `::` users and ratings files to a report of the frequent sets, or of the long patterns."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tastemill.jobs.screening import Screening
 from tastemill.operators.itemsets.baskets import RelativeSupport, count_baskets, make_baskets
 from tastemill.operators.itemsets.mining import frequent_itemsets
-from tastemill.operators.itemsets.report import itemset_lines
+from tastemill.operators.itemsets.patterns import long_patterns
+from tastemill.operators.itemsets.report import write_report
 from tastemill.operators.means import with_gender
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.scratch import materialize
@@ -82,11 +83,31 @@ def frequent_sets(
     return ItemsetRun(itemsets, screening)
 
 
-def write_report(itemsets: DataFrame, output: str, single_file: bool = False) -> DataFrame:
-    """Write the `itemset_lines` of stored itemsets in order of size, and return them."""
-    lines = materialize(itemset_lines(itemsets))
-    write_text(lines, output, ["set_size"], single_file)
-    return lines
+def long_movie_patterns(
+    spark: SparkSession,
+    ratings: str | DataFrame,
+    min_movies: int,
+    min_users: int,
+    output: str,
+    single_file: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Write and return every list of at least `min_movies` movies that is all that some `min_users`
+    or more users have in common, as `movie_ids::user_ids` lines with the longest first.
+
+    `ratings` is a table or the path of `::` files. Unusable lines of those are put in
+    `<output>.quarantine`; with `strict` they stop the job before `output` is touched.
+    """
+    if isinstance(ratings, str):
+        check_outputs(spark, [output], [ratings])
+        lines = ScreenedLines.read(spark, ratings, DAT_RATED, PAIR)
+        Screening.enforce(output, strict, ratings=lines)
+        ratings = lines.usable()
+    found = long_patterns(make_baskets(ratings, *PAIR), min_movies, min_users)
+    patterns = materialize(found.withColumnsRenamed({"items": "movie_ids", "holders": "user_ids"}))
+    text = patterns.withColumn("line", F.concat_ws("::", "movie_ids", "user_ids"))
+    write_text(text, output, [F.desc("set_size"), "movie_ids"], single_file)
+    return patterns
 
 
 def _with_raters(rated: DataFrame, listings: ScreenedLines) -> DataFrame:

@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs.screening import Screening
+from tastemill.operators.prediction.backtest import is_dated, yearly_predictions
 from tastemill.operators.prediction.collaborative import NEIGHBORHOOD_SIZE, user_based_predictions
-from tastemill.operators.prediction.evaluation import Accuracy, prediction_errors
+from tastemill.operators.prediction.evaluation import (
+    Accuracy,
+    band_report,
+    band_totals,
+    prediction_errors,
+)
 from tastemill.operators.prediction.factors import FactorModel, FactorSettings
 from tastemill.operators.ratings import PAIR, Holdout
 from tastemill.plans.scratch import materialize
 from tastemill.sources.delimited import (
+    BACKTEST_HEADER,
     CSV_HALF_STARS,
     CSV_TEST_PAIRS,
     PREDICTIONS_HEADER,
@@ -45,6 +52,14 @@ class PredictionRun:
         return [*self.accuracy.lines(), f"Ratings left out as invalid: {self.n_invalid}"]
 
 
+@dataclass(frozen=True)
+class BacktestRun:
+    """The stored `yearly_predictions`, and the `screening` of the ratings."""
+
+    predictions: DataFrame
+    screening: Screening
+
+
 def predict_by_factors(
     spark: SparkSession,
     ratings: str,
@@ -86,6 +101,39 @@ def predict_by_neighbors(
     return _run(spark, ratings, pairs, output, single_file, strict, predict)
 
 
+def backtest_neighbors(
+    spark: SparkSession,
+    ratings: str,
+    output: str,
+    report_output: str,
+    k: int = NEIGHBORHOOD_SIZE,
+    single_file: bool = False,
+    strict: bool = False,
+) -> BacktestRun:
+    """Predict each year's new ratings from the years before. Write every prediction with its year
+    and true rating, and a report of each year's error bands and RMSE.
+
+    A rating without a time in the years 1970 to 2099 is unusable here.
+    """
+
+    def with_undated_rejected(lines: DataFrame) -> DataFrame:
+        is_undated = (F.col("status") == OK) & ~is_dated().eqNullSafe(True)
+        return lines.withColumn("status", F.when(is_undated, "bad_time").otherwise(F.col("status")))
+
+    check_outputs(spark, [output, report_output], [ratings])
+    names = CSV_HALF_STARS.names
+    rated = ScreenedLines.read(spark, ratings, CSV_HALF_STARS, names, with_undated_rejected)
+    screening = Screening.enforce(output, strict, ratings=rated)
+
+    predictions = materialize(yearly_predictions(rated.usable(), k))
+    write_csv(predictions, output, BACKTEST_HEADER, ["test_year", *PAIR], single_file)
+    errors = predictions.withColumn("error", F.col("prediction") - F.col("rating"))
+    report = band_report(band_totals(errors, "test_year"), "test_year")
+    titles = {name: name for name in report.columns}
+    write_csv(report, report_output, titles, ["test_year", "band"], single_file=True)
+    return BacktestRun(predictions, screening)
+
+
 def write_accuracy(spark: SparkSession, accuracy: Accuracy, output: str) -> None:
     """Write the few lines of an accuracy report as one text file."""
     lines = F.posexplode(F.lit(accuracy.lines())).alias("place", "line")

@@ -1,36 +1,88 @@
 """Mining one projected database: the baskets that hold a given prefix of items."""
 
+import itertools
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemill.kernels.arrow import column, keyed
 
+# Families that a task holds before it passes them on.
+_BATCH_FAMILIES = 10_000
 
-def mine_projection(keys: Sequence[str], group: pa.Table) -> pa.Table:
-    """Every frequent extension of the group's `prefix` by items of its weighted `tail` arrays."""
-    tails = group["tail"].combine_chunks()
-    names, items = np.unique(tails.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
-    weights = column(group, "weight")
-    min_support = group["min_support"][0].as_py()
-
-    def extend(found: list, baskets: np.ndarray, items: np.ndarray) -> Iterator[tuple[list, int]]:
-        supports = np.bincount(items, weights[baskets])
-        frequent = supports >= min_support
-        baskets, items = baskets[frequent[items]], items[frequent[items]]
-        for item in np.flatnonzero(frequent):
-            extended = [*found, names[item]]
-            yield extended, int(supports[item])
-            holders = np.zeros(len(weights), dtype=bool)
-            holders[baskets[items == item]] = True
-            remaining = holders[baskets] & (items > item)
-            yield from extend(extended, baskets[remaining], items[remaining])
-
-    found = list(extend(group["prefix"][0].as_py(), tails.value_parent_indices().to_numpy(), items))
-    return keyed(
-        group,
-        keys,
-        items=pa.array([itemset for itemset, _ in found], tails.type),
-        support=pa.array([support for _, support in found], pa.int64()),
-    )
+
+class Family(NamedTuple):
+    """The sets made of `items` and any of the `optional` ones, which all their holders have too."""
+
+    items: list
+    optional: list
+    support: int
+    is_maximal: bool
+
+
+class _Branch(NamedTuple):
+    """A family yet to be completed, and its holders' cells. Items before `first` may not join."""
+
+    family: Family
+    baskets: np.ndarray
+    cells: np.ndarray
+    first: int
+
+
+def mine_projection(keys: Sequence[str], closed: bool, group: pa.Table) -> Iterator[pa.Table]:
+    """The families of the group's `prefix` and of its frequent extensions, a batch at a time."""
+    found, item_lists = _families(group, closed), group["tail"].type
+    types = item_lists, item_lists, pa.int64(), pa.bool_()
+    while batch := list(itertools.islice(found, _BATCH_FAMILIES)):
+        columns = map(pa.array, zip(*batch), types)
+        yield keyed(group, keys, **dict(zip(Family._fields, columns)))
+
+
+def _families(group: pa.Table, closed: bool) -> Iterator[Family]:
+    """Search depth first. An item that all holders have is never branched on (Borgelt, 2012).
+
+    With `closed`, the items that the search has `passed` are still counted. Once all holders have
+    one of those, nothing in the branch is closed (Uno, Kiyomi and Arimura, 2004).
+    """
+    passed, tails = (group[name].combine_chunks() for name in ("passed", "tail"))
+    baskets = np.concatenate([part.value_parent_indices() for part in (passed, tails)])
+    coded = pa.concat_arrays([passed.flatten(), tails.flatten()]).dictionary_encode()
+    weights, n_passed = column(group, "weight"), pc.count_distinct(passed.flatten()).as_py()
+    counts = np.bincount(coded.indices, weights[baskets])
+    rarest_first = np.lexsort((counts, np.arange(len(counts)) >= n_passed))
+    names = coded.dictionary.take(rarest_first).to_numpy(zero_copy_only=False)
+    header = group.take([column(group, "support").argmax()]).to_pylist()[0]
+
+    def completed(branch: _Branch) -> tuple[Family | None, Iterator[_Branch]]:
+        family, baskets, cells, first = branch
+        supports = np.bincount(cells, weights[baskets], len(names))
+        perfect = supports == family.support
+        if perfect[:first].any():
+            return None, iter(())
+        branching = (supports >= header["min_support"]) & ~perfect
+        optional = family.optional + names[perfect].tolist()
+        baskets, cells = baskets[branching[cells]], cells[branching[cells]]
+
+        def extended(item: int) -> _Branch:
+            holders = np.zeros(len(weights), bool)
+            holders[baskets[cells == item]] = True
+            kept = holders[baskets] & (cells != item if closed else cells > item)
+            longer = Family([*family.items, names[item]], optional, int(supports[item]), False)
+            return _Branch(longer, baskets[kept], cells[kept], item)
+
+        whole = family._replace(optional=optional, is_maximal=closed and not branching.any())
+        return whole, map(extended, np.flatnonzero(branching[first:]) + first)
+
+    root = Family(header["prefix"], header["optional"], header["support"], False)
+    stack = [iter([_Branch(root, baskets, rarest_first.argsort()[coded.indices], n_passed)])]
+    while stack:
+        if (branch := next(stack[-1], None)) is None:
+            stack.pop()
+            continue
+        family, branches = completed(branch)
+        stack.append(branches)
+        if family:
+            yield family

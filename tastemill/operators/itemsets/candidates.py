@@ -80,7 +80,7 @@ def count_candidates(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
         )
     )
 
-    def links() -> DataFrame:
+    def links(_: DataFrame | None) -> DataFrame:
         return larger.select("item", F.explode("others").alias("partner")).distinct()
 
     projected = project(baskets.join(supports, "item"), n_items, [], links)

@@ -2,21 +2,37 @@
 
 Spark builds each frequent item's projected database, and splits any that is too large by a further
 item until each fits a task, as in parallel FP-growth (Li et al., 2008).
+
+An item that all holders of a set have too adds nothing to the search: with it or without it, every
+support is the same. So the search only lists families, each a set of `items` with such `optional`
+ones, and its work does not double with each of those. Spark then expands the families. A closed set
+is the largest of its family, and needs no expanding at all.
+
+Besides its baskets, each database has a header: a row without weight that holds the `support` and
+the `optional` items of the prefix.
 """
 
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.arrays import subset
 from tastemill.kernels.itemsets import mine_projection
 from tastemill.operators.itemsets.baskets import item_supports, make_baskets
-from tastemill.operators.itemsets.projections import project, split_tails
+from tastemill.operators.itemsets.projections import (
+    merged,
+    n_cells,
+    only_useful,
+    project,
+    split_tails,
+)
 from tastemill.operators.overlap import SET_PAIR, as_sets, overlapping_pairs, set_sizes, with_sizes
-from tastemill.plans.groups import map_groups, schema_of
+from tastemill.plans.groups import schema_of, stream_groups
 from tastemill.plans.limits import MINING_CELLS
 from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
+from tastemill.plans.skew import with_ranks
 
 
 def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
@@ -40,6 +56,26 @@ def frequent_itemsets(
     With `by`, each segment is mined on its own, and `min_support` may be a frame that gives every
     segment's `min_support`.
     """
+    families = itemset_families(baskets, min_support, by)
+    ranked = with_ranks(families, F.pow(2, F.size("optional")), "rank")
+    items = F.sort_array(F.concat("items", subset(F.col("optional"), F.col("rank"))))
+    return ranked.select(*by, items.alias("items"), "support")
+
+
+def closed_itemsets(
+    baskets: DataFrame, min_support: int | DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Those `frequent_itemsets` that have no superset of equal support, found without listing the
+    others; `is_maximal` if no superset is frequent."""
+    items = F.sort_array(F.concat("items", "optional")).alias("items")
+    families = itemset_families(baskets, min_support, by, closed=True)
+    return families.select(*by, items, "support", "is_maximal")
+
+
+def itemset_families(
+    baskets: DataFrame, min_support: int | DataFrame, by: Sequence[str] = (), closed: bool = False
+) -> DataFrame:
+    """Families that hold each frequent set once or, with `closed`, those of the closed sets."""
     supports = item_supports(baskets, by)
     if isinstance(min_support, DataFrame):
         supports = supports.join(min_support.select(*by, "min_support"), list(by))
@@ -54,9 +90,10 @@ def frequent_itemsets(
     kept = baskets.join(items, [*by, "item"])
     keys = [*by, "min_support"]
     links = functools.partial(_frequent_links, kept, keys, measured["lowest"])
-    larger = _mine(project(kept, measured["n"], keys, links), keys).drop("min_support")
-    singles = items.select(*by, F.array("item").alias("items"), "support")
-    return singles.unionByName(larger).withColumn("items", F.sort_array("items"))
+    projected = project(kept, measured["n"], keys, links, whole=closed)
+    singles = items.withColumn("prefix", F.array("item"))
+    headers = _headers(singles, keys, F.slice("prefix", 1, 0))
+    return _mine(headers.unionByName(projected, True), keys, closed).drop("min_support")
 
 
 def preview_itemsets(
@@ -74,8 +111,13 @@ def preview_itemsets(
     return found.select("items", F.round(F.col("support") / rate).cast("long").alias("support"))
 
 
-def _frequent_links(kept: DataFrame, keys: Sequence[str], lowest_support: int) -> DataFrame:
+def _frequent_links(
+    kept: DataFrame, keys: Sequence[str], lowest_support: int, projected: DataFrame | None
+) -> DataFrame:
     """The frequent pairs of every segment, as the rarer `item` and its `partner`."""
+    if projected is not None:
+        pairs = projected.selectExpr(*keys, "prefix[0] AS item", "explode(tail) AS partner")
+        return pairs.groupBy(*pairs.columns).count().where("count >= min_support")
     set_id = F.struct(*keys, "support", "item").alias("set_id")
     holders = materialize(kept.select(set_id, F.struct(*keys, "basket").alias("element")))
     return (
@@ -85,42 +127,66 @@ def _frequent_links(kept: DataFrame, keys: Sequence[str], lowest_support: int) -
     )
 
 
-def _mine(projected: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The frequent extensions of every prefix: in tasks where they fit, else after a split."""
-    database, cells = [*keys, "prefix"], F.sum(F.size("tail"))
-    max_cells = MINING_CELLS.of(projected)
-    projected, measured = materialize_measured(projected, cells=cells)
+def _headers(prefixes: DataFrame, keys: Sequence[str], optional: Column) -> DataFrame:
+    nothing = F.slice("prefix", 1, 0)
+    named = prefixes.select(*keys, "prefix", "support", optional.alias("optional"))
+    return named.withColumns({"tail": nothing, "passed": nothing, "weight": F.lit(0)})
+
+
+def _mine(databases: DataFrame, keys: Sequence[str], closed: bool) -> DataFrame:
+    """The families of every database: in tasks where they fit, else after a split."""
+    database, cells = [*keys, "prefix"], F.sum(n_cells())
+    max_cells = MINING_CELLS.of(databases)
+    databases, measured = materialize_measured(databases.fillna({"support": 0}), cells=cells)
     if (measured["cells"] or 0) <= max_cells:
-        return _mine_in_tasks(projected, keys)
+        return _mine_in_tasks(databases, keys, closed)
 
-    sizes = projected.groupBy(*database).agg(cells.alias("cells"))
+    sizes = databases.groupBy(*database).agg(cells.alias("cells"))
     large, n_large = materialize_counted(sizes.where(F.col("cells") > max_cells))
     if not n_large:
-        return _mine_in_tasks(projected, keys)
-    in_tasks = _mine_in_tasks(projected.join(large, database, "left_anti"), keys)
-    return in_tasks.unionByName(_split_and_mine(projected.join(large, database, "left_semi"), keys))
+        return _mine_in_tasks(databases, keys, closed)
+    fitting, others = (databases.join(large, database, how) for how in ("left_anti", "left_semi"))
+    return _mine_in_tasks(fitting, keys, closed).unionByName(_split_and_mine(others, keys, closed))
 
 
-def _mine_in_tasks(projected: DataFrame, keys: Sequence[str]) -> DataFrame:
-    like_result = projected.withColumnRenamed("tail", "items")
-    schema = schema_of(like_result, [*keys, "items"], "support long")
-    kernel = functools.partial(mine_projection, keys)
-    return map_groups(projected, [*keys, "prefix"], kernel, schema)
+def _mine_in_tasks(databases: DataFrame, keys: Sequence[str], closed: bool) -> DataFrame:
+    like_result = databases.withColumnRenamed("tail", "items")
+    schema = schema_of(like_result, [*keys, "items", "optional", "support"], "is_maximal boolean")
+    kernel = functools.partial(mine_projection, keys, closed)
+    return stream_groups(databases, [*keys, "prefix"], kernel, schema)
 
 
-def _split_and_mine(projected: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the extensions by one item with Spark, and mine the databases of the frequent ones."""
+def _split_and_mine(databases: DataFrame, keys: Sequence[str], closed: bool) -> DataFrame:
+    """Take one step of the search with Spark, and mine the databases of the extended prefixes."""
     database = [*keys, "prefix"]
-    extensions = materialize(
-        projected.withColumn("item", F.explode("tail"))
-        .groupBy(*database, "item")
-        .agg(F.sum("weight").alias("support"))
-        .where("support >= min_support")
+    headers = databases.where("weight = 0").select(*database, "support", "optional")
+    counts = materialize(
+        databases.select("*", F.posexplode(F.concat("passed", "tail")).alias("at", "item"))
+        .groupBy(*database, "item", (F.col("at") < F.size("passed")).alias("is_passed"))
+        .agg(F.sum("weight").alias("n"))
+        .where("n >= min_support")
+        .join(headers, database, "right")
+    )
+    perfect = F.col("n") == F.col("support")
+    families = materialize(
+        counts.groupBy(*database, "support", "optional")
+        .agg(
+            F.collect_list(F.when(perfect, F.col("item"))).alias("perfect"),
+            F.collect_list(F.when(~perfect, F.col("item"))).alias("useful"),
+            F.count_if(perfect & F.col("is_passed")).alias("n_missed"),
+        )
+        .where("n_missed = 0")
+        .withColumn("optional", F.concat("optional", "perfect"))
     )
-    useful = extensions.groupBy(*database).agg(F.collect_list("item").alias("useful"))
-    pruned = projected.join(materialize(useful), database).select(
-        *database, F.array_intersect("tail", "useful").alias("tail"), "weight"
+    extended = (
+        counts.where(~perfect & ~F.col("is_passed"))
+        .select(*database, "item", F.col("n").alias("support"))
+        .join(families.select(*database, "optional"), database)
+        .withColumn("prefix", F.concat("prefix", F.array("item")))
     )
-    deeper = split_tails(pruned).groupBy(*database, "tail").agg(F.sum("weight").alias("weight"))
-    extended = F.concat("prefix", F.array("item")).alias("items")
-    return extensions.select(*keys, extended, "support").unionByName(_mine(deeper, keys))
+    baskets = databases.drop("support", "optional").join(families[*database, "useful"], database)
+    deeper = merged(split_tails(only_useful(baskets), closed))
+    deeper = _headers(extended, keys, F.col("optional")).unionByName(deeper, True)
+    is_maximal = (F.lit(closed) & (F.size("useful") == 0)).alias("is_maximal")
+    own = families.select(*keys, F.col("prefix").alias("items"), "optional", "support", is_maximal)
+    return own.unionByName(_mine(deeper, keys, closed))

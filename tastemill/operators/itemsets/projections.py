@@ -3,6 +3,8 @@
 Items are ordered from rare to common. The database of a `prefix` of items has, for each basket that
 holds the prefix, the `tail` of the basket's later items. Equal tails are merged into one row with a
 `weight`. Every set is handled under its rarest item, so a blockbuster has almost no database.
+
+A whole database also has each basket's `passed` items: the earlier ones outside the prefix.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,49 +12,90 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.plans.limits import BASKET_ITEMS
-from tastemill.plans.scratch import materialize
+from tastemill.plans.limits import BASKET_ITEMS, BROADCAST_BYTES
+from tastemill.plans.scratch import materialize, materialize_counted
 from tastemill.plans.skew import oversized_groups, spread
 
+# Lists the pairs of an `item` and a later `partner` that matter. It may be given unmerged databases
+# of all baskets to count them in, if those are cheap.
+Links = Callable[[DataFrame | None], DataFrame]
+
+_LINK_BYTES = 32
+
 
 def project(
-    rows: DataFrame, n_items: int, keys: Sequence[str], links: Callable[[], DataFrame]
+    rows: DataFrame, n_items: int, keys: Sequence[str], links: Links, whole: bool = False
 ) -> DataFrame:
     """The database of each single item, apart for every value of `keys`.
 
-    `rows` are the basket rows of `n_items` items, each with the item's `support`. A very long
-    basket is never gathered into an array: its tails take only the items that matter to the prefix.
-    `links` lists those as `item` and later `partner`, and is only called if there is such a basket.
+    `rows` are the basket rows of `n_items` items, each with the item's `support`. Before the tails
+    are shuffled, they lose the items that `links` does not pair with their prefix, unless there are
+    too many links to send to every task. A very long basket is never gathered into an array: its
+    tails are put together from those links. Rows without any item are left out.
     """
-    basket = [*keys, "basket"]
-    max_items = BASKET_ITEMS.of(rows)
+    basket, max_items = [*keys, "basket"], BASKET_ITEMS.of(rows)
     long_baskets = oversized_groups(rows, basket, max_items) if n_items > max_items else None
     short_rows = rows if long_baskets is None else rows.join(long_baskets, basket, "left_anti")
 
-    tail = _items_by_support("support").alias("tail")
-    arrays = spread(short_rows, *basket).groupBy(*basket).agg(tail)
-    projected = split_tails(arrays.withColumn("prefix", F.slice("tail", 1, 0)))
+    gathered = _items_by_support("support").alias("tail")
+    arrays = spread(short_rows, *basket).groupBy(*basket).agg(gathered).drop("basket")
+    nothing = F.slice("tail", 1, 0)
+    projected = split_tails(arrays.withColumns({"prefix": nothing, "passed": nothing}), whole)
+    if n_items <= max_items:
+        linked, n_links = links(projected), n_items**2
+    else:
+        linked, n_links = materialize_counted(links(None))
+    partners = linked.select(*keys, "item", "partner", F.lit(True).alias("is_later"))
+    if whole:
+        partners = partners.union(linked.select(*keys, "partner", "item", F.lit(False)))
+    if n_links * _LINK_BYTES <= BROADCAST_BYTES.of(rows):
+        lists = partners.groupBy(*keys, F.array("item").alias("prefix"))
+        useful = F.broadcast(lists.agg(F.collect_list("partner").alias("useful")))
+        projected = only_useful(projected.join(useful, [*keys, "prefix"]))
     if long_baskets is not None:
         long_rows = materialize(rows.join(long_baskets, basket, "left_semi"))
         projected = projected.unionByName(
-            long_rows.join(links(), [*keys, "item"])
-            .select(*basket, F.array("item").alias("prefix"), F.col("partner").alias("item"))
+            long_rows.join(partners, [*keys, "item"])
+            .selectExpr(*basket, "array(item) AS prefix", "partner AS item", "is_later")
             .join(long_rows, [*basket, "item"])
             .groupBy(*basket, "prefix")
-            .agg(tail)
+            .agg(
+                _items_by_support("support", F.col("is_later")).alias("tail"),
+                _items_by_support("support", ~F.col("is_later")).alias("passed"),
+            )
+            .drop("basket")
         )
-    return projected.groupBy(*keys, "prefix", "tail").agg(F.count("*").alias("weight"))
+    return merged(projected.withColumn("weight", F.lit(1)))
 
 
-def split_tails(projected: DataFrame) -> DataFrame:
+def split_tails(projected: DataFrame, whole: bool) -> DataFrame:
     """Go one item deeper: move each item of a `tail` into the `prefix` and keep what follows it."""
-    others = [name for name in projected.columns if name not in ("prefix", "tail")]
-    all_but_last = F.slice("tail", 1, F.greatest(F.size("tail") - 1, F.lit(0)))
-    return projected.select("*", F.posexplode(all_but_last).alias("_at", "_item")).select(
-        *others,
-        F.concat("prefix", F.array("_item")).alias("prefix"),
-        F.slice("tail", F.col("_at") + 2, F.size("tail")).alias("tail"),
-    )
+    passed = F.concat("passed", F.slice("tail", 1, F.col("_at"))) if whole else F.col("passed")
+    moved = {
+        "prefix": F.concat("prefix", F.array("_item")),
+        "passed": passed,
+        "tail": F.slice("tail", F.col("_at") + 2, F.size("tail")),
+    }
+    exploded = projected.select("*", F.posexplode("tail").alias("_at", "_item"))
+    return exploded.withColumns(moved).drop("_at", "_item")
+
+
+def only_useful(projected: DataFrame) -> DataFrame:
+    """Keep of each row's items those in its array `useful`, and drop that."""
+    kept = {name: F.array_intersect(name, "useful") for name in ("tail", "passed")}
+    return projected.withColumns(kept).drop("useful")
+
+
+def merged(projected: DataFrame) -> DataFrame:
+    """Add up the weights of equal rows, and leave out those without items."""
+    others = [name for name in projected.columns if name != "weight"]
+    filled = projected.where(n_cells() > 0)
+    return filled.groupBy(*others).agg(F.sum("weight").alias("weight"))
+
+
+def n_cells() -> Column:
+    """The items of one row."""
+    return F.size("tail") + F.size("passed")
 
 
 def rarest_first(sets: DataFrame, column: str, supports: DataFrame) -> DataFrame:
@@ -70,5 +113,6 @@ def is_subset(part: Column, whole: Column) -> Column:
     return F.size(F.array_except(part, whole)) == 0
 
 
-def _items_by_support(support: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(support, "item")))["item"]
+def _items_by_support(support: str, wanted: Column | None = None) -> Column:
+    entry = F.struct(support, "item")
+    return F.sort_array(F.collect_list(entry if wanted is None else F.when(wanted, entry)))["item"]

@@ -1,10 +1,13 @@
 """Itemsets as text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import format_ids
 from tastemill.plans.ordering import ordered_lists
+from tastemill.sources.sinks import write_lists
+
+_SEPARATOR = ", "
 
 
 def listed(itemsets: DataFrame, name: str) -> DataFrame:
@@ -16,6 +19,15 @@ def listed(itemsets: DataFrame, name: str) -> DataFrame:
 def itemset_lines(itemsets: DataFrame) -> DataFrame:
     """The report: per `set_size`, `n_sets` and a `line` such as `(2, 9), (2, 10)`."""
     sized = itemsets.withColumn("set_size", F.size("items"))
-    entry = F.concat(F.lit("("), format_ids("items", ", "), F.lit(")"))
-    lines = ordered_lists(sized, ["set_size"], ["items"], ", ", line=entry)
+    lines = ordered_lists(sized, ["set_size"], ["items"], _SEPARATOR, line=_entry())
     return lines.withColumnRenamed("n_entries", "n_sets")
+
+
+def write_report(itemsets: DataFrame, output: str, single_file: bool = False) -> None:
+    """Write the `itemset_lines` of stored itemsets in order of size, long ones in fragments."""
+    sized = itemsets.withColumn("set_size", F.size("items"))
+    write_lists(sized, output, "set_size", ["items"], _entry(), _SEPARATOR, single_file)
+
+
+def _entry() -> Column:
+    return F.concat(F.lit("("), format_ids("items", _SEPARATOR), F.lit(")"))

@@ -1,4 +1,4 @@
-"""What follows from the frequent itemsets: closed sets, association rules and suggestions.
+"""What follows from the frequent itemsets: surprising sets, association rules and suggestions.
 
 `itemsets` is a stored result of `frequent_itemsets`, so every subset of a set is among its rows.
 """
@@ -6,36 +6,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import combinations
+from tastemill.functions.arrays import combination, n_combinations
 from tastemill.operators.itemsets.projections import is_subset, rarest_first
 from tastemill.plans.ordering import top_k
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import spread
-
-
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The sets without a superset of equal support; `is_maximal` if no superset is frequent."""
-    best_superset = F.max("support").alias("superset_support")
-    supersets = (
-        _one_item_off(itemsets)
-        .groupBy(F.col("antecedent").alias("items"))
-        .agg(best_superset)
-    )
-    return (
-        itemsets.join(supersets, "items", "left")
-        .where(~F.col("superset_support").eqNullSafe(F.col("support")))
-        .select("items", "support", F.col("superset_support").isNull().alias("is_maximal"))
-    )
+from tastemill.plans.skew import spread, with_ranks
 
 
 def surprising_itemsets(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     """Each set of two or more items with the highest `expected_support` of any split into two
     independent parts, and its `lift` over that. Only above 1 does no split explain the set."""
     supports = itemsets.select("items", "support")
+    items, size, k = F.col("items"), F.size("items"), F.col("k")
+    smaller_sizes = F.explode(F.sequence(F.lit(1), F.shiftright(size, 1)))
+    sized = supports.where(size > 1).withColumn("k", smaller_sizes)
     splits = (
-        supports.where(F.size("items") > 1)
-        .withColumn("k", F.explode(F.sequence(F.lit(1), F.shiftright(F.size("items"), 1))))
-        .withColumn("part", F.explode(combinations(F.col("items"), F.col("k"))))
+        with_ranks(sized, n_combinations(size, k), "rank")
+        .withColumn("part", combination(items, k, F.col("rank")))
         .withColumn("rest", F.array_except("items", "part"))
     )
     for side in ("part", "rest"):

@@ -1,6 +1,6 @@
 """Running a kernel on each group of rows, or on each block of a pairing of two tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,21 @@ def map_groups(
     return spread(frame, *keys).groupBy(*keys).applyInArrow(lambda group: kernel(group), schema)
 
 
+def stream_groups(
+    frame: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table], Iterator[pa.Table]],
+    schema: str,
+) -> DataFrame:
+    """`map_groups` for a kernel that gives its result in parts, and so may give any amount."""
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in kernel(pa.Table.from_batches(batches)):
+            yield from part.to_batches()
+
+    return spread(frame, *keys).groupBy(*keys).applyInArrow(stream, schema)
+
+
 def match_in_blocks(
     probes: DataFrame,
     targets: DataFrame,

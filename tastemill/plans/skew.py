@@ -13,6 +13,9 @@ from tastemill.session import SHUFFLE_PARTITIONS
 # Keys that one salted join treats specially. Any other key holds under 1/500 of the rows.
 MAX_HOT_KEYS = 500
 
+# Copies of one row that are made in one task.
+_RANKS_PER_TASK = 4_096
+
 
 def shuffle_width(frame: DataFrame) -> int:
     """The number of partitions that the session's shuffles start from."""
@@ -37,6 +40,14 @@ def every_shard(n_shards: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), (n_shards - 1).cast("int")))
 
 
+def with_ranks(frame: DataFrame, n_ranks: Column, name: str) -> DataFrame:
+    """Repeat each row `n_ranks` times, numbered from 0, with many copies spread over many tasks."""
+    counted = frame.withColumn("_last", n_ranks.cast("long") - 1).where("_last >= 0")
+    starts = counted.withColumn(name, F.expr(f"explode(sequence(0, _last, {_RANKS_PER_TASK}))"))
+    ranks = F.sequence(name, F.least("_last", F.col(name) + (_RANKS_PER_TASK - 1)))
+    return spread(starts, *starts.columns).withColumn(name, F.explode(ranks)).drop("_last")
+
+
 def oversized_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
     """The keys with more than `max_rows` rows and their `n_rows`, or None if there is none."""
     sizes = frame.groupBy(*keys).agg(F.count("*").alias("n_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import format_ids
-from tastemill.jobs.itemsets import CASES, write_report
+from tastemill.jobs.itemsets import CASES, long_movie_patterns
 from tastemill.operators.itemsets import rules
 from tastemill.operators.itemsets.baskets import (
     RelativeSupport,
@@ -22,8 +22,13 @@ from tastemill.operators.itemsets.candidates import (
     next_candidates,
     two_pass_itemsets,
 )
-from tastemill.operators.itemsets.mining import frequent_itemsets, frequent_pairs, preview_itemsets
-from tastemill.operators.itemsets.report import listed
+from tastemill.operators.itemsets.mining import (
+    closed_itemsets,
+    frequent_itemsets,
+    frequent_pairs,
+    preview_itemsets,
+)
+from tastemill.operators.itemsets.report import itemset_lines, listed, write_report
 from tastemill.operators.means import GENDERS
 from tastemill.plans.scratch import materialize, scratch_path
 from tastemill.sources.tables import load_table
@@ -221,8 +226,10 @@ def itemset_report(spark: SparkSession, folder: str) -> DataFrame:
         1: _movie_sets(*_male_baskets(spark, folder)),
         2: materialize(_viewer_sets(spark, folder)),
     }
+    for sets in found.values():
+        write_report(sets, scratch_path(spark, "report"))
     first, second = (
-        write_report(sets, scratch_path(spark, "report")).select(F.lit(case).alias("case_no"), "*")
+        itemset_lines(sets).select(F.lit(case).alias("case_no"), "*")
         for case, sets in found.items()
     )
     return first.unionByName(second)
@@ -240,8 +247,8 @@ FROM frequent GROUP BY ALL)"""
 
 def closed_movie_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent movie sets condensed to the closed ones, with the maximal ones marked."""
-    closed = rules.closed_itemsets(_movie_sets(*_male_baskets(spark, folder)))
-    return listed(closed, "movie_ids")
+    baskets, n_baskets = _male_baskets(spark, folder)
+    return listed(closed_itemsets(baskets, MOVIE_SET_SUPPORT.count(n_baskets)), "movie_ids")
 
 
 CLOSED_MOVIE_SETS_SQL = f"""
@@ -254,6 +261,13 @@ LEFT JOIN frequent larger
 GROUP BY own.items, own.support HAVING coalesce(max(larger.support), 0) < own.support"""
 
 
+def shared_movie_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The written lists of 15 or more movies that are all that three or more users have in common,
+    each with those users."""
+    ratings = load_table(spark, folder, "star_ratings")
+    return long_movie_patterns(spark, ratings, 15, 3, scratch_path(spark, "patterns"))
+
+
 def surprising_movie_sets(spark: SparkSession, folder: str) -> DataFrame:
     """How far each frequent movie set exceeds what the popularity of any two parts would give."""
     baskets, n_baskets = _male_baskets(spark, folder)

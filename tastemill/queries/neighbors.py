@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs.prediction import write_accuracy
-from tastemill.operators.prediction import baselines, collaborative
+from tastemill.operators.prediction import backtest, baselines, collaborative
 from tastemill.operators.prediction.evaluation import (
     Accuracy,
     band_report,
@@ -106,6 +106,35 @@ raws AS (
 SELECT * FROM predictions"""
 
 
+def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The error of predicting each year's new ratings from the years before, by source."""
+    ratings = load_table(spark, folder, "half_star_ratings")
+    return backtest.yearly_errors(backtest.yearly_predictions(ratings))
+
+
+_ONE_YEAR = """train AS (
+    SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating
+    FROM dated WHERE year < test_year GROUP BY user_id, movie_id),
+test AS (
+    SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating
+    FROM dated ANTI JOIN train USING (user_id, movie_id)
+    WHERE year = test_year GROUP BY user_id, movie_id),
+pairs AS (SELECT user_id, movie_id FROM test),
+user_means AS (SELECT user_id, avg(rating) AS user_mean FROM train GROUP BY ALL),
+movie_means AS (SELECT movie_id, avg(rating) AS movie_mean FROM train GROUP BY ALL)"""
+YEARLY_BACKTEST_SQL = f"""
+WITH dated AS (
+    SELECT *, year(make_timestamp(rated_at * 1000000))::INT AS year FROM half_star_ratings
+    WHERE rating BETWEEN 0.5 AND 5 AND rated_at BETWEEN 0 AND 4102444799)
+SELECT * FROM (SELECT DISTINCT year AS test_year FROM dated), LATERAL (
+    WITH {_RAW.replace(HOLDOUT, _ONE_YEAR)}, {_PREDICTIONS}
+    SELECT source, (SELECT count(*) FROM train) AS n_train, count(*) AS n_pairs,
+        sqrt(avg(pow(prediction - rating, 2))) AS rmse,
+        sqrt(avg(pow(coalesce(movie_mean, 2.5) - rating, 2))) AS baseline_rmse
+    FROM predictions JOIN test USING (user_id, movie_id) LEFT JOIN movie_means USING (movie_id)
+    GROUP BY source)"""
+
+
 def top_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The five neighbors behind each prediction, with their weights and votes."""
     holdout = load_holdout(spark, folder)

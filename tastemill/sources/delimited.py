@@ -24,8 +24,9 @@ RATINGS_HEADER = {
 }
 PAIRS_HEADER = {"user_id": "userId", "movie_id": "movieId"}
 PREDICTIONS_HEADER = {"user_id": "UserId", "movie_id": "MovieId", "prediction": "Pred_rating"}
+BACKTEST_HEADER = {"test_year": "Year", **PREDICTIONS_HEADER, "rating": "Rating"}
 
-STATUSES = (OK, "blank", "field_count", "bad_id", "bad_rating", "unknown_user")
+STATUSES = (OK, "blank", "field_count", "bad_id", "bad_rating", "bad_time", "unknown_user")
 
 
 def _integer(field: Column) -> Column:

@@ -22,6 +22,15 @@ def frequent_itemsets(baskets: Iterable[set], min_support: int) -> dict[tuple, i
     return {subset: n for subset, n in counts.items() if n >= min_support}
 
 
+def closed_itemsets(baskets: Iterable[set], min_support: int) -> list[tuple[list, int, bool]]:
+    """The frequent sets that any further item makes rarer, and whether it makes them infrequent."""
+    frequent, best_superset = frequent_itemsets(baskets, min_support), Counter()
+    for items, support in frequent.items():
+        for smaller in itertools.combinations(items, len(items) - 1):
+            best_superset[smaller] = max(best_superset[smaller], support)
+    return [(list(s), n, not best_superset[s]) for s, n in frequent.items() if best_superset[s] < n]
+
+
 def centroid(points: list) -> list[float]:
     """The coordinate-wise mean."""
     return [math.fsum(axis) / len(points) for axis in zip(*points)]

@@ -1,12 +1,13 @@
 """Column expressions at their edges."""
 
 import datetime
+import itertools
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.functions import dates, stats, text, vectors
+from tastemill.functions import arrays, dates, stats, text, vectors
 
 
 def apply(spark, function, kind, values):
@@ -53,6 +54,14 @@ def test_values(spark, function, kind, cases):
     assert apply(spark, function, kind, cases) == list(cases.values())
 
 
+@pytest.mark.parametrize("k", [-1, 0, 1, 3, 38, 40])
+def test_combinations_cost_what_they_return(spark, k):
+    values = [[], [7], [3, 1, 3, 2], list(range(40))]
+    found = apply(spark, lambda x: arrays.combinations(x, k), "array<int>", [*values, None])
+    ways = [list(map(list, itertools.combinations(x, k))) if k >= 0 else [] for x in values]
+    assert found == [*ways, None]
+
+
 def test_only_whole_finite_vectors_are_usable(spark):
     values = [[1.0, -1e308], [1.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], None]
     found = apply(spark, lambda x: vectors.is_usable(x, 2), "array<double>", values)

@@ -6,16 +6,24 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.cli import main
 from tastemill.operators.itemsets.baskets import RelativeSupport, item_supports, make_baskets
 from tastemill.operators.itemsets.candidates import (
     chunk_candidates,
     count_candidates,
     next_candidates,
 )
-from tastemill.operators.itemsets.mining import frequent_itemsets, preview_itemsets
-from tastemill.operators.itemsets.report import itemset_lines
+from tastemill.operators.itemsets.mining import (
+    closed_itemsets,
+    frequent_itemsets,
+    itemset_families,
+    preview_itemsets,
+)
+from tastemill.operators.itemsets.report import itemset_lines, write_report
 from tastemill.plans.scratch import materialize
 from tests import brute
+from tests.compare import assert_rows
+from tests.files import read_lines, write_lines
 
 _rng = random.Random(3)
 BASKETS = [{item for item in range(-2, 9) if _rng.random() < 0.45} | {9} for _ in range(50)]
@@ -48,6 +56,58 @@ def test_every_plan_finds_all_frequent_sets(spark, lower_limits, plan):
     assert as_dict(found) == brute.frequent_itemsets(BASKETS, 7)
 
 
+@pytest.mark.parametrize("plan", ["in tasks", "long baskets", "split databases"])
+def test_every_plan_finds_the_closed_sets(spark, lower_limits, plan):
+    lower_limits(**PLANS[plan])
+    assert_rows(closed_itemsets(as_frame(spark, BASKETS), 7), brute.closed_itemsets(BASKETS, 7))
+
+
+def test_many_shared_items_make_few_families_and_one_closed_set(spark):
+    baskets = as_frame(spark, [{*range(24), 100 + n} for n in range(20)])
+    families = itemset_families(baskets, 20).collect()
+    assert len(families) == 24 and sum(2 ** len(f.optional) for f in families) == 2**24 - 1
+    assert_rows(closed_itemsets(baskets, 20), [(list(range(24)), 20, True)])
+
+
+def test_a_large_family_is_expanded_by_many_tasks(spark):
+    found = frequent_itemsets(as_frame(spark, [range(17)] * 2), 2)
+    placed = materialize(found.withColumn("task", F.spark_partition_id()))
+    assert placed.select("items").distinct().count() == placed.count() == 2**17 - 1
+    assert max(n for _, n in placed.groupBy("task").count().collect()) < 2**17 / 3
+
+
+def test_long_patterns_are_the_intersections_of_enough_baskets(spark, tmp_path):
+    rng = random.Random(1)
+    baskets = [frozenset(rng.sample(range(40), rng.randint(5, 30))) for _ in range(14)]
+    baskets += [frozenset(range(300))] + [frozenset(range(20, 90))] * 3 + baskets[:2]
+    shared = set()
+    for basket in baskets:
+        shared |= {both for other in (*shared, basket) if len(both := other & basket) >= 10}
+    holders = {s: [n for n, basket in enumerate(baskets) if s <= basket] for s in shared}
+    expected = [
+        "::".join(",".join(map(str, sorted(ids))) for ids in pattern)
+        for pattern in holders.items()
+        if len(pattern[1]) >= 3
+    ]
+    lines = [f"{user}::{movie}::::" for user, basket in enumerate(baskets) for movie in basket]
+    ratings, out = write_lines(tmp_path / "ratings", [*lines, lines[0], "broken"]), tmp_path / "out"
+    main(["long-patterns", ratings, "10", "3", str(out)], spark)
+    assert len(expected) > 20 and sorted(read_lines(out)) == sorted(expected)
+
+
+def test_a_report_in_fragments_joins_up_to_the_same_bytes(spark, tmp_path, lower_limits):
+    rows = [(list(items),) for items in brute.frequent_itemsets(BASKETS, 7)]
+    itemsets = materialize(spark.createDataFrame(rows, "items array<long>"))
+    whole = "".join(f"{row.line}\n" for row in sorted(itemset_lines(itemsets).collect()))
+    write_lines(tmp_path / "part-99999", ["stale"])
+    lower_limits(KEY_ROWS=20)
+    write_report(itemsets, str(tmp_path))
+    files = [path.read_text() for path in sorted(tmp_path.glob("part-*"))]
+    assert "".join(files) == whole and (tmp_path / "_SUCCESS").exists()
+    in_a_file, in_a_line = (max(t.count("(") for t in each) for each in (files, whole.splitlines()))
+    assert in_a_file < 40 < in_a_line
+
+
 def test_a_basket_equal_to_the_set_counts_and_the_report_sorts_numerically(spark):
     baskets = as_frame(spark, [[2, 9, 10], [10, 9, 2], [2, 9, 10, 4], [2, 9], [4, 5]])
     lines = itemset_lines(materialize(frequent_itemsets(baskets, 3)))

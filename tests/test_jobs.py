@@ -1,5 +1,6 @@
 """The whole jobs, run through the command line from real files to real files."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tastemill.cli import main
@@ -247,3 +248,14 @@ def test_table_commands_complete_their_outputs(run, odd_tables, tmp_path, comman
     outputs = [tmp_path / f"output{n}" for n in range(n_outputs)]
     run(command, odd_tables, *outputs)
     assert all(list(output.rglob("_SUCCESS")) for output in outputs)
+
+
+def test_a_backtest_writes_each_year_s_predictions_and_errors(run, tmp_path, out):
+    year = 366 * 86_400
+    lines = [RATINGS_HEADER, "1,7,2.0,5", "1,7,4.0,9", f"1,7,1.0,{year}", f"2,7,3.5,{year}"]
+    ratings = write_lines(tmp_path / "ratings", [*lines, "3,7,3.0,", "3,7,3.0,-1", "3,7,9.0,5"])
+    run("backtest", ratings, out, tmp_path / "report", "--single-file")
+    assert read_lines(out)[1:] == ["1970,1,7,2.3,4.0", "1971,2,7,4.0,3.5"]
+    assert read_lines(tmp_path / "report")[2] == "1971,>=0 and <1,1,0.5"
+    rejected = pq.read_table(f"{out}.quarantine")["status"].to_pylist()
+    assert sorted(rejected) == ["bad_rating", "bad_time", "bad_time"]

@@ -28,6 +28,20 @@ def rows(table: pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def database(weighted, support: int, passed: set) -> pa.Table:
+    header = {"prefix": [-1], "optional": [], "min_support": 3, "support": support, "weight": 0}
+    group = pa.Table.from_pylist([header, *({"support": 0, "weight": w} for _, w in weighted)])
+    for name, part in (("passed", set.intersection), ("tail", set.difference)):
+        lists = [[], *(list(part(items, passed)) for items, _ in weighted)]
+        group = group.append_column(name, pa.array(lists, pa.list_(pa.int64())))
+    return group
+
+
+def families(weighted, support: int, passed: set, closed: bool) -> list[tuple]:
+    parts = itemsets.mine_projection([], closed, database(weighted, support, passed))
+    return [row for part in parts for row in rows(part)]
+
+
 def vertices(edges) -> list[int]:
     return sorted(set(itertools.chain(*edges)))
 
@@ -35,13 +49,24 @@ def vertices(edges) -> list[int]:
 @thoroughly
 @given(st.lists(st.tuples(st.sets(st.integers(0, 6), min_size=1), st.integers(1, 3)), min_size=1))
 def test_projected_mining(weighted):
-    group = pa.Table.from_pylist(
-        [{"prefix": [-1], "tail": list(t), "weight": w, "min_support": 3} for t, w in weighted]
-    )
-    expected = brute.frequent_itemsets([tail for tail, w in weighted for _ in range(w)], 3)
-    assert_rows(
-        rows(itemsets.mine_projection([], group)), [([-1, *s], n) for s, n in expected.items()]
-    )
+    baskets = [tail | {-1} for tail, w in weighted for _ in range(w)] + [{-1}] * 2
+    expected = {s: n for s, n in brute.frequent_itemsets(baskets, 3).items() if -1 in s}
+    found = [
+        (tuple(sorted([*items, *chosen])), support)
+        for items, optional, support, _ in families(weighted, len(baskets), set(), closed=False)
+        for size in range(len(optional) + 1)
+        for chosen in itertools.combinations(optional, size)
+    ]
+    assert_rows(found, expected.items())
+
+    closed = [row for row in brute.closed_itemsets(baskets, 3) if not {0, 1} & set(row[0])]
+    found = families(weighted, len(baskets), {0, 1}, closed=True)
+    assert_rows([(sorted(items + optional), *rest) for items, optional, *rest in found], closed)
+
+
+def test_a_task_passes_its_families_on_in_batches():
+    all_but_one = [(set(range(30)) - {n}, 1) for n in range(30)]
+    assert len(next(itemsets.mine_projection([], False, database(all_but_one, 30, set())))) < 20_000
 
 
 @thoroughly
