@@ -10,7 +10,8 @@ those that could still enter a query's best k get an exact score.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
@@ -21,14 +22,16 @@ from pyspark.sql.types import IntegralType
 
 from tastemill.llm.arrays import flattened, ranges, run_slices
 from tastemill.llm.frames import one_row_per_id
-from tastemill.plans.groups import match_in_blocks
 from tastemill.plans.ordering import top_k
-from tastemill.plans.scratch import materialize_measured
+from tastemill.plans.scratch import materialize, materialize_measured
+from tastemill.plans.skew import shard_of, shuffle_width
 
 Metric = Literal["inner_product", "squared_distance"]
 
-# Candidates that meet a block's queries at once, between two updates of their thresholds.
-_STEP_CANDIDATES = 1_024
+# Candidates that meet so many queries at once, between two updates of those queries' thresholds.
+_STEP_CANDIDATES, _STEP_QUERIES = 1_024, 128
+# The least candidates of a task; its thresholds only begin to prune after the first steps.
+_TASK_CANDIDATES = 8_192
 # The share of two squared lengths by which rounding may understate a bound.
 _ROUNDING = 1e-9
 
@@ -51,7 +54,7 @@ def top_matches(
     metric: Metric = "inner_product",
     exclude_own_id: bool = True,
     segment_lengths: Sequence[int] = (16, 4, 2),
-    block_components: int = 1 << 20,
+    block_components: int = 1 << 21,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -61,8 +64,8 @@ def top_matches(
     id, and a query with fewer candidates gets them all. Integer vectors have exact integer scores,
     and one that could overflow 64 bits is an error. Shorter vectors are padded with zeros.
 
-    Candidates are cut into blocks of about `block_components` numbers, and queries into blocks a
-    sixteenth of that. A task sees one block of each and passes on only its best `k` per query.
+    The candidates are dealt out once and then stay where they are. Queries are sent to them in
+    blocks of about `block_components` numbers, and each task passes on its best `k` per query.
 
     Rows without an id, null vectors and vectors with a null or non-finite component take no part.
     Of rows that share an id, the greatest vector counts. Other columns are ignored, and an empty
@@ -78,19 +81,20 @@ def top_matches(
     targets, offered = _stored_vectors(candidates, id_col, vector_col, number)
     by_distance = metric == "squared_distance"
     width = max(asked["width"] or 1, offered["width"] or 1)
-    block_rows = max(block_components // width, 1)
-    search = functools.partial(
-        _search_block,
-        k=k,
-        width=width,
-        by_distance=by_distance,
-        exclude_own_id=exclude_own_id,
-        segment_lengths=tuple(segment_lengths),
-    )
-    probe_stripes = F.lit(16 * asked["n_rows"] // block_rows + 1)
-    target_stripes = F.lit(offered["n_rows"] // block_rows + 1)
-    found = match_in_blocks(probes, targets, probe_stripes, target_stripes, search, number)
-    best = top_k(found, ["id"], [F.desc("value"), "match_id"], k, "rank")
+    search = _Search(k, width, by_distance, exclude_own_id, tuple(segment_lengths))
+    n_tasks = min(offered["n_rows"] // _TASK_CANDIDATES + 1, shuffle_width(targets))
+    n_blocks = asked["n_rows"] * width // block_components + 1
+    targets = targets.repartition(n_tasks)
+    if n_blocks > 1:
+        targets = materialize(targets).coalesce(n_tasks)
+
+    def answered(block: int) -> DataFrame:
+        some = probes.where(shard_of(F.lit(n_blocks), "id") == block).toArrow()
+        schema = f"id long, match_id long, value {number}"
+        found = targets.mapInArrow(functools.partial(search.run, some), schema)
+        return materialize(top_k(found, ["id"], [F.desc("value"), "match_id"], k, "rank"))
+
+    best = functools.reduce(DataFrame.union, map(answered, range(n_blocks)))
     score = 0 - F.col("value") if by_distance else F.col("value")
     return best.select(F.col("id").alias("query_id"), "rank", "match_id", score.alias("score"))
 
@@ -102,7 +106,6 @@ def _stored_vectors(
     vectors = rows.where(F.col(id_col).isNotNull() & is_usable(F.col(vector_col))).select(
         F.col(id_col).cast("long").alias("id"),
         F.col(vector_col).cast(f"array<{number}>").alias("vector"),
-        F.lit(0).alias("cell"),
     )
     return materialize_measured(
         one_row_per_id(vectors, "id", "vector"), n_rows=F.count("*"), width=F.max(F.size("vector"))
@@ -129,49 +132,79 @@ class _Vectors:
         self.levels = [segment_statistics(self.values, length) for length in segment_lengths]
 
 
-def _search_block(
-    probes: pa.Table,
-    targets: pa.Table,
-    k: int,
-    width: int,
-    by_distance: bool,
-    exclude_own_id: bool,
-    segment_lengths: Sequence[int],
-) -> pa.Table:
-    """Each probe's best `k` targets by `value`: the inner product, or the negated distance."""
-    number = probes["vector"].type.value_type.to_pandas_dtype()
-    owners, matches, values = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, number)
-    if len(probes):
-        queries = _Vectors(probes, width, segment_lengths)
-        to_beat = np.full(len(probes), -np.inf)
-        for start in range(0, len(targets), _STEP_CANDIDATES):
-            step = _Vectors(targets.slice(start, _STEP_CANDIDATES), width, segment_lengths)
-            alive = _survivors(queries, step, to_beat, by_distance)
-            if exclude_own_id:
-                alive &= queries.ids[:, None] != step.ids
-            rows, columns = np.nonzero(alive)
-            exact = _exact_values(queries, step, rows, columns, by_distance)
-            good = exact >= to_beat[rows]
-            owners = np.concatenate([owners, rows[good]])
-            matches = np.concatenate([matches, step.ids[columns[good]]])
-            values = np.concatenate([values, exact[good]])
-
-            ranks = ranges(1, np.bincount(owners))
-            order = np.lexsort((matches, -values, owners))
-            to_beat[owners[order[ranks == k]]] = values[order[ranks == k]]
-            best = order[ranks <= k]
-            owners, matches, values = owners[best], matches[best], values[best]
-    return pa.table({"id": probes["id"].take(owners), "match_id": matches, "value": values})
+class _Leaders:
+    """Some `queries`, and the best `k` candidates that each has met so far."""
+
+    def __init__(self, queries: _Vectors, k: int) -> None:
+        self.queries, self._k = queries, k
+        self.to_beat = np.full(len(queries.ids), -np.inf)
+        self._owners, self._matches = np.empty((2, 0), np.int64)
+        self._values = np.empty(0, queries.values.dtype)
+        # Where each query has its k-th candidate; -1 until it has that many.
+        self._last = np.full(len(queries.ids), -1)
+
+    def offer(self, owners: np.ndarray, matches: np.ndarray, values: np.ndarray) -> None:
+        """Keep those of some scored pairs that beat their query's last candidate."""
+        good = np.flatnonzero(values >= self.to_beat[owners])
+        if len(self._values):
+            last = self._last[owners[good]]
+            loses_tie = (values[good] == self._values[last]) & (matches[good] > self._matches[last])
+            good = good[(last < 0) | ~loses_tie]
+        owners = np.concatenate([self._owners, owners[good]])
+        matches = np.concatenate([self._matches, matches[good]])
+        values = np.concatenate([self._values, values[good]])
+        ranks = ranges(1, np.bincount(owners))
+        best = np.lexsort((matches, -values, owners))[ranks <= self._k]
+        self._owners, self._matches, self._values = owners[best], matches[best], values[best]
+        last = np.flatnonzero(ranks[ranks <= self._k] == self._k)
+        self._last[self._owners[last]], self.to_beat[self._owners[last]] = last, self._values[last]
+
+    def rows(self) -> pa.RecordBatch:
+        """The pairs that are kept."""
+        columns = [self.queries.ids[self._owners], self._matches, self._values]
+        return pa.record_batch(columns, ["id", "match_id", "value"])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """One task's search. A pair's `value` is its inner product, or its negated distance."""
+
+    k: int
+    width: int
+    by_distance: bool
+    exclude_own_id: bool
+    segment_lengths: Sequence[int]
+
+    def run(self, probes: pa.Table, targets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each probe's best of all the targets; its threshold carries over from step to step."""
+        leaders = [_Leaders(some, self.k) for some in self._steps(probes, _STEP_QUERIES)]
+        for step in (step for batch in targets for step in self._steps(batch, _STEP_CANDIDATES)):
+            for own in leaders:
+                alive = _survivors(own.queries, step, own.to_beat, self.by_distance)
+                if self.exclude_own_id:
+                    alive &= own.queries.ids[:, None] != step.ids
+                rows = np.repeat(np.arange(len(alive)), alive.sum(axis=1))
+                columns = np.flatnonzero(alive) - rows * alive.shape[1]
+                exact = _exact_values(own.queries, step, rows, columns, self.by_distance)
+                own.offer(rows, step.ids[columns], exact)
+        return (own.rows() for own in leaders)
+
+    def _steps(self, rows: pa.Table | pa.RecordBatch, size: int) -> Iterator[_Vectors]:
+        for start in range(0, len(rows), size):
+            yield _Vectors(rows.slice(start, size), self.width, self.segment_lengths)
 
 
 def _survivors(
     queries: _Vectors, candidates: _Vectors, to_beat: np.ndarray, by_distance: bool
 ) -> np.ndarray:
     """Which pairs no level's bound rules out. A finer level skips the candidates that are out."""
-    squares = queries.squares[:, None] + candidates.squares
-    needed = (to_beat[:, None] + squares) / 2 if by_distance else to_beat[:, None]
-    needed = needed - _ROUNDING * squares
-    alive = np.ones(squares.shape, bool)
+    if by_distance:
+        squares = queries.squares[:, None] + candidates.squares
+        needed = (to_beat[:, None] + squares) / 2 - _ROUNDING * squares
+    else:
+        needed = (to_beat - _ROUNDING * (queries.squares + candidates.squares.max()))[:, None]
+    alive = np.ones((len(queries.ids), len(candidates.ids)), bool)
+    needed = np.broadcast_to(needed, alive.shape)
     for own, other in zip(queries.levels, candidates.levels):
         still_in = alive.any(axis=0)
         columns = slice(None) if still_in.all() else np.flatnonzero(still_in)
@@ -184,7 +217,15 @@ def _exact_values(
 ) -> np.ndarray:
     """The value of each listed pair. Equal vectors get equal values, in whichever block."""
     values = np.empty(len(rows), queries.values.dtype)
-    if values.dtype == np.int64:
+    largest = 2 * (queries.squares.max() + targets.squares.max())
+    if values.dtype == np.int64 and largest < 2.0**53:
+        # Doubles hold such integers exactly, so many pairs are best scored as one matrix.
+        if 16 * len(rows) > len(queries.ids) * len(targets.ids):
+            scores = queries.values.astype(np.float64) @ targets.values.T.astype(np.float64)
+            if by_distance:
+                scores = 2 * scores - queries.squares[:, None] - targets.squares
+            return scores.take(rows * len(targets.ids) + columns).astype(np.int64)
+    elif values.dtype == np.int64:
         a, b = np.sqrt(queries.squares)[rows], np.sqrt(targets.squares)[columns]
         if ((a + b) ** 2 if by_distance else a * b).max(initial=0) >= 2.0**63:
             raise ValueError("a score could overflow 64 bits; pass the vectors as doubles")

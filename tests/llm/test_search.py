@@ -17,12 +17,15 @@ def table(spark, rows, number="long"):
 @pytest.mark.parametrize(
     "metric, number, block_components",
     [
-        ("inner_product", "long", 8_000),
+        ("inner_product", "long", 150),
         ("squared_distance", "long", 1 << 20),
         ("inner_product", "double", 1 << 20),
     ],
 )
-def test_matches_brute_force_with_ties_and_copies(spark, metric, number, block_components):
+def test_matches_brute_force_with_ties_and_copies(
+    spark, monkeypatch, metric, number, block_components
+):
+    monkeypatch.setattr(search, "_TASK_CANDIDATES", 2_000)
     generator = np.random.default_rng(0)
     vectors = generator.integers(-2, 3, (2_500, 7)) + generator.integers(-9, 9, (2_500, 1))
     vectors[::3] = vectors[0]
@@ -56,7 +59,7 @@ def test_smooth_vectors_are_mostly_pruned(monkeypatch):
         return exact_values(queries, candidates, pairs, *more)
 
     monkeypatch.setattr(search, "_exact_values", counting)
-    search._search_block(rows[:20], rows, 5, 64, True, True, (16, 4, 2))
+    list(search._Search(5, 64, True, True, (16, 4, 2)).run(rows[:20], rows.to_batches()))
     assert sum(n_scored[1:]) < 0.01 * 20 * len(walks)
 
 
