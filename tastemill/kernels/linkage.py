@@ -20,10 +20,10 @@ Priority = tuple[float, int, int]
 BEFORE_ALL, AFTER_ALL = (-1.0, 0, 0), (math.inf, 2**63 - 1, 2**63 - 1)
 _PRIORITY = pa.struct({"distance": pa.float64(), "cluster_a": pa.int64(), "cluster_b": pa.int64()})
 
-# The centroids in one leaf of the index.
-_LEAF_POINTS = 512
+# The centroids in one leaf of the index, and the most partners that a search lists for one.
+_LEAF_POINTS, _MOST_PARTNERS = 96, 16
 # The share of occupied slots at which the index is built anew.
-_REBUILD_BELOW = 0.7
+_REBUILD_BELOW = 0.5
 
 
 class Merge(NamedTuple):
@@ -37,8 +37,11 @@ class Merge(NamedTuple):
 
 
 class _Centroids:
-    """Centroids in the leaves of a k-d tree. A search reads its own leaf, and then only those whose
-    bounding boxes come nearer than what it has found.
+    """Centroids in the leaves of a k-d tree. A search reads the leaves whose boxes are near enough.
+
+    It lists rounded distances and numbers of partners, the farthest first, and leaves out none that
+    is nearer than one it lists. Where others may lie within reach, an entry with the number -1 says
+    from which distance on.
 
     A centroid that moves keeps its slot, and its leaf's box grows with it. The slot of one that is
     gone holds NaN, which fails every comparison, until the tree is built anew.
@@ -46,67 +49,88 @@ class _Centroids:
 
     def __init__(self, points: np.ndarray, reach: float) -> None:
         self._reach = _tying_with(reach)
+        # A search is this much wider than the distance that it expects: four times the volume.
+        self._widening = 4 ** (1 / points.shape[1])
         self._build(np.arange(len(points)), points)
 
     def _build(self, numbers: np.ndarray, points: np.ndarray) -> None:
-        leaves = split(points, np.ones(len(points)), -(-len(points) // _LEAF_POINTS))[2]
-        self._numbers = [numbers[leaf] for leaf in leaves]
-        self._values = [points[leaf].T.copy() for leaf in leaves]
-        self._low = np.column_stack([values.min(axis=1) for values in self._values])
-        self._high = np.column_stack([values.max(axis=1) for values in self._values])
-        self._slots = {
-            number: (leaf, slot)
-            for leaf, own in enumerate(self._numbers)
-            for slot, number in enumerate(own.tolist())
-        }
+        parts = split(points, np.ones(len(points)), -(-len(points) // _LEAF_POINTS))[2]
+        width = min(max(map(len, parts)), 3 * _LEAF_POINTS // 2)
+        leaves = [part[at : at + width] for part in parts for at in range(0, len(part), width)]
+        self._numbers = np.full((len(leaves), width), -1)
+        self._values = np.full((points.shape[1], len(leaves), width), np.nan)
+        for leaf, own in enumerate(leaves):
+            self._numbers[leaf, : len(own)] = numbers[own]
+            self._values[:, leaf, : len(own)] = points[own].T
+        self._low, self._high = np.fmin.reduce(self._values, 2), np.fmax.reduce(self._values, 2)
+        taken = self._numbers >= 0
+        self._slots = dict(zip(self._numbers[taken].tolist(), np.argwhere(taken).tolist()))
         self._n_built = len(points)
 
-    def nearest(self, number: int) -> tuple[float, int] | None:
-        """The rounded distance and number of the nearest other centroid, the first of equals; None
-        if all are out of reach."""
-        home, slot = self._slots[number]
-        point = self._values[home][:, slot : slot + 1]
-        squared, numbers = _squared_lengths(self._values[home] - point), self._numbers[home]
-        squared[slot] = np.nan
-        least = math.sqrt(np.fmin.reduce(squared))
-        if near := self._leaves_within(point, min(self._reach, _tying_with(least)), home):
-            others = np.concatenate([self._values[leaf] for leaf in near], axis=1)
-            squared = np.concatenate([squared, _squared_lengths(others - point)])
-            numbers = np.concatenate([numbers, *(self._numbers[leaf] for leaf in near)])
-            least = math.sqrt(np.fmin.reduce(squared))
-        if not least <= self._reach:
-            return None
-        tying = _tying_with(least)
-        (close,) = (squared <= tying * tying).nonzero()
-        steps = np.rint(np.sqrt(squared[close]) * STEPS_PER_UNIT)
-        distance, partner = min(zip(steps.tolist(), numbers[close].tolist()))
-        return distance / STEPS_PER_UNIT, partner
-
-    def _leaves_within(self, point: np.ndarray, radius: float, home: int) -> list[int]:
-        if len(self._values) == 1:
-            return []
-        to_boxes = _squared_lengths(np.minimum(np.maximum(point, self._low), self._high) - point)
-        (near,) = (to_boxes <= radius * radius).nonzero()
-        return [leaf for leaf in near.tolist() if leaf != home]
+    def first_partners(self) -> Iterator[tuple[int, list[tuple[float, int]]]]:
+        """Every centroid's number and partners, searched for a whole leaf at a time."""
+        for home, numbers in enumerate(self._numbers):
+            own = self._values[:, home, numbers >= 0]
+            inner = _squared_lengths(own[:, :, None] - own[:, None])
+            np.fill_diagonal(inner, np.inf)
+            radius = self._radius(math.sqrt(np.median(inner.min(axis=1))))
+            box = self._low[:, [home]], self._high[:, [home]]
+            others, names = self._near_box(*box, radius)
+            close = _squared_lengths(others.clip(*box) - others) <= radius * radius
+            others, names = others.compress(close, axis=1), names[close]
+            squared = sum(np.square(a[:, None] - b) for a, b in zip(own, others))
+            for number, row in zip(numbers.tolist(), squared):
+                yield number, self._listed(number, row, names, radius)
+
+    def partners(self, number: int, expected: float) -> list[tuple[float, int]]:
+        """The partners of one centroid, searched a little beyond the `expected` distance."""
+        leaf, slot = self._slots[number]
+        point, radius = self._values[:, leaf, slot : slot + 1], self._radius(expected)
+        others, names = self._near_box(point, point, radius)
+        return self._listed(number, _squared_lengths(others - point), names, radius)
+
+    def _radius(self, expected: float) -> float:
+        return min(_tying_with(_tying_with(expected)) * self._widening, self._reach)
+
+    def _near_box(self, low: np.ndarray, high: np.ndarray, radius: float) -> list[np.ndarray]:
+        gaps = np.maximum(np.maximum(self._low - high, low - self._high), 0)
+        (near,) = (_squared_lengths(gaps) <= radius * radius).nonzero()
+        return [self._values.take(near, 1).reshape(len(low), -1), self._numbers[near].ravel()]
+
+    def _listed(
+        self, number: int, squared: np.ndarray, names: np.ndarray, radius: float
+    ) -> list[tuple[float, int]]:
+        (close,) = (squared <= radius * radius).nonzero()
+        distances = np.rint(np.sqrt(squared[close]) * STEPS_PER_UNIT) / STEPS_PER_UNIT
+        names, rest = names[close], radius * (1 - 1e-12) - 1 / STEPS_PER_UNIT
+        if is_cut := len(names) > _MOST_PARTNERS:
+            first = np.lexsort((names, distances))[:_MOST_PARTNERS]
+            distances, names = distances[first], names[first]
+        found = [entry for entry in zip(distances.tolist(), names.tolist()) if entry[1] != number]
+        if radius < self._reach:
+            found = [entry for entry in found if entry[0] < rest]
+        found.sort(reverse=True)
+        if is_cut and found:
+            return [(found[0][0], -1), *found]
+        return [(rest, -1), *found] if radius < self._reach else found
 
     def absorb(self, kept: int, gone: int, share: float) -> list[float]:
         """Move one centroid `share` of the way to another, drop that one, and return the first."""
         (leaf, slot), (other_leaf, other_slot) = self._slots[kept], self._slots.pop(gone)
-        point, other = self._values[leaf][:, slot], self._values[other_leaf][:, other_slot]
+        point, other = self._values[:, leaf, slot], self._values[:, other_leaf, other_slot]
         point += (other - point) * share
         other.fill(np.nan)
         if leaf != other_leaf:
             np.minimum(self._low[:, leaf], point, out=self._low[:, leaf])
             np.maximum(self._high[:, leaf], point, out=self._high[:, leaf])
-        if len(self._values) > 1 and len(self._slots) < _REBUILD_BELOW * self._n_built:
-            numbers, points = np.concatenate(self._numbers), np.hstack(self._values).T
-            left = np.isin(numbers, list(self._slots))
-            self._build(numbers[left], points[left])
+        if len(self._numbers) > 1 and len(self._slots) < _REBUILD_BELOW * self._n_built:
+            leaves, slots = np.array(list(self._slots.values())).T
+            self._build(self._numbers[leaves, slots], self._values[:, leaves, slots].T)
         return point.tolist()
 
 
 def _squared_lengths(gaps: np.ndarray) -> np.ndarray:
-    return np.einsum("is,is->s", gaps, gaps)
+    return np.add.reduce(gaps * gaps)
 
 
 def _tying_with(distance: float) -> float:
@@ -117,30 +141,43 @@ def _tying_with(distance: float) -> float:
 def merges(group: pa.Table, reach: float = math.inf) -> Iterator[Merge]:
     """Merge the two nearest centroids while any are within `reach`; ties go to the smallest ids.
 
-    Each cluster queues its nearest partner once, when it is made. Of any two clusters the younger
-    has then seen the older, so the head of the queue is the next merge unless its partner has
-    changed, in which case its owner looks again. Memory stays linear in the group's size.
+    Each cluster lists its nearest partners once, when it is made, and queues the first. Of any two
+    clusters the younger has then seen the older, so the head of the queue is the next merge unless
+    its partner has changed. Its owner then queues the next partner, and only searches again when
+    the merges have reached the end of its list. Memory stays linear in the group's size.
     """
     group = group.sort_by("id")
     ids, sizes = column(group, "id").tolist(), column(group, "size").tolist()
-    centroids, queue = _Centroids(matrix(group, "vector"), reach), []
-
-    def look(owner: int) -> None:
-        if (found := centroids.nearest(owner)) and found[0] <= reach:
-            a, b = sorted((owner, found[1]))
-            heapq.heappush(queue, (found[0], a, b, sizes[a], sizes[b], owner))
-
-    for number in range(len(ids)):
-        look(number)
-    while queue:
-        distance, a, b, size_a, size_b, owner = heapq.heappop(queue)
-        if (sizes[a], sizes[b]) == (size_a, size_b):
-            sizes[a], sizes[b] = size_a + size_b, 0
-            centroid = centroids.absorb(a, b, size_b / sizes[a])
+    centroids, queue, n_merges = _Centroids(matrix(group, "vector"), reach), [], 0
+    # The number of merges after which each cluster last changed. The entry at -1 never does.
+    changed = [0] * (len(ids) + 1)
+
+    def enqueue(owner: int, partners: list[tuple[float, int]], seen: int) -> None:
+        while partners and changed[partners[-1][1]] > seen:
+            partners.pop()
+        if partners and partners[-1][0] <= reach:
+            distance, partner = partners.pop()
+            a, b = (owner, partner) if owner < partner else (partner, owner)
+            heapq.heappush(queue, (distance, a, b, owner, seen, partners))
+
+    for owner, partners in centroids.first_partners():
+        enqueue(owner, partners, 0)
+    while queue and n_merges < len(ids) - 1:
+        distance, a, b, owner, seen, partners = heapq.heappop(queue)
+        if changed[owner] > seen:
+            continue
+        if a < 0:
+            # A list that has run out without any merge means a gap in scale, so all is searched.
+            expected = distance if seen < n_merges else math.inf
+            enqueue(owner, centroids.partners(owner, expected), n_merges)
+        elif changed[a] > seen or changed[b] > seen:
+            enqueue(owner, partners, seen)
+        else:
+            changed[a] = changed[b] = n_merges = n_merges + 1
+            sizes[a] += sizes[b]
+            centroid = centroids.absorb(a, b, sizes[b] / sizes[a])
             yield Merge(distance, ids[a], ids[b], sizes[a], centroid)
-            look(a)
-        elif sizes[owner] == (size_a if owner == a else size_b):
-            look(owner)
+            enqueue(a, centroids.partners(a, distance), n_merges)
 
 
 def merge_table(keys: Sequence[str], group: pa.Table, reach: float = math.inf) -> pa.Table:

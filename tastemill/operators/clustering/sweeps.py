@@ -5,10 +5,10 @@ merge trees, some of them wrong near the borders. Two trees are in dispute if a
 at the same turn, and the two would have merged before either met its own fate. Without a dispute
 the trees are exactly those of the sequential method, which only ever looks at pairs.
 
-Each further sweep draws new borders, with the two sides of a dispute in one region, and merges only
-the disputed regions again. Trees move as a whole, so regions never overlap and need no halo. The
-sequential method's list of priorities is the lexicographically least of all, and merging a disputed
-region again lowers the present list, so the sweeps come to an end.
+Each further sweep deals only the trees around the disputes into new regions, with the two sides of
+a dispute together, and merges those again. Trees move as a whole, so regions never overlap and need
+no halo. The sequential method's list of priorities is the lexicographically least of all, and
+merging a disputed region again lowers the present list, so the sweeps come to an end.
 
 The pass has a horizon, the turn before which its merges count. The first sweep measures it: it lies
 where the densest region has shrunk enough. It moves nearer whenever a tree would grow too large.
@@ -39,10 +39,14 @@ _NODE_SCHEMA = (
     f" peak {_PRIORITY}, merge_no long, priority {_PRIORITY}, stop {_PRIORITY}"
 )
 
+# More than rounding can have taken off a distance.
+_MARGIN = 2 / STEPS_PER_UNIT
 # The share of its clusters that the densest region has left at the horizon.
 _SHARE_LEFT = 1 / 8
 # The most clusters that one pass joins into one.
 _MOST_LEAVES = 256
+# How far around a dispute, at least, trees are merged again, in distances of the horizon.
+_LEAST_RADIUS = 1.5
 
 
 @dataclass(frozen=True)
@@ -79,10 +83,14 @@ class Pass:
             )
             if not n_disputes:
                 return cls(keys, nodes, horizon, sweep, largest)
-            moved = _with_new_regions(nodes, disputes, dimensions, keys, capacity, sweep)
-            settled = [moved.where("new_region IS NULL").drop("new_region")]
-            dealt = moved.where("new_region IS NOT NULL AND merge_no = 0")
-            dealt = dealt.withColumn("region", F.col("new_region"))
+            # A few disputes get as much room as one task has, which lets long chains of them end.
+            room = (capacity * _SHARE_LEFT / n_disputes) ** (1 / min(dimensions, GRID_AXES))
+            radius = _distance(horizon) * max(_LEAST_RADIUS, room / 2)
+            trees = materialize(_trees_around(disputes, nodes, dimensions, keys, radius))
+            placed = load_regions(trees, dimensions, keys, capacity, seed=sweep)
+            settled = [materialize(nodes.join(trees, "tree", "left_anti"))]
+            leaves = nodes.where("merge_no = 0").drop("region")
+            dealt = leaves.join(placed.select("tree", "region"), "tree")
 
     def clusters(self) -> DataFrame:
         """The clusters that exist at the horizon."""
@@ -106,26 +114,42 @@ def _literal(priority: Priority) -> Column:
     return F.struct(*map(F.lit, priority)).cast(_PRIORITY)
 
 
+def _distance(priority: Priority) -> float:
+    """The distance of a priority before it was rounded, as a positive and finite bound."""
+    return min(priority[0] + _MARGIN, 1e300)
+
+
+def _in_cells(rows: DataFrame, dimensions: int, side: float, radius: Column | float) -> DataFrame:
+    """Each row once for every grid `cell` within `radius` sides, at most a half, of its vector."""
+    axes = [f"_cell_{i}" for i in range(min(dimensions, GRID_AXES))]
+    for i, axis in enumerate(axes):
+        ends = [F.rint(F.col("vector")[i] / side + shift) + 0.0 for shift in (-radius, radius)]
+        rows = rows.withColumn(axis, F.explode(F.array_distinct(F.array(*ends))))
+    return rows.withColumn("cell", F.xxhash64(*axes)).drop(*axes)
+
+
 def _disputes(
     fresh: DataFrame, nodes: DataFrame, dimensions: int, keys: Sequence[str], horizon: Priority
 ) -> DataFrame:
     """Each disputed `tree`, with the `site` of its earliest dispute.
 
     Every dispute has a side that was just made. A node can only lose to one that is nearer than its
-    peak, so each visits the grid cells within half of that, and the two meet in the middle.
+    peak, so each visits the grid cells within half of that, and the two meet in the middle. Only
+    the cells that several regions visit are searched.
     """
-    margin, axes = 2 / STEPS_PER_UNIT, range(min(dimensions, GRID_AXES))
-    side = min(2 * (horizon[0] + margin), 1e308)
+    side = 2 * _distance(horizon)
+    radius = F.least((F.col("peak.distance") + _MARGIN) / side / 2, F.lit(0.25))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return _in_cells(rows.where(F.col("born") < _literal(horizon)), dimensions, side, radius)
+
+    is_shared = (F.min("region") < F.max("region")).alias("is_shared")
+    contested = materialize(placed(nodes).groupBy(*keys, "cell").agg(is_shared).where("is_shared"))
 
     def visits(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.where(F.col("born") < _literal(horizon))
-        radius = F.least((F.col("peak.distance") + margin) / side / 2, F.lit(0.25))
-        for i in axes:
-            ends = [F.rint(F.col("vector")[i] / side + shift) + 0.0 for shift in (-radius, radius)]
-            rows = rows.withColumn(f"_cell_{i}", F.explode(F.array_distinct(F.array(*ends))))
         node = F.struct("id", "vector", "tree", "born", "dies", "peak").alias(name)
-        cell = F.xxhash64(*[f"_cell_{i}" for i in axes]).alias("cell")
-        return rows.select(*keys, cell, F.col("region").alias(f"region_{name}"), node)
+        there = placed(rows).join(contested, [*keys, "cell"], "left_semi")
+        return there.select(*keys, "cell", F.col("region").alias(f"region_{name}"), node)
 
     join = fan_out_join if dimensions <= GRID_AXES else tiled_join
     p, q = F.col("p"), F.col("q")
@@ -140,28 +164,23 @@ def _disputes(
         .where((p.born < q.dies) & (q.born < p.dies))
         .where(priority < F.least(p.peak, q.peak, _literal(horizon)))
         .withColumn("tree", F.explode(F.array(p.tree, q.tree)))
-        .groupBy("tree")
+        .groupBy(*keys, "tree")
         .agg(F.min_by(F.when(p.id < q.id, p.vector).otherwise(q.vector), when).alias("site"))
     )
 
 
-def _with_new_regions(
-    nodes: DataFrame,
-    disputes: DataFrame,
-    dimensions: int,
-    keys: Sequence[str],
-    capacity: int,
-    seed: int,
+def _trees_around(
+    disputes: DataFrame, nodes: DataFrame, dimensions: int, keys: Sequence[str], radius: float
 ) -> DataFrame:
-    """A stored copy of the nodes with their tree's `new_region`, if that holds a dispute."""
-    leaves = nodes.where("merge_no = 0").groupBy(*keys, "tree")
+    """The trees within about `radius` of a dispute, as points with their leaves as `load`. A
+    disputed tree lies at its site, and any other at the mean of its leaves."""
     middle = F.array(*[F.avg(F.col("vector")[i]) for i in range(dimensions)])
-    trees = materialize(
-        leaves.agg(F.count("*").alias("load"), middle.alias("vector"))
-        .join(disputes, "tree", "left")
+    trees = (
+        nodes.where("merge_no = 0")
+        .groupBy(*keys, "tree")
+        .agg(F.count("*").alias("load"), middle.alias("vector"))
+        .join(disputes, [*keys, "tree"], "left")
         .withColumns({"id": F.col("tree"), "vector": F.coalesce("site", "vector")})
     )
-    placed = load_regions(trees, dimensions, keys, capacity, seed)
-    disputed = placed.join(placed.where("site IS NOT NULL").select("region").distinct(), "region")
-    new_regions = disputed.select("tree", F.col("region").alias("new_region"))
-    return materialize(nodes.join(new_regions, "tree", "left"))
+    sites = _in_cells(disputes.withColumnRenamed("site", "vector"), dimensions, radius, 0.49)
+    return _in_cells(trees, dimensions, radius, 0).join(sites, [*keys, "cell"], "left_semi")
