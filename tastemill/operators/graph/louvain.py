@@ -25,7 +25,7 @@ from tastemill.operators.graph.structure import (
 )
 from tastemill.plans.groups import map_groups
 from tastemill.plans.scratch import materialize, materialize_measured
-from tastemill.plans.skew import every_shard, shard_of
+from tastemill.plans.skew import HotKeys, every_shard, shard_of
 
 
 def modular_communities(graph: Graph, attempts: int = 8) -> DataFrame:
@@ -83,17 +83,20 @@ def _settle(steps: DataFrame, state: DataFrame, m: int) -> DataFrame:
     gain = F.col("pull") * (2.0 * m) - F.col("volume") * others
     best = F.max(F.struct(gain, at_home, "option"))["option"].alias("best")
 
-    state = materialize(state)
+    state, hubs = materialize(state), HotKeys.find(steps, "neighbor")
     for seed, turn, n_turns in map(moving_turn, itertools.count()):
-        totals = state.groupBy("label").agg(F.sum("volume")).toDF("option", "total")
-        wishes = (
-            steps.where("id != neighbor")
-            .join(state.select("id", "label").toDF("neighbor", "option"), "neighbor")
+        totals = materialize(state.groupBy("label").agg(F.sum("volume")).toDF("option", "total"))
+        options = state.select("id", "label").toDF("neighbor", "option")
+        pulls = (
+            hubs.join(steps.where("id != neighbor"), options)
             .select("id", "option", "weight")
             .union(state.select("id", "label", F.lit(0.0)))
             .groupBy("id", "option")
             .agg(F.sum("weight").alias("pull"))
-            .join(materialize(totals), "option")
+        )
+        wishes = (
+            HotKeys.find(totals, "option", size=F.max("total").cast("long"))
+            .join(pulls, totals)
             .join(state, "id")
             .groupBy("id", "volume", "label")
             .agg(best)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import with_group_position, with_row_index
 from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import look_up
 
 PAIR = ["user_id", "movie_id"]
 
@@ -90,10 +91,8 @@ class Holdout:
 
     def coverage(self) -> DataFrame:
         """The test ratings with `coverage`: whether training knows their user and movie."""
-        marked = self.test
-        for key in PAIR:
-            known = materialize(self.train.select(key).distinct())
-            marked = marked.join(known.withColumn(f"knows_{key}", F.lit(True)), key, "left")
+        known = {k: self.train.selectExpr(k, f"true AS knows_{k}").distinct() for k in PAIR}
+        marked = look_up(self.test, **known)
         user, movie = F.col("knows_user_id"), F.col("knows_movie_id")
         coverage = F.when(user & movie, "warm").when(movie, "cold_user").when(user, "cold_movie")
         return marked.select(*PAIR, "rating", coverage.otherwise("cold_both").alias("coverage"))

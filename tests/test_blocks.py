@@ -46,7 +46,7 @@ def test_cut_vertices_of_a_component_that_fits_no_task(spark, lower_limits, monk
 
 @pytest.mark.parametrize("adjacency_edges", [1_000, 4])
 def test_betweenness_and_diameters_through_the_blocks(spark, lower_limits, adjacency_edges):
-    lower_limits(UNSPLIT_EDGES=2, ADJACENCY_EDGES=adjacency_edges)
+    lower_limits(UNSPLIT_EDGES=2, ADJACENCY_EDGES=adjacency_edges, KEY_ROWS=adjacency_edges)
     rows = paths.edge_betweenness(as_graph(spark, GLUED).components).collect()
     expected = [(*edge, score) for edge, score in brute.betweenness(GLUED).items()]
     assert_rows([row[1:4] for row in rows], expected)
