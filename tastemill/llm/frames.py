@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import top_k
-from tastemill.plans.scratch import materialize
+from tastemill.plans.scratch import materialize, materialize_counted
 from tastemill.plans.skew import shard_of, shuffle_width
 
 
@@ -36,11 +36,16 @@ def one_row_per_id(frame: DataFrame, id_col: str, *preferred: str) -> DataFrame:
 def drawn_by_hash(frame: DataFrame, n_rows: int, seed: int) -> DataFrame:
     """At most `n_rows` distinct rows, those of lowest hash, in the order of that hash.
 
-    Only about twice as many enter the sort. `frame` is counted first, which should be cheap.
+    Only a few times as many enter the sort. `frame` is read more than once, and again if most of
+    its rows turn out to be copies, so it should be cheap to scan.
     """
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *frame.columns), 11) / float(1 << 53)
-    likely = frame.where(lot < 2 * n_rows / max(frame.count(), 1))
-    return likely.distinct().orderBy(lot, *frame.columns).limit(n_rows)
+    share = 2 * n_rows / max(frame.count(), 1)
+    while True:
+        likely, n_found = materialize_counted(frame.where(lot < share).distinct())
+        if n_found >= n_rows or share >= 1:
+            return likely.orderBy(lot, *frame.columns).limit(n_rows)
+        share *= 2 * n_rows / max(n_found, 1)
 
 
 def with_findings(

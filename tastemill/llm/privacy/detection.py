@@ -16,12 +16,15 @@ from tastemill.llm.privacy.patterns import KINDS, SPANS_TYPE, Span, pattern_span
 from tastemill.llm.privacy.tagger import Tagger
 from tastemill.llm.words import text_or_empty
 
-_FINDS_SCHEMA = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-_FINDS_TYPE = pa.list_(pa.struct([*SPANS_TYPE.value_type, pa.field("by_pattern", pa.bool_())]))
+_FINDS_SCHEMA = (
+    "array<struct<kind: string, start: int, end: int, by_pattern: boolean, by_tagger: boolean>>"
+)
+_FINDERS = [pa.field(name, pa.bool_()) for name in ("by_pattern", "by_tagger")]
+_FINDS_TYPE = pa.list_(pa.struct([*SPANS_TYPE.value_type, *_FINDERS]))
 
 
 def personal_spans(text: Column | str, tagger: Tagger) -> Column:
-    """A text's spans by kind and start, each with whether it was found `by_pattern`.
+    """A text's spans by kind and start, each found `by_pattern`, `by_tagger` or by both.
 
     Every match of the patterns counts. The tagger adds the spans that overlap none of those and
     could be what it takes them for: it cannot add up a check digit, so that is done afterwards.
@@ -56,9 +59,10 @@ def _finds(texts: pa.Array, tagger: Tagger) -> list[list[tuple]]:
     order = list(dict.fromkeys([*KINDS, *tagger.kinds]))
     finds = []
     for text, matched, tagged in zip(texts, pattern_spans(texts), tagger.tag(texts)):
-        own = [(*span, True) for span in matched]
+        confirmed = set(tagged)
+        own = [(*span, True, span in confirmed) for span in matched]
         if tagged:
-            own += [(*span, False) for span in _additions(text.as_py(), matched, tagged)]
+            own += [(*span, False, True) for span in _additions(text.as_py(), matched, tagged)]
         finds.append(sorted(own, key=lambda find: (order.index(find[0]), find[1])))
     return finds
 

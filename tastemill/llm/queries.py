@@ -233,7 +233,8 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's spans of personal data, and a tally of those that are in standard form."""
+    """Every document's spans of personal data, a tally of those that are in standard form, and the
+    number that the tagger found."""
     docs = load_corpus_table(spark, tables, "documents")
     tagger = Tagger.train(weakly_labeled(docs))
     standard = F.filter("found", lambda span: span.by_pattern)
@@ -250,6 +251,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         *[tally(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(written(standard), 256).alias("base_sha256"),
         written("found").alias("spans"),
+        F.size(F.filter("found", lambda span: span.by_tagger)).cast("long").alias("n_tagged"),
     )
 
 

@@ -175,8 +175,9 @@ def test_masks_replace_the_spans(spark, tagger):
 def test_the_query_keeps_every_span_of_the_patterns(spark, small_tables):
     texts = dict(load_corpus_table(spark, small_tables, "documents")["doc_id", "text"].collect())
     rows = queries.personal_data(spark, small_tables).collect()
-    assert len(rows) == len(texts) and any(row.spans for row in rows)
-    for doc_id, *counts, digest, spans in rows:
+    n_standard = sum(len(plain_spans(text)) for text in texts.values())
+    assert len(rows) == len(texts) and sum(row.n_tagged for row in rows) >= 0.9 * n_standard > 0
+    for doc_id, *counts, digest, spans, _ in rows:
         plain = plain_spans(texts[doc_id])
         written = [":".join(map(str, span)) for span in plain]
         assert counts == [sum(span[0] == kind for span in plain) for kind in PATTERNS]
@@ -184,6 +185,11 @@ def test_the_query_keeps_every_span_of_the_patterns(spark, small_tables):
         assert [span for span in spans.split(",") if span in written] == written
 
 
+def test_a_corpus_of_copies_still_gives_examples(spark):
+    copies = spark.range(50_000).selectExpr("concat('text number ', id % 3) AS text")
+    assert weakly_labeled(copies, max_documents=2, n_examples=10).count() == 10
+
+
 def test_own_kinds_are_learned_from_odd_labels_and_saved(spark, tmp_path):
     def example(n: int) -> tuple[str, list]:
         start = len(prose(2, n)) + 1
