@@ -82,10 +82,16 @@ class _Centroids:
             for number, row in zip(numbers.tolist(), squared):
                 yield number, self._listed(number, row, names, radius)
 
-    def partners(self, number: int, expected: float) -> list[tuple[float, int]]:
-        """The partners of one centroid, searched a little beyond the `expected` distance."""
+    def partners(self, number: int, expected: float = 0.0) -> list[tuple[float, int]]:
+        """The partners of one centroid, searched a little beyond the `expected` distance. Without
+        one, the nearest centroid of its own leaf gives it."""
         leaf, slot = self._slots[number]
-        point, radius = self._values[:, leaf, slot : slot + 1], self._radius(expected)
+        point = self._values[:, leaf, slot : slot + 1]
+        if not expected:
+            squared = _squared_lengths(self._values[:, leaf] - point)
+            squared[slot] = np.inf
+            expected = math.sqrt(np.fmin.reduce(squared))
+        radius = self._radius(expected)
         others, names = self._near_box(point, point, radius)
         return self._listed(number, _squared_lengths(others - point), names, radius)
 
@@ -167,9 +173,7 @@ def merges(group: pa.Table, reach: float = math.inf) -> Iterator[Merge]:
         if changed[owner] > seen:
             continue
         if a < 0:
-            # A list that has run out without any merge means a gap in scale, so all is searched.
-            expected = distance if seen < n_merges else math.inf
-            enqueue(owner, centroids.partners(owner, expected), n_merges)
+            enqueue(owner, centroids.partners(owner), n_merges)
         elif changed[a] > seen or changed[b] > seen:
             enqueue(owner, partners, seen)
         else:

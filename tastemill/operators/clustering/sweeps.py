@@ -41,6 +41,8 @@ _NODE_SCHEMA = (
 
 # More than rounding can have taken off a distance.
 _MARGIN = 2 / STEPS_PER_UNIT
+# What stands for any greater distance, so that cells stay finite.
+_FARTHEST = 1e300
 # The share of its clusters that the densest region has left at the horizon.
 _SHARE_LEFT = 1 / 8
 # The most clusters that one pass joins into one.
@@ -116,7 +118,7 @@ def _literal(priority: Priority) -> Column:
 
 def _distance(priority: Priority) -> float:
     """The distance of a priority before it was rounded, as a positive and finite bound."""
-    return min(priority[0] + _MARGIN, 1e300)
+    return min(priority[0] + _MARGIN, _FARTHEST)
 
 
 def _in_cells(rows: DataFrame, dimensions: int, side: float, radius: Column | float) -> DataFrame:
@@ -137,7 +139,7 @@ def _disputes(
     peak, so each visits the grid cells within half of that, and the two meet in the middle. Only
     the cells that several regions visit are searched.
     """
-    side = 2 * _distance(horizon)
+    side, axes = 2 * _distance(horizon), range(min(dimensions, GRID_AXES))
     radius = F.least((F.col("peak.distance") + _MARGIN) / side / 2, F.lit(0.25))
 
     def placed(rows: DataFrame) -> DataFrame:
@@ -149,9 +151,14 @@ def _disputes(
     def visits(rows: DataFrame, name: str) -> DataFrame:
         node = F.struct("id", "vector", "tree", "born", "dies", "peak").alias(name)
         there = placed(rows).join(contested, [*keys, "cell"], "left_semi")
-        return there.select(*keys, "cell", F.col("region").alias(f"region_{name}"), node)
+        plain = [f"vector[{i}] AS {name}{i}" for i in axes]
+        plain += [f"region AS region_{name}", f"least(peak.distance, {side / 2}D) AS reach_{name}"]
+        return there.select(*keys, "cell", *map(F.expr, plain), node)
 
     join = fan_out_join if dimensions <= GRID_AXES else tiled_join
+    # Nearly all pairs of a cell fail this test on plain numbers, before any struct is read.
+    squared = " + ".join(f"(p{i} - q{i}) * (p{i} - q{i})" for i in axes)
+    is_near = f"least(sqrt({squared}), {_FARTHEST}) <= least(reach_p, reach_q) * 1.001 + {_MARGIN}"
     p, q = F.col("p"), F.col("q")
     steps = F.rint(euclidean_distance(p.vector, q.vector, dimensions) * STEPS_PER_UNIT)
     ends = F.least(p.id, q.id), F.greatest(p.id, q.id)
@@ -159,8 +166,7 @@ def _disputes(
     when = F.struct(F.greatest(priority, p.born, q.born), priority)
     return (
         join(visits(fresh, "p"), visits(nodes, "q"), [*keys, "cell"])
-        .where("region_p != region_q")
-        .where(steps / STEPS_PER_UNIT <= F.least(p.peak.distance, F.lit(horizon[0])))
+        .where(f"region_p != region_q AND {is_near}")
         .where((p.born < q.dies) & (q.born < p.dies))
         .where(priority < F.least(p.peak, q.peak, _literal(horizon)))
         .withColumn("tree", F.explode(F.array(p.tree, q.tree)))

@@ -87,6 +87,17 @@ def test_linkage_with_ties(sites):
         assert_rows(rows(found), expected[:n_within])
 
 
+def test_linkage_searches_a_few_times_per_point_at_any_mix_of_scales():
+    generator = np.random.default_rng(0)
+    noise = generator.normal(size=(1_500, 4)) * generator.choice([0, 1e-7, 1e5], (1_500, 1))
+    points = generator.normal(size=(300, 4)).repeat(5, axis=0) + noise
+    group = pa.table({"id": range(1_500), "vector": list(points), "size": [1] * 1_500})
+    spy = {"autospec": True, "side_effect": linkage._Centroids.partners}
+    with mock.patch.object(linkage._Centroids, "partners", **spy) as searches:
+        assert len(linkage.merge_table([], group)) == 1_499
+    assert searches.call_count < 2 * 1_500
+
+
 @thoroughly
 @given(edge_lists)
 def test_components_and_betweenness(edges):
