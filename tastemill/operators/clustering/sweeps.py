@@ -164,12 +164,13 @@ def _disputes(
     ends = F.least(p.id, q.id), F.greatest(p.id, q.id)
     priority = F.struct(steps / STEPS_PER_UNIT, *ends).cast(_PRIORITY)
     when = F.struct(F.greatest(priority, p.born, q.born), priority)
+    coexist = (p.born < q.dies) & (q.born < p.dies)
+    is_sooner = priority < F.least(p.peak, q.peak, _literal(horizon))
     return (
         join(visits(fresh, "p"), visits(nodes, "q"), [*keys, "cell"])
         .where(f"region_p != region_q AND {is_near}")
-        .where((p.born < q.dies) & (q.born < p.dies))
-        .where(priority < F.least(p.peak, q.peak, _literal(horizon)))
-        .withColumn("tree", F.explode(F.array(p.tree, q.tree)))
+        # As a filter, this slow test would be pushed into the join and meet every pair.
+        .withColumn("tree", F.explode(F.when(coexist & is_sooner, F.array(p.tree, q.tree))))
         .groupBy(*keys, "tree")
         .agg(F.min_by(F.when(p.id < q.id, p.vector).otherwise(q.vector), when).alias("site"))
     )
