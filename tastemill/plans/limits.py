@@ -53,6 +53,9 @@ LINKAGE_CLUSTERS = Limit("spark.tastemill.linkageClusters", 20_000)
 # Bytes of a stored table beyond which a lookup first finds out which parts it can skip.
 LOOKUP_SCAN_BYTES = Limit("spark.tastemill.lookupScanBytes", 64 << 20)
 
+# Bytes of one bucket in the snapshot of a stored table.
+BUCKET_BYTES = Limit("spark.tastemill.bucketBytes", 32 << 20)
+
 # Vectors on each side of one block of a matrix product.
 BLOCK_VECTORS = Limit("spark.tastemill.blockVectors", 8_192)
 

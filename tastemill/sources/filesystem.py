@@ -30,3 +30,9 @@ def size(spark: SparkSession, path: str) -> int:
     """Return the bytes of all files in a folder."""
     store, location = _resolve(spark, path)
     return store.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless the path exists."""
+    store, location = _resolve(spark, path)
+    store.createNewFile(location)

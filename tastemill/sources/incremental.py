@@ -4,9 +4,10 @@ Each batch is written to a numbered folder of its own and counts only once Spark
 folder with `_SUCCESS`. A write therefore costs what the batch costs, a stopped write leaves the
 table as it was, and a repeated batch number is ignored.
 
-Every file is sorted by the table's first column, in small pages, and a snapshot's files hold ranges
-of it. A lookup passes its values to the scan as ranges, which skips the files and pages outside
-them. The wanted keys then go to the tasks that read the rest, so the table is never shuffled.
+Most rows lie in a snapshot that is bucketed by the table's first column, and every file is sorted
+by that column, in small pages. A lookup of few keys skips the buckets and pages outside them, and
+broadcasts the keys to the tasks that read the rest. One of too many keys for that deals them to the
+buckets. Either way the snapshot is not shuffled.
 """
 
 import functools
@@ -17,14 +18,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.plans.limits import BROADCAST_BYTES, LOOKUP_SCAN_BYTES
+from tastemill.plans.limits import BROADCAST_BYTES, BUCKET_BYTES, KEY_ROWS, LOOKUP_SCAN_BYTES
 from tastemill.plans.scratch import materialize_counted
 from tastemill.sources import filesystem
+from tastemill.sources.buckets import BucketedFolder
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
-_PAGE_ROWS = 2_000
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 # Ranges that a lookup may pass to the scan. Beyond that, those nearest to each other become one.
 _MAX_PUSHED_RANGES = 256
 # What one column of a key takes in a broadcast.
@@ -37,6 +39,7 @@ class IncrementalTable:
     batch holds each key once; without, batches only add rows. Keys must not be null.
 
     After `compact_every` batches the table is rewritten as one snapshot, which keeps reads cheap.
+    A large table is rewritten sooner if its batches outweigh its snapshot, as a first load does.
     Folders that are older than the newest snapshot are no longer read, but are never deleted here.
     """
 
@@ -54,10 +57,8 @@ class IncrementalTable:
         """Store `rows` as the given batch. Return False, doing nothing, if it is already there."""
         if batch < self.next_batch():
             return False
-        since_snapshot = batch - 1 - max(self._complete(_SNAPSHOT), default=0)
-        if self.compact_every and since_snapshot >= self.compact_every:
-            in_ranges = self.read().repartitionByRange(*self._empty().columns[:2])
-            self._store(in_ranges, self._folder(_SNAPSHOT, batch - 1))
+        if self.compact_every and batch:
+            self._compact_if_due(batch - 1)
         self._store(rows, self._folder(_BATCH, batch))
         if self.next_batch() != batch + 1:
             raise RuntimeError(f"{self.path} needs a committer that writes _SUCCESS markers")
@@ -83,34 +84,49 @@ class IncrementalTable:
         if not self.keys or len(folders) <= 1:
             return self._scan(folders)
         # Only the changes are grouped. The first folder holds most rows and is merely filtered.
-        base, changes = self._scan(folders[:1]), self._numbered(folders[1:])
+        base, *later = (self._scan([path]) for path in folders)
+        changes = _numbered(later)
         return base.join(changes, list(self.keys), "left_anti").unionByName(self._newest(changes))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Return the rows that match one of `wanted`, now or as they stood before the given batch.
 
-        Rows match in the keys that `wanted` has or, without any, in the table's first column. Only
-        if there are too many keys to broadcast, which takes millions, is the table shuffled.
+        Rows match in the keys that `wanted` has or, without any, in the table's first column.
         """
         folders = self._live_folders(before)
         if not folders:
             return self._empty()
-        rows = self._numbered(folders) if self.keys else self._scan(folders)
-        first = rows.columns[0]
+        layers = [[path] for path in folders] if self.keys else [folders[:1], folders[1:]]
+        base, *later = map(self._scan, layers)
+        first, is_near = base.columns[0], F.lit(True)
         on = [key for key in self.keys if key in wanted.columns] or [first]
-        if sum(filesystem.size(self.spark, path) for path in folders) > LOOKUP_SCAN_BYTES.of(rows):
+        if self._bytes(folders) > LOOKUP_SCAN_BYTES.of(base):
             wanted, n_wanted = materialize_counted(wanted.select(*on).distinct())
-            if n_wanted * len(on) * _KEY_BYTES <= BROADCAST_BYTES.of(rows):
+            snapshot = BucketedFolder.open(self.spark, folders[0], base.schema)
+            if n_wanted * len(on) * _KEY_BYTES <= BROADCAST_BYTES.of(base):
+                base = snapshot.files_holding(wanted) if snapshot else base
                 values = np.unique(wanted.select(first).dropna().toArrow()[first])
-                rows, wanted = rows.where(_in_ranges(first, _ranges(values))), F.broadcast(wanted)
-        found = rows.join(wanted, on, "left_semi")
-        return self._newest(found) if self.keys else found
+                is_near, wanted = _in_ranges(first, _ranges(values)), F.broadcast(wanted)
+            # Keys that would overfill the buckets' tasks are about as many as the table has rows.
+            elif snapshot and n_wanted <= snapshot.n_buckets * KEY_ROWS.of(base):
+                base = snapshot.matching(wanted)
+        found = _numbered([base, *later]).where(is_near).join(wanted, on, "left_semi")
+        return self._newest(found) if self.keys else found.drop("_batch")
+
+    def _compact_if_due(self, last_batch: int) -> None:
+        folders, snapshots = self._live_folders(None), self._complete(_SNAPSHOT)
+        n_bytes, empty = self._bytes(folders), self._empty()
+        settled = self._bytes(folders[:1]) if snapshots else 0
+        is_outweighed = n_bytes - settled > max(settled, LOOKUP_SCAN_BYTES.of(empty))
+        if is_outweighed or last_batch - max(snapshots, default=0) >= self.compact_every:
+            path, n_buckets = self._folder(_SNAPSHOT, last_batch), n_bytes // BUCKET_BYTES.of(empty)
+            BucketedFolder.write(self.read()[empty.columns], path, n_buckets + 1, _SMALL_PAGES)
 
     def _store(self, rows: DataFrame, folder: str) -> None:
         schema = self._empty().schema
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
         writer = typed.sortWithinPartitions(schema.names[0]).write.mode("overwrite")
-        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(folder)
+        writer.options(**_SMALL_PAGES).parquet(folder)
 
     def _live_folders(self, before: int | None) -> list[str]:
         end = self.next_batch() if before is None else before
@@ -118,11 +134,8 @@ class IncrementalTable:
         batches = [self._folder(_BATCH, n) for n in self._complete(_BATCH) if snapshot < n < end]
         return batches if snapshot < 0 else [self._folder(_SNAPSHOT, snapshot), *batches]
 
-    def _numbered(self, folders: list[str]) -> DataFrame:
-        scans = [
-            self._scan([path]).withColumn("_batch", F.lit(n)) for n, path in enumerate(folders)
-        ]
-        return functools.reduce(DataFrame.union, scans)
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(filesystem.size(self.spark, path) for path in folders)
 
     def _newest(self, numbered: DataFrame) -> DataFrame:
         values = [name for name in numbered.columns if name not in (*self.keys, "_batch")]
@@ -137,13 +150,19 @@ class IncrementalTable:
         return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._empty()
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else self._empty()
 
     def _empty(self) -> DataFrame:
         # The limit tells the optimizer that the table is empty, so joins with it fold away.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
 
+def _numbered(scans: list[DataFrame]) -> DataFrame:
+    marked = [scan.withColumn("_batch", F.lit(n)) for n, scan in enumerate(scans)]
+    return functools.reduce(DataFrame.union, marked)
+
+
 def _ranges(values: np.ndarray) -> list[tuple]:
     """Few ranges that cover some ascending values. Numbers are parted at their widest gaps."""
     if not len(values):
