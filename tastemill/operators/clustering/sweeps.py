@@ -28,7 +28,7 @@ from tastemill.kernels.linkage import AFTER_ALL, STEPS_PER_UNIT, Priority, node_
 from tastemill.operators.clustering.regions import load_regions
 from tastemill.operators.clustering.spatial import GRID_AXES
 from tastemill.operators.graph.structure import LABELS_SCHEMA
-from tastemill.plans.groups import map_groups, schema_of
+from tastemill.plans.groups import map_groups, map_slow_groups, schema_of
 from tastemill.plans.limits import LINKAGE_CLUSTERS
 from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
 from tastemill.plans.skew import fan_out_join, tiled_join
@@ -71,17 +71,17 @@ class Pass:
         region, settled, horizon, largest = [*keys, "region"], [], AFTER_ALL, 0
         for sweep in itertools.count(1):
             share_left = 0 if settled else _SHARE_LEFT
-            merged = map_groups(
+            merged = map_slow_groups(
                 dealt.select(*region, "id", "vector", "size"),
                 region,
                 functools.partial(node_table, region, horizon, max_leaves, share_left),
                 schema_of(dealt, region, _NODE_SCHEMA, "n_given long"),
-            )
+            ).withColumn("sweep", F.lit(sweep))
             fresh, seen = materialize_measured(merged, stop=F.min("stop"), n=F.max("n_given"))
             horizon, largest = tuple(seen["stop"]), max(largest, seen["n"])
             nodes = functools.reduce(DataFrame.unionByName, settled, fresh)
             disputes, n_disputes = materialize_counted(
-                _disputes(fresh, nodes, dimensions, keys, horizon)
+                _disputes(nodes, sweep, dimensions, keys, horizon)
             )
             if not n_disputes:
                 return cls(keys, nodes, horizon, sweep, largest)
@@ -131,29 +131,31 @@ def _in_cells(rows: DataFrame, dimensions: int, side: float, radius: Column | fl
 
 
 def _disputes(
-    fresh: DataFrame, nodes: DataFrame, dimensions: int, keys: Sequence[str], horizon: Priority
+    nodes: DataFrame, sweep: int, dimensions: int, keys: Sequence[str], horizon: Priority
 ) -> DataFrame:
     """Each disputed `tree`, with the `site` of its earliest dispute.
 
-    Every dispute has a side that was just made. A node can only lose to one that is nearer than its
-    peak, so each visits the grid cells within half of that, and the two meet in the middle. Only
-    the cells that several regions visit are searched.
+    A node can only lose to one that is nearer than its peak, so each visits the grid cells within
+    half of that, and the two meet in the middle. Every dispute has a side that this `sweep` made,
+    so only the cells that one of its regions shares with another are searched. It also has a side
+    outside the cell's `host`, the region with most visits, so only those visits look for partners.
     """
     side, axes = 2 * _distance(horizon), range(min(dimensions, GRID_AXES))
     radius = F.least((F.col("peak.distance") + _MARGIN) / side / 2, F.lit(0.25))
+    placed = _in_cells(nodes.where(F.col("born") < _literal(horizon)), dimensions, side, radius)
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return _in_cells(rows.where(F.col("born") < _literal(horizon)), dimensions, side, radius)
-
-    is_shared = (F.min("region") < F.max("region")).alias("is_shared")
-    contested = materialize(placed(nodes).groupBy(*keys, "cell").agg(is_shared).where("is_shared"))
+    cell = [*keys, "cell"]
+    shares = placed.groupBy(*cell, "region", "sweep").count()
+    is_open = ((F.count("*") > 1) & (F.max("sweep") == sweep)).alias("is_open")
+    host = F.max_by("region", F.struct("count", "region")).alias("host")
+    contested = materialize(shares.groupBy(*cell).agg(is_open, host).where("is_open"))
+    there = placed.join(contested, cell)
 
     def visits(rows: DataFrame, name: str) -> DataFrame:
         node = F.struct("id", "vector", "tree", "born", "dies", "peak").alias(name)
-        there = placed(rows).join(contested, [*keys, "cell"], "left_semi")
         plain = [f"vector[{i}] AS {name}{i}" for i in axes]
         plain += [f"region AS region_{name}", f"least(peak.distance, {side / 2}D) AS reach_{name}"]
-        return there.select(*keys, "cell", *map(F.expr, plain), node)
+        return rows.select(*cell, *map(F.expr, plain), node)
 
     join = fan_out_join if dimensions <= GRID_AXES else tiled_join
     # Nearly all pairs of a cell fail this test on plain numbers, before any struct is read.
@@ -167,7 +169,7 @@ def _disputes(
     coexist = (p.born < q.dies) & (q.born < p.dies)
     is_sooner = priority < F.least(p.peak, q.peak, _literal(horizon))
     return (
-        join(visits(fresh, "p"), visits(nodes, "q"), [*keys, "cell"])
+        join(visits(there.where("region != host"), "p"), visits(there, "q"), cell)
         .where(f"region_p != region_q AND {is_near}")
         # As a filter, this slow test would be pushed into the join and meet every pair.
         .withColumn("tree", F.explode(F.when(coexist & is_sooner, F.array(p.tree, q.tree))))

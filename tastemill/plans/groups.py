@@ -5,7 +5,10 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tastemill.plans.skew import every_shard, shard_of, spread
+from tastemill.plans.skew import every_shard, shard_of, shuffle_width, spread
+
+# How much wider than other shuffles that of a few slow groups is.
+_SLOW_GROUP_WIDENING = 8
 
 
 def map_groups(
@@ -15,6 +18,15 @@ def map_groups(
     return spread(frame, *keys).groupBy(*keys).applyInArrow(lambda group: kernel(group), schema)
 
 
+def map_slow_groups(
+    frame: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """`map_groups` for groups that take seconds each. At the usual width a few of them would be
+    hashed into one task, and the whole stage would wait for that."""
+    dealt = frame.repartition(_SLOW_GROUP_WIDENING * shuffle_width(frame), *keys)
+    return dealt.groupBy(*keys).applyInArrow(lambda group: kernel(group), schema)
+
+
 def stream_groups(
     frame: DataFrame,
     keys: Sequence[str],
