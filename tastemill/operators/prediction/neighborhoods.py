@@ -168,10 +168,10 @@ class _Audience:
     @functools.cached_property
     def _route_raters(self) -> DataFrame:
         """For each route that is asked for, the users who rated both of its movies."""
-        asked = self._asked_routes
-        ends = self.popular.join(asked, "movie_id", "left_semi").drop("is_top")
-        both = tiled_join(ends, self._via(), ["user_id"])
-        return materialize(_as_raters(both.join(asked.select(*_ROUTE).distinct(), _ROUTE)))
+        routes, hot = self._asked_routes.select(*_ROUTE).distinct(), self._blockbusters
+        ends = hot.join(self.popular, self._asked_routes.select("movie_id").distinct(), "left_semi")
+        both = tiled_join(ends.drop("is_top"), self._via(), ["user_id"])
+        return materialize(_as_raters(hot.join(both, routes, also_on=["via"])))
 
     def _via(self) -> DataFrame:
         return self.popular.select("user_id", F.col("movie_id").alias("via"), "is_top")
@@ -226,12 +226,10 @@ class _Audience:
     def first_on_routes(self, targets: DataFrame, order: Order, deepest: int) -> DataFrame:
         """For each popular one of `targets`, the first `depth` raters of each of its routes."""
         first = top_k(self._route_raters.drop("is_top"), _ROUTE, order, deepest, "place")
-        return (
-            self._asked_routes.join(targets, PAIR)
-            .join(materialize(first), _ROUTE)
-            .where(F.col("place") <= F.col("depth"))
-            .select(*_CANDIDATE)
-        )
+        # Everyone may ask for a movie that few have rated, so the askers are counted themselves.
+        hot = HotKeys.find(self._asked_routes, "movie_id")
+        met = hot.join(self._asked_routes.join(targets, PAIR), materialize(first), also_on=["via"])
+        return met.where(F.col("place") <= F.col("depth")).select(*_CANDIDATE)
 
     def weightless_candidates(self, best: DataFrame, k: int) -> DataFrame:
         """The unlisted candidates that could displace one of a popular target's `best` listed.

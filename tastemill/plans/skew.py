@@ -98,9 +98,12 @@ class HotKeys:
         """A table with one row per key, with that of each hot key repeated for its shards."""
         return lookup.withColumn("_salt", every_shard(self._n_shards())) if self.shards else lookup
 
-    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner, left, semi or anti join `facts` to a table with one row per key, with salting."""
-        return self.salted(facts).join(self.copies(lookup), self.join_keys, how).drop("_salt")
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Inner, left, semi or anti join `facts` to a table with few rows per key, with salting."""
+        on = [*self.join_keys, *also_on]
+        return self.salted(facts).join(self.copies(lookup), on, how).drop("_salt")
 
     def _n_shards(self) -> Column:
         key = F.col(self.key)

@@ -81,6 +81,16 @@ def test_lookups_spread_a_hot_id_of_any_column(spark, settings, lower_limits, ho
     assert largest_share(joined) < 0.35
 
 
+def test_a_salted_join_on_two_keys_spreads_a_hot_pair(spark, settings, lower_limits):
+    lower_limits(KEY_ROWS=100)
+    settings(AS_IF_LARGE)
+    asked = spark.range(3_000).selectExpr("id", "if(id < 2900, 0, id) AS movie", "7L AS via")
+    raters = spark.createDataFrame([(0, 7, 1), (0, 7, 2), (0, 8, 3)], ["movie", "via", "rater"])
+    met = HotKeys.find(asked, "movie").join(asked, raters, also_on=["via"])
+    assert_rows(met.groupBy("rater").count(), [(1, 2_900), (2, 2_900)])
+    assert max(n for _, n in met.groupBy(F.spark_partition_id()).count().collect()) < 2_000
+
+
 def test_tiled_join_spreads_a_hot_key_and_forms_each_pair_once(skewed, lower_limits):
     frame, _ = skewed
     lower_limits(TILE_ROWS=100)
