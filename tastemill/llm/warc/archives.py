@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.frames import one_row_per_id, unused_name, with_group_summary
 from tastemill.llm.warc import records
-from tastemill.llm.warc.storage import map_rows, new_file, open_file
+from tastemill.llm.warc.storage import Folder, as_folder, map_rows
 from tastemill.llm.words import text_or_empty
 from tastemill.plans.scratch import materialize
 from tastemill.plans.skew import shard_of, shuffle_width, spread
-from tastemill.sources import filesystem
 
 CAPTURE_SCHEMA = pa.schema(
     {
@@ -43,13 +42,14 @@ _RECORD_SCHEMA = pa.schema(
     }
 )
 
+_SUFFIX = ".warc.gz"
 # The stretch of an archive whose wanted records one task reads in a row.
 _READ_STRETCH_BYTES = 1 << 20
 
 
 def write_archives(
     pages: DataFrame,
-    folder: str,
+    folder: Folder | str,
     captured_at: datetime = datetime.fromtimestamp(0, UTC),
     min_revisit_bytes: int = 0,
     max_file_bytes: int = 1 << 30,
@@ -67,9 +67,9 @@ def write_archives(
     filed as `urn:page:<id>`. Rows without an id take no part, and of rows that share an id, that
     with the greatest HTML is the page. Other columns are ignored; an empty table writes nothing.
     """
-    folder = filesystem.qualified(pages.sparkSession, folder)
-    if filesystem.glob(pages.sparkSession, f"{folder}/*.warc.gz"):
-        raise FileExistsError(f"{folder} already holds archives")
+    folder = as_folder(pages.sparkSession, folder)
+    if folder.names(_SUFFIX):
+        raise FileExistsError(f"{folder.path} already holds archives")
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"),
@@ -80,8 +80,8 @@ def write_archives(
 
     def write(rows: Iterator[dict]) -> Iterator[dict]:
         for first in rows:
-            name = f"pages-{first['id']:020d}.warc.gz"
-            with new_file(f"{folder}/{name}") as stream:
+            name = f"pages-{first['id']:020d}{_SUFFIX}"
+            with folder.new_file(name) as stream:
                 offset = stream.write(records.compressed(records.info_record(name, date)))
                 for row in itertools.chain([first], rows):
                     capture, member = _stored_page(row, date)
@@ -113,16 +113,15 @@ def _stored_page(row: dict, date: str) -> tuple[dict, bytes]:
     return {"url": uri, "date": date, "record_type": record_type}, records.compressed(record)
 
 
-def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+def scan_archives(spark: SparkSession, folder: Folder | str) -> DataFrame:
     """The captures of all responses and revisits in a folder of `.warc.gz` files, whoever wrote
     them. Files are read as streams, one record at a time. A damaged record is an error."""
-    folder = filesystem.qualified(spark, folder)
-    names = [path.rpartition("/")[2] for path in filesystem.glob(spark, f"{folder}/*.warc.gz")]
-    files = spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
+    folder = as_folder(spark, folder)
+    files = spark.createDataFrame(pa.table({"file": pa.array(folder.names(_SUFFIX), pa.string())}))
 
     def scan(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            with open_file(f"{folder}/{row['file']}") as stream:
+            with folder.open_file(row["file"]) as stream:
                 for offset, length, record in records.members(stream):
                     fields = records.parse_record(record)
                     if fields["record_type"] in ("response", "revisit"):
@@ -131,18 +130,18 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     return map_rows(spread(files, "file"), scan, CAPTURE_SCHEMA)
 
 
-def read_records(captures: DataFrame, folder: str) -> DataFrame:
+def read_records(captures: DataFrame, folder: Folder | str) -> DataFrame:
     """Fetch each capture's record with one range read, and check it against its digest.
 
     The result has `page_id`, `url`, `date`, `record_type`, `payload_bytes`, `payload_digest` and
     `payload`. A revisit has the size and digest of the full payload but not its bytes, and
     `refers_to` names the page that has them. A capture that is listed twice is read twice.
     """
-    folder = filesystem.qualified(captures.sparkSession, folder)
+    folder = as_folder(captures.sparkSession, folder)
 
     def fetch(rows: Iterator[dict]) -> Iterator[dict]:
         for name, wanted in itertools.groupby(rows, itemgetter("file")):
-            with open_file(f"{folder}/{name}") as archive:
+            with folder.open_file(name) as archive:
                 for row in wanted:
                     member = archive.read_at(row["length"], row["offset"])
                     yield records.parse_record(records.decompressed(member))

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from tastemill.llm.frames import count_leading, let
 from tastemill.llm.warc.archives import CAPTURE_SCHEMA
 from tastemill.llm.warc.records import compressed, decompressed
-from tastemill.llm.warc.storage import map_rows, new_file, open_file
+from tastemill.llm.warc.storage import Folder, as_folder, map_rows
 from tastemill.llm.words import text_or_empty
-from tastemill.sources import filesystem
+from tastemill.plans.skew import shuffle_width
 
 _PART_SCHEMA = pa.schema({"part": pa.int32(), "first": pa.string(), "last": pa.string()})
+_PARTS_FILE = "parts.json"
 
 # A URL's host without `www.`, its port unless it is the web's own, its path and its query.
 _URL = (
@@ -60,50 +61,59 @@ def url_key(url: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class CaptureIndex:
-    """An index in `folder`. Only its table of `parts`, one row per sorting task, is held here."""
+    """An index in `folder`. Only its bounded table of `parts` is held here."""
 
     spark: SparkSession
-    folder: str
+    folder: Folder
     parts: list[dict]
 
     @classmethod
-    def build(cls, captures: DataFrame, folder: str, block_lines: int = 1_000) -> "CaptureIndex":
-        """Index a stored table of captures in the new folder `folder`.
+    def build(
+        cls,
+        captures: DataFrame,
+        folder: Folder | str,
+        block_lines: int = 1_000,
+        max_parts: int = 4_096,
+    ) -> "CaptureIndex":
+        """Index all of a stored table of captures in a new `folder`, in up to `max_parts` parts.
 
         The captures of one URL may fill any number of blocks and parts. Repeated captures are
         listed each time, other columns are ignored, and no captures give an index that is empty.
         """
         spark = captures.sparkSession
-        folder = filesystem.qualified(spark, folder)
+        folder = as_folder(spark, folder)
+        n_parts = min(max_parts, shuffle_width(captures), captures.count() // block_lines + 1)
 
         def write_part(rows: Iterator[dict]) -> Iterator[dict]:
             part, directory, offset = TaskContext.get().partitionId(), [], 0
             block = list(itertools.islice(rows, block_lines))
             if not block:
                 return
-            with new_file(_blocks_file(folder, part)) as stream:
+            with folder.new_file(_blocks_file(part)) as stream:
                 while block:
                     lines = "\n".join(row["line"] for row in block)
                     length = stream.write(compressed(f"{lines}\n".encode()))
                     directory.append([block[0]["key"], block[-1]["key"], offset, length])
                     block, offset = list(itertools.islice(rows, block_lines)), offset + length
-            with new_file(_directory_file(folder, part)) as stream:
+            with folder.new_file(_directory_file(part)) as stream:
                 stream.write(json.dumps(directory).encode())
             yield {"part": part, "first": directory[0][0], "last": directory[-1][1]}
 
         keyed = captures.select(url_key("url").alias("key"), *CAPTURE_SCHEMA.names)
-        lines = keyed.orderBy("key", "date", "file", "offset").select(
-            "key", F.to_json(F.struct("*")).alias("line")
-        )
-        map_rows(lines, write_part, _PART_SCHEMA).write.parquet(f"{folder}/parts")
-        return cls.open(spark, folder)
+        order = ["key", "date", "file", "offset"]
+        in_order = keyed.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+        lines = in_order.select("key", F.to_json(F.struct("*")).alias("line"))
+        parts = map_rows(lines, write_part, _PART_SCHEMA).toArrow().sort_by("part").to_pylist()
+        with folder.new_file(_PARTS_FILE) as stream:
+            stream.write(json.dumps(parts).encode())
+        return cls(spark, folder, parts)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "CaptureIndex":
+    def open(cls, spark: SparkSession, folder: Folder | str) -> "CaptureIndex":
         """Open an index that `build` wrote."""
-        folder = filesystem.qualified(spark, folder)
-        parts = spark.read.parquet(f"{folder}/parts").toArrow().sort_by("part")
-        return cls(spark, folder, parts.to_pylist())
+        folder = as_folder(spark, folder)
+        with folder.open_file(_PARTS_FILE) as stream:
+            return cls(spark, folder, json.loads(stream.read()))
 
     def lookup(self, urls: DataFrame, url_col: str = "url") -> DataFrame:
         """The captures whose `key` is that of any of the URLs, each once."""
@@ -130,19 +140,19 @@ class CaptureIndex:
         return map_rows(routed.orderBy("part", "low"), search, schema)
 
 
-def _blocks_file(folder: str, part: int) -> str:
-    return f"{folder}/blocks-{part:06d}.jsonl.gz"
+def _blocks_file(part: int) -> str:
+    return f"blocks-{part:06d}.jsonl.gz"
 
 
-def _directory_file(folder: str, part: int) -> str:
-    return f"{folder}/directory-{part:06d}.json"
+def _directory_file(part: int) -> str:
+    return f"directory-{part:06d}.json"
 
 
-def _search_parts(probes: Iterator[dict], folder: str) -> Iterator[dict]:
+def _search_parts(probes: Iterator[dict], folder: Folder) -> Iterator[dict]:
     for part, own in itertools.groupby(probes, itemgetter("part")):
-        with open_file(_directory_file(folder, part)) as stream:
+        with folder.open_file(_directory_file(part)) as stream:
             directory = json.loads(stream.read())
-        with open_file(_blocks_file(folder, part)) as blocks:
+        with folder.open_file(_blocks_file(part)) as blocks:
             yield from _search_blocks(own, directory, blocks)
 
 

@@ -1,7 +1,9 @@
 """Files that tasks write and read themselves, in a folder that all executors share.
 
 Spark's own writers cannot tell where a row lands in a file, and its readers cannot fetch a range of
-bytes, so PyArrow's file systems do both: a shared mount, HDFS, S3, GCS or Azure.
+bytes, so PyArrow's file systems do both: a shared mount, HDFS, S3, GCS or Azure. They do not see
+the session's Hadoop settings. A store that needs credentials or an endpoint of its own is therefore
+passed along with the path, as in `Folder("bucket/crawl", S3FileSystem(role_arn=...))`.
 """
 
 import contextlib
@@ -9,41 +11,61 @@ import itertools
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tastemill.sources import filesystem
+
 # Rows that are Python objects at once. They may hold whole pages.
 _STEP_ROWS = 256
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop calls S3 by the name of its connector, and leaves special characters unescaped.
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+@dataclass(frozen=True)
+class Folder:
+    """A `path` in a `store`, or without one a URI. The store travels with the tasks."""
+
+    path: str
+    store: FileSystem | None = None
+
+    def names(self, suffix: str) -> list[str]:
+        """The names of the files that end in `suffix`. A folder that does not exist has none."""
+        store, path = self._resolved()
+        entries = store.get_file_info(FileSelector(path, allow_not_found=True))
+        return sorted(e.base_name for e in entries if e.is_file and e.base_name.endswith(suffix))
+
+    def open_file(self, name: str) -> pa.NativeFile:
+        """Open a file for reads at any position."""
+        store, path = self._resolved()
+        return store.open_input_file(posixpath.join(path, name))
 
+    @contextlib.contextmanager
+    def new_file(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file that only gets its name when it is complete.
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reads at any position."""
-    store, path = _resolve(uri)
-    return store.open_input_file(path)
+        A task that dies leaves at most a hidden draft, and two attempts at one file cannot mix.
+        """
+        store, path = self._resolved()
+        store.create_dir(path)
+        draft = posixpath.join(path, f".{name}.{uuid.uuid4().hex}")
+        with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        store.move(draft, posixpath.join(path, name))
 
+    def _resolved(self) -> tuple[FileSystem, str]:
+        if self.store is not None:
+            return self.store, self.path
+        # Hadoop calls S3 by the name of its connector, and leaves special characters unescaped.
+        return FileSystem.from_uri(quote(self.path.replace("s3a://", "s3://", 1), safe=":/@"))
 
-@contextlib.contextmanager
-def new_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file that only gets its name when it is complete.
 
-    A task that dies leaves at most a hidden draft, and two attempts at one file cannot mix.
-    """
-    store, path = _resolve(uri)
-    folder, name = posixpath.split(path)
-    store.create_dir(folder)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    store.move(draft, path)
+def as_folder(spark: SparkSession, folder: Folder | str) -> Folder:
+    """The folder itself, or the one that Spark would take a plain path for."""
+    return Folder(filesystem.qualified(spark, folder)) if isinstance(folder, str) else folder
 
 
 def map_rows(

@@ -5,10 +5,12 @@ import io
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from tastemill.llm.warc import archives, records
 from tastemill.llm.warc.index import CaptureIndex, url_key
+from tastemill.llm.warc.storage import Folder
 from tastemill.plans.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpus import odd_rows, with_clashing_columns
@@ -75,6 +77,41 @@ def test_lookups_cross_blocks_and_parts(spark, archive, tmp_path, settings):
     assert_rows(site.drop("key"), captures.where("url LIKE 'http://s2.%'"))
 
 
+def test_a_given_store_holds_archives_and_index_alike(spark, tmp_path):
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    crawl, listing = Folder("crawl", store), Folder("index", store)
+    captures = archives.write_archives(spark.createDataFrame(PAGES, SCHEMA), crawl)
+    CaptureIndex.build(archives.scan_archives(spark, crawl), listing, block_lines=7, max_parts=3)
+    index = CaptureIndex.open(spark, listing)
+    fetched = archives.read_records(index.lookup(captures), crawl)
+    assert_rows(fetched.select("page_id", "url"), [page[:2] for page in PAGES])
+    assert len(index.parts) == 3 and list(tmp_path.glob("crawl/*.warc.gz"))
+    with pytest.raises(FileExistsError):
+        archives.write_archives(spark.createDataFrame(PAGES, SCHEMA), crawl)
+
+
+def test_the_archive_of_another_writer_is_indexed_and_read(spark, tmp_path):
+    """Version 1.0, with requests and metadata, URIs in angle brackets and no digests or ids."""
+
+    def member(kind: str, url: str, content_type: str, block: bytes) -> bytes:
+        head = (
+            f"WARC/1.0\r\ncontent-length: {len(block)}\r\nWARC-Target-URI: <{url}>\r\n"
+            f"WARC-Type: {kind}\r\nWARC-Date: 2019-05-06T07:08:09Z\r\n"
+            f"Content-Type: {content_type}\r\n\r\n"
+        )
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    bodies = {"http://b.example/": b"<p>one\r\n\r\ntwo", "http://a.example/x": bytes(range(256))}
+    with open(tmp_path / "other.warc.gz", "wb") as file:
+        for url, body in bodies.items():
+            file.write(member("request", url, "application/http", b"GET / HTTP/1.0\r\n\r\n"))
+            file.write(member("response", url, "application/http", b"HTTP/1.0 200\r\n\r\n" + body))
+            file.write(member("metadata", url, "application/warc-fields", b"hops: 1\r\n"))
+    index = CaptureIndex.build(archives.scan_archives(spark, str(tmp_path)), f"{tmp_path}/index")
+    captures = index.lookup(spark.createDataFrame([(url,) for url in bodies], ["url"]))
+    assert_rows(archives.read_records(captures, str(tmp_path))["url", "payload"], bodies.items())
+
+
 def test_url_keys(spark):
     keys = {
         "http://www.Example.com/a/?y=1&x=2#top": "com,example)/a?x=2&y=1",
