@@ -36,6 +36,8 @@ _SENTENCE_ENDS = (".", "!", "?")
 _LEGAL_STEPS = ("su", "ua", "au")
 # Characters of a text that decide its place among turns of equal number and role.
 _TIE_CHARS = 24
+# Bytes of its SHA-256 that stand for a text. They are only compared within one conversation.
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class Repair:
             text_or_empty(role_col).alias("role"),
             text_or_empty(text_col).alias("text"),
         )
-        rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)).substr(1, _DIGEST_BYTES))
         turns = materialize(_examined(rows))
         made = cheapest_edits(_chunks(turns, chunk_turns), costs)
         position = F.col("chunk") * chunk_turns + F.col("index") + 1
