@@ -11,47 +11,43 @@ inserted (I). Blank and duplicate turns must go. What remains is nothing, or an
 and then pairs of a user and an assistant turn. A role is told by its first letter. Of equally cheap
 repairs, the one whose letters come first in the alphabet is made.
 
-The search sees only a few bytes per turn. Texts are shuffled once, to the turns that stay.
+Turns are gathered into chunks of bounded length, and all later steps work on one row per chunk. A
+conversation that fits one chunk is shuffled once. Longer ones are cut by a range sort, and their
+search sees only one byte per turn.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.conversations import trellis
-from tastemill.llm.conversations.search import cheapest_edits
+from tastemill.llm.conversations.search import CHUNK, script_of_whole, stitched_scripts
 from tastemill.llm.conversations.trellis import Costs
-from tastemill.llm.frames import quotient
+from tastemill.llm.frames import quotient, with_offsets
 from tastemill.llm.words import text_or_empty
-from tastemill.plans.ordering import ordered_lists, with_group_position
+from tastemill.plans.ordering import with_row_index
 from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import oversized_groups
 
 FAULTS = ("blank", "duplicate", "truncated")
 
-_PLACE = ["id", "position"]
+_ORDER = ("turn", "role", "text")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = (".", "!", "?")
 # The initials of the roles that may follow each other.
 _LEGAL_STEPS = ("su", "ua", "au")
-# Characters of a text that decide its place among turns of equal number and role.
-_TIE_CHARS = 24
-# Bytes of its SHA-256 that stand for a text. They are only compared within one conversation.
-_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Repair:
     """The cheapest repair of every conversation.
 
-    `rows` are the turns as they were given. `turns` has them without their texts, at their
-    `position` from 1 and with their `fault`. `edits` has a row for each `edit` in order of `step`,
-    with its `cost`; an insertion has the `position` of the turn that it precedes.
+    `chunks` is a stored table with a row for each `chunk` of a conversation's `n_chunks`: the
+    counts of its faults, its `audit` and `cost`, and its `repaired` turns from `first_turn` on.
     """
 
-    rows: DataFrame
-    turns: DataFrame
-    edits: DataFrame
+    chunks: DataFrame
 
     @classmethod
     def of(
@@ -64,12 +60,13 @@ class Repair:
         role_col: str = "role",
         text_col: str = "text",
     ) -> "Repair":
-        """Repair conversations of any length, in chunks of `chunk_turns` turns.
+        """Repair conversations of any length, in chunks of `chunk_turns` turns. A chunk's texts
+        are one row, so lower that number where most turns run to megabytes.
 
-        Turns are taken by their integer number, nulls first. Ties go by role, then by the start of
-        the text and then by its hash, so repeated rows stand together and are duplicates. A null
-        role or text is an empty one, and texts of any length are read whole. Rows without an id
-        take no part, other columns are ignored, and an empty table gives empty results.
+        Turns are taken by their integer number, nulls first. Ties go by role and then by text, so
+        repeated rows stand together and are duplicates. A null role or text is an empty one, and
+        texts of any length are read whole. Rows without an id take no part, other columns are
+        ignored, and an empty table gives empty results.
         """
         if chunk_turns < 1:
             raise ValueError("a chunk must hold at least one turn")
@@ -79,89 +76,138 @@ class Repair:
             text_or_empty(role_col).alias("role"),
             text_or_empty(text_col).alias("text"),
         )
-        rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)).substr(1, _DIGEST_BYTES))
-        turns = materialize(_examined(rows))
-        made = cheapest_edits(_chunks(turns, chunk_turns), costs)
-        position = F.col("chunk") * chunk_turns + F.col("index") + 1
-        step = position * (trellis.MAX_INSERTIONS + 1) + F.col("slot")
-        due = F.when(F.col("state") == trellis.AFTER_USER, "user").otherwise("assistant")
-        new_role = F.when(F.col("edit").isin("I", "R"), due).alias("new_role")
-        placed = [step.alias("step"), position.alias("position")]
-        return cls(rows, turns, materialize(made.select("id", *placed, "edit", "cost", new_role)))
+        long = oversized_groups(rows, ["id"], chunk_turns)
+        if long is None:
+            return cls(materialize(_short_chunks(rows, costs)))
+        short = _short_chunks(rows.join(long, "id", "left_anti"), costs)
+        cut = _long_chunks(rows.join(long, "id"), costs, chunk_turns)
+        return cls(materialize(short.unionByName(cut)))
 
     def conversations(self) -> DataFrame:
         """The repaired turns: `id`, the new `turn` from 0, `role`, `text`, the `edit` that led to
         each, and its `original_turn`."""
-        staying = self.edits.where("edit != 'D'")
-        numbered = with_group_position(staying, ["id"], ["step"], "number", "n_turns")
-        originals = self.turns.select(*_PLACE, "turn", "role", "digest")
-        texts = self.rows.groupBy("id", "digest").agg(F.first("text").alias("text"))
-        kept = numbered.where("edit != 'I'").join(originals, _PLACE).join(texts, ["id", "digest"])
-        return kept.unionByName(numbered.where("edit = 'I'"), allowMissingColumns=True).select(
-            "id",
-            (F.col("number") - 1).alias("turn"),
-            F.coalesce("new_role", "role").alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-            "edit",
-            F.col("turn").alias("original_turn"),
-        )
+        turns = self.chunks.select("id", "first_turn", F.posexplode("repaired"))
+        return turns.select("id", (F.col("first_turn") + F.col("pos")).alias("turn"), "col.*")
+
+    def transcripts(self) -> DataFrame:
+        """The repaired turns as `text`, in lines of `role:text`, for each `chunk` of an `id`'s
+        `n_chunks`. Chunks of which nothing remains are left out."""
+        lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn.role, turn.text))
+        filled = self.chunks.where(F.size("repaired") > 0)
+        return filled.select(*CHUNK, "n_chunks", F.array_join(lines, "\n").alias("text"))
 
     def report(self) -> DataFrame:
         """Per `id`: the turn numbers missing between its first and last as `gaps`, the turns with
         each fault, the neighbors whose roles are `illegal`, the repair's `cost`, and the letters of
         its edits in order as `audit`."""
-        initials = self.turns.select(*_PLACE, _initial().alias("before"))
-        following = initials.withColumn("position", F.col("position") + 1)
-        extent = F.max("turn").cast("decimal(20)") - F.min("turn") + 1
-        gaps = F.coalesce(extent - F.count_distinct("turn"), F.lit(0)).try_cast("long")
-        faults = (
-            self.turns.join(following, _PLACE, "left")
+        counts, cut = ["gaps", *FAULTS, "illegal", "cost"], self.chunks.where("n_chunks > 1")
+        earlier = cut.selectExpr("id", "chunk + 1 AS chunk", "closing AS before")
+        seam = F.col("before"), F.col("opening")
+        with_seam = {
+            "gaps": F.col("gaps") + F.zeroifnull(_skipped(*seam)),
+            "illegal": F.col("illegal") + F.zeroifnull(_is_illegal(*seam).cast("long")),
+        }
+        audits = F.sort_array(F.collect_list(F.struct("chunk", "audit")))["audit"]
+        joined = (
+            cut.join(earlier, CHUNK, "left")
+            .withColumns(with_seam)
             .groupBy("id")
-            .agg(
-                gaps.alias("gaps"),
-                *[F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS],
-                F.count_if(~F.concat("before", _initial()).isin(*_LEGAL_STEPS)).alias("illegal"),
-            )
+            .agg(*map(F.sum, counts), F.array_join(audits, ""))
         )
-        costs = self.edits.groupBy("id").agg(F.sum("cost").alias("cost"))
-        audits = ordered_lists(self.edits, ["id"], ["step"], "", audit=F.col("edit"))
-        return faults.join(costs, "id").join(audits.drop("n_entries"), "id")
-
-
-def _examined(rows: DataFrame) -> DataFrame:
-    """The turns without their texts, with `position`, `n_turns` and `fault`."""
-    ending = F.substring(F.rtrim("text", F.lit(_WHITE_SPACE)), -1, 1)
-    ends = {"opening": F.substring("text", 1, _TIE_CHARS), "ending": ending}
-    light = materialize(rows.withColumns(ends).drop("text"))
-    order = ["turn", "role", "opening", "digest"]
-    placed = materialize(
-        with_group_position(light, ["id"], order, "position", "n_turns").drop("opening")
-    )
-    # The first turns are joined back by position, so a text that is said very often is no hot key.
-    firsts = placed.groupBy("id", "role", "digest").agg(F.min("position").alias("position"))
+        reports = self.chunks.where("n_chunks = 1").select("id", *counts, "audit").union(joined)
+        return reports.withColumn("gaps", F.col("gaps").try_cast("long"))
+
+
+def _short_chunks(rows: DataFrame, costs: Costs) -> DataFrame:
+    """Conversations that are one chunk each. Both groupings share one shuffle."""
+    same = Window.partitionBy("id", "role", "text").orderBy("turn")
+    marked = rows.repartition("id").withColumn("is_repeat", F.row_number().over(same) > 1)
+    whole = {"chunk": 0, "n_chunks": 1, "first_turn": 0}
+    place = {name: F.lit(value).cast("long") for name, value in whole.items()}
+    chunks = _gathered(marked, ["id"]).withColumns(place)
+    return _applied(chunks.withColumn("script", script_of_whole(F.col("turns.code"), costs)))
+
+
+def _long_chunks(rows: DataFrame, costs: Costs, chunk_turns: int) -> DataFrame:
+    """The chunks of conversations of `n_rows` turns, which may be more than a task can hold."""
+    indexed = with_row_index(rows, ["id", *_ORDER], "index")
+    said = indexed.groupBy("id", "role", F.sha2("text", 256))
+    firsts = materialize(said.agg(F.min("index").alias("first")).select("id", "first"))
+    starts = materialize(firsts.groupBy("id").agg(F.min("first").alias("start")))
+    # The first turns are joined back by index, so a text that is said very often is no hot key.
+    marked = indexed.join(starts, "id").join(firsts.drop("id"), F.expr("index = first"), "left")
+    place = {
+        "is_repeat": F.col("first").isNull(),
+        "chunk": quotient(F.col("index") - F.col("start"), chunk_turns),
+        "n_chunks": quotient(F.col("n_rows") + (chunk_turns - 1), chunk_turns),
+    }
+    chunks = materialize(_gathered(marked.withColumns(place), [*CHUNK, "n_chunks"]))
+
+    codes = chunks.select(*CHUNK, "n_chunks", F.col("turns.code").alias("codes"))
+    scripts = with_offsets(stitched_scripts(codes, costs), CHUNK, before=F.size("script.staying"))
+    bases = materialize(scripts.where("chunk = 0").selectExpr("id", "before AS base"))
+    numbered = scripts.join(bases, "id").selectExpr(*CHUNK, "script", "before - base AS first_turn")
+    return _applied(chunks.join(numbered, CHUNK))
+
+
+def _gathered(marked: DataFrame, keys: list[str]) -> DataFrame:
+    """Per chunk, the counts of its faults and its `turns` in order, each with its `code`."""
     fault = (
         F.when(F.col("ending") == "", "blank")
-        .when(F.col("is_first").isNull(), "duplicate")
+        .when(F.col("is_repeat"), "duplicate")
         .when(~F.col("ending").isin(*_SENTENCE_ENDS), "truncated")
     )
-    marked = placed.join(firsts.select(*_PLACE, F.lit(True).alias("is_first")), _PLACE, "left")
-    return marked.withColumn("fault", fault).drop("ending", "is_first")
-
-
-def _chunks(turns: DataFrame, chunk_turns: int) -> DataFrame:
     flags = (
         F.when(F.col("fault") == "truncated", trellis.TRUNCATED)
         .when(F.col("fault").isNotNull(), trellis.DOOMED)
         .otherwise(0)
     )
-    code = (F.array_position(F.lit(list(trellis.INITIALS)), _initial()) + flags).cast("byte")
-    in_order = F.sort_array(F.collect_list(F.struct("position", code.alias("code"))))
-    return turns.groupBy(
-        "id",
-        quotient(F.col("position") - 1, chunk_turns).alias("chunk"),
-        quotient(F.col("n_turns") + (chunk_turns - 1), chunk_turns).alias("n_chunks"),
-    ).agg(in_order["code"].alias("codes"))
+    role_number = F.array_position(F.lit(list(trellis.INITIALS)), F.substring("role", 1, 1))
+    turn = F.struct(*_ORDER, (role_number + flags).cast("byte").alias("code"))
+    counts = [F.count_if(F.col("fault") == name).alias(name) for name in FAULTS]
+    return (
+        marked.withColumn("ending", F.substring(F.rtrim("text", F.lit(_WHITE_SPACE)), -1, 1))
+        .withColumn("fault", fault)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), *counts)
+    )
+
+
+def _applied(chunks: DataFrame) -> DataFrame:
+    """The rows of `Repair.chunks`, from each chunk's `turns` and its `script`."""
+    turns = F.col("turns")
+
+    def edited(step: Column) -> Column:
+        original = F.get(turns, step["index"])
+        due = F.when(step.state == trellis.AFTER_USER, "user").otherwise("assistant")
+        return F.struct(
+            F.when(step.edit == "K", original.role).otherwise(due).alias("role"),
+            F.coalesce(original.text, F.lit("")).alias("text"),
+            step.edit.alias("edit"),
+            original.turn.alias("original_turn"),
+        )
+
+    numbers = turns.turn
+    extent = F.array_max(numbers).cast("decimal(20)") - F.array_min(numbers) + 1
+    illegal = F.filter(turns, lambda turn, at: _is_illegal(F.get(turns, at - 1), turn))
+    return chunks.select(
+        *CHUNK,
+        "n_chunks",
+        "first_turn",
+        F.zeroifnull(extent - F.size(F.array_compact(F.array_distinct(numbers)))).alias("gaps"),
+        *FAULTS,
+        F.size(illegal).cast("long").alias("illegal"),
+        "script.cost",
+        "script.audit",
+        F.element_at(turns, 1).dropFields("text", "code").alias("opening"),
+        F.element_at(turns, -1).dropFields("text", "code").alias("closing"),
+        F.transform("script.staying", edited).alias("repaired"),
+    )
+
+
+def _is_illegal(turn: Column, following: Column) -> Column:
+    return ~F.concat(turn.role.substr(1, 1), following.role.substr(1, 1)).isin(*_LEGAL_STEPS)
 
 
-def _initial() -> Column:
-    return F.substring("role", 1, 1)
+def _skipped(turn: Column, following: Column) -> Column:
+    return F.when(following.turn > turn.turn, following.turn.cast("decimal(20)") - turn.turn - 1)

@@ -6,12 +6,14 @@ chunk the head vector of the next, and reruns it unless that is parallel to its
 usually make a chunk forget its guess, so that one pass settles a conversation of any length. Then
 the chunks' costs fit together, and each can be traced from the state in which it is entered.
 
-Chunks are rows of `id`, `chunk` from 0, `n_chunks`, and the `codes` of their turns.
+Chunks are rows of `id`, `chunk` from 0, `n_chunks`, and the `codes` of their turns. A chunk's
+script has the letters of its edits as `audit`, their `cost`, and an entry in `staying` for each
+turn that they leave: its `index` in the chunk (-1 if inserted), its `edit` and the next `state`.
 """
 
 import functools
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -19,40 +21,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.arrays import binary_array, flattened, list_array
-from tastemill.llm.conversations.trellis import NEVER, START, STATES, Costs, Trellis
+from tastemill.llm.conversations.trellis import NEVER, START, STATES, Costs, Edits, Trellis
 from tastemill.llm.frames import quotient
 from tastemill.plans.groups import map_groups, schema_of
 from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
 
 CHUNK = ["id", "chunk"]
 
+_SCRIPT_SCHEMA = (
+    "audit string, cost long, staying array<struct<index: int, edit: string, state: int>>"
+)
 # Fix-up passes after which better guesses are worked out for the chunks that are still stale.
 _PATIENCE = 2
 # Matrices that one task multiplies.
 _FAN_IN = 4_096
 
 
-def cheapest_edits(chunks: DataFrame, costs: Costs) -> DataFrame:
-    """The edits of every chunk: each is the `slot`-th at the turn `index`, has the letter `edit`
-    and a `cost`, and leads to `state`."""
+def script_of_whole(codes: Column, costs: Costs) -> Column:
+    """The script of a conversation's only chunk, whose true end and entry are known."""
+    return _script(codes, F.lit(costs.at_the_end()).cast("array<long>"), F.lit(START), True, costs)
+
+
+def stitched_scripts(chunks: DataFrame, costs: Costs) -> DataFrame:
+    """A stored table with the `script` of each of some stored chunks."""
     is_last = F.col("chunk") == F.col("n_chunks") - 1
     guess = F.when(is_last, F.lit(costs.at_the_end())).otherwise(F.lit([0] * len(STATES)))
+    search = _on_trellis(costs, lambda trellis, ends: trellis.backward(ends)[0])
     guessed = chunks.withColumn("end", guess.cast("array<long>"))
-    chunks, measured = materialize_measured(guessed, longest=F.max("n_chunks"))
-    entered = chunks.where("n_chunks = 1").withColumn("entry", F.lit(START))
-    if (longest := measured["longest"] or 0) > 1:
-        settled = _settled(chunks.where("n_chunks > 1"), costs, longest)
-        entered = entered.unionByName(_with_entries(settled, costs, longest))
-    schema = schema_of(chunks, CHUNK, "index long, slot long, edit string, cost long, state long")
-    return entered.withColumn("is_last", is_last).mapInArrow(
-        functools.partial(_trace, costs), schema
+    chunks, measured = materialize_measured(
+        guessed.withColumn("head", search("codes", "end")), longest=F.max("n_chunks")
     )
+    longest = measured["longest"] or 0
+    entered = _with_entries(_settled(chunks, costs, longest), costs, longest)
+    script = _script(F.col("codes"), F.col("end"), F.col("entry"), is_last, costs)
+    return materialize(entered.select(*CHUNK, script.alias("script")))
 
 
 def _settled(chunks: DataFrame, costs: Costs, longest: int) -> DataFrame:
     """The chunks, each with an `end` vector that is parallel to the true one."""
-    search = _on_trellis(costs, lambda trellis, ends: trellis.backward(ends)[0])
-    chunks = materialize(chunks.withColumn("head", search("codes", "end")))
     for n_passes in itertools.count():
         stale, n_stale = materialize_counted(_stale(chunks))
         if not n_stale:
@@ -144,15 +150,35 @@ def _min_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(product >= NEVER, NEVER, product - product.min())
 
 
-def _trace(costs: Costs, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        trellis = Trellis(*flattened(batch["codes"]), costs)
-        is_last = batch["is_last"].to_numpy(zero_copy_only=False)
-        edits, _ = trellis.trace(_vectors(batch["end"]), batch["entry"].to_numpy(), is_last)
-        letters = binary_array(edits.letter.astype(np.uint8), np.arange(len(edits.letter) + 1))
-        made = [edits.index, edits.slot, letters.cast(pa.string()), edits.cost, edits.state]
-        names = [*CHUNK, "index", "slot", "edit", "cost", "state"]
-        yield pa.record_batch([*batch.select(CHUNK).take(edits.chunk).columns, *made], names)
+def _script(
+    codes: Column, end: Column, entry: Column, is_last: Column | bool, costs: Costs
+) -> Column:
+    @F.arrow_udf(_SCRIPT_SCHEMA)
+    def trace(codes: pa.Array, ends: pa.Array, entries: pa.Array, lasts: pa.Array) -> pa.Array:
+        places = entries.to_numpy(), lasts.to_numpy(zero_copy_only=False)
+        edits, _ = Trellis(*flattened(codes), costs).trace(_vectors(ends), *places)
+        return _by_chunk(edits, len(codes))
+
+    return trace(codes, end, entry, F.lit(is_last))
+
+
+def _by_chunk(edits: Edits, n_chunks: int) -> pa.Array:
+    order = np.lexsort((edits.slot, edits.index, edits.chunk))
+    bounds, letters = np.arange(n_chunks + 1), edits.letter.astype(np.uint8)
+    offsets = np.searchsorted(edits.chunk[order], bounds)
+    kept = order[letters[order] != ord("D")]
+    steps = {
+        "index": np.where(letters[kept] == ord("I"), -1, edits.index[kept]).astype(np.int32),
+        "edit": binary_array(letters[kept], np.arange(len(kept) + 1)).cast(pa.string()),
+        "state": edits.state[kept].astype(np.int32),
+    }
+    kept_offsets = np.searchsorted(edits.chunk[kept], bounds).astype(np.int32)
+    script = {
+        "audit": binary_array(letters[order], offsets).cast(pa.string()),
+        "cost": np.add.reduceat(edits.cost[order], offsets[:-1]),
+        "staying": pa.ListArray.from_arrays(kept_offsets, pa.record_batch(steps).to_struct_array()),
+    }
+    return pa.record_batch(script).to_struct_array()
 
 
 def _on_trellis(costs: Costs, step: Callable[..., np.ndarray]) -> Callable[..., Column]:

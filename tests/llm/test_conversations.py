@@ -95,6 +95,17 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_repaired(Repair.of(with_clashing_columns(table(spark, rows))), rows)
 
 
+@pytest.mark.parametrize("chunk_turns", [2, 256])
+def test_ties_go_by_the_whole_text_and_transcripts_join_up(spark, chunk_turns):
+    rows = [(1, 0, "user", f"{'The same opening. ' * 9}{end}.") for end in "cabed"]
+    rows += [(1, -(2**62), "system", "Be brief."), (1, 2**61, "assistant", "Yes.")]
+    repair = Repair.of(table(spark, rows), chunk_turns=chunk_turns)
+    assert_repaired(repair, rows)
+    _, turns = plain_repair.reported([row[1:] for row in rows])
+    parts = [part.text for part in repair.transcripts().orderBy("chunk").collect()]
+    assert "\n".join(parts) == "\n".join(map(":".join, turns))
+
+
 def test_an_empty_table(spark, empty_corpus):
     assert queries.repaired_conversations(spark, empty_corpus).isEmpty()
     assert Repair.of(table(spark, [])).report().isEmpty()
