@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import subset
 from tastemill.kernels.itemsets import mine_projection
 from tastemill.operators.itemsets.baskets import item_supports, make_baskets
+from tastemill.operators.itemsets.masks import fit_masks, project_masks
 from tastemill.operators.itemsets.projections import (
     merged,
     n_cells,
@@ -87,10 +88,13 @@ def itemset_families(
         supports.where("support >= min_support"), n=F.count("*"), lowest=F.min("min_support")
     )
 
-    kept = baskets.join(items, [*by, "item"])
     keys = [*by, "min_support"]
-    links = functools.partial(_frequent_links, kept, keys, measured["lowest"])
-    projected = project(kept, measured["n"], keys, links, whole=closed)
+    if fit_masks(items, measured["n"], by):
+        projected = project_masks(baskets, items, by, whole=closed)
+    else:
+        kept = baskets.join(items, [*by, "item"])
+        links = functools.partial(_frequent_links, kept, keys, measured["lowest"])
+        projected = project(kept, measured["n"], keys, links, whole=closed)
     singles = items.withColumn("prefix", F.array("item"))
     headers = _headers(singles, keys, F.slice("prefix", 1, 0))
     return _mine(headers.unionByName(projected, True), keys, closed).drop("min_support")
