@@ -29,9 +29,13 @@ def smallest_reachable(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.
 
 
 class Adjacency:
-    """A graph in compressed rows, searched breadth-first from many sources at a time."""
+    """A graph in compressed rows, searched breadth-first from many sources at a time. An edge with
+    `strands` counts as that many parallel ones."""
 
-    def __init__(self, n_vertices: int, src: np.ndarray, dst: np.ndarray) -> None:
+    def __init__(
+        self, n_vertices: int, src: np.ndarray, dst: np.ndarray, strands: np.ndarray | int = 1
+    ) -> None:
+        self._strands = strands if np.any(strands != 1) else None
         tails = np.concatenate([src, dst])
         order = tails.argsort(kind="stable")
         self.n_vertices, self.n_edges = n_vertices, len(src)
@@ -56,7 +60,7 @@ class Adjacency:
             fresh = np.flatnonzero(hops[children] < 0)
             parents, children = np.repeat(frontier, fan)[fresh], children[fresh]
             levels.append((parents, children, self._edges[arcs[fresh]]))
-            np.add.at(paths, children, paths[parents])
+            np.add.at(paths, children, self._along(paths[parents], levels[-1][2]))
             # Of several steps into one slot only one leaves its mark, which spares a sort.
             hops[children] = fresh
             frontier = children[hops[children] == fresh]
@@ -84,7 +88,7 @@ class Adjacency:
             pairs, beyond = np.outer(weights[some] * 1.0, weights).ravel(), np.zeros(len(paths))
             for depth, (parents, children, edges) in reversed(list(enumerate(levels[1:], 1))):
                 carried = pairs[children] / depth + beyond[children]
-                credit = paths[parents] / paths[children] * carried
+                credit = self._along(paths[parents], edges) / paths[children] * carried
                 np.add.at(beyond, parents, credit)
                 np.add.at(scores, edges, credit * depth)
             np.add.at(scores, levels[0][2], pairs[levels[0][1]] / 2)
@@ -92,6 +96,9 @@ class Adjacency:
             most_hops = int(lengths.max(where=hops > 0, initial=most_hops))
         return scores, most_hops
 
+    def _along(self, paths: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        return paths if self._strands is None else paths * self._strands[edges]
+
 
 def component_table(group: pa.Table) -> pa.Table:
     """Each vertex `id` of the group's edges with the smallest id that they link it to."""
@@ -118,7 +125,7 @@ def block_credit_table(edges: pa.Table, members: pa.Table) -> pa.Table:
     """`betweenness_table` for one block, given as rows of arrays."""
     vertices = _unpacked(members, "id", "weight", "height").sort_by("id")
     measures = column(vertices, "weight"), column(vertices, "height")
-    return _credit_table(["component"], edges, _unpacked(edges, "src", "dst"), *measures)
+    return _credit_table(["component"], edges, _unpacked(edges, "src", "dst", "strands"), *measures)
 
 
 def block_hops_table(edges: pa.Table, members: pa.Table) -> pa.Table:
@@ -136,9 +143,11 @@ def _unpacked(rows: pa.Table, *names: str) -> pa.Table:
 def _credit_table(
     keys: Sequence[str], task: pa.Table, edges: pa.Table, *measures: np.ndarray
 ) -> pa.Table:
-    ids, src, dst = indexed(edges.sort_by([("src", "ascending"), ("dst", "ascending")]))
+    edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
+    ids, src, dst = indexed(edges)
+    strands = column(edges, "strands") if "strands" in edges.column_names else 1
     share, n_shares, n_sources = (task[c][0].as_py() for c in ("share", "n_shares", "n_sources"))
     sources = xxhash64(ids).argsort()[share:n_sources:n_shares]
-    scores, most_hops = Adjacency(len(ids), src, dst).betweenness(sources, *measures)
+    scores, most_hops = Adjacency(len(ids), src, dst, strands).betweenness(sources, *measures)
     credit, hops = scores * (len(ids) / n_sources), np.full(len(src), most_hops, np.int32)
     return keyed(task, keys, src=ids[src], dst=ids[dst], credit=credit, hops=hops)
