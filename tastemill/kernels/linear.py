@@ -1,12 +1,13 @@
 """Dense linear algebra on blocks of vectors: small systems in bulk, and best matches per row."""
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.arrow import column, matrix
+from tastemill.kernels.arrow import column, keyed, matrix
 
 # Cells of a score matrix that are held at one time.
 _CHUNK_CELLS = 1 << 19
@@ -18,6 +19,8 @@ FITS = pa.schema(
         "n_ratings": pa.int64(),
         "vector": pa.list_(pa.float64()),
         "blocks": pa.list_(pa.int32()),
+        "squared_error": pa.float64(),
+        "sums": pa.list_(pa.float64()),
     }
 )
 
@@ -28,26 +31,81 @@ def solve_systems(gram: pa.Array, moments: pa.Array) -> pa.Array:
     return _as_lists(_solved(matrix(systems, "gram"), matrix(systems, "moments")))
 
 
-def fit_block(regularization: float, step: float, ratings: pa.Table, known: pa.Table) -> pa.Table:
-    """The ridge fit of each `id` to its ratings, given the `known` vector of every `other` id.
+def pack_block(ratings: pa.Table) -> pa.Table:
+    """One block of ratings as a single row of arrays, indexed once for all the fits to come.
 
-    Factors are rounded to multiples of `step`. `blocks` lists the `other_block`s of an id's rows.
+    Each of the `ids` has its `counts`, whether it `is_split`, and the `blocks` that need its
+    vector. The `ratings` follow in order of id, with their other ends' `places` among the `others`.
     """
-    if not ratings.num_rows:
+    ratings = ratings.sort_by("id")
+    ids, first, counts = np.unique(column(ratings, "id"), return_index=True, return_counts=True)
+    owner = np.arange(len(ids)).repeat(counts)
+    others, places = np.unique(column(ratings, "other"), return_inverse=True)
+    senders, blocks = np.divmod(np.unique((owner << 32) + column(ratings, "other_block")), 1 << 32)
+    offsets = np.searchsorted(senders, np.arange(len(ids) + 1))
+    arrays = {
+        "ids": ids,
+        "counts": counts,
+        "is_split": column(ratings, "is_split")[first],
+        "blocks": pa.ListArray.from_arrays(offsets, blocks.astype(np.int32)),
+        "others": others,
+        "places": places.astype(np.int32),
+        "ratings": column(ratings, "rating"),
+    }
+    lists = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in arrays.items()}
+    return keyed(ratings, ["block"], **lists)
+
+
+def fit_block(regularization: float, step: float, block: pa.Table, known: pa.Table) -> pa.Table:
+    """The ridge fit of each id of a packed block, given the `known` vector of all its `others`.
+
+    Factors are rounded to multiples of `step`. An id that is split over blocks gets no vector, but
+    the `sums` of its ratings here, to be added up for `fit_sums`.
+    """
+    if not block.num_rows:
         return FITS.empty_table()
+    ids, counts, is_split, others, places, ratings = (
+        block[name][0].values.to_numpy(zero_copy_only=False)
+        for name in ("ids", "counts", "is_split", "others", "places", "ratings")
+    )
     known = known.sort_by("id")
-    places = np.searchsorted(column(known, "id"), column(ratings, "other"))
-    factors = [factor[places] for factor in matrix(known, "vector").T]
-    ids, owner, counts = np.unique(column(ratings, "id"), return_inverse=True, return_counts=True)
-    gram = [
-        np.bincount(owner, a * b) + (counts * regularization if a is b else 0)
-        for a, b in itertools.combinations_with_replacement(factors, 2)
+    places = np.searchsorted(column(known, "id"), others)[places]
+    factors = [factor[places] for factor in matrix(known, "vector").T.copy()]
+    products = [
+        *itertools.combinations_with_replacement(factors, 2),
+        *[(each, ratings) for each in (*factors, ratings)],
     ]
-    moments = [np.bincount(owner, factor * column(ratings, "rating")) for factor in factors]
-    vectors = np.rint(_solved(np.column_stack(gram), np.column_stack(moments)) / step) * step
-    senders, blocks = np.divmod(np.unique((owner << 32) + column(ratings, "other_block")), 1 << 32)
-    blocks = pa.ListArray.from_arrays(np.searchsorted(senders, np.arange(len(ids) + 1)), blocks)
-    return pa.table([ids, counts, _as_lists(vectors), blocks], schema=FITS)
+    starts = counts.cumsum() - counts
+    sums = np.column_stack([np.add.reduceat(a * b, starts) for a, b in products])
+    rows = pa.table({"id": ids, "n_ratings": counts, "blocks": block["blocks"][0].values})
+    rows = rows.append_column("sums", _as_lists(sums))
+    fits = fit_sums(regularization, step, rows.filter(~is_split))
+    return pa.concat_tables([fits, _as_fits(rows.filter(is_split))]).combine_chunks()
+
+
+def fit_sums(regularization: float, step: float, rows: pa.Table) -> pa.Table:
+    """Turn each id's `sums` into its `vector` and the `squared_error` that this leaves.
+
+    The sums are those of the Gram matrix's upper triangle, the moments and the squared ratings.
+    """
+    if not rows.num_rows:
+        return FITS.empty_table()
+    sums = matrix(rows, "sums")
+    rank = math.isqrt(2 * sums.shape[1]) - 1
+    gram, moments, squares = sums[:, : -rank - 1], sums[:, -rank - 1 : -1], sums[:, -1]
+    i, j = np.triu_indices(rank)
+    penalty = np.outer(column(rows, "n_ratings") * regularization, i == j)
+    vectors = np.rint(_solved(gram + penalty, moments) / step) * step
+    scores = (gram * vectors[:, i] * vectors[:, j]) @ np.where(i == j, 1.0, 2.0)
+    errors = (squares - 2 * np.vecdot(vectors, moments) + scores).clip(0)
+    rows = rows.drop_columns("sums").append_column("vector", _as_lists(vectors))
+    return _as_fits(rows.append_column("squared_error", pa.array(errors)))
+
+
+def _as_fits(rows: pa.Table) -> pa.Table:
+    """The rows with all columns of `FITS`; those that they lack are null."""
+    given = dict(zip(rows.column_names, rows.columns))
+    return pa.table([given.get(f.name, pa.nulls(len(rows), f.type)) for f in FITS], schema=FITS)
 
 
 def _solved(upper: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,26 +1,33 @@
 """Matrix factorization by alternating least squares (Zhou et al., 2008), under 64-bit ids."""
 
-import functools
 import itertools
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
-from tastemill.kernels.linear import fit_block, solve_systems
+from tastemill.kernels.linear import fit_block, fit_sums, pack_block, solve_systems
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
+from tastemill.operators.prediction.placement import OTHER_SIDE, place_ratings
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.limits import KEY_ROWS
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys, look_up, oversized_groups, shard_of, shuffle_width
+from tastemill.plans.skew import HotKeys, look_up, shuffle_width
 from tastemill.sources.sinks import write_table
 
 VECTORS_SCHEMA = "entity string, entity_id bigint, n_ratings bigint, vector array<double>"
 _SETTINGS_SCHEMA = "rank int, iterations int, regularization double, seed bigint"
-_FITS_SCHEMA = "id bigint, n_ratings bigint, vector array<double>, blocks array<int>"
-
-_OTHER_SIDE = {"user": "movie", "movie": "user"}
+_BLOCK_SCHEMA = (
+    "block int, ids array<bigint>, counts array<bigint>, is_split array<boolean>,"
+    " blocks array<array<int>>, others array<bigint>, places array<int>, ratings array<double>"
+)
+_FITS_SCHEMA = (
+    "id bigint, n_ratings bigint, vector array<double>, blocks array<int>,"
+    " squared_error double, sums array<double>"
+)
 
 # Movies start alike, with a first factor of 1, but for this much noise in the others.
 _START_NOISE = 0.01
@@ -119,7 +126,7 @@ class FactorModel:
 
     def refit(self, entity: str, ratings: DataFrame) -> DataFrame:
         """The best vector for each user or movie in `ratings`, with the other side held fixed."""
-        other = _OTHER_SIDE[entity]
+        other = OTHER_SIDE[entity]
         known = self.side(other)
         hot = HotKeys.find(known, f"{other}_id", F.max("n_ratings"))
         return _Solver(self.settings).fit(entity, hot.join(ratings, known.drop("n_ratings")))
@@ -133,10 +140,13 @@ class RatingMatrix:
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        self._ratings = ratings.select(*PAIR, F.col("rating").cast("double"))
-        n_ratings = ratings.count()
-        self._users = _Blocks(self._ratings, "user", n_ratings)
-        self._movies = _Blocks(self._ratings, "movie", n_ratings)
+        ratings = ratings.select(*PAIR, F.col("rating").cast("double"))
+        n_ratings, max_rows = ratings.count(), KEY_ROWS.of(ratings)
+        n_tasks = min(shuffle_width(ratings), n_ratings // min(_TASK_RATINGS, max_rows) + 1)
+        n_blocks = max(n_tasks, -(-n_ratings // max_rows))
+        placed, split_sides = place_ratings(ratings, n_ratings, n_blocks)
+        self._users = _Blocks(placed, "user", n_tasks, "user" in split_sides)
+        self._movies = _Blocks(placed, "movie", n_tasks, "movie" in split_sides)
 
     def __enter__(self) -> "RatingMatrix":
         return self
@@ -147,77 +157,93 @@ class RatingMatrix:
 
     def factorize(self, settings: FactorSettings) -> FactorModel:
         """Train one model: fit all users to the movies and all movies to the users, in turn."""
+        return _model(*self._alternate(settings), settings)
+
+    def factorize_measured(self, settings: FactorSettings) -> tuple[FactorModel, float | None]:
+        """The model of `factorize` and its RMSE on the ratings, which the last fit gives away."""
+        users, movies = self._alternate(settings)
+        error = F.sqrt(F.sum("squared_error") / F.sum("n_ratings"))
+        return _model(users, movies, settings), movies.agg(error).first()[0]
+
+    def _alternate(self, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
+        """The last fits of the users and of the movies, as stored tables."""
         if min(settings.rank, settings.iterations) < 1 or settings.regularization <= 0:
             raise ValueError("rank, iterations and regularization must be positive")
-        movies = self._movies.routes(self._ratings).withColumn("vector", _start(settings))
-        for remaining in reversed(range(settings.iterations)):
-            users = self._users.fit(movies, settings)
-            if not remaining:
-                users = materialize(users)
-            movies = self._movies.fit(users, settings)
-            if remaining % _ITERATIONS_PER_PLAN == 0:
-                movies = materialize(movies)
-        vectors = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
-        named = vectors.drop("blocks").toDF("entity", "entity_id", "n_ratings", "vector")
-        return FactorModel(named, settings)
+        movies = self._movies.routes().withColumn("vector", _start(settings))
+        for remaining in range(settings.iterations - 1, 0, -1):
+            movies = self._movies.fit(self._users.fit(movies, settings), settings)
+            if remaining % _ITERATIONS_PER_PLAN == 0 and not self._movies.has_split_ids:
+                movies = materialize(movies.select("id", "vector", "blocks"))
+        users = materialize(self._users.fit(movies, settings).drop("squared_error"))
+        return users, materialize(self._movies.fit(users, settings).drop("blocks"))
+
+
+def _model(users: DataFrame, movies: DataFrame, settings: FactorSettings) -> FactorModel:
+    first, second = (
+        fits.select(F.lit(entity).alias("entity"), "id", "n_ratings", "vector")
+        for entity, fits in (("user", users), ("movie", movies))
+    )
+    return FactorModel(first.union(second).withColumnRenamed("id", "entity_id"), settings)
 
 
 class _Blocks:
-    """The ratings by user or by movie, hashed into blocks of about `KEY_ROWS` rows.
+    """The ratings by user or by movie, in the blocks of `place_ratings`, each packed into one row.
 
-    An id with more ratings than that is in no block; a `_Solver` sums up its equations instead.
-    Both ways add the same exact numbers, and so give the same vector.
+    The equations of an id that is split over blocks are summed in each, and then added up. Both
+    ways add the same exact numbers, and so give the same vector.
     """
 
-    def __init__(self, ratings: DataFrame, entity: str, n_ratings: int) -> None:
-        self._entity, self._key, self._other = entity, f"{entity}_id", f"{_OTHER_SIDE[entity]}_id"
-        max_rows = KEY_ROWS.of(ratings)
-        self._width = min(shuffle_width(ratings), n_ratings // min(_TASK_RATINGS, max_rows) + 1)
-        n_blocks = F.lit(max(self._width, -(-n_ratings // max_rows)))
-        self._other_block = shard_of(n_blocks, self._other)
-        self._oversized = None
-        large = oversized_groups(ratings, [self._key], max_rows) if n_ratings > max_rows else None
-        if large is not None:
-            hot = HotKeys.find(large, self._key, F.max("n_rows"))
-            marked = materialize(hot.join(ratings, large, "left"))
-            ratings = marked.where("n_rows IS NULL")
-            rows = marked.where("n_rows IS NOT NULL")
-            self._oversized = rows, HotKeys.find(rows, self._other), materialize(self.routes(rows))
-        placed = ratings.select(
-            shard_of(n_blocks, self._key).alias("block"),
-            F.col(self._key).cast("long").alias("id"),
-            F.col(self._other).alias("other"),
-            self._other_block.alias("other_block"),
+    def __init__(self, placed: DataFrame, entity: str, n_tasks: int, has_split_ids: bool) -> None:
+        self._n_tasks, self.has_split_ids = n_tasks, has_split_ids
+        other = OTHER_SIDE[entity]
+        rows = placed.select(
+            F.col(f"{entity}_block").alias("block"),
+            F.col(f"{entity}_id").cast("long").alias("id"),
+            F.col(f"{entity}_split").alias("is_split"),
+            F.col(f"{other}_block").alias("other_block"),
+            F.col(f"{other}_id").cast("long").alias("other"),
             "rating",
         )
-        dealt = placed.repartitionById(self._width, "block")
-        self.cached = dealt.sortWithinPartitions("block", "id").persist()
+        by_block = self._dealt(rows).groupBy("block")
+        packed = by_block.applyInArrow(lambda block: pack_block(block), _BLOCK_SCHEMA)
+        self.cached = self._dealt(packed).sortWithinPartitions("block").persist()
 
-    def routes(self, ratings: DataFrame) -> DataFrame:
-        """Each `id` in `ratings`, with the other side's `blocks` that need its vector."""
-        by_id = ratings.groupBy(F.col(self._key).alias("id"))
-        return by_id.agg(F.collect_set(self._other_block).alias("blocks"))
+    def routes(self) -> DataFrame:
+        """Each `id` of each block, with the other side's `blocks` that need its vector."""
+        return self.cached.select(F.inline(F.arrays_zip("ids", "blocks"))).toDF("id", "blocks")
 
     def fit(self, known: DataFrame, settings: FactorSettings) -> DataFrame:
-        """This side's rows of `_FITS_SCHEMA`, given those of the other side."""
-        if self._oversized is not None:
-            known = materialize(known)
-        kernel = functools.partial(fit_block, float(settings.regularization), _FACTOR_STEP)
-        sent = known.selectExpr("explode(blocks) AS block", "id", "vector")
+        """This side's fits, given those of the other side. With split ids, they are stored."""
+        terms = float(settings.regularization), _FACTOR_STEP
+        sent = self._dealt(known.selectExpr("explode(blocks) AS block", "id", "vector"))
         block = F.col("block")
-        fitted = (
+        fits = (
             self.cached.groupBy(block)
-            .cogroup(sent.repartitionById(self._width, block).groupBy(block))
-            .applyInArrow(lambda ratings, vectors: kernel(ratings, vectors), _FITS_SCHEMA)
+            .cogroup(sent.groupBy(block))
+            .applyInArrow(lambda packed, vectors: fit_block(*terms, packed, vectors), _FITS_SCHEMA)
+        )
+        if not self.has_split_ids:
+            return fits.drop("sums")
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from fit_sums(*terms, pa.table(batch)).to_batches()
+
+        fits, is_part = materialize(fits), F.col("vector").isNull()
+        sums = [f"sum(sums[{i}])" for i in range((settings.rank + 1) * (settings.rank + 2) // 2)]
+        added = (
+            fits.where(is_part)
+            .groupBy("id")
+            .agg(
+                F.sum("n_ratings").alias("n_ratings"),
+                F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"),
+                F.expr(f"array({', '.join(sums)}) AS sums"),
+            )
         )
-        if self._oversized is None:
-            return fitted
-        rows, hot, routes = self._oversized
-        vectors = known.select(F.col("id").alias(self._other), "vector")
-        summed = _Solver(settings).fit(self._entity, hot.join(rows, vectors))
-        rounded = _in_steps([F.col("vector")[i] for i in range(settings.rank)])
-        summed = summed.withColumn("vector", rounded).withColumnRenamed(self._key, "id")
-        return fitted.unionByName(summed.join(routes, "id"))
+        return fits.where(~is_part).union(added.mapInArrow(solve, _FITS_SCHEMA)).drop("sums")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_tasks, "block")
 
 
 class _Solver:

@@ -30,15 +30,12 @@ def compare_settings(
 
     Equal errors keep the order of `grid`. Up to `parallelism` models are trained at a time.
     """
-    ratings = train.withColumn("is_test", F.lit(False))
-    ratings = ratings.unionByName(test.withColumn("is_test", F.lit(True)))
     error = F.col("score") - F.col("rating")
-    on_train, on_test = F.when(~F.col("is_test"), error), F.when(F.col("is_test"), error)
 
     def run(settings: FactorSettings) -> Trial:
-        model = matrix.factorize(settings)
-        errors = model.score(ratings).agg(F.count(on_test), rmse(on_train), rmse(on_test))
-        return Trial(model, *errors.first())
+        model, train_rmse = matrix.factorize_measured(settings)
+        n_pairs, test_rmse = model.score(test).agg(F.count(error), rmse(error)).first()
+        return Trial(model, n_pairs, train_rmse, test_rmse)
 
     with RatingMatrix(train) as matrix, ThreadPoolExecutor(parallelism) as pool:
         # Each trial gets its own copy of the caller's job properties and scratch scope.
