@@ -15,7 +15,7 @@ from tastemill.operators.prediction.placement import OTHER_SIDE, place_ratings
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.limits import KEY_ROWS
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys, look_up, shuffle_width
+from tastemill.plans.skew import HotKeys, look_up, shuffle_width, spread_by_size
 from tastemill.sources.sinks import write_table
 
 VECTORS_SCHEMA = "entity string, entity_id bigint, n_ratings bigint, vector array<double>"
@@ -125,11 +125,18 @@ class FactorModel:
         return self.refit("user", ratings.join(self.side("user"), "user_id", "left_anti"))
 
     def refit(self, entity: str, ratings: DataFrame) -> DataFrame:
-        """The best vector for each user or movie in `ratings`, with the other side held fixed."""
-        other = OTHER_SIDE[entity]
+        """The best vector for each user or movie in `ratings`, with the other side held fixed.
+
+        An id's sums are far larger than a rating, so its ratings meet before they are summed,
+        unless they are too many for one task. `ratings` should be cheap to scan.
+        """
+        other, key, solver = OTHER_SIDE[entity], f"{entity}_id", _Solver(self.settings)
         known = self.side(other)
         hot = HotKeys.find(known, f"{other}_id", F.max("n_ratings"))
-        return _Solver(self.settings).fit(entity, hot.join(ratings, known.drop("n_ratings")))
+        rated = hot.join(ratings, known.drop("n_ratings"))
+        is_large = HotKeys.find(ratings, key).is_hot()
+        ordinary = solver.fit(entity, spread_by_size(rated.where(~is_large), key))
+        return ordinary.union(solver.fit(entity, rated.where(is_large)))
 
 
 class RatingMatrix:
