@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import ordered_lists
 from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import spread_by_size
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class RelativeSupport:
 def make_baskets(rows: DataFrame, basket: str, item: str, by: Sequence[str] = ()) -> DataFrame:
     """Make baskets from two columns of `rows`, keeping the segment columns `by`."""
     named = rows.select(*by, F.col(basket).alias("basket"), F.col(item).alias("item"))
-    return materialize(named.distinct())
+    return materialize(spread_by_size(named, "basket", "item").distinct())
 
 
 def count_baskets(baskets: DataFrame) -> int:

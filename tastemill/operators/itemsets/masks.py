@@ -1,8 +1,8 @@
 """Projected databases of baskets that are packed into 64-bit masks.
 
 A high threshold leaves few frequent items, however many baskets there are. With one bit for each, a
-basket is put together by a bitwise or before the shuffle, and equal baskets become one row before
-any tail or pair is formed. Tails are pruned and merged as numbers, and only then turn into arrays.
+basket is put together by a bitwise or, and equal baskets become one row before any tail or pair is
+formed. Tails are pruned and merged as numbers, and only then turn into arrays.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemill.plans.limits import BASKET_ITEMS
 from tastemill.plans.scratch import materialize
+from tastemill.plans.skew import spread_by_size
 
 MASK_BITS = 64
 
@@ -34,8 +35,9 @@ def project_masks(
     """
     keys, rarest_first = [*by, "min_support"], ("support", "item")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*rarest_first)) - 1
+    kept = baskets.join(F.broadcast(items.withColumn("at", place)), [*by, "item"])
     masks = materialize(
-        baskets.join(F.broadcast(items.withColumn("at", place)), [*by, "item"])
+        spread_by_size(kept, "basket")
         .groupBy(*keys, "basket")
         .agg(_mask_of("at").alias("mask"))
         .where(F.bit_count("mask") > 1)
