@@ -17,6 +17,7 @@ N_TASKS = 13
 
 GROUPING_QUERIES = [
     "frequent_sets_by_segment",
+    "viewer_baskets",
 ]
 
 
@@ -66,3 +67,9 @@ def test_ratings_are_grouped_in_tasks_of_a_set_size(
 def test_no_task_makes_a_large_share_of_the_baskets(many_baskets):
     assert many_baskets.count() == 20_000
     assert most_rows(many_baskets, "input_file_name()") < 1_000
+
+
+def test_no_task_lists_a_large_share_of_the_baskets(many_baskets):
+    lists = materialize(baskets.basket_lists(many_baskets, 1))
+    assert lists.where("n_items = 4 AND items = frequent").count() == 5_000
+    assert most_rows(lists, "input_file_name()") < 500
