@@ -19,6 +19,7 @@ GROUPING_QUERIES = [
     "frequent_sets_by_segment",
     "viewer_baskets",
     "association_rules",
+    "closed_movie_sets",
 ]
 
 
