@@ -20,6 +20,7 @@ GROUPING_QUERIES = [
     "viewer_baskets",
     "association_rules",
     "closed_movie_sets",
+    "frequent_movie_sets",
 ]
 
 
