@@ -22,6 +22,7 @@ GROUPING_QUERIES = [
     "closed_movie_sets",
     "frequent_movie_sets",
     "chunk_candidate_sets",
+    "two_pass_movie_sets",
 ]
 
 
