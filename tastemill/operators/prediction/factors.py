@@ -122,7 +122,8 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame) -> DataFrame:
         """Vectors for the users whom the model lacks, fitted to their ratings of its movies."""
-        return self.refit("user", ratings.join(self.side("user"), "user_id", "left_anti"))
+        new = ratings.select(*PAIR, "rating").join(self.side("user"), "user_id", "left_anti")
+        return self.refit("user", materialize(new))
 
     def refit(self, entity: str, ratings: DataFrame) -> DataFrame:
         """The best vector for each user or movie in `ratings`, with the other side held fixed.
