@@ -121,14 +121,16 @@ def _as_lists(rows: np.ndarray) -> pa.Array:
 
 
 def highest_products(k: int, probes: pa.Table, targets: pa.Table) -> pa.Table:
-    """Each probe's `k` targets of highest dot product, leaving out the ids in its `seen` array."""
+    """Each probe's `k` targets of highest dot product, leaving out the ids in its `seen` array
+    and, if the probes have a `bar`, all products below it."""
     found = [MATCHES.empty_table()]
     for chunk, target_ids, vectors in _chunks(probes, targets):
         scores = matrix(chunk, "vector") @ vectors.T
         seen = chunk["seen"].combine_chunks()
         seen_columns = np.searchsorted(target_ids, seen.flatten().to_numpy())
         scores[seen.value_parent_indices().to_numpy(), seen_columns] = -np.inf
-        for rows, best in _best_columns(scores, k):
+        bars = column(chunk, "bar") if "bar" in chunk.column_names else -np.inf
+        for rows, best in _best_columns(scores, k, bars):
             values = [column(chunk, "id")[rows], target_ids[best], scores[rows, best]]
             found.append(pa.table(values, schema=MATCHES))
     return pa.concat_tables(found).combine_chunks()
@@ -202,10 +204,16 @@ def _chunks(
         yield probes.slice(start, step), ids, vectors
 
 
-def _best_columns(scores: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """`k` times, the rows with a score left and the column of the highest, which is used up."""
+def _best_columns(
+    scores: np.ndarray, k: int, bars: np.ndarray | float = -np.inf
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Up to `k` times, the rows with a score left that reaches their bar, and the column of the
+    highest, which is used up."""
     for _ in range(k):
         best = scores.argmax(axis=1)
-        rows = np.flatnonzero(scores[np.arange(len(scores)), best] > -np.inf)
+        highest = scores[np.arange(len(scores)), best]
+        rows = np.flatnonzero((highest > -np.inf) & (highest >= bars))
+        if not len(rows):
+            return
         yield rows, best[rows]
         scores[rows, best[rows]] = -np.inf

@@ -19,11 +19,14 @@ from tastemill.plans.groups import match_in_blocks
 from tastemill.plans.limits import BLOCK_VECTORS
 from tastemill.plans.ordering import top_k, with_row_index
 from tastemill.plans.scratch import materialize, materialize_counted
-from tastemill.plans.skew import HotKeys, shuffle_width, spread
+from tastemill.plans.skew import HotKeys, every_shard, shuffle_width, spread
 
 # Each pass reaches this many times as far into the catalog as the one before.
 _WIDENING = 4
 
+# Blocks that a user is scored against in one task, so that their vector is sent that much less.
+_BLOCKS_PER_CELL = 8
+
 
 def best_movies(
     model: FactorModel, rated: DataFrame, k: int = 10, min_ratings: int = 5
@@ -31,7 +34,7 @@ def best_movies(
     """Each user's exact `k` highest-scoring movies outside `rated`, among movies rated enough."""
     offered = _with_length(model, "movie").where(F.col("n_ratings") >= min_ratings)
     catalog = _Catalog.of(offered, rated)
-    waiting = _with_length(model, "user")
+    waiting = _with_length(model, "user").withColumn("bar", F.lit(-math.inf))
     blocks, finished = range(1), []
     scores = catalog.top_scores(waiting, waiting.count(), blocks, k)
     while True:
@@ -63,24 +66,23 @@ def _with_length(model: FactorModel, entity: str) -> DataFrame:
 
 
 def _beatable(users: DataFrame, last_places: DataFrame, longest_left: float) -> DataFrame:
-    """The users whose list is not full, or whose last place a remaining movie could reach."""
-    within_reach = F.col("value") <= F.col("length") * longest_left
+    """The users whose list is not full, or whose last place a remaining movie could reach. Its
+    score is their `bar`."""
     return (
         users.join(last_places, "id", "left")
-        .where(F.col("value").isNull() | within_reach)
+        .withColumn("bar", F.coalesce("value", F.lit(-math.inf)))
+        .where(F.col("bar") <= F.col("length") * longest_left)
         .select(*users.columns)
     )
 
 
 @dataclass(frozen=True)
 class _Catalog:
-    """The `movies` in blocks by falling length, and those that each user has `seen` per block.
-
-    A block's number is in the column `cell`.
-    """
+    """The `movies` in blocks by falling length, and who has `rated` which."""
 
     movies: DataFrame
-    seen: DataFrame
+    rated: DataFrame
+    blockbusters: HotKeys
     n_blocks: int
 
     @classmethod
@@ -88,30 +90,32 @@ class _Catalog:
         block_size = BLOCK_VECTORS.of(movies)
         ranked = with_row_index(movies, [F.desc("length"), "id"], "index")
         block = F.expr(f"cast(index div {block_size} AS int)")
-        movies, n_movies = materialize_counted(ranked.withColumn("cell", block))
+        movies, n_movies = materialize_counted(ranked.withColumn("block", block))
         placed = movies.withColumnRenamed("id", "movie_id")
         blockbusters = HotKeys.find(placed, "movie_id", F.max("n_ratings"))
-        seen = (
-            blockbusters.join(rated, placed.select("movie_id", "cell"))
-            .groupBy(F.col("user_id").alias("id"), "cell")
-            .agg(F.collect_list("movie_id").alias("seen"))
-        )
-        return cls(movies, seen, math.ceil(n_movies / block_size))
+        return cls(movies, rated, blockbusters, math.ceil(n_movies / block_size))
 
     def longest_in(self, block: int) -> float:
-        return self.movies.where(F.col("cell") == block).agg(F.max("length")).first()[0]
+        return self.movies.where(F.col("block") == block).agg(F.max("length")).first()[0]
 
     def top_scores(self, users: DataFrame, n_users: int, blocks: range, k: int) -> DataFrame:
-        """Each user's `k` best unseen movies in each of the `blocks`."""
-        first, last = F.lit(blocks[0]), F.lit(blocks[-1])
-        asked = users.select("id", "vector", F.explode(F.sequence(first, last)).alias("cell"))
-        offered = self.movies.where(F.col("cell").between(first, last)).select(*asked.columns)
-        n_stripes = max(shuffle_width(users) / len(blocks), n_users / BLOCK_VECTORS.of(users))
+        """Each user's `k` best unseen movies in each cell of the `blocks`, down to their `bar`."""
+        n_cells = math.ceil(len(blocks) / _BLOCKS_PER_CELL)
+        within = self.movies.where(F.col("block").between(blocks[0], blocks[-1]))
+        offered = materialize(within.selectExpr("id", "vector", f"block % {n_cells} AS cell"))
+        seen = (
+            self.blockbusters.join(self.rated, offered.selectExpr("id AS movie_id", "cell"))
+            .groupBy(F.col("user_id").alias("id"), "cell")
+            .agg(F.collect_list("movie_id").alias("seen"))
+        )
+        asked = users.select("id", "vector", "bar", every_shard(F.lit(n_cells)).alias("cell"))
+        cell_size = BLOCK_VECTORS.of(users) * len(blocks) / n_cells
+        n_tasks = min(shuffle_width(users), users.sparkSession.sparkContext.defaultParallelism * 2)
         return match_in_blocks(
-            probes=asked.join(self.seen, ["id", "cell"], "left"),
-            # A block is copied for every stripe of users, which must not fall to a single task.
+            probes=asked.join(seen, ["id", "cell"], "left"),
+            # A cell is copied for every stripe of users, which must not fall to a single task.
             targets=spread(offered, "id"),
-            probe_stripes=F.lit(math.ceil(n_stripes)),
+            probe_stripes=F.lit(math.ceil(max(n_tasks / n_cells, n_users / cell_size))),
             target_stripes=F.lit(1),
             kernel=functools.partial(highest_products, k),
         )
