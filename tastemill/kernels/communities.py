@@ -10,7 +10,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.graphs import Adjacency, indexed, smallest_reachable
+from tastemill.kernels.graphs import exact_betweenness, indexed, smallest_reachable
 from tastemill.kernels.hashing import xxhash64
 
 
@@ -25,13 +25,15 @@ def rescoring_table(m: int, closeness: float, group: pa.Table) -> pa.Table:
     left = stale = np.ones(len(src), bool)
     while ceiling > best_quality and left.any():
         if stale.any():
-            own, ends = np.unique([src[stale], dst[stale]], return_inverse=True)
-            exact, _ = Adjacency(len(own), *ends.reshape(2, -1)).betweenness(np.arange(len(own)))
-            scores[stale] = exact.round(9).round(6)
+            scores[stale] = _scores(len(ids), src[stale], dst[stale])
         removed = left & (scores >= closeness * scores[left].max())
         left = left & ~removed
-        stale = left & np.isin(pieces[src], pieces[src[removed]])
-        pieces = smallest_reachable(len(ids), src[left], dst[left])
+        is_hit = np.bincount(pieces[src[removed]], minlength=len(ids))[pieces] > 0
+        stale = left & is_hit[src]
+        parted = np.where(is_hit, smallest_reachable(len(ids), src[stale], dst[stale]), pieces)
+        if (parted == pieces).all():
+            continue
+        pieces = parted
         ceiling, quality = _quality(m, pieces, src, dst)
         if quality > best_quality:
             best, best_quality = pieces, quality
@@ -57,6 +59,14 @@ def moving_turn(sweep: int) -> tuple[int, int, int]:
     return sweep // 2, sweep % 2, 2 + sweep // 32
 
 
+def _scores(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """The rounded betweenness of some edges, in the graph of just the vertices that they touch."""
+    is_end = np.zeros(n_vertices, bool)
+    is_end[src] = is_end[dst] = True
+    number = is_end.cumsum() - 1
+    return exact_betweenness(number[-1] + 1, number[src], number[dst]).round(9).round(6)
+
+
 def _quality(m: int, labels: np.ndarray, src: np.ndarray, dst: np.ndarray) -> tuple[int, int]:
     """A bound on the scaled modularity of any finer split, and that of this one."""
     ceiling = 4 * m * int(np.count_nonzero(labels[src] == labels[dst]))
