@@ -13,7 +13,7 @@ from tastemill.functions.text import genre_list
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.ordering import ordered_lists, top_k
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys
+from tastemill.plans.skew import HotKeys, spread_by_size
 
 # The rating assumed for a movie that nobody has rated.
 NEUTRAL_RATING = 2.5
@@ -167,17 +167,21 @@ def genre_demographic_means(
     movies: DataFrame,
     attributes: Sequence[str] = ("gender", "age", "occupation"),
 ) -> DataFrame:
-    """The mean rating per single genre and `segment`, the value of each viewer `attribute`."""
-    totals = (
-        ratings.join(viewers, "user_id")
-        .groupingSets([["movie_id", name] for name in attributes], "movie_id", *attributes)
-        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-        .dropna(how="all", subset=list(attributes))
+    """The mean rating per single genre and `segment`, the value of each viewer `attribute`.
+
+    A movie's ratings meet before they are counted, so a task only holds its own movies' totals.
+    """
+    hot = HotKeys.find(ratings, "movie_id")
+    rated = hot.salted(ratings.join(viewers, "user_id").select(*PAIR, "rating", *attributes))
+    values = F.posexplode(F.array(*[F.col(name).cast("string") for name in attributes]))
+    segments = (
+        spread_by_size(rated, *hot.join_keys)
+        .select(*hot.join_keys, "rating", values.alias("place", "segment"))
+        .where(F.col("segment").isNotNull())
+    )
+    by_genre = (
+        rating_totals(segments, *hot.join_keys, "place", "segment")
+        .join(hot.copies(movie_genres(movies)), hot.join_keys)
+        .withColumn("attribute", F.lit(list(attributes))[F.col("place")])
     )
-    # Each row now has exactly one attribute that is not null.
-    named = {
-        "attribute": F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in attributes]),
-        "segment": F.coalesce(*[F.col(name).cast("string") for name in attributes]),
-    }
-    by_genre = totals.withColumns(named).join(movie_genres(movies), "movie_id")
     return roll_up(by_genre, "genre", "attribute", "segment")

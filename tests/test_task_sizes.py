@@ -23,6 +23,7 @@ GROUPING_QUERIES = [
     "frequent_movie_sets",
     "chunk_candidate_sets",
     "two_pass_movie_sets",
+    "genre_demographic_means",
 ]
 
 
