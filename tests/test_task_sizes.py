@@ -24,6 +24,7 @@ GROUPING_QUERIES = [
     "chunk_candidate_sets",
     "two_pass_movie_sets",
     "genre_demographic_means",
+    "surprising_movie_sets",
 ]
 
 
