@@ -25,6 +25,7 @@ GROUPING_QUERIES = [
     "two_pass_movie_sets",
     "genre_demographic_means",
     "surprising_movie_sets",
+    "itemset_report",
 ]
 
 
