@@ -26,6 +26,7 @@ GROUPING_QUERIES = [
     "genre_demographic_means",
     "surprising_movie_sets",
     "itemset_report",
+    "rule_based_suggestions",
 ]
 
 
