@@ -10,7 +10,7 @@ from tastemill.functions.stats import total
 from tastemill.operators.means import GENDERS, movie_genres, rating_totals, with_gender
 from tastemill.operators.ratings import PAIR, Scale, by_entity, rated_pairs
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys
+from tastemill.plans.skew import HotKeys, spread_by_size
 
 _FAULTS = ("null_rating", "bad_rating", "unknown_user", "unknown_movie")
 
@@ -70,7 +70,7 @@ def matrix_summary(ratings: DataFrame) -> DataFrame:
     """One row with the size and density of the rating matrix, and `n_co_ratings`: the number of
     rows that pairing up every movie's raters would give."""
     per_id = (
-        by_entity(rating_totals(ratings, *PAIR), "n_ratings", "rating_sum")
+        by_entity(rating_totals(spread_by_size(ratings, *PAIR), *PAIR), "n_ratings", "rating_sum")
         .groupBy("entity", "entity_id")
         .agg(
             F.count("*").alias("partners"),

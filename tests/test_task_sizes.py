@@ -27,6 +27,7 @@ GROUPING_QUERIES = [
     "surprising_movie_sets",
     "itemset_report",
     "rule_based_suggestions",
+    "rating_matrix_summary",
 ]
 
 
