@@ -23,6 +23,15 @@ FITS = pa.schema(
         "sums": pa.list_(pa.float64()),
     }
 )
+RESIDUALS = pa.schema(
+    {
+        "id": pa.int64(),
+        "n_ratings": pa.int64(),
+        "is_split": pa.bool_(),
+        "blocks": pa.list_(pa.int32()),
+        "residual": pa.float64(),
+    }
+)
 
 
 def solve_systems(gram: pa.Array, moments: pa.Array) -> pa.Array:
@@ -83,6 +92,22 @@ def fit_block(regularization: float, step: float, block: pa.Table, known: pa.Tab
     return pa.concat_tables([fits, _as_fits(rows.filter(is_split))]).combine_chunks()
 
 
+def sum_residuals(overall: float, block: pa.Table, known: pa.Table) -> pa.Table:
+    """For each id of a packed block, the sum of what its ratings leave beyond the `overall` mean
+    and the `known` offsets of their other ends."""
+    if not block.num_rows:
+        return RESIDUALS.empty_table()
+    counts, others, places, ratings = (
+        block[name][0].values.to_numpy(zero_copy_only=False)
+        for name in ("counts", "others", "places", "ratings")
+    )
+    known = known.sort_by("id")
+    offsets = column(known, "offset")[np.searchsorted(column(known, "id"), others)]
+    sums = np.add.reduceat(ratings - overall - offsets[places], counts.cumsum() - counts)
+    described = [block[name][0].values for name in ("ids", "counts", "is_split", "blocks")]
+    return pa.table([*described, sums], schema=RESIDUALS)
+
+
 def fit_sums(regularization: float, step: float, rows: pa.Table) -> pa.Table:
     """Turn each id's `sums` into its `vector` and the `squared_error` that this leaves.
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.means import NEUTRAL_RATING
+from tastemill.operators.prediction.factors import RatingMatrix
 from tastemill.operators.ratings import PAIR, by_entity
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys, look_up
+from tastemill.plans.skew import look_up
 
 # What a user-centered predictor says when it knows neither the user nor the movie.
 STRANGER_RATING = 2.3
@@ -33,29 +34,21 @@ def mean_predictions(train: DataFrame, pairs: DataFrame) -> DataFrame:
     return with_means(pairs, train).select(*pairs.columns, both.alias("predictor", "prediction"))
 
 
-def bias_predictions(train: DataFrame, pairs: DataFrame, sweeps: int = 10) -> DataFrame:
+def bias_predictions(
+    train: DataFrame, pairs: DataFrame, sweeps: int = 10, matrix: RatingMatrix | None = None
+) -> DataFrame:
     """Predict the overall mean plus an offset for the user and one for the movie.
 
     Each sweep sets every movie's offset to its mean residual, and then every user's. An id without
-    training ratings has offset 0.
+    training ratings has offset 0. A `matrix` of `train` that is at hand saves building one.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
     overall = train.agg(F.coalesce(F.avg("rating"), F.lit(NEUTRAL_RATING))).first()[0]
-    residuals = train.select(*PAIR, (F.col("rating") - overall).alias("residual"))
-    hot = HotKeys.find_each(train, PAIR)
-
-    def refit(key: str, other_key: str, others: DataFrame) -> DataFrame:
-        offset = F.avg(F.col("residual") - F.col("offset")).alias("offset")
-        return hot[other_key].join(residuals, others).groupBy(key).agg(offset)
-
-    movies = residuals.groupBy("movie_id").agg(F.avg("residual").alias("offset"))
-    for sweep in range(1, sweeps):
-        movies = refit("movie_id", "user_id", refit("user_id", "movie_id", movies))
-        # Within one plan Spark shuffles the ratings once per side and reuses that in every sweep.
-        if sweep % 3 == 0 or sweep == sweeps - 1:
-            movies = materialize(movies)
-    users = materialize(refit("user_id", "movie_id", movies))
+    offset = F.avg(F.col("rating") - overall).alias("offset")
+    first = materialize(train.groupBy(F.col("movie_id").alias("id")).agg(offset))
+    with RatingMatrix.of(matrix or train.dropna(subset=[*PAIR, "rating"])) as blocks:
+        users, movies = blocks.offsets(overall, first, sweeps)
 
     users, movies = users.toDF("user_id", "user_offset"), movies.toDF("movie_id", "movie_offset")
     return (

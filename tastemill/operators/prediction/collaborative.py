@@ -1,6 +1,7 @@
 """Neighborhood collaborative filtering (Resnick et al., 1994): predictions and recommendations.
 
 `train` is a stored table with one rating per user and movie; `pairs` are distinct and not in it.
+An `audience` of those two may be given, so that several searches prepare them only once.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 from tastemill.functions.stats import comparable, rmse, safe_divide
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup, mean_ratings
 from tastemill.operators.prediction.baselines import STRANGER_RATING, with_means
-from tastemill.operators.prediction.neighborhoods import highest_id_raters, most_similar_raters
+from tastemill.operators.prediction.neighborhoods import (
+    Audience,
+    highest_id_raters,
+    most_similar_raters,
+)
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.similarity import correlations, most_similar
 from tastemill.plans.limits import CROWD_SIZE
@@ -26,20 +31,24 @@ NEIGHBORHOOD_SIZE = 5
 LOWEST_PREDICTION, HIGHEST_PREDICTION = 0.0, 5.0
 
 
-def top_neighbors(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE) -> DataFrame:
+def top_neighbors(
+    train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE, audience: Audience | None = None
+) -> DataFrame:
     """Each pair's `k` neighbors with their `weight`, their vote as a `deviation` from their own
     mean, and the asking user's `user_mean`. Zero and negative weights qualify."""
-    return _with_votes(most_similar_raters(train, pairs, k), train)
+    return _with_votes(most_similar_raters(train, pairs, k, audience=audience), train)
 
 
-def raw_predictions(train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE) -> DataFrame:
+def raw_predictions(
+    train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE, audience: Audience | None = None
+) -> DataFrame:
     """The user's mean plus the neighbors' weighted deviation as `raw`, where there are any."""
     raw = comparable(F.max("user_mean") + _weighted_deviation()).alias("raw")
-    return top_neighbors(train, pairs, k).groupBy(*PAIR).agg(raw)
+    return top_neighbors(train, pairs, k, audience).groupBy(*PAIR).agg(raw)
 
 
 def legacy_raw_predictions(
-    train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE
+    train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE, audience: Audience | None = None
 ) -> DataFrame:
     """`raw_predictions` by the legacy rules, for comparing with results that were made by them.
 
@@ -57,7 +66,7 @@ def legacy_raw_predictions(
     votes = F.col("votes")
     raw = comparable(F.col("user_mean") + safe_divide(F.col("folded.d"), F.col("folded.w")))
     return (
-        _with_votes(highest_id_raters(train, pairs, k), train)
+        _with_votes(highest_id_raters(train, pairs, k, audience), train)
         .groupBy(*PAIR, "user_mean")
         .agg(F.sort_array(F.collect_set(vote)).alias("votes"))
         .withColumn("folded", F.aggregate(F.slice(votes, 2, k), votes[0], fold))
@@ -98,11 +107,15 @@ def complete_predictions(train: DataFrame, pairs: DataFrame, raw: DataFrame) ->
 
 
 def user_based_predictions(
-    train: DataFrame, pairs: DataFrame, k: int = NEIGHBORHOOD_SIZE, legacy: bool = False
+    train: DataFrame,
+    pairs: DataFrame,
+    k: int = NEIGHBORHOOD_SIZE,
+    legacy: bool = False,
+    audience: Audience | None = None,
 ) -> DataFrame:
     """Predict every pair from the `k` most similar users who rated the movie, with fallbacks."""
     predict = legacy_raw_predictions if legacy else raw_predictions
-    return complete_predictions(train, pairs, predict(train, pairs, k))
+    return complete_predictions(train, pairs, predict(train, pairs, k, audience))
 
 
 def movie_based_predictions(

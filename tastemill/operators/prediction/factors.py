@@ -1,5 +1,6 @@
 """Matrix factorization by alternating least squares (Zhou et al., 2008), under 64-bit ids."""
 
+import contextlib
 import itertools
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
-from tastemill.kernels.linear import fit_block, fit_sums, pack_block, solve_systems
+from tastemill.kernels.linear import fit_block, fit_sums, pack_block, solve_systems, sum_residuals
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
 from tastemill.operators.prediction.placement import OTHER_SIDE, place_ratings
 from tastemill.operators.ratings import PAIR
@@ -28,6 +29,9 @@ _FITS_SCHEMA = (
     "id bigint, n_ratings bigint, vector array<double>, blocks array<int>,"
     " squared_error double, sums array<double>"
 )
+_RESIDUALS_SCHEMA = (
+    "id bigint, n_ratings bigint, is_split boolean, blocks array<int>, residual double"
+)
 
 # Movies start alike, with a first factor of 1, but for this much noise in the others.
 _START_NOISE = 0.01
@@ -39,6 +43,9 @@ _FACTOR_STEP = 2.0**-16
 # Iterations that run as one plan before the vectors are stored.
 _ITERATIONS_PER_PLAN = 2
 
+# Sweeps that run as one plan before the offsets are stored.
+_SWEEPS_PER_PLAN = 3
+
 # Ratings that take about as long to fit as a task takes to start.
 _TASK_RATINGS = 50_000
 
@@ -62,10 +69,10 @@ class FactorModel:
 
     @classmethod
     def train(
-        cls, ratings: DataFrame, settings: FactorSettings = FactorSettings()
+        cls, ratings: "DataFrame | RatingMatrix", settings: FactorSettings = FactorSettings()
     ) -> "FactorModel":
         """Learn vectors from a stored table with one rating per user and movie."""
-        with RatingMatrix(ratings) as matrix:
+        with RatingMatrix.of(ratings) as matrix:
             return matrix.factorize(settings)
 
     @classmethod
@@ -156,6 +163,11 @@ class RatingMatrix:
         self._users = _Blocks(placed, "user", n_tasks, "user" in split_sides)
         self._movies = _Blocks(placed, "movie", n_tasks, "movie" in split_sides)
 
+    @classmethod
+    def of(cls, ratings: "DataFrame | RatingMatrix") -> contextlib.AbstractContextManager:
+        """A new matrix for a `with` block, or the given one, which then outlasts the block."""
+        return contextlib.nullcontext(ratings) if isinstance(ratings, cls) else cls(ratings)
+
     def __enter__(self) -> "RatingMatrix":
         return self
 
@@ -173,6 +185,20 @@ class RatingMatrix:
         error = F.sqrt(F.sum("squared_error") / F.sum("n_ratings"))
         return _model(users, movies, settings), movies.agg(error).first()[0]
 
+    def offsets(self, overall: float, first: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
+        """Stored tables of the users' and the movies' `id` and `offset` from the `overall` mean.
+
+        From the movies' `first` offsets on, each side in turn takes its mean residuals.
+        """
+        movies = self._movies.routes().join(first, "id")
+        for remaining in range(sweeps - 2, -1, -1):
+            users = self._users.mean_residuals(movies, overall)
+            movies = self._movies.mean_residuals(users, overall)
+            if remaining % _SWEEPS_PER_PLAN == 0:
+                movies = materialize(movies)
+        users = materialize(self._users.mean_residuals(movies, overall).drop("blocks"))
+        return users, movies.drop("blocks") if sweeps > 1 else first
+
     def _alternate(self, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
         """The last fits of the users and of the movies, as stored tables."""
         if min(settings.rank, settings.iterations) < 1 or settings.regularization <= 0:
@@ -250,6 +276,23 @@ class _Blocks:
         )
         return fits.where(~is_part).union(added.mapInArrow(solve, _FITS_SCHEMA)).drop("sums")
 
+    def mean_residuals(self, known: DataFrame, overall: float) -> DataFrame:
+        """This side's `offset`s from the `overall` mean, given those of the other side."""
+        sent = self._dealt(known.selectExpr("explode(blocks) AS block", "id", "offset"))
+        block = F.col("block")
+        sums = (
+            self.cached.groupBy(block)
+            .cogroup(sent.groupBy(block))
+            .applyInArrow(lambda own, other: sum_residuals(overall, own, other), _RESIDUALS_SCHEMA)
+        )
+        if self.has_split_ids:
+            sums = materialize(sums)
+            totals = [F.sum(name).alias(name) for name in ("n_ratings", "residual")]
+            blocks = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks")
+            added = sums.where("is_split").groupBy("id", "is_split").agg(*totals, blocks)
+            sums = sums.where("NOT is_split").unionByName(added)
+        return sums.selectExpr("id", "residual / n_ratings AS offset", "blocks")
+
     def _dealt(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._n_tasks, "block")
 

@@ -1,10 +1,14 @@
 """Finding, for a user and a target movie, the movie's raters who are most like the user.
 
 A candidate is any rater of the target who shares a movie with the user. Listing them all is
-quadratic in a blockbuster's audience, so movies are split by audience. Niche movies are joined
-directly. For a popular target only three kinds of candidate can make the cut, and only those are
-listed: who shares a niche movie with the user, who shares two popular ones, and the first few ids
-of the rest, who share a single movie and therefore all weigh 0.
+quadratic in a blockbuster's audience, so movies are split by audience. For a popular target only
+three kinds of candidate can make the cut, and only those are listed: who shares a niche movie with
+the user, who shares two popular ones, and the first few ids of the rest, who share a single movie
+and therefore all weigh 0.
+
+Raters of niche movies are paired up inside the blocks of `Circles`, which settle every list that no
+popular movie bears on. Joins complete the others. They also do the whole search for a user who is
+too large for a block, and for data so dense that large audiences remain among the niche movies.
 
 A route is a popular target together with another popular movie `via` which user and rater meet.
 The raters of a route are listed once, however many users ask for it.
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.stats import correlation_terms, pearson
+from tastemill.kernels.neighbors import SUMS, Rule
 from tastemill.operators.overlap import (
     SET_PAIR,
     add_totals,
@@ -26,11 +31,12 @@ from tastemill.operators.overlap import (
     shared_elements,
     with_sizes,
 )
+from tastemill.operators.prediction.circles import Circles, Unfold, labeled_movies
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.limits import CROWD_SIZE
 from tastemill.plans.ordering import Order, top_k
 from tastemill.plans.scratch import materialize, materialize_counted, materialize_measured
-from tastemill.plans.skew import HotKeys, fan_out_join, oversized_groups, spread, tiled_join
+from tastemill.plans.skew import HotKeys, fan_out_join, spread, tiled_join
 
 _CANDIDATE = [*PAIR, "neighbor_id", "neighbor_rating"]
 _ROUTE = ["movie_id", "via"]
@@ -40,37 +46,50 @@ _DOMINANT_SHARE = 0.1
 
 
 def most_similar_raters(
-    train: DataFrame, targets: DataFrame, k: int, positive_only: bool = False
+    train: DataFrame,
+    targets: DataFrame,
+    k: int,
+    positive_only: bool = False,
+    audience: "Audience | None" = None,
 ) -> DataFrame:
     """Each target's `k` candidates of highest Pearson `weight`, smaller ids first among equals.
 
     Returns `neighbor_id`, `neighbor_rating`, `n_common`, `weight` and `neighbor_rank`. `train` is a
     stored table with one rating per user and movie, and holds none of the distinct `targets`.
+    Several searches over the same two tables may share their `audience`.
     """
     order = [F.desc("weight"), "neighbor_id"]
-    audience = _Audience(train, targets.select(*PAIR))
-    scored = audience.weighed(audience.listed_raters())
+    audience = audience or Audience(train, targets)
+    search = _Search(audience, Rule(k, positive_only=positive_only))
+    if search.is_settled:
+        return search.settled
+    scored = search.weighed(search.listed_raters())
     if positive_only:
         scored = scored.where(F.col("weight") > 0)
     best = top_k(scored, PAIR, order, k, "neighbor_rank")
     if positive_only or audience.popular is None:
-        return best
+        return search.with_settled(best)
     best = materialize(best.drop("neighbor_rank"))
-    completed = best.unionByName(audience.weightless_candidates(best, k))
-    return top_k(completed, PAIR, order, k, "neighbor_rank")
+    completed = best.unionByName(search.weightless_candidates(best, k))
+    return search.with_settled(top_k(completed, PAIR, order, k, "neighbor_rank"))
 
 
-def highest_id_raters(train: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def highest_id_raters(
+    train: DataFrame, targets: DataFrame, k: int, audience: "Audience | None" = None
+) -> DataFrame:
     """Each target's `k` candidates of largest id, among those whose id is above the user's.
 
     `weight` is the correlation over the distinct pairs of rating values that the two users share.
     """
-    audience = _Audience(train, targets.select(*PAIR))
-    candidates = audience.weighed(audience.niche_target_raters()).select(*_CANDIDATE)
+    audience = audience or Audience(train, targets)
+    search = _Search(audience, Rule(k, by_id=True))
+    if search.is_settled:
+        return search.settled.select(*_CANDIDATE, "neighbor_rank", "weight")
+    candidates = search.weighed(search.niche_target_raters()).select(*_CANDIDATE)
     if audience.popular is not None:
-        asked = targets.select(*PAIR, F.lit(k).alias("depth"))
+        asked = audience.popular_targets.withColumn("depth", F.lit(k))
         leading = audience.first_on_routes(asked, [F.desc("neighbor_id")], k)
-        candidates = candidates.union(audience.raters_via_niche()).union(leading).distinct()
+        candidates = candidates.union(search.raters_via_niche()).union(leading).distinct()
     above = candidates.where(F.col("neighbor_id") > F.col("user_id"))
     chosen = _keyed(materialize(top_k(above, PAIR, [F.desc("neighbor_id")], k, "neighbor_rank")))
 
@@ -78,7 +97,12 @@ def highest_id_raters(train: DataFrame, targets: DataFrame, k: int) -> DataFrame
     pairs = with_sizes(chosen.select(*SET_PAIR).distinct(), materialize(set_sizes(histories)))
     values = shared_elements(pairs, histories).drop("element").distinct()
     weights = pair_totals(values, correlation_terms).select(*SET_PAIR, pearson().alias("weight"))
-    return chosen.join(weights, SET_PAIR).drop(*SET_PAIR)
+    return search.with_settled(chosen.join(weights, SET_PAIR).drop(*SET_PAIR))
+
+
+def listed_totals(lists: DataFrame) -> DataFrame:
+    """The sums in rows of `Circles.shortlists`, by pair `a` < `b`. A pair may come repeatedly."""
+    return _keyed(lists.where("n_common > 0")).select(*SET_PAIR, "n_common", *SUMS)
 
 
 def _histories(ratings: DataFrame) -> DataFrame:
@@ -115,60 +139,93 @@ def _choose_popular(
     return giants if n_giants else None, True
 
 
-class _Audience:
-    """The training ratings split into those of niche and of popular movies."""
+class Audience:
+    """The training ratings split into those of niche and of popular movies, and placed in `circles`
+    unless they are dense. Without `targets`, every user is taken to look for neighbors.
 
-    def __init__(self, train: DataFrame, targets: DataFrame) -> None:
-        self.train, self.targets = train, targets
-        self._popular_movies, self._is_dense = None, False
+    With `unfold`, the rows of both tables stand for the copies that it makes of them. All copies of
+    a movie then count as popular or as niche alike.
+    """
+
+    def __init__(
+        self, train: DataFrame, targets: DataFrame | None = None, unfold: Unfold | None = None
+    ) -> None:
+        if unfold is None:
+            train = train.select(*PAIR, "rating")
+            targets = None if targets is None else targets.select(*PAIR)
+        self._train, self._targets, self.unfold = train, targets, unfold
+        self._popular_movies, self.is_dense = None, False
         self._blockbusters = HotKeys("movie_id", {})
-        crowds = oversized_groups(train, ["movie_id"], CROWD_SIZE.of(train))
-        if crowds is not None:
+        is_crowd = F.col("n_rows") > CROWD_SIZE.of(train)
+        movies, measured = materialize_measured(labeled_movies(train), crowds=F.count_if(is_crowd))
+        if measured["crowds"]:
+            crowds = materialize(movies.where(is_crowd).drop("label"))
             self._blockbusters = HotKeys.find(crowds, "movie_id", F.max("n_rows"))
-            self._popular_movies, self._is_dense = _choose_popular(
-                train, crowds, self._blockbusters
-            )
+            self._popular_movies, self.is_dense = _choose_popular(train, crowds, self._blockbusters)
+        self.circles = None
+        if not self.is_dense:
+            self.circles = Circles.of(train, targets, movies, self._blockbusters)
+
+    def _unfolded(self, rows: DataFrame) -> DataFrame:
+        """The copies of rows, stored so that Spark knows their size when it plans a join."""
+        return materialize(self.unfold(rows).drop("copy")) if self.unfold else rows
 
     @functools.cached_property
     def niche(self) -> DataFrame:
         """Ratings of the movies whose raters are paired up directly."""
-        if self._popular_movies is None:
-            return self.train
-        return self._blockbusters.join(self.train, self._popular_movies, "left_anti")
+        rows = self._train
+        if self._popular_movies is not None:
+            rows = self._blockbusters.join(rows, self._popular_movies, "left_anti")
+        return self._unfolded(rows)
 
     @functools.cached_property
     def popular(self) -> DataFrame | None:
         """Ratings of popular movies; `is_top` marks each user's most popular one."""
         if self._popular_movies is None:
             return None
-        rows = self._blockbusters.join(self.train, self._popular_movies)
+        rows = self._unfolded(self._blockbusters.join(self._train, self._popular_movies))
         top = F.max_by("movie_id", F.struct("n_rows", "movie_id")).alias("top")
         tops = materialize(rows.groupBy("user_id").agg(top))
         is_top = (F.col("movie_id") == F.col("top")).alias("is_top")
         return materialize(rows.join(tops, "user_id").select(*PAIR, "rating", is_top))
 
     @functools.cached_property
-    def niche_totals(self) -> DataFrame:
-        """Correlation sums over shared niche movies, for pairs with at least one target user."""
-        askers = self.targets.select(F.col("user_id").alias("set_id"))
-        join = tiled_join if self._is_dense else fan_out_join
-        matches = co_occurrences(_histories(self.niche), askers, join)
-        totals = pair_totals(matches, correlation_terms)
-        return totals if self.popular is None else materialize(totals)
+    def popular_targets(self) -> DataFrame:
+        """The targets whose movie is popular."""
+        rows = self._blockbusters.join(self._targets, self._popular_movies, "left_semi")
+        return self._unfolded(rows)
 
     @functools.cached_property
-    def _popular_targets(self) -> DataFrame:
-        return self._blockbusters.join(self.targets, self._popular_movies, "left_semi")
+    def unplaced_targets(self) -> DataFrame | None:
+        """The targets that no block searches, if any."""
+        if self.circles is None:
+            return self._unfolded(self._targets)
+        if self.circles.oversized is None:
+            return None
+        return self._unfolded(self._targets.join(self.circles.oversized, "user_id", "left_semi"))
+
+    @functools.cached_property
+    def _popular_sizes(self) -> DataFrame:
+        return materialize(set_sizes(_histories(self.popular)))
+
+    def completed(self, niche_totals: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Add to `niche_totals` the sums of the `pairs` over their shared popular movies."""
+        if self.popular is None:
+            return niche_totals
+        sized = with_sizes(pairs.select(*SET_PAIR), self._popular_sizes)
+        on_popular = shared_elements(sized.distinct(), _histories(self.popular))
+        return add_totals(niche_totals, pair_totals(on_popular, correlation_terms))
 
     @functools.cached_property
     def _asked_routes(self) -> DataFrame:
         """Each popular target with every popular movie `via` which the user could meet a rater."""
-        return materialize(tiled_join(self._popular_targets, self._via(), ["user_id"]))
+        return materialize(tiled_join(self.popular_targets, self._via(), ["user_id"]))
 
     @functools.cached_property
     def _route_raters(self) -> DataFrame:
         """For each route that is asked for, the users who rated both of its movies."""
-        routes, hot = self._asked_routes.select(*_ROUTE).distinct(), self._blockbusters
+        routes = self._asked_routes.select(*_ROUTE).distinct()
+        hot = HotKeys.find(self.popular, "movie_id") if self.unfold else self._blockbusters
         ends = hot.join(self.popular, self._asked_routes.select("movie_id").distinct(), "left_semi")
         both = tiled_join(ends.drop("is_top"), self._via(), ["user_id"])
         return materialize(_as_raters(hot.join(both, routes, also_on=["via"])))
@@ -176,61 +233,102 @@ class _Audience:
     def _via(self) -> DataFrame:
         return self.popular.select("user_id", F.col("movie_id").alias("via"), "is_top")
 
+    def raters_via_two(self) -> DataFrame:
+        """The raters of popular targets who may share two popular movies with the user.
+
+        Whoever shares two popular movies shares one that is neither user's most popular.
+        """
+        askers, raters = (
+            side.where(~F.col("is_top")).drop("is_top")
+            for side in (self._asked_routes, self._route_raters)
+        )
+        return tiled_join(askers, raters, _ROUTE).select(*_CANDIDATE)
+
+    def first_on_routes(self, targets: DataFrame, order: Order, deepest: int) -> DataFrame:
+        """For each popular one of `targets`, the first `depth` raters of each of its routes."""
+        first = top_k(self._route_raters.drop("is_top"), _ROUTE, order, deepest, "place")
+        # Everyone may ask for a movie that few have rated, so the askers are counted themselves.
+        hot = HotKeys.find(self._asked_routes, "movie_id")
+        met = hot.join(self._asked_routes.join(targets, PAIR), materialize(first), also_on=["via"])
+        return met.where(F.col("place") <= F.col("depth")).select(*_CANDIDATE)
+
+
+class _Search:
+    """One search of an audience: the lists that its blocks have `settled`, and the candidates for
+    all others. If it `is_settled`, there are no others."""
+
+    def __init__(self, audience: Audience, rule: Rule) -> None:
+        self._audience = audience
+        self.settled, self._unsettled, self.is_settled = None, None, False
+        if audience.circles is None:
+            return
+        is_open = F.col("neighbor_rank").isNull()
+        lists, measured = materialize_measured(
+            audience.circles.shortlists(rule, audience.unfold), n_open=F.count_if(is_open)
+        )
+        ranked = lists.where(~is_open).withColumn("weight", pearson())
+        self.settled = ranked.select(*_CANDIDATE, "n_common", "weight", "neighbor_rank")
+        if measured["n_open"] or audience.popular is not None:
+            self._unsettled = materialize(lists.where(is_open))
+        self.is_settled = self._unsettled is None and audience.unplaced_targets is None
+
+    def with_settled(self, others: DataFrame) -> DataFrame:
+        """The finished lists of the other targets together with the settled ones."""
+        return others if self.settled is None else others.union(self.settled[others.columns])
+
+    @functools.cached_property
+    def niche_totals(self) -> DataFrame:
+        """Correlation sums over shared niche movies, for all pairs that an open list may hold."""
+        audience, totals = self._audience, None
+        if audience.unplaced_targets is not None:
+            askers = audience.unplaced_targets.select(F.col("user_id").alias("set_id"))
+            join = tiled_join if audience.is_dense else fan_out_join
+            matches = co_occurrences(_histories(audience.niche), askers, join)
+            totals = pair_totals(matches, correlation_terms)
+        if self._unsettled is not None:
+            listed = listed_totals(self._unsettled)
+            totals = (listed if totals is None else listed.union(totals)).dropDuplicates(SET_PAIR)
+        return totals if audience.popular is None else materialize(totals)
+
     def niche_target_raters(self) -> DataFrame:
-        """All raters of the niche targets, whether or not they share a movie with the user."""
-        raters = _as_raters(self.niche)
-        if self._is_dense:
-            return tiled_join(self.targets, raters, ["movie_id"]).select(*_CANDIDATE)
-        return spread(self.targets, *PAIR).join(raters, "movie_id").select(*_CANDIDATE)
+        """The raters left for the open niche targets; some may share no movie with the user."""
+        audience, targets = self._audience, self._audience.unplaced_targets
+        parts = [] if self._unsettled is None else [self._unsettled.where("movie_id IS NOT NULL")]
+        if audience.is_dense:
+            parts.append(tiled_join(targets, _as_raters(audience.niche), ["movie_id"]))
+        elif targets is not None:
+            parts.append(spread(targets, *PAIR).join(_as_raters(audience.niche), "movie_id"))
+        return functools.reduce(DataFrame.union, [part.select(*_CANDIDATE) for part in parts])
 
     def raters_via_niche(self) -> DataFrame:
         """The raters of popular targets who share a niche movie with the user."""
         both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("user_id", "neighbor_id")
         return (
             self.niche_totals.select(both_ways)
-            .join(self._popular_targets, "user_id")
-            .join(_as_raters(self.popular), ["neighbor_id", "movie_id"])
+            .join(self._audience.popular_targets, "user_id")
+            .join(_as_raters(self._audience.popular), ["neighbor_id", "movie_id"])
             .select(*_CANDIDATE)
         )
 
     @functools.cached_property
     def _popular_target_raters(self) -> DataFrame:
-        """The raters of popular targets who share a niche movie or two popular ones with the user.
-
-        Whoever shares two popular movies shares one that is neither user's most popular.
-        """
-        askers, raters = (
-            side.where(~F.col("is_top")).drop("is_top")
-            for side in (self._asked_routes, self._route_raters)
-        )
-        via_two = tiled_join(askers, raters, _ROUTE).select(*_CANDIDATE)
+        """The raters of popular targets who share a niche movie or two popular ones."""
+        via_two = self._audience.raters_via_two()
         return materialize(self.raters_via_niche().union(via_two).distinct())
 
     def listed_raters(self) -> DataFrame:
-        """Raters of the targets, among them every candidate whose weight is not 0."""
-        if self.popular is None:
+        """Raters of the open targets. Any other candidate who could make the cut weighs 0."""
+        if self._audience.popular is None:
             return self.niche_target_raters()
         return self.niche_target_raters().union(self._popular_target_raters)
 
     def weighed(self, raters: DataFrame) -> DataFrame:
         """Those of `raters` who share a movie with the user, with `n_common` and `weight`."""
-        raters, totals = _keyed(raters), self.niche_totals
-        if self.popular is not None:
-            histories = _histories(self.popular)
-            pairs = with_sizes(raters.select(*SET_PAIR), materialize(set_sizes(histories)))
-            on_popular = shared_elements(pairs.distinct(), histories)
-            totals = add_totals(totals, pair_totals(on_popular, correlation_terms))
+        raters = _keyed(raters)
+        totals = self._audience.completed(self.niche_totals, raters)
         weight = pearson().alias("weight")
         return raters.join(totals, SET_PAIR).select(*_CANDIDATE, "n_common", weight)
 
-    def first_on_routes(self, targets: DataFrame, order: Order, deepest: int) -> DataFrame:
-        """For each popular one of `targets`, the first `depth` raters of each of its routes."""
-        first = top_k(self._route_raters.drop("is_top"), _ROUTE, order, deepest, "place")
-        # Everyone may ask for a movie that few have rated, so the askers are counted themselves.
-        hot = HotKeys.find(self._asked_routes, "movie_id")
-        met = hot.join(self._asked_routes.join(targets, PAIR), materialize(first), also_on=["via"])
-        return met.where(F.col("place") <= F.col("depth")).select(*_CANDIDATE)
-
     def weightless_candidates(self, best: DataFrame, k: int) -> DataFrame:
         """The unlisted candidates that could displace one of a popular target's `best` listed.
 
@@ -240,13 +338,13 @@ class _Audience:
         served = best.where(F.col("weight") > 0).groupBy(*PAIR).count().where(F.col("count") == k)
         listed = self._popular_target_raters
         short, measured = materialize_measured(
-            self._popular_targets.join(served, PAIR, "left_anti")
+            self._audience.popular_targets.join(served, PAIR, "left_anti")
             .join(listed.groupBy(*PAIR).count(), PAIR, "left")
             .select(*PAIR, (F.coalesce("count", F.lit(0)) + k).alias("depth")),
             deepest=F.max("depth"),
         )
         return (
-            self.first_on_routes(short, ["neighbor_id"], measured["deepest"] or k)
+            self._audience.first_on_routes(short, ["neighbor_id"], measured["deepest"] or k)
             .join(listed, [*PAIR, "neighbor_id"], "left_anti")
             .withColumns({"n_common": F.lit(1).cast("long"), "weight": F.lit(0.0)})
         )

@@ -11,7 +11,8 @@ from tastemill.operators.prediction.evaluation import (
     list_quality,
     prediction_errors,
 )
-from tastemill.operators.prediction.factors import FactorModel
+from tastemill.operators.prediction.factors import FactorModel, RatingMatrix
+from tastemill.operators.prediction.neighborhoods import Audience
 from tastemill.operators.prediction.top_scores import best_movies
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.scratch import materialize
@@ -32,12 +33,18 @@ def predictor_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of every predictor, fallbacks included, on all test ratings."""
     holdout = load_holdout(spark, folder)
     train, pairs = holdout.train, holdout.pairs
+    with RatingMatrix(train) as matrix:
+        bias = baselines.bias_predictions(train, pairs, matrix=matrix)
+        model = FactorModel.train(matrix)
+    audience = Audience(train, pairs)
     models = {
-        "bias": baselines.bias_predictions(train, pairs),
-        "user_neighbors": collaborative.user_based_predictions(train, pairs),
-        "legacy_neighbors": collaborative.user_based_predictions(train, pairs, legacy=True),
+        "bias": bias,
+        "user_neighbors": collaborative.user_based_predictions(train, pairs, audience=audience),
+        "legacy_neighbors": collaborative.user_based_predictions(
+            train, pairs, legacy=True, audience=audience
+        ),
         "movie_neighbors": collaborative.movie_based_predictions(train, pairs),
-        "factors": FactorModel.train(train).predict(pairs, train),
+        "factors": model.predict(pairs, train),
     }
     predictions = _labeled(models, "predictor", "prediction")
     predictions = predictions.unionByName(baselines.mean_predictions(train, pairs))
