@@ -17,12 +17,12 @@ from tastemill.operators.prediction.neighborhoods import (
     highest_id_raters,
     most_similar_raters,
 )
+from tastemill.operators.prediction.peers import most_similar_users
 from tastemill.operators.ratings import PAIR
-from tastemill.operators.similarity import correlations, most_similar
-from tastemill.plans.limits import CROWD_SIZE
+from tastemill.plans.limits import CROWD_SIZE, KEY_ROWS
 from tastemill.plans.ordering import top_k, with_group_position
 from tastemill.plans.scratch import materialize, materialize_measured
-from tastemill.plans.skew import look_up, spread
+from tastemill.plans.skew import look_up, spread, spread_by_size
 from tastemill.plans.summaries import summary_rows
 
 NEIGHBORHOOD_SIZE = 5
@@ -167,7 +167,7 @@ def recommendations(
     ratings: DataFrame, n_movies: int = 10, k: int = NEIGHBORHOOD_SIZE, min_shared: int = 3
 ) -> DataFrame:
     """Each user's `n_movies` unrated movies that their `k` most similar users score highest."""
-    similar = most_similar(correlations(ratings, "user_id", "movie_id", min_shared), k)
+    similar = most_similar_users(ratings, k, min_shared)
     profiles, measured = materialize_measured(
         mean_ratings(ratings, "user_id"), longest=F.max("n_ratings")
     )
@@ -177,15 +177,22 @@ def recommendations(
         .join(profiles.toDF("neighbor_id", "n_theirs", "neighbor_mean"), "neighbor_id")
     )
     theirs = ratings.withColumnRenamed("user_id", "neighbor_id")
-    if (measured["longest"] or 0) > CROWD_SIZE.of(ratings):
+    longest = measured["longest"] or 0
+    if longest > CROWD_SIZE.of(ratings):
         votes = _decisive_votes(neighbors, theirs, n_movies)
     else:
         votes = spread(neighbors, "user_id").join(theirs, "neighbor_id")
+    # A user's own ratings travel with the votes, as rows without a weight that rule a movie out.
+    ballots = votes.select(*PAIR, "rating", "weight", "user_mean", "neighbor_mean")
+    ballots = ballots.unionByName(ratings.select(*PAIR).dropna(), True)
+    keys = ["user_id"] if longest * (k + 1) <= KEY_ROWS.of(ratings) else PAIR
+    score = comparable(F.max("user_mean") + _weighted_deviation()).alias("score")
     scored = (
-        votes.withColumn("deviation", F.col("rating") - F.col("neighbor_mean"))
+        spread_by_size(ballots, *keys)
+        .withColumn("deviation", F.col("rating") - F.col("neighbor_mean"))
         .groupBy(*PAIR)
-        .agg(comparable(F.max("user_mean") + _weighted_deviation()).alias("score"))
-        .join(ratings, PAIR, "left_anti")
+        .agg(score, F.every(F.col("weight").isNotNull()).alias("is_unrated"))
+        .where("is_unrated")
     )
     best = top_k(scored, ["user_id"], [F.desc("score"), "movie_id"], n_movies, "movie_rank")
     return best.select("user_id", "movie_rank", "movie_id", "score")
