@@ -2,8 +2,11 @@
 
 All years are predicted in one plan. Each year gets its own copies of the users and movies, under
 new ids in the same order, so the years share no rater and no movie and cannot affect one another.
+A rating is stored and shuffled once, with the years in which it stands, and copied as it is read.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from tastemill.functions.dates import utc_day
 from tastemill.functions.stats import rmse
 from tastemill.operators.means import NEUTRAL_RATING, mean_lookup
 from tastemill.operators.prediction.collaborative import NEIGHBORHOOD_SIZE, user_based_predictions
+from tastemill.operators.prediction.neighborhoods import Audience
 from tastemill.operators.ratings import HALF_STARS, PAIR, valid_ratings
 from tastemill.plans.ordering import with_row_index
 from tastemill.plans.scratch import materialize
@@ -19,6 +23,8 @@ from tastemill.plans.skew import look_up
 # The last second of the year 2099.
 _LATEST_TIME = 4_102_444_799
 
+_YEARS = range(1970, 2100)
+
 
 def is_dated() -> Column:
     """Whether `rated_at` lies in the years 1970 to 2099; null without a time."""
@@ -32,17 +38,21 @@ def yearly_predictions(ratings: DataFrame, k: int = NEIGHBORHOOD_SIZE) -> DataFr
     The neighbor `prediction`, its `source` and the movie's mean as `baseline` come from the
     `n_train` latest ratings of the years before.
     """
-    rows = _rows_by_year(valid_ratings(ratings, HALF_STARS).where(is_dated()))
-    for key in PAIR:
-        copies = with_row_index(rows["test_year", key].distinct(), ["test_year", key], "copy")
-        renamed = {key: f"real_{key}", "copy": key}
-        rows = rows.join(copies, ["test_year", key]).withColumnsRenamed(renamed)
-    rows = materialize(rows)
-    known, tested = rows.where("NOT is_test"), rows.where("is_test")
-    train = known.select(*PAIR, "rating")
-    predicted = tested.join(user_based_predictions(train, tested.select(*PAIR), k), PAIR)
-    # There are at most 130 years.
-    sizes = F.broadcast(known.groupBy("test_year").count())
+    rows = _with_dense_ids(_standing_ratings(valid_ratings(ratings, HALF_STARS).where(is_dated())))
+    firsts = rows.where("is_first").drop("is_first")
+    years = sorted(firsts.agg(F.collect_set("year")).first()[0])
+    unfold = functools.partial(_yearly_copies, years)
+    year, last = F.col("year"), F.lit(max(years, default=_YEARS.start))
+    span = [(year + 1).alias("since"), F.coalesce("until", last).alias("until")]
+    known = rows.where(year < last).select(*PAIR, "rating", *span)
+    asked = firsts.withColumns({"since": year, "until": year})
+    audience = Audience(known, asked.select(*PAIR, "since", "until"), unfold)
+
+    train = unfold(known).drop("copy")
+    tested = unfold(asked).drop("copy").withColumnRenamed("year", "test_year")
+    predictions = user_based_predictions(train, tested.select(*PAIR), k, audience=audience)
+    predicted = tested.join(predictions, PAIR)
+    sizes = F.broadcast(unfold(known).groupBy(F.col("copy").alias("test_year")).count())
     compared = look_up(materialize(predicted), movie_id=mean_lookup(train, "movie_id", "mean"))
     return compared.join(sizes, "test_year", "left").select(
         "test_year",
@@ -64,18 +74,28 @@ def yearly_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _rows_by_year(ratings: DataFrame) -> DataFrame:
-    """A stored table of each `test_year`'s ratings, with whether one `is_test` or for training."""
+def _standing_ratings(ratings: DataFrame) -> DataFrame:
+    """A stored table of each pair's latest rating of every `year`, with whether that `is_first`,
+    and the year `until` which it stands, if another follows."""
     latest = F.max(F.struct("rated_at", "rating"))["rating"].alias("rating")
     by_year = ratings.groupBy(*PAIR, F.year(utc_day(F.col("rated_at"))).alias("year")).agg(latest)
     history = Window.partitionBy(*PAIR).orderBy("year")
     is_first, until = F.lag("year").over(history).isNull(), F.lead("year").over(history)
-    standing = materialize(by_year.withColumns({"is_first": is_first, "until": until}))
-    years = standing.where("is_first").agg(F.collect_set("year")).first()[0]
-    every_year = F.explode(F.lit(years).cast("array<int>"))
-    return materialize(
-        standing.withColumn("test_year", every_year)
-        .withColumn("is_test", F.expr("is_first AND test_year = year"))
-        .where("is_test OR (year < test_year AND test_year <= coalesce(until, test_year))")
-        .select("test_year", *PAIR, "rating", "is_test")
-    )
+    return materialize(by_year.withColumns({"is_first": is_first, "until": until}))
+
+
+def _with_dense_ids(rows: DataFrame) -> DataFrame:
+    """The rows, stored under consecutive ids in the same order, which leave room for the year."""
+    renumbered = rows
+    for key in PAIR:
+        indexes = with_row_index(rows.select(key).distinct(), [key], "index")
+        renamed = {key: f"real_{key}", "index": key}
+        renumbered = renumbered.join(indexes, key).withColumnsRenamed(renamed)
+    return materialize(renumbered)
+
+
+def _yearly_copies(years: list[int], rows: DataFrame) -> DataFrame:
+    """Each row as a `copy` for each of the `years` from `since` to `until`, with that one's ids."""
+    copies = rows.withColumn("copy", F.explode(F.lit(years).cast("array<int>")))
+    ids = {key: F.col(key) * len(_YEARS) + (F.col("copy") - _YEARS.start) for key in PAIR}
+    return copies.where("copy BETWEEN since AND until").withColumns(ids).drop("since", "until")
