@@ -13,7 +13,7 @@ from tastemill.functions.text import genre_list
 from tastemill.operators.ratings import PAIR
 from tastemill.plans.ordering import ordered_lists, top_k
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import HotKeys, spread_by_size
+from tastemill.plans.skew import HotKeys, join_by_size, spread_by_size
 
 # The rating assumed for a movie that nobody has rated.
 NEUTRAL_RATING = 2.5
@@ -57,7 +57,8 @@ def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
 def with_gender(ratings: DataFrame, viewers: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """The ratings of listed viewers with their `gender`, optionally `only` of the given genders."""
     genders = viewers.select("user_id", "gender")
-    return ratings.join(genders.where(F.col("gender").isin(*only)) if only else genders, "user_id")
+    chosen = genders.where(F.col("gender").isin(*only)) if only else genders
+    return join_by_size(ratings, chosen, "user_id")
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from tastemill.operators.itemsets.mining import (
 from tastemill.operators.itemsets.report import itemset_lines, listed, write_report
 from tastemill.operators.means import GENDERS
 from tastemill.plans.scratch import materialize, scratch_path
+from tastemill.plans.skew import join_by_size
 from tastemill.sources.tables import load_table
 
 MIN_SUPPORT = 20
@@ -325,7 +326,8 @@ def frequent_sets_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     viewers, ratings = _inputs(spark, folder)
     segment = ["gender", "age"]
     members = viewers.where(F.col("gender").isin(*GENDERS) & F.col("age").isNotNull())
-    baskets = make_baskets(ratings.join(members, "user_id"), "user_id", "movie_id", segment)
+    rows = join_by_size(ratings, members, "user_id")
+    baskets = make_baskets(rows, "user_id", "movie_id", segment)
     thresholds = SEGMENT_SUPPORT.per_segment(baskets, segment)
     return (
         frequent_itemsets(baskets, thresholds, segment)
