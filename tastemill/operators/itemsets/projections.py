@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemill.plans.limits import BASKET_ITEMS, BROADCAST_BYTES
 from tastemill.plans.scratch import materialize, materialize_counted
-from tastemill.plans.skew import oversized_groups, spread
+from tastemill.plans.skew import oversized_groups, spread_wide
 
 # Lists the pairs of an `item` and a later `partner` that matter. It may be given unmerged databases
 # of all baskets to count them in, if those are cheap.
@@ -38,7 +38,7 @@ def project(
     short_rows = rows if long_baskets is None else rows.join(long_baskets, basket, "left_anti")
 
     gathered = _items_by_support("support").alias("tail")
-    arrays = spread(short_rows, *basket).groupBy(*basket).agg(gathered).drop("basket")
+    arrays = spread_wide(short_rows, *basket).groupBy(*basket).agg(gathered).drop("basket")
     nothing = F.slice("tail", 1, 0)
     projected = split_tails(arrays.withColumns({"prefix": nothing, "passed": nothing}), whole)
     if n_items <= max_items:
