@@ -17,6 +17,7 @@ BASKET_QUERIES = [
     "chunk_candidate_sets",
     "two_pass_movie_sets",
     "surprising_movie_sets",
+    "itemset_report",
 ]
 
 
