@@ -10,7 +10,7 @@ from tastemill.functions.arrays import combination, n_combinations
 from tastemill.operators.itemsets.projections import is_subset, rarest_first
 from tastemill.plans.ordering import top_k
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import spread, with_ranks
+from tastemill.plans.skew import spread_wide, with_ranks
 
 
 def surprising_itemsets(itemsets: DataFrame, n_baskets: int) -> DataFrame:
@@ -70,7 +70,7 @@ def suggestions(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, k: in
     by_trigger = rarest_first(rules, "antecedent", supports)
     triggered = materialize(by_trigger.withColumn("item", F.col("rarest_first")[0]))
     best = (
-        spread(baskets.join(supports, "item", "left_semi"), "basket")
+        spread_wide(baskets.join(supports, "item", "left_semi"), "basket")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("held"))
         .withColumn("item", F.explode("held"))
