@@ -36,7 +36,7 @@ def make_baskets(rows: DataFrame, basket: str, item: str, by: Sequence[str] = ()
 
 def count_baskets(baskets: DataFrame) -> int:
     """The number of baskets."""
-    return baskets.select("basket").distinct().count()
+    return _distinct_baskets(baskets, []).count()
 
 
 def segment_sizes(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -60,3 +60,9 @@ def basket_lists(baskets: DataFrame, min_support: int) -> DataFrame:
     kept = F.when(F.col("support").isNotNull(), F.col("item"))
     lists = ordered_lists(marked, ["basket"], ["item"], ",", items=F.col("item"), frequent=kept)
     return lists.withColumnRenamed("n_entries", "n_items")
+
+
+def _distinct_baskets(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A row per basket. Its rows lie in many files, so a task that only scans would hold most
+    baskets; they are brought together first."""
+    return spread_by_size(baskets.select(*by, "basket"), *by, "basket").distinct()

@@ -1,5 +1,6 @@
 """Steps that hold their rows in memory get more tasks as their input grows, not larger ones."""
 
+import uuid
 from collections.abc import Callable
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.itemsets import baskets
+from tastemill.plans.limits import TASK_BYTES
 from tastemill.plans.scratch import materialize
 from tastemill.sources import filesystem
 from tastemill.sources.tables import table_path
@@ -45,6 +47,14 @@ def most_rows(frame: DataFrame, part: str) -> int:
     return frame.groupBy(F.expr(part)).count().agg(F.max("count")).first()[0]
 
 
+def runs_in_sized_tasks(stored: DataFrame, run: Callable[[], object]) -> bool:
+    """Whether `run` starts a stage with a task for every `TASK_BYTES` of the table `stored`."""
+    spark = stored.sparkSession
+    n_bytes = sum(filesystem.size(spark, path) for path in stored.inputFiles())
+    n_tasks = max(-(-n_bytes // TASK_BYTES.of(stored)), spark.sparkContext.defaultParallelism)
+    return n_tasks in stage_widths(spark, uuid.uuid4().hex, run)
+
+
 @pytest.fixture
 def many_baskets(spark, settings) -> DataFrame:
     """5,000 baskets of four items, from rows that all come twice."""
@@ -83,3 +93,10 @@ def test_no_task_lists_a_large_share_of_the_baskets(many_baskets):
     lists = materialize(baskets.basket_lists(many_baskets, 1))
     assert lists.where("n_items = 4 AND items = frequent").count() == 5_000
     assert most_rows(lists, "input_file_name()") < 500
+
+
+def test_baskets_are_counted_in_tasks_of_a_set_size(many_baskets):
+    def count():
+        assert baskets.count_baskets(many_baskets) == 5_000
+
+    assert runs_in_sized_tasks(many_baskets, count)
