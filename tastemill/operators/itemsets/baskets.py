@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tastemill.plans.ordering import ordered_lists
 from tastemill.plans.scratch import materialize
-from tastemill.plans.skew import spread_by_size
+from tastemill.plans.skew import shard_of, spread_by_size
+
+# Tasks that share the counting of one item, so that a blockbuster's rows do not meet in one.
+_ITEM_SHARDS = 8
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,8 @@ def segment_sizes(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def item_supports(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each single item's `support`."""
-    return baskets.groupBy(*by, "item").agg(F.count("*").alias("support"))
+    dealt = spread_by_size(baskets, *by, "item", shard_of(F.lit(_ITEM_SHARDS), "basket"))
+    return dealt.groupBy(*by, "item").agg(F.count("*").alias("support"))
 
 
 def frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:

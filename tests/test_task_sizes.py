@@ -12,7 +12,7 @@ from tastemill.plans.limits import TASK_BYTES
 from tastemill.plans.scratch import materialize
 from tastemill.sources import filesystem
 from tastemill.sources.tables import table_path
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.test_queries import QUERIES, SQL
 
 N_TASKS = 13
@@ -100,3 +100,12 @@ def test_baskets_are_counted_in_tasks_of_a_set_size(many_baskets):
         assert baskets.count_baskets(many_baskets) == 5_000
 
     assert runs_in_sized_tasks(many_baskets, count)
+
+
+def test_items_are_counted_in_tasks_of_a_set_size(spark, lower_limits):
+    """Item 0 is in every basket, and each other item in two."""
+    lower_limits(TASK_BYTES=4_000)
+    item = "if(id < 10000, 0, id % 5000 + 1) AS item"
+    rows = materialize(spark.range(20_000).selectExpr("id % 10000 AS basket", item))
+    expected = [(0, 10_000), *[(item + 1, 2) for item in range(5_000)]]
+    assert runs_in_sized_tasks(rows, lambda: assert_rows(baskets.item_supports(rows), expected))
