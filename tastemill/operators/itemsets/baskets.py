@@ -44,7 +44,7 @@ def count_baskets(baskets: DataFrame) -> int:
 
 def segment_sizes(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each segment's `n_baskets`."""
-    return baskets.groupBy(*by).agg(F.count_distinct("basket").alias("n_baskets"))
+    return _distinct_baskets(baskets, by).groupBy(*by).agg(F.count("basket").alias("n_baskets"))
 
 
 def item_supports(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -109,3 +109,11 @@ def test_items_are_counted_in_tasks_of_a_set_size(spark, lower_limits):
     rows = materialize(spark.range(20_000).selectExpr("id % 10000 AS basket", item))
     expected = [(0, 10_000), *[(item + 1, 2) for item in range(5_000)]]
     assert runs_in_sized_tasks(rows, lambda: assert_rows(baskets.item_supports(rows), expected))
+
+
+def test_segments_are_measured_in_tasks_of_a_set_size(many_baskets):
+    """Every basket is in two segments, and the null basket counts in none."""
+    halves = many_baskets.withColumn("segment", F.explode(F.array(F.lit(0), F.lit(None))))
+    rows = halves.withColumn("basket", F.nullif("basket", F.lit(7)))
+    sizes, expected = baskets.segment_sizes(rows, ["segment"]), [(0, 4_999), (None, 4_999)]
+    assert runs_in_sized_tasks(many_baskets, lambda: assert_rows(sizes, expected))
