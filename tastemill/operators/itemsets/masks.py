@@ -45,7 +45,8 @@ def project_masks(
         .agg(F.count("*").alias("weight"))
     )
     others = "~shiftleft(1L, at)" if whole else "shiftleft(-2L, at)"
-    rests = _by_bit(masks, "at").withColumn("mask", F.expr(f"mask & {others}"))
+    dealt = spread_by_size(masks, "mask")
+    rests = _by_bit(dealt, "at").withColumn("mask", F.expr(f"mask & {others}"))
     partners = (
         _by_bit(rests, "partner")
         .groupBy(*keys, "at", "partner")

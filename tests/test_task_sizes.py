@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.itemsets import baskets
+from tastemill.operators.itemsets import baskets, masks
 from tastemill.plans.limits import TASK_BYTES
 from tastemill.plans.scratch import materialize
 from tastemill.sources import filesystem
@@ -117,3 +117,23 @@ def test_segments_are_measured_in_tasks_of_a_set_size(many_baskets):
     rows = halves.withColumn("basket", F.nullif("basket", F.lit(7)))
     sizes, expected = baskets.segment_sizes(rows, ["segment"]), [(0, 4_999), (None, 4_999)]
     assert runs_in_sized_tasks(many_baskets, lambda: assert_rows(sizes, expected))
+
+
+def test_no_task_projects_a_large_share_of_the_masks(spark, lower_limits, monkeypatch):
+    """Basket n holds the set bits of n, so no two have the same mask."""
+    lower_limits(TASK_BYTES=1_000)
+    bits = spark.range(4_096).selectExpr("id AS basket", "explode(sequence(0, 11)) AS item")
+    rows = materialize(bits.where("bit_get(basket, item) = 1"))
+    items = materialize(baskets.item_supports(rows).withColumn("min_support", F.lit(1_024)))
+    shares, by_bit = [], masks._by_bit
+
+    def watched(frame, place):
+        if place == "at":
+            shares.append(most_rows(frame, "spark_partition_id()"))
+        return by_bit(frame, place)
+
+    monkeypatch.setattr(masks, "_by_bit", watched)
+    pairs = masks.project_masks(rows, items, [], whole=False).withColumn("next", F.explode("tail"))
+    supports = pairs.groupBy(F.col("prefix")[0], "next").sum("weight")
+    assert_rows(supports, [(a, b, 1_024) for b in range(12) for a in range(b)])
+    assert max(shares) < 500
