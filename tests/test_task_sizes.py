@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.itemsets import baskets, masks
+from tastemill.operators.overlap import overlapping_pairs
 from tastemill.plans.limits import TASK_BYTES
 from tastemill.plans.scratch import materialize
 from tastemill.sources import filesystem
@@ -137,3 +138,16 @@ def test_no_task_projects_a_large_share_of_the_masks(spark, lower_limits, monkey
     supports = pairs.groupBy(F.col("prefix")[0], "next").sum("weight")
     assert_rows(supports, [(a, b, 1_024) for b in range(12) for a in range(b)])
     assert max(shares) < 500
+
+
+@pytest.mark.parametrize(
+    "crowd_size, min_shared", [(300, 2), (1, 1), (1, 2)], ids=["plain", "tiled", "withheld"]
+)
+def test_pairs_are_formed_in_tasks_of_a_set_size(spark, lower_limits, crowd_size, min_shared):
+    """Each even set shares both its elements with the next set, and none with any other."""
+    lower_limits(TASK_BYTES=1_000, CROWD_SIZE=crowd_size)
+    rows = spark.range(4_000).selectExpr("id div 2 AS set_id", "id div 4 * 2 + id % 2 AS element")
+    sets, expected = materialize(rows), [(a, a + 1, 2) for a in range(0, 2_000, 2)]
+    assert runs_in_sized_tasks(
+        sets, lambda: assert_rows(overlapping_pairs(sets, min_shared), expected)
+    )
